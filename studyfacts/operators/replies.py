@@ -147,23 +147,22 @@ def merge_bursts(spans: DataFrame, gap_minutes: int) -> DataFrame:
     earlier burst. Spans that start in the same stretch of ``gap_minutes`` always belong together, so
     they are summed first, and a series' window holds one row per such stretch however hot it is.
     """
-    gap = gap_minutes * 60 * 10**6
+    gap = f"INTERVAL {gap_minutes:d} MINUTES"
     combined = exprs(
         "min(first_call) AS first_call",
         "max(last_call) AS last_call",
         "sum(calls) AS calls",
         "sum(failed) AS failed",
     )
-    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', first_call)"
     stretches = (
-        spans.selectExpr("*", f"{since_epoch} - pmod({since_epoch}, {gap}) AS stretch")
+        spans.selectExpr("*", f"(first_call - TIMESTAMP_NTZ '0001-01-01') DIV {gap} AS stretch")
         .groupBy(*SERIES, "stretch")
         .agg(*combined)
     )
     in_series = f"PARTITION BY {', '.join(SERIES)} ORDER BY first_call ROWS"
     reached = f"max(last_call) OVER ({in_series} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        stretches.selectExpr("*", f"timestampdiff(MICROSECOND, {reached}, first_call) AS pause")
+        stretches.selectExpr("*", f"first_call - {reached} AS pause")
         .selectExpr("*", f"sum(if(pause > {gap}, 1, 0)) OVER ({in_series} UNBOUNDED PRECEDING) burst")
         .groupBy(*SERIES, "burst")
         .agg(*combined)

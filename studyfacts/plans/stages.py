@@ -17,7 +17,7 @@ from studyfacts.operators.sections import split_strict
 from studyfacts.preset import FACTS, KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import batches
-from studyfacts.sources.inputs import SCHEMAS
+from studyfacts.sources.inputs import no_rows
 from studyfacts.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def publish_batches(saved_pages: DataFrame, store: Store, cap: int | None = None
     written, skipped = elements.selectExpr("count_if(is_new)", "count_if(NOT is_new)").collect()[0]
     log.info("wrote %d records to %s; skipped %d keyless or repeated", written, folder, skipped)
     if not written:
-        return store.spark.createDataFrame([], SCHEMAS["batch_lines"])
+        return no_rows(store.spark, "batch_lines")
     return batches.read_batches(store.spark, folder)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
 from studyfacts.preset import KEY
+from studyfacts.sources import folders
+from studyfacts.sources.inputs import no_rows
 
 BATCH_GLOB = "studies_*.ndjson"
 
@@ -77,6 +79,8 @@ def land_loads(lines: DataFrame, folder: str) -> None:
 
 def read_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The lines below a folder of loads. A filter on load or file name skips whole files."""
+    if not any(name.startswith("load_at=") for name in folders.list_names(spark, folder)):
+        return no_rows(spark, "batch_lines")
     schema = "value string, load_at timestamp_ntz, file_name string"
     lines = spark.read.schema(schema).text(folder, lineSep="\n")
     return lines.selectExpr("file_name", f"{_LINE_ORDER} AS line_no", "value AS line", "load_at")

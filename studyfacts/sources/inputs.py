@@ -37,3 +37,8 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """An empty DataFrame with the columns of an input table."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{SCHEMAS[name]}>>))")

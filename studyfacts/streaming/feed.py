@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from studyfacts.sources import folders
-from studyfacts.sources.inputs import SCHEMAS, input_path, read_input
+from studyfacts.sources.inputs import SCHEMAS, input_path, no_rows, read_input
 from studyfacts.sources.store import Store
 
 # The column by which the rows of each streamed table arrive.
@@ -33,7 +33,7 @@ def consume(
         source = _cut_into_files(store, data_dir, table, increments)
     files = len(spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles())
     if not files:
-        handle(spark.createDataFrame([], SCHEMAS[table]), f"{name}-start")
+        handle(no_rows(spark, table), f"{name}-start")
     query = (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", max(1, math.ceil(files / increments)))
