@@ -1,4 +1,9 @@
-"""Checking a model's answer, given as a variant, against a fact spec. Nothing is coerced."""
+"""Checking a model's answer against a fact spec. Nothing is coerced.
+
+An answer is checked and read in its *canonical* form, the JSON text that Spark prints for a variant: keys
+sorted, no white space. One pattern then covers missing, extra and mistyped keys at once, and reading
+the facts from that text costs a fraction of casting each out of the variant.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +11,40 @@ from studyfacts.functions.sql import literal, names_where
 from studyfacts.spec import Fact, FactSpec
 
 
-def _allowed_types(fact: Fact) -> str:
-    return r"(?:VOID|BIGINT|DOUBLE|DECIMAL\([0-9,]+\))" if fact.is_number else "BOOLEAN"
+def _allowed_values(fact: Fact) -> str:
+    return "(?:null|[-0-9][-+0-9.E]*)" if fact.is_number else "(?:true|false)"
 
 
-def _has_type(variant: str, pattern: str) -> str:
-    return f"coalesce(schema_of_variant({variant}) RLIKE {literal(f'^{pattern}$')}, false)"
+def _matches(text: str, pattern: str) -> str:
+    return f"coalesce({text} RLIKE {literal(f'^{pattern}$')}, false)"
 
 
-def is_valid(answer: str, spec: FactSpec) -> str:
-    """Whether ``answer`` is an object of exactly the spec's facts with their types. Never null."""
+def is_valid(canonical: str, spec: FactSpec) -> str:
+    """Whether the answer is an object of exactly the spec's facts with their types. Never null."""
     by_name = sorted(spec.facts, key=lambda fact: fact.name)
-    members = ", ".join(f"{fact.name}: {_allowed_types(fact)}" for fact in by_name)
-    return _has_type(answer, f"OBJECT<{members}>")
+    members = ",".join(f'"{fact.name}":{_allowed_values(fact)}' for fact in by_name)
+    return _matches(canonical, "[{]" + members + "[}]")
 
 
-def fact_columns(answer: str, spec: FactSpec) -> list[str]:
-    """One typed, named column per fact of an answer that is valid or null."""
-    return [
-        f"try_variant_get({answer}, '$.{fact.name}', '{fact.type}') AS {fact.name}"
-        for fact in spec.facts
-    ]
+def fact_value(canonical: str, fact: Fact) -> str:
+    """The typed value of one fact in a valid answer."""
+    key = f'"{fact.name}":'
+    if not fact.is_number:
+        return f"contains({canonical}, '{key}true')"
+    written = f"substring_index(substring_index({canonical}, '{key}', -1), ',', 1)"
+    return f"if(contains({canonical}, '{key}null'), NULL, double(btrim({written}, '}}')))"
 
 
 def keys(answer: str) -> str:
-    """The member names of ``answer``; null unless it is an object."""
+    """The member names of the variant ``answer``; null unless it is an object."""
     return f"map_keys(try_cast({answer} AS map<string, variant>))"
 
 
 def mistyped_facts(answer: str, spec: FactSpec) -> str:
-    """The names of the facts for which ``answer`` has no value of the right type."""
-    return names_where(
-        {
-            fact.name: "NOT "
-            + _has_type(f"try_variant_get({answer}, '$.{fact.name}')", _allowed_types(fact))
-            for fact in spec.facts
-        }
-    )
+    """The names of the facts for which the variant ``answer`` has no value of the right type."""
+
+    def is_mistyped(fact: Fact) -> str:
+        value = f"to_json(try_variant_get({answer}, '$.{fact.name}'))"
+        return f"NOT {_matches(value, _allowed_values(fact))}"
+
+    return names_where({fact.name: is_mistyped(fact) for fact in spec.facts})

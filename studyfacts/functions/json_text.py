@@ -41,12 +41,14 @@ def parse_as(text: str, spark_type: str) -> str:
 
 
 def parse_variant(text: str) -> str:
-    """All of ``text`` as a variant, for values of unknown shape; null unless it is JSON."""
-    finished = "try_variant_get(parsed, '$.finished', 'boolean')"
-    return (
-        f"transform(array(try_parse_json({_wrapped(text)})), "
-        f"parsed -> if({finished}, try_variant_get(parsed, '$.value'), NULL))[0]"
-    )
+    """All of ``text`` as a variant, for values of unknown shape. Pass its column to ``unwrap``."""
+    return f"try_parse_json({_wrapped(text)})"
+
+
+def unwrap(parsed: str, path: str = "") -> str:
+    """The variant at ``path``, such as ``.a[0]``, of a ``parse_variant``; null unless that was JSON."""
+    is_whole = f"try_variant_get({parsed}, '$.finished') IS NOT NULL"
+    return f"if({is_whole}, try_variant_get({parsed}, {literal(f'$.value{path}')}), NULL)"
 
 
 def struct_type(leaves: Mapping[str, str]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from studyfacts.functions.sql import literal
+from studyfacts.functions.text import ascii_lower
 
 # Two numbers count as the same answer when they are strictly closer than this.
 TOLERANCE = 0.01
@@ -59,7 +60,5 @@ def age_in_years(age: str) -> str:
     """A registry age such as ``18 Years`` or ``6 Months`` in years; null for anything else."""
     shape = literal(rf"(?i)\A([0-9]+) ({'|'.join(UNITS_PER_YEAR)})s?\z")
     per_year = ", ".join(f"'{unit}', {literal(count)}" for unit, count in UNITS_PER_YEAR.items())
-    return (
-        f"(try_cast(regexp_extract({age}, {shape}, 1) AS double) / "
-        f"try_element_at(map({per_year}), lower(regexp_extract({age}, {shape}, 2))))"
-    )
+    amount, unit = (f"regexp_extract({age}, {shape}, {group})" for group in (1, 2))
+    return f"(double(nullif({amount}, '')) / try_element_at(map({per_year}), {ascii_lower(unit)}))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -16,7 +17,7 @@ def literal(value: object) -> str:
     if isinstance(value, (bool, int)):
         return str(value)
     if isinstance(value, float):
-        return f"double('{value}')"
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat()}'"
     if isinstance(value, str):

@@ -13,7 +13,7 @@ from studyfacts.functions.sql import literal
 
 
 def _any_case(*phrases: str) -> str:
-    return "(?is)" + "|".join(re.escape(phrase) for phrase in phrases)
+    return "(?i)" + "|".join(re.escape(phrase) for phrase in phrases)
 
 
 def contains(text: str, *phrases: str) -> str:
@@ -21,9 +21,15 @@ def contains(text: str, *phrases: str) -> str:
     return f"({text} RLIKE {literal(_any_case(*phrases))})"
 
 
-def from_phrase(text: str, phrase: str) -> str:
-    """``text`` from the first occurrence of ``phrase`` to its end; empty if there is none."""
-    return f"regexp_extract({text}, {literal(_any_case(phrase) + '.*')}, 0)"
+def byte_offset(text: str, phrase: str) -> str:
+    """The number of UTF-8 bytes before the first occurrence of ``phrase``; null if there is none."""
+    as_spelled = f"regexp_substr({text}, {literal(_any_case(phrase))})"
+    return f"octet_length(substring_index({text}, {as_spelled}, 1))"
+
+
+def between_offsets(text: str, start: str, end: str) -> str:
+    """The part of ``text`` from one byte offset to another."""
+    return f"string(substr(binary({text}), {start} + 1, {end} - {start}))"
 
 
 def find_all(text: str, pattern: str) -> str:
@@ -37,11 +43,8 @@ def lines(text: str) -> str:
 
 
 def ascii_lower(text: str) -> str:
-    """``text`` with A to Z in lower case. Pure ASCII takes the much faster built-in."""
-    return (
-        f"if(octet_length({text}) = length({text}), lower({text}), "
-        f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
-    )
+    """``text`` with A to Z in lower case."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def name_key(text: str) -> str:
@@ -49,20 +52,11 @@ def name_key(text: str) -> str:
     return f"if(trim({text}) = '', NULL, {ascii_lower(f'trim({text})')})"
 
 
-def words(text: str) -> str:
-    """The runs of ASCII letters and digits in ``text``, in lower case."""
-    spaced = f"lower(regexp_replace({text}, '[^A-Za-z0-9 ]+', ' '))"
-    return f"array_remove(split({spaced}, ' '), '')"
-
-
-def tokens(text: str) -> str:
-    """The numbers, lower-cased ASCII words and comparison signs of ``text``, in order."""
-    plain = f"regexp_replace(replace(replace({text}, '≥', '>'), '≤', '<'), '[^\\\\p{{ASCII}}]', ' ')"
-    return find_all(f"lower({plain})", r"[a-z]+|[0-9]+(?:\.[0-9]+)?|[<>]")
-
-
-def clause(line: str) -> str:
-    """A line of a list without its padding and its bullet or number, in lower case."""
-    bare = f"btrim({line}, ' \\t\\r')"
-    marker = literal(r"^(?:[*\-•]|[0-9]+\.) +")
-    return f"regexp_replace({ascii_lower(bare)}, {marker}, '')"
+def clauses(text_lines: str) -> str:
+    """An array of lines without their padding and bullets or numbers, in lower case, none empty."""
+    bare = "btrim(line, ' \\t\\r')"
+    after_marker = literal(r"(?s)^(?:(?:[*\-•]|[0-9]+\.) +)?(.*)")
+    stripped = f"transform({text_lines}, line -> regexp_extract({bare}, {after_marker}, 1))"
+    # On pure ASCII the built-in does the same, several times as fast.
+    lowered = f"if(octet_length(rest) = length(rest), lower(rest), {ascii_lower('rest')})"
+    return f"array_remove(transform({stripped}, rest -> {lowered}), '')"

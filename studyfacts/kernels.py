@@ -1,68 +1,150 @@
-"""The NumPy steps that run inside Spark tasks.
+"""The NumPy and Arrow steps that run inside Spark tasks, a batch of rows at a time.
+
+Texts are cut into words here because Arrow does that for a whole batch at once, about ten times as fast
+as regular expressions and array functions do it row by row.
 
 This module travels to the executors with each task, so it imports nothing else of the package.
 """
 
 from __future__ import annotations
 
+import hashlib
+import string
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _words(texts: pa.Array, signs: str = "") -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The lower-cased runs of ASCII letters, digits and ``signs``, and the row that each is from."""
+    kept = string.ascii_letters + string.digits + signs
+    fold = bytes(ord(chr(byte).lower() if chr(byte) in kept else " ") for byte in range(256))
+    validity, offsets, data = texts.buffers()
+    folded = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(fold))]
+    pieces = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), folded, offset=texts.offset))
+    words = pc.ascii_trim(pieces.flatten(), ".")
+    filled = pc.not_equal(words, "")
+    return pc.list_parent_indices(pieces).filter(filled).to_numpy(), words.filter(filled).dictionary_encode()
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Every word, number, comparison sign and pair of neighbours: its row, its code, and the codes' terms."""
+    for sign, spaced in {"<": " < ", "≤": " < ", ">": " > ", "≥": " > "}.items():
+        texts = pc.replace_substring(texts, sign, spaced)
+    rows, words = _words(texts, signs="<>._")
+    spelled, codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
+    has_next = np.flatnonzero(rows[:-1] == rows[1:])
+    pairs = pa.array(codes[has_next] << 32 | codes[has_next + 1]).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), 2**32)
+    joined = pc.binary_join_element_wise(spelled.take(first), spelled.take(second), pa.scalar(" ", spelled.type))
+    return (
+        np.concatenate([rows, rows[has_next]]),
+        np.concatenate([codes, len(spelled) + pairs.indices.to_numpy()]),
+        pa.concat_arrays([spelled, joined]),
+    )
+
+
+def _once_per_row(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = np.sort(rows << 32 | codes)
+    return np.divmod(both[np.diff(both, prepend=-1) > 0], 2**32)
+
 
-def _indicators(terms: pa.ListArray, vocabulary: Sequence[str]) -> np.ndarray:
-    """Which row has which term of the vocabulary, followed by a column of ones for the intercept."""
-    columns = pc.index_in(terms.flatten(), pa.array(vocabulary, terms.type.value_type))
-    known = columns.is_valid()
-    rows = pc.list_parent_indices(terms).filter(known)
-    matrix = np.zeros((len(terms), len(vocabulary) + 1), bool)
-    matrix[rows.to_numpy(), columns.filter(known).to_numpy()] = True
+def _indicators(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:
+    """Which text has which term of the vocabulary, followed by a column of ones for the intercept."""
+    rows, codes, terms = _terms(texts)
+    columns = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()
+    matrix = np.zeros((len(texts), len(vocabulary) + 1), bool)
+    matrix[rows, columns[codes]] = True
     matrix[:, -1] = True
     return matrix
 
 
-def normal_equations(
-    batches: Iterator[pa.RecordBatch], vocabularies: Mapping[str, Sequence[str]]
-) -> Iterator[pa.RecordBatch]:
+def _outcomes(batch: pa.RecordBatch, target: str) -> np.ndarray:
+    """A nullable boolean column as 1, 0 and NaN."""
+    return batch[target].cast(pa.float64()).to_numpy(zero_copy_only=False)
+
+
+def term_counts(batches: Batches, targets: Sequence[str]) -> Batches:
+    """Per batch and ``term``: the weight of the texts with it that are ``seen`` and ``positive`` per target."""
+    for batch in batches:
+        rows, codes, terms = _terms(batch["text"])
+        rows, codes = _once_per_row(rows, codes)
+        weight, counts = batch["weight"].to_numpy(), {"term": terms}
+        for target in targets:
+            y = _outcomes(batch, target)
+            for name, counted in (("seen", y >= 0), ("positive", y == 1)):
+                total = np.bincount(codes, (weight * counted)[rows], minlength=len(terms))
+                counts[f"{name}_{target}"] = total.astype(np.int64)
+        yield pa.record_batch(counts)
+
+
+def normal_equations(batches: Batches, vocabularies: Mapping[str, Sequence[str]]) -> Batches:
     """A task's share of ``X'W[X y]`` for each target, as ``target``, flat ``cell`` and ``amount``."""
     vocabulary = sorted(set().union(*vocabularies.values()))
     place = {term: column for column, term in enumerate(vocabulary)}
     sums = {}
     for batch in batches:
-        indicators = _indicators(batch["terms"], vocabulary)
-        weight = batch["weight"].to_numpy()
+        indicators, weight = _indicators(batch["text"], vocabulary), batch["weight"].to_numpy()
         for number, (target, terms) in enumerate(vocabularies.items()):
-            y = batch[target].cast(pa.float64()).to_numpy(zero_copy_only=False)
-            known = ~np.isnan(y)
+            y = _outcomes(batch, target)
+            known = y >= 0
             x = indicators[known][:, [*(place[term] for term in terms), -1]].astype(float)
             share = (x * weight[known, None]).T @ np.column_stack([x, y[known]])
             sums[number] = sums.get(number, 0) + share
     for number, total in sums.items():
         cells = np.flatnonzero(total)
         amounts = total.ravel()[cells].astype(np.int64)
-        yield pa.record_batch(
-            {"target": np.full(len(cells), number), "cell": cells, "amount": amounts}
-        )
+        yield pa.record_batch({"target": np.full(len(cells), number), "cell": cells, "amount": amounts})
 
 
-def linear_scores(
-    batches: Iterator[pa.RecordBatch], vocabulary: Sequence[str], weights: Mapping[str, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Replace ``terms`` by the sum of their weights, once per named set of weights.
+def linear_scores(batches: Batches, vocabulary: Sequence[str], weights: Mapping[str, np.ndarray]) -> Batches:
+    """Replace ``text`` by the summed weights of its terms, once per named set of weights.
 
-    Each row is summed in vocabulary order, so equal terms give equal scores to the last bit.
+    Each row is summed in vocabulary order, so equal texts get equal scores to the last bit.
     """
     for batch in batches:
-        rows, columns = np.nonzero(_indicators(batch["terms"], vocabulary))
-        scored = batch.drop_columns("terms")
+        rows, columns = np.nonzero(_indicators(batch["text"], vocabulary))
+        scored = batch.drop_columns("text")
         for name, weight in weights.items():
             scores = np.bincount(rows, weight[columns], minlength=batch.num_rows)
             scored = scored.append_column(name, pa.array(scores, pa.float64()))
         yield scored
 
 
+def word_sketches(batches: Batches, orderings: int) -> Batches:
+    """Replace ``text`` by the 64-bit hashes of its distinct ``words``, and by their MinHash ``signatures``.
+
+    A signature packs five bits of each of twelve MinHashes. Texts without words are left out.
+    """
+    multipliers = np.random.default_rng(0).integers(2**64, size=(orderings, 12), dtype=np.uint64) | np.uint64(1)
+    for batch in batches:
+        rows, words = _words(batch["text"])
+        rows, codes = _once_per_row(rows, words.indices.to_numpy())
+        if not len(rows):
+            continue
+        digests = (hashlib.blake2b(word.encode(), digest_size=8) for word in words.dictionary.to_pylist())
+        hashes = np.frombuffer(b"".join(digest.digest() for digest in digests), "<u8")
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+
+        signatures = np.zeros((orderings, len(starts)), np.int64)
+        for (ordering, _), multiplier in np.ndenumerate(multipliers):
+            ranks = (hashes * multiplier >> np.uint64(32)).astype(np.uint32)
+            smallest = np.minimum.reduceat(ranks.take(codes), starts)
+            signatures[ordering] = signatures[ordering] << 5 | smallest & 31
+
+        word_lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), hashes.view(np.int64)[codes])
+        yield (
+            batch.drop_columns("text")
+            .take(rows[starts])
+            .append_column("words", word_lists)
+            .append_column("signatures", pa.array(list(signatures.T), pa.list_(pa.int64())))
+        )
+
+
 def bootstrap_interval(outcomes: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:
     """The accuracy of one field and its percentile interval.
 

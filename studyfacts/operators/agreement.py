@@ -9,7 +9,7 @@ from studyfacts import kernels
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import TOLERANCE, percent
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import summarise_fields
+from studyfacts.operators.rows import from_values, summarise_fields
 from studyfacts.operators.scoring import is_correct
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
@@ -85,7 +85,7 @@ def voter_reliability(
     few = ballots.limit(local_limit + 1).collect()
     if len(few) <= local_limit:
         columns = "kind string, voter string, votes bigint, reliability double"
-        return votes.sparkSession.createDataFrame(_iterate_locally(few, iterations, prior), columns)
+        return from_values(votes.sparkSession, _iterate_locally(few, iterations, prior), columns)
 
     rated = ballots.selectExpr("*", f"{literal(prior)} AS reliability")
     log_odds = "sum((yes - no) * ln(reliability / (1 - reliability))) OVER (PARTITION BY pattern)"

@@ -10,6 +10,8 @@ from studyfacts.functions.sql import exprs
 from studyfacts.operators.sections import split_invariant
 from studyfacts.preset import KEY
 
+_SURPLUS_ROWS = f"count(*) - count(DISTINCT {KEY}) AS surplus_rows"
+
 
 class IntegrityError(RuntimeError):
     """A table breaks a rule that later steps rely on."""
@@ -30,8 +32,7 @@ def rows_per_key(**tables: DataFrame) -> DataFrame:
 
 def require_unique_keys(table: DataFrame) -> None:
     """Raise unless the table has as many distinct keys as rows."""
-    surplus = table.selectExpr(f"count(*) - count(DISTINCT {KEY}) AS surplus_rows")
-    _require_zeros(surplus, "keys aren't unique")
+    _require_zeros(table.selectExpr(_SURPLUS_ROWS), "keys aren't unique")
 
 
 def require_sound_split(criteria: DataFrame) -> None:
@@ -39,11 +40,9 @@ def require_sound_split(criteria: DataFrame) -> None:
     _require_zeros(split_invariant(criteria), "sections and routing flags disagree")
 
 
-def require_complete_facts(facts: DataFrame, criteria: DataFrame) -> None:
-    """Raise unless every study with criteria has exactly one facts row."""
-    counts = rows_per_key(facts=facts, criteria=criteria).selectExpr(
-        "count_if(facts = 0) AS without_facts", "count_if(facts > 1) AS with_several"
-    )
+def require_complete_facts(facts: DataFrame, still_due: DataFrame) -> None:
+    """Raise if a study has several facts rows, or if any is still due."""
+    counts = facts.selectExpr(_SURPLUS_ROWS).withColumn("still_due", still_due.selectExpr("count(*)").scalar())
     _require_zeros(counts, "facts and criteria don't add up")
 
 

@@ -1,4 +1,4 @@
-"""Linear yes/no classifiers over the terms of a text, trained in two passes over the data.
+"""Linear yes/no classifiers over the words and word pairs of a text, trained in two passes over the data.
 
 The first pass counts terms and picks those most associated with each target. The second adds up the
 normal equations of a ridge regression on them, which are then solved exactly. All targets share both
@@ -20,16 +20,7 @@ from pyspark.sql.types import StructType
 from studyfacts import kernels
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.functions.text import tokens
-from studyfacts.operators.rows import computed_once, top_per_key
-
-
-def with_terms(df: DataFrame, text: str) -> DataFrame:
-    """Add ``terms``: the distinct tokens of ``text`` and pairs of neighbouring ones."""
-    pairs = "zip_with(run, slice(run, 2, size(run)), (one, next) -> concat_ws(' ', one, next))"
-    return computed_once(df, run=tokens(text)).selectExpr(
-        "* EXCEPT (run)", f"array_union(run, {pairs}) AS terms"
-    )
+from studyfacts.operators.rows import top_per_key
 
 
 def fit(
@@ -39,12 +30,12 @@ def fit(
     terms_per_target: int = 128,
     penalty: float = 5.0,
 ) -> DataFrame:
-    """Train on rows with distinct ``terms`` and a boolean per target, which is null where unknown.
+    """Train on rows with a ``text`` and a boolean per target, which is null where unknown.
 
     A row stands for ``weight`` examples. ``examples`` is read twice, so it should be checkpointed.
     """
     labelled = examples.where(sql.any_of(f"{name} IS NOT NULL" for name in targets))
-    examples = labelled.selectExpr("terms", f"bigint({weight}) AS weight", *targets)
+    examples = labelled.selectExpr("text", f"bigint({weight}) AS weight", *targets)
     vocabularies = _telling_terms(examples, targets, terms_per_target, penalty)
     equations = (
         examples.mapInArrow(
@@ -68,19 +59,20 @@ def _telling_terms(
     examples: DataFrame, targets: Sequence[str], k: int, penalty: float
 ) -> dict[str, list[str]]:
     """Per target, the ``k`` terms that alone would explain most of its variance."""
-    each_target = sql.array(
-        sql.struct(
-            target=literal(name),
-            seen=f"sum(if({name} IS NULL, 0, weight))",
-            positive=f"sum(if({name}, weight, 0))",
-        )
+    counters = ", ".join(f"seen_{name} bigint, positive_{name} bigint" for name in targets)
+    with_term = sql.array(
+        sql.struct(target=literal(name), seen=f"sum(seen_{name})", positive=f"sum(positive_{name})")
+        for name in targets
+    )
+    overall = sql.array(
+        sql.struct(seen=f"sum(if({name} IS NULL, 0, weight))", positive=f"sum(if({name}, weight, 0))")
         for name in targets
     )
     counts = (
-        examples.selectExpr("*", "explode(terms) AS term")
+        examples.mapInArrow(partial(kernels.term_counts, targets=targets), f"term string, {counters}")
         .groupBy("term")
-        .agg(*exprs(f"{each_target} AS with_term"))
-        .withColumn("overall", examples.selectExpr(each_target).scalar())
+        .agg(*exprs(f"{with_term} AS with_term"))
+        .withColumn("overall", examples.selectExpr(overall).scalar())
         .selectExpr("term", "inline(arrays_zip(with_term, overall))")
         .where("with_term.seen >= 2")
     )
@@ -101,10 +93,10 @@ def _solve(cells: pa.Table, size: int, penalty: float) -> np.ndarray:
 
 
 def score(df: DataFrame, model: DataFrame) -> DataFrame:
-    """Replace ``terms`` by ``score_<target>`` for each target: near 1 for yes and near 0 for no."""
+    """Replace ``text`` by ``score_<target>`` for each target: near 1 for yes and near 0 for no."""
     table = model.toArrow().sort_by("term")
     weights = {f"score_{name}": table[name].to_numpy() for name in model.columns if name != "term"}
-    scored = StructType([field for field in df.schema if field.name != "terms"])
+    scored = StructType([field for field in df.schema if field.name != "text"])
     for name in weights:
         scored.add(name, "double")
     vocabulary = table["term"].drop_null().to_pylist()

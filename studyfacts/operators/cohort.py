@@ -15,7 +15,7 @@ from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import name_key
 from studyfacts.operators.ranges import Axis
-from studyfacts.operators.rows import look_up, top_per_key
+from studyfacts.operators.rows import from_values, join_strategy, look_up, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -148,25 +148,32 @@ class StudyIndex:
     def covering_portfolio(self, patients: DataFrame, size: int) -> DataFrame:
         """Up to ``size`` studies, each the one that fits most patients whom none before it fits."""
         profile = ["conditions" if name == "condition" else name for name in self._rule]
-        contenders = checkpoint(self._studies.groupBy(*profile).agg(*exprs(f"min({KEY}) AS {KEY}")))
-        offered = self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, *self._box)
+        contenders = self._studies.groupBy(*profile).agg(*exprs(f"min({KEY}) AS {KEY}"))
+        contenders = contenders.selectExpr("*", f"{sql.struct(*profile)} AS study")
+        offered = checkpoint(
+            self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, "study", *self._box)
+        )
         cells = self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
-        waiting = checkpoint(cells.join(offered.drop(KEY).distinct(), self._box))
-        offered = checkpoint(offered.join(waiting.selectExpr(*self._box).distinct(), self._box))
+        waiting = checkpoint(cells.join(offered.selectExpr(*self._box).distinct(), self._box))
+        strategy = join_strategy(waiting.count())
 
         picks, covered = [], 0
         for round_no in range(1, size + 1):
             per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
-            gains = offered.join(per_box, self._box).groupBy(KEY).agg(*exprs("sum(patients) AS gain"))
-            best = gains.orderBy(*exprs("-gain", KEY)).first()
+            best = (
+                offered.join(per_box.hint(strategy), self._box)
+                .groupBy(KEY, "study")
+                .agg(*exprs("sum(patients) AS gain"))
+                .orderBy(*exprs("-gain", KEY))
+                .first()
+            )
             if best is None:
                 break
             covered += best.gain
             picks.append((round_no, best[KEY], best.gain, covered))
-            study = contenders.where(f"{KEY} = {literal(best[KEY])}").collect()[0]
-            waiting = waiting.where(f"NOT {self._fits(study)}")
+            waiting = waiting.where(f"NOT {self._fits(best.study)}")
         columns = f"round_no int, {KEY} string, new_patients bigint, covered_patients bigint"
-        return patients.sparkSession.createDataFrame(picks, columns)
+        return from_values(patients.sparkSession, picks, columns)
 
     def _per_condition(self, studies: DataFrame) -> DataFrame:
         if not self._condition:

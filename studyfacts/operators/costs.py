@@ -40,14 +40,15 @@ def estimate_tokens(criteria: DataFrame, done: DataFrame) -> DataFrame:
     return summarise_fields(marked, scopes).withColumnRenamed("field", "scope")
 
 
-def plan_runs(pending: DataFrame, budget: int) -> DataFrame:
-    """Queue split criteria by key, and start a new run whenever ``budget`` more tokens are spent."""
-    sized = pending.selectExpr(
+def plan_runs(criteria: DataFrame, done: DataFrame, budget: int) -> DataFrame:
+    """Queue the split criteria that aren't ``done`` by key, with a new run every ``budget`` tokens."""
+    sized = criteria.selectExpr(
         KEY,
         f"{EXTRACTION_PATH} AS extraction_path",
         f"{ANSWER_TOKENS} + ceil({_PROMPT_CHARS} / {CHARS_PER_TOKEN}) AS est_tokens",
     )
-    queue = with_total_before(checkpoint(sized), "tokens_before", "est_tokens", [KEY])
+    pending = checkpoint(pending_rows(sized, done.selectExpr(KEY).distinct()))
+    queue = with_total_before(pending, "tokens_before", "est_tokens", [KEY])
     return queue.selectExpr("*", f"1 + tokens_before DIV {budget:d} AS run_no")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from studyfacts import clients
 from studyfacts.clients import Model
 from studyfacts.functions import answers
-from studyfacts.functions.json_text import parse_variant
+from studyfacts.functions.json_text import parse_variant, unwrap
 from studyfacts.functions.sql import all_of, exprs, literal, names_where
 from studyfacts.operators.rows import computed_once, look_up
 from studyfacts.preset import FACTS, KEY
@@ -61,17 +61,18 @@ def try_extract(prompts: DataFrame, model: Model, spec: FactSpec = FACTS) -> Dat
 
 def typed_facts(df: DataFrame, answer: str, spec: FactSpec = FACTS) -> DataFrame:
     """Add ``valid`` and one column per fact from the variant ``answer``; all null unless it's valid."""
-    checked = computed_once(df, candidate=answer)
-    checked = computed_once(checked, valid=answers.is_valid("candidate", spec))
-    return checked.selectExpr(
-        "* EXCEPT (candidate)", *answers.fact_columns("if(valid, candidate, NULL)", spec)
+    printed = computed_once(df, canonical=f"to_json({answer})")
+    return computed_once(printed, valid=answers.is_valid("canonical", spec)).selectExpr(
+        "* EXCEPT (canonical)",
+        *(f"if(valid, {answers.fact_value('canonical', fact)}, NULL) AS {fact.name}" for fact in spec.facts),
     )
 
 
 def flatten_facts(predictions: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Add the facts in the JSON text ``answer``. An answer that breaks the spec counts as none."""
-    typed = typed_facts(predictions, parse_variant("answer"), spec)
-    return typed.withColumn("answer", *exprs("if(valid, answer, NULL)")).drop("valid")
+    parsed = computed_once(predictions, parsed=parse_variant("answer"))
+    typed = typed_facts(parsed, unwrap("parsed"), spec)
+    return typed.withColumn("answer", *exprs("if(valid, answer, NULL)")).drop("parsed", "valid")
 
 
 def extract(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.functions.text import clause, contains, lines, tokens
+from studyfacts.functions.text import clauses, find_all, lines
 from studyfacts.operators.rows import computed_once, first_per_key
 from studyfacts.operators.scoring import is_correct
 from studyfacts.preset import FACT_CUES, FACTS, KEY
@@ -27,32 +27,37 @@ def error_kind(fact: Fact) -> str:
         ELSE 'misread' END"""
 
 
-def with_review_terms(
-    studies: DataFrame, cues: Mapping[str, Sequence[str]] = FACT_CUES, spec: FactSpec = FACTS
+def with_review_text(
+    facts: DataFrame,
+    studies: DataFrame,
+    cues: Mapping[str, Sequence[str]] = FACT_CUES,
+    spec: FactSpec = FACTS,
 ) -> DataFrame:
-    """Add ``terms`` that set each extracted fact against the lines of ``criteria_text`` about it.
+    """Add a ``text`` whose words pair each of the facts with a word of the study's lines about it.
 
     Wording alone says little about an error. What does is a wording together with an answer: "insulin"
     with a false flag, or a number that the relevant lines don't hold.
     """
-    every_cue = sorted({cue for name in spec.names for cue in cues[name]})
-    relevant = f"filter({lines('criteria_text')}, line -> {contains('line', *every_cue)})"
 
-    def evidence(name: str) -> str:
-        about = f"array_join(filter(relevant, line -> {contains('line', *cues[name])}), ' ')"
-        return f"array_distinct({tokens(about)})"
+    def mentioning(text_lines: str, phrases: Sequence[str]) -> str:
+        return f"filter({text_lines}, line -> {sql.any_of(f'contains(line, {literal(p)})' for p in phrases)})"
 
-    def terms(fact: Fact) -> str:
-        name = fact.name
-        stated = f"exists(about_{name}, token -> token RLIKE '^[0-9]' AND double(token) = {name})"
-        verdict = f"if({name} IS NULL, 'none', string({stated}))" if fact.is_number else f"string({name})"
-        observed = f"concat(about_{name}, array('', if(size(about_{name}) = 0, '(silent)', '(raised)')))"
-        return f"transform({observed}, seen -> concat('{name}=', {verdict}, ' ', seen))"
+    def words_about(name: str) -> str:
+        about = f"array_join({mentioning('relevant', cues[name])}, ' ')"
+        return find_all(about, r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
 
-    with_evidence = computed_once(
-        computed_once(studies, relevant=relevant), **{f"about_{name}": evidence(name) for name in spec.names}
-    )
-    return with_evidence.selectExpr(*studies.columns, f"concat({', '.join(map(terms, spec.facts))}) AS terms")
+    def paired_words(fact: Fact) -> str:
+        name, words = fact.name, f"about_{fact.name}"
+        is_stated = f"exists({words}, word -> word < 'a' AND double(word) = {name})"
+        verdict = f"if({name} IS NULL, 'none', string({is_stated if fact.is_number else name}))"
+        heading = f"if(size({words}) = 0, 'silent', 'raised')"
+        return f"concat_ws(' {name}_' || {verdict} || '_', '', '', {heading}, {words})"
+
+    every_cue = sorted({cue for name in spec.names for cue in cues[name]})
+    relevant = computed_once(studies, relevant=mentioning(lines("lower(criteria_text)"), every_cue))
+    worded = relevant.selectExpr(KEY, *(f"{words_about(name)} AS about_{name}" for name in spec.names))
+    text = f"concat({', '.join(map(paired_words, spec.facts))}) AS text"
+    return facts.join(worded, KEY).selectExpr(*facts.columns, text)
 
 
 def misleading_wordings(
@@ -65,12 +70,13 @@ def misleading_wordings(
     log-likelihood ratio reaches ``min_evidence``. Each error goes to the most suspect wording of its
     study, or to the null wording if there is none, so the groups add up to all errors.
     """
-    blanked = "regexp_replace(wording, '(?<![a-z0-9])[0-9]+([.][0-9]+)?', '#')"
-    clauses = f"transform({lines('criteria_text')}, line -> {clause('line')})"
+    # A number within a word, as in "hba1c", stays.
+    blanked = "array_join(split(wording, '[0-9](?<![a-z0-9].)[0-9]*([.][0-9]+)?'), '#')"
+    wordings = f"array_distinct(transform({clauses(lines('criteria_text'))}, wording -> {blanked}))"
     studies = checkpoint(
         pairs.selectExpr(
             KEY,
-            f"array_remove(array_distinct(transform({clauses}, wording -> {blanked})), '') wordings",
+            f"{wordings} AS wordings",
             *(f"{error_kind(fact)} AS {fact.name}" for fact in spec.facts),
         )
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import answers, sql
-from studyfacts.functions.json_text import integer, parse_variant
+from studyfacts.functions.json_text import integer, parse_variant, unwrap
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.extraction import typed_facts
 from studyfacts.operators.rows import computed_once, first_per_key, in_chunks, summarise_fields
@@ -18,7 +18,7 @@ from studyfacts.spec import FactSpec
 SERIES = ["run_name", KEY]
 CALL_ORDER = ["called_at", "call_id"]
 
-_ANSWER = "try_variant_get(envelope, '$.structured_output[0].raw_message')"
+_ANSWER = unwrap("envelope", ".structured_output[0].raw_message")
 
 
 def of_runs(log: DataFrame, *runs: str) -> DataFrame:
@@ -33,7 +33,7 @@ def parse_replies(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
 
 def first_answers(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """The facts of each series, from its earliest call even if that failed. No other is parsed."""
-    earliest = first_per_key(log, SERIES, CALL_ORDER)
+    earliest = first_per_key(log, [KEY, "run_name"], CALL_ORDER)
     return parse_replies(earliest, spec).selectExpr(
         *SERIES, "call_id", "called_at", "valid", *spec.names
     )
@@ -43,7 +43,7 @@ def call_usage(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Each call once, with its validity and its billed prompt and completion tokens."""
 
     def billed(name: str) -> str:
-        return integer(f"try_variant_get(envelope, '$.usage.{name}')") + f" AS {name}"
+        return integer(unwrap("envelope", f".usage.{name}")) + f" AS {name}"
 
     return (
         parse_replies(log, spec)
@@ -67,9 +67,9 @@ def violations(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     return offences.selectExpr(
         "call_id",
         *SERIES,
-        """CASE
+        f"""CASE
             WHEN reply IS NULL THEN 'no_reply'
-            WHEN envelope IS NULL THEN 'not_json'
+            WHEN {unwrap("envelope")} IS NULL THEN 'not_json'
             WHEN given IS NULL THEN 'no_answer'
             WHEN missing IS NOT NULL THEN 'missing_key'
             WHEN extra IS NOT NULL THEN 'extra_key'

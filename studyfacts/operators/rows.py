@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import percent
@@ -12,6 +15,9 @@ from studyfacts.functions.sql import exprs, literal
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
+# The most rows of keys and counts that are ever broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def computed_once(df: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns such that each is evaluated once per row.
@@ -52,6 +58,20 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str] = (KEY,
     return source.join(done.selectExpr(*keys), list(keys), "left_anti")
 
 
+def join_strategy(rows: int) -> str:
+    """The join hint for a side of so many narrow rows: broadcast if that is safe, else a shuffle."""
+    return "broadcast" if rows <= BROADCAST_ROWS else "merge"
+
+
+def rows_with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key is in ``wanted``, which has key columns only.
+
+    The keys are counted first, so that picking a day's few new studies doesn't shuffle the corpus.
+    """
+    wanted = checkpoint(wanted)
+    return df.join(wanted.hint(join_strategy(wanted.count())), wanted.columns, "left_semi")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``target`` with the rows of ``source`` inserted, or put in place of those with their key."""
     return pending_rows(target, source, keys).unionByName(source.selectExpr(*target.columns))
@@ -115,6 +135,13 @@ def with_total_before(
     )
 
 
+def key_ranges(df: DataFrame, size: int, key: str = KEY) -> list[tuple]:
+    """The first and last key of each run of ``size`` rows in key order; the last run may be shorter."""
+    places = with_total_before(df.selectExpr(key), "place", "1", [key])
+    runs = places.groupBy(*exprs(f"place DIV {size:d}")).agg(*exprs(f"min({key})", f"max({key})"))
+    return [(first, last) for _, first, last in sorted(runs.collect())]
+
+
 def share_of_total(counts: DataFrame, column: str, digits: int = 2) -> DataFrame:
     """Add ``pct``, each row's percentage of the total. For a handful of counted groups only."""
     return counts.selectExpr("*", f"{percent(column, f'sum({column}) OVER ()', digits)} AS pct")
@@ -130,3 +157,9 @@ def summarise_fields(
     """
     fields = sql.array(sql.struct(field=literal(name), **named) for name, named in measures.items())
     return df.groupBy(*by).agg(*exprs(f"{fields} AS fields")).selectExpr(*by, "inline(fields)")
+
+
+def from_values(spark: SparkSession, values: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows that were computed outside Spark. Going through Arrow starts no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in values], schema))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions.numbers import rounded_quotient
 from studyfacts.functions.sql import exprs
-from studyfacts.functions.text import clause, from_phrase, lines
+from studyfacts.functions.text import between_offsets, byte_offset, clauses, lines
 from studyfacts.operators.rows import computed_once, share_of_total, top
 from studyfacts.preset import HEADERS
 from studyfacts.spec import Headers
@@ -31,30 +31,25 @@ def split_lenient(
 
     Rows without a text are dropped unless ``keep_missing`` is set.
     """
-    tails = computed_once(
+    located = computed_once(
         df if keep_missing else df.where("criteria_text IS NOT NULL"),
-        inclusion_on=from_phrase("criteria_text", headers.inclusion),
-        exclusion_on=from_phrase("criteria_text", headers.exclusion),
+        inclusion_at=byte_offset("criteria_text", headers.inclusion),
+        exclusion_at=byte_offset("criteria_text", headers.exclusion),
     )
-    # Both tails end where the text ends, so the longer one belongs to the earlier header.
-    laid_out = tails.selectExpr(
-        "*",
-        """CASE
-            WHEN inclusion_on = '' THEN if(exclusion_on = '', 'NO_HEADERS', 'EXCLUSION_ONLY')
-            WHEN exclusion_on = '' THEN 'INCLUSION_ONLY'
-            WHEN octet_length(inclusion_on) > octet_length(exclusion_on) THEN 'BOTH_HEADERS'
-            WHEN criteria_text IS NULL THEN 'NO_HEADERS'
-            ELSE 'EXCLUSION_FIRST'
-        END AS split_method""",
-    )
-    gap = "octet_length(inclusion_on) - octet_length(exclusion_on)"
-    between = f"string(substr(binary(inclusion_on), 1, {gap}))"
-    return laid_out.selectExpr(
+    text_end = "octet_length(criteria_text)"
+    inclusion_end = f"if(inclusion_at < exclusion_at, exclusion_at, {text_end})"
+    return located.selectExpr(
         *df.columns,
         "bigint(length(criteria_text)) AS criteria_chars",
-        f"trim(if({IS_CLEAN}, {between}, nullif(inclusion_on, ''))) AS inclusion_text",
-        "trim(nullif(exclusion_on, '')) AS exclusion_text",
-        "split_method",
+        f"trim({between_offsets('criteria_text', 'inclusion_at', inclusion_end)}) AS inclusion_text",
+        f"trim({between_offsets('criteria_text', 'exclusion_at', text_end)}) AS exclusion_text",
+        """CASE
+            WHEN inclusion_at < exclusion_at THEN 'BOTH_HEADERS'
+            WHEN inclusion_at >= exclusion_at THEN 'EXCLUSION_FIRST'
+            WHEN inclusion_at IS NOT NULL THEN 'INCLUSION_ONLY'
+            WHEN exclusion_at IS NOT NULL THEN 'EXCLUSION_ONLY'
+            ELSE 'NO_HEADERS'
+        END AS split_method""",
     )
 
 
@@ -134,10 +129,8 @@ def text_loss(criteria: DataFrame, percent_lost: int = 20) -> DataFrame:
 def common_clauses(criteria: DataFrame, section: str, k: int) -> DataFrame:
     """The ``k`` lines below the header of ``section`` that most studies share."""
     below_header = f"filter({lines(section)}, (line, place) -> place > 0)"
-    clauses = f"array_distinct(transform({below_header}, line -> {clause('line')}))"
     counts = (
-        criteria.selectExpr(f"explode({clauses}) AS clause")
-        .where("clause <> ''")
+        criteria.selectExpr(f"explode(array_distinct({clauses(below_header)})) AS clause")
         .groupBy("clause")
         .agg(*exprs("count(*) AS studies"))
     )

@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from studyfacts.functions import sql
+from studyfacts import kernels
 from studyfacts.functions.sql import literal
-from studyfacts.functions.text import words
-from studyfacts.operators.rows import computed_once, in_chunks, top_per_key
+from studyfacts.operators.rows import in_chunks, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
 EXAMPLE = f"example_{KEY}"
 
 
-def nearest_examples(
-    texts: DataFrame, k: int, orderings: int = 24, depth: int = 8, reach: int = 2
-) -> DataFrame:
-    """For each text that ``needs_examples``, ``k`` similar other texts of those marked ``is_example``.
+def nearest_examples(texts: DataFrame, k: int, orderings: int = 20) -> DataFrame:
+    """For each ``text`` that ``needs_examples``, ``k`` similar others of those marked ``is_example``.
 
-    Similarity is the Jaccard index of two texts' words, and is exact for every returned pair. The
-    search is approximate: texts are sorted by their ``depth`` smallest word hashes, which puts texts
-    with many common words side by side, and the ``reach`` nearest examples on either side are
-    compared. That is repeated under ``orderings`` hash functions; more of them find closer examples.
-    There are no buckets, so a mass of equal texts costs no more than as many different ones.
+    Similarity is the Jaccard index of two texts' words, and is exact for every returned pair. The search
+    is approximate: all texts are sorted by a MinHash signature, which puts those with many common words
+    side by side, and each is compared with the nearest example on either side. That is repeated for
+    ``orderings`` independent signatures; more of them find closer examples. There are no buckets to
+    overflow, so a mass of equal texts costs no more than as many different ones.
     """
-    hashed = f"array_distinct(transform({words('criteria_text')}, word -> xxhash64(word)))"
-    wanted = texts.where("needs_examples OR is_example")
-    word_sets = checkpoint(computed_once(wanted, words=hashed).where("size(words) > 0").drop("criteria_text"))
-    examples = word_sets.where("is_example").selectExpr(f"{KEY} AS {EXAMPLE}", "words AS example_words")
-    asking = word_sets.where("needs_examples").selectExpr(KEY, "words")
+    wanted = texts.where("needs_examples OR is_example").selectExpr(KEY, "needs_examples", "is_example", "text")
+    sketches = checkpoint(
+        wanted.mapInArrow(
+            partial(kernels.word_sketches, orderings=orderings),
+            f"{KEY} string, needs_examples boolean, is_example boolean, "
+            "words array<bigint>, signatures array<bigint>",
+        )
+    )
+    examples = sketches.where("is_example").selectExpr(f"{KEY} AS {EXAMPLE}", "words AS example_words")
+    asking = sketches.where("needs_examples").selectExpr(KEY, "words")
 
     # Any k + 1 examples make sure that every text finds k others, wherever it is sorted.
     reserves = [key for (key,) in examples.selectExpr(EXAMPLE).orderBy(EXAMPLE).limit(k + 1).collect()]
+    each_reserve = f"explode(CAST({literal(reserves)} AS array<string>)) AS {EXAMPLE}"
     candidates = (
-        _sorted_neighbours(word_sets, orderings, depth, reach)
-        .unionByName(
-            asking.selectExpr(KEY, f"explode(CAST({literal(reserves)} AS array<string>)) AS {EXAMPLE}")
-        )
+        _sorted_neighbours(sketches)
+        .unionByName(asking.selectExpr(KEY, each_reserve))
         .where(f"{EXAMPLE} <> {KEY}")
         .distinct()
     )
@@ -53,20 +56,15 @@ def nearest_examples(
     )
 
 
-def _sorted_neighbours(word_sets: DataFrame, orderings: int, depth: int, reach: int) -> DataFrame:
-    signature = f"slice(sort_array(transform(words, word -> hash(word, ordering))), 1, {depth:d})"
-    signed = word_sets.selectExpr("*", f"explode(sequence(1, {orderings:d})) AS ordering").selectExpr(
-        "* EXCEPT (words)", f"{signature} AS signature", f"xxhash64({KEY}, ordering) AS shuffled"
-    )
+def _sorted_neighbours(sketches: DataFrame) -> DataFrame:
+    signed = sketches.selectExpr(
+        KEY, "needs_examples", "is_example", "posexplode(signatures) AS (ordering, signature)"
+    ).selectExpr("*", f"xxhash64({KEY}, ordering) AS shuffled")
+    example = f"if(is_example, {KEY}, NULL)"
     window = "IGNORE NULLS OVER (PARTITION BY ordering, chunk ORDER BY signature, shuffled)"
-    neighbours = sql.array(
-        f"{look}(if(is_example, {KEY}, NULL), {distance}) {window}"
-        for look in ("lag", "lead")
-        for distance in range(1, reach + 1)
-    )
     return (
-        in_chunks(checkpoint(signed), ["ordering", "signature", "shuffled"])
-        .selectExpr(KEY, "needs_examples", f"{neighbours} AS neighbours")
+        in_chunks(signed, ["ordering", "signature", "shuffled"])
+        .selectExpr("*", f"array(lag({example}) {window}, lead({example}) {window}) AS neighbours")
         .where("needs_examples")
         .selectExpr(KEY, f"explode(neighbours) AS {EXAMPLE}")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts.operators import checks, costs, extraction, replies
 from studyfacts.plans.views import Views
 from studyfacts.preset import KEY, REFINED_EVAL_RUN
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 
@@ -19,7 +19,7 @@ def flatten_replies(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def reply_violations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine every reply that breaks the fact schema, with its raw text, and list the reasons."""
-    rejected = replies.violations(read_input(spark, data_dir, "model_replies"))
+    rejected = replies.violations(read_for_parsing(spark, data_dir, "model_replies"))
     return Store(spark, store_dir).table("quarantine.replies").replace(rejected).drop("reply")
 
 
@@ -40,16 +40,16 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_call_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the model changes its answer when asked about the same study again."""
-    return replies.answer_drift(read_input(spark, data_dir, "model_replies"))
+    return replies.answer_drift(read_for_parsing(spark, data_dir, "model_replies"))
 
 
 def token_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each run's billed tokens against the estimate, and show what its needless calls cost."""
     views = Views(spark, data_dir)
-    return costs.spend_report(views.input("model_replies"), views.texts())
+    return costs.spend_report(views.to_parse("model_replies"), views.texts())
 
 
 def learn_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit billed prompt tokens to text length, and compare the fit with four characters per token."""
     views = Views(spark, data_dir)
-    return costs.fit_token_cost(views.input("model_replies"), views.texts())
+    return costs.fit_token_cost(views.to_parse("model_replies"), views.texts())

@@ -8,13 +8,13 @@ from studyfacts.operators import sampling, sections
 from studyfacts.plans import stages
 from studyfacts.plans.views import Views
 from studyfacts.preset import KEY
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing
 from studyfacts.sources.store import Store
 
 
 def build_trials(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the raw documents into the typed trials table, one row per study."""
-    return stages.store_trials(read_input(spark, data_dir, "studies_raw"), Store(spark, store_dir))
+    return stages.store_trials(read_for_parsing(spark, data_dir, "studies_raw"), Store(spark, store_dir))
 
 
 def split_criteria_strict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from contextlib import suppress
 
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts import clients
 from studyfacts.clients import STAND_IN, Model
-from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.sql import literal
 from studyfacts.operators import costs, extraction, loads, replies, rows, sampling, sections
-from studyfacts.operators.documents import study_fields
 from studyfacts.plans import stages
 from studyfacts.plans.views import Views
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
+from studyfacts.sources.inputs import read_for_parsing
 from studyfacts.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def estimate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_pending_extractions(spark: SparkSession, data_dir: str, budget: int = 5000) -> DataFrame:
     """Queue the studies that have no production call yet, in runs of about ``budget`` tokens."""
     views = Views(spark, data_dir)
-    return costs.plan_runs(rows.pending_rows(views.criteria(), views.called()), budget)
+    return costs.plan_runs(views.criteria(), views.calls(), budget)
 
 
 def pilot_extraction(
@@ -56,7 +57,7 @@ def extract_facts(
 ) -> DataFrame:
     """Store the facts of every study that has criteria. A failed call gives a row of nulls."""
     table = stages.facts_table(Store(spark, store_dir))
-    facts = stages.extract_incremental(Views(spark, data_dir).criteria(), table, model)
+    facts = stages.extract_incremental(read_for_parsing(spark, data_dir, "studies_raw"), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path")
 
 
@@ -89,17 +90,13 @@ def extract_with_hosted_model(
     else:
         log.warning("spark.studyfacts.model.url isn't set: answering by wording rules, not by a model")
         model, table = clients.WORDING_RULES, store.table("eval.rule_facts")
-    facts = stages.extract_incremental(Views(spark, data_dir).criteria(), table, model)
+    facts = stages.extract_incremental(read_for_parsing(spark, data_dir, "studies_raw"), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "answered_by")
 
 
 def _loaded_rows(views: Views) -> DataFrame:
     """The raw rows that the waiting loads insert or replace."""
-    return loads.winning_records(loads.without_aborted_loads(views.input("batch_lines")))
-
-
-def _criteria_of(raw: DataFrame) -> DataFrame:
-    return sections.split_strict(study_fields(raw.selectExpr(KEY, "payload"), "criteria_text"))
+    return loads.winning_records(loads.without_aborted_loads(views.to_parse("batch_lines")))
 
 
 def extract_facts_incremental(
@@ -107,9 +104,9 @@ def extract_facts_incremental(
 ) -> DataFrame:
     """Extract the raw table, apply the waiting loads, then extract only the studies without facts."""
     views, table = Views(spark, data_dir), stages.facts_table(Store(spark, store_dir))
-    stages.extract_incremental(views.criteria(), table, model)
+    stages.extract_incremental(views.to_parse("studies_raw"), table, model)
     merged = rows.upsert(views.input("studies_raw"), checkpoint(_loaded_rows(views)))
-    facts = stages.extract_incremental(_criteria_of(merged), table, model)
+    facts = stages.extract_incremental(merged, table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "run_no")
 
 
@@ -119,9 +116,9 @@ def refresh_amended_facts(
     """Extract again the studies whose text the waiting loads amend, and list the facts that changed."""
     views, store = Views(spark, data_dir), Store(spark, store_dir)
     table = stages.facts_table(store)
-    facts = stages.extract_incremental(views.criteria(), table, model)
+    facts = stages.extract_incremental(views.to_parse("studies_raw"), table, model)
     amended = (
-        _criteria_of(_loaded_rows(views))
+        stages.criteria_of(_loaded_rows(views))
         .join(facts.selectExpr(KEY, "criteria_digest AS extracted_from"), KEY)
         .where(f"{stages.CRITERIA_DIGEST} <> extracted_from")
     )
@@ -143,7 +140,8 @@ def retry_failed_extractions(
     if not table.exists():
         table.replace(stages.logged_fact_rows(replies.first_answers(views.calls())))
     has_failed = extraction.has_failed()
-    to_retry = views.criteria().join(table.read().where(has_failed), KEY, "left_semi")
+    failed = table.read().where(has_failed).selectExpr(KEY)
+    to_retry = stages.criteria_of(rows.rows_with_keys(views.input("studies_raw"), failed))
     attempts = checkpoint(stages.fact_rows(to_retry, model, stages.next_run_no(table)))
     facts = table.upsert(attempts.where(f"NOT {has_failed}"))
     outcome = f"""if(retried,
@@ -166,27 +164,22 @@ def extract_shared_prompts(
 
 
 def extract_in_rounds(
-    criteria: DataFrame,
+    texts: DataFrame,
     facts: Table,
     model: Model,
     rounds: int,
     before_commit: Callable[[int], None] = lambda round_no: None,
 ) -> None:
-    """Extract the pending criteria in key order, storing them in rounds that are each all or nothing.
+    """Extract the pending texts in key order, storing them in rounds that are each all or nothing.
 
-    A round takes the ``rounds``-th part of all criteria. Progress is read from ``facts`` alone, so a stop
+    A round takes the ``rounds``-th part of all texts. Progress is read from ``facts`` alone, so a stop
     costs no more than the round in flight. ``before_commit`` may raise to abandon a round.
     """
-    size = -(-criteria.count() // rounds)
-    keys = stages.without_facts(criteria.selectExpr(KEY), facts)
-    queue = rows.with_total_before(keys, "place", "1", [KEY])
-    ranges = queue.groupBy(*exprs(f"place DIV {max(size, 1)}")).agg(*exprs(f"min({KEY})", f"max({KEY})"))
-    for round_no, (_, first, last) in enumerate(sorted(ranges.collect()), stages.next_run_no(facts)):
-        due = criteria.where(f"{KEY} BETWEEN {literal(first)} AND {literal(last)}")
-        facts.append(
-            stages.fact_rows(stages.without_facts(due, facts), model, round_no),
-            audit=lambda _, round_no=round_no: before_commit(round_no),
-        )
+    size = max(1, math.ceil(texts.count() / rounds))
+    pending = rows.pending_rows(texts, facts.read()) if facts.exists() else texts
+    for round_no, (first, last) in enumerate(rows.key_ranges(pending, size), stages.next_run_no(facts)):
+        due = sections.split_strict(pending.where(f"{KEY} BETWEEN {literal(first)} AND {literal(last)}"))
+        facts.append(stages.fact_rows(due, model, round_no), audit=lambda _: before_commit(round_no))
         log.info("stored extraction round %d, up to %s", round_no, last)
 
 
@@ -204,15 +197,15 @@ def resume_extraction(
     Set ``stop_in_round`` to 0 for a run without the drill.
     """
     store = Store(spark, store_dir)
-    criteria = stages.store_criteria(Views(spark, data_dir).texts(), store)
+    texts = checkpoint(Views(spark, data_dir).texts())
 
     def stop_once(round_no: int) -> None:
         if round_no == stop_in_round:
             raise InterruptedError(f"stopped in round {round_no}")
 
     with suppress(InterruptedError):
-        extract_in_rounds(criteria, stages.facts_table(store), model, rounds, stop_once)
+        extract_in_rounds(texts, stages.facts_table(store), model, rounds, stop_once)
     table = stages.facts_table(store)
-    extract_in_rounds(criteria, table, model, rounds)
-    facts = table.read_or_empty(like=stages.fact_rows(criteria, model, run_no=1))
+    extract_in_rounds(texts, table, model, rounds)
+    facts = table.read_or_empty(like=stages.fact_rows(sections.split_strict(texts), model, run_no=1))
     return facts.selectExpr(KEY, "run_no AS round_no", *FACTS.names, "extraction_path")

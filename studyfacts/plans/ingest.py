@@ -13,7 +13,7 @@ from studyfacts.operators.documents import study_summary
 from studyfacts.plans import stages
 from studyfacts.preset import KEY
 from studyfacts.sources import batches
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 
@@ -24,18 +24,18 @@ def fetch_pages_to_batches(
 
     Elements without a key are skipped, and a study served twice keeps its first version.
     """
-    lines = stages.publish_batches(read_input(spark, data_dir, "api_pages"), Store(spark, store_dir), cap)
+    lines = stages.publish_batches(read_for_parsing(spark, data_dir, "api_pages"), Store(spark, store_dir), cap)
     return study_summary(loads.records(lines), "source_batch", KEY)
 
 
 def fetch_cap_report(spark: SparkSession, data_dir: str, caps: Sequence[int] = (20, 2000)) -> DataFrame:
     """Show what each fetch would write and skip if it stopped at so many studies."""
-    return pages.ingest_report(read_input(spark, data_dir, "api_pages"), caps)
+    return pages.ingest_report(read_for_parsing(spark, data_dir, "api_pages"), caps)
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fetches are complete: their tokens link up to the end, and no study is missing."""
-    return pages.chain_audit(read_input(spark, data_dir, "api_pages"))
+    return pages.chain_audit(read_for_parsing(spark, data_dir, "api_pages"))
 
 
 def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -53,10 +53,21 @@ def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def load_batch_folder(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the ``studies_*.ndjson`` files in ``data_dir`` into the raw table as one load, or fail."""
-    raw = stages.raw_table(Store(spark, store_dir))
-    reports = stages.apply_loads(batches.read_batches(spark, data_dir), raw)
-    if not reports or reports[0].aborted:
-        raise IntegrityError(f"nothing loaded: the batches in {data_dir} are empty or have a malformed line")
+    return _load_or_fail(batches.read_batches(spark, data_dir), Store(spark, store_dir))
+
+
+def load_page_folder(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cap: int | None = None
+) -> DataFrame:
+    """Batch the responses saved as ``<data_dir>/<batch id>/page_<n>.json``, and merge them into the raw table."""
+    store = Store(spark, store_dir)
+    return _load_or_fail(stages.publish_batches(batches.read_pages(spark, data_dir), store, cap), store)
+
+
+def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
+    raw = stages.raw_table(store)
+    if all(report.aborted for report in stages.apply_loads(lines, raw)):
+        raise IntegrityError("nothing was loaded: the batches are empty or have a malformed line")
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
 
@@ -87,5 +98,5 @@ def approx_load_overlap(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def study_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store how each study's status, enrollment and criteria changed, which the raw table forgets."""
-    raw, lines = (read_input(spark, data_dir, name) for name in ("studies_raw", "batch_lines"))
+    raw, lines = (read_for_parsing(spark, data_dir, name) for name in ("studies_raw", "batch_lines"))
     return Store(spark, store_dir).table("core.study_history").replace(loads.version_history(raw, lines))

@@ -28,6 +28,10 @@ HELD_OUT = f"right(md5({KEY}), 1) < '4' AS held_out"
 CLINICAL_FLOORS = (25, 27, 30, 35)
 
 
+def _texts(views: Views) -> DataFrame:
+    return views.texts().selectExpr(KEY, HELD_OUT, "criteria_text AS text")
+
+
 def _train(
     store: Store, name: str, examples: DataFrame, targets: Sequence[str], **settings
 ) -> DataFrame:
@@ -55,8 +59,7 @@ def learn_fact_flags(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Learn the yes/no facts from the hand labels, and predict them for every text without any call."""
     views, store = Views(spark, data_dir), Store(spark, store_dir)
     known = labels.first_labels(views.labels()).selectExpr(KEY, *FACTS.flags)
-    studies = views.texts().join(known, KEY, "left").selectExpr("*", HELD_OUT)
-    studies = checkpoint(classifier.with_terms(studies, "criteria_text").drop("criteria_text"))
+    studies = checkpoint(_texts(views).join(known, KEY, "left"))
 
     scored = checkpoint(classifier.score(studies, _train(store, "fact_flags", studies, FACTS.flags)))
     verdicts = sql.rows(
@@ -75,8 +78,7 @@ def learn_bmi_floor(spark: SparkSession, data_dir: str, store_dir: str | None =
         WHEN min_bmi IN {CLINICAL_FLOORS} THEN string(int(min_bmi))
         ELSE 'other' END"""
     known = views.facts().where("valid").selectExpr(KEY, f"{floor_class} AS known_class")
-    studies = views.texts().join(known, KEY, "left").selectExpr("*", HELD_OUT)
-    studies = checkpoint(classifier.with_terms(studies, "criteria_text").drop("criteria_text"))
+    studies = checkpoint(_texts(views).join(known, KEY, "left"))
 
     examples = studies.selectExpr("*", *(f"known_class = '{name}' AS is_{name}" for name in classes))
     model = _train(store, "bmi_floor", examples, [f"is_{name}" for name in classes])
@@ -99,8 +101,8 @@ def learn_review_priority(spark: SparkSession, data_dir: str, store_dir: str | N
     verdicts = scoring.pair_labels(labels.first_labels(views.labels()), facts).selectExpr(
         KEY, f"{any_error} AS known_wrong"
     )
-    studies = failure_modes.with_review_terms(views.texts().join(facts, KEY).join(verdicts, KEY, "left"))
-    studies = checkpoint(studies.selectExpr(KEY, HELD_OUT, "known_wrong", "terms"))
+    studies = failure_modes.with_review_text(facts, views.texts()).join(verdicts, KEY, "left")
+    studies = checkpoint(studies.selectExpr(KEY, HELD_OUT, "known_wrong", "text"))
 
     model = _train(store, "review_priority", studies, ["known_wrong"], terms_per_target=256, penalty=25)
     risks = checkpoint(
@@ -132,14 +134,14 @@ def learn_section_tagger(spark: SparkSession, data_dir: str, store_dir: str | No
     to_tag = "held_out OR origin = 'irregular'"
     distinct_lines = (
         used_lines.where(f"NOT ({to_tag})")
-        .groupBy(*exprs("held_out", "line", "origin = 'exclusion' AS excludes"))
+        .groupBy(*exprs("held_out", "line AS text", "origin = 'exclusion' AS excludes"))
         .agg(*exprs("count(*) AS repeats"))
     )
-    examples = checkpoint(classifier.with_terms(distinct_lines, "line"))
+    examples = checkpoint(distinct_lines)
     model = _train(store, "section_tagger", examples, ["excludes"], weight="repeats", terms_per_target=512)
 
     tagged = checkpoint(
-        classifier.score(classifier.with_terms(used_lines.where(to_tag), "line"), model).selectExpr(
+        classifier.score(used_lines.where(to_tag).selectExpr("*", "line AS text"), model).selectExpr(
             *used_lines.columns, "if(score_excludes > 0.5, 'exclusion', 'inclusion') AS predicted"
         )
     )
@@ -154,7 +156,7 @@ def few_shot_examples(spark: SparkSession, data_dir: str, size: int = 3) -> Data
     roles = checks.rows_per_key(calls=views.calls(), label_rows=views.labels())
     texts = views.texts().join(roles, KEY, "left").selectExpr(
         KEY,
-        "criteria_text",
+        "criteria_text AS text",
         "coalesce(calls, 0) = 0 AS needs_examples",
         "coalesce(label_rows, 0) > 0 AS is_example",
     )

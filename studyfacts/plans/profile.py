@@ -8,7 +8,7 @@ from studyfacts.operators import profiling, sampling
 from studyfacts.operators.documents import study_fields
 from studyfacts.plans.views import Views
 from studyfacts.preset import KEY, MODULES_PATH, STUDY_FIELDS
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing, read_input
 
 PREVIEW_FIELDS = (
     "title",
@@ -31,13 +31,13 @@ def preview_studies(spark: SparkSession, data_dir: str, size: int = 20) -> DataF
 
 def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which modules the documents hold, and in what share of all studies."""
-    coverage = profiling.key_coverage(read_input(spark, data_dir, "studies_raw"), MODULES_PATH)
+    coverage = profiling.key_coverage(read_for_parsing(spark, data_dir, "studies_raw"), MODULES_PATH)
     return coverage.toDF("module_name", "studies", "pct")
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each modelled field, the documents where it is present, JSON null or missing."""
-    return profiling.path_coverage(read_input(spark, data_dir, "studies_raw"), STUDY_FIELDS.values())
+    return profiling.path_coverage(read_for_parsing(spark, data_dir, "studies_raw"), STUDY_FIELDS.values())
 
 
 def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each phase is listed; a study with two phases counts under both."""
-    raw = read_input(spark, data_dir, "studies_raw")
+    raw = read_for_parsing(spark, data_dir, "studies_raw")
     return profiling.element_counts(raw, STUDY_FIELDS["phases"].path).toDF("phase", "listings")
 
 
@@ -59,7 +59,7 @@ def criteria_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 95th and 99th percentile of text length per batch and overall."""
-    studies = study_fields(read_input(spark, data_dir, "studies_raw"), "criteria_text")
+    studies = study_fields(read_for_parsing(spark, data_dir, "studies_raw"), "criteria_text")
     return profiling.approx_length_quantiles(studies, "criteria_text", by="source_batch")
 
 
@@ -76,4 +76,4 @@ def header_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each source batch, to catch the moment when the documents change shape."""
-    return profiling.batch_profile(read_input(spark, data_dir, "studies_raw"))
+    return profiling.batch_profile(read_for_parsing(spark, data_dir, "studies_raw"))

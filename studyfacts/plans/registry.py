@@ -29,7 +29,7 @@ def run_registry_to_matches(
     stages.apply_loads(stages.publish_batches(read_input(spark, data_dir, "api_pages"), store), raw)
     trials = stages.store_trials(raw.read(), store)
     criteria = stages.store_criteria(trials, store)
-    facts = stages.extract_incremental(criteria, stages.facts_table(store), model)
+    facts = stages.extract_incremental(criteria, stages.facts_table(store), model, lambda split: split)
     return matching.match_studies(facts, trials, bmi).selectExpr(
         KEY, "title", "min_bmi", "max_bmi", "extraction_path", "source_batch"
     )

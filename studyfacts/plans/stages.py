@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 
@@ -12,7 +12,7 @@ from studyfacts.functions.sql import literal
 from studyfacts.operators import checks, loads, pages
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.extraction import extract
-from studyfacts.operators.rows import pending_rows
+from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.operators.sections import split_strict
 from studyfacts.preset import FACTS, KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint
@@ -106,12 +106,28 @@ def logged_fact_rows(answers: DataFrame) -> DataFrame:
     )
 
 
-def without_facts(criteria: DataFrame, facts: Table) -> DataFrame:
-    """The criteria that have no row in ``facts``. A failed call has one."""
-    return pending_rows(criteria, facts.read()) if facts.exists() else criteria
+def criteria_of(raw: DataFrame) -> DataFrame:
+    """The strict split of the texts in raw rows."""
+    return split_strict(study_fields(raw.selectExpr(KEY, "payload"), "criteria_text"))
 
 
-def extract_incremental(criteria: DataFrame, facts: Table, model: Model) -> DataFrame:
-    """Append facts for the criteria that have none, check that each then has one row, return the table."""
-    new_rows = fact_rows(without_facts(criteria, facts), model, next_run_no(facts))
-    return facts.append(new_rows, audit=partial(checks.require_complete_facts, criteria=criteria))
+def extract_incremental(
+    studies: DataFrame,
+    facts: Table,
+    model: Model,
+    to_criteria: Callable[[DataFrame], DataFrame] = criteria_of,
+) -> DataFrame:
+    """Append facts for the studies that have criteria but no facts row, and return the table.
+
+    A failed call has a row and isn't repeated. ``to_criteria`` turns studies into split criteria, and
+    sees only the pending ones. The rows are published once every study with criteria has exactly one.
+    """
+
+    def still_due(done: DataFrame) -> DataFrame:
+        return to_criteria(rows_with_keys(studies, pending_rows(studies.selectExpr(KEY), done)))
+
+    due = still_due(facts.read()) if facts.exists() else to_criteria(studies)
+    return facts.append(
+        fact_rows(due, model, next_run_no(facts)),
+        audit=lambda table: checks.require_complete_facts(table, still_due(table)),
+    )

@@ -10,7 +10,7 @@ from studyfacts.operators import labels, matching, replies
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.sections import split_strict
 from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing, read_input
 
 
 @dataclass(frozen=True)
@@ -21,10 +21,14 @@ class Views:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def to_parse(self, name: str) -> DataFrame:
+        return read_for_parsing(self.spark, self.data_dir, name)
+
     def studies(self, *fields: str) -> DataFrame:
         """The key and the named document fields of every study."""
-        raw = self.input("studies_raw")
-        return study_fields(raw.selectExpr(KEY, "payload"), *fields) if fields else raw.selectExpr(KEY)
+        if not fields:
+            return self.input("studies_raw").selectExpr(KEY)
+        return study_fields(self.to_parse("studies_raw").selectExpr(KEY, "payload"), *fields)
 
     def texts(self, *fields: str) -> DataFrame:
         """The studies that have a ``criteria_text``."""
@@ -38,10 +42,6 @@ class Views:
         """The log rows of one run."""
         return replies.of_runs(self.input("model_replies"), run)
 
-    def called(self, run: str = PRODUCTION_RUN) -> DataFrame:
-        """The keys that one run made a call for, failed or not, each once."""
-        return self.calls(run).selectExpr(KEY).distinct()
-
     def facts(self, run: str = PRODUCTION_RUN) -> DataFrame:
         """The key, ``valid`` and the facts of each study's earliest call in one run."""
         return replies.first_answers(self.calls(run)).selectExpr(KEY, "valid", *FACTS.names)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.functions.sql import identifier, literal
+from studyfacts.functions.sql import identifier, literal, struct
 from studyfacts.preset import FACTS, KEY
 from studyfacts.spec import FactSpec
 
@@ -19,7 +19,7 @@ _DIALECT = {
 }
 
 # What may cling to a column name: a byte order mark, the CR of a CRLF line end, padding.
-_AROUND_NAMES = "﻿\r\t "
+_AROUND_NAMES = "\ufeff\r\t "
 
 
 def write_sheets(df: DataFrame, folder: str) -> None:
@@ -59,28 +59,30 @@ def read_sheets(
             "monotonically_increasing_id() AS place",
         )
     )
-    # A multi-line CSV file is read by one task anyway, so this window gathers nothing larger.
+    wanted = ["sheet_name", "row_no", *columns]
+    header = f"transform(cells, name -> btrim(name, {literal(_AROUND_NAMES)}))"
+    places = f"transform({literal(wanted)}, wanted -> int(array_position({header}, wanted)) - 1)"
+    # Lines are cut at LF, so that a CR within a cell survives. CRLF line ends leave one on the last column.
+    before_crlf = "array_position(transform(cells, name -> endswith(name, '\\r')), true) - 1"
+    layout = struct(places=places, before_crlf=before_crlf)
+    # A multi-line CSV file is read by one task anyway, so these windows gather nothing larger.
     in_file = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    numbered = records.selectExpr(
-        "cells",
-        "file_name",
-        f"row_number() {in_file} - 1L AS row_no",
-        f"first(cells) {in_file} AS header",
-    ).where("row_no > 0")
-    named = numbered.selectExpr(
-        "* EXCEPT (header)",
-        f"transform(header, name -> btrim(name, {literal(_AROUND_NAMES)})) AS header",
+    laid_out = (
+        records.selectExpr("*", f"row_number() {in_file} - 1L AS row_no")
+        .selectExpr("*", f"first(if(row_no = 0, {layout}, NULL)) {in_file} AS layout")
+        .where("row_no > 0")
     )
 
     def cell(name: str, otherwise: str) -> str:
-        place = f"int(array_position(header, {literal(name)}))"
-        return f"if({place} > 0, nullif(get(cells, {place} - 1), ''), {otherwise})"
+        column = f"layout.places[{wanted.index(name)}]"
+        content = f"trim(TRAILING if({column} = layout.before_crlf, '\\r', '') FROM get(cells, {column}))"
+        return f"if({column} >= 0, nullif({content}, ''), {otherwise})"
 
     def missing(name: str) -> str:
         return f"raise_error(file_name || {literal(f' has no column {name}')})"
 
-    return named.selectExpr(
-        f"{cell('sheet_name', 'file_name')} AS sheet_name",
+    return laid_out.selectExpr(
+        f"coalesce({cell('sheet_name', 'file_name')}, '') AS sheet_name",
         f"bigint({cell('row_no', 'string(row_no)')}) AS row_no",
         *(f"{cell(name, missing(name))} AS {identifier(name)}" for name in columns),
     )

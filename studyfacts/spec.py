@@ -51,10 +51,6 @@ class Fact:
     def is_number(self) -> bool:
         return self.kind == "number"
 
-    @property
-    def type(self) -> str:
-        return "double" if self.is_number else "boolean"
-
 
 @dataclass(frozen=True)
 class FactSpec:

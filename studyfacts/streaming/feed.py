@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from studyfacts.sources import folders
-from studyfacts.sources.inputs import SCHEMAS, input_path, no_rows, read_input
+from studyfacts.sources.inputs import ROW_IDS, SCHEMAS, input_path, no_rows, read_input, useful_tasks
 from studyfacts.sources.store import Store
 
 # The column by which the rows of each streamed table arrive.
@@ -25,7 +25,7 @@ def consume(
     """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, then return.
 
     A table that is a folder is followed as files are added to it; a backlog is worked off in about
-    ``increments`` steps. A table that is a single file is first cut into that many.
+    ``increments`` steps. A table that is a single file is first cut into enough files for that.
     """
     spark = store.spark
     source = input_path(data_dir, table)
@@ -50,9 +50,11 @@ def consume(
         query.stop()
 
 
-def _cut_into_files(store: Store, data_dir: str, table: str, pieces: int) -> str:
-    """A folder with the table's rows in ``pieces`` files by time of arrival, made once per store."""
-    inbox = store.table(f"inbox.{table}")
+def _cut_into_files(store: Store, data_dir: str, table: str, increments: int) -> str:
+    """A folder with the table's rows in files by time of arrival, made once per store."""
+    spark, inbox = store.spark, store.table(f"inbox.{table}")
     if not inbox.exists():
-        inbox.replace(read_input(store.spark, data_dir, table).repartitionByRange(pieces, ARRIVAL[table]))
+        per_increment = useful_tasks(spark, folders.file_size(spark, input_path(data_dir, table)) // increments)
+        rows = read_input(spark, data_dir, table)
+        inbox.replace(rows.repartitionByRange(increments * per_increment, ARRIVAL[table], *ROW_IDS[table]))
     return inbox.latest_folder()

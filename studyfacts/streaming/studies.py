@@ -13,7 +13,6 @@ from studyfacts.operators.rows import latest_per_key, pending_rows
 from studyfacts.operators.sections import split_strict
 from studyfacts.plans.views import Views
 from studyfacts.preset import FACTS, KEY
-from studyfacts.scratch import checkpoint
 from studyfacts.sources.inputs import read_input
 from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
@@ -28,8 +27,9 @@ def stream_latest_studies(spark: SparkSession, data_dir: str, store_dir: str | N
     current, quarantine = store.table("raw.studies_current", [KEY]), store.table("quarantine.batch_lines")
     columns = [KEY, "payload", "source_batch", "ingested_at", f"{struct(*loads.RECENCY)} AS recency"]
     if not current.exists():
-        from_no_line = ["CAST(NULL AS timestamp_ntz) AS load_at", "string(NULL) AS file_name", "bigint(NULL) AS line_no"]
-        raw = read_input(spark, data_dir, "studies_raw").selectExpr("*", *from_no_line)
+        raw = read_input(spark, data_dir, "studies_raw").selectExpr(
+            "*", "CAST(NULL AS timestamp_ntz) AS load_at", "string(NULL) AS file_name", "bigint(NULL) AS line_no"
+        )
         current.replace(raw.selectExpr(*columns))
 
     def merge(lines: DataFrame, tag: str) -> None:

@@ -11,7 +11,7 @@ from random import Random
 from studyfacts.preset import FACTS
 from tests.support import answer, at, call, document, file_lines, page, reply
 
-KEYS = [f"NCT{number:03d}" for number in range(150)] + ["nct001", " NCT002", "Ü😀", "Ü￮", "it's ${x}"]
+KEYS = [f"NCT{number:03d}" for number in range(150)] + ["nct001", " NCT002", "Ü😀", "Ü\uffee", "it's ${x}"]
 STORED_KEYS = KEYS[:110] + KEYS[-4:]
 
 INCLUSIONS = [
@@ -33,13 +33,13 @@ EXCLUSIONS = [
     "*no space",
     "* * two markers",
     "* ",
-    " - İnsulin-dependent diabetes",
+    "\u00a0- İnsulin-dependent diabetes",
     "• Insulin-dependent diabetes",
-    "Type 1 diabetes, 5 K",
+    "Type 1 diabetes, 5 \u212a",
 ]
 LAYOUTS = [
     *["Inclusion Criteria:\n{0}\n\nExclusion Criteria:\n{1}"] * 6,
-    "İ😀 KEY INCLUSION CRITERIA  \n{0}  exclusion criteria: {1}\t  ",
+    "İ😀 KEY INCLUSION CRITERIA \u00a0\n{0}  exclusion criteria: {1}\t  ",
     "Background. " * 30 + "Inclusion criteria\r\n{0}\r\nExclusion criteria\r\n{1}",
     "BMI >= 20 applies. Inclusion Criteria:\n{0}\nExclusion Criteria:\n{1}\nInclusion Criteria: again",
     "Inclusion Criteria:\n{0}\nExclusion Criteria:\n{1}\nSee protocol appendix",
@@ -63,7 +63,7 @@ FIELD_VALUES = {
     "conditions": [["Obesity"], ["Obesity", " obesity "], ["Asthma", "OBESITY", None], ["Émphysema", ""], []],
     "interventions": [[], [{"type": "DRUG", "name": "Pill", "dose": 5}, {"name": " PILL"}, {"description": "x"}]],
     "min_age_raw": ["18 Years", "1 year", "216 MONTHS", "1461 Days", "26 Weeks", "48 Hours", "18", "18 Years "],
-    "max_age_raw": ["65 Years", "65 Years", "17 Years", "N/A", "5 Minutes", "2 WeeKs"],
+    "max_age_raw": ["65 Years", "65 Years", "17 Years", "N/A", "5 Minutes", "2 Wee\u212as"],
     "sex": ["ALL"] * 4 + ["FEMALE", "MALE", "female"],
     "healthy_volunteers": [True, False, "perhaps"],
 }
@@ -72,9 +72,9 @@ NUMBERS = {
     "max_bmi": [None, None, None, 29.9, 32, 40, 4e1, 100],
     "hba1c_threshold": [None, None, 6.5, 7, 53],
 }
-NUMBER_CELLS = [None, "", " ", "30", "30", "30.005", "30.01", "7.01", "\t27.5 ", "+3e1", ".5", "32.", "53"]
+NUMBER_CELLS = [None, "", " ", "30", "30", "30.005", "30.01", "7.01", "\t27.5\u00a0", "+3e1", ".5", "32.", "53"]
 BAD_NUMBER_CELLS = ["7%", "7d", "27,5", "NaN", "3 0", "٣٠"]
-FLAG_CELLS = ["TRUE", "FALSE", "FALSE", "FALSE", " true ", "False\t", "yes", "1", "", None]
+FLAG_CELLS = ["TRUE", "FALSE", "FALSE", "FALSE", " true\u2003", "False\t", "yes", "1", "", None]
 
 
 def _key(rng: Random) -> str:
@@ -183,7 +183,8 @@ def _calls(rng: Random) -> list[dict]:
             facts | {"excludes_pregnancy": None},
             facts | {"max_bmi": True, "excludes_diabetes": 0},
         ]
-        broken = [None, None, "", "null", "{}", sound[:-3], sound + "}", *(reply(a, usage=usage) for a in wrong_answers)]
+        broken = [None, None, "", "null", "{}", sound[:-3], sound + "}"]
+        broken += [reply(wrong, usage=usage) for wrong in wrong_answers]
         return sound if rng.random() < 0.82 else rng.choice(broken)
 
     runs = ["production"] * 4 + ["eval_first", "eval_refined", "eval_refined", "Production"]

@@ -5,7 +5,7 @@ import pytest
 
 from studyfacts.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import CallLog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +49,21 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def calls(tmp_path):
+    return CallLog(tmp_path / "calls")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -137,6 +139,12 @@ def tuples(df) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows(df)), key=repr)
 
 
+def plan_text(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
 
