@@ -8,8 +8,8 @@ from studyfacts.functions.text import ascii_lower
 # Two numbers count as the same answer when they are strictly closer than this.
 TOLERANCE = 0.01
 
-# How many of each unit of a registry age make a year.
-UNITS_PER_YEAR = {"year": 1.0, "month": 12.0, "week": 365.25 / 7, "day": 365.25, "hour": 365.25 * 24}
+# The units of a registry age in hours, for a year of 365.25 days and twelve equal months.
+HOURS_PER_UNIT = {"hour": 1, "day": 24, "week": 168, "month": 730.5, "year": 8766}
 
 
 def rounded_quotient(dividend: str, divisor: str | int) -> str:
@@ -58,7 +58,8 @@ def plain_decimal(number: str) -> str:
 
 def age_in_years(age: str) -> str:
     """A registry age such as ``18 Years`` or ``6 Months`` in years; null for anything else."""
-    shape = literal(rf"(?i)\A([0-9]+) ({'|'.join(UNITS_PER_YEAR)})s?\z")
-    per_year = ", ".join(f"'{unit}', {literal(count)}" for unit, count in UNITS_PER_YEAR.items())
+    shape = literal(rf"(?i)\A([0-9]+) ({'|'.join(HOURS_PER_UNIT)})s?\z")
     amount, unit = (f"regexp_extract({age}, {shape}, {group})" for group in (1, 2))
-    return f"(double(nullif({amount}, '')) / try_element_at(map({per_year}), {ascii_lower(unit)}))"
+    units = ", ".join(f"'{name}', {literal(float(hours))}" for name, hours in HOURS_PER_UNIT.items())
+    hours = f"double(nullif({amount}, '')) * try_element_at(map({units}), {ascii_lower(unit)})"
+    return f"({hours} / {HOURS_PER_UNIT['year']})"

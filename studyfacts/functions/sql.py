@@ -9,6 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most rows of keys and counts that are ever broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def literal(value: object) -> str:
     """A Python value as a SQL literal; lists and tuples become arrays."""
@@ -66,3 +69,8 @@ def any_of(conditions: Iterable[str]) -> str:
 def exprs(*expressions: str) -> list[Column]:
     """Expression texts as columns, for methods such as ``agg`` that take no text."""
     return [F.expr(expression) for expression in expressions]
+
+
+def join_strategy(counted_rows: int) -> str:
+    """The join hint for a side of so many narrow rows: broadcast if that is safe, else a shuffle."""
+    return "broadcast" if counted_rows <= BROADCAST_ROWS else "merge"

@@ -37,6 +37,11 @@ def find_all(text: str, pattern: str) -> str:
     return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
 
 
+def digest(text: str) -> str:
+    """32 bytes that stand in for ``text`` wherever it is only compared, so that it needn't be shuffled."""
+    return f"unhex(sha2({text}, 256))"
+
+
 def lines(text: str) -> str:
     """The pieces of ``text`` between line feeds, empty ones included."""
     return f"split({text}, '\\n')"

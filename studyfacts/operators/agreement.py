@@ -157,7 +157,8 @@ def accuracy_intervals(
     Spark reduces the studies to counts per outcome, such as "two pairs, one correct", so the
     resampling takes no longer for a billion studies than for a hundred.
     """
-    per_study = pairs.groupBy(KEY).agg(
+    # Grouping by the bare join key would tie the join to its partitioning, and a hot key could not be split.
+    per_study = pairs.groupBy(*exprs(sql.struct(KEY))).agg(
         *exprs("count(*) AS pairs", *(f"count_if({is_correct(f)}) AS {f.name}" for f in spec.facts))
     )
     pooled = {name: [name] for name in spec.names} | {"overall": spec.names}

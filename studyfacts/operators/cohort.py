@@ -9,13 +9,15 @@ other side. The work grows with patients plus studies, however many share a cond
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, Row
 
 from studyfacts.functions import sql
-from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.sql import exprs, join_strategy, literal
 from studyfacts.functions.text import name_key
 from studyfacts.operators.ranges import Axis
-from studyfacts.operators.rows import from_values, join_strategy, look_up, top_per_key
+from studyfacts.operators.rows import from_values, join_summary, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -29,7 +31,7 @@ BARRED_BY = {
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
 
 
-def _bits(flags) -> str:
+def _bits(flags: Iterable[str]) -> str:
     return " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(flags))
 
 
@@ -78,7 +80,7 @@ class StudyIndex:
         per_box = self._rule_boxes(rules).groupBy(*self._box).agg(*totals)
         placed = self._in_cells(patients)
         per_cell = self._probe(placed, per_box).groupBy(*self._cell).agg(*totals)
-        answered = look_up(placed, per_cell, self._cell)
+        answered = join_summary(placed, per_cell, self._cell)
         return answered.selectExpr("patient_id", "studies", "recruiting_studies").fillna(0)
 
     def offers(self, k: int) -> DataFrame:
@@ -108,23 +110,27 @@ class StudyIndex:
                 )
             )
         )
-        return look_up(placed, per_cell, self._cell).selectExpr(
+        return join_summary(placed, per_cell, self._cell).selectExpr(
             "patient_id", "asked_at", "coalesce(candidates, 0) AS candidates", "best"
         )
 
-    def funnel(self, patients: DataFrame) -> DataFrame:
-        """Per study: the patients left after the BMI, age and sex tests, and those ``eligible``."""
-        no_history = {"required": "0", "barred": "0"}
-        waived = {
-            "after_bmi": {**no_history, "for_sex": "'ALL'", "age_span": self._age.everything},
-            "after_age": {**no_history, "for_sex": "'ALL'"},
-            "after_sex": no_history,
-            "eligible": {},
+    def count_patients(self, patients: DataFrame, waived: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Per study, one column per entry of ``waived``: the patients who fit if those tests are left out.
+
+        The tests are ``bmi``, ``age``, ``sex`` and ``history``.
+        """
+        without = {
+            "bmi": {"bmi_span": self._bmi.everything},
+            "age": {"age_span": self._age.everything},
+            "sex": {"for_sex": "'ALL'"},
+            "history": {"required": "0", "barred": "0"},
         }
-        stages = sql.rows(
-            sql.struct(stage=literal(stage), **{name: tests.get(name, name) for name in self._rule})
-            for stage, tests in waived.items()
-        )
+
+        def loosened(tests: Sequence[str]) -> dict[str, str]:
+            opened = {name: value for test in tests for name, value in without[test].items()}
+            return {name: opened.get(name, name) for name in self._rule}
+
+        stages = sql.rows(sql.struct(stage=literal(name), **loosened(tests)) for name, tests in waived.items())
         studies = self._per_condition(self._studies)
         rules = studies.selectExpr(*self._rule).distinct()
         per_box = (
@@ -140,7 +146,7 @@ class StudyIndex:
             .selectExpr("rule.*", *waived)
         )
         return (
-            look_up(studies, per_rule, self._rule)
+            join_summary(studies, per_rule, self._rule)
             .groupBy(KEY)
             .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in waived)))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.functions.text import contains, find_all, name_key
+from studyfacts.functions.text import contains, digest, find_all, name_key
 from studyfacts.operators.rows import computed_once, top_per_key
 from studyfacts.preset import FACTS, KEY, RESTRICTIONS
 from studyfacts.spec import FactSpec
@@ -143,3 +143,30 @@ def ungrounded(facts: DataFrame, studies: DataFrame, spec: FactSpec = FACTS) ->
         .where("NOT array_contains(numbers, value)")
         .selectExpr(KEY, "field", "value", "mentions_mmol")
     )
+
+
+def shared_text_conflicts(facts: DataFrame, studies: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
+    """Per fact, over the texts that several studies share: how many got different answers for the same text.
+
+    ``outvoted`` counts the studies that differ from their text's commonest answer. At most one answer to a
+    text is right, so at least that many are wrong.
+    """
+    digests = studies.where("criteria_text IS NOT NULL").selectExpr(KEY, f"{digest('criteria_text')} AS digest")
+    each_fact = sql.rows(sql.struct(field=literal(name), value=f"double({name})") for name in spec.names)
+    shared = (
+        facts.join(digests, KEY)
+        .selectExpr("digest", each_fact)
+        .groupBy("digest", "field", "value")
+        .agg(*exprs("count(*) AS alike"))
+        .groupBy("digest", "field")
+        .agg(*exprs("sum(alike) AS studies", "sum(alike) - max(alike) AS outvoted"))
+        .where("studies > 1")
+    )
+    return shared.groupBy("field").agg(
+        *exprs(
+            "count(*) AS shared_texts",
+            "sum(studies) AS studies",
+            "count_if(outvoted > 0) AS conflicting_texts",
+            "sum(outvoted) AS outvoted",
+        )
+    )

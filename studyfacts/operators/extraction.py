@@ -18,7 +18,8 @@ from studyfacts.clients import Model
 from studyfacts.functions import answers
 from studyfacts.functions.json_text import parse_variant, unwrap
 from studyfacts.functions.sql import all_of, exprs, literal, names_where
-from studyfacts.operators.rows import computed_once, look_up
+from studyfacts.functions.text import digest
+from studyfacts.operators.rows import computed_once, join_summary
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.spec import FactSpec
@@ -93,7 +94,7 @@ def has_failed(spec: FactSpec = FACTS) -> str:
 def with_block_digest(criteria: DataFrame) -> DataFrame:
     """Each study's key, ``criteria_block`` and a ``digest`` that is equal for equal blocks only."""
     return build_prompt(criteria).selectExpr(
-        KEY, "criteria_block", "unhex(sha2(criteria_block, 256)) AS digest"
+        KEY, "criteria_block", f"{digest('criteria_block')} AS digest"
     )
 
 
@@ -103,7 +104,7 @@ def share_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     groups = studies.groupBy("digest").agg(
         *exprs(f"min({KEY}) AS asked_as", "count(*) AS sharing_studies")
     )
-    return look_up(studies, groups.join(answers, "digest"), ["digest"]).drop("digest")
+    return join_summary(studies, groups.join(answers, "digest"), ["digest"]).drop("digest")
 
 
 def changed_fields(new: DataFrame, old: DataFrame, spec: FactSpec = FACTS) -> DataFrame:

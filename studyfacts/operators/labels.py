@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import cells, sql
-from studyfacts.functions.sql import literal
-from studyfacts.operators.rows import first_per_key
+from studyfacts.functions.sql import exprs, literal
+from studyfacts.operators.rows import first_per_key, join_summary
 from studyfacts.preset import FACTS, KEY
 from studyfacts.spec import FactSpec
 
@@ -30,7 +30,7 @@ def typed_labels(sheets: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
         **{name: cells.number(name) for name in spec.numbers},
         **{name: cells.flag(name) for name in spec.flags},
     }
-    accepted = sheets.join(rejected_sheets(sheets, spec), "sheet_name", "left_anti")
+    accepted = join_summary(sheets, rejected_sheets(sheets, spec), ["sheet_name"], "left_anti")
     return accepted.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in sheets.columns))
 
 
@@ -53,3 +53,21 @@ def invalid_labels(sheets: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
         .where("severity IS NOT NULL")
         .selectExpr(*LABEL_ROW, "field", KEY, "cell", "severity")
     )
+
+
+def correct_facts(facts: DataFrame, labels: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
+    """``facts`` with each value on which all of the study's labels agree, and the ``corrected_fields``.
+
+    An unreadable flag has no say. A blank number has: it says that the study states none.
+    """
+    votes = {name: f"if({name} IS NULL, NULL, struct({name} AS value))" for name in spec.flags}
+    votes |= {name: f"struct({name} AS value)" for name in spec.numbers}
+    agreed = labels.groupBy(KEY).agg(
+        *exprs(*(f"if(min({vote}) = max({vote}), min({vote}), NULL) AS agreed_{name}" for name, vote in votes.items()))
+    )
+    differs = {name: f"agreed_{name} IS NOT NULL AND NOT agreed_{name}.value <=> {name}" for name in sorted(spec.names)}
+    return facts.join(agreed, KEY, "left").selectExpr(
+        KEY,
+        *(f"if({differs[name]}, agreed_{name}.value, {name}) AS {name}" for name in spec.names),
+        f"{sql.names_where(differs)} AS corrected_fields",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions.json_text import is_json, non_empty_string, parse_as
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.text import digest
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.rows import computed_once, latest_per_key
 from studyfacts.preset import KEY
@@ -146,7 +147,7 @@ def version_history(raw: DataFrame, lines: DataFrame) -> DataFrame:
     states = study_fields(sightings, "overall_status", "enrollment", "criteria_text").selectExpr(
         KEY,
         *RECENCY,
-        "struct(overall_status, enrollment, unhex(sha2(criteria_text, 256)) AS criteria) AS state",
+        f"struct(overall_status, enrollment, {digest('criteria_text')} AS criteria) AS state",
     )
     by_batch = f"OVER (PARTITION BY {KEY} ORDER BY source_batch)"
     changes = (

@@ -11,7 +11,7 @@ from studyfacts.functions import answers, sql
 from studyfacts.functions.json_text import integer, parse_variant, unwrap
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.extraction import typed_facts
-from studyfacts.operators.rows import computed_once, first_per_key, in_chunks, summarise_fields
+from studyfacts.operators.rows import by_chunk, computed_once, first_per_key, in_chunks, summarise_fields
 from studyfacts.preset import FACTS, KEY
 from studyfacts.spec import FactSpec
 
@@ -99,7 +99,7 @@ def answer_drift(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
         return f"count_if(previous IS NOT NULL AND NOT previous.{name} <=> answer.{name})"
 
     chunks = (
-        in_chunks(calls, [*SERIES, *CALL_ORDER])
+        by_chunk(in_chunks(calls, [KEY, "run_name", *CALL_ORDER]))
         .selectExpr(
             "*", f"lag(answer) OVER (PARTITION BY {series}, chunk ORDER BY {order}) AS previous"
         )

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import percent
-from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.sql import exprs, join_strategy, literal
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
-# The most rows of keys and counts that are ever broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def computed_once(df: DataFrame, **columns: str) -> DataFrame:
@@ -58,11 +59,6 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str] = (KEY,
     return source.join(done.selectExpr(*keys), list(keys), "left_anti")
 
 
-def join_strategy(rows: int) -> str:
-    """The join hint for a side of so many narrow rows: broadcast if that is safe, else a shuffle."""
-    return "broadcast" if rows <= BROADCAST_ROWS else "merge"
-
-
 def rows_with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``df`` whose key is in ``wanted``, which has key columns only.
 
@@ -77,13 +73,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = (KEY,)) -
     return pending_rows(target, source, keys).unionByName(source.selectExpr(*target.columns))
 
 
-def look_up(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``per_key``, a summary with one row per key; null where it has none.
+def join_summary(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``df`` to an aggregate with one row per key, such that a hot key of ``df`` can be split.
 
-    Adaptive execution splits a hot key of ``df`` only if both sides come straight from a shuffle, which
-    the output of an aggregation on the same keys doesn't. Hence the checkpoint.
+    Adaptive execution splits a join only if both sides come straight from a shuffle. An aggregate on the
+    join keys would skip its shuffle; ``coalesce`` makes Spark forget how it is partitioned.
     """
-    return df.join(checkpoint(per_key), list(keys), "left")
+    return df.join(per_key.coalesce(_shuffle_partitions(df)), list(keys), how)
 
 
 def with_group_minimum(
@@ -94,8 +90,7 @@ def with_group_minimum(
     Groups are salted by ``spread_by``, and only one partial minimum per salt meets the others.
     The keys must not be null. ``df`` is read twice.
     """
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.selectExpr("*", f"pmod(xxhash64({spread_by}), {4 * salts}) AS salt")
+    salted = df.selectExpr("*", f"pmod(xxhash64({spread_by}), {8 * _shuffle_partitions(df)}) AS salt")
     partial = salted.groupBy(*keys, "salt").agg(*exprs(f"min({value}) AS {name}"))
     whole = f"min({name}) OVER (PARTITION BY {', '.join(keys)}) AS {name}"
     return salted.join(partial.selectExpr(*keys, "salt", whole), [*keys, "salt"]).drop("salt")
@@ -109,6 +104,11 @@ def in_chunks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS chunk")
 
 
+def by_chunk(chunks: DataFrame) -> DataFrame:
+    """One chunk per task, for a window within chunks. Hashing would give some tasks several and others none."""
+    return chunks.repartitionById(_shuffle_partitions(chunks), "chunk")
+
+
 def with_total_before(
     df: DataFrame, name: str, value: str, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -130,9 +130,10 @@ def with_total_before(
         .agg(*exprs(f"sum({value}) AS total"))
         .selectExpr(*part, f"{sum_before('total', keys, ['chunk'])} AS shift")
     )
-    return chunks.join(shifts, part).selectExpr(
-        *df.columns, f"shift + {sum_before(value, part, order)} AS {name}"
-    )
+    # Each shift enters its chunk as an extra first row, which spares a join.
+    amounts = chunks.selectExpr("*", f"{value} AS amount").unionByName(shifts, allowMissingColumns=True)
+    total = sum_before("coalesce(shift, amount)", part, ["shift IS NULL", *order])
+    return by_chunk(amounts).selectExpr("*", f"{total} AS {name}").where("shift IS NULL").select(*df.columns, name)
 
 
 def key_ranges(df: DataFrame, size: int, key: str = KEY) -> list[tuple]:

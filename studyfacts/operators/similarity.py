@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts import kernels
 from studyfacts.functions.sql import literal
-from studyfacts.operators.rows import in_chunks, top_per_key
+from studyfacts.operators.rows import by_chunk, in_chunks, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -63,7 +63,7 @@ def _sorted_neighbours(sketches: DataFrame) -> DataFrame:
     example = f"if(is_example, {KEY}, NULL)"
     window = "IGNORE NULLS OVER (PARTITION BY ordering, chunk ORDER BY signature, shuffled)"
     return (
-        in_chunks(signed, ["ordering", "signature", "shuffled"])
+        by_chunk(in_chunks(signed, ["ordering", "signature", "shuffled"]))
         .selectExpr("*", f"array(lag({example}) {window}, lead({example}) {window}) AS neighbours")
         .where("needs_examples")
         .selectExpr(KEY, f"explode(neighbours) AS {EXAMPLE}")

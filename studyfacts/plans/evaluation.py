@@ -6,9 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.clients import STAND_IN, Model
+from studyfacts.clients import STAND_IN, WORDING_RULES, Model
+from studyfacts.functions.sql import any_of
 from studyfacts.operators import extraction, labels, sampling, scoring, sections
-from studyfacts.operators.rows import pending_rows
+from studyfacts.operators.corpus import IMPLAUSIBLE
+from studyfacts.operators.rows import pending_rows, rows_with_keys
+from studyfacts.plans import stages
 from studyfacts.plans.views import Views
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
@@ -124,3 +127,26 @@ def evaluate_extraction(
     scores = ["correct", "accuracy_pct"]
     per_fact = scoring.field_accuracy(pairs).selectExpr("field", "pairs AS compared", *scores)
     return per_fact.union(scoring.overall_accuracy(pairs).selectExpr("'overall'", "total_fields", *scores))
+
+
+def compare_candidate_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = WORDING_RULES
+) -> DataFrame:
+    """Try another model on every labelled study, and count what it would repair and break in production.
+
+    The default candidate is the free rule baseline, which shows what the paid calls buy.
+    """
+    views = Views(spark, data_dir)
+    labelled = rows_with_keys(views.to_parse("studies_raw"), views.labels().selectExpr(KEY).distinct())
+    answers = extraction.extract(stages.criteria_of(labelled), model)
+    candidate = Store(spark, store_dir).table("eval.candidate_facts").replace(answers)
+    return scoring.compare_runs(views.labels(), views.facts(), candidate).withColumnsRenamed(
+        {"first_correct": "production_correct", "refined_correct": "candidate_correct"}
+    )
+
+
+def curated_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the production facts as corrected by unanimous hand labels. Implausible label rows are ignored."""
+    views = Views(spark, data_dir)
+    plausible = views.labels().where(f"{any_of(IMPLAUSIBLE.values())} IS NOT TRUE")
+    return Store(spark, store_dir).table("core.curated_facts").replace(labels.correct_facts(views.facts(), plausible))

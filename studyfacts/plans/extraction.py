@@ -105,8 +105,8 @@ def extract_facts_incremental(
     """Extract the raw table, apply the waiting loads, then extract only the studies without facts."""
     views, table = Views(spark, data_dir), stages.facts_table(Store(spark, store_dir))
     stages.extract_incremental(views.to_parse("studies_raw"), table, model)
-    merged = rows.upsert(views.input("studies_raw"), checkpoint(_loaded_rows(views)))
-    facts = stages.extract_incremental(merged, table, model)
+    # The first run has verified every row that the loads leave alone, so only theirs can be pending.
+    facts = stages.extract_incremental(checkpoint(_loaded_rows(views)), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "run_no")
 
 

@@ -57,3 +57,9 @@ def ungrounded_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List extracted numbers that the study's text never mentions: guesses, or converted units."""
     views = Views(spark, data_dir)
     return corpus.ungrounded(views.facts(), views.texts())
+
+
+def shared_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the studies with the same text but different facts: errors that are certain without any label."""
+    views = Views(spark, data_dir)
+    return corpus.shared_text_conflicts(views.facts().where("valid"), views.texts())

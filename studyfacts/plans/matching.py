@@ -91,7 +91,21 @@ def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> Dat
 def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recruiting study how many of all patients are left after each of its tests."""
     views = Views(spark, data_dir)
-    return recruiting_index(views, by_condition=False).funnel(views.input("patients"))
+    not_yet_applied = {
+        "after_bmi": ["age", "sex", "history"],
+        "after_age": ["sex", "history"],
+        "after_sex": ["history"],
+        "eligible": [],
+    }
+    return recruiting_index(views, by_condition=False).count_patients(views.input("patients"), not_yet_applied)
+
+
+def criterion_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each recruiting study how many more patients of its conditions dropping one test would admit."""
+    views, tests = Views(spark, data_dir), ["bmi", "age", "sex", "history"]
+    waived = {"eligible": [], **{f"without_{test}": [test] for test in tests}}
+    counts = recruiting_index(views).count_patients(views.input("patients"), waived)
+    return counts.selectExpr(KEY, "eligible", *(f"without_{test} - eligible AS gain_without_{test}" for test in tests))
 
 
 def covering_study_portfolio(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

@@ -1,11 +1,6 @@
--- uses: screenings
-WITH topics AS (
-    SELECT DISTINCT nct_id, enrollment, trim(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS topic
-    FROM (SELECT *, unnest(conditions) AS name FROM build_trials)
-)
+-- uses: referrals
 SELECT patient_id,
     (row_number() OVER (PARTITION BY patient_id ORDER BY enrollment DESC NULLS LAST, nct_id))::INT AS place,
     nct_id, enrollment
-FROM screenings JOIN topics USING (nct_id)
-WHERE fits AND recruiting AND topic <> ''
-    AND topic = trim(translate(main_condition, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')
+FROM referrals
+WHERE fits

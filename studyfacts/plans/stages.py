@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 
 from studyfacts.clients import Model
 from studyfacts.functions.sql import literal
+from studyfacts.functions.text import digest
 from studyfacts.operators import checks, loads, pages
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.extraction import extract
@@ -23,7 +24,7 @@ from studyfacts.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 # Stored with each facts row, to tell later whether the study's text is still the one it came from.
-CRITERIA_DIGEST = "unhex(sha2(criteria_text, 256))"
+CRITERIA_DIGEST = digest("criteria_text")
 
 
 def raw_table(store: Store, initial: DataFrame | None = None) -> Table:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studyfacts import scratch
-from studyfacts.functions.sql import exprs
+from studyfacts.functions.sql import exprs, join_strategy
 from studyfacts.sources import folders
 
 Audit = Callable[[DataFrame], None]
@@ -32,6 +32,7 @@ class _Write(NamedTuple):
     version: str
     mode: str
     tag: str
+    upserted_rows: str = "0"
 
 
 class Table:
@@ -105,6 +106,8 @@ class Table:
         write = _Write(f"{len(writes):010d}-{uuid.uuid4().hex}", mode if writes else REPLACE, tag)
         df.write.parquet(self._folder(write))
         self._schemas[write.version] = df.schema
+        if write.mode == UPSERT:
+            write = write._replace(upserted_rows=str(self._scan([write]).count()))
         writes.append(write)
         table = self._rows(writes)
         if audit:
@@ -136,9 +139,8 @@ class Table:
             if not self.key:
                 raise ValueError(f"{self.path} holds upserts, so reading it needs its key")
             newest = self._scan(upserts).groupBy(*self.key).agg(*exprs("max(table_version) newest"))
-            rows = rows.join(newest, self.key, "left").where(
-                "newest IS NULL OR table_version >= newest"
-            )
+            newest = newest.hint(join_strategy(sum(int(write.upserted_rows) for write in upserts)))
+            rows = rows.join(newest, self.key, "left").where("newest IS NULL OR table_version >= newest")
         return rows.selectExpr(*columns)
 
 

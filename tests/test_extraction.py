@@ -1,6 +1,7 @@
 """What the extraction jobs ask, how often they pay, and what they make of bad answers."""
 
 import json
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -202,3 +203,22 @@ def test_rehearsed_facts_never_stand_in_for_the_hosted_models(spark, tmp_path, s
     monkeypatch.setattr(clients, "ChatClient", lambda *arguments: connect())
     (hosted,) = rows(jobs.extract_with_hosted_model(spark, data_dir, store_dir))
     assert (hosted["answered_by"], hosted["min_bmi"]) == ("reader", 1.0)
+
+
+def test_a_candidate_is_scored_beside_production_on_the_labelled_studies(spark, awkward_dir, calls):
+    comparison = rows(evaluation.compare_candidate_model(spark, awkward_dir, model=calls.model))
+    candidate = {row["nct_id"]: row for row in restated_rows("extract_facts", awkward_dir)}
+    labelled = {row["nct_id"] for row in restated_rows("load_labels", awkward_dir)}
+    assert len(calls.new_requests()) == len(labelled & candidate.keys())
+
+    outcomes = Counter()
+    for cell in restated_rows("paired_cells", awkward_dir):
+        if cell["stands"] and cell["run_name"] == "production" and cell["nct_id"] in candidate:
+            label, value = cell["labeled"], candidate[cell["nct_id"]][cell["field"]]
+            is_right = label == value if None in (label, value) else abs(label - value) < 0.01
+            outcomes[cell["field"], cell["matches"], is_right] += 1
+    assert [row["field"] for row in comparison] == FACTS.names
+    for row in comparison:
+        field = row["field"]
+        assert (row["gained"], row["lost"]) == (outcomes[field, False, True], outcomes[field, True, False])
+        assert row["candidate_correct"] == row["gained"] + outcomes[field, True, True]

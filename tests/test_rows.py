@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from studyfacts.functions import sql
 from studyfacts.operators import rows, sampling
 from studyfacts.operators.rows import from_values
 from tests.support import plan_text, tuples
@@ -59,7 +60,7 @@ def test_upsert_replaces_inserts_and_keeps(spark):
 
 @pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(rows, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", limit)
     picked = rows.rows_with_keys(spark.range(10), spark.range(3))
     assert tuples(picked) == [(0,), (1,), (2,)]
     assert join in plan_text(picked)
