@@ -125,8 +125,8 @@ class WordingClient:
     RANGE = re.compile(r"[0-9] ?(?:-|–|to) ?[0-9]|between")
     # Each flag's wording, and whether it counts in the exclusion section or in the inclusion section.
     FLAGS = {
-        "requires_diabetes": (re.compile(r"\bdiabetes"), False),
-        "excludes_diabetes": (re.compile(r"\bdiabetes"), True),
+        "requires_diabetes": (re.compile(r"\bdiabetes|\bt[12]dm\b"), False),
+        "excludes_diabetes": (re.compile(r"\bdiabetes|\bt[12]dm\b"), True),
         "excludes_prior_bariatric_surgery": (re.compile(r"bariatric|gastric (?:band|bypass|sleeve)"), True),
         "excludes_pregnancy": (re.compile(r"pregnan|breastfeed|lactating|nursing a"), True),
     }
@@ -158,7 +158,7 @@ class WordingClient:
             return {"hba1c_threshold": round(0.09148 * first + 2.152, 1) if first > 20 else first}
         if last > first and (self.CEILING.search(line) or self.RANGE.search(line)):
             return {"min_bmi": first, "max_bmi": last}
-        return {"max_bmi" if self.CEILING.search(line) else "min_bmi": first}
+        return {"max_bmi": first} if self.CEILING.search(line) else {"min_bmi": min(first, last)}
 
 
 WORDING_RULES = Model("wording rules", WordingClient)

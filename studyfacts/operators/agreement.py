@@ -9,7 +9,7 @@ from studyfacts import kernels
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import TOLERANCE, percent
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import from_values, summarise_fields
+from studyfacts.operators.rows import from_values, join_summary, summarise_fields
 from studyfacts.operators.scoring import is_correct
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
@@ -29,10 +29,13 @@ def labeler_agreement(
     values = sql.rows(sql.struct(field=literal(name), value=f"double({name})") for name in spec.names)
     scopes = sql.rows([sql.struct(sign="1", whose="''"), sql.struct(sign="-1", whose="labeler")])
     group = [KEY, "field", "sign", "whose"]
+    is_number = f"array_contains({literal(spec.numbers)}, field)"
+    signed = labels.where(f"{KEY} IS NOT NULL AND labeler IS NOT NULL")
+    shared = signed.groupBy(KEY).agg(*exprs("min(labeler) < max(labeler) AS by_several")).where("by_several")
     tallies = checkpoint(
-        labels.where(f"{KEY} IS NOT NULL AND labeler IS NOT NULL")
+        join_summary(signed, shared, [KEY], "left_semi")
         .selectExpr(KEY, "labeler", values)
-        .where(f"value IS NOT NULL OR array_contains({literal(spec.numbers or [''])}, field)")
+        .where(f"value IS NOT NULL OR {is_number}")
         .selectExpr("*", scopes)
         .groupBy(*group, "value")
         .count()
@@ -44,7 +47,7 @@ def labeler_agreement(
     )
     # Unequal values that still agree lie in the same bin or in neighbouring ones.
     bin_of_value = f"rint(try_divide(value, {literal(2.0 * tolerance)}))"
-    numbers = tallies.where(f"array_contains({literal(spec.numbers or [''])}, field)")
+    numbers = tallies.where(is_number)
     lower = numbers.selectExpr("*", f"explode(array({bin_of_value}, {bin_of_value} + 1)) AS bin")
     upper = numbers.selectExpr(*group, f"{bin_of_value} AS bin", "value AS above", "count AS others")
     close = (
@@ -106,24 +109,26 @@ def voter_reliability(
 
 
 def _voting_patterns(votes: DataFrame, spec: FactSpec) -> DataFrame:
-    """Per pattern and voter: their ``yes`` and ``no`` votes, and the ``items`` that have the pattern."""
-    each_flag = sql.rows(sql.struct(flag=literal(name), vote=name) for name in spec.flags)
+    """Per pattern and voter: their ``yes`` and ``no`` votes, and the ``items`` that have the pattern.
+
+    A study's list has one entry per voter, however many rows they filled in for it.
+    """
+    tally = sql.array(sql.struct(yes=f"count_if({name})", no=f"count_if(NOT {name})") for name in spec.flags)
+    on_flag = "transform(voters, v -> struct(v.kind AS kind, v.voter AS voter, v.tally[flag] AS tally))"
     return (
-        votes.selectExpr(*_VOTER, KEY, each_flag)
-        .dropna()
-        .groupBy(KEY, "flag", *_VOTER)
-        .agg(*exprs("count_if(vote) AS yes", "count_if(NOT vote) AS no"))
-        .groupBy(KEY, "flag")
-        .agg(
-            *exprs(
-                "sum(yes + no) AS votes",
-                "sort_array(collect_list(struct(kind, voter, yes, no))) AS ballots",
-            )
-        )
-        .where("votes >= 2")
+        votes.dropna(subset=[KEY, *_VOTER])
+        .groupBy(KEY, *_VOTER)
+        .agg(*exprs(f"{tally} AS tally"))
+        .groupBy(KEY)
+        .agg(*exprs("sort_array(collect_list(struct(kind, voter, tally))) AS voters"))
+        .selectExpr("*", f"explode(sequence(0, {len(spec.flags) - 1})) AS flag")
+        .selectExpr(f"filter({on_flag}, v -> v.tally.yes + v.tally.no > 0) AS ballots")
         .groupBy("ballots")
-        .agg(*exprs("count(*) AS items", f"min(flag || ' ' || {KEY}) AS pattern"))
+        .agg(*exprs("count(*) AS items"))
+        .where("size(ballots) > 1 OR exists(ballots, v -> v.tally.yes + v.tally.no > 1)")
+        .selectExpr("sha2(to_json(ballots), 256) AS pattern", "items", "ballots")
         .selectExpr("pattern", "items", "inline(ballots)")
+        .selectExpr("pattern", "items", *_VOTER, "tally.*")
     )
 
 

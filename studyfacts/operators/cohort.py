@@ -184,7 +184,7 @@ class StudyIndex:
     def _per_condition(self, studies: DataFrame) -> DataFrame:
         if not self._condition:
             return studies
-        return studies.selectExpr("* EXCEPT (conditions)", "explode(conditions) AS condition")
+        return studies.selectExpr("* EXCEPT (conditions)", "explode_outer(conditions) AS condition")
 
     def _in_cells(self, patients: DataFrame) -> DataFrame:
         located = self._bmi.with_slot(patients, "bmi", "bmi_slot")

@@ -98,11 +98,11 @@ def length_extremes(df: DataFrame, text: str, k: int = 3, key: str = KEY) -> Dat
     """The ``k`` longest and the ``k`` shortest non-null texts; ties go to the smaller key."""
     lengths = _lengths(df, text)
 
-    def side(name: str, direction: str) -> DataFrame:
-        extremes = top(lengths, [f"chars {direction}", key], k)
+    def side(name: str, order: str) -> DataFrame:
+        extremes = top(lengths, [order, key], k)
         return extremes.selectExpr(f"'{name}' AS side", "place", key, "chars", text)
 
-    return side("longest", "DESC").unionByName(side("shortest", "ASC"))
+    return side("longest", "-chars").unionByName(side("shortest", "chars"))
 
 
 def pattern_profile(df: DataFrame, text: str, headers: Headers = HEADERS) -> DataFrame:

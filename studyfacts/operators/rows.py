@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studyfacts.functions import sql
@@ -32,16 +31,16 @@ def computed_once(df: DataFrame, **columns: str) -> DataFrame:
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``place`` from 1.
 
-    Spark applies the limit before the shuffle too, so a hot key sends ``k`` rows per map task.
+    Spark applies a limit of up to 1000 before the shuffle too, so a hot key sends ``k`` rows per map task.
     """
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     return df.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {k:d}")
 
 
 def top(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows of all, numbered in ``place`` from 1. Spark plans this as a top-k."""
-    place = f"row_number() OVER (ORDER BY {', '.join(order)}) AS place"
-    return df.selectExpr("*", place).where(f"place <= {k:d}")
+    """The ``k`` rows with the smallest ``order`` expressions, numbered in ``place`` from 1."""
+    leading = df.orderBy(*exprs(*order)).limit(k)
+    return leading.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS place")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -162,5 +161,6 @@ def summarise_fields(
 
 def from_values(spark: SparkSession, values: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows that were computed outside Spark. Going through Arrow starts no Python worker."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in values], schema))
+    schema = StructType.fromDDL(columns)
+    table = pa.table({name: [row[place] for row in values] for place, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)

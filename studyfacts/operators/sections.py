@@ -134,4 +134,4 @@ def common_clauses(criteria: DataFrame, section: str, k: int) -> DataFrame:
         .groupBy("clause")
         .agg(*exprs("count(*) AS studies"))
     )
-    return top(counts, ["studies DESC", "clause"], k).selectExpr("place", "clause", "studies")
+    return top(counts, ["-studies", "clause"], k).selectExpr("place", "clause", "studies")

@@ -16,7 +16,7 @@ from studyfacts.plans.views import Views
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import sheets
-from studyfacts.sources.inputs import read_input
+from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def load_labels(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """Land the hand-filled rows as CSV, validate their cells, and store the typed labels."""
     store = Store(spark, store_dir)
     folder = store.new_folder("eval.sheets")
-    sheets.write_sheets(read_input(spark, data_dir, "hand_labels"), folder)
+    sheets.write_sheets(read_for_parsing(spark, data_dir, "hand_labels"), folder)
     return load_label_folder(spark, folder, store.root)
 
 

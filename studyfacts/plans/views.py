@@ -57,4 +57,4 @@ class Views:
 
     def labels(self) -> DataFrame:
         """The typed rows of the accepted label sheets."""
-        return labels.typed_labels(self.input("hand_labels").drop("title", "note"))
+        return labels.typed_labels(self.to_parse("hand_labels").drop("title", "note"))

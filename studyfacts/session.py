@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A speculative copy of an extraction task would pay for its model calls twice.
     "spark.speculation": "false",
+    # The jobs chain many small plans, which mostly repeat each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

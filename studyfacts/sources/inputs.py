@@ -60,7 +60,7 @@ def useful_tasks(spark: SparkSession, size: int) -> int:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed, which costs far more than its bytes suggest.
+    """An input table whose text is about to be parsed, which costs far more than its bytes suggest.
 
     A file too small for Spark to split among half of the cores is dealt out to them. Larger tables are
     never shuffled for this.

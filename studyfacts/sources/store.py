@@ -157,6 +157,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_one_off = not root
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:

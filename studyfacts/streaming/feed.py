@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.sources import folders
 from studyfacts.sources.inputs import ROW_IDS, SCHEMAS, input_path, no_rows, read_input, useful_tasks
@@ -14,6 +13,8 @@ from studyfacts.sources.store import Store
 # The column by which the rows of each streamed table arrive.
 ARRIVAL = {"batch_lines": "load_at", "model_replies": "logged_at", "patients": "asked_at"}
 
+MOST_FILES_AT_ONCE = 4000
+
 Handler = Callable[[DataFrame, str], None]
 """Receives an increment and its tag. After a stop it gets the last one again, with the same tag, so
 it has to pass that tag to each of its table writes."""
@@ -24,19 +25,22 @@ def consume(
 ) -> None:
     """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, then return.
 
-    A table that is a folder is followed as files are added to it; a backlog is worked off in about
-    ``increments`` steps. A table that is a single file is first cut into enough files for that.
+    A table that is a folder is followed as files are added to it, and a backlog is worked off in
+    ``increments`` steps or more. A table with too few files for that is first cut into more, provided that
+    no later file can be missed that way: it is a single file, or the store serves this one run.
     """
     spark = store.spark
     source = input_path(data_dir, table)
-    if not folders.is_folder(spark, source):
+    files = _count_files(spark, source, table)
+    if files < increments and (store.is_one_off or not folders.is_folder(spark, source)):
         source = _cut_into_files(store, data_dir, table, increments)
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles())
+        files = _count_files(spark, source, table)
     if not files:
+        # Spark runs no increment over an empty folder, but the tables should exist afterwards.
         handle(no_rows(spark, table), f"{name}-start")
     query = (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max(1, math.ceil(files / increments)))
+        .option("maxFilesPerTrigger", min(max(files // increments, 1), MOST_FILES_AT_ONCE))
         .option("maxFileAge", "36500d")
         .parquet(source)
         .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
@@ -50,6 +54,10 @@ def consume(
         query.stop()
 
 
+def _count_files(spark: SparkSession, path: str, table: str) -> int:
+    return len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+
+
 def _cut_into_files(store: Store, data_dir: str, table: str, increments: int) -> str:
     """A folder with the table's rows in files by time of arrival, made once per store."""
     spark, inbox = store.spark, store.table(f"inbox.{table}")

@@ -5,7 +5,7 @@ import pytest
 
 from studyfacts.session import build_session
 from tests import awkward
-from tests.support import CallLog, write_tables
+from tests.support import AS_ON_A_CLUSTER, CallLog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run many short queries, on which the optimising compiler is wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
@@ -84,10 +86,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Keep small data in many partitions and shuffle every join, as large data would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(AS_ON_A_CLUSTER)

@@ -22,6 +22,12 @@ from studyfacts.sources.inputs import SCHEMAS
 
 START = datetime(2025, 3, 8, 22)
 
+# Keeps small data in many partitions and shuffles every join, as happens to large data.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -162,8 +168,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_as_restated(df, name: str, data_dir: str) -> None:
-    actual, expected = df.toArrow(), restated_table(name, data_dir)
+def assert_as_restated(actual: pa.Table, name: str, data_dir: str) -> None:
+    expected = restated_table(name, data_dir)
     assert duckdb.from_arrow(actual).description == duckdb.from_arrow(expected).description
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

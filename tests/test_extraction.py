@@ -128,7 +128,7 @@ def test_the_whole_run_recovers_from_a_stop(spark, awkward_dir, store_dir, calls
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(stages, stage, stop_afterwards)
         run()
-    assert_as_restated(run(), "run_registry_to_matches", awkward_dir)
+    assert_as_restated(run().toArrow(), "run_registry_to_matches", awkward_dir)
     assert len(calls.new_requests()) == stages.facts_table(Store(spark, store_dir)).read().count()
 
 

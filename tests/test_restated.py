@@ -1,25 +1,40 @@
-"""Every job that SQL can state gives the rows and column types of that SQL."""
+"""Every job that SQL can state gives the rows and column types of that SQL.
+
+The odd tables are processed as on a cluster, the sample and the empty tables with default settings.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from studyfacts import restated
 from studyfacts.jobs import all_jobs
-from tests.support import assert_as_restated
+from tests.support import AS_ON_A_CLUSTER, assert_as_restated
 
 JOBS = all_jobs()
-RESTATED = [name for name in JOBS if name in restated.names()]
+TABLES = ["awkward_dir", "sample_dir", "empty_dir"]
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, as_on_a_cluster, name):
-    assert_as_restated(JOBS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case, as a future. One small job leaves most cores idle, so four run at once."""
+    sessions = {tables: spark.newSession() for tables in TABLES}
+    for name, value in AS_ON_A_CLUSTER.items():
+        sessions["awkward_dir"].conf.set(name, value)
 
+    def run(name, tables, data_dir):
+        return JOBS[name](sessions[tables], data_dir).toArrow()
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_as_restated(JOBS[name](spark, sample_dir), name, sample_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_restated(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in restated.names()])
+def test_job_agrees_with_its_sql(results, request, name, tables):
+    assert_as_restated(results[name, tables].result(), name, request.getfixturevalue(tables))
