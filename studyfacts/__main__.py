@@ -11,6 +11,8 @@ from studyfacts.jobs import all_jobs
 from studyfacts.plans.extraction import configured_model
 from studyfacts.session import build_session
 
+log = logging.getLogger("studyfacts")
+
 # The job parameters that can be given as options, by their annotation.
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float, "str": str, "str | None": str}
 
@@ -38,11 +40,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("studyfacts").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
 
     spark = build_session(options.pop("master"), dict(each.partition("=")[::2] for each in options.pop("conf")))
-    if "model" in inspect.signature(job).parameters and (model := configured_model(spark)):
-        options["model"] = model
+    if model := inspect.signature(job).parameters.get("model"):
+        options["model"] = configured_model(spark) or model.default
+        log.info("the model is: %s", options["model"].name)
     result = job(spark, **options)
     if output:
         result.write.parquet(output)

@@ -167,7 +167,7 @@ class StudyIndex:
         for round_no in range(1, size + 1):
             per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
             best = (
-                offered.join(per_box.hint(strategy), self._box)
+                join_summary(offered, per_box.hint(strategy), self._box, "inner")
                 .groupBy(KEY, "study")
                 .agg(*exprs("sum(patients) AS gain"))
                 .orderBy(*exprs("-gain", KEY))

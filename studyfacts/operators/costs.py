@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions.numbers import rounded_quotient, rounded_ratio
 from studyfacts.functions.sql import exprs
+from studyfacts.operators.chunks import with_total_before
 from studyfacts.operators.extraction import EXTRACTION_PATH
 from studyfacts.operators.replies import SERIES, call_usage
-from studyfacts.operators.rows import pending_rows, summarise_fields, with_group_minimum, with_total_before
+from studyfacts.operators.rows import pending_rows, summarise_fields, with_group_minimum
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 

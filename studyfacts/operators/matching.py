@@ -93,13 +93,18 @@ def acceptance_curve(facts: DataFrame, bmis: Sequence[float]) -> DataFrame:
 
 def eligibility(trials: DataFrame, facts: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Add to each trial its age limits in years, its ``fact_state`` and its facts, if any."""
-    return trials.selectExpr(
+    limits = trials.selectExpr(
         "* EXCEPT (criteria_text, min_age_raw, max_age_raw)",
         f"{age_in_years('min_age_raw')} AS min_age_years",
         f"{age_in_years('max_age_raw')} AS max_age_years",
-        "if(criteria_text IS NULL, 'no_criteria', 'pending') AS uncalled_state",
-    ).join(facts.selectExpr(KEY, "valid", *spec.names), KEY, "left").selectExpr(
-        "* EXCEPT (uncalled_state, valid)",
-        "CASE WHEN valid THEN 'extracted' WHEN NOT valid THEN 'failed' ELSE uncalled_state END"
-        " AS fact_state",
+        "criteria_text IS NOT NULL AS has_criteria",
+    )
+    return limits.join(facts.selectExpr(KEY, "valid", *spec.names), KEY, "left").selectExpr(
+        "* EXCEPT (has_criteria, valid)",
+        """CASE
+            WHEN valid THEN 'extracted'
+            WHEN NOT valid THEN 'failed'
+            WHEN has_criteria THEN 'pending'
+            ELSE 'no_criteria'
+        END AS fact_state""",
     )

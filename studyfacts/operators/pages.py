@@ -10,20 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import (
-    integer,
-    member,
-    non_empty_string,
-    parse_as,
-    struct_type,
-)
+from studyfacts.functions.json_text import integer, member, non_empty_string, parse_as, struct_type
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import (
-    computed_once,
-    first_per_key,
-    with_group_minimum,
-    with_total_before,
-)
+from studyfacts.operators.chunks import with_total_before
+from studyfacts.operators.rows import computed_once, first_per_key, with_group_minimum
 from studyfacts.preset import KEY, KEY_PATH
 from studyfacts.scratch import checkpoint
 

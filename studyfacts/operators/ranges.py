@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.sql import literal
-from studyfacts.operators.rows import computed_once, with_total_before
+from studyfacts.operators.chunks import with_total_before
+from studyfacts.operators.rows import computed_once
 
 
 class Axis:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from studyfacts.functions import answers, sql
 from studyfacts.functions.json_text import integer, parse_variant, unwrap
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.operators.chunks import by_chunk, in_chunks
 from studyfacts.operators.extraction import typed_facts
-from studyfacts.operators.rows import by_chunk, computed_once, first_per_key, in_chunks, summarise_fields
+from studyfacts.operators.rows import computed_once, first_per_key, summarise_fields
 from studyfacts.preset import FACTS, KEY
 from studyfacts.spec import FactSpec
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from studyfacts import kernels
 from studyfacts.functions.sql import literal
-from studyfacts.operators.rows import by_chunk, in_chunks, top_per_key
+from studyfacts.operators.chunks import by_chunk, in_chunks
+from studyfacts.operators.rows import top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 

@@ -2,5 +2,6 @@
 
 ``data_dir`` holds the input tables. A job that stores something also takes ``store_dir``: pass the same
 folder again to continue from its tables, or leave it out to start afresh below ``spark.checkpoint.dir``.
+A store that has a raw table can itself serve as ``data_dir``, so that jobs build on each other's tables.
 A job that asks a model takes ``model``, and uses the free stand-in unless given another.
 """

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
 from studyfacts.operators import agreement, failure_modes, labels, replies, scoring
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, FIRST_EVAL_RUN, KEY, PRODUCTION_RUN, REFINED_EVAL_RUN
 
 
 def _pairs(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return scoring.pair_labels(views.labels(), views.facts(run))
 
 
@@ -41,20 +41,20 @@ def compare_prompt_versions(
     spark: SparkSession, data_dir: str, first: str = FIRST_EVAL_RUN, refined: str = REFINED_EVAL_RUN
 ) -> DataFrame:
     """Count, per fact, the answers that a change of prompt repaired and those that it broke."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return scoring.compare_runs(views.labels(), views.facts(first), views.facts(refined))
 
 
 def flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run whether the model misses or invents each flag, with precision and recall."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     pairs = scoring.pair_labels(views.labels(), replies.first_answers(views.input("model_replies")))
     return scoring.flag_confusion(pairs, by=["run_name"])
 
 
 def accuracy_by_failure_mode(spark: SparkSession, data_dir: str, run: str = PRODUCTION_RUN) -> DataFrame:
     """Score a run on the texts with each known hard wording, and on clean and irregular ones."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return scoring.accuracy_by_slice(views.labels(), views.facts(run), views.criteria())
 
 
@@ -63,19 +63,19 @@ def discover_failure_modes(spark: SparkSession, data_dir: str, run: str = PRODUC
 
     A study counts once, by its first label row. Failed calls are left out: no wording causes an outage.
     """
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     pairs = scoring.pair_labels(labels.first_labels(views.labels()), views.facts(run).where("valid"))
     return failure_modes.misleading_wordings(pairs.join(views.texts(), KEY))
 
 
 def labeler_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often two people label a study alike, which bounds the accuracy that can be shown."""
-    return agreement.labeler_agreement(Views(spark, data_dir).labels())
+    return agreement.labeler_agreement(views_of(spark, data_dir).labels())
 
 
 def label_consensus(spark: SparkSession, data_dir: str, run: str = PRODUCTION_RUN) -> DataFrame:
     """Estimate how reliable each labeller and the model are, trusting neither of them."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     people = views.labels().selectExpr("'labeler' AS kind", "labeler AS voter", KEY, *FACTS.flags)
     model = views.facts(run).selectExpr("'model' AS kind", f"{literal(run)} AS voter", KEY, *FACTS.flags)
     return agreement.voter_reliability(people.unionByName(model))

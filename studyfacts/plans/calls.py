@@ -5,34 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import checks, costs, extraction, replies
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY, REFINED_EVAL_RUN
-from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 
 def flatten_replies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one validated, typed row per run and study, from its earliest call."""
-    answers = replies.first_answers(read_input(spark, data_dir, "model_replies"))
+    answers = replies.first_answers(views_of(spark, data_dir).input("model_replies"))
     return Store(spark, store_dir).table("core.typed_answers").replace(answers)
 
 
 def reply_violations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine every reply that breaks the fact schema, with its raw text, and list the reasons."""
-    rejected = replies.violations(read_for_parsing(spark, data_dir, "model_replies"))
+    rejected = replies.violations(views_of(spark, data_dir).to_parse("model_replies"))
     return Store(spark, store_dir).table("quarantine.replies").replace(rejected).drop("reply")
 
 
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count production facts and failed calls per extraction path; it is null for an unknown text."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     paths = extraction.build_prompt(views.criteria()).selectExpr(KEY, "extraction_path")
     return extraction.extraction_health(views.facts().join(paths, KEY, "left"))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the extraction is complete: studies, criteria, facts and labels, and their gaps."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return checks.reconcile_counts(
         views.studies("criteria_text"), views.calls(), views.labels(), views.calls(REFINED_EVAL_RUN)
     )
@@ -40,16 +39,16 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_call_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the model changes its answer when asked about the same study again."""
-    return replies.answer_drift(read_for_parsing(spark, data_dir, "model_replies"))
+    return replies.answer_drift(views_of(spark, data_dir).to_parse("model_replies"))
 
 
 def token_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each run's billed tokens against the estimate, and show what its needless calls cost."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return costs.spend_report(views.to_parse("model_replies"), views.texts())
 
 
 def learn_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit billed prompt tokens to text length, and compare the fit with four characters per token."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return costs.fit_token_cost(views.to_parse("model_replies"), views.texts())

@@ -6,54 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import sampling, sections
 from studyfacts.plans import stages
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
-from studyfacts.sources.inputs import read_for_parsing
 from studyfacts.sources.store import Store
 
 
 def build_trials(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the raw documents into the typed trials table, one row per study."""
-    return stages.store_trials(read_for_parsing(spark, data_dir, "studies_raw"), Store(spark, store_dir))
+    return stages.store_trials(views_of(spark, data_dir).to_parse("studies_raw"), Store(spark, store_dir))
 
 
 def split_criteria_strict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the two sections of every text with clean headers, and flag the rest for the model."""
-    return stages.store_criteria(Views(spark, data_dir).texts(), Store(spark, store_dir))
+    return stages.store_criteria(views_of(spark, data_dir).texts(), Store(spark, store_dir))
 
 
 def split_criteria_lenient(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store whatever sections each text's headers allow, and which of five layouts it has."""
-    criteria = sections.split_lenient(Views(spark, data_dir).texts())
+    criteria = sections.split_lenient(views_of(spark, data_dir).texts())
     return Store(spark, store_dir).table("core.trial_criteria").replace(criteria)
 
 
 def split_method_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how common each layout is, and how long its sections are."""
-    return sections.split_profile(sections.split_lenient(Views(spark, data_dir).texts()))
+    return sections.split_profile(sections.split_lenient(views_of(spark, data_dir).texts()))
 
 
 def routing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of studies sent to the full-text fallback, and that none slips between the routes."""
-    return sections.routing_profile(Views(spark, data_dir).criteria())
+    return sections.routing_profile(views_of(spark, data_dir).criteria())
 
 
 def irregular_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts that don't split cleanly, each with its layout."""
-    criteria = sections.split_lenient(Views(spark, data_dir).texts())
+    criteria = sections.split_lenient(views_of(spark, data_dir).texts())
     return sections.irregular_rows(criteria).selectExpr(KEY, "split_method", "criteria_text")
 
 
 def split_text_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean splits that drop over a fifth of their text, as a long preamble makes them do."""
-    return sections.text_loss(Views(spark, data_dir).criteria())
+    return sections.text_loss(views_of(spark, data_dir).criteria())
 
 
 def split_spot_check(
     spark: SparkSession, data_dir: str, size: int = 8, width: int = 90, seed: int = 0
 ) -> DataFrame:
     """Show how the sections of a few random clean splits begin, to confirm the cuts by eye."""
-    drawn = sampling.random_sample(sections.clean_rows(Views(spark, data_dir).criteria()), size, seed)
+    drawn = sampling.random_sample(sections.clean_rows(views_of(spark, data_dir).criteria()), size, seed)
     return drawn.selectExpr(
         KEY,
         f"left(inclusion_text, {width:d}) AS incl_preview",
@@ -63,4 +62,4 @@ def split_spot_check(
 
 def common_exclusion_clauses(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Rank the exclusion lines that most studies share: candidates for the next facts to extract."""
-    return sections.common_clauses(Views(spark, data_dir).criteria(), "exclusion_text", size)
+    return sections.common_clauses(views_of(spark, data_dir).criteria(), "exclusion_text", size)

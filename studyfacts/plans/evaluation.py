@@ -12,11 +12,10 @@ from studyfacts.operators import extraction, labels, sampling, scoring, sections
 from studyfacts.operators.corpus import IMPLAUSIBLE
 from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.plans import stages
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import LABELS_TABLE, PREDICTIONS_TABLE, views_of
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import sheets
-from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -28,7 +27,7 @@ def freeze_eval_sample(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Store a reproducible sample of cleanly split studies, so that new ones can't displace them."""
-    frame = sections.clean_rows(Views(spark, data_dir).criteria("title"))
+    frame = sections.clean_rows(views_of(spark, data_dir).criteria("title"))
     chosen = sampling.hash_sample(frame.selectExpr(KEY, "title", "inclusion_text", "exclusion_text"), size)
     sample = Store(spark, store_dir).table("eval.eval_sample").replace(chosen)
     found = sample.count()
@@ -46,7 +45,7 @@ def stratified_eval_sample(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Store the next studies to label: ``size`` unlabelled ones per layout and study type, weighted."""
-    views, strata = Views(spark, data_dir), ["split_method", "study_type"]
+    views, strata = views_of(spark, data_dir), ["split_method", "study_type"]
     studies = sections.split_lenient(views.texts("study_type")).selectExpr(KEY, *strata)
     frame = pending_rows(studies, views.labels().selectExpr(KEY).distinct())
     sample = sampling.stratified_sample(frame, strata, size)
@@ -80,7 +79,7 @@ def load_label_folder(spark: SparkSession, data_dir: str, store_dir: str | None
     )
     if rejected or doubtful:
         log.warning("%d sheets rejected, %d studies with unreadable flags: see %s", rejected, doubtful, report.path)
-    stored = store.table("eval.eval_labels").replace(labels.typed_labels(cells))
+    stored = store.table(LABELS_TABLE).replace(labels.typed_labels(cells))
     log.info("loaded %d label rows", stored.count())
     return stored
 
@@ -89,13 +88,13 @@ def load_labels(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """Land the hand-filled rows as CSV, validate their cells, and store the typed labels."""
     store = Store(spark, store_dir)
     folder = store.new_folder("eval.sheets")
-    sheets.write_sheets(read_for_parsing(spark, data_dir, "hand_labels"), folder)
+    sheets.write_sheets(views_of(spark, data_dir).to_parse("hand_labels"), folder)
     return load_label_folder(spark, folder, store.root)
 
 
 def invalid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every label cell that has to be fixed: numbers as errors, flags as warnings."""
-    return labels.invalid_labels(read_input(spark, data_dir, "hand_labels"))
+    return labels.invalid_labels(views_of(spark, data_dir).input("hand_labels"))
 
 
 def predict_eval_sample(
@@ -108,7 +107,7 @@ def predict_eval_sample(
     )
     prompts = extraction.build_prompt(sample).selectExpr(KEY, "criteria_block")
     answers = store.table("eval.eval_predictions").replace(extraction.try_extract(prompts, model))
-    return store.table("eval.eval_pred_flat").replace(extraction.flatten_facts(answers))
+    return store.table(PREDICTIONS_TABLE).replace(extraction.flatten_facts(answers))
 
 
 def evaluate_extraction(
@@ -136,7 +135,7 @@ def compare_candidate_model(
 
     The default candidate is the free rule baseline, which shows what the paid calls buy.
     """
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     labelled = rows_with_keys(views.to_parse("studies_raw"), views.labels().selectExpr(KEY).distinct())
     answers = extraction.extract(stages.criteria_of(labelled), model)
     candidate = Store(spark, store_dir).table("eval.candidate_facts").replace(answers)
@@ -147,6 +146,6 @@ def compare_candidate_model(
 
 def curated_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the production facts as corrected by unanimous hand labels. Implausible label rows are ignored."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     plausible = views.labels().where(f"{any_of(IMPLAUSIBLE.values())} IS NOT TRUE")
     return Store(spark, store_dir).table("core.curated_facts").replace(labels.correct_facts(views.facts(), plausible))

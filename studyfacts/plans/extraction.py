@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts import clients
 from studyfacts.clients import STAND_IN, Model
 from studyfacts.functions.sql import literal
-from studyfacts.operators import costs, extraction, loads, replies, rows, sampling, sections
+from studyfacts.operators import chunks, costs, extraction, loads, replies, rows, sampling, sections
 from studyfacts.plans import stages
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
-from studyfacts.sources.inputs import read_for_parsing
 from studyfacts.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -25,19 +24,19 @@ log = logging.getLogger(__name__)
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each study's prompt from its two sections, or from its whole text if that is irregular."""
-    prompts = extraction.build_prompt(Views(spark, data_dir).criteria())
+    prompts = extraction.build_prompt(views_of(spark, data_dir).criteria())
     return prompts.selectExpr(KEY, "extraction_path", "criteria_block", "prompt")
 
 
 def estimate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the tokens that the whole corpus and its pending part need, before any call."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return costs.estimate_tokens(views.criteria(), done=views.calls())
 
 
 def plan_pending_extractions(spark: SparkSession, data_dir: str, budget: int = 5000) -> DataFrame:
     """Queue the studies that have no production call yet, in runs of about ``budget`` tokens."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return costs.plan_runs(views.criteria(), views.calls(), budget)
 
 
@@ -45,7 +44,7 @@ def pilot_extraction(
     spark: SparkSession, data_dir: str, model: Model = STAND_IN, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Try the model on a few random clean studies, and show each answer beside its sections."""
-    drawn = sampling.random_sample(sections.clean_rows(Views(spark, data_dir).criteria()), size, seed)
+    drawn = sampling.random_sample(sections.clean_rows(views_of(spark, data_dir).criteria()), size, seed)
     shown = [KEY, "inclusion_text", "exclusion_text"]
     prompts = extraction.build_prompt(drawn).selectExpr(*shown, "criteria_block")
     answers = checkpoint(extraction.try_extract(prompts, model))
@@ -57,7 +56,7 @@ def extract_facts(
 ) -> DataFrame:
     """Store the facts of every study that has criteria. A failed call gives a row of nulls."""
     table = stages.facts_table(Store(spark, store_dir))
-    facts = stages.extract_incremental(read_for_parsing(spark, data_dir, "studies_raw"), table, model)
+    facts = stages.extract_incremental(views_of(spark, data_dir).to_parse("studies_raw"), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path")
 
 
@@ -90,7 +89,7 @@ def extract_with_hosted_model(
     else:
         log.warning("spark.studyfacts.model.url isn't set: answering by wording rules, not by a model")
         model, table = clients.WORDING_RULES, store.table("eval.rule_facts")
-    facts = stages.extract_incremental(read_for_parsing(spark, data_dir, "studies_raw"), table, model)
+    facts = stages.extract_incremental(views_of(spark, data_dir).to_parse("studies_raw"), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "answered_by")
 
 
@@ -103,7 +102,7 @@ def extract_facts_incremental(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
 ) -> DataFrame:
     """Extract the raw table, apply the waiting loads, then extract only the studies without facts."""
-    views, table = Views(spark, data_dir), stages.facts_table(Store(spark, store_dir))
+    views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
     stages.extract_incremental(views.to_parse("studies_raw"), table, model)
     # The first run has verified every row that the loads leave alone, so only theirs can be pending.
     facts = stages.extract_incremental(checkpoint(_loaded_rows(views)), table, model)
@@ -114,7 +113,7 @@ def refresh_amended_facts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
 ) -> DataFrame:
     """Extract again the studies whose text the waiting loads amend, and list the facts that changed."""
-    views, store = Views(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
     table = stages.facts_table(store)
     facts = stages.extract_incremental(views.to_parse("studies_raw"), table, model)
     amended = (
@@ -124,8 +123,8 @@ def refresh_amended_facts(
     )
     fresh = checkpoint(stages.fact_rows(amended, model, stages.next_run_no(table)))
     changes = extraction.changed_fields(fresh.selectExpr(KEY, *FACTS.names), facts)
-    amendments = store.table("core.fact_amendments", [KEY]).upsert(changes)
-    table.upsert(fresh)
+    amendments = store.table("core.fact_amendments").upsert(changes, [KEY])
+    table.upsert(fresh, [KEY])
     return amendments
 
 
@@ -136,14 +135,14 @@ def retry_failed_extractions(
 
     A facts table that doesn't exist yet starts from the production calls in the log.
     """
-    views, table = Views(spark, data_dir), stages.facts_table(Store(spark, store_dir))
+    views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
     if not table.exists():
         table.replace(stages.logged_fact_rows(replies.first_answers(views.calls())))
     has_failed = extraction.has_failed()
     failed = table.read().where(has_failed).selectExpr(KEY)
     to_retry = stages.criteria_of(rows.rows_with_keys(views.input("studies_raw"), failed))
     attempts = checkpoint(stages.fact_rows(to_retry, model, stages.next_run_no(table)))
-    facts = table.upsert(attempts.where(f"NOT {has_failed}"))
+    facts = table.upsert(attempts.where(f"NOT {has_failed}"), [KEY])
     outcome = f"""if(retried,
         if({has_failed}, 'failed_again', 'recovered'),
         if({has_failed}, 'no_prompt', 'kept')) AS outcome"""
@@ -156,7 +155,7 @@ def extract_shared_prompts(
 ) -> DataFrame:
     """Pay for one call per distinct prompt, and give its answer to every study that shares it."""
     table = Store(spark, store_dir).table("core.prompt_answers")
-    blocks = extraction.with_block_digest(Views(spark, data_dir).criteria())
+    blocks = extraction.with_block_digest(views_of(spark, data_dir).criteria())
     unasked = rows.pending_rows(blocks, table.read(), ["digest"]) if table.exists() else blocks
     prompts = unasked.drop(KEY).dropDuplicates(["digest"])
     answers = table.append(extraction.flatten_facts(extraction.try_extract(prompts, model)))
@@ -177,7 +176,7 @@ def extract_in_rounds(
     """
     size = max(1, math.ceil(texts.count() / rounds))
     pending = rows.pending_rows(texts, facts.read()) if facts.exists() else texts
-    for round_no, (first, last) in enumerate(rows.key_ranges(pending, size), stages.next_run_no(facts)):
+    for round_no, (first, last) in enumerate(chunks.key_ranges(pending, size), stages.next_run_no(facts)):
         due = sections.split_strict(pending.where(f"{KEY} BETWEEN {literal(first)} AND {literal(last)}"))
         facts.append(stages.fact_rows(due, model, round_no), audit=lambda _: before_commit(round_no))
         log.info("stored extraction round %d, up to %s", round_no, last)
@@ -197,7 +196,7 @@ def resume_extraction(
     Set ``stop_in_round`` to 0 for a run without the drill.
     """
     store = Store(spark, store_dir)
-    texts = checkpoint(Views(spark, data_dir).texts())
+    texts = checkpoint(views_of(spark, data_dir).texts())
 
     def stop_once(round_no: int) -> None:
         if round_no == stop_in_round:

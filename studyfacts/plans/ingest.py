@@ -11,9 +11,9 @@ from studyfacts.operators import loads, pages
 from studyfacts.operators.checks import IntegrityError
 from studyfacts.operators.documents import study_summary
 from studyfacts.plans import stages
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
 from studyfacts.sources import batches
-from studyfacts.sources.inputs import read_for_parsing, read_input
 from studyfacts.sources.store import Store
 
 
@@ -24,18 +24,18 @@ def fetch_pages_to_batches(
 
     Elements without a key are skipped, and a study served twice keeps its first version.
     """
-    lines = stages.publish_batches(read_for_parsing(spark, data_dir, "api_pages"), Store(spark, store_dir), cap)
+    lines = stages.publish_batches(views_of(spark, data_dir).to_parse("api_pages"), Store(spark, store_dir), cap)
     return study_summary(loads.records(lines), "source_batch", KEY)
 
 
 def fetch_cap_report(spark: SparkSession, data_dir: str, caps: Sequence[int] = (20, 2000)) -> DataFrame:
     """Show what each fetch would write and skip if it stopped at so many studies."""
-    return pages.ingest_report(read_for_parsing(spark, data_dir, "api_pages"), caps)
+    return pages.ingest_report(views_of(spark, data_dir).to_parse("api_pages"), caps)
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fetches are complete: their tokens link up to the end, and no study is missing."""
-    return pages.chain_audit(read_for_parsing(spark, data_dir, "api_pages"))
+    return pages.chain_audit(views_of(spark, data_dir).to_parse("api_pages"))
 
 
 def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -43,10 +43,10 @@ def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     Loads apply in time order. One with a malformed line changes nothing, and the later ones still run.
     """
-    store = Store(spark, store_dir)
-    raw = stages.raw_table(store, initial=read_input(spark, data_dir, "studies_raw"))
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    raw = stages.raw_table(store, initial=views.input("studies_raw"))
     landing = store.new_folder("raw.landing")
-    batches.land_loads(read_input(spark, data_dir, "batch_lines"), landing)
+    batches.land_loads(views.input("batch_lines"), landing)
     stages.apply_loads(batches.read_loads(spark, landing), raw)
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
@@ -73,15 +73,15 @@ def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each waiting load without applying it: rows before, landed, inserted, updated, after."""
-    raw, lines = (read_input(spark, data_dir, name) for name in ("studies_raw", "batch_lines"))
-    return loads.upsert_report(raw, lines)
+    views = views_of(spark, data_dir)
+    return loads.upsert_report(views.studies(), views.input("batch_lines"))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table and the waiting records for size, batches, load times and repeated keys."""
-    stored = loads.load_audit(read_input(spark, data_dir, "studies_raw"), "ingested_at")
-    records = loads.records(read_input(spark, data_dir, "batch_lines"), payload=False)
-    waiting = loads.load_audit(records, "load_at")
+    views = views_of(spark, data_dir)
+    stored = loads.load_audit(views.input("studies_raw"), "ingested_at")
+    waiting = loads.load_audit(loads.records(views.input("batch_lines"), payload=False), "load_at")
     return stored.selectExpr("'studies_raw' AS source", "*").unionByName(
         waiting.selectExpr("'batch_lines' AS source", "*")
     )
@@ -90,7 +90,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_load_overlap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate the distinct studies per load and so far. A load with a stored sketch isn't read again."""
     sketches = Store(spark, store_dir).table("raw.load_sketches")
-    lines = read_input(spark, data_dir, "batch_lines")
+    lines = views_of(spark, data_dir).input("batch_lines")
     if sketches.exists() and (done := sketches.read().selectExpr("load_at").collect()):
         lines = lines.where(f"load_at NOT IN ({', '.join(literal(load_at) for (load_at,) in done)})")
     return loads.load_overlap(sketches.append(loads.key_sketches(lines)))
@@ -98,5 +98,6 @@ def approx_load_overlap(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def study_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store how each study's status, enrollment and criteria changed, which the raw table forgets."""
-    raw, lines = (read_for_parsing(spark, data_dir, name) for name in ("studies_raw", "batch_lines"))
-    return Store(spark, store_dir).table("core.study_history").replace(loads.version_history(raw, lines))
+    views = views_of(spark, data_dir)
+    history = loads.version_history(views.to_parse("studies_raw"), views.to_parse("batch_lines"))
+    return Store(spark, store_dir).table("core.study_history").replace(history)

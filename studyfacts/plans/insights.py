@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
 from studyfacts.operators import corpus, matching
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
 
 
 def bmi_floor_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies per BMI floor. Sound facts cluster on clinical thresholds such as 27 and 30."""
-    return corpus.threshold_histogram(Views(spark, data_dir).facts(), "min_bmi")
+    return corpus.threshold_histogram(views_of(spark, data_dir).facts(), "min_bmi")
 
 
 def fact_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies that carry each exclusion or requirement."""
-    return corpus.fact_prevalence(Views(spark, data_dir).facts())
+    return corpus.fact_prevalence(views_of(spark, data_dir).facts())
 
 
 def restrictiveness_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the restrictions down by sponsor class and study type, with all subtotals."""
-    studies = Views(spark, data_dir).extracted("sponsor_class", "study_type", "enrollment")
+    studies = views_of(spark, data_dir).extracted("sponsor_class", "study_type", "enrollment")
     return corpus.prevalence_by_segment(studies, "sponsor_class", "study_type")
 
 
 def eligibility_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the usual BMI floor and the diabetes rules of each condition, intervention and phase."""
-    studies = Views(spark, data_dir).extracted("conditions", "interventions", "phases")
+    studies = views_of(spark, data_dir).extracted("conditions", "interventions", "phases")
     return corpus.eligibility_by_topic(studies)
 
 
@@ -36,30 +36,30 @@ def top_sponsors_by_matches(
     spark: SparkSession, data_dir: str, bmi: float = 32.0, size: int = 10
 ) -> DataFrame:
     """Rank the sponsors of each class by their studies that accept this BMI without diabetes."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     studies = views.studies("sponsor_class", "lead_sponsor", "enrollment").join(views.facts(), KEY, "left")
     return corpus.top_sponsors(studies, matching.accepts(literal(float(bmi))), size)
 
 
 def bmi_floor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how BMI floors moved with the studies' start year."""
-    return corpus.floor_trend(Views(spark, data_dir).extracted("start_date_raw"))
+    return corpus.floor_trend(views_of(spark, data_dir).extracted("start_date_raw"))
 
 
 def implausible_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find extracted facts and hand labels that can't be right, such as HbA1c left in mmol/mol."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     in_facts = corpus.implausible(views.facts()).selectExpr("'facts' AS source", "*")
     return in_facts.unionByName(corpus.implausible(views.labels()).selectExpr("'labels' AS source", "*"))
 
 
 def ungrounded_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List extracted numbers that the study's text never mentions: guesses, or converted units."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return corpus.ungrounded(views.facts(), views.texts())
 
 
 def shared_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies with the same text but different facts: errors that are certain without any label."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return corpus.shared_text_conflicts(views.facts().where("valid"), views.texts())

@@ -15,7 +15,7 @@ from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import lines
 from studyfacts.operators import checks, classifier, failure_modes, labels, scoring, similarity
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.sources.store import Store
@@ -57,7 +57,7 @@ def _accuracy(predictions: DataFrame, by: str, is_right: str) -> DataFrame:
 
 def learn_fact_flags(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn the yes/no facts from the hand labels, and predict them for every text without any call."""
-    views, store = Views(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
     known = labels.first_labels(views.labels()).selectExpr(KEY, *FACTS.flags)
     studies = checkpoint(_texts(views).join(known, KEY, "left"))
 
@@ -71,7 +71,7 @@ def learn_fact_flags(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def learn_bmi_floor(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn the class of the BMI floor from the model's answers, to have one for pending studies too."""
-    views, store = Views(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
     classes = ["none", *map(str, CLINICAL_FLOORS), "other"]
     floor_class = f"""CASE
         WHEN min_bmi IS NULL THEN 'none'
@@ -95,7 +95,7 @@ def learn_bmi_floor(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def learn_review_priority(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Score each valid extraction by its ``risk`` of being wrong, so that people review those first."""
-    views, store = Views(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
     facts = checkpoint(views.facts().where("valid"))
     any_error = sql.any_of(f"{failure_modes.error_kind(fact)} IS NOT NULL" for fact in FACTS.facts)
     verdicts = scoring.pair_labels(labels.first_labels(views.labels()), facts).selectExpr(
@@ -126,7 +126,7 @@ def learn_section_tagger(spark: SparkSession, data_dir: str, store_dir: str | No
         ]
     )
     used_lines = (
-        checkpoint(Views(spark, data_dir).criteria().selectExpr(KEY, HELD_OUT, parts))
+        checkpoint(views_of(spark, data_dir).criteria().selectExpr(KEY, HELD_OUT, parts))
         .selectExpr("*", f"posexplode({lines('text')}) AS (before, line)")
         .where("line RLIKE '[A-Za-z]'")
         .selectExpr(KEY, "origin", "before + 1 AS line_no", "held_out", "line")
@@ -152,7 +152,7 @@ def learn_section_tagger(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def few_shot_examples(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Find for each pending study similar hand-labelled ones, to show the model as worked examples."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     roles = checks.rows_per_key(calls=views.calls(), label_rows=views.labels())
     texts = views.texts().join(roles, KEY, "left").selectExpr(
         KEY,

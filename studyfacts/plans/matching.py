@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts.operators import matching
 from studyfacts.operators.cohort import StudyIndex
 from studyfacts.operators.matching import StudyFilter
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import FACTS, KEY
 from studyfacts.sources.store import Store
 
@@ -24,7 +24,7 @@ def filter_studies(
     spark: SparkSession, data_dir: str, filters: Mapping[str, StudyFilter] = SAVED_FILTERS
 ) -> DataFrame:
     """List the studies that pass each named filter on phase, status and type."""
-    studies = Views(spark, data_dir).studies("study_type", "overall_status", "phases")
+    studies = views_of(spark, data_dir).studies("study_type", "overall_status", "phases")
     return matching.filter_studies(studies, filters)
 
 
@@ -33,14 +33,14 @@ def match_studies(spark: SparkSession, data_dir: str, bmi: float = 32.0) -> Data
 
     Only studies that state a BMI floor and have no diabetes rule count.
     """
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     matches = matching.match_studies(views.facts(), views.studies("title"), bmi)
     return matches.selectExpr(KEY, "title", "min_bmi", "max_bmi")
 
 
 def match_studies_inclusive(spark: SparkSession, data_dir: str, bmi: float = 32.0) -> DataFrame:
     """Like ``match_studies``, with the studies that state no floor or that exclude diabetes."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     matches = matching.match_studies(
         views.facts(), views.studies("title"), bmi, open_floor=True, allow_excludes_diabetes=True
     )
@@ -52,13 +52,13 @@ def match_studies_inclusive(spark: SparkSession, data_dir: str, bmi: float = 32.
 def bmi_acceptance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accepting studies for each BMI from 15 to 60, in steps of a half."""
     bmis = [halves / 2 for halves in range(30, 121)]
-    return matching.acceptance_curve(Views(spark, data_dir).extracted(), bmis)
+    return matching.acceptance_curve(views_of(spark, data_dir).extracted(), bmis)
 
 
 def eligibility_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one row per study that joins the registry's age and sex limits to the extracted facts."""
     limits = ["overall_status", "sex", "healthy_volunteers", "min_age_years", "max_age_years"]
-    studies = Views(spark, data_dir).eligibility("healthy_volunteers")
+    studies = views_of(spark, data_dir).eligibility("healthy_volunteers")
     table = studies.selectExpr(KEY, *limits, "fact_state", *FACTS.names)
     return Store(spark, store_dir).table("core.eligibility").replace(table)
 
@@ -73,14 +73,14 @@ def recruiting_index(views: Views, by_condition: bool = True) -> StudyIndex:
 
 def match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies, and the recruiting ones, that each patient fits, whatever their condition."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     index = StudyIndex(views.eligibility("enrollment").where("fact_state = 'extracted'"))
     return index.count_studies(views.input("patients"))
 
 
 def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Give each patient the largest recruiting studies of their condition that they fit."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     index = recruiting_index(views)
     shortlists = index.shortlist(views.input("patients"), index.offers(size), size)
     return shortlists.selectExpr("patient_id", "posexplode(best) AS (before, study)").selectExpr(
@@ -90,7 +90,7 @@ def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> Dat
 
 def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recruiting study how many of all patients are left after each of its tests."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     not_yet_applied = {
         "after_bmi": ["age", "sex", "history"],
         "after_age": ["sex", "history"],
@@ -102,7 +102,7 @@ def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def criterion_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recruiting study how many more patients of its conditions dropping one test would admit."""
-    views, tests = Views(spark, data_dir), ["bmi", "age", "sex", "history"]
+    views, tests = views_of(spark, data_dir), ["bmi", "age", "sex", "history"]
     waived = {"eligible": [], **{f"without_{test}": [test] for test in tests}}
     counts = recruiting_index(views).count_patients(views.input("patients"), waived)
     return counts.selectExpr(KEY, "eligible", *(f"without_{test} - eligible AS gain_without_{test}" for test in tests))
@@ -110,5 +110,5 @@ def criterion_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covering_study_portfolio(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Pick recruiting studies one by one, so that together they give most patients an option."""
-    views = Views(spark, data_dir)
+    views = views_of(spark, data_dir)
     return recruiting_index(views).covering_portfolio(views.input("patients"), size)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import profiling, sampling
 from studyfacts.operators.documents import study_fields
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY, MODULES_PATH, STUDY_FIELDS
-from studyfacts.sources.inputs import read_for_parsing, read_input
 
 PREVIEW_FIELDS = (
     "title",
@@ -25,55 +24,55 @@ PREVIEW_FIELDS = (
 
 def preview_studies(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Show the first studies by key in a readable shape. Only their documents are parsed."""
-    raw = read_input(spark, data_dir, "studies_raw").selectExpr(KEY, "payload")
+    raw = views_of(spark, data_dir).input("studies_raw").selectExpr(KEY, "payload")
     return study_fields(sampling.preview(raw, size), *PREVIEW_FIELDS)
 
 
 def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which modules the documents hold, and in what share of all studies."""
-    coverage = profiling.key_coverage(read_for_parsing(spark, data_dir, "studies_raw"), MODULES_PATH)
+    coverage = profiling.key_coverage(views_of(spark, data_dir).to_parse("studies_raw"), MODULES_PATH)
     return coverage.toDF("module_name", "studies", "pct")
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each modelled field, the documents where it is present, JSON null or missing."""
-    return profiling.path_coverage(read_for_parsing(spark, data_dir, "studies_raw"), STUDY_FIELDS.values())
+    return profiling.path_coverage(views_of(spark, data_dir).to_parse("studies_raw"), STUDY_FIELDS.values())
 
 
 def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies of each type, and those without one."""
-    studies = Views(spark, data_dir).studies("study_type")
+    studies = views_of(spark, data_dir).studies("study_type")
     return profiling.value_counts(studies, "study_type").toDF("study_type", "studies")
 
 
 def phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each phase is listed; a study with two phases counts under both."""
-    raw = read_for_parsing(spark, data_dir, "studies_raw")
+    raw = views_of(spark, data_dir).to_parse("studies_raw")
     return profiling.element_counts(raw, STUDY_FIELDS["phases"].path).toDF("phase", "listings")
 
 
 def criteria_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact length statistics of the eligibility texts, and their rough total in tokens."""
-    return profiling.length_profile(Views(spark, data_dir).texts(), "criteria_text")
+    return profiling.length_profile(views_of(spark, data_dir).texts(), "criteria_text")
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 95th and 99th percentile of text length per batch and overall."""
-    studies = study_fields(read_for_parsing(spark, data_dir, "studies_raw"), "criteria_text")
+    studies = study_fields(views_of(spark, data_dir).to_parse("studies_raw"), "criteria_text")
     return profiling.approx_length_quantiles(studies, "criteria_text", by="source_batch")
 
 
 def criteria_length_extremes(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Show the longest and the shortest eligibility texts, where assumptions tend to break."""
-    extremes = profiling.length_extremes(Views(spark, data_dir).texts(), "criteria_text", size)
+    extremes = profiling.length_extremes(views_of(spark, data_dir).texts(), "criteria_text", size)
     return extremes.withColumnRenamed("chars", "criteria_chars")
 
 
 def header_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the texts with each header and bullet style, to see how far string rules will get."""
-    return profiling.pattern_profile(Views(spark, data_dir).texts(), "criteria_text")
+    return profiling.pattern_profile(views_of(spark, data_dir).texts(), "criteria_text")
 
 
 def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each source batch, to catch the moment when the documents change shape."""
-    return profiling.batch_profile(read_for_parsing(spark, data_dir, "studies_raw"))
+    return profiling.batch_profile(views_of(spark, data_dir).to_parse("studies_raw"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts.clients import STAND_IN, Model
 from studyfacts.operators import matching
 from studyfacts.plans import stages
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
-from studyfacts.sources.inputs import read_input
 from studyfacts.sources.store import Store
 
 
@@ -24,9 +24,9 @@ def run_registry_to_matches(
     Every stage checks its table before publishing it. Run it again over the same store, after a stop or
     with new pages, and the model is asked only about studies that have no facts yet.
     """
-    store = Store(spark, store_dir)
-    raw = stages.raw_table(store, initial=read_input(spark, data_dir, "studies_raw"))
-    stages.apply_loads(stages.publish_batches(read_input(spark, data_dir, "api_pages"), store), raw)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    raw = stages.raw_table(store, initial=views.input("studies_raw"))
+    stages.apply_loads(stages.publish_batches(views.input("api_pages"), store), raw)
     trials = stages.store_trials(raw.read(), store)
     criteria = stages.store_criteria(trials, store)
     facts = stages.extract_incremental(criteria, stages.facts_table(store), model, lambda split: split)

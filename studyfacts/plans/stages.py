@@ -15,6 +15,7 @@ from studyfacts.operators.documents import study_fields
 from studyfacts.operators.extraction import extract
 from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.operators.sections import split_strict
+from studyfacts.plans.views import FACTS_TABLE, RAW_TABLE
 from studyfacts.preset import FACTS, KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import batches
@@ -29,14 +30,14 @@ CRITERIA_DIGEST = digest("criteria_text")
 
 def raw_table(store: Store, initial: DataFrame | None = None) -> Table:
     """The raw table, which starts as a copy of ``initial`` if it doesn't exist yet."""
-    table = store.table("raw.studies_raw", [KEY])
+    table = store.table(RAW_TABLE)
     if initial is not None and not table.exists():
         table.replace(initial)
     return table
 
 
 def facts_table(store: Store) -> Table:
-    return store.table("core.trial_facts", [KEY])
+    return store.table(FACTS_TABLE)
 
 
 def publish_batches(saved_pages: DataFrame, store: Store, cap: int | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def apply_loads(lines: DataFrame, raw: Table) -> list[Row]:
     reports = sorted(loads.upsert_report(stored, lines).collect())
     if sound := [literal(report.load_at) for report in reports if not report.aborted]:
         winners = loads.winning_records(lines.where(f"load_at IN ({', '.join(sound)})"))
-        raw.upsert(winners, audit=checks.require_unique_keys)
+        raw.upsert(winners, [KEY], audit=checks.require_unique_keys)
     for report in reports:
         if report.aborted:
             log.warning("load of %s aborted: a malformed line, or no batch file", report.load_at)

@@ -1,27 +1,45 @@
-"""The views of the input tables that many jobs start from. They are lazy and store nothing."""
+"""The views of ``data_dir`` that the jobs start from. They are lazy and store nothing."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import labels, matching, replies
 from studyfacts.operators.documents import study_fields
+from studyfacts.operators.extraction import has_failed
 from studyfacts.operators.sections import split_strict
-from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN
-from studyfacts.sources.inputs import read_for_parsing, read_input
+from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN, REFINED_EVAL_RUN
+from studyfacts.sources import folders
+from studyfacts.sources.inputs import input_path, no_rows, read_for_parsing, read_input
+from studyfacts.sources.store import Store
+
+# The stored tables that later jobs can take as their input.
+RAW_TABLE = "raw.studies_raw"
+FACTS_TABLE = "core.trial_facts"
+LABELS_TABLE = "eval.eval_labels"
+PREDICTIONS_TABLE = "eval.eval_pred_flat"
+
+
+def views_of(spark: SparkSession, folder: str) -> Views:
+    """The views of a folder of input tables, or of a store that earlier jobs have filled."""
+    store = Store(spark, folder)
+    is_store = not folders.exists(spark, input_path(folder, "studies_raw")) and store.table(RAW_TABLE).exists()
+    return StoreViews(store) if is_store else Views(spark, folder)
 
 
-@dataclass(frozen=True)
 class Views:
-    spark: SparkSession
-    data_dir: str
+    """Studies, facts and labels as the input tables give them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     def input(self, name: str) -> DataFrame:
+        """An input table."""
         return read_input(self.spark, self.data_dir, name)
 
     def to_parse(self, name: str) -> DataFrame:
+        """An input table, in enough partitions for its text to be parsed on all cores."""
         return read_for_parsing(self.spark, self.data_dir, name)
 
     def studies(self, *fields: str) -> DataFrame:
@@ -39,7 +57,7 @@ class Views:
         return split_strict(self.texts(*fields))
 
     def calls(self, run: str = PRODUCTION_RUN) -> DataFrame:
-        """The log rows of one run."""
+        """The calls of one run, failed ones too, each with its study's key."""
         return replies.of_runs(self.input("model_replies"), run)
 
     def facts(self, run: str = PRODUCTION_RUN) -> DataFrame:
@@ -58,3 +76,33 @@ class Views:
     def labels(self) -> DataFrame:
         """The typed rows of the accepted label sheets."""
         return labels.typed_labels(self.to_parse("hand_labels").drop("title", "note"))
+
+
+class StoreViews(Views):
+    """The same views of a store, whose own raw table, facts and labels take the place of the inputs."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self.store = store
+
+    def input(self, name: str) -> DataFrame:
+        if name == "studies_raw":
+            return self.store.table(RAW_TABLE).read()
+        # In a store, every load has been applied and none is waiting.
+        return no_rows(self.spark, name) if name == "batch_lines" else super().input(name)
+
+    def to_parse(self, name: str) -> DataFrame:
+        return self.input(name)
+
+    def calls(self, run: str = PRODUCTION_RUN) -> DataFrame:
+        tables = {PRODUCTION_RUN: FACTS_TABLE, REFINED_EVAL_RUN: PREDICTIONS_TABLE}
+        if run not in tables:
+            raise ValueError(f"a store has only the runs {' and '.join(tables)}, not {run}")
+        none_yet = replies.first_answers(no_rows(self.spark, "model_replies"))
+        return self.store.table(tables[run]).read_or_empty(like=none_yet)
+
+    def facts(self, run: str = PRODUCTION_RUN) -> DataFrame:
+        return self.calls(run).selectExpr(KEY, f"NOT {has_failed()} AS valid", *FACTS.names)
+
+    def labels(self) -> DataFrame:
+        return self.store.table(LABELS_TABLE).read().selectExpr("*", "sheet_name AS labeler")

@@ -37,9 +37,7 @@ def write_label_template(sample: DataFrame, folder: str, spec: FactSpec = FACTS)
     write_sheets(sheet.repartition(1).sortWithinPartitions(KEY), folder)
 
 
-def read_sheets(
-    spark: SparkSession, path: str, columns: Sequence[str], width: int = 32
-) -> DataFrame:
+def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: int = 32) -> DataFrame:
     """``sheet_name``, ``row_no`` and the text of the named columns, from the CSV files at ``path``.
 
     Every file is read by its own header, so people may reorder columns or add theirs; a file
@@ -47,31 +45,7 @@ def read_sheets(
     file and its position in it, unless the file has ``sheet_name`` and ``row_no`` columns, as an
     export of many sheets does. Empty cells are null.
     """
-    positional = ", ".join(f"c{place} string" for place in range(width))
-    records = (
-        spark.read.schema(positional)
-        .options(**_DIALECT, multiLine="true")
-        .csv(path)
-        .selectExpr(
-            "array(*) AS cells",
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "monotonically_increasing_id() AS place",
-        )
-    )
     wanted = ["sheet_name", "row_no", *columns]
-    header = f"transform(cells, name -> btrim(name, {literal(_AROUND_NAMES)}))"
-    places = f"transform({literal(wanted)}, wanted -> int(array_position({header}, wanted)) - 1)"
-    # Lines are cut at LF, so that a CR within a cell survives. CRLF line ends leave one on the last column.
-    before_crlf = "array_position(transform(cells, name -> endswith(name, '\\r')), true) - 1"
-    layout = struct(places=places, before_crlf=before_crlf)
-    # A multi-line CSV file is read by one task anyway, so these windows gather nothing larger.
-    in_file = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    laid_out = (
-        records.selectExpr("*", f"row_number() {in_file} - 1L AS row_no")
-        .selectExpr("*", f"first(if(row_no = 0, {layout}, NULL)) {in_file} AS layout")
-        .where("row_no > 0")
-    )
 
     def cell(name: str, otherwise: str) -> str:
         column = f"layout.places[{wanted.index(name)}]"
@@ -81,8 +55,34 @@ def read_sheets(
     def missing(name: str) -> str:
         return f"raise_error(file_name || {literal(f' has no column {name}')})"
 
-    return laid_out.selectExpr(
+    return _below_headers(_read_records(spark, path, width), wanted).selectExpr(
         f"coalesce({cell('sheet_name', 'file_name')}, '') AS sheet_name",
         f"bigint({cell('row_no', 'string(row_no)')}) AS row_no",
         *(f"{cell(name, missing(name))} AS {identifier(name)}" for name in columns),
     )
+
+
+def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every record, headers too, as an array of ``cells``. Spark would apply one file's header to all."""
+    positional = ", ".join(f"c{place} string" for place in range(width))
+    records = spark.read.schema(positional).options(**_DIALECT, multiLine="true").csv(path)
+    return records.selectExpr(
+        "array(*) AS cells", "_metadata.file_path", "_metadata.file_name", "monotonically_increasing_id() AS place"
+    )
+
+
+def _below_headers(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The records after each file's first, with their ``row_no`` and the ``layout`` that the first gives."""
+    header = f"transform(cells, name -> btrim(name, {literal(_AROUND_NAMES)}))"
+    layout = struct(
+        places=f"transform({literal(wanted)}, wanted -> int(array_position({header}, wanted)) - 1)",
+        # Lines are cut at LF, so that a CR within a cell survives. CRLF line ends leave one on the last column.
+        before_crlf="array_position(transform(cells, name -> endswith(name, '\\r')), true) - 1",
+    )
+    # A multi-line CSV file is read by one task anyway, so these windows gather nothing larger.
+    in_file = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    return (
+        records.selectExpr("*", f"row_number() {in_file} - 1L AS row_no")
+        .selectExpr("*", f"first(if(row_no = 0, {layout}, NULL)) {in_file} AS layout")
+        .where("row_no > 0")
+    )

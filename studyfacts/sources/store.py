@@ -32,36 +32,29 @@ class _Write(NamedTuple):
     version: str
     mode: str
     tag: str
+    key: str
     upserted_rows: str = "0"
 
 
 class Table:
     """A folder of published writes.
 
-    ``key`` names the never-null columns on which ``upsert`` matches rows. An upsert stores only
-    the rows it is given, so its cost follows the change and not the table; after
-    ``compact_after`` appends and upserts the table is rewritten in one piece.
+    An upsert stores only the rows it is given, so its cost follows the change and not the table. After
+    ``compact_after`` appends and upserts, the table is rewritten in one piece.
 
     A write that carries a ``tag`` happens once: repeating it, as a stream does with its last
     increment after a restart, changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 48
-    ):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 48):
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self.compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag was published."""
-        return any(write.tag == tag for write in self._writes())
-
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned DataFrame."""
         writes = self._writes()
@@ -76,7 +69,7 @@ class Table:
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought."""
-        return self._scan([w for w in self._writes() if w.tag == tag]).drop("table_version")
+        return self._scan([write for write in self._writes() if write.tag == tag]).drop("table_version")
 
     def latest_folder(self) -> str:
         """The folder of the last published write."""
@@ -90,20 +83,26 @@ class Table:
         """Add ``df`` to the table, which is created if absent, and return the table."""
         return self._write(df, APPEND, tag, audit)
 
-    def upsert(self, df: DataFrame, tag: str = "", audit: Audit | None = None) -> DataFrame:
-        """Add ``df`` in place of all stored rows that share a key with it, and return the table."""
-        if not self.key:
-            raise ValueError(f"an upsert into {self.path} needs the table's key")
-        return self._write(df, UPSERT, tag, audit)
+    def upsert(self, df: DataFrame, key: Sequence[str], tag: str = "", audit: Audit | None = None) -> DataFrame:
+        """Add ``df`` in place of all stored rows that share its never-null ``key``, and return the table."""
+        joined = "+".join(key)
+        if not joined or any(write.key not in ("", joined) for write in self._writes()):
+            raise ValueError(f"all upserts into {self.path} need the same key")
+        return self._write(df, UPSERT, tag, audit, joined)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a later replacement made obsolete. They may go once no running job reads them."""
+        writes = self._writes()
+        return [self._folder(write) for write in writes[: -len(_since_replace(writes))]] if writes else []
 
-    def _write(self, df: DataFrame, mode: str, tag: str, audit: Audit | None) -> DataFrame:
+    def _write(self, df: DataFrame, mode: str, tag: str, audit: Audit | None, key: str = "") -> DataFrame:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"tag {tag!r} must consist of letters, digits, '_' and '-'")
         writes = self._writes()
         if tag and any(write.tag == tag for write in writes):
             return self._rows(writes)
 
-        write = _Write(f"{len(writes):010d}-{uuid.uuid4().hex}", mode if writes else REPLACE, tag)
+        write = _Write(f"{len(writes):010d}-{uuid.uuid4().hex}", mode if writes else REPLACE, tag, key)
         df.write.parquet(self._folder(write))
         self._schemas[write.version] = df.schema
         if write.mode == UPSERT:
@@ -136,11 +135,10 @@ class Table:
         rows = self._scan(live)
         columns = [name for name in rows.columns if name != "table_version"]
         if upserts := [write for write in live if write.mode == UPSERT]:
-            if not self.key:
-                raise ValueError(f"{self.path} holds upserts, so reading it needs its key")
-            newest = self._scan(upserts).groupBy(*self.key).agg(*exprs("max(table_version) newest"))
+            key = upserts[0].key.split("+")
+            newest = self._scan(upserts).groupBy(*key).agg(*exprs("max(table_version) AS newest"))
             newest = newest.hint(join_strategy(sum(int(write.upserted_rows) for write in upserts)))
-            rows = rows.join(newest, self.key, "left").where("newest IS NULL OR table_version >= newest")
+            rows = rows.join(newest, key, "left").where("newest IS NULL OR table_version >= newest")
         return rows.selectExpr(*columns)
 
 
@@ -160,9 +158,9 @@ class Store:
         self.is_one_off = not root
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """The table ``layer.table``. Its folders come into being with its first write."""
-        return Table(self.spark, self.path(name), key)
+        return Table(self.spark, self.path(name))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"

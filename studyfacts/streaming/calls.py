@@ -10,7 +10,7 @@ from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators import replies, scoring
 from studyfacts.operators.replies import SERIES
 from studyfacts.operators.rows import pending_rows
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN
 from studyfacts.scratch import checkpoint
 from studyfacts.sources.store import Store, Table
@@ -79,7 +79,7 @@ def stream_repeat_call_bursts(
     Lone calls are stored too, since a late row may turn one into a burst or join two bursts.
     """
     store = Store(spark, store_dir)
-    bursts = store.table("monitor.call_bursts", SERIES)
+    bursts = store.table("monitor.call_bursts")
 
     def moments(log: DataFrame) -> DataFrame:
         return log.selectExpr("call_id", "called_at", *SERIES, "bigint(reply IS NULL) AS failed")
@@ -90,7 +90,7 @@ def stream_repeat_call_bursts(
         )
         touched = calls.selectExpr(*SERIES).distinct()
         earlier = bursts.read_or_empty(like=spans).join(touched, SERIES, "left_semi")
-        bursts.upsert(replies.merge_bursts(spans.unionByName(earlier), gap_minutes), tag)
+        bursts.upsert(replies.merge_bursts(spans.unionByName(earlier), gap_minutes), SERIES, tag)
 
     _consume_calls(store, "call_bursts", data_dir, moments, extend)
     return bursts.read().where("calls >= 2")
@@ -102,7 +102,7 @@ def stream_weekly_accuracy(spark: SparkSession, data_dir: str, store_dir: str |
     weekly = store.table("monitor.weekly_accuracy")
     # Equal label rows and equal answers are counted before they meet, so a hot study yields few pairs.
     labels = checkpoint(
-        Views(spark, data_dir).labels().groupBy(KEY, *FACTS.names).agg(*exprs("count(*) AS label_rows"))
+        views_of(spark, data_dir).labels().groupBy(KEY, *FACTS.names).agg(*exprs("count(*) AS label_rows"))
     )
 
     def answers(log: DataFrame) -> DataFrame:

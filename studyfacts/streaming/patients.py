@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.plans.matching import recruiting_index
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.sources.store import Store
@@ -16,7 +16,7 @@ def stream_patient_matches(spark: SparkSession, data_dir: str, store_dir: str |
     """Tell each patient how many recruiting studies of their condition they fit, and the largest."""
     store = Store(spark, store_dir)
     answers = store.table("core.patient_answers")
-    index = recruiting_index(Views(spark, data_dir))
+    index = recruiting_index(views_of(spark, data_dir))
     offers = checkpoint(index.offers(1))
 
     def answer(patients: DataFrame, tag: str) -> None:

@@ -11,9 +11,8 @@ from studyfacts.operators.documents import study_fields, study_summary
 from studyfacts.operators.extraction import extract
 from studyfacts.operators.rows import latest_per_key, pending_rows
 from studyfacts.operators.sections import split_strict
-from studyfacts.plans.views import Views
+from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY
-from studyfacts.sources.inputs import read_input
 from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
 
@@ -24,10 +23,10 @@ def stream_latest_studies(spark: SparkSession, data_dir: str, store_dir: str | N
     A malformed line goes to ``quarantine.batch_lines`` and holds up nothing.
     """
     store = Store(spark, store_dir)
-    current, quarantine = store.table("raw.studies_current", [KEY]), store.table("quarantine.batch_lines")
+    current, quarantine = store.table("raw.studies_current"), store.table("quarantine.batch_lines")
     columns = [KEY, "payload", "source_batch", "ingested_at", f"{struct(*loads.RECENCY)} AS recency"]
     if not current.exists():
-        raw = read_input(spark, data_dir, "studies_raw").selectExpr(
+        raw = views_of(spark, data_dir).input("studies_raw").selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS load_at", "string(NULL) AS file_name", "bigint(NULL) AS line_no"
         )
         current.replace(raw.selectExpr(*columns))
@@ -38,7 +37,7 @@ def stream_latest_studies(spark: SparkSession, data_dir: str, store_dir: str | N
         newest = latest_per_key(loads.records(lines), [KEY], loads.RECENCY)
         offered = newest.selectExpr("*", "load_at AS ingested_at").selectExpr(*columns)
         compared = offered.join(current.read().selectExpr(KEY, "recency AS stored"), KEY, "left")
-        current.upsert(compared.where("stored IS NULL OR recency > stored").drop("stored"), tag)
+        current.upsert(compared.where("stored IS NULL OR recency > stored").drop("stored"), [KEY], tag)
 
     consume(store, "latest_studies", data_dir, "batch_lines", merge)
     return study_summary(current.read(), KEY, "source_batch", "ingested_at")
@@ -50,9 +49,10 @@ def stream_extract_new_criteria(
     """Extract each arriving text that its study hasn't had before, here or in the raw table, once."""
     store, version = Store(spark, store_dir), [KEY, "criteria_md5"]
     fingerprint = "md5(criteria_text) AS criteria_md5"
-    raw_texts = Views(spark, data_dir).texts().selectExpr("*", fingerprint)
-    known = store.table("core.known_texts").replace(raw_texts.selectExpr(*version))
-    facts = store.table("core.facts_by_text")
+    raw_texts, facts = store.table("core.known_texts"), store.table("core.facts_by_text")
+    if not raw_texts.exists():
+        raw_texts.replace(views_of(spark, data_dir).texts().selectExpr(KEY, fingerprint))
+    known = raw_texts.read()
 
     def extract_new(lines: DataFrame, tag: str) -> None:
         texts = study_fields(loads.records(lines).selectExpr(KEY, "payload"), "criteria_text")

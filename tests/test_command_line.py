@@ -1,10 +1,13 @@
 """Running jobs by name."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from studyfacts import __main__ as command_line
 from studyfacts.plans.matching import match_studies
-from tests.support import tuples
+from tests.support import document, text, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -25,3 +28,30 @@ def test_the_result_is_shown_otherwise(awkward_dir, capsys):
 
 def test_help_describes_the_jobs():
     assert "stream_call_health" in command_line.build_parser().format_help()
+
+
+def test_step_by_step_from_saved_pages_to_accuracy_and_matches(spark, tmp_path, store_dir):
+    def run(job, source=store_dir, stores=True):
+        output = str(tmp_path / job)
+        command_line.main([job, str(source), "--output", output, *(["--store-dir", store_dir] if stores else [])])
+        return spark.read.parquet(output)
+
+    floors = {"A": 30, "B": 35}
+    studies = [document(key, title=key, criteria_text=text(f"BMI >= {floor}")) for key, floor in floors.items()]
+    (tmp_path / "pages/20250101T000000Z").mkdir(parents=True)
+    (tmp_path / "pages/20250101T000000Z/page_1.json").write_text(json.dumps({"studies": studies}))
+    run("load_page_folder", tmp_path / "pages")
+    assert tuples(run("load_audit", stores=False).select("total_rows")) == [(0,), (2,)]
+    assert tuples(run("estimate_tokens", stores=False).select("scope", "studies")) == [("all", 2), ("pending", 2)]
+
+    run("export_label_template")
+    (template,) = Path(store_dir).rglob("*.csv")
+    (tmp_path / "filled").mkdir()
+    (tmp_path / "filled/mine.csv").write_text(template.read_text().replace("," * 7, ",30,," + ",FALSE" * 4))
+    run("load_label_folder", tmp_path / "filled")
+    run("predict_eval_sample")
+    assert tuples(run("label_disagreements", stores=False)) == [("mine.csv", 2, "min_bmi", "B", "30", "35")]
+
+    run("extract_facts")
+    assert tuples(run("match_studies", stores=False)) == [("A", "A", 30.0, None)]
+    assert tuples(run("reconcile_counts", stores=False)) == [(2, 2, 2, 0, 0, 2, 0)]

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from studyfacts.functions import sql
-from studyfacts.operators import rows, sampling
+from studyfacts.operators import chunks, rows, sampling
 from studyfacts.operators.rows import from_values
 from tests.support import plan_text, tuples
 
@@ -25,12 +25,12 @@ def test_running_totals_carry_across_chunks(skewed, keys):
     expected = [
         (k, n, v, sum(v2 for k2, n2, v2 in values if n2 < n and (k2 == k or not keys))) for k, n, v in values
     ]
-    assert tuples(rows.with_total_before(df, "before", "v", ["n"], keys)) == sorted(expected, key=repr)
+    assert tuples(chunks.with_total_before(df, "before", "v", ["n"], keys)) == sorted(expected, key=repr)
 
 
 def test_chunks_split_a_hot_key(skewed):
     _, df = skewed
-    sizes = Counter(chunk for *_, chunk in tuples(rows.in_chunks(df, ["k", "n"])))
+    sizes = Counter(chunk for *_, chunk in tuples(chunks.in_chunks(df, ["k", "n"])))
     assert max(sizes.values()) < 600 / 4
 
 
@@ -48,7 +48,7 @@ def test_first_and_latest_per_key(skewed):
 
 
 def test_key_ranges(skewed):
-    assert rows.key_ranges(skewed[1], 250, key="n") == [(0, 249), (250, 499), (500, 599)]
+    assert chunks.key_ranges(skewed[1], 250, key="n") == [(0, 249), (250, 499), (500, 599)]
 
 
 def test_upsert_replaces_inserts_and_keeps(spark):

@@ -13,7 +13,7 @@ from tests.support import tuples
 
 @pytest.fixture
 def table(spark, store_dir):
-    return Table(spark, store_dir, key=["k"])
+    return Table(spark, store_dir)
 
 
 @pytest.fixture
@@ -23,10 +23,10 @@ def of(spark):
 
 def test_appends_and_upserts_apply_in_order(spark, table, of):
     table.append(of(("a", 1), ("b", 1), ("b", 2)))
-    table.upsert(of(("b", 3), ("c", 3), ("c", 4)))
+    table.upsert(of(("b", 3), ("c", 3), ("c", 4)), ["k"])
     table.append(of(("d", 5)))
-    table.upsert(of(("d", 6)))
-    reopened = Table(spark, table.path, key=["k"])
+    table.upsert(of(("d", 6)), ["k"])
+    reopened = Table(spark, table.path)
     assert tuples(reopened.read()) == [("a", 1), ("b", 3), ("c", 3), ("c", 4), ("d", 6)]
 
 
@@ -46,17 +46,19 @@ def test_a_failed_or_vetoed_write_leaves_no_trace(spark, table, of):
         raise ValueError(str(tuples(would_be)))
 
     with pytest.raises(ValueError, match=r"\[\('a', 2\)\]"):
-        table.upsert(of(("a", 2)), audit=veto)
+        table.upsert(of(("a", 2)), ["k"], audit=veto)
     assert tuples(table.append(of(("c", 3)))) == [("a", 1), ("c", 3)]
 
 
 def test_a_tagged_write_happens_once_even_after_compaction(spark, store_dir, of):
-    table = Table(spark, store_dir, key=["k"], compact_after=2)
+    table = Table(spark, store_dir, compact_after=2)
     for number in [0, 1, 1, 2, 3, 0]:
         table.append(of(("a", number)), tag=f"step-{number}")
     assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2), ("a", 3)]
     assert tuples(table.read_tagged("step-1")) == [("a", 1)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    (live,) = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert len(superseded) == 4 and live not in superseded
 
 
 def test_misuse_is_refused(spark, table, of):
@@ -64,8 +66,9 @@ def test_misuse_is_refused(spark, table, of):
         table.read()
     with pytest.raises(ValueError):
         table.append(of(), tag="a.b")
+    table.upsert(of(), ["k"])
     with pytest.raises(ValueError):
-        Table(spark, table.path).upsert(of())
+        table.upsert(of(), ["v"])
 
 
 def test_a_store_without_a_root_is_new_and_in_the_shared_folder(spark):
