@@ -51,7 +51,7 @@ def labeler_agreement(
     lower = numbers.selectExpr("*", f"explode(array({bin_of_value}, {bin_of_value} + 1)) AS bin")
     upper = numbers.selectExpr(*group, f"{bin_of_value} AS bin", "value AS above", "count AS others")
     close = (
-        lower.join(upper, [*group, "bin"])
+        lower.join(upper.hint("merge"), [*group, "bin"])
         .where(f"above > value AND above - value < {literal(float(tolerance))}")
         .selectExpr(*group, "0L AS pairs", "count * others AS agreed")
     )

@@ -9,7 +9,9 @@ other side. The work grows with patients plus studies, however many share a cond
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, Row
 
@@ -28,7 +30,10 @@ BARRED_BY = {
     "is_pregnant": "excludes_pregnancy",
 }
 
+# The order in which studies are offered, and a struct that sorts the same way (~n falls as n rises).
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
+_OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
+_BEST_OF_ALL = ("sum(candidates) AS candidates", "min(best) AS best")
 
 
 def _bits(flags: Iterable[str]) -> str:
@@ -71,47 +76,27 @@ class StudyIndex:
 
     def count_studies(self, patients: DataFrame) -> DataFrame:
         """Per patient: the ``studies`` that fit, and the ``recruiting_studies`` among them."""
-        totals = exprs("sum(studies) AS studies", "sum(recruiting_studies) AS recruiting_studies")
-        rules = (
-            self._per_condition(self._studies)
-            .groupBy(*self._rule)
-            .agg(*exprs("count(*) AS studies", "count_if(recruiting) AS recruiting_studies"))
-        )
-        per_box = self._rule_boxes(rules).groupBy(*self._box).agg(*totals)
-        placed = self._in_cells(patients)
-        per_cell = self._probe(placed, per_box).groupBy(*self._cell).agg(*totals)
-        answered = join_summary(placed, per_cell, self._cell)
+        totals = ("sum(studies) AS studies", "sum(recruiting_studies) AS recruiting_studies")
+        counted = self._studies.selectExpr("*", "1 AS studies", "int(recruiting) AS recruiting_studies")
+        answered = self._gather(patients, self._per_box(counted, *totals), *totals)
         return answered.selectExpr("patient_id", "studies", "recruiting_studies").fillna(0)
 
-    def offers(self, k: int) -> DataFrame:
-        """Per box: its number of ``candidates``, and the ``k`` largest of them as ``best``."""
-        entry = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
-        studies = self._per_condition(self._studies)
-        leading = top_per_key(studies, self._rule, _RANKING, k).drop("place")
-        best = top_per_key(self._rule_boxes(leading), self._box, _RANKING, k)
-        counted = self._rule_boxes(studies.groupBy(*self._rule).count())
+    def shortlists(self, patients: DataFrame, k: int) -> DataFrame:
+        """Per patient and ``place``: the ``k`` studies with the greatest enrollment among those that fit."""
+        per_rule = top_per_key(self._per_condition(self._studies), self._rule, _RANKING, k).drop("place")
+        per_box = top_per_key(self._rule_boxes(per_rule), self._box, _RANKING, k)
+        # A cell's list holds at most k offers from each of its few boxes.
+        best = f"slice(sort_array(collect_list({_OFFER})), 1, {k:d}) AS best"
         return (
-            best.selectExpr(*self._box, f"{entry} AS entry")
-            .unionByName(counted.selectExpr(*self._box, "count"), allowMissingColumns=True)
-            .groupBy(*self._box)
-            .agg(*exprs("sum(count) AS candidates", "collect_list(entry) AS best"))
+            self._gather(patients, per_box, best)
+            .selectExpr("patient_id", "posexplode(best) AS (before, offer)")
+            .selectExpr("patient_id", "before + 1 AS place", f"offer.{KEY}", "offer.enrollment")
         )
 
-    def shortlist(self, patients: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-        """Per patient: ``asked_at``, the number of ``candidates``, and the ``k`` largest as ``best``."""
-        placed = self._in_cells(patients)
-        per_cell = (
-            self._probe(placed, offers)
-            .groupBy(*self._cell)
-            .agg(
-                *exprs(
-                    "sum(candidates) AS candidates",
-                    f"slice(sort_array(flatten(collect_list(best))), 1, {k:d}) AS best",
-                )
-            )
-        )
-        return join_summary(placed, per_cell, self._cell).selectExpr(
-            "patient_id", "asked_at", "coalesce(candidates, 0) AS candidates", "best"
+    def best_matches(self, patients: DataFrame) -> DataFrame:
+        """Per patient: the number of ``candidates`` that fit, and the largest. Cheap to call again."""
+        return self._gather(patients, self._best_per_box, *_BEST_OF_ALL).selectExpr(
+            "patient_id", "asked_at", "coalesce(candidates, 0) AS candidates", f"best.{KEY} AS best_{KEY}"
         )
 
     def count_patients(self, patients: DataFrame, waived: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -132,15 +117,14 @@ class StudyIndex:
 
         stages = sql.rows(sql.struct(stage=literal(name), **loosened(tests)) for name, tests in waived.items())
         studies = self._per_condition(self._studies)
-        rules = studies.selectExpr(*self._rule).distinct()
+        rules = studies.selectExpr(*self._rule).distinct().selectExpr(f"{sql.struct(*self._rule)} AS rule", stages)
         per_box = (
             self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
             .groupBy(*self._box)
             .agg(*exprs("sum(count) AS patients"))
         )
         per_rule = (
-            self._rule_boxes(rules.selectExpr(f"{sql.struct(*self._rule)} AS rule", stages))
-            .join(per_box, self._box)
+            self._join_boxes(self._rule_boxes(rules), per_box)
             .groupBy("rule")
             .agg(*exprs(*(f"sum(if(stage = '{name}', patients, 0)) AS {name}" for name in waived)))
             .selectExpr("rule.*", *waived)
@@ -156,15 +140,16 @@ class StudyIndex:
         profile = ["conditions" if name == "condition" else name for name in self._rule]
         contenders = self._studies.groupBy(*profile).agg(*exprs(f"min({KEY}) AS {KEY}"))
         contenders = contenders.selectExpr("*", f"{sql.struct(*profile)} AS study")
-        offered = checkpoint(
-            self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, "study", *self._box)
-        )
+        offered = checkpoint(self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, "study", *self._box))
         cells = self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
-        waiting = checkpoint(cells.join(offered.selectExpr(*self._box).distinct(), self._box))
-        strategy = join_strategy(waiting.count())
+        waiting = checkpoint(self._join_boxes(cells, offered.selectExpr(*self._box).distinct()))
+        picks = list(islice(self._greedy_picks(offered, waiting), size))
+        columns = f"round_no int, {KEY} string, new_patients bigint, covered_patients bigint"
+        return from_values(patients.sparkSession, picks, columns)
 
-        picks, covered = [], 0
-        for round_no in range(1, size + 1):
+    def _greedy_picks(self, offered: DataFrame, waiting: DataFrame) -> Iterator[tuple]:
+        strategy, covered = join_strategy(waiting.count()), 0
+        for round_no in count(1):
             per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
             best = (
                 join_summary(offered, per_box.hint(strategy), self._box, "inner")
@@ -174,12 +159,10 @@ class StudyIndex:
                 .first()
             )
             if best is None:
-                break
+                return
             covered += best.gain
-            picks.append((round_no, best[KEY], best.gain, covered))
+            yield round_no, best[KEY], best.gain, covered
             waiting = waiting.where(f"NOT {self._fits(best.study)}")
-        columns = f"round_no int, {KEY} string, new_patients bigint, covered_patients bigint"
-        return from_values(patients.sparkSession, picks, columns)
 
     def _per_condition(self, studies: DataFrame) -> DataFrame:
         if not self._condition:
@@ -214,8 +197,25 @@ class StudyIndex:
             .selectExpr("*", f"explode({self._age.path('age_slot')}) AS age_node")
         )
 
-    def _probe(self, placed: DataFrame, per_box: DataFrame) -> DataFrame:
-        return self._cell_boxes(placed.selectExpr(*self._cell).distinct()).join(per_box, self._box)
+    def _join_boxes(self, boxes: DataFrame, per_box: DataFrame) -> DataFrame:
+        """Join by shuffle. Spark sizes ``boxes`` as they were before exploding, and might broadcast them."""
+        return boxes.join(per_box.hint("merge"), self._box)
+
+    def _per_box(self, studies: DataFrame, *totals: str) -> DataFrame:
+        """Combine the studies of each rule, and then the rules of each box, by the same aggregates."""
+        rules = self._per_condition(studies).groupBy(*self._rule).agg(*exprs(*totals))
+        return self._rule_boxes(rules).groupBy(*self._box).agg(*exprs(*totals))
+
+    @cached_property
+    def _best_per_box(self) -> DataFrame:
+        offers = self._studies.selectExpr("*", "1 AS candidates", f"{_OFFER} AS best")
+        return checkpoint(self._per_box(offers, *_BEST_OF_ALL))
+
+    def _gather(self, patients: DataFrame, per_box: DataFrame, *totals: str) -> DataFrame:
+        """Each patient with the aggregates over the rows of their boxes, computed once per cell."""
+        placed = self._in_cells(patients)
+        found = self._join_boxes(self._cell_boxes(placed.selectExpr(*self._cell).distinct()), per_box)
+        return join_summary(placed, found.groupBy(*self._cell).agg(*exprs(*totals)), self._cell)
 
     def _fits(self, study: Row) -> str:
         """The condition under which a cell fits this one study."""

@@ -92,7 +92,7 @@ def with_group_minimum(
     salted = df.selectExpr("*", f"pmod(xxhash64({spread_by}), {8 * shuffle_partitions(df)}) AS salt")
     partial = salted.groupBy(*keys, "salt").agg(*exprs(f"min({value}) AS {name}"))
     whole = f"min({name}) OVER (PARTITION BY {', '.join(keys)}) AS {name}"
-    return salted.join(partial.selectExpr(*keys, "salt", whole), [*keys, "salt"]).drop("salt")
+    return salted.join(partial.selectExpr(*keys, "salt", whole).hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def share_of_total(counts: DataFrame, column: str, digits: int = 2) -> DataFrame:

@@ -81,11 +81,7 @@ def match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Give each patient the largest recruiting studies of their condition that they fit."""
     views = views_of(spark, data_dir)
-    index = recruiting_index(views)
-    shortlists = index.shortlist(views.input("patients"), index.offers(size), size)
-    return shortlists.selectExpr("patient_id", "posexplode(best) AS (before, study)").selectExpr(
-        "patient_id", "before + 1 AS place", f"study.{KEY}", "study.enrollment"
-    )
+    return recruiting_index(views).shortlists(views.input("patients"), size)
 
 
 def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

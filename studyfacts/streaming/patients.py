@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.plans.matching import recruiting_index
 from studyfacts.plans.views import views_of
-from studyfacts.preset import KEY
-from studyfacts.scratch import checkpoint
 from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
 
@@ -17,11 +15,9 @@ def stream_patient_matches(spark: SparkSession, data_dir: str, store_dir: str |
     store = Store(spark, store_dir)
     answers = store.table("core.patient_answers")
     index = recruiting_index(views_of(spark, data_dir))
-    offers = checkpoint(index.offers(1))
 
     def answer(patients: DataFrame, tag: str) -> None:
-        found = index.shortlist(patients, offers, 1)
-        answers.append(found.selectExpr("* EXCEPT (best)", f"get(best, 0).{KEY} AS best_{KEY}"), tag)
+        answers.append(index.best_matches(patients), tag)
 
     consume(store, "patient_matches", data_dir, "patients", answer)
     return answers.read()

@@ -24,7 +24,7 @@ def save(path: Path, *records, **options) -> None:
         csv.writer(file).writerows(records)
 
 
-CELLS = st.text(st.sampled_from([*' ,"\\\r\n\t#\'a', "é", "😀", "\u00a0", "\u2028", "\ufeff"]), min_size=1, max_size=6)
+CELLS = st.text(st.sampled_from([*' ,"\\\r\n\t#\'a', "\0", "😀", "\u00a0", "\u2028", "\ufeff"]), min_size=1, max_size=6)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True)
