@@ -1,8 +1,8 @@
 """Model clients, and the loop in which a Spark task calls them.
 
-A client has one method, ``complete(request)``, which returns the answer as JSON text. If it raises,
-that study's call has failed and the job goes on. ``PermissionError`` is the exception: it ends the
-job, because rejected credentials would otherwise be stored as a failed call for every study.
+A client has one method, ``complete(request)``, which returns the answer as JSON text. If it raises or
+returns None, that study's call has failed and the job goes on. ``PermissionError`` is the exception: it ends
+the job, because rejected credentials would otherwise be stored as a failed call for every study.
 
 This module travels to the executors with each task, so it imports nothing else of the package.
 """
@@ -70,7 +70,7 @@ def answer_batches(
         except Exception as error:
             if type(error) not in errors_seen:
                 errors_seen.add(type(error))
-                logging.getLogger(__name__).info("a call to %s failed: %r", model.name, error)
+                logging.getLogger(__name__).warning("a call to %s failed: %r", model.name, error)
             return None
         return answer.encode(errors="replace").decode() if isinstance(answer, str) else None
 
@@ -80,9 +80,7 @@ def answer_batches(
             if client is None:
                 client = model.connect()
             answers = list(each(ask, batch["criteria_block"].to_pylist()))
-            yield batch.drop_columns("criteria_block").append_column(
-                "answer", pa.array(answers, pa.string())
-            )
+            yield batch.drop_columns("criteria_block").append_column("answer", pa.array(answers, pa.string()))
 
 
 class KeywordClient:
@@ -101,11 +99,11 @@ class KeywordClient:
     }
     FAILS_ON = b"see protocol appendix"
 
-    def complete(self, request: Request) -> str:
+    def complete(self, request: Request) -> str | None:
         # Lower-casing bytes touches ASCII letters only.
         text = request.criteria_block.encode().lower()
         if self.FAILS_ON in text:
-            raise LookupError("the criteria refer to a document that wasn't given")
+            return None
         found = {name: pattern.search(text) for name, pattern in self.NUMBER_AFTER.items()}
         numbers = {name: float(match[1]) if match else None for name, match in found.items()}
         flags = {name: phrase in text for name, phrase in self.FLAG_PHRASES.items()}

@@ -9,52 +9,35 @@ from studyfacts import kernels
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import TOLERANCE, percent
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import from_values, join_summary, summarise_fields
-from studyfacts.operators.scoring import is_correct
+from studyfacts.operators.rows import from_values, join_summary, stack, summarise_fields
+from studyfacts.operators.scoring import is_correct, tally_values
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.spec import FactSpec
 
 _VOTER = ["kind", "voter"]
 
+# The rows among which pairs are counted: a whole study, with sign 1, or one labeller's part of it, with sign -1.
+_SCOPE = [KEY, "sign", "whose"]
 
-def labeler_agreement(
-    labels: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE
-) -> DataFrame:
+
+def labeler_agreement(labels: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE) -> DataFrame:
     """Per fact: the pairs of one study's label rows by different people, and how many agree.
 
     Pairs are counted from tallies and never listed: all pairs within a study, less those within one
     labeller's rows of it. A null number means "not stated" and counts; a null flag doesn't.
     """
-    values = sql.rows(sql.struct(field=literal(name), value=f"double({name})") for name in spec.names)
-    scopes = sql.rows([sql.struct(sign="1", whose="''"), sql.struct(sign="-1", whose="labeler")])
-    group = [KEY, "field", "sign", "whose"]
-    is_number = f"array_contains({literal(spec.numbers)}, field)"
     signed = labels.where(f"{KEY} IS NOT NULL AND labeler IS NOT NULL")
     shared = signed.groupBy(KEY).agg(*exprs("min(labeler) < max(labeler) AS by_several")).where("by_several")
-    tallies = checkpoint(
-        join_summary(signed, shared, [KEY], "left_semi")
-        .selectExpr(KEY, "labeler", values)
-        .where(f"value IS NOT NULL OR {is_number}")
-        .selectExpr("*", scopes)
-        .groupBy(*group, "value")
-        .count()
-    )
-    equal = tallies.groupBy(*group).agg(
-        *exprs(
-            "sum(count) * (sum(count) - 1) DIV 2 AS pairs", "sum(count * (count - 1) DIV 2) AS agreed"
-        )
-    )
-    # Unequal values that still agree lie in the same bin or in neighbouring ones.
-    bin_of_value = f"rint(try_divide(value, {literal(2.0 * tolerance)}))"
-    numbers = tallies.where(is_number)
-    lower = numbers.selectExpr("*", f"explode(array({bin_of_value}, {bin_of_value} + 1)) AS bin")
-    upper = numbers.selectExpr(*group, f"{bin_of_value} AS bin", "value AS above", "count AS others")
-    close = (
-        lower.join(upper.hint("merge"), [*group, "bin"])
-        .where(f"above > value AND above - value < {literal(float(tolerance))}")
-        .selectExpr(*group, "0L AS pairs", "count * others AS agreed")
+    scopes = sql.rows([sql.struct(sign="1", whose="''"), sql.struct(sign="-1", whose="labeler")])
+    tallies = tally_values(join_summary(signed, shared, [KEY], "left_semi").selectExpr("*", scopes), _SCOPE, spec)
+    is_number = f"array_contains({literal(spec.numbers)}, field)"
+    tallies = checkpoint(tallies.where(f"value IS NOT NULL OR {is_number}"))
+
+    equal = tallies.groupBy(*_SCOPE, "field").agg(
+        *exprs("sum(count) * (sum(count) - 1) DIV 2 AS pairs", "sum(count * (count - 1) DIV 2) AS agreed")
     )
+    close = _near_misses(tallies.where(is_number), tolerance)
     totals = {
         name: {
             count: f"coalesce(sum(sign * {count}) FILTER (WHERE field = '{name}'), 0)"
@@ -62,11 +45,23 @@ def labeler_agreement(
         }
         for name in spec.names
     }
-    return summarise_fields(equal.unionByName(close), totals).selectExpr(
+    return summarise_fields(stack(equal, close), totals).selectExpr(
         "*", f"{percent('agreed', 'pairs')} AS agreement_pct"
     )
 
 
+def _near_misses(tallies: DataFrame, tolerance: float) -> DataFrame:
+    """The pairs that ``agreed`` on unequal values. Those lie in the same bin, or in neighbouring ones."""
+    group, own_bin = [*_SCOPE, "field"], f"rint(try_divide(value, {literal(2.0 * tolerance)}))"
+    lower = tallies.selectExpr("*", f"explode(array({own_bin}, {own_bin} + 1)) AS bin")
+    upper = tallies.selectExpr(*group, f"{own_bin} AS bin", "value AS above", "count AS others")
+    return (
+        lower.join(upper.hint("merge"), [*group, "bin"])
+        .where(f"above > value AND above - value < {literal(float(tolerance))}")
+        .selectExpr(*group, "count * others AS agreed")
+    )
+
+
 def voter_reliability(
     votes: DataFrame,
     spec: FactSpec = FACTS,

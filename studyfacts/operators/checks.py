@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs
+from studyfacts.operators.rows import stack
 from studyfacts.operators.sections import split_invariant
 from studyfacts.preset import KEY
 
@@ -27,7 +26,7 @@ def rows_per_key(**tables: DataFrame) -> DataFrame:
     """One row per key of any of the tables, with its number of rows in each, under the table's name."""
     tagged = (df.selectExpr(KEY, f"{place} AS source") for place, df in enumerate(tables.values()))
     counts = (f"count_if(source = {place}) AS {name}" for place, name in enumerate(tables))
-    return reduce(DataFrame.unionByName, tagged).groupBy(KEY).agg(*exprs(*counts))
+    return stack(*tagged).groupBy(KEY).agg(*exprs(*counts))
 
 
 def require_unique_keys(table: DataFrame) -> None:
@@ -46,17 +45,14 @@ def require_complete_facts(facts: DataFrame, still_due: DataFrame) -> None:
     _require_zeros(counts, "facts and criteria don't add up")
 
 
-def reconcile_counts(
-    studies: DataFrame, extracted: DataFrame, labels: DataFrame, predicted: DataFrame
-) -> DataFrame:
+def reconcile_counts(studies: DataFrame, extracted: DataFrame, labels: DataFrame, predicted: DataFrame) -> DataFrame:
     """One row that sets studies against extracted keys, and label rows against predicted keys."""
-    marks = [
+    marked = stack(
         studies.selectExpr(KEY, "true AS study", "criteria_text IS NOT NULL AS criteria"),
         extracted.selectExpr(KEY, "true AS extracted"),
         labels.selectExpr(KEY, "true AS label"),
         predicted.selectExpr(KEY, "true AS predicted"),
-    ]
-    marked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marks)
+    )
     per_key = marked.groupBy(KEY).agg(
         *exprs(*(f"count_if({mark}) AS {mark}" for mark in marked.columns if mark != KEY))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs
-from studyfacts.operators.rows import shuffle_partitions
+from studyfacts.operators.rows import shuffle_partitions, stack
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def with_total_before(
         .selectExpr(*part, f"{sum_before('total', keys, ['chunk'])} AS shift")
     )
     # Each shift enters its chunk as an extra first row, which spares a join.
-    amounts = chunks.selectExpr("*", f"{value} AS amount").unionByName(shifts, allowMissingColumns=True)
+    amounts = stack(chunks.selectExpr("*", f"{value} AS amount"), shifts)
     total = sum_before("coalesce(shift, amount)", part, ["shift IS NULL", *order])
     return by_chunk(amounts).selectExpr("*", f"{total} AS {name}").where("shift IS NULL").select(*df.columns, name)
 

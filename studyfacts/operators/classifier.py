@@ -55,9 +55,7 @@ def fit(
     return examples.sparkSession.createDataFrame(pa.table(model, columns)).coalesce(1)
 
 
-def _telling_terms(
-    examples: DataFrame, targets: Sequence[str], k: int, penalty: float
-) -> dict[str, list[str]]:
+def _telling_terms(examples: DataFrame, targets: Sequence[str], k: int, penalty: float) -> dict[str, list[str]]:
     """Per target, the ``k`` terms that alone would explain most of its variance."""
     counters = ", ".join(f"seen_{name} bigint, positive_{name} bigint" for name in targets)
     with_term = sql.array(

@@ -41,7 +41,7 @@ def _bits(flags: Iterable[str]) -> str:
 
 
 class StudyIndex:
-    """The entry rules of studies with valid facts, as ``matching.eligibility`` gives them.
+    """The entry rules of studies that have valid facts, a status, an enrollment, a sex and ages in years.
 
     A patient fits a study by BMI, age, sex and history; with ``by_condition``, their main condition
     must also be one of the study's. An unknown BMI or age fails any bound, and an unknown flag counts

@@ -8,6 +8,7 @@ from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains, digest, find_all, name_key
 from studyfacts.operators.rows import computed_once, top_per_key
+from studyfacts.operators.scoring import tally_values
 from studyfacts.preset import FACTS, KEY, RESTRICTIONS
 from studyfacts.spec import FactSpec
 
@@ -152,14 +153,10 @@ def shared_text_conflicts(facts: DataFrame, studies: DataFrame, spec: FactSpec =
     text is right, so at least that many are wrong.
     """
     digests = studies.where("criteria_text IS NOT NULL").selectExpr(KEY, f"{digest('criteria_text')} AS digest")
-    each_fact = sql.rows(sql.struct(field=literal(name), value=f"double({name})") for name in spec.names)
     shared = (
-        facts.join(digests, KEY)
-        .selectExpr("digest", each_fact)
-        .groupBy("digest", "field", "value")
-        .agg(*exprs("count(*) AS alike"))
+        tally_values(facts.join(digests, KEY), ["digest"], spec)
         .groupBy("digest", "field")
-        .agg(*exprs("sum(alike) AS studies", "sum(alike) - max(alike) AS outvoted"))
+        .agg(*exprs("sum(count) AS studies", "sum(count) - max(count) AS outvoted"))
         .where("studies > 1")
     )
     return shared.groupBy("field").agg(

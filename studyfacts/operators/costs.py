@@ -61,9 +61,7 @@ def _text_lengths(studies: DataFrame) -> DataFrame:
 def spend_report(log: DataFrame, studies: DataFrame) -> DataFrame:
     """Per run: billed and estimated tokens, and the calls made after a study had a valid answer."""
     moment = "struct(called_at, call_id)"
-    calls = with_group_minimum(
-        checkpoint(call_usage(log)), SERIES, "answered", f"if(valid, {moment}, NULL)", "call_id"
-    )
+    calls = with_group_minimum(checkpoint(call_usage(log)), SERIES, "answered", f"if(valid, {moment}, NULL)", "call_id")
     needless = f"{moment} > answered"
     per_study = calls.groupBy(*SERIES).agg(
         *exprs(

@@ -54,9 +54,7 @@ def study_summary(df: DataFrame, *keep: str) -> DataFrame:
 def explode_keys(df: DataFrame, path: str, column: str = "payload") -> DataFrame:
     """One row per member of the object at ``path``, with its name in ``key``."""
     members = flatten_payload(df, [Field("members", path, "map<string, string>")], column)
-    return members.selectExpr(
-        "* EXCEPT (members)", "explode(array_distinct(map_keys(members))) AS key"
-    )
+    return members.selectExpr("* EXCEPT (members)", "explode(array_distinct(map_keys(members))) AS key")
 
 
 def explode_values(df: DataFrame, path: str, column: str = "payload") -> DataFrame:

@@ -54,9 +54,7 @@ def try_extract(prompts: DataFrame, model: Model, spec: FactSpec = FACTS) -> Dat
     passed_on = [field for field in prompts.schema if field.name != "criteria_block"]
     if model.tasks:
         prompts = prompts.repartition(model.tasks)
-    ask = partial(
-        clients.answer_batches, model=model, instruction=spec.instruction, schema=spec.json_schema()
-    )
+    ask = partial(clients.answer_batches, model=model, instruction=spec.instruction, schema=spec.json_schema())
     return prompts.mapInArrow(ask, StructType(passed_on).add("answer", "string"))
 
 
@@ -76,9 +74,7 @@ def flatten_facts(predictions: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     return typed.withColumn("answer", *exprs("if(valid, answer, NULL)")).drop("parsed", "valid")
 
 
-def extract(
-    criteria: DataFrame, model: Model, spec: FactSpec = FACTS, keep: Sequence[str] = (KEY,)
-) -> DataFrame:
+def extract(criteria: DataFrame, model: Model, spec: FactSpec = FACTS, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """The ``keep`` columns, facts, ``extraction_path`` and ``extracted_at`` of each row of criteria."""
     prompts = build_prompt(criteria, spec).selectExpr(*keep, "extraction_path", "criteria_block")
     return flatten_facts(try_extract(prompts, model, spec), spec).selectExpr(
@@ -93,17 +89,13 @@ def has_failed(spec: FactSpec = FACTS) -> str:
 
 def with_block_digest(criteria: DataFrame) -> DataFrame:
     """Each study's key, ``criteria_block`` and a ``digest`` that is equal for equal blocks only."""
-    return build_prompt(criteria).selectExpr(
-        KEY, "criteria_block", f"{digest('criteria_block')} AS digest"
-    )
+    return build_prompt(criteria).selectExpr(KEY, "criteria_block", f"{digest('criteria_block')} AS digest")
 
 
 def share_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each study the answer to its ``digest``, the smallest key with it, and how many have it."""
     studies = checkpoint(blocks.selectExpr(KEY, "digest"))
-    groups = studies.groupBy("digest").agg(
-        *exprs(f"min({KEY}) AS asked_as", "count(*) AS sharing_studies")
-    )
+    groups = studies.groupBy("digest").agg(*exprs(f"min({KEY}) AS asked_as", "count(*) AS sharing_studies"))
     return join_summary(studies, groups.join(answers, "digest"), ["digest"]).drop("digest")
 
 

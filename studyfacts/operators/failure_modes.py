@@ -48,9 +48,10 @@ def with_review_text(
 
     def paired_words(fact: Fact) -> str:
         name, words = fact.name, f"about_{fact.name}"
-        is_stated = f"exists({words}, word -> word < 'a' AND double(word) = {name})"
+        is_stated = f"exists({words}, word -> word RLIKE '^[0-9]' AND double(word) = {name})"
         verdict = f"if({name} IS NULL, 'none', string({is_stated if fact.is_number else name}))"
         heading = f"if(size({words}) = 0, 'silent', 'raised')"
+        # Gives " min_bmi_none_raised min_bmi_none_bmi min_bmi_none_percentile ...".
         return f"concat_ws(' {name}_' || {verdict} || '_', '', '', {heading}, {words})"
 
     every_cue = sorted({cue for name in spec.names for cue in cues[name]})
@@ -80,23 +81,7 @@ def misleading_wordings(
             *(f"{error_kind(fact)} AS {fact.name}" for fact in spec.facts),
         )
     )
-    rates = sql.array(
-        sql.struct(field=literal(name), errors=f"count({name})", rate=f"avg(int({name} IS NOT NULL))")
-        for name in spec.names
-    )
-    when_right = "if(error_rate = 1, 0, (1 - error_rate) * ln((1 - error_rate) / (1 - usual_rate)))"
-    evidence = f"studies * (error_rate * ln(error_rate / usual_rate) + {when_right})"
-    suspects = (
-        studies.selectExpr("*", "explode(wordings) AS wording")
-        .groupBy("wording")
-        .agg(*exprs("count(*) AS studies", f"{rates} AS here"))
-        .withColumn("overall", studies.selectExpr(rates).scalar())
-        .selectExpr("wording", "studies", "inline(arrays_zip(here, overall))")
-        .where(f"here.errors >= {min_errors:d} AND here.rate > overall.rate")
-        .selectExpr("here.field", "wording", "studies", "here.rate error_rate", "overall.rate usual_rate")
-        .selectExpr("*", f"if(error_rate > usual_rate, {evidence}, 0) AS evidence")
-        .where(f"evidence >= {literal(float(min_evidence))}")
-    )
+    suspects = _suspect_wordings(studies, spec, min_evidence, min_errors)
     each_fact = sql.rows(sql.struct(field=literal(name), kind=name) for name in spec.names)
     blamed = first_per_key(
         studies.selectExpr(KEY, "wordings", each_fact)
@@ -116,3 +101,24 @@ def misleading_wordings(
             f"min({KEY}) AS example_{KEY}",
         )
     )
+
+
+def _suspect_wordings(studies: DataFrame, spec: FactSpec, min_evidence: float, min_errors: int) -> DataFrame:
+    """Per ``field`` and ``wording``: its ``studies``, their ``error_rate``, and the ``evidence`` that it's high."""
+    rates = sql.array(
+        sql.struct(field=literal(name), errors=f"count({name})", rate=f"avg(int({name} IS NOT NULL))")
+        for name in spec.names
+    )
+    when_right = "if(error_rate = 1, 0, (1 - error_rate) * ln((1 - error_rate) / (1 - usual_rate)))"
+    evidence = f"studies * (error_rate * ln(error_rate / usual_rate) + {when_right})"
+    return (
+        studies.selectExpr("*", "explode(wordings) AS wording")
+        .groupBy("wording")
+        .agg(*exprs("count(*) AS studies", f"{rates} AS here"))
+        .withColumn("overall", studies.selectExpr(rates).scalar())
+        .selectExpr("wording", "studies", "inline(arrays_zip(here, overall))")
+        .where(f"here.errors >= {min_errors:d} AND here.rate > overall.rate")
+        .selectExpr("here.field", "wording", "studies", "here.rate AS error_rate", "overall.rate AS usual_rate")
+        .selectExpr("*", f"if(error_rate > usual_rate, {evidence}, 0) AS evidence")
+        .where(f"evidence >= {literal(float(min_evidence))}")
+    )

@@ -45,9 +45,7 @@ def invalid_labels(sheets: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
         **{name: f"if({cells.is_bad_number(name)}, 'error', NULL)" for name in spec.numbers},
         **{name: f"if({cells.flag(name)} IS NULL, 'warning', NULL)" for name in spec.flags},
     }
-    each_cell = sql.rows(
-        sql.struct(field=literal(name), cell=name, severity=severity[name]) for name in spec.names
-    )
+    each_cell = sql.rows(sql.struct(field=literal(name), cell=name, severity=severity[name]) for name in spec.names)
     return (
         sheets.selectExpr(*LABEL_ROW, KEY, each_cell)
         .where("severity IS NOT NULL")

@@ -13,7 +13,7 @@ from studyfacts.functions.json_text import is_json, non_empty_string, parse_as
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import digest
 from studyfacts.operators.documents import study_fields
-from studyfacts.operators.rows import computed_once, latest_per_key
+from studyfacts.operators.rows import computed_once, latest_per_key, stack
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.sources.batches import BATCH_GLOB
@@ -54,9 +54,13 @@ def records(lines: DataFrame, payload: bool = True) -> DataFrame:
 
 def without_aborted_loads(lines: DataFrame) -> DataFrame:
     """The lines of those loads that have no malformed line."""
-    aborted = parse_lines(lines, payload=False).where("malformed").selectExpr("collect_set(load_at)")
-    marked = lines.withColumn("aborted", aborted.scalar())
-    return marked.where("NOT array_contains(aborted, load_at)").drop("aborted")
+    return _in_sound_loads(lines, parsed=parse_lines(lines, payload=False))
+
+
+def _in_sound_loads(df: DataFrame, parsed: DataFrame) -> DataFrame:
+    # Loads are few and each is a hot key, so the aborted ones are looked up in a list and not joined.
+    aborted = parsed.where("malformed").selectExpr("collect_set(load_at)").scalar()
+    return df.withColumn("aborted", aborted).where("NOT array_contains(aborted, load_at)").drop("aborted")
 
 
 def winning_records(lines: DataFrame) -> DataFrame:
@@ -73,22 +77,11 @@ def upsert_report(target: DataFrame, lines: DataFrame) -> DataFrame:
         "load_at", "file_name", "line_no", "malformed", f"if({IS_RECORD}, {KEY}, NULL) AS {KEY}"
     )
     landed = checkpoint(landed.distinct())
-    aborted = landed.where("malformed").selectExpr("collect_set(load_at)")
-    offered = landed.withColumn("aborted", aborted.scalar()).where(
-        f"{KEY} IS NOT NULL AND NOT array_contains(aborted, load_at)"
-    )
-    # The stored keys act as a load that sorts before all others and inserts the whole table.
-    sightings = (
-        offered.selectExpr(KEY, "load_at")
-        .distinct()
-        .unionByName(target.selectExpr(KEY), allowMissingColumns=True)
-        .selectExpr("load_at", f"row_number() OVER (PARTITION BY {KEY} ORDER BY load_at) = 1 AS is_new")
-    )
-    evidence = (
-        lines.selectExpr("load_at")
-        .unionByName(batch_files(lines).selectExpr("load_at", "true AS in_batch"), True)
-        .unionByName(landed.selectExpr("load_at", "malformed"), True)
-        .unionByName(sightings, True)
+    evidence = stack(
+        lines.selectExpr("load_at"),
+        batch_files(lines).selectExpr("load_at", "true AS in_batch"),
+        landed.selectExpr("load_at", "malformed"),
+        _key_arrivals(target, _in_sound_loads(landed, parsed=landed)),
     )
     loads = evidence.groupBy("load_at").agg(
         *exprs(
@@ -110,6 +103,16 @@ def upsert_report(target: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _key_arrivals(target: DataFrame, offered: DataFrame) -> DataFrame:
+    """One row per load and key, which ``is_new`` if no earlier load had it.
+
+    The stored keys act as a load with a null time, which sorts first and inserts the whole table.
+    """
+    keys = offered.where(f"{KEY} IS NOT NULL").selectExpr(KEY, "load_at").distinct()
+    is_new = f"row_number() OVER (PARTITION BY {KEY} ORDER BY load_at) = 1 AS is_new"
+    return stack(keys, target.selectExpr(KEY)).selectExpr("load_at", is_new)
+
+
 def load_audit(df: DataFrame, loaded_at: str) -> DataFrame:
     """One row: size, distinct keys and batches, first and last load, and whether keys repeat."""
     return df.selectExpr(
@@ -143,7 +146,7 @@ def version_history(raw: DataFrame, lines: DataFrame) -> DataFrame:
 
     Texts are compared by SHA-256, so they aren't shuffled. A study's window holds one row per batch.
     """
-    sightings = records(lines).unionByName(raw.drop("ingested_at"), allowMissingColumns=True)
+    sightings = stack(records(lines), raw.drop("ingested_at"))
     states = study_fields(sightings, "overall_status", "enrollment", "criteria_text").selectExpr(
         KEY,
         *RECENCY,

@@ -91,14 +91,18 @@ def acceptance_curve(facts: DataFrame, bmis: Sequence[float]) -> DataFrame:
     )
 
 
-def eligibility(trials: DataFrame, facts: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
-    """Add to each trial its age limits in years, its ``fact_state`` and its facts, if any."""
-    limits = trials.selectExpr(
-        "* EXCEPT (criteria_text, min_age_raw, max_age_raw)",
+def with_ages_in_years(trials: DataFrame) -> DataFrame:
+    """Replace the age limits as the registry words them by ``min_age_years`` and ``max_age_years``."""
+    return trials.selectExpr(
+        "* EXCEPT (min_age_raw, max_age_raw)",
         f"{age_in_years('min_age_raw')} AS min_age_years",
         f"{age_in_years('max_age_raw')} AS max_age_years",
-        "criteria_text IS NOT NULL AS has_criteria",
     )
+
+
+def eligibility(trials: DataFrame, facts: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
+    """Add to each trial its age limits in years, its ``fact_state`` and its facts, if any."""
+    limits = with_ages_in_years(trials).selectExpr("*", "criteria_text IS NOT NULL AS has_criteria")
     return limits.join(facts.selectExpr(KEY, "valid", *spec.names), KEY, "left").selectExpr(
         "* EXCEPT (has_criteria, valid)",
         """CASE

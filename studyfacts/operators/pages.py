@@ -46,18 +46,14 @@ def list_elements(pages: DataFrame, key_path: str = KEY_PATH) -> DataFrame:
         .where("last IS NULL OR page_no <= last")
         .selectExpr(*_PAGE, f"posexplode(keys) AS (position, {KEY})")
     )
-    firsts = first_per_key(
-        elements.where(f"{KEY} IS NOT NULL"), ["source_batch", KEY], ["page_no", "position"]
-    )
+    firsts = first_per_key(elements.where(f"{KEY} IS NOT NULL"), ["source_batch", KEY], ["page_no", "position"])
     return elements.join(firsts.selectExpr(*_ELEMENT, "true AS first"), _ELEMENT, "left").selectExpr(
         *_ELEMENT, KEY, "first IS NOT NULL AS is_new"
     )
 
 
 def _with_written_before(elements: DataFrame) -> DataFrame:
-    return with_total_before(
-        elements, "written_before", "int(is_new)", ["page_no", "position"], ["source_batch"]
-    )
+    return with_total_before(elements, "written_before", "int(is_new)", ["page_no", "position"], ["source_batch"])
 
 
 def cap_records(elements: DataFrame, cap: int) -> DataFrame:

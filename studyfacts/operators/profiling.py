@@ -11,13 +11,8 @@ from studyfacts.functions.numbers import percent, rounded_quotient
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains
 from studyfacts.operators.costs import CHARS_PER_TOKEN
-from studyfacts.operators.documents import (
-    explode_keys,
-    explode_values,
-    flatten_payload,
-    study_fields,
-)
-from studyfacts.operators.rows import summarise_fields, top
+from studyfacts.operators.documents import explode_keys, explode_values, flatten_payload, study_fields
+from studyfacts.operators.rows import summarise_fields, top_per_key
 from studyfacts.operators.sections import split_strict
 from studyfacts.preset import HEADERS, KEY, MODULES_PATH
 from studyfacts.spec import Field, Headers
@@ -95,14 +90,17 @@ def approx_length_quantiles(
 
 
 def length_extremes(df: DataFrame, text: str, k: int = 3, key: str = KEY) -> DataFrame:
-    """The ``k`` longest and the ``k`` shortest non-null texts; ties go to the smaller key."""
-    lengths = _lengths(df, text)
+    """The ``k`` longest and the ``k`` shortest non-null texts; ties go to the smaller key.
 
-    def side(name: str, order: str) -> DataFrame:
-        extremes = top(lengths, [order, key], k)
-        return extremes.selectExpr(f"'{name}' AS side", "place", key, "chars", text)
+    The winners are found by length alone, and only their texts are then read again.
+    """
+    sides = _lengths(df, text).selectExpr("*", "explode(array('longest', 'shortest')) AS side")
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        return top_per_key(candidates, ["side"], ["if(side = 'longest', -chars, chars)", key], k)
 
-    return side("longest", "-chars").unionByName(side("shortest", "chars"))
+    winners = [row[key] for row in ranked(sides).selectExpr(key).collect()]
+    return ranked(sides.where(sides[key].isin(winners))).selectExpr("side", "place", key, "chars", text)
 
 
 def pattern_profile(df: DataFrame, text: str, headers: Headers = HEADERS) -> DataFrame:

@@ -72,9 +72,7 @@ class Axis:
             first="if(high_slot = 0, low_slot, greatest(low_slot, 1))",
             last=f"if(high_slot = 0, {self._leaves - 1}, high_slot)",
         )
-        return located.selectExpr(
-            f"* EXCEPT ({self.low}, {self.high}, low_slot, high_slot)", f"{span} AS {name}"
-        )
+        return located.selectExpr(f"* EXCEPT ({self.low}, {self.high}, low_slot, high_slot)", f"{span} AS {name}")
 
     def path(self, slot: str) -> str:
         """The array of the nodes above ``slot``. The root is node 1, and n has the children 2n, 2n + 1."""

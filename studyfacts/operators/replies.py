@@ -34,10 +34,9 @@ def parse_replies(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
 
 def first_answers(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """The facts of each series, from its earliest call even if that failed. No other is parsed."""
+    # With the key first, the sort mostly decides on its leading bytes; run names nearly always tie.
     earliest = first_per_key(log, [KEY, "run_name"], CALL_ORDER)
-    return parse_replies(earliest, spec).selectExpr(
-        *SERIES, "call_id", "called_at", "valid", *spec.names
-    )
+    return parse_replies(earliest, spec).selectExpr(*SERIES, "call_id", "called_at", "valid", *spec.names)
 
 
 def call_usage(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
@@ -48,9 +47,7 @@ def call_usage(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
 
     return (
         parse_replies(log, spec)
-        .selectExpr(
-            *SERIES, *CALL_ORDER, "valid", billed("prompt_tokens"), billed("completion_tokens")
-        )
+        .selectExpr(*SERIES, *CALL_ORDER, "valid", billed("prompt_tokens"), billed("completion_tokens"))
         .distinct()
     )
 
@@ -82,63 +79,49 @@ def violations(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
 
 
 def answer_drift(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
-    """Per run and fact: how often consecutive valid answers of a series differ.
+    """Per run and fact: how often consecutive valid answers of a series differ."""
+    calls = parse_replies(log, spec).where("valid").selectExpr(*SERIES, *CALL_ORDER, *spec.names).distinct()
+    measures = {
+        name: {
+            "studies": "count(*)",
+            "unstable_studies": f"count_if({name} > 0)",
+            "comparisons": "sum(comparisons)",
+            "flips": f"sum({name})",
+        }
+        for name in spec.names
+    }
+    return summarise_fields(_flips_per_series(calls, spec).where("comparisons > 0"), measures, by=["run_name"])
 
-    A long series is cut into chunks. Each counts its own flips and reports its first and last
-    answer, from which the flips across the cuts follow.
-    """
-    calls = (
-        parse_replies(log, spec)
-        .where("valid")
-        .selectExpr(*SERIES, *CALL_ORDER, *spec.names)
-        .distinct()
-        .selectExpr(*SERIES, *CALL_ORDER, f"{sql.struct(*spec.names)} AS answer")
-    )
-    series, order = ", ".join(SERIES), ", ".join(CALL_ORDER)
 
-    def flips(name: str) -> str:
-        return f"count_if(previous IS NOT NULL AND NOT previous.{name} <=> answer.{name})"
+def _flips_per_series(calls: DataFrame, spec: FactSpec) -> DataFrame:
+    """Each series with its ``comparisons``, and under each fact's name how many of them differ.
 
+    A long series is cut into chunks. Each counts its own flips and reports its first and last answer, from
+    which the flips across the cuts follow.
+    """
+    series, order = ", ".join(SERIES), ", ".join(CALL_ORDER)
+    flips = {name: f"count_if(previous IS NOT NULL AND NOT previous.{name} <=> answer.{name})" for name in spec.names}
     chunks = (
         by_chunk(in_chunks(calls, [KEY, "run_name", *CALL_ORDER]))
-        .selectExpr(
-            "*", f"lag(answer) OVER (PARTITION BY {series}, chunk ORDER BY {order}) AS previous"
-        )
+        .selectExpr(*SERIES, *CALL_ORDER, "chunk", f"{sql.struct(*spec.names)} AS answer")
+        .selectExpr("*", f"lag(answer) OVER (PARTITION BY {series}, chunk ORDER BY {order}) AS previous")
         .groupBy(*SERIES, "chunk")
         .agg(
             *exprs(
                 "count(*) AS calls",
                 f"min_by(answer, struct({order})) AS first_answer",
                 f"max_by(answer, struct({order})) AS last_answer",
-                *(f"{flips(name)} AS {name}" for name in spec.names),
+                *(f"{count} AS {name}" for name, count in flips.items()),
             )
         )
     )
-    repeated = (
-        chunks.selectExpr(
-            "*",
-            "first_answer AS answer",
-            f"lag(last_answer) OVER (PARTITION BY {series} ORDER BY chunk) AS previous",
-        )
+    before_cut = f"lag(last_answer) OVER (PARTITION BY {series} ORDER BY chunk)"
+    totals = (f"sum({name}) + {count} AS {name}" for name, count in flips.items())
+    return (
+        chunks.selectExpr("*", "first_answer AS answer", f"{before_cut} AS previous")
         .groupBy(*SERIES)
-        .agg(
-            *exprs(
-                "sum(calls) - 1 AS comparisons",
-                *(f"sum({name}) + {flips(name)} AS {name}" for name in spec.names),
-            )
-        )
-        .where("comparisons > 0")
+        .agg(*exprs("sum(calls) - 1 AS comparisons", *totals))
     )
-    measures = {
-        name: {
-            "studies": "count(*)",
-            "unstable_studies": f"count_if({name} > 0)",
-            "comparisons": "sum(comparisons)",
-            "flips": f"sum({name})",
-        }
-        for name in spec.names
-    }
-    return summarise_fields(repeated, measures, by=["run_name"])
 
 
 def merge_bursts(spans: DataFrame, gap_minutes: int) -> DataFrame:

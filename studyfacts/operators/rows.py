@@ -1,8 +1,9 @@
-"""Building blocks for keyed and ordered rows that stay balanced when one key is very common."""
+"""Building blocks for keyed rows that stay balanced when one key is very common."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def computed_once(df: DataFrame, **columns: str) -> DataFrame:
     return df.selectExpr("*", sql.rows([sql.struct(**columns)]))
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, by column name, with nulls where a frame lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``place`` from 1.
 
@@ -81,9 +87,7 @@ def join_summary(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: st
     return df.join(per_key.coalesce(shuffle_partitions(df)), list(keys), how)
 
 
-def with_group_minimum(
-    df: DataFrame, keys: Sequence[str], name: str, value: str, spread_by: str
-) -> DataFrame:
+def with_group_minimum(df: DataFrame, keys: Sequence[str], name: str, value: str, spread_by: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group, without gathering the group in one task.
 
     Groups are salted by ``spread_by``, and only one partial minimum per salt meets the others.
@@ -100,9 +104,7 @@ def share_of_total(counts: DataFrame, column: str, digits: int = 2) -> DataFrame
     return counts.selectExpr("*", f"{percent(column, f'sum({column}) OVER ()', digits)} AS pct")
 
 
-def summarise_fields(
-    df: DataFrame, measures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
-) -> DataFrame:
+def summarise_fields(df: DataFrame, measures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``field``, from the named aggregates of each field in ``measures``.
 
     All fields are aggregated side by side in one pass and turned into rows afterwards. Without

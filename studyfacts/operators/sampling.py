@@ -32,6 +32,4 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], n: int, key: str = K
     frame = checkpoint(df).selectExpr("*", f"{struct(*strata)} AS stratum")
     sizes = frame.groupBy("stratum").agg(*exprs("count(*) AS size"))
     chosen = top_per_key(frame, ["stratum"], [f"md5({key})", key], n)
-    return chosen.join(sizes, "stratum").selectExpr(
-        *df.columns, f"size / least(size, {n:d}) AS weight"
-    )
+    return chosen.join(sizes, "stratum").selectExpr(*df.columns, f"size / least(size, {n:d}) AS weight")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import TOLERANCE, percent, plain_decimal, values_match
-from studyfacts.functions.sql import literal
+from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains
 from studyfacts.operators.labels import LABEL_ROW
 from studyfacts.operators.rows import summarise_fields
@@ -33,9 +33,7 @@ def is_correct(fact: Fact, tolerance: float = TOLERANCE, prefix: str = "predicte
     return values_match(fact.name, f"{prefix}_{fact.name}", tolerance if fact.is_number else 0.0)
 
 
-def compare_fields(
-    pairs: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE
-) -> DataFrame:
+def compare_fields(pairs: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE) -> DataFrame:
     """Each pair once per fact, with its name in ``field`` and whether it is ``correct``."""
     verdicts = (
         sql.struct(field=literal(fact.name), correct=is_correct(fact, tolerance))
@@ -50,23 +48,35 @@ def with_accuracy(counts: DataFrame, compared: str = "pairs") -> DataFrame:
 
 
 def field_accuracy(
-    pairs: DataFrame,
-    spec: FactSpec = FACTS,
-    tolerance: float = TOLERANCE,
-    by: Sequence[str] = (),
-    weight: str = "1",
+    pairs: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and fact: ``pairs``, ``correct`` and ``accuracy_pct``. A row stands for ``weight`` pairs."""
+    """Per group and fact: ``pairs``, ``correct`` and ``accuracy_pct``."""
     counts = {
-        fact.name: {
-            "pairs": f"coalesce(sum({weight}), 0)",
-            "correct": f"coalesce(sum({weight}) FILTER (WHERE {is_correct(fact, tolerance)}), 0)",
-        }
-        for fact in spec.facts
+        fact.name: {"pairs": "count(*)", "correct": f"count_if({is_correct(fact, tolerance)})"} for fact in spec.facts
     }
     return with_accuracy(summarise_fields(pairs, counts, by))
 
 
+def tally_values(df: DataFrame, by: Sequence[str], spec: FactSpec = FACTS) -> DataFrame:
+    """The ``count`` of each ``value`` of each fact, named in ``field``, per group. A flag is 0 or 1."""
+    each_fact = sql.rows(sql.struct(field=literal(name), value=f"double({name})") for name in spec.names)
+    return df.selectExpr(*by, each_fact).groupBy(*by, "field", "value").count()
+
+
+def score_tallies(labels: DataFrame, predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``pairs`` and ``correct`` per group and fact, from the ``tally_values`` of both sides by key.
+
+    For studies with many labels and many predictions: only their few distinct values meet, not their rows.
+    """
+    predicted = predictions.withColumnsRenamed({"value": "predicted", "count": "predictions"})
+    matches = values_match("value", "predicted", TOLERANCE)
+    return (
+        labels.join(predicted.hint("merge"), [KEY, "field"])
+        .groupBy(*by, "field")
+        .agg(*exprs("sum(count * predictions) AS pairs", f"sum(if({matches}, count * predictions, 0)) AS correct"))
+    )
+
+
 def overall_accuracy(pairs: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """One row for all facts together, where only exactly equal values count as correct."""
     correct = " + ".join(f"count_if({is_correct(fact, tolerance=0)})" for fact in spec.facts)
@@ -100,9 +110,7 @@ def disagreements(pairs: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     return differing.selectExpr(*LABEL_ROW, "field", KEY, as_text("labeled"), as_text("predicted"))
 
 
-def compare_runs(
-    labels: DataFrame, first: DataFrame, refined: DataFrame, spec: FactSpec = FACTS
-) -> DataFrame:
+def compare_runs(labels: DataFrame, first: DataFrame, refined: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Per fact, over the label rows that both runs predicted: answers repaired, broken and changed."""
     pairs = pair_labels(labels, first.selectExpr(KEY, *spec.names), spec, "first")
     pairs = pair_labels(pairs, refined.selectExpr(KEY, *spec.names), spec, "refined")

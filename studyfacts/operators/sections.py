@@ -24,9 +24,7 @@ ROUTING_FAULTS = (
 )
 
 
-def split_lenient(
-    df: DataFrame, headers: Headers = HEADERS, keep_missing: bool = False
-) -> DataFrame:
+def split_lenient(df: DataFrame, headers: Headers = HEADERS, keep_missing: bool = False) -> DataFrame:
     """Add ``criteria_chars``, whichever sections have a header, and the layout as ``split_method``.
 
     Rows without a text are dropped unless ``keep_missing`` is set.
@@ -53,9 +51,7 @@ def split_lenient(
     )
 
 
-def split_strict(
-    df: DataFrame, headers: Headers = HEADERS, keep_missing: bool = False
-) -> DataFrame:
+def split_strict(df: DataFrame, headers: Headers = HEADERS, keep_missing: bool = False) -> DataFrame:
     """Like ``split_lenient``, but trust only texts that have both headers in order.
 
     Any other layout is ``IRREGULAR``: it gets no sections and ``needs_llm_split``, so that the model

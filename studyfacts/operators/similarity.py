@@ -52,9 +52,7 @@ def nearest_examples(texts: DataFrame, k: int, orderings: int = 20) -> DataFrame
         .selectExpr(KEY, EXAMPLE, f"{shared} AS shared", "size(words) + size(example_words) AS listed")
         .selectExpr(KEY, EXAMPLE, "shared / (listed - shared) AS similarity")
     )
-    return top_per_key(compared, [KEY], ["similarity DESC", EXAMPLE], k).selectExpr(
-        KEY, "place", EXAMPLE, "similarity"
-    )
+    return top_per_key(compared, [KEY], ["similarity DESC", EXAMPLE], k).selectExpr(KEY, "place", EXAMPLE, "similarity")
 
 
 def _sorted_neighbours(sketches: DataFrame) -> DataFrame:

@@ -48,9 +48,7 @@ def split_text_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.text_loss(views_of(spark, data_dir).criteria())
 
 
-def split_spot_check(
-    spark: SparkSession, data_dir: str, size: int = 8, width: int = 90, seed: int = 0
-) -> DataFrame:
+def split_spot_check(spark: SparkSession, data_dir: str, size: int = 8, width: int = 90, seed: int = 0) -> DataFrame:
     """Show how the sections of a few random clean splits begin, to confirm the cuts by eye."""
     drawn = sampling.random_sample(sections.clean_rows(views_of(spark, data_dir).criteria()), size, seed)
     return drawn.selectExpr(

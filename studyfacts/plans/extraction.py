@@ -74,9 +74,7 @@ def configured_model(spark: SparkSession) -> Model | None:
     return clients.hosted_model(setting("url"), setting("name"), setting("keyVariable"), **limits)
 
 
-def extract_with_hosted_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def extract_with_hosted_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the facts as read by the hosted model that the session's settings name.
 
     Without such settings no language model is involved: wording rules answer instead, so that the job

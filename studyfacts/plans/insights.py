@@ -32,9 +32,7 @@ def eligibility_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.eligibility_by_topic(studies)
 
 
-def top_sponsors_by_matches(
-    spark: SparkSession, data_dir: str, bmi: float = 32.0, size: int = 10
-) -> DataFrame:
+def top_sponsors_by_matches(spark: SparkSession, data_dir: str, bmi: float = 32.0, size: int = 10) -> DataFrame:
     """Rank the sponsors of each class by their studies that accept this BMI without diabetes."""
     views = views_of(spark, data_dir)
     studies = views.studies("sponsor_class", "lead_sponsor", "enrollment").join(views.facts(), KEY, "left")

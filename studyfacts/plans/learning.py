@@ -32,9 +32,7 @@ def _texts(views: Views) -> DataFrame:
     return views.texts().selectExpr(KEY, HELD_OUT, "criteria_text AS text")
 
 
-def _train(
-    store: Store, name: str, examples: DataFrame, targets: Sequence[str], **settings
-) -> DataFrame:
+def _train(store: Store, name: str, examples: DataFrame, targets: Sequence[str], **settings) -> DataFrame:
     """Fit a model to the examples that aren't held out, save it, and return it as read back."""
     model = classifier.fit(examples.where("NOT held_out"), targets, **settings)
     return store.table(f"models.{name}").replace(model)
@@ -85,9 +83,7 @@ def learn_bmi_floor(spark: SparkSession, data_dir: str, store_dir: str | None =
     scores = sql.array(f"score_is_{name}" for name in classes)
     likeliest = f"element_at({literal(classes)}, int(array_position({scores}, array_max({scores}))))"
     predictions = checkpoint(
-        classifier.score(studies, model).selectExpr(
-            KEY, "held_out", "known_class", f"{likeliest} AS predicted_class"
-        )
+        classifier.score(studies, model).selectExpr(KEY, "held_out", "known_class", f"{likeliest} AS predicted_class")
     )
     _report(store, "bmi_floor", _accuracy(predictions, "known_class", "predicted_class = known_class"))
     return predictions

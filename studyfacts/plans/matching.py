@@ -20,9 +20,7 @@ SAVED_FILTERS = {
 }
 
 
-def filter_studies(
-    spark: SparkSession, data_dir: str, filters: Mapping[str, StudyFilter] = SAVED_FILTERS
-) -> DataFrame:
+def filter_studies(spark: SparkSession, data_dir: str, filters: Mapping[str, StudyFilter] = SAVED_FILTERS) -> DataFrame:
     """List the studies that pass each named filter on phase, status and type."""
     studies = views_of(spark, data_dir).studies("study_type", "overall_status", "phases")
     return matching.filter_studies(studies, filters)
@@ -44,9 +42,7 @@ def match_studies_inclusive(spark: SparkSession, data_dir: str, bmi: float = 32.
     matches = matching.match_studies(
         views.facts(), views.studies("title"), bmi, open_floor=True, allow_excludes_diabetes=True
     )
-    return matches.selectExpr(
-        KEY, "title", "min_bmi", "max_bmi", "min_bmi IS NULL AS open_floor", "excludes_diabetes"
-    )
+    return matches.selectExpr(KEY, "title", "min_bmi", "max_bmi", "min_bmi IS NULL AS open_floor", "excludes_diabetes")
 
 
 def bmi_acceptance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,25 +53,23 @@ def bmi_acceptance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligibility_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one row per study that joins the registry's age and sex limits to the extracted facts."""
-    limits = ["overall_status", "sex", "healthy_volunteers", "min_age_years", "max_age_years"]
-    studies = views_of(spark, data_dir).eligibility("healthy_volunteers")
-    table = studies.selectExpr(KEY, *limits, "fact_state", *FACTS.names)
+    views, shown = views_of(spark, data_dir), ["overall_status", "sex", "healthy_volunteers"]
+    trials = views.studies(*shown, "min_age_raw", "max_age_raw", "criteria_text")
+    table = matching.eligibility(trials, views.facts()).selectExpr(
+        KEY, *shown, "min_age_years", "max_age_years", "fact_state", *FACTS.names
+    )
     return Store(spark, store_dir).table("core.eligibility").replace(table)
 
 
 def recruiting_index(views: Views, by_condition: bool = True) -> StudyIndex:
     """The entry rules of the recruiting studies that have valid facts."""
-    studies = views.eligibility("enrollment", "conditions").where(
-        "fact_state = 'extracted' AND overall_status = 'RECRUITING'"
-    )
-    return StudyIndex(studies, by_condition)
+    return StudyIndex(views.entry_rules("conditions").where("overall_status = 'RECRUITING'"), by_condition)
 
 
 def match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies, and the recruiting ones, that each patient fits, whatever their condition."""
     views = views_of(spark, data_dir)
-    index = StudyIndex(views.eligibility("enrollment").where("fact_state = 'extracted'"))
-    return index.count_studies(views.input("patients"))
+    return StudyIndex(views.entry_rules()).count_studies(views.input("patients"))
 
 
 def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -68,10 +68,10 @@ class Views:
         """The studies that have valid production facts, with those facts."""
         return self.studies(*fields).join(self.facts().where("valid"), KEY)
 
-    def eligibility(self, *fields: str) -> DataFrame:
-        """Every study's status, sex and age limits, beside its production facts and their state."""
-        limits = ("overall_status", "sex", "min_age_raw", "max_age_raw", "criteria_text")
-        return matching.eligibility(self.studies(*limits, *fields), self.facts())
+    def entry_rules(self, *fields: str) -> DataFrame:
+        """The ``extracted`` studies with everything else that decides whom they accept."""
+        limits = ("overall_status", "enrollment", "sex", "min_age_raw", "max_age_raw")
+        return matching.with_ages_in_years(self.extracted(*limits, *fields))
 
     def labels(self) -> DataFrame:
         """The typed rows of the accepted label sheets."""

@@ -20,9 +20,7 @@ DEFAULTS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("studyfacts").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -13,6 +13,8 @@ from studyfacts.spec import FactSpec
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is NUL, which the parser would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -85,9 +85,7 @@ def stream_repeat_call_bursts(
         return log.selectExpr("call_id", "called_at", *SERIES, "bigint(reply IS NULL) AS failed")
 
     def extend(calls: DataFrame, tag: str) -> None:
-        spans = calls.selectExpr(
-            *SERIES, "called_at AS first_call", "called_at AS last_call", "1L AS calls", "failed"
-        )
+        spans = calls.selectExpr(*SERIES, "called_at AS first_call", "called_at AS last_call", "1L AS calls", "failed")
         touched = calls.selectExpr(*SERIES).distinct()
         earlier = bursts.read_or_empty(like=spans).join(touched, SERIES, "left_semi")
         bursts.upsert(replies.merge_bursts(spans.unionByName(earlier), gap_minutes), SERIES, tag)
@@ -100,10 +98,7 @@ def stream_weekly_accuracy(spark: SparkSession, data_dir: str, store_dir: str |
     """Score valid production replies against the hand labels by week, to notice when the model drifts."""
     store = Store(spark, store_dir)
     weekly = store.table("monitor.weekly_accuracy")
-    # Equal label rows and equal answers are counted before they meet, so a hot study yields few pairs.
-    labels = checkpoint(
-        views_of(spark, data_dir).labels().groupBy(KEY, *FACTS.names).agg(*exprs("count(*) AS label_rows"))
-    )
+    labels = checkpoint(scoring.tally_values(views_of(spark, data_dir).labels(), [KEY]))
 
     def answers(log: DataFrame) -> DataFrame:
         valid = replies.parse_replies(replies.of_runs(log, PRODUCTION_RUN)).where("valid")
@@ -111,11 +106,8 @@ def stream_weekly_accuracy(spark: SparkSession, data_dir: str, store_dir: str |
 
     def score(calls: DataFrame, tag: str) -> None:
         monday = "date_sub(to_date(called_at), weekday(called_at)) AS week_start"
-        answered = calls.groupBy(*exprs(monday, KEY, *FACTS.names)).agg(*exprs("count(*) AS calls"))
-        scores = scoring.field_accuracy(
-            scoring.pair_labels(labels, answered), by=["week_start"], weight="label_rows * calls"
-        )
-        _add_to(weekly, scores.drop("accuracy_pct"), ["week_start", "field"], tag)
+        predictions = scoring.tally_values(calls.selectExpr("*", monday), [KEY, "week_start"])
+        _add_to(weekly, scoring.score_tallies(labels, predictions, ["week_start"]), ["week_start", "field"], tag)
 
     _consume_calls(store, "weekly_accuracy", data_dir, answers, score)
     return scoring.with_accuracy(weekly.read())

@@ -20,9 +20,7 @@ Handler = Callable[[DataFrame, str], None]
 it has to pass that tag to each of its table writes."""
 
 
-def consume(
-    store: Store, name: str, data_dir: str, table: str, handle: Handler, increments: int = 3
-) -> None:
+def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler, increments: int = 3) -> None:
     """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, then return.
 
     A table that is a folder is followed as files are added to it, and a backlog is worked off in

@@ -12,7 +12,7 @@ from tests.support import AS_ON_A_CLUSTER, CallLog, write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

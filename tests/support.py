@@ -170,7 +170,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_as_restated(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = restated_table(name, data_dir)
-    assert duckdb.from_arrow(actual).description == duckdb.from_arrow(expected).description
+    typing = duckdb.connect()
+    assert typing.from_arrow(actual).description == typing.from_arrow(expected).description
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -37,7 +37,7 @@ def test_a_value_meets_a_range_in_one_node_exactly_if_it_lies_in_it(spark, as_on
 
 def test_counts_are_the_same_when_bounds_are_ranked_by_sorting(spark, awkward_dir):
     views = Views(spark, awkward_dir)
-    index = StudyIndex(views.eligibility("enrollment").where("fact_state = 'extracted'"), inline_limit=1)
+    index = StudyIndex(views.entry_rules(), inline_limit=1)
     assert_as_restated(index.count_studies(views.input("patients")).toArrow(), "match_patients", awkward_dir)
 
 

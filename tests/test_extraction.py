@@ -1,13 +1,15 @@
 """What the extraction jobs ask, how often they pay, and what they make of bad answers."""
 
 import json
+import os
 from collections import Counter
 from functools import partial
+from urllib.parse import quote
 
 import pytest
+from pyspark import TaskContext
 
-from studyfacts import clients
-from studyfacts.clients import Model
+from studyfacts.clients import KeywordClient, Model
 from studyfacts.operators import extraction
 from studyfacts.operators.rows import from_values
 from studyfacts.operators.sections import split_strict
@@ -116,6 +118,19 @@ def test_a_round_that_breaks_off_shows_none_of_its_rows(spark, tmp_path, store_d
     assert len(calls.new_requests()) == 3
 
 
+def test_a_task_that_dies_and_is_retried_stores_its_rows_once(spark, awkward_dir):
+    answered = []
+
+    def dying(request):
+        answered.append(request)
+        if len(answered) == 10 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return KeywordClient().complete(request)
+
+    facts = jobs.extract_facts(spark, awkward_dir, model=model_that(dying, tasks=3))
+    assert_as_restated(facts.toArrow(), "extract_facts", awkward_dir)
+
+
 @pytest.mark.parametrize("stage", ["apply_loads", "store_criteria", "extract_incremental"])
 def test_the_whole_run_recovers_from_a_stop(spark, awkward_dir, store_dir, calls, monkeypatch, stage):
     run = partial(run_registry_to_matches, spark, awkward_dir, store_dir, calls.model)
@@ -187,20 +202,18 @@ def test_another_spec(spark):
     assert tuples(extraction.extract(criteria, model, spec).select(*spec.names)) == [(12.0, True)]
 
 
-def test_rehearsed_facts_never_stand_in_for_the_hosted_models(spark, tmp_path, store_dir, settings, monkeypatch):
+def test_rehearsed_facts_never_stand_in_for_the_hosted_models(spark, tmp_path, store_dir, settings):
     wording = text("BMI >= 95th percentile\n* HbA1c of 53 mmol/mol or more", "Expecting or nursing a child")
     data_dir = write_tables(tmp_path, studies_raw=[study("A", criteria_text=wording)])
     (rehearsed,) = rows(jobs.extract_with_hosted_model(spark, data_dir, store_dir))
     assert rehearsed["answered_by"] == "wording rules"
     assert facts_of(rehearsed) == answer(hba1c_threshold=7.0, excludes_pregnancy=True)
 
-    # A made-up endpoint, which is never contacted.
-    endpoint = {"url": "https://models.invalid/chat", "name": "reader", "threads": "2"}
+    # A made-up response in a data: URL, which the real client opens in its task without any network.
+    response = json.dumps({"choices": [{"message": {"content": json.dumps(answer(min_bmi=1))}}]})
+    endpoint = {"url": f"data:application/json,{quote(response)}", "name": "reader", "threads": "2"}
     settings({f"spark.studyfacts.model.{name}": value for name, value in endpoint.items()})
     assert jobs.configured_model(spark).threads == 2
-    canned = json.dumps(answer(min_bmi=1))
-    connect = model_that(lambda request: canned).connect
-    monkeypatch.setattr(clients, "ChatClient", lambda *arguments: connect())
     (hosted,) = rows(jobs.extract_with_hosted_model(spark, data_dir, store_dir))
     assert (hosted["answered_by"], hosted["min_bmi"]) == ("reader", 1.0)
 
