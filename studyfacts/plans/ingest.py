@@ -67,7 +67,7 @@ def load_page_folder(
 def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
     raw = stages.raw_table(store)
     if all(report.aborted for report in stages.apply_loads(lines, raw)):
-        raise IntegrityError("nothing was loaded: the batches are empty or have a malformed line")
+        raise IntegrityError("nothing was loaded: there is no batch with lines, or one has a malformed line")
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
 

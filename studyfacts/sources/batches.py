@@ -7,6 +7,7 @@ batch has to pass through a single task.
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ _LINE_ORDER = "struct(_metadata.file_name, _metadata.file_block_start, monotonic
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``<folder>/<batch id>/<name><page number>.json``, one row per page."""
-    pages = spark.read.text(f"{folder}/*/*[0-9].json", wholetext=True)
+    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*[0-9].json")
     return pages.selectExpr(
         "regexp_extract(_metadata.file_path, '([^/]+)/[^/]+$', 1) AS source_batch",
         "bigint(regexp_extract(_metadata.file_name, '([0-9]+)[.]json$', 1)) AS page_no",
@@ -45,14 +46,12 @@ def write_batches(records: DataFrame, folder: str) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all batches in ``folder``, as one load that happens now. No batch is an error."""
+    """The lines of all batches below ``folder``, as one load that happens now. Other files aren't opened."""
     load_at = datetime.now(UTC).replace(tzinfo=None)
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(f"{folder}/{{file_name=,}}{BATCH_GLOB}{{,.gz}}", lineSep="\n")
-    )
-    name = literal(r"(?:/|/file_name=)(studies_[^/]*\.ndjson)(?:\.gz|/[^/]+)?$")
-    return lines.selectExpr(
+    batch_name = re.escape(BATCH_GLOB).replace(r"\*", "[^/]*")
+    name = literal(rf"/(?:file_name=)?({batch_name})(?:\.gz|/[^/]+)?$")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(f"_metadata.file_path RLIKE {name}").selectExpr(
         f"regexp_extract(_metadata.file_path, {name}, 1) AS file_name",
         f"{_LINE_ORDER} AS line_no",
         "value AS line",

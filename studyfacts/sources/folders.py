@@ -27,6 +27,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return 0 if status.isDirectory() else status.getLen()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -71,9 +71,9 @@ class Table:
         """The rows that the write with this tag brought."""
         return self._scan([write for write in self._writes() if write.tag == tag]).drop("table_version")
 
-    def latest_folder(self) -> str:
-        """The folder of the last published write."""
-        return self._folder(self._writes()[-1])
+    def tagged_folder(self, tag: str) -> str | None:
+        """The folder of the write with this tag, if there is one."""
+        return next((self._folder(write) for write in self._writes() if write.tag == tag), None)
 
     def replace(self, df: DataFrame, tag: str = "", audit: Audit | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return the table."""

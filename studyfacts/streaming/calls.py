@@ -18,18 +18,18 @@ from studyfacts.streaming.feed import Handler, consume
 
 
 def _consume_calls(
-    store: Store, name: str, data_dir: str, digest: Callable[[DataFrame], DataFrame], handle: Handler
+    store: Store, name: str, data_dir: str, condense: Callable[[DataFrame], DataFrame], handle: Handler
 ) -> None:
     """Pass each call to ``handle`` once, however far apart its copies arrive.
 
-    ``digest`` reduces log rows to what the job needs, including ``call_id`` and ``called_at``. New calls
+    ``condense`` reduces log rows to what the job needs, including ``call_id`` and ``called_at``. New calls
     are entered in a ledger table first and handed over from there, so a repeated increment gets the
     same ones. Copies share their ``called_at``, so only that stretch of the ledger is searched.
     """
     ledger = store.table(f"ledger.{name}")
 
     def admit(log: DataFrame, tag: str) -> None:
-        calls = digest(log).distinct()
+        calls = condense(log).distinct()
         if ledger.exists():
             first, last = map(literal, log.selectExpr("min(called_at)", "max(called_at)").collect()[0])
             nearby = ledger.read().where(f"called_at >= {first} AND called_at <= {last}")

@@ -39,6 +39,7 @@ def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler,
     query = (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", min(max(files // increments, 1), MOST_FILES_AT_ONCE))
+        # By default, Spark ignores a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
         .parquet(source)
         .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
@@ -58,9 +59,12 @@ def _count_files(spark: SparkSession, path: str, table: str) -> int:
 
 def _cut_into_files(store: Store, data_dir: str, table: str, increments: int) -> str:
     """A folder with the table's rows in files by time of arrival, made once per store."""
-    spark, inbox = store.spark, store.table(f"inbox.{table}")
+    spark, source, inbox = store.spark, input_path(data_dir, table), store.table(f"inbox.{table}")
+    state = f"as-of-{folders.modified_at(spark, source)}"
     if not inbox.exists():
-        per_increment = useful_tasks(spark, folders.file_size(spark, input_path(data_dir, table)) // increments)
+        files = increments * useful_tasks(spark, folders.file_size(spark, source) // increments)
         rows = read_input(spark, data_dir, table)
-        inbox.replace(rows.repartitionByRange(increments * per_increment, ARRIVAL[table], *ROW_IDS[table]))
-    return inbox.latest_folder()
+        inbox.replace(rows.repartitionByRange(files, ARRIVAL[table], *ROW_IDS[table]), tag=state)
+    if not (folder := inbox.tagged_folder(state)):
+        raise ValueError(f"{source} changed after it was streamed; a growing table must be a folder of files")
+    return folder

@@ -6,7 +6,6 @@ import logging
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from studyfacts.operators.checks import IntegrityError
 from studyfacts.plans import ingest
@@ -95,7 +94,7 @@ def test_a_bad_load_leaves_the_table_as_it_was(spark, deliver, store_dir):
     before = tuples(raw_table(Store(spark, store_dir)).read())
     with pytest.raises(IntegrityError):
         ingest.load_batch_folder(spark, deliver({"studies_2.ndjson": [record("B"), record("C")[:-1]]}), store_dir)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(IntegrityError, match="no batch"):
         ingest.load_batch_folder(spark, deliver({"notes.txt": [record("B")]}), store_dir)
     assert tuples(raw_table(Store(spark, store_dir)).read()) == before
     assert json.loads(before[0][1]) == document("A")
