@@ -34,12 +34,18 @@ BARRED_BY = {
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
 _OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
 _BEST_OF_ALL = ("sum(candidates) AS candidates", "min(best) AS best")
+_TASK_ROWS = 100_000
 
 
 def _bits(flags: Iterable[str]) -> str:
     return " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(flags))
 
 
+def _on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply. Going by their present size, Spark would give them to one task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 class StudyIndex:
     """The entry rules of studies that have valid facts, a status, an enrollment, a sex and ages in years.
 
@@ -148,7 +154,10 @@ class StudyIndex:
         return from_values(patients.sparkSession, picks, columns)
 
     def _greedy_picks(self, offered: DataFrame, waiting: DataFrame) -> Iterator[tuple]:
-        strategy, covered = join_strategy(waiting.count()), 0
+        # Both sides are read once per pick, so they get no more tasks than their rows warrant.
+        offers, seats = offered.count(), waiting.count()
+        offered, waiting = offered.coalesce(1 + offers // _TASK_ROWS), waiting.coalesce(1 + seats // _TASK_ROWS)
+        strategy, covered = join_strategy(seats), 0
         for round_no in count(1):
             per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
             best = (
@@ -183,7 +192,8 @@ class StudyIndex:
 
     def _rule_boxes(self, rules: DataFrame) -> DataFrame:
         return (
-            rules.selectExpr("*", f"{self._age.cover('age_span')} AS age_nodes")
+            _on_all_cores(rules)
+            .selectExpr("*", f"{self._age.cover('age_span')} AS age_nodes")
             .selectExpr("*", f"explode({self._bmi.cover('bmi_span')}) AS bmi_node")
             .selectExpr("* EXCEPT (age_nodes)", "explode(age_nodes) AS age_node")
             .selectExpr("*", f"explode(sequence(0, {2 ** len(BARRED_BY) - 1})) AS history")
@@ -192,7 +202,8 @@ class StudyIndex:
 
     def _cell_boxes(self, cells: DataFrame) -> DataFrame:
         return (
-            cells.selectExpr("*", "explode(array_distinct(array('ALL', sex))) AS for_sex")
+            _on_all_cores(cells)
+            .selectExpr("*", "explode(array_distinct(array('ALL', sex))) AS for_sex")
             .selectExpr("*", f"explode({self._bmi.path('bmi_slot')}) AS bmi_node")
             .selectExpr("*", f"explode({self._age.path('age_slot')}) AS age_node")
         )
