@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.llm import decontamination, exact_dedup, simhash, warc
+from studyfacts.llm import (
+    decontamination,
+    exact_dedup,
+    packing,
+    simhash,
+    suffix_dedup,
+    text_scoring,
+    token_files,
+    toxicity,
+    warc,
+)
 from studyfacts.llm.tables import read_table
+from studyfacts.llm.tokenizing import SharedTokenizer
 from studyfacts.scratch import new_folder
 
+# The documents that each model never learns from, so that it can be judged on them.
+_HELD_OUT_OF_SCORING = "crc32(string(doc_id)) % 10 <=> 0"
+_HELD_OUT_OF_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the pages as web archives to the new ``folder``, and describe each record as read back."""
@@ -38,3 +53,47 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a benchmark item, as it is or with other names and numbers."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.mark_contaminated(documents, benchmark)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how probable each document is, under models of nine tenths of the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = text_scoring.score_texts(documents, documents.where(f"NOT {_HELD_OUT_OF_SCORING}"))
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    return scored.selectExpr("doc_id", f"{_HELD_OUT_OF_SCORING} AS held_out", *figures)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from three quarters of the labels."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train(documents, labels.where(f"NOT {_HELD_OUT_OF_TOXICITY}"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how likely each document is toxic, and tell whether its label was held out."""
+    scored = toxicity.classify(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT_OF_TOXICITY} AS held_out", "* EXCEPT (doc_id)")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 50 bytes that an earlier document has, and describe what is left of each text."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids to the new ``folder``, and describe each document as read back."""
+    folder = folder or new_folder(spark)
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, SharedTokenizer(spark, tokenizer))
+    stored = token_files.read_token_files(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def batch_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place every token of the documents in a training batch, with the least padding."""
+    return packing.plan_batches(read_table(spark, data_dir, "documents"), SharedTokenizer(spark, tokenizer))
