@@ -47,7 +47,7 @@ class Mixing:
     orders: tuple[int, ...] = (1, 2, 3, 5)
     table_bits: int = 23
     stride: int = 128
-    learning_rate: float = 0.002
+    learning_rate: float = 0.003
 
     def __post_init__(self) -> None:
         if not (self.orders and 1 <= min(self.orders) and max(self.orders) <= _HISTORY and 12 <= self.table_bits <= 30):
@@ -104,9 +104,9 @@ class Mixer:
 
     def __init__(self, table: np.ndarray, mixing: Mixing):
         self._table, self._mixing, self._slots = table, mixing, Slots(mixing)
-        # At first, each predictor that knows its context weighs three times as much as the next shorter one.
+        # At first, each predictor that knows its context weighs half as much again as the next shorter one.
         inputs = len(mixing.orders)
-        shares = 3.0 ** np.arange(inputs)[:, None] * (np.arange(inputs)[:, None] < np.arange(inputs + 1).clip(1))
+        shares = 1.5 ** np.arange(inputs)[:, None] * (np.arange(inputs)[:, None] < np.arange(inputs + 1).clip(1))
         self._first_weights = (shares / shares.sum(axis=0)).astype(np.float32)
 
     def bits(self, histories: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -23,6 +23,24 @@ from studyfacts.scratch import new_folder
 _HELD_OUT_OF_SCORING = "crc32(string(doc_id)) % 10 <=> 0"
 _HELD_OUT_OF_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
 
+# Two of the queries restated in DuckDB SQL, as an independent check of their results.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        max(page_id) OVER (PARTITION BY payload) AS largest,
+        if(payload_bytes >= 1000 AND largest > page_id, largest, NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, first_value(doc_id) OVER best_first AS keep_id, count(*) OVER (PARTITION BY squeezed) AS group_size,
+    row_number() OVER best_first = 1 AS kept, sha256(squeezed) AS text_sha256
+FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed FROM documents)
+WINDOW best_first AS (PARTITION BY squeezed ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
+"""
+
 
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the pages as web archives to the new ``folder``, and describe each record as read back."""
