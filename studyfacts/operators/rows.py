@@ -64,18 +64,24 @@ def pending_rows(source: DataFrame, done: DataFrame, keys: Sequence[str] = (KEY,
     return source.join(done.selectExpr(*keys), list(keys), "left_anti")
 
 
+def sized_for_join(narrow: DataFrame) -> DataFrame:
+    """Compute and count a table of narrow rows, so that it is broadcast if and only if that is safe."""
+    narrow = checkpoint(narrow)
+    return narrow.hint(join_strategy(narrow.count()))
+
+
 def rows_with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``df`` whose key is in ``wanted``, which has key columns only.
 
     The keys are counted first, so that picking a day's few new studies doesn't shuffle the corpus.
     """
-    wanted = checkpoint(wanted)
-    return df.join(wanted.hint(join_strategy(wanted.count())), wanted.columns, "left_semi")
+    return df.join(sized_for_join(wanted), wanted.columns, "left_semi")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``target`` with the rows of ``source`` inserted, or put in place of those with their key."""
-    return pending_rows(target, source, keys).unionByName(source.selectExpr(*target.columns))
+    untouched = target.join(sized_for_join(source.selectExpr(*keys)), list(keys), "left_anti")
+    return untouched.unionByName(source.selectExpr(*target.columns))
 
 
 def join_summary(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -87,13 +93,40 @@ def join_summary(df: DataFrame, per_key: DataFrame, keys: Sequence[str], how: st
     return df.join(per_key.coalesce(shuffle_partitions(df)), list(keys), how)
 
 
+def join_salted(df: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``df`` to a table with few rows per key, with each key of ``df`` spread over all tasks.
+
+    Rows are salted by ``spread_by``, and those of ``per_key`` are copied to just the salts that occur with
+    their key. ``df`` is read twice.
+    """
+    salted = _with_salt(df, spread_by)
+    copies = salted.select(*keys, "salt").distinct().join(per_key.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def join_evenly(
+    df: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left", rows: int | None = None
+) -> DataFrame:
+    """Like ``join_salted`` for a computed table of narrow rows, which is broadcast instead if that is safe.
+
+    Pass its number of ``rows`` if that is known; otherwise they are counted.
+    """
+    if join_strategy(per_key.count() if rows is None else rows) == "broadcast":
+        return df.join(per_key.hint("broadcast"), list(keys), how)
+    return join_salted(df, per_key, keys, spread_by, how)
+
+
+def _with_salt(df: DataFrame, spread_by: str) -> DataFrame:
+    return df.selectExpr("*", f"pmod(xxhash64({spread_by}), {8 * shuffle_partitions(df)}) AS salt")
+
+
 def with_group_minimum(df: DataFrame, keys: Sequence[str], name: str, value: str, spread_by: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group, without gathering the group in one task.
 
     Groups are salted by ``spread_by``, and only one partial minimum per salt meets the others.
     The keys must not be null. ``df`` is read twice.
     """
-    salted = df.selectExpr("*", f"pmod(xxhash64({spread_by}), {8 * shuffle_partitions(df)}) AS salt")
+    salted = _with_salt(df, spread_by)
     partial = salted.groupBy(*keys, "salt").agg(*exprs(f"min({value}) AS {name}"))
     whole = f"min({name}) OVER (PARTITION BY {', '.join(keys)}) AS {name}"
     return salted.join(partial.selectExpr(*keys, "salt", whole).hint("merge"), [*keys, "salt"]).drop("salt")
