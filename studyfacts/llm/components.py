@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs
-from studyfacts.llm.frames import join_evenly
+from studyfacts.operators.rows import join_evenly
 from studyfacts.scratch import checkpoint
 
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, inner_nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    moved = join_evenly(edges, inner_nodes.selectExpr("node AS low", "root"), "low", spread_by="high")
+    moved = join_evenly(edges, inner_nodes.selectExpr("node AS low", "root"), ["low"], spread_by="high")
     return moved.selectExpr("high", "coalesce(root, low) AS low")
 
 

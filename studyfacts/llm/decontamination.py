@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyfacts.functions.sql import exprs, join_strategy, literal
-from studyfacts.llm.frames import ROW_KEY, TEXT, sized_for_join, without_rows
-from studyfacts.operators.rows import first_per_key
+from studyfacts.llm.frames import ROW_KEY, TEXT, without_rows
+from studyfacts.operators.rows import first_per_key, sized_for_join
 from studyfacts.scratch import checkpoint
 
 # English words for numbers and units, and those that often begin a sentence without being a name.

@@ -7,13 +7,11 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studyfacts.functions.sql import BROADCAST_ROWS, join_strategy
 from studyfacts.llm.buffers import Batches, sliced
-from studyfacts.operators.rows import shuffle_partitions
+from studyfacts.operators.rows import sized_for_join
 from studyfacts.scratch import checkpoint, new_folder
 
 DOC_ID = "CAST(doc_id AS bigint) AS doc_id"
@@ -71,25 +69,6 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def join_evenly(df: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``df`` to a computed table with one narrow row per ``key``, however common a key is in ``df``.
-
-    The table is counted, and broadcast if that is safe. Otherwise the rows of each key are salted by
-    ``spread_by``, the table's rows are copied to just the salts that occur, and ``df`` is read twice.
-    """
-    if per_key.count() <= BROADCAST_ROWS:
-        return df.join(F.broadcast(per_key), key, "left")
-    salted = df.selectExpr("*", f"pmod(xxhash64({spread_by}), {8 * shuffle_partitions(df)}) AS salt")
-    copies = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
-
-
-def sized_for_join(narrow: DataFrame) -> DataFrame:
-    """Compute and count a table of narrow rows, so that it is broadcast if and only if that is safe."""
-    narrow = checkpoint(narrow)
-    return narrow.hint(join_strategy(narrow.count()))
-
-
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows whose ``row_key`` is in ``rejected``."""
     keys = sized_for_join(rejected.select("row_key").distinct())

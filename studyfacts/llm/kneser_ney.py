@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.llm.buffers import Batches, offsets_of, ranges, sliced
-from studyfacts.llm.frames import join_evenly, staged
+from studyfacts.llm.frames import staged
+from studyfacts.operators.rows import join_evenly
 from studyfacts.scratch import checkpoint
 
 DISCOUNT = 0.75
@@ -55,7 +56,7 @@ def fit_tables(examples: DataFrame) -> Tables:
     pieces = pairs.groupBy("piece").agg(*exprs(*(f"count_if({name} > 0) AS {name}" for name in _CLASSES)))
     pieces = _sharing_counts(checkpoint(pieces), "false")
     marked = pieces.where("is_marked").selectExpr("piece", "is_marked AS ends_marked")
-    pairs = _sharing_counts(join_evenly(pairs, marked, "piece", spread_by="previous"), "ends_marked IS NOT NULL")
+    pairs = _sharing_counts(join_evenly(pairs, marked, ["piece"], spread_by="previous"), "ends_marked IS NOT NULL")
     contexts = pairs.groupBy("previous").agg(
         *exprs(*(f"sum({name})" for name in _CLASSES), *(f"count_if({name} > 0)" for name in _CLASSES))
     )

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs
 from studyfacts.llm.components import connected_components
-from studyfacts.llm.frames import ROW_KEY, TEXT_BYTES, WHOLE_ROW, join_evenly, map_texts, sized_for_join
-from studyfacts.operators.rows import first_per_key, top_per_key, with_group_minimum
+from studyfacts.llm.frames import ROW_KEY, TEXT_BYTES, WHOLE_ROW, map_texts
+from studyfacts.operators.rows import first_per_key, join_evenly, sized_for_join, top_per_key, with_group_minimum
 from studyfacts.scratch import checkpoint
 
 SHINGLE_WORDS = 3
@@ -96,7 +96,7 @@ def drop_near_copies(
 def _with_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = checkpoint(fingerprints(docs, shingle_words).selectExpr("*", "monotonically_increasing_id() AS row_no"))
     roots = connected_components(find_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = join_evenly(prints, roots, "fingerprint", spread_by="row_no")
+    rooted = join_evenly(prints, roots, ["fingerprint"], spread_by="row_no")
     grouped = rooted.selectExpr("row_key", "row_no", "fingerprint", "coalesce(root, fingerprint) AS root")
     return with_group_minimum(grouped, ["root"], "leader", "struct(row_key.doc_id IS NULL, row_key)", "row_no")
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.llm.buffers import Batches, binaries, flat_bytes, offsets_of, sliced
-from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, settled, sized_for_join
+from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, settled
 from studyfacts.llm.suffix_segments import LEAD_BYTES, SORT_KEY, Segments, unpack
 from studyfacts.llm.suffix_sort import as_keys, multikey_quicksort, shared_with_neighbour
-from studyfacts.operators.rows import with_group_minimum
+from studyfacts.operators.rows import sized_for_join, with_group_minimum
 from studyfacts.scratch import checkpoint
 
 _DOCUMENT = ["doc_id", "variant"]

@@ -13,10 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.llm.frames import DOC_ID, ROW_KEY, VALID_TEXT, map_texts, sized_for_join, staged, without_rows
+from studyfacts.llm.frames import DOC_ID, ROW_KEY, VALID_TEXT, map_texts, staged, without_rows
 from studyfacts.llm.kneser_ney import Likelihoods, fit_tables
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import first_per_key, join_summary, shuffle_partitions
+from studyfacts.operators.rows import first_per_key, join_summary, shuffle_partitions, sized_for_join
 from studyfacts.scratch import checkpoint
 
 THRESHOLD = 0.3

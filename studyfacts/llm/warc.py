@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from studyfacts.functions.sql import exprs
 from studyfacts.llm.buffers import Batches, sliced
 from studyfacts.llm.files import create_file, list_files, new_output, open_file
-from studyfacts.llm.frames import join_evenly, sized_for_join
 from studyfacts.llm.warc_format import DamagedArchive, labelled_digest, read_records, record_bytes, start_archive
+from studyfacts.operators.rows import join_evenly, sized_for_join
 from studyfacts.scratch import checkpoint
 
 RECORD_COLUMNS = (
@@ -107,7 +107,7 @@ def _revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """The ``page_id`` and ``digest`` of each revisit, with the id and url of its ``original``."""
     large = checkpoint(pages.where(f"length(payload) >= {revisit_bytes:d}").select("page_id", "url", "digest"))
     originals = large.groupBy("digest").agg(*exprs("max(struct(page_id, url)) AS original", "count(*) AS copies"))
-    linked = join_evenly(large.drop("url"), checkpoint(originals.where("copies > 1")), "digest", spread_by="page_id")
+    linked = join_evenly(large.drop("url"), checkpoint(originals.where("copies > 1")), ["digest"], spread_by="page_id")
     return linked.where("page_id != original.page_id").select("page_id", "digest", "original").distinct()
 
 
