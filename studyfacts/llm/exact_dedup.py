@@ -27,21 +27,21 @@ _WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _SQUEEZED = reduce(lambda text, code: f"replace({text}, chr({code}))", _WHITE_SPACE, "coalesce(text, '')")
 _DIGEST = f"sha2({_SQUEEZED}, 256) AS text_sha256"
 _RANK = f"struct(-length(coalesce(text, '')) AS shortness, doc_id IS NULL AS is_nameless, {DOC_ID}) AS rank"
-_SUMMARIES_PER_MERGE = 128
+_COUNTERS_PER_SUMMARY = 100
 
 
 def frequent_candidates(df: DataFrame, column: str, counters: int) -> DataFrame:
     """At most ``counters`` values of ``column``, among them all that hold over ``8 / counters`` of the rows.
 
     Spark's frequent-items sketch is a mergeable Misra-Gries summary (Anderson et al., 2017): when a task's
-    counters are all taken, each is lowered and those that reach zero are freed. The tasks' summaries are
-    merged in two levels, so no row is shuffled.
+    counters are all taken, each is lowered and those that reach zero are freed. Only summaries are shuffled.
+    The values and the counters are divided among some summaries by hash, so that several tasks merge them.
     """
-    summaries = df.groupBy(*exprs(f"spark_partition_id() DIV {_SUMMARIES_PER_MERGE}")).agg(
-        *exprs(f"approx_top_k_accumulate({column}, {counters:d}) AS summary")
-    )
-    merged = summaries.agg(*exprs(f"approx_top_k_combine(summary, {counters:d}) AS summary"))
-    return merged.selectExpr(f"inline(approx_top_k_estimate(summary, {counters:d}))").selectExpr(f"item AS {column}")
+    summaries = max(1, counters // _COUNTERS_PER_SUMMARY)
+    each = counters // summaries
+    divided = df.groupBy(*exprs(f"pmod(xxhash64({column}), {summaries})"))
+    merged = divided.agg(*exprs(f"approx_top_k({column}, {each}, {each}) AS summary"))
+    return merged.selectExpr(f"explode(summary.item) AS {column}")
 
 
 def heavy_groups(ranked: DataFrame, counters: int) -> DataFrame:
