@@ -9,8 +9,10 @@ This module travels to the executors with each task, so it imports nothing else
 from __future__ import annotations
 
 import hashlib
+import json
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,10 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+FEATURES = 2**20
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
 
 def _words(texts: pa.Array, signs: str = "") -> tuple[np.ndarray, pa.DictionaryArray]:
     """The lower-cased runs of ASCII letters, digits and ``signs``, and the row that each is from."""
@@ -31,87 +37,88 @@ def _words(texts: pa.Array, signs: str = "") -> tuple[np.ndarray, pa.DictionaryA
     return pc.list_parent_indices(pieces).filter(filled).to_numpy(), words.filter(filled).dictionary_encode()
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Every word, number, comparison sign and pair of neighbours: its row, its code, and the codes' terms."""
+def _once_per_row(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = np.sort(rows << 32 | codes)
+    return np.divmod(both[np.diff(both, prepend=-1) > 0], 2**32)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    digests = (hashlib.blake2b(word.encode(), digest_size=8) for word in words.to_pylist())
+    return np.frombuffer(b"".join(digest.digest() for digest in digests), "<u8")
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their ascending features: 0, and one for each word, number, comparison sign and pair of neighbours."""
     for sign, spaced in {"<": " < ", "≤": " < ", ">": " > ", "≥": " > "}.items():
         texts = pc.replace_substring(texts, sign, spaced)
     rows, words = _words(texts, signs="<>._")
-    spelled, codes = words.dictionary, words.indices.to_numpy().astype(np.int64)
+    hashes = _hashes(words.dictionary)[words.indices.to_numpy()]
     has_next = np.flatnonzero(rows[:-1] == rows[1:])
-    pairs = pa.array(codes[has_next] << 32 | codes[has_next + 1]).dictionary_encode()
-    first, second = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-    joined = pc.binary_join_element_wise(spelled.take(first), spelled.take(second), pa.scalar(" ", spelled.type))
-    return (
-        np.concatenate([rows, rows[has_next]]),
-        np.concatenate([codes, len(spelled) + pairs.indices.to_numpy()]),
-        pa.concat_arrays([spelled, joined]),
-    )
+    terms = np.concatenate([hashes, hashes[has_next] >> 1 ^ hashes[has_next + 1]])
+    features = np.append(1 + (terms % (FEATURES - 1)).astype(np.int64), np.zeros(len(texts), np.int64))
+    return _once_per_row(np.concatenate([rows, rows[has_next], np.arange(len(texts))]), features)
 
 
-def _once_per_row(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    both = np.sort(rows << 32 | codes)
-    return np.divmod(both[np.diff(both, prepend=-1) > 0], 2**32)
+def with_features(batches: Batches) -> Batches:
+    """Replace ``text`` by the list of its ``features``."""
+    for batch in batches:
+        rows, features = _features(batch["text"])
+        lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), features.astype(np.int32))
+        yield batch.drop_columns("text").append_column("features", lists)
 
 
-def _indicators(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:
-    """Which text has which term of the vocabulary, followed by a column of ones for the intercept."""
-    rows, codes, terms = _terms(texts)
-    columns = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy()
-    matrix = np.zeros((len(texts), len(vocabulary) + 1), bool)
-    matrix[rows, columns[codes]] = True
-    matrix[:, -1] = True
-    return matrix
+def _sum_per_feature(batches: Batches, amounts_of: Callable) -> Batches:
+    """Add up, for each feature of a task, the amounts that ``amounts_of(batch, rows, features)`` gives its rows."""
+    sums, is_used = 0, np.zeros(FEATURES, bool)
+    for batch in batches:
+        rows, features = batch["features"].value_parent_indices().to_numpy(), batch["features"].flatten().to_numpy()
+        sums += np.array([np.bincount(features, each[rows], FEATURES) for each in amounts_of(batch, rows, features)])
+        is_used[features] = True
+    if is_used.any():
+        amounts = {f"amount_{place}": total[is_used] for place, total in enumerate(sums)}
+        yield pa.record_batch({"feature": np.flatnonzero(is_used).astype(np.int32), **amounts})
 
 
-def _outcomes(batch: pa.RecordBatch, target: str) -> np.ndarray:
-    """A nullable boolean column as 1, 0 and NaN."""
-    return batch[target].cast(pa.float64()).to_numpy(zero_copy_only=False)
+def _weight_where(batch: pa.RecordBatch, holds: pa.Array) -> np.ndarray:
+    return pc.if_else(holds.fill_null(False), batch["weight"], 0).to_numpy()
 
 
-def term_counts(batches: Batches, targets: Sequence[str]) -> Batches:
-    """Per batch and ``term``: the weight of the texts with it that are ``seen`` and ``positive`` per target."""
-    for batch in batches:
-        rows, codes, terms = _terms(batch["text"])
-        rows, codes = _once_per_row(rows, codes)
-        weight, counts = batch["weight"].to_numpy(), {"term": terms}
-        for target in targets:
-            y = _outcomes(batch, target)
-            for name, counted in (("seen", y >= 0), ("positive", y == 1)):
-                total = np.bincount(codes, (weight * counted)[rows], minlength=len(terms))
-                counts[f"{name}_{target}"] = total.astype(np.int64)
-        yield pa.record_batch(counts)
-
-
-def normal_equations(batches: Batches, vocabularies: Mapping[str, Sequence[str]]) -> Batches:
-    """A task's share of ``X'W[X y]`` for each target, as ``target``, flat ``cell`` and ``amount``."""
-    vocabulary = sorted(set().union(*vocabularies.values()))
-    place = {term: column for column, term in enumerate(vocabulary)}
-    sums = {}
-    for batch in batches:
-        indicators, weight = _indicators(batch["text"], vocabulary), batch["weight"].to_numpy()
-        for number, (target, terms) in enumerate(vocabularies.items()):
-            y = _outcomes(batch, target)
-            known = y >= 0
-            x = indicators[known][:, [*(place[term] for term in terms), -1]].astype(float)
-            share = (x * weight[known, None]).T @ np.column_stack([x, y[known]])
-            sums[number] = sums.get(number, 0) + share
-    for number, total in sums.items():
-        cells = np.flatnonzero(total)
-        amounts = total.ravel()[cells].astype(np.int64)
-        yield pa.record_batch({"target": np.full(len(cells), number), "cell": cells, "amount": amounts})
-
-
-def linear_scores(batches: Batches, vocabulary: Sequence[str], weights: Mapping[str, np.ndarray]) -> Batches:
-    """Replace ``text`` by the summed weights of its terms, once per named set of weights.
-
-    Each row is summed in vocabulary order, so equal texts get equal scores to the last bit.
-    """
+def _margins(rows: np.ndarray, features: np.ndarray, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's sum of weights. It is taken in order of feature, so equal texts get equal sums to the last bit."""
+    dense = np.zeros(FEATURES)
+    dense[weighted] = weights
+    return np.bincount(rows, dense[features])
+
+
+def feature_counts(batches: Batches, targets: Sequence[str]) -> Batches:
+    """Per feature: for each target the weight of the labelled rows with it, then that of the positive ones."""
+
+    def amounts_of(batch: pa.RecordBatch, rows: np.ndarray, features: np.ndarray) -> list[np.ndarray]:
+        conditions = [*(batch[name].is_valid() for name in targets), *(batch[name] for name in targets)]
+        return [_weight_where(batch, holds) for holds in conditions]
+
+    return _sum_per_feature(batches, amounts_of)
+
+
+def gram_products(batches: Batches, targets: Sequence[str], features: np.ndarray, vectors: np.ndarray) -> Batches:
+    """A task's share of ``X'WXv`` for each target's labelled rows and its column ``v`` of ``vectors``."""
+
+    def amounts_of(batch: pa.RecordBatch, rows: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
+        return [
+            _weight_where(batch, batch[name].is_valid()) * _margins(rows, found, features, vector)
+            for name, vector in zip(targets, vectors.T)
+        ]
+
+    return _sum_per_feature(batches, amounts_of)
+
+
+def linear_scores(batches: Batches, features: np.ndarray, weights: Mapping[str, np.ndarray]) -> Batches:
+    """Replace ``text`` by the summed weights of its features, once per named set of weights."""
     for batch in batches:
-        rows, columns = np.nonzero(_indicators(batch["text"], vocabulary))
+        rows, found = _features(batch["text"])
         scored = batch.drop_columns("text")
         for name, weight in weights.items():
-            scores = np.bincount(rows, weight[columns], minlength=batch.num_rows)
-            scored = scored.append_column(name, pa.array(scores, pa.float64()))
+            scored = scored.append_column(name, pa.array(_margins(rows, found, features, weight), pa.float64()))
         yield scored
 
 
@@ -126,8 +133,7 @@ def word_sketches(batches: Batches, orderings: int) -> Batches:
         rows, codes = _once_per_row(rows, words.indices.to_numpy())
         if not len(rows):
             continue
-        digests = (hashlib.blake2b(word.encode(), digest_size=8) for word in words.dictionary.to_pylist())
-        hashes = np.frombuffer(b"".join(digest.digest() for digest in digests), "<u8")
+        hashes = _hashes(words.dictionary)
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
 
         signatures = np.zeros((orderings, len(starts)), np.int64)
@@ -145,6 +151,43 @@ def word_sketches(batches: Batches, orderings: int) -> Batches:
         )
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} isn't JSON")
+
+
+def _values_by_path(payload: str | None) -> Counter:
+    """How many values of each path and JSON type a document holds."""
+    try:
+        pending = [("$", json.loads(payload or "", parse_int=float, parse_constant=_refuse))]
+    except (ValueError, RecursionError):
+        return Counter([("$", "unreadable")])
+    found = Counter()
+    while pending:
+        path, value = pending.pop()
+        found[path, _JSON_TYPES[type(value)]] += 1
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+    return found
+
+
+def path_tallies(batches: Batches) -> Batches:
+    """From keys and payloads: per batch, path and type, the values, the documents and their smallest key."""
+    for batch in batches:
+        values, documents, examples = Counter(), Counter(), {}
+        for key, payload in sorted(zip(*batch.to_pydict().values()), key=lambda row: row[0], reverse=True):
+            found = _values_by_path(payload)
+            values.update(found)
+            documents.update(found.keys())
+            examples.update(dict.fromkeys(found, key))
+        if values:
+            paths, types = zip(*values)
+            printable = [path.encode(errors="replace").decode() for path in paths]
+            columns = [printable, types, *([tally[each] for each in values] for tally in (values, documents, examples))]
+            yield pa.record_batch(columns, ["path", "json_type", "occurrences", "documents", "example"])
+
+
 def bootstrap_interval(outcomes: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:
     """The accuracy of one field and its percentile interval.
 

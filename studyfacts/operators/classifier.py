@@ -1,104 +1,103 @@
-"""Linear yes/no classifiers over the words and word pairs of a text, trained in two passes over the data.
+"""Linear yes/no classifiers over all words and word pairs of a text, hashed to ``kernels.FEATURES`` features.
 
-The first pass counts terms and picks those most associated with each target. The second adds up the
-normal equations of a ridge regression on them, which are then solved exactly. All targets share both
-passes, and the sums are integers, so the model doesn't depend on how the data is partitioned. A model is
-a small table, one row per ``term`` and one weight column per target; the null term is the intercept.
+A model is a ridge regression in which the less a feature alone says about the target, the harder it is
+shrunk. One pass counts the features; each step of conjugate gradients then takes another, which all targets
+share. Tasks add up whole numbers, so the model doesn't depend on how the data is partitioned. It is a table
+with one row per ``feature`` that occurs and one weight column per target; feature 0 is the intercept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from studyfacts import kernels
 from studyfacts.functions import sql
-from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import top_per_key
+from studyfacts.functions.sql import exprs
+from studyfacts.operators.chunks import with_total_before
+from studyfacts.scratch import checkpoint
+
+# The chi-squared of a feature with the target at which its penalty is twice the least.
+_TELLING = 100.0
 
 
 def fit(
-    examples: DataFrame,
-    targets: Sequence[str],
-    weight: str = "1",
-    terms_per_target: int = 128,
-    penalty: float = 5.0,
+    examples: DataFrame, targets: Sequence[str], weight: str = "1", penalty: float = 5.0, steps: int = 15
 ) -> DataFrame:
     """Train on rows with a ``text`` and a boolean per target, which is null where unknown.
 
-    A row stands for ``weight`` examples. ``examples`` is read twice, so it should be checkpointed.
+    A row stands for ``weight`` examples. A target without any label gets only zero weights.
     """
     labelled = examples.where(sql.any_of(f"{name} IS NOT NULL" for name in targets))
-    examples = labelled.selectExpr("text", f"bigint({weight}) AS weight", *targets)
-    vocabularies = _telling_terms(examples, targets, terms_per_target, penalty)
-    equations = (
-        examples.mapInArrow(
-            partial(kernels.normal_equations, vocabularies=vocabularies),
-            "target bigint, cell bigint, amount bigint",
-        )
-        .groupBy("target", "cell")
-        .agg(*exprs("sum(amount) AS amount"))
-        .toArrow()
-    )
-    model = {"term": [*sorted(set().union(*vocabularies.values())), None]}
-    for number, (target, vocabulary) in enumerate(vocabularies.items()):
-        weights = _solve(equations.filter(pc.field("target") == number), len(vocabulary), penalty)
-        by_term = dict(zip([*vocabulary, None], weights))
-        model[target] = [by_term.get(term, 0.0) for term in model["term"]]
-    columns = pa.schema([("term", pa.string()), *((target, pa.float64()) for target in targets)])
-    return examples.sparkSession.createDataFrame(pa.table(model, columns)).coalesce(1)
-
-
-def _telling_terms(examples: DataFrame, targets: Sequence[str], k: int, penalty: float) -> dict[str, list[str]]:
-    """Per target, the ``k`` terms that alone would explain most of its variance."""
-    counters = ", ".join(f"seen_{name} bigint, positive_{name} bigint" for name in targets)
-    with_term = sql.array(
-        sql.struct(target=literal(name), seen=f"sum(seen_{name})", positive=f"sum(positive_{name})")
-        for name in targets
-    )
-    overall = sql.array(
-        sql.struct(seen=f"sum(if({name} IS NULL, 0, weight))", positive=f"sum(if({name}, weight, 0))")
-        for name in targets
-    )
-    counts = (
-        examples.mapInArrow(partial(kernels.term_counts, targets=targets), f"term string, {counters}")
-        .groupBy("term")
-        .agg(*exprs(f"{with_term} AS with_term"))
-        .withColumn("overall", examples.selectExpr(overall).scalar())
-        .selectExpr("term", "inline(arrays_zip(with_term, overall))")
-        .where("with_term.seen >= 2")
-    )
-    surplus = "with_term.positive - with_term.seen / overall.seen * overall.positive"
-    spread = f"with_term.seen * (1 - with_term.seen / overall.seen) + {literal(float(penalty))}"
-    strengths = counts.selectExpr("with_term.target", "term", f"pow({surplus}, 2) / ({spread}) strength")
-    chosen = top_per_key(strengths, ["target"], ["strength DESC", "term"], k).collect()
-    return {name: sorted(row.term for row in chosen if row.target == name) for name in targets}
-
-
-def _solve(cells: pa.Table, size: int, penalty: float) -> np.ndarray:
-    """The weights of ``size`` terms and the unpenalised intercept; zeros if nothing was labelled."""
-    equations = np.zeros((size + 1, size + 2))
-    equations.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
-    if not equations.any():
-        return np.zeros(size + 1)
-    return np.linalg.solve(equations[:, :-1] + np.diag([penalty] * size + [0]), equations[:, -1])
+    texts = labelled.selectExpr("text", f"bigint({weight}) AS weight", *targets)
+    rows = checkpoint(texts.mapInArrow(kernels.with_features, f"{texts.drop('text').schema.toDDL()}, features array<int>"))
+
+    features, sums = _per_feature(rows, partial(kernels.feature_counts, targets=targets), 2 * len(targets))
+    seen, positive = np.hsplit(sums, 2)
+    total = np.maximum(seen[:1], 1)
+    rate = positive[:1] / total
+    # Features and targets are centred, which takes the intercept out of the equations.
+    surplus, spread = positive - seen * rate, seen * (1 - seen / total)
+    ridge = feature_penalties(surplus, spread, rate, penalty)
+
+    def times_covariance(vectors: np.ndarray) -> np.ndarray:
+        # Scaled to whole numbers that no sum can take beyond what a double holds exactly.
+        scale = 2.0**51 / np.maximum((seen * np.abs(vectors)).sum(axis=0), 1e-200)
+        whole = partial(kernels.gram_products, targets=targets, features=features, vectors=np.rint(vectors * scale))
+        products = _per_feature(rows, whole, len(targets))[1] / scale
+        return products - seen * products[:1] / total + ridge * vectors
+
+    weights = _conjugate_gradients(times_covariance, surplus, spread + ridge, steps)
+    weights[:1] += rate - (seen * weights).sum(axis=0) / total
+    return examples.sparkSession.createDataFrame(pa.table([features, *weights.T], ["feature", *targets])).coalesce(1)
+
+
+def feature_penalties(surplus: np.ndarray, spread: np.ndarray, rate: np.ndarray, penalty: float) -> np.ndarray:
+    """From each feature's covariance with the target and its variance, both summed, and the target's mean."""
+    chi_squared = surplus**2 / ((spread + penalty) * np.maximum(rate * (1 - rate), 1e-9))
+    return penalty * (1 + _TELLING / (chi_squared + 1))
+
+
+def _per_feature(rows: DataFrame, kernel: Callable, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur, ascending, and the totals of the ``width`` amounts that ``kernel`` gives for each."""
+    amounts = [f"amount_{place}" for place in range(width)]
+    partial_sums = rows.mapInArrow(kernel, ", ".join(["feature int", *(f"{name} double" for name in amounts)]))
+    features, *sums = partial_sums.groupBy("feature").sum(*amounts).toArrow().sort_by("feature").columns
+    return features.to_numpy(), np.column_stack([column.to_numpy() for column in sums])
+
+
+def _conjugate_gradients(times: Callable, wanted: np.ndarray, diagonal: np.ndarray, steps: int) -> np.ndarray:
+    """Approach the solution of ``times(x) = wanted`` for each column, preconditioned by the ``diagonal``."""
+
+    def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return np.divide(above, below, out=np.zeros_like(above), where=below > 0)
+
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted / diagonal
+    at_first = remaining = (residual * direction).sum(axis=0)
+    for _ in range(steps):
+        if np.all(remaining <= 1e-16 * at_first):
+            break
+        product = times(direction)
+        length = ratio(remaining, (direction * product).sum(axis=0))
+        solution, residual = solution + length * direction, residual - length * product
+        before, remaining = remaining, (residual**2 / diagonal).sum(axis=0)
+        direction = residual / diagonal + ratio(remaining, before) * direction
+    return solution
 
 
 def score(df: DataFrame, model: DataFrame) -> DataFrame:
     """Replace ``text`` by ``score_<target>`` for each target: near 1 for yes and near 0 for no."""
-    table = model.toArrow().sort_by("term")
-    weights = {f"score_{name}": table[name].to_numpy() for name in model.columns if name != "term"}
+    table = model.toArrow()
+    weights = {f"score_{name}": table[name].to_numpy() for name in model.columns if name != "feature"}
     scored = StructType([field for field in df.schema if field.name != "text"])
     for name in weights:
         scored.add(name, "double")
-    vocabulary = table["term"].drop_null().to_pylist()
-    return df.mapInArrow(partial(kernels.linear_scores, vocabulary=vocabulary, weights=weights), scored)
+    return df.mapInArrow(partial(kernels.linear_scores, features=table["feature"].to_numpy(), weights=weights), scored)
 
 
 def squashed(score_column: str) -> str:
@@ -106,19 +105,12 @@ def squashed(score_column: str) -> str:
     return f"(1 + tanh(2 * {score_column} - 1)) / 2"
 
 
-def ranking_quality(df: DataFrame, score_column: str, label: str, digits: int = 3) -> DataFrame:
-    """One row: ``auc``, the chance that a positive row outscores a negative one, ties counting half.
-
-    Scores lie between 0 and 1 and are compared to ``digits`` places, which bounds the rows to sort.
-    """
-    steps = (
-        df.where(f"{label} IS NOT NULL")
-        .groupBy(*exprs(f"round({score_column}, {digits:d}) AS step"))
-        .agg(*exprs(f"count_if({label}) AS positives", f"count_if(NOT {label}) AS negatives"))
-        .selectExpr("*", "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS beaten")
-    )
-    return steps.selectExpr(
+def ranking_quality(df: DataFrame, score_column: str, label: str) -> DataFrame:
+    """One row: ``auc``, the exact chance that a positive row outscores a negative one, ties counting half."""
+    counts = exprs(f"count_if({label}) AS positives", f"count_if(NOT {label}) AS negatives")
+    steps = df.where(f"{label} IS NOT NULL").groupBy(score_column).agg(*counts)
+    return with_total_before(steps, "beaten", "negatives", [score_column]).selectExpr(
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",
-        "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS auc",
+        "try_divide(sum(positives * (beaten + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
     )

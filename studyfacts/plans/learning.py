@@ -100,7 +100,7 @@ def learn_review_priority(spark: SparkSession, data_dir: str, store_dir: str | N
     studies = failure_modes.with_review_text(facts, views.texts()).join(verdicts, KEY, "left")
     studies = checkpoint(studies.selectExpr(KEY, HELD_OUT, "known_wrong", "text"))
 
-    model = _train(store, "review_priority", studies, ["known_wrong"], terms_per_target=256, penalty=25)
+    model = _train(store, "review_priority", studies, ["known_wrong"], penalty=25)
     risks = checkpoint(
         classifier.score(studies, model).selectExpr(
             KEY, "held_out", "known_wrong", f"{classifier.squashed('score_known_wrong')} AS risk"
@@ -133,8 +133,7 @@ def learn_section_tagger(spark: SparkSession, data_dir: str, store_dir: str | No
         .groupBy(*exprs("held_out", "line AS text", "origin = 'exclusion' AS excludes"))
         .agg(*exprs("count(*) AS repeats"))
     )
-    examples = checkpoint(distinct_lines)
-    model = _train(store, "section_tagger", examples, ["excludes"], weight="repeats", terms_per_target=512)
+    model = _train(store, "section_tagger", distinct_lines, ["excludes"], weight="repeats")
 
     tagged = checkpoint(
         classifier.score(used_lines.where(to_tag).selectExpr("*", "line AS text"), model).selectExpr(

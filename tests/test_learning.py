@@ -44,22 +44,30 @@ def test_the_fit_is_the_ridge_regression_on_words_and_pairs(spark):
     sentences = [" ".join(rng.choices(["a", "B", "7.5", "≥", "é"], k=rng.randrange(5))) for _ in range(300)]
     examples = [(sentence, rng.choice([True, False, None]), rng.randint(1, 3)) for sentence in sentences]
     df = from_values(spark, examples, "text string, y boolean, w int").repartition(5)
-    model = classifier.fit(df, ["y"], weight="w", penalty=2)
+    model = classifier.fit(df, ["y"], weight="w", penalty=2, steps=40)
 
     def terms(sentence):
         words = sentence.replace("≥", ">").replace("é", "").lower().split()
         return {*words, *map(" ".join, zip(words, words[1:])), None}
 
-    vocabulary = [row["term"] for row in rows(model)]
-    assert set(vocabulary) == set().union(*(terms(sentence) for sentence, _, _ in examples))
+    vocabulary = [None, *set().union(*(terms(sentence) for sentence, _, _ in examples)) - {None}]
+    assert model.count() == len(vocabulary)
     x = np.array([[term in terms(sentence) for term in vocabulary] for sentence, _, _ in examples], float)
     weighted = x.T * [0 if y is None else w for _, y, w in examples]
-    ridge = np.diag([0 if term is None else 2 for term in vocabulary])
-    expected = x @ np.linalg.solve(weighted @ x + ridge, weighted @ [bool(y) for _, y, _ in examples])
+    seen, positive = weighted.sum(axis=1), weighted @ [bool(y) for _, y, _ in examples]
+    rate = positive[0] / seen[0]
+    ridge = classifier.feature_penalties(positive - seen * rate, seen * (1 - seen / seen[0]), rate, 2)
+    expected = x @ np.linalg.solve(weighted @ x + np.diag([0, *ridge[1:]]), positive)
     scores = dict(tuples(classifier.score(df.selectExpr("text AS sentence", "text"), model)))
     assert [scores[sentence] for sentence, _, _ in examples] == pytest.approx(expected)
 
 
+def test_thousands_of_rare_words_are_all_learnt(spark):
+    words = spark.range(3000).selectExpr("'word' || id AS text", "id % 2 = 0 AS y")
+    scored = classifier.score(words, classifier.fit(words, ["y"]))
+    assert scored.where("y = (score_y > 0.5)").count() > 2980
+
+
 @pytest.mark.parametrize("learn", LEARNERS)
 def test_predictions_dont_depend_on_partitioning(spark, awkward_dir, empty_dir, request, learn):
     assert tuples(learn(spark, empty_dir)) == []
@@ -125,7 +133,7 @@ def test_wrong_extractions_get_the_higher_risk(spark, large_sample_dir, store_di
     auc = (np.sign(wrong[:, None] - right).mean() + 1) / 2
     (report,) = rows(Store(spark, store_dir).table("models.review_priority_quality").read())
     assert auc > 0.75
-    assert report["auc"] == pytest.approx(auc, abs=0.005)
+    assert report["auc"] == pytest.approx(auc)
 
 
 def test_section_tags(spark, sample_dir):
