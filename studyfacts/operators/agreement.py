@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from studyfacts import kernels
 from studyfacts.functions import sql
 from studyfacts.functions.numbers import TOLERANCE, percent
 from studyfacts.functions.sql import exprs, literal
-from studyfacts.operators.rows import from_values, join_summary, stack, summarise_fields
+from studyfacts.operators.rows import join_evenly, join_summary, stack, summarise_fields
 from studyfacts.operators.scoring import is_correct, tally_values
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
@@ -62,29 +61,17 @@ def _near_misses(tallies: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def voter_reliability(
-    votes: DataFrame,
-    spec: FactSpec = FACTS,
-    iterations: int = 20,
-    prior: float = 0.8,
-    local_limit: int = 20_000,
-) -> DataFrame:
+def voter_reliability(votes: DataFrame, spec: FactSpec = FACTS, iterations: int = 20, prior: float = 0.8) -> DataFrame:
     """How often each voter is right about the flags, estimated without knowing the truth.
 
     ``votes`` has ``kind``, ``voter``, the key and the flags. Expectation maximisation alternates between
     weighing each study's flag by the reliability of those who voted on it, and rating each voter by the
     weight of what they chose.
 
-    Items with the same votes behave alike, so they are counted per voting pattern first. The patterns
-    grow with the number of voters and hardly with the labels: up to ``local_limit`` rows of them are
-    iterated in memory, and more by one Spark job per iteration.
+    Items with the same votes behave alike, so they are counted per voting pattern first.
     """
     ballots = checkpoint(_voting_patterns(votes, spec))
-    few = ballots.limit(local_limit + 1).collect()
-    if len(few) <= local_limit:
-        columns = "kind string, voter string, votes bigint, reliability double"
-        return from_values(votes.sparkSession, _iterate_locally(few, iterations, prior), columns)
-
+    count = ballots.select(*_VOTER).distinct().count()
     rated = ballots.selectExpr("*", f"{literal(prior)} AS reliability")
     log_odds = "sum((yes - no) * ln(reliability / (1 - reliability))) OVER (PARTITION BY pattern)"
     for _ in range(iterations):
@@ -99,7 +86,7 @@ def voter_reliability(
             )
             .selectExpr(*_VOTER, "votes", "(1 + support) / (2 + votes) AS reliability")
         )
-        rated = ballots.join(voters, _VOTER)
+        rated = join_evenly(ballots, voters, _VOTER, spread_by="pattern", rows=count)
     return voters
 
 
@@ -127,24 +114,6 @@ def _voting_patterns(votes: DataFrame, spec: FactSpec) -> DataFrame:
     )
 
 
-def _iterate_locally(ballots: list[Row], iterations: int, prior: float) -> list[tuple]:
-    if not ballots:
-        return []
-    names, items, kinds, people, yes, no = zip(*sorted(ballots))
-    items, yes, no = np.array([items, yes, no])
-    pattern = np.unique(names, return_inverse=True)[1]
-    numbers: dict[tuple, int] = {}
-    voter = np.array([numbers.setdefault(each, len(numbers)) for each in zip(kinds, people)])
-
-    votes = np.bincount(voter, items * (yes + no))
-    reliability = np.full(len(numbers), prior)
-    for _ in range(iterations):
-        log_odds = np.bincount(pattern, (yes - no) * np.log(reliability / (1 - reliability))[voter])
-        truth = (1 + np.tanh(log_odds / 2))[pattern] / 2
-        reliability = (1 + np.bincount(voter, items * (yes * truth + no * (1 - truth)))) / (2 + votes)
-    return [(*each, int(votes[n]), float(reliability[n])) for each, n in numbers.items()]
-
-
 def accuracy_intervals(
     pairs: DataFrame,
     spec: FactSpec = FACTS,

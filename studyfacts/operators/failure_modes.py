@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import clauses, find_all, lines
-from studyfacts.operators.rows import computed_once, first_per_key
+from studyfacts.operators.rows import computed_once, first_per_key, join_evenly
 from studyfacts.operators.scoring import is_correct
 from studyfacts.preset import FACT_CUES, FACTS, KEY
 from studyfacts.scratch import checkpoint
@@ -81,16 +81,15 @@ def misleading_wordings(
             *(f"{error_kind(fact)} AS {fact.name}" for fact in spec.facts),
         )
     )
-    suspects = _suspect_wordings(studies, spec, min_evidence, min_errors)
+    suspects = checkpoint(_suspect_wordings(studies, spec, min_evidence, min_errors))
     each_fact = sql.rows(sql.struct(field=literal(name), kind=name) for name in spec.names)
-    blamed = first_per_key(
+    errors = (
         studies.selectExpr(KEY, "wordings", each_fact)
         .where("kind IS NOT NULL")
         .selectExpr(KEY, "field", "kind", "explode_outer(wordings) AS wording")
-        .join(suspects, ["field", "wording"], "left"),
-        [KEY, "field"],
-        ["evidence DESC NULLS LAST", "wording"],
     )
+    weighed = join_evenly(errors, suspects, ["field", "wording"], spread_by=KEY)
+    blamed = first_per_key(weighed, [KEY, "field"], ["evidence DESC NULLS LAST", "wording"])
     return blamed.groupBy(*exprs("field", "if(evidence IS NULL, NULL, wording) AS wording")).agg(
         *exprs(
             "count(*) AS disagreements",

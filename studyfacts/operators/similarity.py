@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from studyfacts import kernels
 from studyfacts.functions.sql import literal
 from studyfacts.operators.chunks import by_chunk, in_chunks
-from studyfacts.operators.rows import top_per_key
+from studyfacts.operators.rows import join_salted, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def nearest_examples(texts: DataFrame, k: int, orderings: int = 20) -> DataFrame
     )
     shared = "size(array_intersect(words, example_words))"
     compared = (
-        candidates.join(examples, EXAMPLE)
+        join_salted(checkpoint(candidates), examples, [EXAMPLE], spread_by=KEY, how="inner")
         .join(asking, KEY)
         .selectExpr(KEY, EXAMPLE, f"{shared} AS shared", "size(words) + size(example_words) AS listed")
         .selectExpr(KEY, EXAMPLE, "shared / (listed - shared) AS similarity")

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from studyfacts.functions import sql
 from studyfacts.operators import agreement
 from studyfacts.plans import accuracy, profile
 from studyfacts.plans.views import Views
@@ -46,10 +47,11 @@ def test_consensus(spark, any_dir):
     assert_same_rows(rows(accuracy.label_consensus(spark, any_dir)), reliabilities(votes_by_item(any_dir), 20))
 
 
-def test_consensus_with_too_many_patterns_for_memory(spark, awkward_dir, as_on_a_cluster):
+def test_consensus_with_too_many_voters_to_broadcast(spark, awkward_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", 2)
     votes = Views(spark, awkward_dir).labels().selectExpr("*", "'labeler' AS kind", "labeler AS voter")
-    distributed = agreement.voter_reliability(votes, iterations=4, local_limit=5)
-    assert_same_rows(rows(distributed), reliabilities(votes_by_item(awkward_dir, with_model=False), 4))
+    salted = agreement.voter_reliability(votes, iterations=4)
+    assert_same_rows(rows(salted), reliabilities(votes_by_item(awkward_dir, with_model=False), 4))
 
 
 def test_intervals_agree_with_resampling_study_by_study(spark, sample_dir):
