@@ -16,10 +16,10 @@ from itertools import count, islice
 from pyspark.sql import DataFrame, Row
 
 from studyfacts.functions import sql
-from studyfacts.functions.sql import exprs, join_strategy, literal
+from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import name_key
-from studyfacts.operators.ranges import Axis
-from studyfacts.operators.rows import from_values, join_summary, top_per_key
+from studyfacts.operators.ranges import Grid
+from studyfacts.operators.rows import from_values, join_evenly, join_summary, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -35,6 +35,8 @@ _RANKING = ["enrollment DESC NULLS LAST", KEY]
 _OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
 _BEST_OF_ALL = ("sum(candidates) AS candidates", "min(best) AS best")
 _TASK_ROWS = 100_000
+# What tells the cells in one box apart, and the rules.
+_SLOTS, _SPANS = "bmi_slot, age_slot", "bmi_span, age_span"
 
 
 def _bits(flags: Iterable[str]) -> str:
@@ -54,7 +56,7 @@ class StudyIndex:
     as false. HbA1c plays no part, because the facts don't say on which side of it one must be.
     """
 
-    def __init__(self, studies: DataFrame, by_condition: bool = False, inline_limit: int = 2000):
+    def __init__(self, studies: DataFrame, by_condition: bool = False):
         self._condition = ["condition"] if by_condition else []
         self._rule = [*self._condition, "for_sex", "required", "barred", "bmi_span", "age_span"]
         self._box = [*self._condition, "for_sex", "history", "bmi_node", "age_node"]
@@ -76,9 +78,9 @@ class StudyIndex:
                 "max_age_years",
             )
         )
-        self._bmi = Axis(bounds, "min_bmi", "max_bmi", inline_limit)
-        self._age = Axis(bounds, "min_age_years", "max_age_years", inline_limit)
-        self._studies = self._age.with_span(self._bmi.with_span(bounds, "bmi_span"), "age_span")
+        self._grid = Grid(bounds, KEY, bmi=("min_bmi", "max_bmi"), age=("min_age_years", "max_age_years"))
+        self._bmi, self._age = self._grid.axes.values()
+        self._studies = checkpoint(self._grid.spans)
 
     def count_studies(self, patients: DataFrame) -> DataFrame:
         """Per patient: the ``studies`` that fit, and the ``recruiting_studies`` among them."""
@@ -90,7 +92,7 @@ class StudyIndex:
     def shortlists(self, patients: DataFrame, k: int) -> DataFrame:
         """Per patient and ``place``: the ``k`` studies with the greatest enrollment among those that fit."""
         per_rule = top_per_key(self._per_condition(self._studies), self._rule, _RANKING, k).drop("place")
-        per_box = top_per_key(self._rule_boxes(per_rule), self._box, _RANKING, k)
+        per_box = checkpoint(top_per_key(self._rule_boxes(per_rule), self._box, _RANKING, k))
         # A cell's list holds at most k offers from each of its few boxes.
         best = f"slice(sort_array(collect_list({_OFFER})), 1, {k:d}) AS best"
         return (
@@ -130,7 +132,7 @@ class StudyIndex:
             .agg(*exprs("sum(count) AS patients"))
         )
         per_rule = (
-            self._join_boxes(self._rule_boxes(rules), per_box)
+            self._join_boxes(self._rule_boxes(rules), checkpoint(per_box), _SPANS)
             .groupBy("rule")
             .agg(*exprs(*(f"sum(if(stage = '{name}', patients, 0)) AS {name}" for name in waived)))
             .selectExpr("rule.*", *waived)
@@ -141,6 +143,50 @@ class StudyIndex:
             .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in waived)))
         )
 
+    def count_rivals(self) -> DataFrame:
+        """Per study and condition: its ``peers`` with that condition, the ``rivals`` among them, and their enrollment.
+
+        Rivals overlap in BMI, in age and in sex, and it isn't so that one requires diabetes and one excludes it.
+        Like patients, they are summed per box and never paired up. The index must be ``by_condition``.
+        """
+        # Of the history only diabetes counts here: 1 if it is required, 2 if it is excluded.
+        studies = self._per_condition(self._studies).where("condition IS NOT NULL")
+        studies = studies.selectExpr("*", "required + 2 * (barred & 1) AS diabetes", "coalesce(enrollment, 0) AS size")
+        profile = ["condition", "for_sex", "diabetes", "bmi_span", "age_span"]
+        seeks_anyone = "diabetes < 3 AND bmi_span.first <= bmi_span.last AND age_span.first <= age_span.last"
+        totals = exprs("sum(rivals) AS rivals", "sum(size) AS rival_enrollment")
+        profiles = studies.where(seeks_anyone).groupBy(*profile).agg(*exprs("count(*) AS rivals", "sum(size) AS size"))
+
+        def boxes(sexes: str, histories: str, is_asking: bool) -> DataFrame:
+            choices = {
+                "for_sex": sexes,
+                "history": histories,
+                "bmi_node": self._bmi.meeting_points("bmi_span", is_asking),
+                "age_node": self._age.meeting_points("age_span", is_asking),
+            }
+            listed = (f"{values} AS {name}" for name, values in choices.items())
+            df = _on_all_cores(profiles.selectExpr("condition", f"{sql.struct(*profile)} AS own", "rivals", "size", *listed))
+            for name in choices:
+                df = df.withColumn(name, *exprs(f"explode({name})"))
+            return df
+
+        asked = boxes("array('any', '=' || for_sex)", "array(diabetes)", is_asking=False)
+        asking = boxes(
+            "if(for_sex = 'ALL', array('any'), array('=ALL', '=' || for_sex))",
+            "if(diabetes = 0, array(0, 1, 2), array(0, diabetes))",
+            is_asking=True,
+        )
+        per_box = checkpoint(asked.groupBy(*self._box).agg(*totals).withColumnRenamed("rival_enrollment", "size"))
+        met = self._join_boxes(asking.drop("rivals", "size"), per_box, "own").groupBy("own").agg(*totals)
+        counted = join_evenly(studies, checkpoint(met.select("own.*", "rivals", "rival_enrollment")), profile, KEY)
+        return join_evenly(counted, checkpoint(studies.groupBy("condition").count()), ["condition"], KEY).selectExpr(
+            KEY,
+            "condition",
+            "count - 1 AS peers",
+            "coalesce(rivals - 1, 0) AS rivals",
+            "coalesce(rival_enrollment - size, 0) AS rival_enrollment",
+        )
+
     def covering_portfolio(self, patients: DataFrame, size: int) -> DataFrame:
         """Up to ``size`` studies, each the one that fits most patients whom none before it fits."""
         profile = ["conditions" if name == "condition" else name for name in self._rule]
@@ -148,7 +194,7 @@ class StudyIndex:
         contenders = contenders.selectExpr("*", f"{sql.struct(*profile)} AS study")
         offered = checkpoint(self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, "study", *self._box))
         cells = self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
-        waiting = checkpoint(self._join_boxes(cells, offered.selectExpr(*self._box).distinct()))
+        waiting = checkpoint(self._join_boxes(cells, checkpoint(offered.selectExpr(*self._box).distinct()), _SLOTS))
         picks = list(islice(self._greedy_picks(offered, waiting), size))
         columns = f"round_no int, {KEY} string, new_patients bigint, covered_patients bigint"
         return from_values(patients.sparkSession, picks, columns)
@@ -157,11 +203,11 @@ class StudyIndex:
         # Both sides are read once per pick, so they get no more tasks than their rows warrant.
         offers, seats = offered.count(), waiting.count()
         offered, waiting = offered.coalesce(1 + offers // _TASK_ROWS), waiting.coalesce(1 + seats // _TASK_ROWS)
-        strategy, covered = join_strategy(seats), 0
+        covered = 0
         for round_no in count(1):
             per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
             best = (
-                join_summary(offered, per_box.hint(strategy), self._box, "inner")
+                join_evenly(offered, per_box, self._box, KEY, "inner", rows=seats)
                 .groupBy(KEY, "study")
                 .agg(*exprs("sum(patients) AS gain"))
                 .orderBy(*exprs("-gain", KEY))
@@ -179,8 +225,7 @@ class StudyIndex:
         return studies.selectExpr("* EXCEPT (conditions)", "explode_outer(conditions) AS condition")
 
     def _in_cells(self, patients: DataFrame) -> DataFrame:
-        located = self._bmi.with_slot(patients, "bmi", "bmi_slot")
-        return self._age.with_slot(located, "age_years", "age_slot").selectExpr(
+        return self._grid.with_slots(patients, "patient_id", bmi="bmi", age="age_years").selectExpr(
             "patient_id",
             "asked_at",
             f"{name_key('main_condition')} AS condition",
@@ -208,24 +253,24 @@ class StudyIndex:
             .selectExpr("*", f"explode({self._age.path('age_slot')}) AS age_node")
         )
 
-    def _join_boxes(self, boxes: DataFrame, per_box: DataFrame) -> DataFrame:
-        """Join by shuffle. Spark sizes ``boxes`` as they were before exploding, and might broadcast them."""
-        return boxes.join(per_box.hint("merge"), self._box)
+    def _join_boxes(self, boxes: DataFrame, per_box: DataFrame, spread_by: str) -> DataFrame:
+        """Join to a computed table by box. The boxes near the root are hot, since nearly everything lies in them."""
+        return join_evenly(boxes, per_box, self._box, spread_by, "inner")
 
     def _per_box(self, studies: DataFrame, *totals: str) -> DataFrame:
         """Combine the studies of each rule, and then the rules of each box, by the same aggregates."""
         rules = self._per_condition(studies).groupBy(*self._rule).agg(*exprs(*totals))
-        return self._rule_boxes(rules).groupBy(*self._box).agg(*exprs(*totals))
+        return checkpoint(self._rule_boxes(rules).groupBy(*self._box).agg(*exprs(*totals)))
 
     @cached_property
     def _best_per_box(self) -> DataFrame:
         offers = self._studies.selectExpr("*", "1 AS candidates", f"{_OFFER} AS best")
-        return checkpoint(self._per_box(offers, *_BEST_OF_ALL))
+        return self._per_box(offers, *_BEST_OF_ALL)
 
     def _gather(self, patients: DataFrame, per_box: DataFrame, *totals: str) -> DataFrame:
         """Each patient with the aggregates over the rows of their boxes, computed once per cell."""
         placed = self._in_cells(patients)
-        found = self._join_boxes(self._cell_boxes(placed.selectExpr(*self._cell).distinct()), per_box)
+        found = self._join_boxes(self._cell_boxes(placed.selectExpr(*self._cell).distinct()), per_box, _SLOTS)
         return join_summary(placed, found.groupBy(*self._cell).agg(*exprs(*totals)), self._cell)
 
     def _fits(self, study: Row) -> str:

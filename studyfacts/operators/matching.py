@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.numbers import age_in_years
-from studyfacts.functions.sql import all_of, exprs, literal, names_where
+from studyfacts.functions.sql import all_of, exprs, literal, names_where, rows, struct
 from studyfacts.preset import FACTS, KEY
 from studyfacts.spec import FactSpec
 
@@ -91,6 +91,23 @@ def acceptance_curve(facts: DataFrame, bmis: Sequence[float]) -> DataFrame:
     )
 
 
+def three_readings(pairs: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
+    """Each pair of label and prediction three times, with the facts of each ``reading`` under their plain names.
+
+    The readings are ``extracted``, ``labelled``, where an unreadable flag keeps its extracted value, and
+    ``both``, which accepts just those patients whom the other two both accept.
+    """
+    extracted = {name: f"predicted_{name}" for name in ["min_bmi", "max_bmi", *spec.flags]}
+    labelled = {name: f"coalesce({name}, predicted_{name})" if name in spec.flags else name for name in extracted}
+    both = {
+        name: f"{'least' if name == 'max_bmi' else 'greatest'}({extracted[name]}, {labelled[name]})"
+        for name in extracted
+    }
+    readings = {"extracted": extracted, "labelled": labelled, "both": both}
+    others = pairs.drop(*spec.names, *extracted.values()).columns
+    return pairs.selectExpr(*others, rows(struct(reading=literal(name), **facts) for name, facts in readings.items()))
+
+
 def with_ages_in_years(trials: DataFrame) -> DataFrame:
     """Replace the age limits as the registry words them by ``min_age_years`` and ``max_age_years``."""
     return trials.selectExpr(

@@ -8,37 +8,91 @@ share two. Totals per node therefore add up to exact totals, without any value m
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
-from studyfacts.functions.sql import literal
+from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import computed_once
+from studyfacts.operators.rows import join_evenly
+from studyfacts.scratch import checkpoint
+
+# A value equal to a bound sorts behind it if that is a floor, and before it if a ceiling.
+_FLOOR, _VALUE, _CEILING = -1, 0, 1
+
+
+class _Mark(NamedTuple):
+    """A column whose numbers lie on an axis."""
+
+    axis: str
+    column: str
+    side: int
+
+    @property
+    def number(self) -> str:
+        return f"nanvl(double({self.column}), NULL)"
+
+
+class Grid:
+    """One ``Axis`` for each named pair of columns of ``ranges``, which are inclusive bounds; a null one is open.
+
+    Slots come from one distributed sort of the distinct numbers of all axes. ``row_id`` tells the rows of a table
+    apart, so that those with a very common number can be spread out. ``spans`` is ``ranges`` with each pair of
+    bounds replaced by ``<axis>_span``, a struct of its ``first`` and ``last`` slot.
+    """
+
+    def __init__(self, ranges: DataFrame, row_id: str, **bounds: tuple[str, str]):
+        marks = {
+            f"{column}_slot": _Mark(axis, column, side)
+            for axis, columns in bounds.items()
+            for column, side in zip(columns, (_FLOOR, _CEILING))
+        }
+        edges = _with_slots(_distinct_numbers(ranges, marks))
+        counts = edges.agg(*exprs(*(f"count_if(axis = {literal(axis)})" for axis in bounds))).first()
+        self._edges = edges.drop("slot")
+        self.axes = {axis: Axis(count) for axis, count in zip(bounds, counts)}
+        spans = (
+            f"{self.axes[axis].span(f'{low}_slot', f'{high}_slot')} AS {axis}_span"
+            for axis, (low, high) in bounds.items()
+        )
+        located = _look_up(ranges, marks, edges, row_id, sum(counts))
+        self.spans = located.selectExpr("*", *spans).drop(*marks, *(mark.column for mark in marks.values()))
+
+    def with_slots(self, df: DataFrame, row_id: str, **values: str) -> DataFrame:
+        """Add ``<axis>_slot`` for each axis and the column of ``df`` that has the values on it."""
+        marks = {f"{axis}_slot": _Mark(axis, column, _VALUE) for axis, column in values.items()}
+        slots = _with_slots(_distinct_numbers(df, marks).unionByName(self._edges))
+        return _look_up(df, marks, slots, row_id, slots.count())
+
+
+def _distinct_numbers(df: DataFrame, marks: Mapping[str, _Mark]) -> DataFrame:
+    each = (sql.struct(axis=literal(mark.axis), at=mark.number, side=literal(mark.side)) for mark in marks.values())
+    return df.selectExpr(sql.rows(each)).where("at IS NOT NULL").distinct()
+
+
+def _with_slots(numbers: DataFrame) -> DataFrame:
+    ranked = with_total_before(numbers, "passed", "abs(side)", ["at", "side"], keys=["axis"])
+    return checkpoint(ranked.selectExpr(*numbers.columns, f"1 + passed + int(side = {_FLOOR}) AS slot"))
+
+
+def _look_up(df: DataFrame, marks: Mapping[str, _Mark], slots: DataFrame, row_id: str, rows: int) -> DataFrame:
+    for name, mark in marks.items():
+        own = slots.where(f"axis = {literal(mark.axis)} AND side = {mark.side}").select("at", "slot")
+        joined = join_evenly(df.selectExpr("*", f"{mark.number} AS at"), own, ["at"], row_id, rows=rows)
+        df = joined.selectExpr("* EXCEPT (at, slot)", f"coalesce(slot, 0) AS {name}")
+    return df
 
 
 class Axis:
-    """The slots made by the inclusive ranges from ``low`` to ``high``, where a null bound is open.
+    """The tree over the slots between so many bounds.
 
-    Slot 0 is for unknown values, null or NaN, and belongs only to ranges without any bound. Up to
-    ``inline_limit`` distinct bounds are built into the expression that finds a slot; with more, the
-    values are ranked among them by a distributed sort.
+    Slot 0 is for unknown values, null or NaN, and belongs only to ranges without any bound.
     """
 
-    def __init__(self, ranges: DataFrame, low: str, high: str, inline_limit: int = 2000):
-        self.low, self.high = low, high
-        # A value equal to a bound sorts behind it if that is a floor, and before it if a ceiling.
-        bounds = [sql.struct(at=f"double({low})", side="-1"), sql.struct(at=f"double({high})", side="1")]
-        self._edges = ranges.selectExpr(sql.rows(bounds)).where("at IS NOT NULL").distinct()
-        edges = self._edges.limit(inline_limit + 1).collect()
-        if len(edges) <= inline_limit:
-            self._cuts = sorted(at if side < 0 else math.nextafter(at, math.inf) for at, side in edges)
-            count = len(edges)
-        else:
-            self._cuts = None
-            count = self._edges.count()
-        self._levels = (count + 1).bit_length()
+    def __init__(self, bounds: int):
+        self._levels = (bounds + 1).bit_length()
         self._leaves = 2**self._levels
 
     @property
@@ -46,42 +100,20 @@ class Axis:
         """The span of a range without bounds."""
         return sql.struct(first="0L", last=f"{self._leaves - 1}L")
 
-    def with_slot(self, df: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the slot of ``value``."""
-        known = f"nanvl(double({value}), NULL)"
-        if self._cuts is None:
-            return self._with_ranked_slot(df, known, name)
-        cuts = f"CAST({literal(self._cuts)} AS array<double>)"
-        steps = literal([2**level for level in reversed(range(self._levels))])
-        bisect = f"(passed, step) -> passed + if(get({cuts}, passed + step - 1) <= {known}, step, 0)"
-        slot = f"if({known} IS NULL, 0L, 1L + aggregate({steps}, 0, {bisect}))"
-        return computed_once(df, **{name: slot})
-
-    def _with_ranked_slot(self, df: DataFrame, known: str, name: str) -> DataFrame:
-        placed = df.selectExpr("*", f"{known} AS at")
-        values = placed.where("at IS NOT NULL").selectExpr("at", "0 AS side").distinct()
-        ranked = with_total_before(values.unionByName(self._edges), "passed", "abs(side)", ["at", "side"])
-        return placed.join(ranked.where("side = 0"), "at", "left").selectExpr(
-            *df.columns, f"coalesce(1L + passed, 0L) AS {name}"
-        )
-
-    def with_span(self, ranges: DataFrame, name: str) -> DataFrame:
-        """Replace each range's bounds by a struct of its ``first`` and ``last`` slot."""
-        located = self.with_slot(self.with_slot(ranges, self.low, "low_slot"), self.high, "high_slot")
-        span = sql.struct(
-            first="if(high_slot = 0, low_slot, greatest(low_slot, 1))",
-            last=f"if(high_slot = 0, {self._leaves - 1}, high_slot)",
+    def span(self, low_slot: str, high_slot: str) -> str:
+        return sql.struct(
+            first=f"if({high_slot} = 0, {low_slot}, greatest({low_slot}, 1))",
+            last=f"if({high_slot} = 0, {self._leaves - 1}, {high_slot})",
         )
-        return located.selectExpr(f"* EXCEPT ({self.low}, {self.high}, low_slot, high_slot)", f"{span} AS {name}")
 
     def path(self, slot: str) -> str:
         """The array of the nodes above ``slot``. The root is node 1, and n has the children 2n, 2n + 1."""
         leaf = f"{slot} + {self._leaves}"
         return sql.array(f"shiftright({leaf}, {level})" for level in range(self._levels + 1))
 
-    def cover(self, span: str) -> str:
-        """The array of the largest nodes that lie wholly within ``span``: at most two per level."""
-        start = f"(shiftright({span}.first + {self._leaves - 1}, level) + 1)"
+    def cover(self, span: str, skip: int = 0) -> str:
+        """The array of the largest nodes within ``span`` but for its first ``skip`` slots: at most two per level."""
+        start = f"(shiftright({span}.first + {self._leaves - 1 + skip}, level) + 1)"
         end = f"shiftright({span}.last + {self._leaves + 1}, level)"
         without_sibling = sql.array(
             [
@@ -91,3 +123,13 @@ class Axis:
         )
         levels = f"sequence(0, {self._levels})"
         return f"array_compact(flatten(transform({levels}, level -> {without_sibling})))"
+
+    def meeting_points(self, span: str, is_asking: bool) -> str:
+        """An array of which an asking and an asked span, neither empty, share one entry if they overlap, else none.
+
+        Either the asked span begins within the asking one, or the asking one begins further inside the asked
+        one. The nodes for the second case are negated.
+        """
+        path = self.path(f"{span}.first")
+        plain, negated = (self.cover(span), path) if is_asking else (path, self.cover(span, skip=1))
+        return f"concat({plain}, transform({negated}, node -> -node))"

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.operators import matching
+from studyfacts.functions.sql import exprs
+from studyfacts.operators import labels, matching, scoring
 from studyfacts.operators.cohort import StudyIndex
 from studyfacts.operators.matching import StudyFilter
 from studyfacts.plans.views import Views, views_of
@@ -98,6 +99,26 @@ def criterion_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr(KEY, "eligible", *(f"without_{test} - eligible AS gain_without_{test}" for test in tests))
 
 
+def match_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per hand-labelled study the patients whom its extracted facts rightly or wrongly accept or turn away."""
+    views = views_of(spark, data_dir)
+    labelled = labels.first_labels(views.labels()).select(KEY, *FACTS.names)
+    readings = matching.three_readings(scoring.pair_labels(labelled, views.entry_rules()))
+    index = StudyIndex(readings.withColumn(KEY, *exprs(f"struct({KEY} AS study, reading)")))
+    fits = index.count_patients(views.input("patients"), {"patients": []}).select(f"{KEY}.*", "patients")
+    return fits.groupBy("study").pivot("reading", ["extracted", "labelled", "both"]).sum("patients").selectExpr(
+        f"study AS {KEY}",
+        "`both` AS rightly_offered",
+        "extracted - `both` AS wrongly_offered",
+        "labelled - `both` AS wrongly_refused",
+    )
+
+
+def competing_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each recruiting study and condition the other recruiting studies that seek the same patients."""
+    return recruiting_index(views_of(spark, data_dir)).count_rivals()
+
+
 def covering_study_portfolio(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Pick recruiting studies one by one, so that together they give most patients an option."""
     views = views_of(spark, data_dir)

@@ -5,17 +5,19 @@ from random import Random
 
 import pytest
 
-from studyfacts.operators.cohort import StudyIndex
-from studyfacts.operators.ranges import Axis
+from studyfacts.functions import sql
+from studyfacts.operators.ranges import Grid
 from studyfacts.operators.rows import from_values
 from studyfacts.plans import matching
-from studyfacts.plans.views import Views
-from tests.support import assert_as_restated, restated_rows, tuples
+from tests.support import restated_rows, tuples
 
 
-@pytest.mark.parametrize("inline_limit", [2000, 3], ids=["few bounds", "many bounds"])
+@pytest.mark.parametrize("broadcast_rows", [2000, 3], ids=["few bounds", "many bounds"])
 @pytest.mark.parametrize("ranges", [3, 200])
-def test_a_value_meets_a_range_in_one_node_exactly_if_it_lies_in_it(spark, as_on_a_cluster, inline_limit, ranges):
+def test_a_value_meets_a_range_in_one_node_exactly_if_it_lies_in_it(
+    spark, as_on_a_cluster, monkeypatch, broadcast_rows, ranges
+):
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", broadcast_rows)
     rng = Random(ranges)
     grid = [round(rng.uniform(-5, 60), 1) for _ in range(80)]
     bounds = [(n, *(rng.choice([None, *rng.sample(grid, 3)]) for _ in "lh")) for n in range(ranges)]
@@ -27,20 +29,14 @@ def test_a_value_meets_a_range_in_one_node_exactly_if_it_lies_in_it(spark, as_on
         return (low is None or known >= low) and (high is None or known <= high)
 
     df = from_values(spark, bounds, "range int, low double, high double")
-    axis = Axis(df, "low", "high", inline_limit)
-    covers = axis.with_span(df, "span").selectExpr("range", f"explode({axis.cover('span')}) AS node")
-    points = axis.with_slot(from_values(spark, values, "point int, x double"), "x", "slot")
-    paths = points.selectExpr("point", f"explode({axis.path('slot')}) AS node")
+    grid = Grid(df, "range", x=("low", "high"))
+    covers = grid.spans.selectExpr("range", f"explode({grid.axes['x'].cover('x_span')}) AS node")
+    points = grid.with_slots(from_values(spark, values, "point int, value double"), "point", x="value")
+    paths = points.selectExpr("point", f"explode({grid.axes['x'].path('x_slot')}) AS node")
     expected = [(n, point) for n, low, high in bounds for point, value in values if lies_in(value, low, high)]
     assert sorted(tuples(covers.join(paths, "node").select("range", "point"))) == sorted(expected)
 
 
-def test_counts_are_the_same_when_bounds_are_ranked_by_sorting(spark, awkward_dir):
-    views = Views(spark, awkward_dir)
-    index = StudyIndex(views.entry_rules(), inline_limit=1)
-    assert_as_restated(index.count_studies(views.input("patients")).toArrow(), "match_patients", awkward_dir)
-
-
 def test_the_portfolio_is_the_greedy_cover(spark, any_dir):
     uncovered = defaultdict(set)
     for pair in restated_rows("candidates", any_dir):
