@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.functions.sql import identifier, literal, struct
+from studyfacts.functions.sql import exprs, identifier, literal, struct
+from studyfacts.operators.rows import join_evenly
 from studyfacts.preset import FACTS, KEY
+from studyfacts.scratch import checkpoint
 from studyfacts.spec import FactSpec
 
 _DIALECT = {
@@ -39,11 +41,11 @@ def write_label_template(sample: DataFrame, folder: str, spec: FactSpec = FACTS)
     write_sheets(sheet.repartition(1).sortWithinPartitions(KEY), folder)
 
 
-def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: int = 32) -> DataFrame:
+def read_sheets(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``sheet_name``, ``row_no`` and the text of the named columns, from the CSV files at ``path``.
 
-    Every file is read by its own header, so people may reorder columns or add theirs; a file
-    without one of ``columns`` among its first ``width`` is an error. A row is identified by its
+    Every file is read by its own header, so people may reorder columns or add any number of
+    theirs; a file without one of ``columns`` is an error. A row is identified by its
     file and its position in it, unless the file has ``sheet_name`` and ``row_no`` columns, as an
     export of many sheets does. Empty cells are null.
     """
@@ -57,20 +59,28 @@ def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: i
     def missing(name: str) -> str:
         return f"raise_error(file_name || {literal(f' has no column {name}')})"
 
-    return _below_headers(_read_records(spark, path, width), wanted).selectExpr(
-        f"coalesce({cell('sheet_name', 'file_name')}, '') AS sheet_name",
-        f"bigint({cell('row_no', 'string(row_no)')}) AS row_no",
-        *(f"{cell(name, missing(name))} AS {identifier(name)}" for name in columns),
+    records = _below_headers(checkpoint(_read_records(spark, path)), wanted)
+    return checkpoint(
+        records.selectExpr(
+            f"coalesce({cell('sheet_name', 'file_name')}, '') AS sheet_name",
+            f"bigint({cell('row_no', 'string(row_no)')}) AS row_no",
+            *(f"{cell(name, missing(name))} AS {identifier(name)}" for name in columns),
+        )
     )
 
 
-def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record, headers too, as an array of ``cells``. Spark would apply one file's header to all."""
-    positional = ", ".join(f"c{place} string" for place in range(width))
-    records = spark.read.schema(positional).options(**_DIALECT, multiLine="true").csv(path)
-    return records.selectExpr(
-        "array(*) AS cells", "_metadata.file_path", "_metadata.file_name", "monotonically_increasing_id() AS place"
-    )
+
+    def read(schema: str, *columns: str) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", columnNameOfCorruptRecord="unfit")
+        return reader.csv(path).selectExpr(*columns, "_metadata.file_path", "monotonically_increasing_id() AS place")
+
+    # Read as one column, a wider record is handed over whole, and its commas bound its cells.
+    commas = read("c0 string, unfit string", "regexp_count(coalesce(unfit, c0, ''), ',') AS commas")
+    headers = commas.groupBy("file_path").agg(*exprs("min_by(commas, place) AS commas"))
+    (width,) = headers.selectExpr("coalesce(max(commas), 0) + 1").first()
+    return read(", ".join(f"c{place} string" for place in range(width)), "array(*) AS cells", "_metadata.file_name")
 
 
 def _below_headers(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
@@ -81,10 +91,8 @@ def _below_headers(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
         # Lines are cut at LF, so that a CR within a cell survives. CRLF line ends leave one on the last column.
         before_crlf="array_position(transform(cells, name -> endswith(name, '\\r')), true) - 1",
     )
-    # A multi-line CSV file is read by one task anyway, so these windows gather nothing larger.
-    in_file = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    return (
-        records.selectExpr("*", f"row_number() {in_file} - 1L AS row_no")
-        .selectExpr("*", f"first(if(row_no = 0, {layout}, NULL)) {in_file} AS layout")
-        .where("row_no > 0")
-    )
+    firsts = records.groupBy("file_path").agg(*exprs("min(place) AS start", "min_by(cells, place) AS cells"))
+    layouts = checkpoint(firsts.selectExpr("file_path", "start", f"{layout} AS layout"))
+    # One task reads all of a multi-line CSV file, so the places of its records are consecutive.
+    placed = join_evenly(records, layouts, ["file_path"], spread_by="place")
+    return placed.selectExpr("*", "place - start AS row_no").where("row_no > 0")

@@ -73,6 +73,16 @@ def test_each_sheet_is_read_by_its_own_header(spark, tmp_path, store_dir, caplog
     assert "loaded 3 label rows" in caplog.text
 
 
+def test_a_sheet_of_a_hundred_columns_beside_a_narrow_one(spark, tmp_path):
+    extra = [f'remark\n"{n}"' for n in range(91)]
+    save(tmp_path / "filled/wide.csv", [*extra, *HEADER, "row_no"], [*extra, "A", "30", "", "", *["TRUE"] * 4, "17"])
+    save(tmp_path / "filled/narrow.csv", HEADER, ["B", *[""] * 7])
+    assert tuples(evaluation.load_label_folder(spark, str(tmp_path / "filled"))) == [
+        ("narrow.csv", 1, "B", *[None] * 7),
+        ("wide.csv", 17, "A", 30.0, None, None, *[True] * 4),
+    ]
+
+
 def test_a_sheet_without_a_column_leaves_the_stored_labels_alone(spark, tmp_path, store_dir):
     save(tmp_path / "good/a.csv", HEADER, ["A", *[""] * 7])
     save(tmp_path / "bad/b.csv", HEADER[:-1], ["B", *[""] * 6])
