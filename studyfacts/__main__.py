@@ -7,14 +7,23 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
+
 from studyfacts.jobs import all_jobs
-from studyfacts.plans.extraction import configured_model
-from studyfacts.session import build_session
+from studyfacts.plans.reports import REPORTS
+from studyfacts.session import build_session, chosen_model, configured_model
+from studyfacts.sources.reports import Order, sorted_lines
 
 log = logging.getLogger("studyfacts")
 
 # The job parameters that can be given as options, by their annotation.
-_OPTION_TYPES = {"int": int, "int | None": int, "float": float, "str": str, "str | None": str}
+_OPTION_KINDS = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {"type": str},
+    "bool": {"action": argparse.BooleanOptionalAction},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -27,10 +36,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if option_type := _OPTION_TYPES.get(parameter.annotation):
+            if kind := _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None")):
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=option_type, default=parameter.default, help="default: %(default)s")
+                command.add_argument(flag, **kind, default=parameter.default, help="default: %(default)s")
         command.add_argument("--output", help="new folder for the result as Parquet; otherwise it is shown")
+        command.add_argument("--rows", type=int, help="show only so many of the sorted rows")
         command.add_argument("--master", help="Spark master, such as local[8]")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
@@ -38,19 +48,26 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = build_session(options.pop("master"), dict(each.partition("=")[::2] for each in options.pop("conf")))
     if model := inspect.signature(job).parameters.get("model"):
-        options["model"] = configured_model(spark) or model.default
+        options["model"] = configured_model(spark) or chosen_model(spark, model.default)
         log.info("the model is: %s", options["model"].name)
     result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(40, truncate=60)
+        lines = sorted_lines(result, REPORTS.get(job) or _by_first_column(result))
+        for (line,) in (lines if rows is None else lines.limit(rows + 1)).toLocalIterator():
+            print(line)
+
+
+def _by_first_column(df: DataFrame) -> Order:
+    first = df.schema[0]
+    return Order(number=first.name) if isinstance(first.dataType, NumericType) else Order(texts=[first.name])
 
 
 if __name__ == "__main__":

@@ -1,12 +1,13 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore what follows, so two records glued onto one
-line would pass as the first of them. Here a text is parsed as the member of a wrapping object, and
-counts as JSON only if the parser arrives at the member behind it.
+line would pass as the first of them. Here a text is parsed as the first element of a list, and counts
+as JSON only if the next and last element is a seal, which no text can know.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from studyfacts.functions.sql import identifier, literal
@@ -15,40 +16,54 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'trouble')"
 )
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# From the end of the last match, over strings, punctuation and integers, to the next number that isn't one.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*[,\]}])"
+)
 
 
-def _wrapped(text: str) -> str:
-    return f"""concat('{{"value":', {text}, ',"finished":true}}')"""
+def _before_seal(text: str) -> str:
+    return f"""concat('[', {text}, ',"{_SEAL}"]')"""
 
 
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value. False for null."""
-    skimmed = f"from_json({_wrapped(text)}, 'finished boolean, trouble string', {_STRICT})"
-    return f"({skimmed} <=> struct(true AS finished, string(NULL) AS trouble))"
+    return f"(get(from_json({_before_seal(text)}, 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"
 
 
-def parse_as(text: str, spark_type: str) -> str:
-    """The members of ``text`` that ``spark_type`` names; null unless all of it is JSON.
+def parse_as(text: str, struct: str) -> str:
+    """The members of ``text`` that the type ``struct`` names; null unless all of it is a JSON object.
 
     Other members are skipped without being built. A member of the wrong shape is null and leaves
     its neighbours alone. Spark reports that as it reports broken JSON, so only such rare texts are
-    skimmed a second time to tell the two apart.
+    read a second time to tell the two apart.
     """
-    schema = literal(f"value {spark_type}, finished boolean, trouble string")
-    parsed = f"from_json({_wrapped(text)}, {schema}, {_STRICT})"
-    sound = f"parsed.finished AND (parsed.trouble IS NULL OR {is_json(text)})"
-    return f"transform(array({parsed}), parsed -> if({sound}, parsed.value, NULL))[0]"
+    schema = literal(f"{_SEAL} array<{struct.removesuffix('>')}, {_SEAL}: boolean>>, trouble string")
+    parsed = f"""from_json(concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}'), {schema}, {_STRICT})"""
+    sound = f"if(parsed.trouble IS NULL, get(parsed.{_SEAL}, 1).{_SEAL}, {is_json(text)})"
+    return f"transform(array({parsed}), parsed -> if({sound}, get(parsed.{_SEAL}, 0), NULL))[0]"
 
 
 def parse_variant(text: str) -> str:
-    """All of ``text`` as a variant, for values of unknown shape. Pass its column to ``unwrap``."""
-    return f"try_parse_json({_wrapped(text)})"
+    """All of ``text`` as a variant; null unless it is JSON in which no object repeats a name."""
+    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_SEAL}'"
+    parsed = f"try_parse_json({_before_seal(text)})"
+    return f"transform(array({parsed}), parsed -> if({is_whole}, try_variant_get(parsed, '$[0]'), NULL))[0]"
+
+
+def shield_numbers(text: str) -> str:
+    """``text`` with its fractions disguised as strings, until ``unshield_numbers``.
+
+    Where a member is read as JSON text, Spark prints it anew, and would round each fraction to a double.
+    """
+    return f"""regexp_replace({text}, {literal(_UP_TO_FRACTION)}, '$1"{_SEAL}$2"')"""
 
 
-def unwrap(parsed: str, path: str = "") -> str:
-    """The variant at ``path``, such as ``.a[0]``, of a ``parse_variant``; null unless that was JSON."""
-    is_whole = f"try_variant_get({parsed}, '$.finished') IS NOT NULL"
-    return f"if({is_whole}, try_variant_get({parsed}, {literal(f'$.value{path}')}), NULL)"
+def unshield_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, '"{_SEAL}([^"]*)"|^{_SEAL}', '$1')"""
 
 
 def struct_type(leaves: Mapping[str, str]) -> str:
@@ -73,7 +88,13 @@ def member(parsed: str, path: str) -> str:
 def non_empty_string(variant: str) -> str:
     """The text of a JSON string that isn't empty; null for every other value."""
     text = f"try_cast({variant} AS string)"
-    return f"if(schema_of_variant({variant}) = 'STRING' AND {text} <> '', {text}, NULL)"
+    is_number = f"startswith({text}, '{_SEAL}')"
+    return f"if(schema_of_variant({variant}) = 'STRING' AND {text} <> '' AND NOT {is_number}, {text}, NULL)"
+
+
+def scalar_text(variant: str) -> str:
+    """The text of a JSON string, number or boolean; null for a list or an object."""
+    return f"if(left(schema_of_variant({variant}), 5) IN ('ARRAY', 'OBJEC'), NULL, try_cast({variant} AS string))"
 
 
 def integer(variant: str) -> str:

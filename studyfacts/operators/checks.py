@@ -39,10 +39,11 @@ def require_sound_split(criteria: DataFrame) -> None:
     _require_zeros(split_invariant(criteria), "sections and routing flags disagree")
 
 
-def require_complete_facts(facts: DataFrame, still_due: DataFrame) -> None:
-    """Raise if a study has several facts rows, or if any is still due."""
-    counts = facts.selectExpr(_SURPLUS_ROWS).withColumn("still_due", still_due.selectExpr("count(*)").scalar())
-    _require_zeros(counts, "facts and criteria don't add up")
+def require_complete_facts(facts: DataFrame, due: DataFrame) -> None:
+    """Raise if a study has several facts rows, or if one of those that were ``due`` has none."""
+    counts = rows_per_key(facts=facts, due=due)
+    faults = counts.selectExpr("count_if(facts > 1) AS repeated", "count_if(facts = 0) AS still_due")
+    _require_zeros(faults, "facts and criteria don't add up")
 
 
 def reconcile_counts(studies: DataFrame, extracted: DataFrame, labels: DataFrame, predicted: DataFrame) -> DataFrame:

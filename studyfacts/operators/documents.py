@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import member, parse_as, struct_type
+from studyfacts.functions.json_text import member, parse_as, scalar_text, struct_type
 from studyfacts.operators.rows import computed_once
 from studyfacts.preset import STUDY_FIELDS
 from studyfacts.spec import Field
@@ -14,14 +14,17 @@ from studyfacts.spec import Field
 
 def _parsed_type(field: Field) -> str:
     """A type that every JSON value fits, so that one mistyped value costs no other."""
-    if field.type.startswith("map<"):
-        return field.type
-    return "variant" if field.type.startswith(("array<", "struct<", "variant")) else "string"
+    return field.type if field.type.startswith("map<") else "variant"
 
 
 def _typed(value: str, field: Field) -> str:
+    if field.type.startswith(("array<", "map<", "struct<", "variant")):
+        return f"try_cast({value} AS {field.type}) AS {field.name}"
+    value = scalar_text(value)
     if field.type in ("int", "bigint"):
-        value = f"regexp_replace({value}, '[.]0+$', '')"
+        value = f"get(filter(array(try_cast({value} AS decimal(38, 19))), number -> number % 1 = 0), 0)"
+    if field.type == "boolean":
+        value = f"get(filter(array({value}), word -> word IN ('true', 'false')), 0)"
     return f"try_cast({value} AS {field.type}) AS {field.name}"
 
 
@@ -29,7 +32,8 @@ def flatten_payload(df: DataFrame, fields: Iterable[Field], column: str = "paylo
     """Replace the JSON text in ``column`` by one typed column per field.
 
     A field is null where its path is absent, is JSON null or can't take the type, and where the
-    text isn't JSON. No row is lost.
+    text isn't JSON. A list or an object is no text, only a whole number is an integer, and only true
+    and false are booleans; quotes around them don't matter. No row is lost.
     """
     fields = list(fields)
     wanted = struct_type({field.path: _parsed_type(field) for field in fields})

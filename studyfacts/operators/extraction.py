@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from studyfacts import clients
 from studyfacts.clients import Model
 from studyfacts.functions import answers
-from studyfacts.functions.json_text import parse_variant, unwrap
+from studyfacts.functions.json_text import parse_variant
 from studyfacts.functions.sql import all_of, exprs, literal, names_where
 from studyfacts.functions.text import digest
 from studyfacts.operators.rows import computed_once, join_summary
@@ -70,7 +70,7 @@ def typed_facts(df: DataFrame, answer: str, spec: FactSpec = FACTS) -> DataFrame
 def flatten_facts(predictions: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Add the facts in the JSON text ``answer``. An answer that breaks the spec counts as none."""
     parsed = computed_once(predictions, parsed=parse_variant("answer"))
-    typed = typed_facts(parsed, unwrap("parsed"), spec)
+    typed = typed_facts(parsed, "parsed", spec)
     return typed.withColumn("answer", *exprs("if(valid, answer, NULL)")).drop("parsed", "valid")
 
 

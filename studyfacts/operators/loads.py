@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import is_json, non_empty_string, parse_as
+from studyfacts.functions.json_text import is_json, non_empty_string, parse_as, shield_numbers, unshield_numbers
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import digest
 from studyfacts.operators.documents import study_fields
@@ -23,11 +23,9 @@ IS_RECORD = f"{KEY} IS NOT NULL AND source_batch IS NOT NULL"
 # Which of two sightings of a study is newer. Rows that came from no line have nulls after the batch.
 RECENCY = ["source_batch", "load_at", "file_name", "line_no"]
 
-
-def batch_files(lines: DataFrame) -> DataFrame:
-    """The lines of files that are named like a batch, which leaves out notes and half-sent files."""
-    prefix, suffix = map(literal, BATCH_GLOB.split("*"))
-    return lines.where(f"startswith(file_name, {prefix}) AND endswith(file_name, {suffix})")
+# A file named like a batch, which leaves out notes and half-sent files.
+_IN_BATCH = "startswith(file_name, {}) AND endswith(file_name, {})".format(*map(literal, BATCH_GLOB.split("*")))
+_IS_FILLED = "line RLIKE " + literal(r"\P{IsWhite_Space}")
 
 
 def parse_lines(lines: DataFrame, payload: bool = True) -> DataFrame:
@@ -35,15 +33,28 @@ def parse_lines(lines: DataFrame, payload: bool = True) -> DataFrame:
 
     Leave ``payload`` out where it isn't needed: the parser then skips it.
     """
+    return _parse(lines.where(f"{_IN_BATCH} AND {_IS_FILLED}"), "true", payload)
+
+
+def land(lines: DataFrame, payload: bool = True) -> DataFrame:
+    """All that a load needs to know of each line, from one pass. Checkpoint it for the functions that take it.
+
+    Like ``parse_lines`` without the ``line``, but with every line and whether it is ``in_batch``. For a line that
+    doesn't count, ``malformed`` is null.
+    """
+    marked = lines.selectExpr("*", f"{_IN_BATCH} AS in_batch")
+    return _parse(marked, f"in_batch AND {_IS_FILLED}", payload).drop("line")
+
+
+def _parse(lines: DataFrame, counts: str, payload: bool) -> DataFrame:
     members = f"{KEY}: variant, source_batch: variant" + (", payload: string" if payload else "")
-    has_content = literal(r"\P{IsWhite_Space}")
-    filled = batch_files(lines).where(f"line RLIKE {has_content}")
-    return computed_once(filled, record=parse_as("line", f"struct<{members}>")).selectExpr(
+    record = parse_as(shield_numbers("line") if payload else "line", f"struct<{members}>")
+    return computed_once(lines, record=f"if({counts}, {record}, NULL)").selectExpr(
         *lines.columns,
         f"{non_empty_string(f'record.{KEY}')} AS {KEY}",
         f"{non_empty_string('record.source_batch')} AS source_batch",
-        *(["record.payload"] if payload else []),
-        f"record IS NULL AND NOT {is_json('line')} AS malformed",
+        *([f"{unshield_numbers('record.payload')} AS payload"] if payload else []),
+        f"if({counts}, record IS NULL AND NOT {is_json('line')}, NULL) AS malformed",
     )
 
 
@@ -52,40 +63,38 @@ def records(lines: DataFrame, payload: bool = True) -> DataFrame:
     return parse_lines(lines, payload).where(IS_RECORD).drop("line", "malformed")
 
 
-def without_aborted_loads(lines: DataFrame) -> DataFrame:
-    """The lines of those loads that have no malformed line."""
-    return _in_sound_loads(lines, parsed=parse_lines(lines, payload=False))
-
-
-def _in_sound_loads(df: DataFrame, parsed: DataFrame) -> DataFrame:
+def _sound_records(landed: DataFrame) -> DataFrame:
+    """The records of the loads that have no malformed line."""
     # Loads are few and each is a hot key, so the aborted ones are looked up in a list and not joined.
-    aborted = parsed.where("malformed").selectExpr("collect_set(load_at)").scalar()
-    return df.withColumn("aborted", aborted).where("NOT array_contains(aborted, load_at)").drop("aborted")
+    aborted = landed.where("malformed").selectExpr("collect_set(load_at)").scalar()
+    return landed.where(IS_RECORD).withColumn("aborted", aborted).where("NOT array_contains(aborted, load_at)")
 
 
-def winning_records(lines: DataFrame) -> DataFrame:
-    """The raw rows that the loads leave behind: per key, the newest batch of the last load with it."""
+def _winners(landed: DataFrame, among: list[str]) -> DataFrame:
     precedence = ["load_at", "source_batch", "file_name", "line_no"]
-    return latest_per_key(records(lines), [KEY], precedence).selectExpr(
-        KEY, "payload", "load_at AS ingested_at", "source_batch"
-    )
+    winners = latest_per_key(_sound_records(landed), among, precedence)
+    return winners.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch")
+
+
+def winning_records(landed: DataFrame) -> DataFrame:
+    """The raw rows that the sound loads leave behind: per key, the newest batch of the last load with it."""
+    return _winners(landed, [KEY])
+
+
+def winners_by_load(landed: DataFrame) -> DataFrame:
+    """The raw rows that each sound load brings, with its time as ``ingested_at``."""
+    return _winners(landed, [KEY, "load_at"])
 
 
-def upsert_report(target: DataFrame, lines: DataFrame) -> DataFrame:
+def upsert_report(target: DataFrame, landed: DataFrame) -> DataFrame:
     """Per load: whether it aborts, and rows before, landed, inserted, updated and after."""
-    landed = parse_lines(lines, payload=False).selectExpr(
-        "load_at", "file_name", "line_no", "malformed", f"if({IS_RECORD}, {KEY}, NULL) AS {KEY}"
-    )
-    landed = checkpoint(landed.distinct())
     evidence = stack(
-        lines.selectExpr("load_at"),
-        batch_files(lines).selectExpr("load_at", "true AS in_batch"),
-        landed.selectExpr("load_at", "malformed"),
-        _key_arrivals(target, _in_sound_loads(landed, parsed=landed)),
+        landed.select("load_at", "file_name", "line_no", "in_batch", "malformed").distinct(),
+        _key_arrivals(target, _sound_records(landed)),
     )
     loads = evidence.groupBy("load_at").agg(
         *exprs(
-            "count(in_batch) = 0 OR count_if(malformed) > 0 AS aborted",
+            "count_if(in_batch) = 0 OR count_if(malformed) > 0 AS aborted",
             "count(malformed) AS lines",
             "count_if(is_new) AS inserted",
             "count_if(NOT is_new) AS updated",
@@ -103,12 +112,23 @@ def upsert_report(target: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def upsert_totals(report: DataFrame) -> DataFrame:
+    """An ``upsert_report`` in one row: loads ``applied``, ``aborted`` and ``since`` when, and their rows."""
+    return report.selectExpr(
+        "count_if(NOT aborted) AS applied",
+        "count_if(aborted) AS aborted",
+        "min(load_at) FILTER (WHERE aborted) AS since",
+        "sum(inserted) AS inserted",
+        "sum(updated) AS updated",
+    )
+
+
 def _key_arrivals(target: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per load and key, which ``is_new`` if no earlier load had it.
 
     The stored keys act as a load with a null time, which sorts first and inserts the whole table.
     """
-    keys = offered.where(f"{KEY} IS NOT NULL").selectExpr(KEY, "load_at").distinct()
+    keys = offered.selectExpr(KEY, "load_at").distinct()
     is_new = f"row_number() OVER (PARTITION BY {KEY} ORDER BY load_at) = 1 AS is_new"
     return stack(keys, target.selectExpr(KEY)).selectExpr("load_at", is_new)
 

@@ -1,7 +1,7 @@
 """From saved registry responses to keyed study records.
 
-Which elements to keep is decided on their keys alone. Page bodies join in at the end, by page, so no
-study document is shuffled by its key and no fetch is gathered in one task.
+Which elements to keep is decided on their keys alone. The documents join in at the end, by page, so they are
+shuffled once, never by their key, and no fetch is gathered in one task.
 """
 
 from __future__ import annotations
@@ -10,10 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import integer, member, non_empty_string, parse_as, struct_type
+from studyfacts.functions.json_text import (
+    integer,
+    member,
+    non_empty_string,
+    parse_as,
+    shield_numbers,
+    struct_type,
+    unshield_numbers,
+)
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import computed_once, first_per_key, with_group_minimum
+from studyfacts.operators.rows import computed_once, first_per_key, stack, with_group_minimum
 from studyfacts.preset import KEY, KEY_PATH
 from studyfacts.scratch import checkpoint
 
@@ -22,27 +30,34 @@ _ELEMENT = [*_PAGE, "position"]
 _BODY = "struct<studies: array<string>, nextPageToken: variant, totalCount: variant>"
 
 
-def _parse_bodies(pages: DataFrame) -> DataFrame:
+def _parse_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``page``, which is null unless the response succeeded and is a JSON object."""
-    return computed_once(pages, page=f"if(http_status = 200, {parse_as('body', _BODY)}, NULL)")
+    return computed_once(pages, page=f"if(http_status = 200, {parse_as(body, _BODY)}, NULL)")
 
 
-def list_elements(pages: DataFrame, key_path: str = KEY_PATH) -> DataFrame:
-    """One row per element that a fetch got to see: its place, its key, and whether it ``is_new``.
-
-    A fetch ends before its first failed or empty page, and after its first page without a token for
-    the next. An element is new if it has a key that no earlier element of the fetch had.
-    """
+def parse_pages(pages: DataFrame, key_path: str = KEY_PATH) -> DataFrame:
+    """Each page with the ``keys`` and ``payloads`` of its elements, and whether it ``is_last`` of its fetch."""
     raw_key = member(parse_as("study", struct_type({key_path: "variant"})), key_path)
     raw_keys = f"transform(page.studies, study -> {raw_key})"
-    listed = _parse_bodies(pages).selectExpr(
+    return _parse_bodies(pages, shield_numbers("body")).selectExpr(
         *_PAGE,
         f"transform({raw_keys}, key -> {non_empty_string('key')}) AS keys",
+        f"transform(page.studies, study -> {unshield_numbers('study')}) AS payloads",
         f"{non_empty_string('page.nextPageToken')} IS NULL AS is_last",
     )
+
+
+def list_elements(parsed: DataFrame) -> DataFrame:
+    """One row per element that a fetch got to see: its place, its key, and whether it ``is_new``.
+
+    A fetch ends before its first failed or empty page, and after its first page without a token for
+    the next. An element is new if it has a key that no earlier element of the fetch had. The ``parsed``
+    pages are read more than once, so they should be checkpointed.
+    """
+    listed = parsed.select(*_PAGE, "keys", "is_last").distinct()
     end = "CASE WHEN keys IS NULL OR size(keys) = 0 THEN page_no - 1 WHEN is_last THEN page_no END"
     elements = (
-        with_group_minimum(checkpoint(listed.distinct()), ["source_batch"], "last", end, "page_no")
+        with_group_minimum(listed, ["source_batch"], "last", end, "page_no")
         .where("last IS NULL OR page_no <= last")
         .selectExpr(*_PAGE, f"posexplode(keys) AS (position, {KEY})")
     )
@@ -61,25 +76,25 @@ def cap_records(elements: DataFrame, cap: int) -> DataFrame:
     return _with_written_before(elements).where(f"written_before < {cap:d}").drop("written_before")
 
 
-def key_records(pages: DataFrame, elements: DataFrame) -> DataFrame:
-    """The new ones among ``elements`` as records: key, ``payload`` and ``source_batch``."""
-    wanted = (
-        elements.where("is_new")
-        .groupBy(*_PAGE)
-        .agg(*exprs(f"collect_list(struct(position, {KEY})) AS wanted"))
-    )
-    bodies = pages.selectExpr(*_PAGE, "http_status", "body").dropDuplicates(_PAGE)
-    records = f"transform(wanted, each -> struct(each.{KEY}, page.studies[each.position] AS payload))"
-    return _parse_bodies(bodies.join(wanted, _PAGE)).selectExpr(
-        f"inline({records}) AS ({KEY}, payload)", "source_batch"
+def key_records(parsed: DataFrame, elements: DataFrame) -> DataFrame:
+    """The new ones among ``elements`` as records: key, ``payload`` and ``source_batch``.
+
+    Each task gets a stretch of pages, so a small fetch lies in one task and a large one in many.
+    """
+    wanted = elements.where("is_new").select(*_PAGE, "position")
+    by_page = stack(parsed, wanted).repartitionByRange(*_PAGE).groupBy(*_PAGE)
+    pages = by_page.agg(
+        *exprs("first(keys, true) AS keys", "first(payloads, true) AS payloads", "collect_list(position) AS wanted")
     )
+    records = f"transform(wanted, at -> struct(keys[at] AS {KEY}, payloads[at] AS payload))"
+    return pages.selectExpr(f"inline({records})", "source_batch")
 
 
 def ingest_report(pages: DataFrame, caps: Sequence[int], key_path: str = KEY_PATH) -> DataFrame:
     """Per fetch and cap: elements ``written`` and ``skipped`` until the cap, and the last key written."""
     each_cap = f"explode({literal(list(caps))}) AS cap"
     counts = (
-        _with_written_before(list_elements(pages, key_path))
+        _with_written_before(list_elements(checkpoint(parse_pages(pages, key_path).drop("payloads"))))
         .selectExpr("*", each_cap)
         .where("written_before < cap")
         .groupBy("source_batch", "cap")

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from studyfacts import kernels
 from studyfacts.functions.numbers import percent, rounded_quotient
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains
@@ -44,6 +45,21 @@ def path_coverage(df: DataFrame, fields: Iterable[Field], column: str = "payload
     return coverage.selectExpr("*", "total - present AS missing")
 
 
+def json_structure(df: DataFrame, key: str = KEY, column: str = "payload") -> DataFrame:
+    """Per ``path`` at any depth and ``json_type``: its ``occurrences``, its ``documents`` and an ``example`` key.
+
+    The elements of a list share the path ``[]``. Of equally named members the last counts. A document that is
+    missing or isn't JSON is one value of type ``unreadable``. Tasks tally their documents before the shuffle.
+    """
+    columns = "path string, json_type string, occurrences bigint, documents bigint, example string"
+    return (
+        df.select(key, column)
+        .mapInArrow(kernels.path_tallies, columns)
+        .groupBy("path", "json_type")
+        .agg(*exprs("sum(occurrences) AS occurrences", "sum(documents) AS documents", "min(example) AS example"))
+    )
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The ``count`` of each value of ``column``, null included."""
     return df.groupBy(column).count()

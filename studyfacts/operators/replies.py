@@ -8,18 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import answers, sql
-from studyfacts.functions.json_text import integer, parse_variant, unwrap
+from studyfacts.functions.json_text import integer, is_json, parse_as, parse_variant
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.chunks import by_chunk, in_chunks
 from studyfacts.operators.extraction import typed_facts
-from studyfacts.operators.rows import computed_once, first_per_key, summarise_fields
+from studyfacts.operators.rows import computed_once, first_per_key, join_evenly, summarise_fields
 from studyfacts.preset import FACTS, KEY
+from studyfacts.scratch import checkpoint
 from studyfacts.spec import FactSpec
 
 SERIES = ["run_name", KEY]
 CALL_ORDER = ["called_at", "call_id"]
 
-_ANSWER = unwrap("envelope", ".structured_output[0].raw_message")
+_ANSWER = "try_variant_get(envelope, '$.structured_output[0].raw_message')"
 
 
 def of_runs(log: DataFrame, *runs: str) -> DataFrame:
@@ -29,7 +30,16 @@ def of_runs(log: DataFrame, *runs: str) -> DataFrame:
 
 def parse_replies(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Add the parsed reply as ``envelope``, whether its answer is ``valid``, and the facts."""
-    return typed_facts(computed_once(log, envelope=parse_variant("reply")), _ANSWER, spec)
+    envelope = f"coalesce({parse_variant('reply')}, if({is_json('reply')}, {_answer_and_usage('reply')}, NULL))"
+    return typed_facts(computed_once(log, envelope=envelope), _ANSWER, spec)
+
+
+def _answer_and_usage(reply: str) -> str:
+    """The envelope of a reply that repeats a member name, which a variant can't hold, from just the needed parts."""
+    output = f"get({parse_as(reply, 'struct<structured_output: array<string>>')}.structured_output, 0)"
+    usage = parse_as(reply, "struct<usage: struct<prompt_tokens: variant, completion_tokens: variant>>")
+    answer = parse_as(output, "struct<raw_message: variant>")
+    return f"to_variant_object({sql.struct(structured_output=f'array({answer})', usage=f'{usage}.usage')})"
 
 
 def first_answers(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
@@ -43,7 +53,7 @@ def call_usage(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Each call once, with its validity and its billed prompt and completion tokens."""
 
     def billed(name: str) -> str:
-        return integer(unwrap("envelope", f".usage.{name}")) + f" AS {name}"
+        return integer(f"try_variant_get(envelope, '$.usage.{name}')") + f" AS {name}"
 
     return (
         parse_replies(log, spec)
@@ -65,9 +75,9 @@ def violations(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     return offences.selectExpr(
         "call_id",
         *SERIES,
-        f"""CASE
+        """CASE
             WHEN reply IS NULL THEN 'no_reply'
-            WHEN {unwrap("envelope")} IS NULL THEN 'not_json'
+            WHEN envelope IS NULL THEN 'not_json'
             WHEN given IS NULL THEN 'no_answer'
             WHEN missing IS NOT NULL THEN 'missing_key'
             WHEN extra IS NOT NULL THEN 'extra_key'
@@ -124,6 +134,14 @@ def _flips_per_series(calls: DataFrame, spec: FactSpec) -> DataFrame:
     )
 
 
+def bursts_within_reach(bursts: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The bursts that lie at most ``gap_minutes`` outside the time that the new ``spans`` of their series take."""
+    gap = f"INTERVAL {gap_minutes:d} MINUTES"
+    reach = spans.groupBy(*SERIES).agg(*exprs(f"min(first_call) - {gap} AS since", f"max(last_call) + {gap} AS until"))
+    reached = join_evenly(bursts, checkpoint(reach), SERIES, "first_call", "inner")
+    return reached.where("last_call >= since AND first_call <= until").drop("since", "until")
+
+
 def merge_bursts(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Join the spans of a series that overlap or lie at most ``gap_minutes`` apart.
 

@@ -33,15 +33,6 @@ def is_correct(fact: Fact, tolerance: float = TOLERANCE, prefix: str = "predicte
     return values_match(fact.name, f"{prefix}_{fact.name}", tolerance if fact.is_number else 0.0)
 
 
-def compare_fields(pairs: DataFrame, spec: FactSpec = FACTS, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each pair once per fact, with its name in ``field`` and whether it is ``correct``."""
-    verdicts = (
-        sql.struct(field=literal(fact.name), correct=is_correct(fact, tolerance))
-        for fact in spec.facts
-    )
-    return pairs.selectExpr("*", sql.rows(verdicts))
-
-
 def with_accuracy(counts: DataFrame, compared: str = "pairs") -> DataFrame:
     """Add ``accuracy_pct``, the percentage of ``compared`` that is ``correct``."""
     return counts.selectExpr("*", f"{percent('correct', compared)} AS accuracy_pct")

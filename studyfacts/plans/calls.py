@@ -18,7 +18,7 @@ def flatten_replies(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def reply_violations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine every reply that breaks the fact schema, with its raw text, and list the reasons."""
-    rejected = replies.violations(views_of(spark, data_dir).to_parse("model_replies"))
+    rejected = replies.violations(views_of(spark, data_dir).input("model_replies"))
     return Store(spark, store_dir).table("quarantine.replies").replace(rejected).drop("reply")
 
 
@@ -39,16 +39,16 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_call_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the model changes its answer when asked about the same study again."""
-    return replies.answer_drift(views_of(spark, data_dir).to_parse("model_replies"))
+    return replies.answer_drift(views_of(spark, data_dir).input("model_replies"))
 
 
 def token_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each run's billed tokens against the estimate, and show what its needless calls cost."""
     views = views_of(spark, data_dir)
-    return costs.spend_report(views.to_parse("model_replies"), views.texts())
+    return costs.spend_report(views.input("model_replies"), views.texts())
 
 
 def learn_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit billed prompt tokens to text length, and compare the fit with four characters per token."""
     views = views_of(spark, data_dir)
-    return costs.fit_token_cost(views.to_parse("model_replies"), views.texts())
+    return costs.fit_token_cost(views.input("model_replies"), views.texts())

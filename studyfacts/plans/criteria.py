@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import sampling, sections
 from studyfacts.plans import stages
-from studyfacts.plans.views import views_of
+from studyfacts.plans.views import CRITERIA_TABLE, views_of
 from studyfacts.preset import KEY
 from studyfacts.sources.store import Store
 
 
 def build_trials(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the raw documents into the typed trials table, one row per study."""
-    return stages.store_trials(views_of(spark, data_dir).to_parse("studies_raw"), Store(spark, store_dir))
+    views = views_of(spark, data_dir)
+    return stages.store_trials(views.input("studies_raw"), Store(spark, store_dir), views.raw_version())
 
 
 def split_criteria_strict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the two sections of every text with clean headers, and flag the rest for the model."""
-    return stages.store_criteria(views_of(spark, data_dir).texts(), Store(spark, store_dir))
+    views = views_of(spark, data_dir)
+    return stages.store_criteria(views.texts(), Store(spark, store_dir), views.raw_version())
 
 
 def split_criteria_lenient(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store whatever sections each text's headers allow, and which of five layouts it has."""
     criteria = sections.split_lenient(views_of(spark, data_dir).texts())
-    return Store(spark, store_dir).table("core.trial_criteria").replace(criteria)
+    return Store(spark, store_dir).table(CRITERIA_TABLE).replace(criteria)
 
 
 def split_method_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.clients import STAND_IN, WORDING_RULES, Model
+from studyfacts.clients import WORDING_RULES, Model
 from studyfacts.functions.sql import any_of
 from studyfacts.operators import extraction, labels, sampling, scoring, sections
 from studyfacts.operators.corpus import IMPLAUSIBLE
@@ -14,7 +14,7 @@ from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.plans import stages
 from studyfacts.plans.views import LABELS_TABLE, PREDICTIONS_TABLE, views_of
 from studyfacts.preset import FACTS, KEY
-from studyfacts.scratch import checkpoint
+from studyfacts.session import chosen_model
 from studyfacts.sources import sheets
 from studyfacts.sources.store import Store
 
@@ -67,7 +67,7 @@ def load_label_folder(spark: SparkSession, data_dir: str, store_dir: str | None
     Unreadable cells are listed with their sheet and key in ``eval.label_problems`` first.
     """
     store = Store(spark, store_dir)
-    cells = checkpoint(sheets.read_sheets(spark, data_dir, [KEY, *FACTS.names]))
+    cells = sheets.read_sheets(spark, data_dir, [KEY, *FACTS.names])
     report = store.table("eval.label_problems")
     rejected, doubtful = (
         report.replace(labels.invalid_labels(cells))
@@ -88,7 +88,7 @@ def load_labels(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """Land the hand-filled rows as CSV, validate their cells, and store the typed labels."""
     store = Store(spark, store_dir)
     folder = store.new_folder("eval.sheets")
-    sheets.write_sheets(views_of(spark, data_dir).to_parse("hand_labels"), folder)
+    sheets.write_sheets(views_of(spark, data_dir).input("hand_labels"), folder)
     return load_label_folder(spark, folder, store.root)
 
 
@@ -98,7 +98,7 @@ def invalid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_eval_sample(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Ask the model about the frozen sample, and store raw and typed answers so that scoring is free."""
     store = Store(spark, store_dir)
@@ -106,12 +106,12 @@ def predict_eval_sample(
         "*", "false AS needs_llm_split", "string(NULL) AS criteria_text"
     )
     prompts = extraction.build_prompt(sample).selectExpr(KEY, "criteria_block")
-    answers = store.table("eval.eval_predictions").replace(extraction.try_extract(prompts, model))
+    answers = store.table("eval.eval_predictions").replace(extraction.try_extract(prompts, chosen_model(spark, model)))
     return store.table(PREDICTIONS_TABLE).replace(extraction.flatten_facts(answers))
 
 
 def evaluate_extraction(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Run the whole loop, store the disagreements, and score each fact and all of them ``overall``."""
     store = Store(spark, store_dir)
@@ -136,7 +136,7 @@ def compare_candidate_model(
     The default candidate is the free rule baseline, which shows what the paid calls buy.
     """
     views = views_of(spark, data_dir)
-    labelled = rows_with_keys(views.to_parse("studies_raw"), views.labels().selectExpr(KEY).distinct())
+    labelled = rows_with_keys(views.documents(), views.labels().selectExpr(KEY).distinct())
     answers = extraction.extract(stages.criteria_of(labelled), model)
     candidate = Store(spark, store_dir).table("eval.candidate_facts").replace(answers)
     return scoring.compare_runs(views.labels(), views.facts(), candidate).withColumnsRenamed(

@@ -9,14 +9,15 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts import clients
 from studyfacts.clients import STAND_IN, Model
 from studyfacts.functions.sql import literal
 from studyfacts.operators import chunks, costs, extraction, loads, replies, rows, sampling, sections
+from studyfacts.operators.documents import study_fields
 from studyfacts.plans import stages
 from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import FACTS, KEY
-from studyfacts.scratch import checkpoint
+from studyfacts.scratch import checkpoint, in_portions
+from studyfacts.session import chosen_model, configured_model
 from studyfacts.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -41,104 +42,98 @@ def plan_pending_extractions(spark: SparkSession, data_dir: str, budget: int = 5
 
 
 def pilot_extraction(
-    spark: SparkSession, data_dir: str, model: Model = STAND_IN, size: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, model: Model | None = None, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Try the model on a few random clean studies, and show each answer beside its sections."""
     drawn = sampling.random_sample(sections.clean_rows(views_of(spark, data_dir).criteria()), size, seed)
     shown = [KEY, "inclusion_text", "exclusion_text"]
     prompts = extraction.build_prompt(drawn).selectExpr(*shown, "criteria_block")
-    answers = checkpoint(extraction.try_extract(prompts, model))
+    answers = checkpoint(extraction.try_extract(prompts, chosen_model(spark, model)))
     return extraction.flatten_facts(answers).selectExpr(*shown, "answer")
 
 
 def extract_facts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model: Model | None = None,
+    round_size: int = stages.ROUND_SIZE,
 ) -> DataFrame:
-    """Store the facts of every study that has criteria. A failed call gives a row of nulls."""
-    table = stages.facts_table(Store(spark, store_dir))
-    facts = stages.extract_incremental(views_of(spark, data_dir).to_parse("studies_raw"), table, model)
-    return facts.selectExpr(KEY, *FACTS.names, "extraction_path")
+    """Store the facts of every study that has criteria. A failed call gives a row of nulls.
 
-
-def configured_model(spark: SparkSession) -> Model | None:
-    """The hosted model that the ``spark.studyfacts.model.*`` settings name, if they name one."""
-
-    def setting(name: str) -> str | None:
-        return spark.conf.get(f"spark.studyfacts.model.{name}", None)
-
-    if not setting("url"):
-        return None
-    if not setting("name"):
-        raise ValueError("spark.studyfacts.model.url needs spark.studyfacts.model.name")
-    limits = {name: int(setting(name)) for name in ("threads", "tasks") if setting(name)}
-    return clients.hosted_model(setting("url"), setting("name"), setting("keyVariable"), **limits)
+    Answers are stored in rounds of at most ``round_size``, and a new run goes on after the last stored one.
+    """
+    table, studies = stages.facts_table(Store(spark, store_dir)), views_of(spark, data_dir).documents()
+    facts = stages.extract_incremental(studies, table, chosen_model(spark, model), round_size=round_size)
+    return facts.selectExpr(KEY, *FACTS.names, "extraction_path")
 
 
 def extract_with_hosted_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the facts as read by the hosted model that the session's settings name.
-
-    Without such settings no language model is involved: wording rules answer instead, so that the job
-    can be rehearsed offline. ``answered_by`` says which it was, and the rules' answers go to a table of
-    their own, where they never keep a study from being sent to the real model.
-    """
-    store = Store(spark, store_dir)
-    if model := configured_model(spark):
-        table = stages.facts_table(store)
-    else:
-        log.warning("spark.studyfacts.model.url isn't set: answering by wording rules, not by a model")
-        model, table = clients.WORDING_RULES, store.table("eval.rule_facts")
-    facts = stages.extract_incremental(views_of(spark, data_dir).to_parse("studies_raw"), table, model)
+    """Store the facts as read by the hosted model that the session's settings name, or fail if they name none."""
+    if not (model := configured_model(spark)):
+        raise ValueError("set spark.studyfacts.model.url and spark.studyfacts.model.name to reach a hosted model")
+    table = stages.facts_table(Store(spark, store_dir))
+    facts = stages.extract_incremental(views_of(spark, data_dir).documents(), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "answered_by")
 
 
-def _loaded_rows(views: Views) -> DataFrame:
-    """The raw rows that the waiting loads insert or replace."""
-    return loads.winning_records(loads.without_aborted_loads(views.to_parse("batch_lines")))
+def _loaded_texts(views: Views) -> DataFrame:
+    """The key and ``criteria_text`` of the studies that the waiting loads insert or replace."""
+    winners = loads.winning_records(checkpoint(loads.land(views.input("batch_lines"))))
+    return checkpoint(study_fields(winners.select(KEY, "payload"), "criteria_text"))
 
 
 def extract_facts_incremental(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Extract the raw table, apply the waiting loads, then extract only the studies without facts."""
     views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
-    stages.extract_incremental(views.to_parse("studies_raw"), table, model)
+    model = chosen_model(spark, model)
+    stages.extract_incremental(views.documents(), table, model)
     # The first run has verified every row that the loads leave alone, so only theirs can be pending.
-    facts = stages.extract_incremental(checkpoint(_loaded_rows(views)), table, model)
+    facts = stages.extract_incremental(_loaded_texts(views), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "run_no")
 
 
 def refresh_amended_facts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
-    """Extract again the studies whose text the waiting loads amend, and list the facts that changed."""
-    views, store = views_of(spark, data_dir), Store(spark, store_dir)
-    table = stages.facts_table(store)
-    facts = stages.extract_incremental(views.to_parse("studies_raw"), table, model)
-    amended = (
-        stages.criteria_of(_loaded_rows(views))
-        .join(facts.selectExpr(KEY, "criteria_digest AS extracted_from"), KEY)
-        .where(f"{stages.CRITERIA_DIGEST} <> extracted_from")
-    )
-    fresh = checkpoint(stages.fact_rows(amended, model, stages.next_run_no(table)))
-    changes = extraction.changed_fields(fresh.selectExpr(KEY, *FACTS.names), facts)
-    amendments = store.table("core.fact_amendments").upsert(changes, [KEY])
-    table.upsert(fresh, [KEY])
-    return amendments
+    """Extract again the studies whose text is no longer the one that their facts came from, and list what changed.
+
+    The texts are those of the raw table with the waiting loads applied. Earlier refreshes stay in the list.
+    """
+    views, store, model = views_of(spark, data_dir), Store(spark, store_dir), chosen_model(spark, model)
+    table, amendments = stages.facts_table(store), store.table("core.fact_amendments")
+    stages.require_one_kind(table, model)
+    if not table.exists():
+        stages.extract_incremental(views.documents(), table, model)
+    facts, run_no = table.read(), stages.next_run_no(table)
+
+    texts = rows.upsert(views.studies("criteria_text"), _loaded_texts(views))
+    digests = texts.selectExpr(KEY, f"{stages.CRITERIA_DIGEST} AS digest")
+    amended = rows.rows_with_keys(texts, digests.join(facts, KEY).where("digest <> criteria_digest").select(KEY))
+    for portion in in_portions(stages.criteria_of(amended), stages.ROUND_SIZE)[1]:
+        fresh = checkpoint(stages.fact_rows(portion, model, run_no))
+        amendments.upsert(extraction.changed_fields(fresh.selectExpr(KEY, *FACTS.names), facts), [KEY])
+        table.upsert(fresh, [KEY])
+    return amendments.read()
 
 
 def retry_failed_extractions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Ask once more for the studies whose stored call failed, which an incremental run never does.
 
     A facts table that doesn't exist yet starts from the production calls in the log.
     """
     views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
+    model = chosen_model(spark, model)
+    stages.require_one_kind(table, model)
     if not table.exists():
         table.replace(stages.logged_fact_rows(replies.first_answers(views.calls())))
     has_failed = extraction.has_failed()
     failed = table.read().where(has_failed).selectExpr(KEY)
-    to_retry = stages.criteria_of(rows.rows_with_keys(views.input("studies_raw"), failed))
+    to_retry = stages.criteria_of(rows.rows_with_keys(views.documents(), failed))
     attempts = checkpoint(stages.fact_rows(to_retry, model, stages.next_run_no(table)))
     facts = table.upsert(attempts.where(f"NOT {has_failed}"), [KEY])
     outcome = f"""if(retried,
@@ -149,15 +144,17 @@ def retry_failed_extractions(
 
 
 def extract_shared_prompts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Pay for one call per distinct prompt, and give its answer to every study that shares it."""
-    table = Store(spark, store_dir).table("core.prompt_answers")
+    table, model = Store(spark, store_dir).table("core.prompt_answers"), chosen_model(spark, model)
+    stages.require_one_kind(table, model)
     blocks = extraction.with_block_digest(views_of(spark, data_dir).criteria())
     unasked = rows.pending_rows(blocks, table.read(), ["digest"]) if table.exists() else blocks
-    prompts = unasked.drop(KEY).dropDuplicates(["digest"])
-    answers = table.append(extraction.flatten_facts(extraction.try_extract(prompts, model)))
-    return extraction.share_answers(blocks, answers.drop("answer"))
+    for prompts in in_portions(unasked.drop(KEY).dropDuplicates(["digest"]), stages.ROUND_SIZE)[1]:
+        answers = extraction.flatten_facts(extraction.try_extract(prompts, model))
+        table.append(answers.selectExpr("*", f"{literal(model.name)} AS answered_by"))
+    return extraction.share_answers(blocks, table.read().drop("answer", "answered_by"))
 
 
 def extract_in_rounds(
@@ -172,6 +169,7 @@ def extract_in_rounds(
     A round takes the ``rounds``-th part of all texts. Progress is read from ``facts`` alone, so a stop
     costs no more than the round in flight. ``before_commit`` may raise to abandon a round.
     """
+    stages.require_one_kind(facts, model)
     size = max(1, math.ceil(texts.count() / rounds))
     pending = rows.pending_rows(texts, facts.read()) if facts.exists() else texts
     for round_no, (first, last) in enumerate(chunks.key_ranges(pending, size), stages.next_run_no(facts)):
@@ -184,16 +182,19 @@ def resume_extraction(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    model: Model = STAND_IN,
+    model: Model | None = None,
     rounds: int = 4,
-    stop_in_round: int = 3,
+    stop_in_round: int | None = None,
 ) -> DataFrame:
     """Extract in committed rounds, as a restart drill: stop once in mid-round, then start again.
 
     The stop comes after the round's files are written and before they are published, the worst moment.
-    Set ``stop_in_round`` to 0 for a run without the drill.
+    That round's calls are made twice, so unless ``stop_in_round`` says otherwise, only a run with the free
+    stand-in stops, in round 3.
     """
-    store = Store(spark, store_dir)
+    store, model = Store(spark, store_dir), chosen_model(spark, model)
+    if stop_in_round is None and model is STAND_IN:
+        stop_in_round = 3
     texts = checkpoint(views_of(spark, data_dir).texts())
 
     def stop_once(round_no: int) -> None:

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.functions.sql import literal
 from studyfacts.operators import loads, pages
 from studyfacts.operators.checks import IntegrityError
 from studyfacts.operators.documents import study_summary
+from studyfacts.operators.rows import join_evenly
 from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
+from studyfacts.scratch import checkpoint
 from studyfacts.sources import batches
 from studyfacts.sources.store import Store
 
@@ -24,18 +25,18 @@ def fetch_pages_to_batches(
 
     Elements without a key are skipped, and a study served twice keeps its first version.
     """
-    lines = stages.publish_batches(views_of(spark, data_dir).to_parse("api_pages"), Store(spark, store_dir), cap)
+    lines = stages.publish_batches(views_of(spark, data_dir).input("api_pages"), Store(spark, store_dir), cap)
     return study_summary(loads.records(lines), "source_batch", KEY)
 
 
 def fetch_cap_report(spark: SparkSession, data_dir: str, caps: Sequence[int] = (20, 2000)) -> DataFrame:
     """Show what each fetch would write and skip if it stopped at so many studies."""
-    return pages.ingest_report(views_of(spark, data_dir).to_parse("api_pages"), caps)
+    return pages.ingest_report(views_of(spark, data_dir).input("api_pages"), caps)
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fetches are complete: their tokens link up to the end, and no study is missing."""
-    return pages.chain_audit(views_of(spark, data_dir).to_parse("api_pages"))
+    return pages.chain_audit(views_of(spark, data_dir).input("api_pages"))
 
 
 def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def load_page_folder(
 
 def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
     raw = stages.raw_table(store)
-    if all(report.aborted for report in stages.apply_loads(lines, raw)):
+    if not stages.apply_loads(lines, raw).applied:
         raise IntegrityError("nothing was loaded: there is no batch with lines, or one has a malformed line")
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
@@ -74,7 +75,7 @@ def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each waiting load without applying it: rows before, landed, inserted, updated, after."""
     views = views_of(spark, data_dir)
-    return loads.upsert_report(views.studies(), views.input("batch_lines"))
+    return loads.upsert_report(views.studies(), checkpoint(loads.land(views.input("batch_lines"), payload=False)))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +89,16 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_load_overlap(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct studies per load and so far. A load with a stored sketch isn't read again."""
+    """Estimate the distinct studies per load and so far. A load with a stored sketch isn't parsed again."""
     sketches = Store(spark, store_dir).table("raw.load_sketches")
     lines = views_of(spark, data_dir).input("batch_lines")
-    if sketches.exists() and (done := sketches.read().selectExpr("load_at").collect()):
-        lines = lines.where(f"load_at NOT IN ({', '.join(literal(load_at) for (load_at,) in done)})")
+    if sketches.exists():
+        lines = join_evenly(lines, sketches.read().select("load_at"), ["load_at"], "line_no", "left_anti")
     return loads.load_overlap(sketches.append(loads.key_sketches(lines)))
 
 
 def study_version_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store how each study's status, enrollment and criteria changed, which the raw table forgets."""
     views = views_of(spark, data_dir)
-    history = loads.version_history(views.to_parse("studies_raw"), views.to_parse("batch_lines"))
+    history = loads.version_history(views.input("studies_raw"), views.input("batch_lines"))
     return Store(spark, store_dir).table("core.study_history").replace(history)

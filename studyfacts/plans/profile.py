@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from studyfacts.functions.sql import literal
 from studyfacts.operators import profiling, sampling
 from studyfacts.operators.documents import study_fields
 from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY, MODULES_PATH, STUDY_FIELDS
+from studyfacts.sources import folders
+from studyfacts.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 PREVIEW_FIELDS = (
     "title",
@@ -30,13 +37,31 @@ def preview_studies(spark: SparkSession, data_dir: str, size: int = 20) -> DataF
 
 def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which modules the documents hold, and in what share of all studies."""
-    coverage = profiling.key_coverage(views_of(spark, data_dir).to_parse("studies_raw"), MODULES_PATH)
+    coverage = profiling.key_coverage(views_of(spark, data_dir).input("studies_raw"), MODULES_PATH)
     return coverage.toDF("module_name", "studies", "pct")
 
 
+def payload_structure(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, nct_id: str | None = None
+) -> DataFrame:
+    """List every path in the documents with its JSON types, and write out one study's payload for a person to read.
+
+    That is the study ``nct_id``, or else any that has a payload.
+    """
+    raw = views_of(spark, data_dir).input("studies_raw")
+    wanted = "true" if nct_id is None else f"{KEY} = {literal(nct_id)}"
+    if shown := raw.where(f"payload IS NOT NULL AND {wanted}").first():
+        path = Store(spark, store_dir).new_folder("reports.payloads") + "/payload.json"
+        folders.write_text(spark, path, shown.payload)
+        log.info("the payload of %s is in %s", shown[KEY], path)
+    elif nct_id is not None:
+        raise ValueError(f"there is no payload of {nct_id}")
+    return profiling.json_structure(raw).withColumnsRenamed({"documents": "studies", "example": f"example_{KEY}"})
+
+
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each modelled field, the documents where it is present, JSON null or missing."""
-    return profiling.path_coverage(views_of(spark, data_dir).to_parse("studies_raw"), STUDY_FIELDS.values())
+    return profiling.path_coverage(views_of(spark, data_dir).input("studies_raw"), STUDY_FIELDS.values())
 
 
 def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +72,7 @@ def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each phase is listed; a study with two phases counts under both."""
-    raw = views_of(spark, data_dir).to_parse("studies_raw")
+    raw = views_of(spark, data_dir).input("studies_raw")
     return profiling.element_counts(raw, STUDY_FIELDS["phases"].path).toDF("phase", "listings")
 
 
@@ -58,7 +83,7 @@ def criteria_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 95th and 99th percentile of text length per batch and overall."""
-    studies = study_fields(views_of(spark, data_dir).to_parse("studies_raw"), "criteria_text")
+    studies = study_fields(views_of(spark, data_dir).input("studies_raw"), "criteria_text")
     return profiling.approx_length_quantiles(studies, "criteria_text", by="source_batch")
 
 
@@ -75,4 +100,4 @@ def header_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each source batch, to catch the moment when the documents change shape."""
-    return profiling.batch_profile(views_of(spark, data_dir).to_parse("studies_raw"))
+    return profiling.batch_profile(views_of(spark, data_dir).input("studies_raw"))

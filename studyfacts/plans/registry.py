@@ -1,14 +1,20 @@
-"""The whole way from saved registry pages to the studies that accept a patient."""
+"""The whole way from the registry's documents to the studies that accept a patient."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.clients import STAND_IN, Model
-from studyfacts.operators import matching
+from studyfacts.clients import Model
+from studyfacts.functions.sql import exprs, literal, struct
+from studyfacts.operators import checks, loads, matching
+from studyfacts.operators.rows import latest_per_key, rows_with_keys
 from studyfacts.plans import stages
-from studyfacts.plans.views import views_of
+from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE, views_of
 from studyfacts.preset import KEY
+from studyfacts.scratch import checkpoint
+from studyfacts.session import chosen_model
 from studyfacts.sources.store import Store
 
 
@@ -16,20 +22,128 @@ def run_registry_to_matches(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    model: Model = STAND_IN,
+    model: Model | None = None,
     bmi: float = 32.0,
 ) -> DataFrame:
     """Batch, load, flatten, split and extract, then list the studies that accept this BMI without diabetes.
 
     Every stage checks its table before publishing it. Run it again over the same store, after a stop or
-    with new pages, and the model is asked only about studies that have no facts yet.
+    with new pages, and it starts from the earliest fetch that has changed. The model is asked only about
+    studies that have no facts yet.
     """
     views, store = views_of(spark, data_dir), Store(spark, store_dir)
-    raw = stages.raw_table(store, initial=views.input("studies_raw"))
-    stages.apply_loads(stages.publish_batches(views.input("api_pages"), store), raw)
-    trials = stages.store_trials(raw.read(), store)
-    criteria = stages.store_criteria(trials, store)
-    facts = stages.extract_incremental(criteria, stages.facts_table(store), model, lambda split: split)
+    raw, loaded = stages.raw_table(store, initial=views.input("studies_raw")), store.table("raw.loaded_fetches")
+    pages = views.input("api_pages")
+    fetches = pages.groupBy("source_batch").agg(*exprs("sum(hash(page_no, fetched_at, http_status)) AS checksum"))
+    if loaded.exists():
+        # A later fetch overrules an earlier one, so it is loaded again with it.
+        (changed,) = fetches.subtract(loaded.read()).selectExpr("min(source_batch)").first()
+        pages = pages.where(f"source_batch >= {literal(changed)}")
+    stages.apply_loads(stages.publish_batches(pages, store), raw)
+    loaded.replace(fetches)
+
+    trials, criteria = stages.model_studies(store)
+    facts = stages.extract_incremental(criteria, stages.facts_table(store), chosen_model(spark, model), _as_split)
     return matching.match_studies(facts, trials, bmi).selectExpr(
         KEY, "title", "min_bmi", "max_bmi", "extraction_path", "source_batch"
     )
+
+
+def track_matches_across_loads(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model: Model | None = None,
+    bmi: float = 32.0,
+) -> DataFrame:
+    """Apply the waiting loads one by one, and list the matches for this BMI that each added, removed or changed.
+
+    After each load the stored trials, criteria and facts are brought up to date, for that load's studies only.
+    The model is asked about new and amended texts alone. A second run, or one after a stop, skips what is done.
+    """
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    stages.raw_table(store, initial=views.input("studies_raw"))
+    tracker = _MatchTracker(store, chosen_model(spark, model), bmi)
+    arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(views.input("batch_lines")))))
+    waiting = (load_at for (load_at,) in arrivals.select("ingested_at").distinct().sort("ingested_at").toLocalIterator())
+    waiting = (load_at for load_at in waiting if not tracker.has_finished(load_at))
+
+    load_at = next(waiting, None)
+    tracker.catch_up(load_at)
+    while load_at:
+        tracker.apply(load_at, arrivals.where(f"ingested_at = {literal(load_at)}"))
+        load_at = next(waiting, None)
+    return tracker.changes()
+
+
+def _as_split(criteria: DataFrame) -> DataFrame:
+    return criteria
+
+
+def _tag(load_at: datetime | None) -> str:
+    return f"load-{load_at:%Y%m%dT%H%M%S%f}" if load_at else ""
+
+
+class _MatchTracker:
+    """Keeps the tables of a store in step with its raw table, and a history of the matches for one BMI.
+
+    The history has a row whenever a study's entry among the matches changes. Rows without a ``load_at`` record
+    how things stood before the tracked loads. Every write of a load carries its tag, so none happens twice.
+    """
+
+    def __init__(self, store: Store, model: Model, bmi: float):
+        self._store, self._model, self._bmi = store, model, bmi
+        self._raw, self._trials, self._criteria, self._facts, self._history = map(
+            store.table,
+            (RAW_TABLE, TRIALS_TABLE, CRITERIA_TABLE, FACTS_TABLE, "core." + f"matches_at_{bmi:g}".replace(".", "_")),
+        )
+
+    def has_finished(self, load_at: datetime) -> bool:
+        return bool(self._history.tagged_folder(_tag(load_at)))
+
+    def catch_up(self, next_load: datetime | None) -> None:
+        """Bring every table up to the raw table. If ``next_load`` broke off halfway, this finishes it."""
+        trials, criteria = stages.model_studies(self._store)
+        if not self._history.is_based_on(self._raw):
+            broke_off = next_load and self._raw.tagged_folder(_tag(next_load))
+            self._record(trials, criteria, next_load if broke_off else None)
+
+    def apply(self, load_at: datetime, winners: DataFrame) -> None:
+        if self.has_finished(load_at):
+            return
+        tag = _tag(load_at)
+        self._raw.upsert(winners, [KEY], tag)
+        version = self._raw.version()
+        self._trials.upsert(stages.trials_of(self._raw.read_tagged(tag)), [KEY], tag, basis=version)
+        trials = self._trials.read_tagged(tag)
+        self._criteria.delete(trials.where("criteria_text IS NULL").select(KEY))
+        self._criteria.upsert(stages.criteria_of(trials), [KEY], tag, checks.require_sound_split, version)
+        self._record(trials, self._criteria.read_tagged(tag), load_at)
+
+    def changes(self) -> DataFrame:
+        tracked = self._history.read().where("load_at IS NOT NULL")
+        change = "CASE WHEN before IS NULL THEN 'added' WHEN entry IS NULL THEN 'removed' ELSE 'changed' END"
+        shown = tracked.selectExpr("load_at", KEY, f"{change} AS change", "coalesce(entry, before) AS shown")
+        return shown.select("load_at", KEY, "change", "shown.*")
+
+    def _record(self, trials: DataFrame, criteria: DataFrame, load_at: datetime | None) -> None:
+        """Renew the facts of these trials, and add those whose entry has changed to the history."""
+        studies = checkpoint(
+            trials.select(KEY, "title", "overall_status").join(
+                criteria.selectExpr(KEY, "criteria_chars", f"{stages.CRITERIA_DIGEST} AS digest"), KEY, "left"
+            )
+        )
+        stages.require_one_kind(self._facts, self._model)
+        if self._facts.exists():
+            stale = self._facts.read().join(studies, KEY).where("digest IS NULL OR digest != criteria_digest")
+            self._facts.delete(stale.select(KEY))
+        facts = stages.extract_incremental(criteria, self._facts, self._model, _as_split)
+
+        entry = struct("title", "overall_status", "criteria_chars", "min_bmi", "max_bmi")
+        now = matching.match_studies(facts, studies, self._bmi).selectExpr(KEY, f"{entry} AS entry")
+        version = self._raw.version()
+        history = self._history.read_or_empty(like=now.selectExpr("*", "'' AS raw_version"))
+        earlier = latest_per_key(rows_with_keys(history, studies.select(KEY)), [KEY], ["raw_version"])
+        changed = now.join(earlier.selectExpr(KEY, "entry AS before"), KEY, "full").where("NOT entry <=> before")
+        stamps = f"CAST({literal(load_at)} AS timestamp_ntz) AS load_at", f"{literal(version)} AS raw_version"
+        self._history.append(changed.selectExpr("*", *stamps), _tag(load_at), basis=version)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 
-from studyfacts.clients import Model
+from studyfacts.clients import STAND_IN, Model
 from studyfacts.functions.sql import literal
 from studyfacts.functions.text import digest
 from studyfacts.operators import checks, loads, pages
@@ -15,9 +15,9 @@ from studyfacts.operators.documents import study_fields
 from studyfacts.operators.extraction import extract
 from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.operators.sections import split_strict
-from studyfacts.plans.views import FACTS_TABLE, RAW_TABLE
+from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE
 from studyfacts.preset import FACTS, KEY, STUDY_FIELDS
-from studyfacts.scratch import checkpoint
+from studyfacts.scratch import checkpoint, in_portions
 from studyfacts.sources import batches
 from studyfacts.sources.inputs import no_rows
 from studyfacts.sources.store import Store, Table
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # Stored with each facts row, to tell later whether the study's text is still the one it came from.
 CRITERIA_DIGEST = digest("criteria_text")
 
+# The most calls whose answers a failed extraction can lose.
+ROUND_SIZE = 1_000_000
+
 
 def raw_table(store: Store, initial: DataFrame | None = None) -> Table:
     """The raw table, which starts as a copy of ``initial`` if it doesn't exist yet."""
@@ -42,49 +45,78 @@ def facts_table(store: Store) -> Table:
 
 def publish_batches(saved_pages: DataFrame, store: Store, cap: int | None = None) -> DataFrame:
     """Write each fetch, up to ``cap`` records, as a batch; return the lines read back, as one load."""
-    elements = pages.list_elements(saved_pages)
+    parsed = checkpoint(pages.parse_pages(saved_pages))
+    elements = pages.list_elements(parsed)
     elements = checkpoint(elements if cap is None else pages.cap_records(elements, cap))
     folder = store.new_folder("raw.batches")
-    batches.write_batches(pages.key_records(saved_pages, elements), folder)
-    written, skipped = elements.selectExpr("count_if(is_new)", "count_if(NOT is_new)").collect()[0]
+    batches.write_batches(pages.key_records(parsed, elements), folder)
+    written, skipped = elements.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
     log.info("wrote %d records to %s; skipped %d keyless or repeated", written, folder, skipped)
     if not written:
         return no_rows(store.spark, "batch_lines")
     return batches.read_batches(store.spark, folder)
 
 
-def apply_loads(lines: DataFrame, raw: Table) -> list[Row]:
-    """Merge the sound loads among ``lines`` into ``raw`` in one write; return a report per load."""
-    stored = raw.read_or_empty(like=loads.winning_records(lines))
-    reports = sorted(loads.upsert_report(stored, lines).collect())
-    if sound := [literal(report.load_at) for report in reports if not report.aborted]:
-        winners = loads.winning_records(lines.where(f"load_at IN ({', '.join(sound)})"))
+def apply_loads(lines: DataFrame, raw: Table) -> Row:
+    """Merge the sound loads among ``lines``, which are read once, into ``raw`` in one write.
+
+    Returns how many loads were ``applied`` and ``aborted``, and how many rows they ``inserted`` and ``updated``.
+    """
+    landed = checkpoint(loads.land(lines))
+    winners = loads.winning_records(landed)
+    totals = loads.upsert_totals(loads.upsert_report(raw.read_or_empty(like=winners), landed)).first()
+    if totals.applied:
         raw.upsert(winners, [KEY], audit=checks.require_unique_keys)
-    for report in reports:
-        if report.aborted:
-            log.warning("load of %s aborted: a malformed line, or no batch file", report.load_at)
-        else:
-            log.info("load of %s: %d inserted, %d updated", report.load_at, report.inserted, report.updated)
-    return reports
+        log.info("applied %d loads: %d inserted, %d updated", totals.applied, totals.inserted, totals.updated)
+    if totals.aborted:
+        log.warning("aborted %d loads, first that of %s: a malformed line, or no batch file", totals.aborted, totals.since)
+    return totals
+
 
+def trials_of(raw: DataFrame) -> DataFrame:
+    return study_fields(raw).selectExpr(KEY, *STUDY_FIELDS, "source_batch", "ingested_at")
 
-def store_trials(raw: DataFrame, store: Store) -> DataFrame:
+
+def criteria_of(studies: DataFrame) -> DataFrame:
+    """The strict split of the texts in raw rows, or in rows that have their ``criteria_text`` already."""
+    texts = studies if "criteria_text" in studies.columns else study_fields(studies, "criteria_text")
+    return split_strict(texts.selectExpr(KEY, "criteria_text"))
+
+
+def store_trials(raw: DataFrame, store: Store, raw_version: str) -> DataFrame:
     """Replace the trials table by the flattened raw rows."""
-    trials = study_fields(raw).selectExpr(KEY, *STUDY_FIELDS, "source_batch", "ingested_at")
-    return store.table("core.trials").replace(trials)
+    return store.table(TRIALS_TABLE).replace(trials_of(raw), basis=raw_version)
 
 
-def store_criteria(trials: DataFrame, store: Store) -> DataFrame:
+def store_criteria(trials: DataFrame, store: Store, raw_version: str) -> DataFrame:
     """Replace the criteria table by the strict split, unless its routing flags are unsound."""
-    criteria = split_strict(trials.selectExpr(KEY, "criteria_text"))
-    return store.table("core.trial_criteria").replace(criteria, audit=checks.require_sound_split)
+    return store.table(CRITERIA_TABLE).replace(criteria_of(trials), audit=checks.require_sound_split, basis=raw_version)
+
+
+def model_studies(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored trials and criteria, each built anew if it lags behind the raw table."""
+    raw, trials, criteria = map(store.table, (RAW_TABLE, TRIALS_TABLE, CRITERIA_TABLE))
+    if not trials.is_based_on(raw):
+        store_trials(raw.read(), store, raw.version())
+    if not criteria.is_based_on(raw):
+        store_criteria(trials.read(), store, raw.version())
+    return trials.read(), criteria.read()
+
+
+def require_one_kind(answers: Table, model: Model) -> None:
+    """Raise if answers of ``model`` would meet the stand-in's, which would pass for real and block real calls."""
+    is_other_kind = f"(answered_by = {literal(STAND_IN.name)}) != {model.name == STAND_IN.name}"
+    if answers.exists() and (other := answers.read().where(is_other_kind).first()):
+        raise checks.IntegrityError(
+            f"{answers.path} holds answers by {other.answered_by}; use another store for those by {model.name}"
+        )
 
 
 def next_run_no(facts: Table) -> int:
     """The number for the next extraction run that stores rows in ``facts``, from 1."""
     if not facts.exists():
         return 1
-    return facts.read().selectExpr("coalesce(max(run_no), 0) + 1").collect()[0][0]
+    return facts.read().selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
 
 
 def fact_rows(criteria: DataFrame, model: Model, run_no: int) -> DataFrame:
@@ -108,28 +140,25 @@ def logged_fact_rows(answers: DataFrame) -> DataFrame:
     )
 
 
-def criteria_of(raw: DataFrame) -> DataFrame:
-    """The strict split of the texts in raw rows."""
-    return split_strict(study_fields(raw.selectExpr(KEY, "payload"), "criteria_text"))
-
-
 def extract_incremental(
     studies: DataFrame,
     facts: Table,
     model: Model,
     to_criteria: Callable[[DataFrame], DataFrame] = criteria_of,
+    round_size: int = ROUND_SIZE,
 ) -> DataFrame:
     """Append facts for the studies that have criteria but no facts row, and return the table.
 
-    A failed call has a row and isn't repeated. ``to_criteria`` turns studies into split criteria, and
-    sees only the pending ones. The rows are published once every study with criteria has exactly one.
+    The answers are stored in rounds of at most ``round_size``, so a failure loses no more than one. A failed
+    call has a row and isn't repeated. ``to_criteria`` turns studies into split criteria, and sees only the
+    pending ones. The last round is published only if every study with criteria then has exactly one row.
     """
-
-    def still_due(done: DataFrame) -> DataFrame:
-        return to_criteria(rows_with_keys(studies, pending_rows(studies.selectExpr(KEY), done)))
-
-    due = still_due(facts.read()) if facts.exists() else to_criteria(studies)
-    return facts.append(
-        fact_rows(due, model, next_run_no(facts)),
-        audit=lambda table: checks.require_complete_facts(table, still_due(table)),
-    )
+    require_one_kind(facts, model)
+    if facts.exists():
+        studies = rows_with_keys(studies, pending_rows(studies.selectExpr(KEY), facts.read()))
+    run_no = next_run_no(facts)
+    due, (*earlier, last) = in_portions(to_criteria(studies), round_size)
+    for number, portion in enumerate(earlier, 1):
+        facts.append(fact_rows(portion, model, run_no))
+        log.info("stored extraction round %d of %d", number, len(earlier) + 1)
+    return facts.append(fact_rows(last, model, run_no), audit=lambda table: checks.require_complete_facts(table, due))

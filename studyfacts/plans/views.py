@@ -10,11 +10,13 @@ from studyfacts.operators.extraction import has_failed
 from studyfacts.operators.sections import split_strict
 from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN, REFINED_EVAL_RUN
 from studyfacts.sources import folders
-from studyfacts.sources.inputs import input_path, no_rows, read_for_parsing, read_input
+from studyfacts.sources.inputs import input_path, no_rows, read_input
 from studyfacts.sources.store import Store
 
 # The stored tables that later jobs can take as their input.
 RAW_TABLE = "raw.studies_raw"
+TRIALS_TABLE = "core.trials"
+CRITERIA_TABLE = "core.trial_criteria"
 FACTS_TABLE = "core.trial_facts"
 LABELS_TABLE = "eval.eval_labels"
 PREDICTIONS_TABLE = "eval.eval_pred_flat"
@@ -38,15 +40,19 @@ class Views:
         """An input table."""
         return read_input(self.spark, self.data_dir, name)
 
-    def to_parse(self, name: str) -> DataFrame:
-        """An input table, in enough partitions for its text to be parsed on all cores."""
-        return read_for_parsing(self.spark, self.data_dir, name)
+    def raw_version(self) -> str:
+        """The version of the stored raw table that these views show; empty for input tables."""
+        return ""
+
+    def documents(self) -> DataFrame:
+        """Each study's key with its text, or with its ``payload`` where that is yet to be parsed."""
+        return self.input("studies_raw").selectExpr(KEY, "payload")
 
     def studies(self, *fields: str) -> DataFrame:
         """The key and the named document fields of every study."""
         if not fields:
             return self.input("studies_raw").selectExpr(KEY)
-        return study_fields(self.to_parse("studies_raw").selectExpr(KEY, "payload"), *fields)
+        return study_fields(self.input("studies_raw").selectExpr(KEY, "payload"), *fields)
 
     def texts(self, *fields: str) -> DataFrame:
         """The studies that have a ``criteria_text``."""
@@ -75,11 +81,14 @@ class Views:
 
     def labels(self) -> DataFrame:
         """The typed rows of the accepted label sheets."""
-        return labels.typed_labels(self.to_parse("hand_labels").drop("title", "note"))
+        return labels.typed_labels(self.input("hand_labels").drop("title", "note"))
 
 
 class StoreViews(Views):
-    """The same views of a store, whose own raw table, facts and labels take the place of the inputs."""
+    """The same views of a store, whose own raw table, facts and labels take the place of the inputs.
+
+    Its trials and criteria tables spare parsing the documents, but only while they don't lag behind the raw table.
+    """
 
     def __init__(self, store: Store):
         super().__init__(store.spark, store.root)
@@ -87,12 +96,26 @@ class StoreViews(Views):
 
     def input(self, name: str) -> DataFrame:
         if name == "studies_raw":
-            return self.store.table(RAW_TABLE).read()
+            return self.store.table(RAW_TABLE).read().select(KEY, "payload", "ingested_at", "source_batch")
         # In a store, every load has been applied and none is waiting.
         return no_rows(self.spark, name) if name == "batch_lines" else super().input(name)
 
-    def to_parse(self, name: str) -> DataFrame:
-        return self.input(name)
+    def raw_version(self) -> str:
+        return self.store.table(RAW_TABLE).version()
+
+    def documents(self) -> DataFrame:
+        return self.studies("criteria_text") if self._is_current(TRIALS_TABLE) else super().documents()
+
+    def studies(self, *fields: str) -> DataFrame:
+        if self._is_current(TRIALS_TABLE):
+            return self.store.table(TRIALS_TABLE).read().select(KEY, *fields)
+        return super().studies(*fields)
+
+    def criteria(self, *fields: str) -> DataFrame:
+        # With other fields, splitting the trials' texts again is cheaper than a join.
+        if not fields and self._is_current(CRITERIA_TABLE):
+            return self.store.table(CRITERIA_TABLE).read()
+        return super().criteria(*fields)
 
     def calls(self, run: str = PRODUCTION_RUN) -> DataFrame:
         tables = {PRODUCTION_RUN: FACTS_TABLE, REFINED_EVAL_RUN: PREDICTIONS_TABLE}
@@ -106,3 +129,6 @@ class StoreViews(Views):
 
     def labels(self) -> DataFrame:
         return self.store.table(LABELS_TABLE).read().selectExpr("*", "sheet_name AS labeler")
+
+    def _is_current(self, name: str) -> bool:
+        return self.store.table(name).is_based_on(self.store.table(RAW_TABLE))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILES_PER_PORTION = 30
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -30,3 +33,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its rows where the loss of an executor cannot reach them."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def in_portions(df: DataFrame, most_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Compute ``df`` now. Returns all of it, and one or more portions of it that each read only their own files."""
+    folder, files_each = new_folder(df.sparkSession), min(most_rows, _FILES_PER_PORTION)
+    df.write.option("maxRecordsPerFile", most_rows // files_each).parquet(folder)
+    read = df.sparkSession.read.schema(df.schema).parquet
+    whole = read(folder)
+    files = sorted(map(unquote, whole.inputFiles()))
+    return whole, [read(*files[first : first + files_each]) for first in range(0, len(files), files_each)] or [whole]

@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs outside an application that already has one."""
+"""A Spark session for running the jobs on their own, and the model that a session's settings name."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from studyfacts.clients import STAND_IN, Model, hosted_model
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +26,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("studyfacts").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def configured_model(spark: SparkSession) -> Model | None:
+    """The hosted model that the ``spark.studyfacts.model.*`` settings name, if they name one."""
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"spark.studyfacts.model.{name}", None)
+
+    if not setting("url"):
+        return None
+    if not setting("name"):
+        raise ValueError("spark.studyfacts.model.url needs spark.studyfacts.model.name")
+    limits = {name: int(setting(name)) for name in ("threads", "tasks") if setting(name)}
+    return hosted_model(setting("url"), setting("name"), setting("keyVariable"), **limits)
+
+
+def chosen_model(spark: SparkSession, given: Model | None) -> Model:
+    """The model that a job asks: the one it was given, else the configured one, else the stand-in."""
+    return given or configured_model(spark) or STAND_IN

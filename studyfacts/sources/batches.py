@@ -20,7 +20,7 @@ from studyfacts.sources.inputs import no_rows
 BATCH_GLOB = "studies_*.ndjson"
 
 # Orders the lines of a batch as its line numbers would, without counting them: part, split, row.
-_LINE_ORDER = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
+LINE_ORDER = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +35,16 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_batches(records: DataFrame, folder: str) -> None:
-    """Write one gzipped batch per ``source_batch``; each ``payload`` goes in as the JSON it is."""
+    """Write one gzipped batch per ``source_batch``; each ``payload`` goes in as the JSON it is.
+
+    Nothing is shuffled: each task writes a part of every batch that it has records of.
+    """
     envelope = f"trim(TRAILING '}}' FROM to_json(struct({KEY}, source_batch)))"
     lines = records.selectExpr(
         f"""concat({envelope}, ',"payload":', coalesce(payload, 'null'), '}}') AS line""",
         f"replace({literal(BATCH_GLOB)}, '*', source_batch) AS file_name",
     )
-    by_batch = lines.hint("rebalance", "file_name")
-    by_batch.write.partitionBy("file_name").text(folder, compression="gzip")
+    lines.write.partitionBy("file_name").text(folder, compression="gzip")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,7 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.where(f"_metadata.file_path RLIKE {name}").selectExpr(
         f"regexp_extract(_metadata.file_path, {name}, 1) AS file_name",
-        f"{_LINE_ORDER} AS line_no",
+        f"{LINE_ORDER} AS line_no",
         "value AS line",
         f"{literal(load_at)} AS load_at",
     )
@@ -82,4 +84,4 @@ def read_loads(spark: SparkSession, folder: str) -> DataFrame:
         return no_rows(spark, "batch_lines")
     schema = "value string, load_at timestamp_ntz, file_name string"
     lines = spark.read.schema(schema).text(folder, lineSep="\n")
-    return lines.selectExpr("file_name", f"{_LINE_ORDER} AS line_no", "value AS line", "load_at")
+    return lines.selectExpr("file_name", f"{LINE_ORDER} AS line_no", "value AS line", "load_at")

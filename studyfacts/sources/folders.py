@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,11 +28,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of the file at ``path``; 0 for a folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return 0 if status.isDirectory() else status.getLen()
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The entries of ``folder`` that Spark doesn't take for hidden."""
+    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(pattern))
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -47,6 +48,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, and fail if it is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, location = _locate(spark, path)

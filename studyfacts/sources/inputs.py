@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.preset import FACTS
-from studyfacts.sources import folders
 
 SCHEMAS = {
     "api_pages": (
@@ -40,10 +39,6 @@ ROW_IDS = {
     "patients": ("patient_id",),
 }
 
-# Bytes of Parquet: the least that Spark gives a scan task, and the least that is worth a task's parsing.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = 2**18
-
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -54,24 +49,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def useful_tasks(spark: SparkSession, size: int) -> int:
-    """How many tasks at a time can be kept busy parsing ``size`` bytes of Parquet."""
-    return max(1, min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose text is about to be parsed, which costs far more than its bytes suggest.
-
-    A file too small for Spark to split among half of the cores is dealt out to them. Larger tables are
-    never shuffled for this.
-    """
-    table = read_input(spark, data_dir, name)
-    size = folders.file_size(spark, input_path(data_dir, name))
-    tasks = useful_tasks(spark, size)
-    is_starved = tasks > 1 and size < tasks / 2 * _SMALLEST_SPLIT
-    return table.repartition(tasks, *ROW_IDS[name]) if is_starved else table
-
-
 def no_rows(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the columns of an input table."""
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{SCHEMAS[name]}>>))")

@@ -1,15 +1,17 @@
 """Stored Parquet tables whose every write becomes visible all at once or not at all.
 
 Plain Parquet has no ``MERGE``, an overwrite destroys the old rows before the new ones exist, and
-a broken append can leave half of its files behind. So each write goes to a folder of its own, and
-an empty marker file publishes it afterwards. Nothing is overwritten or deleted. A table has one
-writer at a time.
+a broken append can leave half of its files behind. So each write goes to a folder of its own, with a
+list of the files that make up the table from then on, and an empty marker file publishes it afterwards.
+Reading is a plain scan of those files. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,134 +19,189 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studyfacts import scratch
-from studyfacts.functions.sql import exprs, join_strategy
+from studyfacts.functions.sql import join_strategy
 from studyfacts.sources import folders
 
 Audit = Callable[[DataFrame], None]
 """Receives the table as a write would leave it, and vetoes that write by raising."""
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
+class _State(NamedTuple):
+    """A table after one write. ``version`` is the write's folder, and ``paths`` are relative to the table's."""
 
-class _Write(NamedTuple):
-    """A published write. Its fields, joined by dots, are the name of its marker file."""
-
-    version: str
-    mode: str
-    tag: str
-    key: str
-    upserted_rows: str = "0"
+    number: int = -1
+    version: str = ""
+    paths: Sequence[str] = ()
+    fields: Sequence[dict] = ()
+    basis: str = ""
 
 
 class Table:
     """A folder of published writes.
 
-    An upsert stores only the rows it is given, so its cost follows the change and not the table. After
-    ``compact_after`` appends and upserts, the table is rewritten in one piece.
+    An upsert or a deletion rewrites only the files that hold one of its keys. Once the rows lie in the
+    folders of more than ``compact_after`` writes, the table is rewritten in one piece.
 
-    A write that carries a ``tag`` happens once: repeating it, as a stream does with its last
-    increment after a restart, changes nothing.
+    A write that carries a ``tag`` happens once: repeating it, as a stream does with its last increment
+    after a restart, changes nothing. A write may name as its ``basis`` the version of the table that it
+    was derived from, so that readers can tell when it lags behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 48):
         self.spark = spark
         self.path = path
         self.compact_after = compact_after
-        self._schemas: dict[str, StructType] = {}
+        self._last_seen = _State()
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self.version())
+
+    def version(self) -> str:
+        """A name for the table's present rows that no other write of any table has; empty before the first."""
+        return self._state().version
+
+    def is_based_on(self, source: Table) -> bool:
+        """Whether the last write was derived from ``source`` as it is now."""
+        return self._state().basis == source.version() != ""
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned DataFrame."""
-        writes = self._writes()
-        if not writes:
+        state = self._state()
+        if not state.version:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._rows(writes)
+        return self._scan(state.paths, state.fields)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows as of now, or none with the columns of ``like`` before the first write."""
-        writes = self._writes()
-        return self._rows(writes) if writes else like.limit(0)
+        return self.read() if self.exists() else like.limit(0)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that the write with this tag brought."""
-        return self._scan([write for write in self._writes() if write.tag == tag]).drop("table_version")
+        return self._scan([self._tagged(tag)], self._state().fields)
 
     def tagged_folder(self, tag: str) -> str | None:
         """The folder of the write with this tag, if there is one."""
-        return next((self._folder(write) for write in self._writes() if write.tag == tag), None)
+        version = self._tagged(tag)
+        return version and f"{self.path}/{version}"
 
-    def replace(self, df: DataFrame, tag: str = "", audit: Audit | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, tag: str = "", audit: Audit | None = None, basis: str = "") -> DataFrame:
         """Make ``df`` the whole table, and return the table."""
-        return self._write(df, REPLACE, tag, audit)
+        return self._write(df, None, tag, audit, basis)
 
-    def append(self, df: DataFrame, tag: str = "", audit: Audit | None = None) -> DataFrame:
+    def append(self, df: DataFrame, tag: str = "", audit: Audit | None = None, basis: str = "") -> DataFrame:
         """Add ``df`` to the table, which is created if absent, and return the table."""
-        return self._write(df, APPEND, tag, audit)
+        return self._write(df, lambda old, new: old.paths, tag, audit, basis)
 
-    def upsert(self, df: DataFrame, key: Sequence[str], tag: str = "", audit: Audit | None = None) -> DataFrame:
+    def upsert(
+        self, df: DataFrame, key: Sequence[str], tag: str = "", audit: Audit | None = None, basis: str = ""
+    ) -> DataFrame:
         """Add ``df`` in place of all stored rows that share its never-null ``key``, and return the table."""
-        joined = "+".join(key)
-        if not joined or any(write.key not in ("", joined) for write in self._writes()):
-            raise ValueError(f"all upserts into {self.path} need the same key")
-        return self._write(df, UPSERT, tag, audit, joined)
+        if not key:
+            raise ValueError(f"an upsert into {self.path} needs a key")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that a later replacement made obsolete. They may go once no running job reads them."""
-        writes = self._writes()
-        return [self._folder(write) for write in writes[: -len(_since_replace(writes))]] if writes else []
+        def others(old: _State, new: _State) -> Sequence[str]:
+            return self._without(old, self._scan(new.paths, new.fields).select(*key), new.version)
+
+        return self._write(df, others, tag, audit, basis)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``keys`` in all of its columns."""
+        old = self._state()
+        new = _successor(old)._replace(fields=old.fields)
+        paths = self._without(old, scratch.checkpoint(keys), new.version)
+        if paths != old.paths:
+            self._publish(new._replace(paths=paths))
 
-    def _write(self, df: DataFrame, mode: str, tag: str, audit: Audit | None, key: str = "") -> DataFrame:
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current row. They may go once no running job reads them."""
+        state = self._state()
+        live = {_folder_of(path) for path in state.paths}
+        earlier = (name for name in folders.list_names(self.spark, self.path) if name < f"{state.number:010d}")
+        return [f"{self.path}/{name}" for name in earlier if name not in live]
+
+    def _write(
+        self,
+        df: DataFrame,
+        keep: Callable[[_State, _State], Sequence[str]] | None,
+        tag: str,
+        audit: Audit | None,
+        basis: str,
+    ) -> DataFrame:
+        """Write ``df``. If given, ``keep`` says which paths stay beside it; columns on one side only become null."""
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"tag {tag!r} must consist of letters, digits, '_' and '-'")
-        writes = self._writes()
-        if tag and any(write.tag == tag for write in writes):
-            return self._rows(writes)
-
-        write = _Write(f"{len(writes):010d}-{uuid.uuid4().hex}", mode if writes else REPLACE, tag, key)
-        df.write.parquet(self._folder(write))
-        self._schemas[write.version] = df.schema
-        if write.mode == UPSERT:
-            write = write._replace(upserted_rows=str(self._scan([write]).count()))
-        writes.append(write)
-        table = self._rows(writes)
+        if tag and self._tagged(tag):
+            return self.read()
+
+        old = self._state()
+        new = _successor(old)
+        df.write.parquet(f"{self.path}/{new.version}")
+        fields = {field["name"]: field for field in [*(old.fields if keep else ()), *df.schema.jsonValue()["fields"]]}
+        new = new._replace(paths=[new.version], fields=list(fields.values()), basis=basis)
+        if keep:
+            new = new._replace(paths=[*keep(old, new), new.version])
+        table = self._scan(new.paths, new.fields)
         if audit:
             audit(table)
-        folders.create_marker(self.spark, f"{self.path}/_published/{'.'.join(write)}")
+        self._publish(new, tag)
 
-        if len(_since_replace(writes)) > self.compact_after + 1:
-            return self.replace(table)
+        if len({path.partition("-")[0] for path in new.paths}) > self.compact_after + 1:
+            return self.replace(table, basis=basis)
         return table
 
-    def _writes(self) -> list[_Write]:
-        names = folders.list_names(self.spark, f"{self.path}/_published")
-        return [_Write(*name.split(".")) for name in names if not name.startswith(".")]
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/table_version={write.version}"
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if schema := self._schemas.get(writes[-1].version):
-            reader = reader.schema(StructType(list(schema)).add("table_version", "string"))
-        return reader.parquet(*map(self._folder, writes))
-
-    def _rows(self, writes: list[_Write]) -> DataFrame:
-        live = _since_replace(writes)
-        rows = self._scan(live)
-        columns = [name for name in rows.columns if name != "table_version"]
-        if upserts := [write for write in live if write.mode == UPSERT]:
-            key = upserts[0].key.split("+")
-            newest = self._scan(upserts).groupBy(*key).agg(*exprs("max(table_version) AS newest"))
-            newest = newest.hint(join_strategy(sum(int(write.upserted_rows) for write in upserts)))
-            rows = rows.join(newest, key, "left").where("newest IS NULL OR table_version >= newest")
-        return rows.selectExpr(*columns)
-
-
-def _since_replace(writes: list[_Write]) -> list[_Write]:
-    start = max(place for place, write in enumerate(writes) if write.mode == REPLACE)
-    return writes[start:]
+    def _without(self, old: _State, keys: DataFrame, version: str) -> Sequence[str]:
+        """Paths with the rows of ``old`` but for ``keys``. The others in the affected files are written anew."""
+        if not old.paths or not (count := keys.count()):
+            return old.paths
+        keys = keys.hint(join_strategy(count))
+        located = self._scan(old.paths, old.fields).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _in")
+        affected = {file for (file,) in located.join(keys, keys.columns, "left_semi").select("_in").distinct().collect()}
+        if not affected:
+            return old.paths
+        rest = f"{version}-rest"
+        self._scan(sorted(affected), old.fields).join(keys, keys.columns, "left_anti").write.parquet(f"{self.path}/{rest}")
+
+        opened = set(map(_folder_of, affected)).intersection(old.paths)
+        files = (f"{each}/{name}" for each in opened for name in folders.list_names(self.spark, f"{self.path}/{each}"))
+        return sorted({*old.paths, *(file for file in files if file.endswith(".parquet")), rest} - opened - affected)
+
+    def _publish(self, state: _State, tag: str = "") -> None:
+        folders.write_text(self.spark, f"{self.path}/{state.version}/_table.json", json.dumps(state._asdict()))
+        if tag:
+            folders.write_text(self.spark, f"{self.path}/_tags/{tag}/{state.version}", "")
+        folders.create_marker(self.spark, f"{self.path}/_published/{state.number}/{state.version}.{tag}")
+        self._last_seen = state
+
+    def _published(self, number: int) -> str:
+        """The version that was published as this write, if any was."""
+        return "".join(folders.list_names(self.spark, f"{self.path}/_published/{number}")).partition(".")[0]
+
+    def _tagged(self, tag: str) -> str | None:
+        attempts = folders.list_names(self.spark, f"{self.path}/_tags/{tag}")
+        return next((version for version in attempts if self._published(int(version[:10])) == version), None)
+
+    def _state(self) -> _State:
+        """The last published write. It is found by doubling and halving, since streams publish without end."""
+        seen, ahead = self._last_seen.number, 1
+        while self._published(seen + ahead):
+            ahead *= 2
+        if ahead > 1:
+            end = bisect_left(range(seen + ahead), True, seen + ahead // 2 + 1, key=lambda n: not self._published(n))
+            listing = folders.read_text(self.spark, f"{self.path}/{self._published(end - 1)}/_table.json")
+            self._last_seen = _State(**json.loads(listing))
+        return self._last_seen
+
+    def _scan(self, paths: Sequence[str], fields: Sequence[dict]) -> DataFrame:
+        schema = StructType.fromJson({"fields": fields})
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))
+
+
+def _successor(state: _State) -> _State:
+    return _State(state.number + 1, f"{state.number + 1:010d}-{uuid.uuid4().hex}")
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 class Store:
@@ -155,12 +212,12 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.is_one_off = not root
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The table ``layer.table``. Its folders come into being with its first write."""
-        return Table(self.spark, self.path(name))
+        return self._tables.setdefault(name, Table(self.spark, self.path(name)))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"

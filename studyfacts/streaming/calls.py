@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators import replies, scoring
 from studyfacts.operators.replies import SERIES
-from studyfacts.operators.rows import pending_rows
+from studyfacts.operators.rows import latest_per_key, pending_rows, stack
 from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN
 from studyfacts.scratch import checkpoint
@@ -18,7 +18,7 @@ from studyfacts.streaming.feed import Handler, consume
 
 
 def _consume_calls(
-    store: Store, name: str, data_dir: str, condense: Callable[[DataFrame], DataFrame], handle: Handler
+    store: Store, name: str, data_dir: str, condense: Callable[[DataFrame], DataFrame], handle: Handler, replay: bool
 ) -> None:
     """Pass each call to ``handle`` once, however far apart its copies arrive.
 
@@ -37,7 +37,7 @@ def _consume_calls(
         ledger.append(calls, tag)
         handle(ledger.read_tagged(tag), tag)
 
-    consume(store, name, data_dir, "model_replies", admit)
+    consume(store, name, data_dir, "model_replies", admit, replay)
 
 
 def _add_to(totals: Table, counts: DataFrame, keys: Sequence[str], tag: str) -> None:
@@ -47,7 +47,9 @@ def _add_to(totals: Table, counts: DataFrame, keys: Sequence[str], tag: str) ->
     totals.replace(both.groupBy(*keys).agg(*exprs(*sums)), tag)
 
 
-def stream_call_health(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_call_health(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, replay: bool = True
+) -> DataFrame:
     """Count calls, failures and late log rows per run and day; alert when over a tenth go wrong."""
     store = Store(spark, store_dir)
     daily = store.table("monitor.call_health")
@@ -67,34 +69,39 @@ def stream_call_health(spark: SparkSession, data_dir: str, store_dir: str | None
     def count(calls: DataFrame, tag: str) -> None:
         _add_to(daily, calls.drop("call_id", "called_at"), ["run_name", "call_date"], tag)
 
-    _consume_calls(store, "call_health", data_dir, outcomes, count)
+    _consume_calls(store, "call_health", data_dir, outcomes, count, replay)
     return daily.read().selectExpr("*", "10 * (failed + invalid) > calls AS alert")
 
 
 def stream_repeat_call_bursts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, gap_minutes: int = 60
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, gap_minutes: int = 60, replay: bool = True
 ) -> DataFrame:
     """Find bursts of calls for one study at most ``gap_minutes`` apart, the sign of a retry loop.
 
-    Lone calls are stored too, since a late row may turn one into a burst or join two bursts.
+    Lone calls are stored too, since a late row may turn one into a burst or join two bursts. An
+    increment touches only the bursts near its own calls, however long a study's history is.
     """
     store = Store(spark, store_dir)
-    bursts = store.table("monitor.call_bursts")
+    bursts, burst = store.table("monitor.call_bursts"), [*SERIES, "first_call"]
 
     def moments(log: DataFrame) -> DataFrame:
         return log.selectExpr("call_id", "called_at", *SERIES, "bigint(reply IS NULL) AS failed")
 
     def extend(calls: DataFrame, tag: str) -> None:
         spans = calls.selectExpr(*SERIES, "called_at AS first_call", "called_at AS last_call", "1L AS calls", "failed")
-        touched = calls.selectExpr(*SERIES).distinct()
-        earlier = bursts.read_or_empty(like=spans).join(touched, SERIES, "left_semi")
-        bursts.upsert(replies.merge_bursts(spans.unionByName(earlier), gap_minutes), SERIES, tag)
+        earlier = checkpoint(replies.bursts_within_reach(bursts.read_or_empty(like=spans), spans, gap_minutes))
+        merged = replies.merge_bursts(spans.unionByName(earlier), gap_minutes)
+        # A burst that has become part of one with an earlier start is overwritten by a row without calls.
+        absorbed = earlier.selectExpr(*burst, "0L AS calls")
+        bursts.upsert(latest_per_key(stack(merged, absorbed), burst, ["calls"]), burst, tag)
 
-    _consume_calls(store, "call_bursts", data_dir, moments, extend)
+    _consume_calls(store, "call_bursts", data_dir, moments, extend, replay)
     return bursts.read().where("calls >= 2")
 
 
-def stream_weekly_accuracy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_weekly_accuracy(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, replay: bool = True
+) -> DataFrame:
     """Score valid production replies against the hand labels by week, to notice when the model drifts."""
     store = Store(spark, store_dir)
     weekly = store.table("monitor.weekly_accuracy")
@@ -109,5 +116,5 @@ def stream_weekly_accuracy(spark: SparkSession, data_dir: str, store_dir: str |
         predictions = scoring.tally_values(calls.selectExpr("*", monday), [KEY, "week_start"])
         _add_to(weekly, scoring.score_tallies(labels, predictions, ["week_start"]), ["week_start", "field"], tag)
 
-    _consume_calls(store, "weekly_accuracy", data_dir, answers, score)
+    _consume_calls(store, "weekly_accuracy", data_dir, answers, score, replay)
     return scoring.with_accuracy(weekly.read())

@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.sources import folders
-from studyfacts.sources.inputs import ROW_IDS, SCHEMAS, input_path, no_rows, read_input, useful_tasks
+from studyfacts.sources.inputs import ROW_IDS, SCHEMAS, input_path, no_rows, read_input
 from studyfacts.sources.store import Store
 
 # The column by which the rows of each streamed table arrive.
 ARRIVAL = {"batch_lines": "load_at", "model_replies": "logged_at", "patients": "asked_at"}
 
+# A backlog is worked off in this many steps or more, as far as its files allow.
+INCREMENTS = 3
 MOST_FILES_AT_ONCE = 4000
 
 Handler = Callable[[DataFrame, str], None]
@@ -20,25 +22,23 @@ Handler = Callable[[DataFrame, str], None]
 it has to pass that tag to each of its table writes."""
 
 
-def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler, increments: int = 3) -> None:
-    """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, then return.
+def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler, replay: bool) -> None:
+    """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, in steps, then return.
 
-    A table that is a folder is followed as files are added to it, and a backlog is worked off in
-    ``increments`` steps or more. A table with too few files for that is first cut into more, provided that
-    no later file can be missed that way: it is a single file, or the store serves this one run.
+    With ``replay``, the table is a finished log: it is copied into files by time of arrival, once, and those
+    are streamed. Without, it is a folder that is followed as files are added to it, and nothing is copied.
     """
     spark = store.spark
-    source = input_path(data_dir, table)
-    files = _count_files(spark, source, table)
-    if files < increments and (store.is_one_off or not folders.is_folder(spark, source)):
-        source = _cut_into_files(store, data_dir, table, increments)
-        files = _count_files(spark, source, table)
+    source = _cut_into_files(store, data_dir, table) if replay else input_path(data_dir, table)
+    if not folders.is_folder(spark, source):
+        raise ValueError(f"{source} can only be replayed; a table to follow must be a folder of files")
+    files = folders.count_files(spark, source)
     if not files:
         # Spark runs no increment over an empty folder, but the tables should exist afterwards.
         handle(no_rows(spark, table), f"{name}-start")
     query = (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", min(max(files // increments, 1), MOST_FILES_AT_ONCE))
+        .option("maxFilesPerTrigger", min(max(files // INCREMENTS, 1), MOST_FILES_AT_ONCE))
         # By default, Spark ignores a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
         .parquet(source)
@@ -53,18 +53,13 @@ def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler,
         query.stop()
 
 
-def _count_files(spark: SparkSession, path: str, table: str) -> int:
-    return len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
-
-
-def _cut_into_files(store: Store, data_dir: str, table: str, increments: int) -> str:
+def _cut_into_files(store: Store, data_dir: str, table: str) -> str:
     """A folder with the table's rows in files by time of arrival, made once per store."""
     spark, source, inbox = store.spark, input_path(data_dir, table), store.table(f"inbox.{table}")
     state = f"as-of-{folders.modified_at(spark, source)}"
     if not inbox.exists():
-        files = increments * useful_tasks(spark, folders.file_size(spark, source) // increments)
-        rows = read_input(spark, data_dir, table)
+        rows, files = read_input(spark, data_dir, table), INCREMENTS * spark.sparkContext.defaultParallelism
         inbox.replace(rows.repartitionByRange(files, ARRIVAL[table], *ROW_IDS[table]), tag=state)
     if not (folder := inbox.tagged_folder(state)):
-        raise ValueError(f"{source} changed after it was streamed; a growing table must be a folder of files")
+        raise ValueError(f"{source} changed after its replay; a growing table must be a folder of files, and followed")
     return folder

@@ -10,7 +10,9 @@ from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
 
 
-def stream_patient_matches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_patient_matches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, replay: bool = True
+) -> DataFrame:
     """Tell each patient how many recruiting studies of their condition they fit, and the largest."""
     store = Store(spark, store_dir)
     answers = store.table("core.patient_answers")
@@ -19,5 +21,5 @@ def stream_patient_matches(spark: SparkSession, data_dir: str, store_dir: str |
     def answer(patients: DataFrame, tag: str) -> None:
         answers.append(index.best_matches(patients), tag)
 
-    consume(store, "patient_matches", data_dir, "patients", answer)
+    consume(store, "patient_matches", data_dir, "patients", answer, replay)
     return answers.read()

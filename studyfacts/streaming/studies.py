@@ -4,52 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.clients import STAND_IN, Model
-from studyfacts.functions.sql import struct
+from studyfacts.clients import Model
+from studyfacts.functions.sql import literal, struct
 from studyfacts.operators import loads
 from studyfacts.operators.documents import study_fields, study_summary
 from studyfacts.operators.extraction import extract
-from studyfacts.operators.rows import latest_per_key, pending_rows
+from studyfacts.operators.rows import latest_per_key, pending_rows, stack
 from studyfacts.operators.sections import split_strict
+from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY
+from studyfacts.session import chosen_model
 from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
 
 
-def stream_latest_studies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep a copy of the raw table current, where a late old batch never overwrites a newer one.
+def stream_latest_studies(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, replay: bool = True
+) -> DataFrame:
+    """Keep the stored raw table current, where a late old batch never overwrites a newer one.
 
     A malformed line goes to ``quarantine.batch_lines`` and holds up nothing.
     """
     store = Store(spark, store_dir)
-    current, quarantine = store.table("raw.studies_current"), store.table("quarantine.batch_lines")
-    columns = [KEY, "payload", "source_batch", "ingested_at", f"{struct(*loads.RECENCY)} AS recency"]
-    if not current.exists():
-        raw = views_of(spark, data_dir).input("studies_raw").selectExpr(
-            "*", "CAST(NULL AS timestamp_ntz) AS load_at", "string(NULL) AS file_name", "bigint(NULL) AS line_no"
-        )
-        current.replace(raw.selectExpr(*columns))
+    raw = stages.raw_table(store, initial=views_of(spark, data_dir).input("studies_raw"))
+    quarantine = store.table("quarantine.batch_lines")
+    # Which line a streamed row came from, to settle later ties. Other rows have none, which sorts first.
+    arrival = f"{struct(*loads.RECENCY[1:])} AS arrival"
 
     def merge(lines: DataFrame, tag: str) -> None:
         malformed = loads.parse_lines(lines, payload=False).where("malformed")
         quarantine.append(malformed.selectExpr(*lines.columns), tag)
         newest = latest_per_key(loads.records(lines), [KEY], loads.RECENCY)
-        offered = newest.selectExpr("*", "load_at AS ingested_at").selectExpr(*columns)
-        compared = offered.join(current.read().selectExpr(KEY, "recency AS stored"), KEY, "left")
-        current.upsert(compared.where("stored IS NULL OR recency > stored").drop("stored"), [KEY], tag)
+        offered = newest.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch", arrival)
+        stored = stack(raw.read(), offered.limit(0)).selectExpr(KEY, "struct(source_batch, arrival) AS stored")
+        newer = offered.join(stored, KEY, "left").where("stored IS NULL OR struct(source_batch, arrival) > stored")
+        raw.upsert(newer.drop("stored"), [KEY], tag)
 
-    consume(store, "latest_studies", data_dir, "batch_lines", merge)
-    return study_summary(current.read(), KEY, "source_batch", "ingested_at")
+    consume(store, "latest_studies", data_dir, "batch_lines", merge, replay)
+    return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
 
 def stream_extract_new_criteria(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None, replay: bool = True
 ) -> DataFrame:
     """Extract each arriving text that its study hasn't had before, here or in the raw table, once."""
-    store, version = Store(spark, store_dir), [KEY, "criteria_md5"]
+    store, model, version = Store(spark, store_dir), chosen_model(spark, model), [KEY, "criteria_md5"]
     fingerprint = "md5(criteria_text) AS criteria_md5"
     raw_texts, facts = store.table("core.known_texts"), store.table("core.facts_by_text")
+    stages.require_one_kind(facts, model)
     if not raw_texts.exists():
         raw_texts.replace(views_of(spark, data_dir).texts().selectExpr(KEY, fingerprint))
     known = raw_texts.read()
@@ -58,7 +61,8 @@ def stream_extract_new_criteria(
         texts = study_fields(loads.records(lines).selectExpr(KEY, "payload"), "criteria_text")
         texts = texts.where("criteria_text IS NOT NULL").distinct().selectExpr("*", fingerprint)
         seen = known.unionByName(facts.read_or_empty(like=known).selectExpr(*version))
-        facts.append(extract(split_strict(pending_rows(texts, seen, version)), model, keep=version), tag)
+        answers = extract(split_strict(pending_rows(texts, seen, version)), model, keep=version)
+        facts.append(answers.selectExpr("*", f"{literal(model.name)} AS answered_by"), tag)
 
-    consume(store, "new_criteria", data_dir, "batch_lines", extract_new)
+    consume(store, "new_criteria", data_dir, "batch_lines", extract_new, replay)
     return facts.read().selectExpr(*version, "extraction_path", *FACTS.names)

@@ -32,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import pytest
 
 from studyfacts import __main__ as command_line
 from studyfacts.plans.matching import match_studies
-from tests.support import document, text, tuples
+from tests.support import document, study, text, tuples, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -21,9 +21,14 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_p
     assert tuples(spark.read.parquet(output)) == tuples(match_studies(spark, awkward_dir, 27.5)) != []
 
 
-def test_the_result_is_shown_otherwise(awkward_dir, capsys):
-    command_line.main(["study_type_counts", awkward_dir])
-    assert "INTERVENTIONAL" in capsys.readouterr().out
+def test_the_result_is_shown_otherwise_sorted_and_uncut(tmp_path, capsys):
+    kinds = ["x" * 300, *(f"kind {n:02d}" for n in range(50)), "x" * 300]
+    data_dir = write_tables(tmp_path, studies_raw=[study(f"K{n}", study_type=kind) for n, kind in enumerate(kinds)])
+    command_line.main(["study_type_counts", data_dir])
+    expected = ["study_type\tstudies", f'"{kinds[0]}"\t2', *(f'"{kind}"\t1' for kind in kinds[1:-1])]
+    assert capsys.readouterr().out.splitlines() == expected
+    command_line.main(["build_trials", data_dir, "--rows", "2"])
+    assert [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()] == ["nct_id", '"K0"', '"K1"']
 
 
 def test_help_describes_the_jobs():

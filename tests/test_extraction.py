@@ -73,7 +73,7 @@ def test_each_study_is_paid_for_once(spark, awkward_dir, store_dir, calls):
         (jobs.extract_facts_incremental, lambda result, studies: len(result)),
         (jobs.refresh_amended_facts, lambda result, studies: studies + len(result)),
         (jobs.extract_shared_prompts, lambda result, studies: len({row["asked_as"] for row in result})),
-        (jobs.resume_extraction, lambda result, studies: studies + sum(row["round_no"] == 3 for row in result)),
+        (jobs.resume_extraction, lambda result, studies: studies),
     ],
     ids=lambda value: value.__name__.strip("<>"),
 )
@@ -202,12 +202,29 @@ def test_another_spec(spark):
     assert tuples(extraction.extract(criteria, model, spec).select(*spec.names)) == [(12.0, True)]
 
 
-def test_rehearsed_facts_never_stand_in_for_the_hosted_models(spark, tmp_path, store_dir, settings):
-    wording = text("BMI >= 95th percentile\n* HbA1c of 53 mmol/mol or more", "Expecting or nursing a child")
-    data_dir = write_tables(tmp_path, studies_raw=[study("A", criteria_text=wording)])
-    (rehearsed,) = rows(jobs.extract_with_hosted_model(spark, data_dir, store_dir))
-    assert rehearsed["answered_by"] == "wording rules"
-    assert facts_of(rehearsed) == answer(hba1c_threshold=7.0, excludes_pregnancy=True)
+def test_a_failure_in_mid_run_keeps_the_finished_rounds(spark, tmp_path, store_dir, calls):
+    data_dir = write_tables(tmp_path, studies_raw=[study(f"K{n}", criteria_text=f"text {n}") for n in range(7)])
+
+    def locked_out(request):
+        if request.criteria_block.endswith("5"):
+            raise PermissionError("key revoked")
+
+    with pytest.raises(Exception, match="key revoked"):
+        jobs.extract_facts(spark, data_dir, store_dir, model_that(locked_out), round_size=2)
+    assert stages.facts_table(Store(spark, store_dir)).read().count() == 4
+    assert jobs.extract_facts(spark, data_dir, store_dir, calls.model, round_size=2).count() == 7
+    assert len(calls.new_requests()) == 3
+
+
+def test_the_restart_drill_pays_twice_only_for_the_round_it_is_told_to_stop(spark, awkward_dir, calls):
+    facts = rows(jobs.resume_extraction(spark, awkward_dir, model=calls.model, stop_in_round=3))
+    assert len(calls.new_requests()) == len(facts) + sum(row["round_no"] == 3 for row in facts) > len(facts)
+
+
+def test_the_hosted_model_is_the_one_that_the_settings_name(spark, tmp_path, store_dir, settings):
+    data_dir = write_tables(tmp_path, studies_raw=[study("A", criteria_text=text())])
+    with pytest.raises(ValueError, match="spark.studyfacts.model.url"):
+        jobs.extract_with_hosted_model(spark, data_dir, store_dir)
 
     # A made-up response in a data: URL, which the real client opens in its task without any network.
     response = json.dumps({"choices": [{"message": {"content": json.dumps(answer(min_bmi=1))}}]})
@@ -216,6 +233,7 @@ def test_rehearsed_facts_never_stand_in_for_the_hosted_models(spark, tmp_path, s
     assert jobs.configured_model(spark).threads == 2
     (hosted,) = rows(jobs.extract_with_hosted_model(spark, data_dir, store_dir))
     assert (hosted["answered_by"], hosted["min_bmi"]) == ("reader", 1.0)
+    assert tuples(jobs.extract_facts(spark, data_dir).select("min_bmi")) == [(1.0,)]
 
 
 def test_a_candidate_is_scored_beside_production_on_the_labelled_studies(spark, awkward_dir, calls):

@@ -87,8 +87,11 @@ def test_json_is_what_a_strict_parser_accepts(spark):
     # Made up, and mostly broken on purpose.
     sound = ['{"a": 1}', " [1, {}] ", "7", "null", '"x"', '{"a": 1, "a": 2}']
     broken = ["", " ", '{"a": 1', '{"a": 1}}', '{"a": 1}{"a": 2}', "1 2", "{'a': 1}", "[NaN]", "[1,]", '"\t"']
+    broken += ['{"a": 1},"x":1', '{"a": 1},{"a": 2}', '{"a": 1}],"x":[2', '{"a": 1}]', '"a","b":{}']
     verdicts = evaluate(spark, json_text.is_json("t"), t=[*sound, *broken, None])
     assert verdicts == [True] * len(sound) + [False] * (len(broken) + 1)
+    for parsed in (json_text.parse_variant("t"), json_text.parse_as("t", "struct<a: int>")):
+        assert evaluate(spark, f"{parsed} IS NULL", t=[sound[0], *broken]) == [False] + [True] * len(broken)
 
 
 def test_a_member_cannot_be_read_whole_and_in_parts():

@@ -7,6 +7,7 @@ import pytest
 
 from studyfacts import scratch
 from studyfacts.operators.rows import from_values
+from studyfacts.sources import folders
 from studyfacts.sources.store import Store, Table
 from tests.support import tuples
 
@@ -30,6 +31,26 @@ def test_appends_and_upserts_apply_in_order(spark, table, of):
     assert tuples(reopened.read()) == [("a", 1), ("b", 3), ("c", 3), ("c", 4), ("d", 6)]
 
 
+def test_only_the_files_with_a_changed_key_are_rewritten(spark, tmp_path, of):
+    table = Table(spark, str(tmp_path / "an odd %20 name"))
+    before = set(table.replace(spark.range(0, 40, 1, 4).selectExpr("string(id) AS k", "0 AS v")).inputFiles())
+    assert before < set(table.upsert(of(("new", 1)), ["k"]).inputFiles())
+    assert len(before & set(table.upsert(of(("7", 1)), ["k"]).inputFiles())) == 3
+    table.delete(of(("8", 0), ("39", 0), ("unknown", 0)).select("k"))
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert dict(tuples(table.read())) == {str(n): 0 for n in range(39) if n != 8} | {"7": 1, "new": 1}
+
+
+def test_the_last_write_is_found_without_listing_all_of_them(spark, table, of, monkeypatch):
+    for number in range(21):
+        table.replace(of(("a", number)))
+        assert Table(spark, table.path).version() == table.version()
+    listed, list_names = [], folders.list_names
+    monkeypatch.setattr(folders, "list_names", lambda *arguments: listed.append(list_names(*arguments)) or listed[-1])
+    assert tuples(Table(spark, table.path).read()) == [("a", 20)]
+    assert len(listed) <= 11 and max(map(len, listed)) == 1
+
+
 def test_a_table_can_be_replaced_from_itself_with_other_columns(table, of):
     before = table.replace(of(("a", 1)))
     table.replace(before.selectExpr("k", "v + 1 AS v", "true AS extra"))
@@ -66,9 +87,8 @@ def test_misuse_is_refused(spark, table, of):
         table.read()
     with pytest.raises(ValueError):
         table.append(of(), tag="a.b")
-    table.upsert(of(), ["k"])
     with pytest.raises(ValueError):
-        table.upsert(of(), ["v"])
+        table.upsert(of(), [])
 
 
 def test_a_store_without_a_root_is_new_and_in_the_shared_folder(spark):
