@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from studyfacts.jobs import all_jobs
+from studyfacts.jobs import Jobs, all_jobs
 from studyfacts.plans.reports import REPORTS
 from studyfacts.session import build_session, chosen_model, configured_model
 from studyfacts.sources.reports import Order, sorted_lines
@@ -26,11 +26,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as options."""
     parser = argparse.ArgumentParser(prog="studyfacts", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -46,8 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -6,23 +6,31 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from studyfacts import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
+
+def all_jobs() -> Jobs:
+    """The jobs of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own and not name.startswith("_") and _is_job(member):
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that take ``(spark, data_dir)`` and return a DataFrame."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: each for name, each in functions if each.__module__ == module.__name__ and _is_job(each)}
+
+
 def _is_job(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    signature = inspect.signature(function)
+    takes_input = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_input and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")

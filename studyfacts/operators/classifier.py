@@ -35,7 +35,8 @@ def fit(
     """
     labelled = examples.where(sql.any_of(f"{name} IS NOT NULL" for name in targets))
     texts = labelled.selectExpr("text", f"bigint({weight}) AS weight", *targets)
-    rows = checkpoint(texts.mapInArrow(kernels.with_features, f"{texts.drop('text').schema.toDDL()}, features array<int>"))
+    columns = texts.drop("text").schema.toDDL() + ", features array<int>"
+    rows = checkpoint(texts.mapInArrow(kernels.with_features, columns))
 
     features, sums = _per_feature(rows, partial(kernels.feature_counts, targets=targets), 2 * len(targets))
     seen, positive = np.hsplit(sums, 2)

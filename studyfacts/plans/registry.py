@@ -17,6 +17,8 @@ from studyfacts.scratch import checkpoint
 from studyfacts.session import chosen_model
 from studyfacts.sources.store import Store
 
+_LOAD_TAG = "load-%Y%m%dT%H%M%S%f"
+
 
 def run_registry_to_matches(
     spark: SparkSession,
@@ -65,14 +67,9 @@ def track_matches_across_loads(
     stages.raw_table(store, initial=views.input("studies_raw"))
     tracker = _MatchTracker(store, chosen_model(spark, model), bmi)
     arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(views.input("batch_lines")))))
-    waiting = (load_at for (load_at,) in arrivals.select("ingested_at").distinct().sort("ingested_at").toLocalIterator())
-    waiting = (load_at for load_at in waiting if not tracker.has_finished(load_at))
-
-    load_at = next(waiting, None)
-    tracker.catch_up(load_at)
-    while load_at:
+    tracker.catch_up()
+    for (load_at,) in arrivals.select("ingested_at").distinct().sort("ingested_at").toLocalIterator():
         tracker.apply(load_at, arrivals.where(f"ingested_at = {literal(load_at)}"))
-        load_at = next(waiting, None)
     return tracker.changes()
 
 
@@ -80,10 +77,6 @@ def _as_split(criteria: DataFrame) -> DataFrame:
     return criteria
 
 
-def _tag(load_at: datetime | None) -> str:
-    return f"load-{load_at:%Y%m%dT%H%M%S%f}" if load_at else ""
-
-
 class _MatchTracker:
     """Keeps the tables of a store in step with its raw table, and a history of the matches for one BMI.
 
@@ -93,32 +86,28 @@ class _MatchTracker:
 
     def __init__(self, store: Store, model: Model, bmi: float):
         self._store, self._model, self._bmi = store, model, bmi
-        self._raw, self._trials, self._criteria, self._facts, self._history = map(
-            store.table,
-            (RAW_TABLE, TRIALS_TABLE, CRITERIA_TABLE, FACTS_TABLE, "core." + f"matches_at_{bmi:g}".replace(".", "_")),
-        )
-
-    def has_finished(self, load_at: datetime) -> bool:
-        return bool(self._history.tagged_folder(_tag(load_at)))
+        self._raw, self._trials = store.table(RAW_TABLE), store.table(TRIALS_TABLE)
+        self._criteria, self._facts = store.table(CRITERIA_TABLE), store.table(FACTS_TABLE)
+        self._history = store.table("core.matches_at_" + f"{bmi:g}".replace(".", "_"))
 
-    def catch_up(self, next_load: datetime | None) -> None:
-        """Bring every table up to the raw table. If ``next_load`` broke off halfway, this finishes it."""
+    def catch_up(self) -> None:
+        """Bring every table up to the raw table. This also finishes a load that broke off halfway."""
         trials, criteria = stages.model_studies(self._store)
         if not self._history.is_based_on(self._raw):
-            broke_off = next_load and self._raw.tagged_folder(_tag(next_load))
-            self._record(trials, criteria, next_load if broke_off else None)
+            last = self._raw.last_tag()
+            self._record(trials, criteria, last if last.startswith("load-") else "")
 
     def apply(self, load_at: datetime, winners: DataFrame) -> None:
-        if self.has_finished(load_at):
+        tag = load_at.strftime(_LOAD_TAG)
+        if self._history.tagged_folder(tag):
             return
-        tag = _tag(load_at)
         self._raw.upsert(winners, [KEY], tag)
         version = self._raw.version()
         self._trials.upsert(stages.trials_of(self._raw.read_tagged(tag)), [KEY], tag, basis=version)
         trials = self._trials.read_tagged(tag)
         self._criteria.delete(trials.where("criteria_text IS NULL").select(KEY))
         self._criteria.upsert(stages.criteria_of(trials), [KEY], tag, checks.require_sound_split, version)
-        self._record(trials, self._criteria.read_tagged(tag), load_at)
+        self._record(trials, self._criteria.read_tagged(tag), tag)
 
     def changes(self) -> DataFrame:
         tracked = self._history.read().where("load_at IS NOT NULL")
@@ -126,7 +115,7 @@ class _MatchTracker:
         shown = tracked.selectExpr("load_at", KEY, f"{change} AS change", "coalesce(entry, before) AS shown")
         return shown.select("load_at", KEY, "change", "shown.*")
 
-    def _record(self, trials: DataFrame, criteria: DataFrame, load_at: datetime | None) -> None:
+    def _record(self, trials: DataFrame, criteria: DataFrame, tag: str) -> None:
         """Renew the facts of these trials, and add those whose entry has changed to the history."""
         studies = checkpoint(
             trials.select(KEY, "title", "overall_status").join(
@@ -145,5 +134,6 @@ class _MatchTracker:
         history = self._history.read_or_empty(like=now.selectExpr("*", "'' AS raw_version"))
         earlier = latest_per_key(rows_with_keys(history, studies.select(KEY)), [KEY], ["raw_version"])
         changed = now.join(earlier.selectExpr(KEY, "entry AS before"), KEY, "full").where("NOT entry <=> before")
+        load_at = datetime.strptime(tag, _LOAD_TAG) if tag else None
         stamps = f"CAST({literal(load_at)} AS timestamp_ntz) AS load_at", f"{literal(version)} AS raw_version"
-        self._history.append(changed.selectExpr("*", *stamps), _tag(load_at), basis=version)
+        self._history.append(changed.selectExpr("*", *stamps), tag, basis=version)

@@ -69,7 +69,7 @@ def apply_loads(lines: DataFrame, raw: Table) -> Row:
         raw.upsert(winners, [KEY], audit=checks.require_unique_keys)
         log.info("applied %d loads: %d inserted, %d updated", totals.applied, totals.inserted, totals.updated)
     if totals.aborted:
-        log.warning("aborted %d loads, first that of %s: a malformed line, or no batch file", totals.aborted, totals.since)
+        log.warning("aborted %d loads since %s: a malformed line, or no batch file", totals.aborted, totals.since)
     return totals
 
 

@@ -36,7 +36,8 @@ def sorted_lines(df: DataFrame, order: Order = Order()) -> DataFrame:
 def write_reports(reports: Mapping[str, tuple[DataFrame, Order]], folder: str) -> None:
     """Write each report to ``<folder>/report=<name>``, all with one distributed sort."""
     lines = stack(*(_lines(*each).selectExpr("*", f"{literal(name)} AS report") for name, each in reports.items()))
-    checkpoint(lines).orderBy(*exprs("report", *_ORDER)).select("report", "line").write.partitionBy("report").text(folder)
+    ordered = checkpoint(lines).orderBy(*exprs("report", *_ORDER))
+    ordered.select("report", "line").write.partitionBy("report").text(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ class _State(NamedTuple):
     paths: Sequence[str] = ()
     fields: Sequence[dict] = ()
     basis: str = ""
+    tag: str = ""
 
 
 class Table:
@@ -60,6 +61,9 @@ class Table:
         """A name for the table's present rows that no other write of any table has; empty before the first."""
         return self._state().version
 
+    def last_tag(self) -> str:
+        return self._state().tag
+
     def is_based_on(self, source: Table) -> bool:
         """Whether the last write was derived from ``source`` as it is now."""
         return self._state().basis == source.version() != ""
@@ -116,7 +120,7 @@ class Table:
         """The folders that hold no current row. They may go once no running job reads them."""
         state = self._state()
         live = {_folder_of(path) for path in state.paths}
-        earlier = (name for name in folders.list_names(self.spark, self.path) if name < f"{state.number:010d}")
+        earlier = (name for name in folders.list_names(self.spark, self.path) if name < f"{state.number + 1:010d}")
         return [f"{self.path}/{name}" for name in earlier if name not in live]
 
     def _write(
@@ -137,16 +141,16 @@ class Table:
         new = _successor(old)
         df.write.parquet(f"{self.path}/{new.version}")
         fields = {field["name"]: field for field in [*(old.fields if keep else ()), *df.schema.jsonValue()["fields"]]}
-        new = new._replace(paths=[new.version], fields=list(fields.values()), basis=basis)
+        new = new._replace(paths=[new.version], fields=list(fields.values()), basis=basis, tag=tag)
         if keep:
             new = new._replace(paths=[*keep(old, new), new.version])
+        if len({path.partition("-")[0] for path in new.paths}) > self.compact_after + 1:
+            self._scan(new.paths, new.fields).write.parquet(f"{self.path}/{new.version}-all")
+            new = new._replace(paths=[f"{new.version}-all"])
         table = self._scan(new.paths, new.fields)
         if audit:
             audit(table)
-        self._publish(new, tag)
-
-        if len({path.partition("-")[0] for path in new.paths}) > self.compact_after + 1:
-            return self.replace(table, basis=basis)
+        self._publish(new)
         return table
 
     def _without(self, old: _State, keys: DataFrame, version: str) -> Sequence[str]:
@@ -154,22 +158,24 @@ class Table:
         if not old.paths or not (count := keys.count()):
             return old.paths
         keys = keys.hint(join_strategy(count))
-        located = self._scan(old.paths, old.fields).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _in")
-        affected = {file for (file,) in located.join(keys, keys.columns, "left_semi").select("_in").distinct().collect()}
+        file = "substring_index(_metadata.file_path, '/', -2) AS _file"
+        hits = self._scan(old.paths, old.fields).selectExpr("*", file).join(keys, keys.columns, "left_semi")
+        affected = {path for (path,) in hits.select("_file").distinct().collect()}
         if not affected:
             return old.paths
         rest = f"{version}-rest"
-        self._scan(sorted(affected), old.fields).join(keys, keys.columns, "left_anti").write.parquet(f"{self.path}/{rest}")
+        others = self._scan(sorted(affected), old.fields).join(keys, keys.columns, "left_anti")
+        others.write.parquet(f"{self.path}/{rest}")
 
         opened = set(map(_folder_of, affected)).intersection(old.paths)
         files = (f"{each}/{name}" for each in opened for name in folders.list_names(self.spark, f"{self.path}/{each}"))
-        return sorted({*old.paths, *(file for file in files if file.endswith(".parquet")), rest} - opened - affected)
+        return sorted({*old.paths, *(path for path in files if path.endswith(".parquet")), rest} - opened - affected)
 
-    def _publish(self, state: _State, tag: str = "") -> None:
+    def _publish(self, state: _State) -> None:
         folders.write_text(self.spark, f"{self.path}/{state.version}/_table.json", json.dumps(state._asdict()))
-        if tag:
-            folders.write_text(self.spark, f"{self.path}/_tags/{tag}/{state.version}", "")
-        folders.create_marker(self.spark, f"{self.path}/_published/{state.number}/{state.version}.{tag}")
+        if state.tag:
+            folders.write_text(self.spark, f"{self.path}/_tags/{state.tag}/{state.version}", "")
+        folders.create_marker(self.spark, f"{self.path}/_published/{state.number}/{state.version}.{state.tag}")
         self._last_seen = state
 
     def _published(self, number: int) -> str:

@@ -65,7 +65,8 @@ def test_numbers_in_payloads_keep_every_digit(spark, tmp_path, store_dir):
 
 
 def test_fields_are_typed_by_their_json_type(run):
-    counts = [(120.0, 120), (12000000.0, 12000000), (1e18, 10**18), ("120", 120), (1.5, None), (True, None), (1e19, None)]
+    counts = [(120.0, 120), (12000000.0, 12000000), (1e18, 10**18), ("120", 120)]
+    counts += [(1.5, None), (True, None), (1e19, None)]
     flags = [(True, True), ("false", False), ("yes", None), (1, None)]
     texts = [("", ""), (12, "12"), ('["x"]', '["x"]'), (["x"], None), ({}, None)]
     cases = {"enrollment": counts, "healthy_volunteers": flags, "criteria_text": texts}
@@ -78,7 +79,8 @@ def test_fields_are_typed_by_their_json_type(run):
 
 def test_page_chain_audit(run):
     two = [document("A"), {}]
-    pages = [page("whole", 1, two, totalCount=4), page("whole", 2, two, True), page("short", 1, two, True, totalCount=3)]
+    pages = [page("whole", 1, two, totalCount=4), page("whole", 2, two, True)]
+    pages += [page("short", 1, two, True, totalCount=3)]
     pages += [page("gap", 1, two), page("gap", 3, two, True), page("headless", 2, two, True)]
     assert tuples(run(ingest.page_chain_audit, api_pages=pages + pages[:1])) == [
         ("gap", 2, 1, 2, None, False),
@@ -89,10 +91,10 @@ def test_page_chain_audit(run):
 
 
 def test_study_version_history(run):
-    late_first = [record("A", "b4", enrollment=6, criteria_text="y"), record("A", "b2", enrollment=5, criteria_text="x")]
-    lines = file_lines([*late_first, record("A", "b3", enrollment=9), record("A", "b3", enrollment=6, criteria_text="x")])
-    history = run(ingest.study_version_history, studies_raw=[study("A", enrollment=5, criteria_text="x")], batch_lines=lines)
-    assert tuples(history) == [
+    sightings = [("b4", 6, "y"), ("b2", 5, "x"), ("b3", 9, None), ("b3", 6, "x")]
+    lines = file_lines(record("A", batch, enrollment=size, criteria_text=text) for batch, size, text in sightings)
+    stored = [study("A", enrollment=5, criteria_text="x")]
+    assert tuples(run(ingest.study_version_history, studies_raw=stored, batch_lines=lines)) == [
         ("A", 1, "b1", "b3", None, 5, False),
         ("A", 2, "b3", "b4", None, 6, False),
         ("A", 3, "b4", None, None, 6, True),
@@ -130,7 +132,8 @@ def test_token_spend_report(run):
     usage = {"prompt_tokens": 100, "completion_tokens": 10}
     texts = [None, reply({}, usage=usage), reply(answer(), usage=usage), '{"a":1,"a":2,' + reply({}, usage=usage)[1:]]
     log = [call(n, "A", n, text) for n, text in enumerate(texts)]
-    report = run(calls.token_spend_report, model_replies=log + log[-1:], studies_raw=[study("A", criteria_text="é" * 10)])
+    studies = [study("A", criteria_text="é" * 10)]
+    report = run(calls.token_spend_report, model_replies=log + log[-1:], studies_raw=studies)
     assert tuples(report) == [("production", 4, 300, 30, 8, 1, 110)]
 
 
@@ -153,8 +156,8 @@ def test_shared_text_conflicts(run):
 
 
 def test_criterion_relaxation(run):
-    patients = cohort({}, {"bmi": 25.0}, {"bmi": None}, {"age_years": 9}, {"sex": "MALE", "bmi": 25.0}, {"is_pregnant": True})
-    patients += [patients[0] | {"patient_id": 9, "main_condition": "asthma"}]
+    one_obstacle = [{"bmi": 25.0}, {"bmi": None}, {"age_years": 9}, {"is_pregnant": True}]
+    patients = cohort({}, *one_obstacle, {"sex": "MALE", "bmi": 25.0}, {"main_condition": "asthma"})
     studies = [recruiting("A", sex="FEMALE", min_age_raw="18 Years")]
     log = extracted(A={"min_bmi": 30, "excludes_pregnancy": True})
     gains = run(matching.criterion_relaxation, studies_raw=studies, model_replies=log, patients=patients)
@@ -171,8 +174,9 @@ def test_match_error_impact(run):
 
 
 def test_competing_studies(run):
-    studies = [recruiting("A", enrollment=1, conditions=["Obesity", " OBESITY", "Asthma"]), recruiting("E")]
-    studies += [recruiting("B", enrollment=10, sex="MALE"), recruiting("C", enrollment=100, sex="FEMALE"), recruiting("D")]
+    studies = [recruiting("A", enrollment=1, conditions=["Obesity", " OBESITY", "Asthma"])]
+    studies += [recruiting("B", enrollment=10, sex="MALE"), recruiting("C", enrollment=100, sex="FEMALE")]
+    studies += [recruiting("D"), recruiting("E")]
     log = extracted(
         A={"max_bmi": 30, "requires_diabetes": True},
         B={"min_bmi": 30},

@@ -26,7 +26,9 @@ def floor(bmi: int) -> dict:
     return {"criteria_text": text(f"BMI >= {bmi}")}
 
 
-@pytest.mark.parametrize("job", [extraction.extract_facts, extraction.extract_shared_prompts, extraction.resume_extraction])
+@pytest.mark.parametrize(
+    "job", [extraction.extract_facts, extraction.extract_shared_prompts, extraction.resume_extraction]
+)
 def test_answers_of_the_stand_in_never_pass_for_a_models(spark, load, store_dir, calls, job):
     load(record("A", **floor(30)))
     job(spark, store_dir, store_dir)
@@ -59,7 +61,8 @@ def test_flattened_tables_are_read_until_a_load_outdates_them(spark, load, store
 
 
 def test_batch_jobs_go_on_from_a_streamed_raw_table(spark, tmp_path, load, store_dir):
-    data_dir = write_tables(tmp_path, studies_raw=[study("A", title="a")], batch_lines=file_lines([record("B", title="b")]))
+    lines = file_lines([record("B", title="b")])
+    data_dir = write_tables(tmp_path, studies_raw=[study("A", title="a")], batch_lines=lines)
     stream_latest_studies(spark, data_dir, store_dir)
     load(record("C", title="c"))
     assert tuples(criteria.build_trials(spark, store_dir, store_dir).select("title")) == [("a",), ("b",), ("c",)]
@@ -70,7 +73,8 @@ def test_a_rerun_starts_from_the_earliest_changed_fetch(spark, tmp_path, store_d
         pages = [page(name, 1, [document("A", title=name, **floor(30))], last=True) for name in fetches]
         return tuples(registry.run_registry_to_matches(spark, write_tables(tmp_path, api_pages=pages), store_dir))
 
-    assert run("f1", "f3") == run("f1", "f3") == run("f1", "f2", "f3") == [("A", "f3", 30.0, None, "SPLIT_SECTIONS", "f3")]
+    newest = [("A", "f3", 30.0, None, "SPLIT_SECTIONS", "f3")]
+    assert run("f1", "f3") == run("f1", "f3") == run("f1", "f2", "f3") == newest
     written = sorted(path.name for path in (tmp_path / "store/raw/batches").glob("*/file_name=*"))
     assert written == [f"file_name=studies_{name}.ndjson" for name in ("f1", "f2", "f3", "f3")]
 
@@ -78,7 +82,8 @@ def test_a_rerun_starts_from_the_earliest_changed_fetch(spark, tmp_path, store_d
 @pytest.mark.parametrize("stops", [False, True], ids=["straight through", "stopped after every write"])
 def test_tracking_matches_across_loads(spark, tmp_path, store_dir, calls, monkeypatch, stops):
     first = [record("A", **floor(35)), record("B", title="renamed", **floor(25)), record("C"), record("D", **floor(27))]
-    lines = [*file_lines(first, load=1), *file_lines([record("B"), "{"], load=2), *file_lines([record("A", **floor(31))], load=3)]
+    lines = [*file_lines(first, load=1), *file_lines([record("B"), "{"], load=2)]
+    lines += file_lines([record("A", **floor(31))], load=3)
     data_dir = write_tables(tmp_path, studies_raw=[study(key, **floor(25)) for key in "ABC"], batch_lines=lines)
     publish, seen = folders.create_marker, set()
 
