@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from studyfacts.llm.buffers import Batches, sliced
 from studyfacts.operators.rows import sized_for_join
-from studyfacts.scratch import checkpoint, new_folder
+from studyfacts.scratch import new_folder
 
 DOC_ID = "CAST(doc_id AS bigint) AS doc_id"
 TEXT = "coalesce(text, '') AS text"
@@ -56,17 +56,15 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and give back the disk of its shuffles now, not at some later garbage collection."""
-    with _releasing_shuffles(df.sparkSession):
-        return checkpoint(df)
-
-
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` as a Parquet table in the shared folder: smaller than a checkpoint, and readable by column."""
-    folder = new_folder(df.sparkSession)
-    df.write.parquet(folder, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """``df`` as a Parquet table in the shared folder: smaller than a checkpoint, and readable by column.
+
+    The disk that its shuffles took is given back at once, not at some later garbage collection.
+    """
+    spark, folder = df.sparkSession, new_folder(df.sparkSession)
+    with _releasing_shuffles(spark):
+        df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

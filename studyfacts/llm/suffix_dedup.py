@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.llm.buffers import Batches, binaries, flat_bytes, offsets_of, sliced
-from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, settled
+from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, staged
 from studyfacts.llm.suffix_segments import LEAD_BYTES, SORT_KEY, Segments, unpack
 from studyfacts.llm.suffix_sort import as_keys, multikey_quicksort, shared_with_neighbour
 from studyfacts.operators.rows import sized_for_join, with_group_minimum
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 200
         raise ValueError(f"window must be from {LEAD_BYTES} to 255 bytes")
     texts = _with_variants(docs.selectExpr(DOC_ID, TEXT_BYTES))
     compared = texts.where(f"doc_id IS NOT NULL AND length(text) >= {window:d}")
-    found = settled(_sort_and_compare(compared, _splitters(compared, window, bucket_suffixes), window))
+    found = staged(_sort_and_compare(compared, _splitters(compared, window, bucket_suffixes), window))
 
     at_boundaries = with_group_minimum(found.where("bytes IS NOT NULL"), ["bytes"], "first", "doc_id", "doc_id, start")
     spans = found.where("bytes IS NULL").unionByName(at_boundaries.where("doc_id > first").drop("first"))
