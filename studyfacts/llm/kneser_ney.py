@@ -76,7 +76,7 @@ class Likelihoods:
     """Both models, ready for lookups. The last row of each array stands for keys that were never seen."""
 
     def __init__(self, tables: Tables):
-        self._pieces, self._contexts, self._pairs = (pd.Index(tables[name][0]) for name in ("pieces", "contexts", "pairs"))
+        self._row_in = {name: pd.Index(keys).get_indexer for name, (keys, _) in tables.items()}
         counts = np.vstack([tables["pieces"][1], np.zeros(3)])
         own, shared = counts[:, :2], (counts[:, 2:] + 1) / (counts[:, 2] + 1).sum()
         self._unigram = _interpolate(own, own.sum(axis=0), np.count_nonzero(own, axis=0), shared)
@@ -85,9 +85,9 @@ class Likelihoods:
 
     def probabilities(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The probability of each piece after the ``previous`` one, in ordinary and in toxic text."""
-        context = self._context_counts.take(self._contexts.get_indexer(previous), axis=0)
-        counts = self._pair_counts.take(self._pairs.get_indexer(_key(pieces, previous)), axis=0)
-        lower = self._unigram.take(self._pieces.get_indexer(pieces), axis=0)
+        context = self._context_counts.take(self._row_in["contexts"](previous), axis=0)
+        counts = self._pair_counts.take(self._row_in["pairs"](_key(pieces, previous)), axis=0)
+        lower = self._unigram.take(self._row_in["pieces"](pieces), axis=0)
         return _interpolate(counts, context[:, :2], context[:, 2:], lower)
 
     def per_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

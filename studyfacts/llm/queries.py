@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.llm import (
+    chat,
     decontamination,
     exact_dedup,
     packing,
@@ -81,6 +82,12 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{_HELD_OUT_OF_SCORING} AS held_out", *figures)
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, turns_per_section: int = 4096) -> DataFrame:
+    """Format the conversations as training text with a loss mask, very long ones in several sections."""
+    turns = chat.with_text_parts(read_table(spark, data_dir, "conversations"))
+    return chat.format_chats(turns, turns_per_section=turns_per_section)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from three quarters of the labels."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -104,7 +111,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer: str | None = None) -> DataFrame:
+def token_shards(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Write the documents' token ids to the new ``folder``, and describe each document as read back."""
     folder = folder or new_folder(spark)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, SharedTokenizer(spark, tokenizer))

@@ -12,19 +12,21 @@ Bytes are compared, never hashes, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.llm.buffers import Batches, binaries, flat_bytes, offsets_of, sliced
 from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, staged
-from studyfacts.llm.suffix_segments import LEAD_BYTES, SORT_KEY, Segments, unpack
+from studyfacts.llm.suffix_segments import LEAD_BYTES, SORT_KEY, Segments
 from studyfacts.llm.suffix_sort import as_keys, multikey_quicksort, shared_with_neighbour
 from studyfacts.operators.rows import sized_for_join, with_group_minimum
 from studyfacts.scratch import checkpoint
@@ -36,22 +38,24 @@ _PACKED_AT_ONCE = 2**23
 _CUT_AT_ONCE = 2**22
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 200_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 200_000, fan_out: int = 4096) -> DataFrame:
     """Take from each text every byte in a string of ``window`` bytes that a document with a smaller id has too.
 
     Each row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as ``start`` and ``end`` in bytes, and
     the ``kept`` bytes, which may end or begin inside a character. Strings are judged on the input and never
     cross documents; a repeat within one document stays. A task sorts about ``bucket_suffixes`` suffixes, in
-    some 600 bytes each; raise that on a large corpus, to keep the buckets below a million or so.
+    some 600 bytes each. There is a splitter of 24 bytes per bucket, as in Spark's own sort, so raise that on
+    a large corpus as far as memory allows. Each shuffle of the suffixes divides them ``fan_out`` ways at most.
 
     A null text is empty. A row without an id neither loses bytes nor takes them from others. Rows with equal
     ids take none from each other, and each gets its row. Other columns are ignored, and no rows give no rows.
     """
-    if not LEAD_BYTES <= window <= 255:
-        raise ValueError(f"window must be from {LEAD_BYTES} to 255 bytes")
+    if not LEAD_BYTES <= window <= 255 or fan_out < 2:
+        raise ValueError(f"window must be from {LEAD_BYTES} to 255 bytes, and fan_out at least 2")
     texts = _with_variants(docs.selectExpr(DOC_ID, TEXT_BYTES))
     compared = texts.where(f"doc_id IS NOT NULL AND length(text) >= {window:d}")
-    found = staged(_sort_and_compare(compared, _splitters(compared, window, bucket_suffixes), window))
+    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(compared, window, bucket_suffixes))
+    found = staged(_sort_and_compare(_into_buckets(compared, splitters, window, fan_out), splitters, window))
 
     at_boundaries = with_group_minimum(found.where("bytes IS NOT NULL"), ["bytes"], "first", "doc_id", "doc_id, start")
     spans = found.where("bytes IS NULL").unionByName(at_boundaries.where("doc_id > first").drop("first"))
@@ -80,7 +84,7 @@ def _splitters(texts: DataFrame, window: int, bucket_suffixes: int) -> np.ndarra
 
     def keys_of(batches: Batches) -> Batches:
         for batch in sliced(batches, "text", _PACKED_AT_ONCE):
-            keys = Segments(batch, window).sort_keys()
+            keys = Segments.of_texts(batch, window).sort_keys()
             yield pa.record_batch({"key": binaries(keys, np.arange(len(keys) + 1))})
 
     sample = checkpoint(snippets.mapInArrow(keys_of, "key binary"))
@@ -89,35 +93,49 @@ def _splitters(texts: DataFrame, window: int, bucket_suffixes: int) -> np.ndarra
     return np.sort(np.array(firsts["key"].to_pylist(), SORT_KEY))[1:]
 
 
-def _sort_and_compare(texts: DataFrame, splitters: np.ndarray, window: int) -> DataFrame:
-    """Spans to remove, and the windows at boundaries that are still in question, which have their ``bytes``."""
+def _into_buckets(texts: DataFrame, splitters: Broadcast, window: int, fan_out: int) -> DataFrame:
+    """Parcels of segments, with one ``bucket`` in each partition.
+
+    Where the buckets are too many for one pass to fill a parcel for each, passes go first to groups of them.
+    """
 
-    def deal(batches: Batches) -> Batches:
+    def deal(batches: Batches, column: str, read: Callable[..., Segments], group_size: int) -> Batches:
         compressor = zstandard.ZstdCompressor()
-        for batch in sliced(batches, "text", _PACKED_AT_ONCE):
-            segments = Segments(batch, window)
-            buckets = np.searchsorted(splitters, segments.sort_keys(), side="right").astype(np.int32)
+        for batch in sliced(batches, column, _PACKED_AT_ONCE):
+            segments = read(batch, window)
+            buckets = np.searchsorted(splitters.value, segments.sort_keys(), side="right") // group_size
             order = np.argsort(buckets, kind="stable")
             firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
             parcels = [segments.pack(order[first:end], compressor) for first, end in pairwise([*firsts, len(order)])]
-            if parcels:
-                yield pa.record_batch([buckets[order[firsts]], *zip(*parcels)], ["bucket", "places", "content"])
+            yield pa.record_batch([buckets[order[firsts]], *zip(*parcels)], ["bucket", "places", "content"])
+
+    count = len(splitters.value) + 1
+    group_sizes = [1]
+    while group_sizes[-1] * fan_out < count:
+        group_sizes.append(group_sizes[-1] * fan_out)
+    dealt, source = texts, {"column": "text", "read": Segments.of_texts}
+    for size in reversed(group_sizes):
+        dealt = dealt.mapInArrow(partial(deal, **source, group_size=size), "bucket long, places binary, content binary")
+        dealt = dealt.hint("rebalance", "bucket") if size > 1 else dealt.repartitionById(count, F.expr("int(bucket)"))
+        source = {"column": "content", "read": Segments.of_parcels}
+    return dealt
+
+
+def _sort_and_compare(buckets: DataFrame, splitters: Broadcast, window: int) -> DataFrame:
+    """Spans to remove, and the windows at boundaries that are still in question, which have their ``bytes``."""
 
     def compare(batches: Batches) -> Batches:
-        if parcels := [parcel for batch in batches for parcel in batch.to_pylist()]:
-            bucket = parcels[0]["bucket"]
-            bounds = splitters[max(0, bucket - 1) : bucket + 1].astype(f"S{LEAD_BYTES}")
-            unpacked = (unpack(parcel["places"], parcel["content"], window) for parcel in parcels)
-            yield from _compare_bucket(*map(np.concatenate, zip(*unpacked)), bounds, window)
+        if received := list(batches):
+            bucket = received[0]["bucket"][0].as_py()
+            bounds = splitters.value[max(0, bucket - 1) : bucket + 1].astype(f"S{LEAD_BYTES}")
+            yield from _compare_bucket(Segments.of_parcels(pa.Table.from_batches(received), window), bounds, window)
 
-    parcels = texts.mapInArrow(deal, "bucket int, places binary, content binary")
-    columns = "doc_id bigint, variant bigint, start int, end int, bytes binary"
-    return parcels.repartitionById(len(splitters) + 1, "bucket").mapInArrow(compare, columns)
+    return buckets.mapInArrow(compare, "doc_id bigint, variant bigint, start int, end int, bytes binary")
 
 
-def _compare_bucket(places: np.ndarray, rows: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
+def _compare_bucket(segments: Segments, bounds: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
     """Settle whole segments first, which covers the inside of every long repeat, and then single windows."""
-    anchor = window - LEAD_BYTES
+    places, rows, anchor = segments.places, segments.aligned(), window - LEAD_BYTES
     extents = np.column_stack([places["before"], places["after"]])
     order, is_later = _sort_and_mark(as_keys(rows[:, anchor:], rows[:, :anchor], extents), places["doc_id"])
     copies = places.take(order[is_later])

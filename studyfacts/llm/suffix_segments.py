@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from studyfacts.llm.buffers import flat_bytes, integers_at, stretches
+from studyfacts.llm.buffers import flat_bytes, integers_at, offsets_of, stretches
 
 LEAD_BYTES = 16
 # The leading bytes of a suffix, then a hash of its place, so that even equal suffixes can be split.
@@ -26,50 +26,66 @@ _CACHE_SIZED = 2**16
 
 
 class Segments:
-    """The segments of a batch with ``doc_id``, ``variant`` and binary ``text``."""
+    """Segments with their ``places``, whose bytes begin at ``starts`` in ``data``."""
 
-    def __init__(self, batch: pa.RecordBatch, window: int):
+    def __init__(self, places: np.ndarray, data: np.ndarray, starts: np.ndarray, window: int):
+        self.places, self._starts, self._window = places, starts, window
+        self._columns = np.arange(2 * window - LEAD_BYTES, dtype=np.int16)
+        margin = np.zeros(len(self._columns), np.uint8)
+        self._rows_at = sliding_window_view(np.concatenate([margin, data, margin]), len(margin))
+
+    @classmethod
+    def of_texts(cls, batch: pa.RecordBatch, window: int) -> Segments:
+        """From rows of ``doc_id``, ``variant`` and binary ``text``."""
         data, offsets = flat_bytes(batch["text"])
         found = []
         for first, end in stretches(np.diff(offsets), _CACHE_SIZED):
             base = offsets[first]
             found.append(base + _find_segments(data[base : offsets[end]], offsets[first : end + 1] - base, window))
-        self._starts, self._anchors, ends = np.concatenate(found, axis=1)
-        self._data = np.concatenate([data, np.zeros(_widest(window), np.uint8)])
-        self._window = window
-
-        row = np.searchsorted(offsets, self._starts, side="right") - 1
+        starts, anchors, ends = np.concatenate(found, axis=1)
+        row = np.searchsorted(offsets, starts, side="right") - 1
         owners = (batch[name].to_numpy()[row] for name in ("doc_id", "variant"))
-        extents = self._starts - offsets[row], self._anchors - self._starts, ends - self._anchors
-        self.places = np.asarray(np.rec.fromarrays([*owners, *extents], dtype=PLACE))
+        places = np.rec.fromarrays([*owners, starts - offsets[row], anchors - starts, ends - anchors], dtype=PLACE)
+        return cls(np.asarray(places), data, starts, window)
 
-    def sort_keys(self) -> np.ndarray:
-        leads = sliding_window_view(self._data, LEAD_BYTES)[self._anchors]
-        spread = (self.places["doc_id"].astype(np.uint64) * _MIX[0] + self.places["start"].astype(np.uint64)) * _MIX[1]
-        return np.hstack([leads, spread.astype(">u8").view(np.uint8).reshape(-1, 8)]).view(SORT_KEY).ravel()
+    @classmethod
+    def of_parcels(cls, parcels: pa.Table | pa.RecordBatch, window: int) -> Segments:
+        """From rows of ``places`` and ``content``, as ``pack`` gave them."""
+
+        def unpacked(column: str) -> list[np.ndarray]:
+            expand = zstandard.ZstdDecompressor().decompress
+            return [np.frombuffer(expand(packed), np.uint8) for packed in parcels[column].to_pylist()]
+
+        planes = np.hstack([each.reshape(PLACE.itemsize, -1) for each in unpacked("places")])
+        places = np.frombuffer(planes.T.tobytes(), PLACE)
+        return cls(places, np.concatenate(unpacked("content")), offsets_of(_lengths(places))[:-1], window)
 
     def pack(self, chosen: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
         """The places, byte plane by byte plane, and the bytes of the chosen segments, both compressed."""
-        places, widest = self.places.take(chosen), _widest(self._window)
-        rows = sliding_window_view(self._data, widest)[self._starts[chosen]]
-        content = rows[np.arange(widest, dtype=np.int16) < (places["before"] + places["after"].astype(np.int16))[:, None]]
+        places = self.places.take(chosen)
+        content = self._rows(self._starts[chosen])[self._columns < _lengths(places)[:, None]]
         planes = places.view(np.uint8).reshape(-1, PLACE.itemsize).T
         return compressor.compress(planes.tobytes()), compressor.compress(content)
 
+    def sort_keys(self) -> np.ndarray:
+        leads = self._rows(self._starts + self.places["before"], LEAD_BYTES)
+        spread = (self.places["doc_id"].astype(np.uint64) * _MIX[0] + self.places["start"].astype(np.uint64)) * _MIX[1]
+        return np.hstack([leads, spread.astype(">u8").view(np.uint8).reshape(-1, 8)]).view(SORT_KEY).ravel()
+
+    def aligned(self) -> np.ndarray:
+        """A row of bytes for each segment, with its anchor in column ``window - LEAD_BYTES`` and zeros around."""
+        indents = self._window - LEAD_BYTES - self.places["before"].astype(np.int16)
+        rows = self._rows(self._starts - indents)
+        rows *= self._columns >= indents[:, None]
+        rows *= self._columns < (indents + _lengths(self.places))[:, None]
+        return rows
 
-def unpack(packed_places: bytes, packed_content: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places, and a row of bytes for each with its anchor in column ``window - LEAD_BYTES`` and zeros around."""
-    planes = np.frombuffer(zstandard.decompress(packed_places), np.uint8).reshape(PLACE.itemsize, -1)
-    places = np.frombuffer(planes.T.tobytes(), PLACE)
-    from_anchor = np.arange(LEAD_BYTES - window, window, dtype=np.int16)
-    is_filled = (-from_anchor <= places["before"][:, None]) & (from_anchor < places["after"][:, None])
-    rows = np.zeros(is_filled.shape, np.uint8)
-    rows[is_filled] = np.frombuffer(zstandard.decompress(packed_content), np.uint8)
-    return places, rows
+    def _rows(self, starts: np.ndarray, width: int | None = None) -> np.ndarray:
+        return self._rows_at[starts + len(self._columns), :width]
 
 
-def _widest(window: int) -> int:
-    return 2 * window - LEAD_BYTES
+def _lengths(places: np.ndarray) -> np.ndarray:
+    return places["before"].astype(np.int16) + places["after"]
 
 
 def _find_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:

@@ -34,8 +34,8 @@ def odd_documents() -> list[tuple]:
     rng = Random(0)
     common, twice = prose(rng, 40), prose(rng, 30)
     texts = [
-        *(None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", " ", "\0\0 a\0"),
-        "İ ß K 😀 日本語のテキスト   x \u0085 y <|endoftext|> it's  12,5%\n\n  z ",
+        *(None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "\u00a0", "\0\0 a\0"),
+        "İ ß \u212a 😀 日本語のテキスト \u2003 x \u0085 y <|endoftext|> it's  12,5%\n\n  z ",
         prose(rng, 30_000),
         "a" * 3000,
         *(prose(rng, rng.randrange(5, 80)) for _ in range(20)),

@@ -15,7 +15,8 @@ WALK = "{0} walks {2} {4} to the old mill, while {1} cycles {3} {5} to the lake.
 QUESTION = WALK.format("Alice", "Bob", 3, "12.5", "miles", "miles", "Bob", "Alice")
 SHORT = "which river flows through both of these dry valleys"
 FIGURES = "Add up 11 23 35 47 59 61 73 85 97 109 121 133"
-ITEMS = [(7, QUESTION), (7, QUESTION), (8, QUESTION), (None, SHORT), (9, FIGURES), (10, None), (11, ""), (12, "too few words")]
+ITEMS = [(7, QUESTION), (7, QUESTION), (8, QUESTION), (None, SHORT), (9, FIGURES)]
+ITEMS += [(10, None), (11, ""), (12, "too few words")]
 
 # Each text, with the tokens of an item that it repeats and the slots that it changes.
 CASES = {
@@ -46,7 +47,8 @@ def benchmark(spark):
 def test_what_counts_as_a_leak(spark, benchmark, filter_cells):
     rng = Random(0)
     docs = corpus(spark, enumerate(f"{prose(rng, 30)} {text} {prose(rng, 30)}" for text, _, _ in CASES.values()))
-    marked = rows(decontamination.mark_contaminated(docs, benchmark, Rules(filter_cells=filter_cells)).orderBy("doc_id"))
+    rules = Rules(filter_cells=filter_cells)
+    marked = rows(decontamination.mark_contaminated(docs, benchmark, rules).orderBy("doc_id"))
     found = {name: (row["matched_tokens"], row["changed_slots"]) for name, row in zip(CASES, marked, strict=True)}
     assert found == {name: case[1:] for name, case in CASES.items()}
     assert all(row["contaminated"] == (row["matched_tokens"] > 0) for row in marked)
@@ -54,7 +56,8 @@ def test_what_counts_as_a_leak(spark, benchmark, filter_cells):
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark, odd, benchmark, as_on_a_cluster):
-    leaks = [(None, QUESTION), (2000, SHORT), (1, QUESTION), (1, QUESTION), (4000, prose(Random(1), 50_000) + " " + SHORT)]
+    leaks = [(None, QUESTION), (2000, SHORT), (1, QUESTION), (1, QUESTION)]
+    leaks += [(4000, f"{prose(Random(1), 50_000)} {SHORT}")]
     docs = corpus(spark, odd + leaks)
     marked = decontamination.mark_contaminated(docs, benchmark).select("doc_id", "contaminated")
     assert tuples(marked) == in_order([(doc[0], False) for doc in odd] + [(doc[0], True) for doc in leaks])

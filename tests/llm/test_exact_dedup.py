@@ -10,7 +10,7 @@ from studyfacts.llm import exact_dedup
 from tests.llm.support import corpus, in_order
 from tests.support import plan_text, tuples
 
-TIES = [(3001, "a b"), (3002, "a\tb\n"), (3003, " a\x0bb"), (3004, "a b"), (3005, "é é"), (3006, "éé"), (3007, "A b")]
+TIES = [(3001, "a b"), (3002, "a\tb\n"), (3003, " a\x0bb"), (3004, "a\u00a0b"), (3005, "é é"), (3006, "éé"), (3007, "A b")]
 
 
 def groups_of(documents):
@@ -56,4 +56,5 @@ def test_no_python_runs_and_heavy_groups_are_broadcast(spark, odd, as_on_a_clust
 
 
 def test_no_documents(spark):
-    assert tuples(exact_dedup.mark_copies(corpus(spark, []))) == tuples(exact_dedup.drop_copies(corpus(spark, []))) == []
+    nothing = corpus(spark, [])
+    assert tuples(exact_dedup.mark_copies(nothing)) == tuples(exact_dedup.drop_copies(nothing)) == []

@@ -13,6 +13,7 @@ from tests.llm.support import corpus, in_order
 from tests.support import rows, tuples
 
 SHAPE = BatchShape(max_length=48, buckets=3, token_budget=200)
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 9, 10**12]), min_size=1, max_size=9)
 
 
 def padding(histogram, boundaries) -> int:
@@ -31,7 +32,7 @@ def sequences(odd, library_ids):
 
 
 @settings(max_examples=100, deadline=None, derandomize=True)
-@given(st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 9, 10**12]), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_boundaries_pad_less(histogram, buckets):
     boundaries = optimal_boundaries(*np.array(sorted(histogram.items())).T, buckets).tolist()
     assert len(boundaries) <= buckets and padding(histogram, boundaries) == least_padding(histogram, buckets)
@@ -66,6 +67,7 @@ def test_the_batches_hold_the_planned_ids_however_they_are_partitioned(spark, od
 
 
 def test_no_documents_and_too_small_a_budget(spark, tokenizer):
-    assert tuples(plan_batches(corpus(spark, []), tokenizer)) == tuples(padded_batches(corpus(spark, []), tokenizer)) == []
+    nothing = corpus(spark, [])
+    assert tuples(plan_batches(nothing, tokenizer)) == tuples(padded_batches(nothing, tokenizer)) == []
     with pytest.raises(ValueError):
         BatchShape(max_length=10, token_budget=9)

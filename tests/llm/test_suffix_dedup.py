@@ -47,7 +47,7 @@ def test_by_hand(spark):
     passage, other = prose(Random(0), 40).replace("é", "e")[:60], "0123456789" * 5
     documents = [(3, f"<{passage}>"), (1, passage), (4, passage[:49]), (5, f"{passage[:50]}|{passage[10:]}")]
     documents += [(6, other * 2), (7, other[:30]), (8, other[30:])]
-    assert sorted(tuples(remove_repeats(corpus(spark, documents)).selectExpr("doc_id", "size(removed)", "string(kept)"))) == [
+    assert tuples(remove_repeats(corpus(spark, documents)).selectExpr("doc_id", "size(removed)", "string(kept)")) == [
         (1, 0, passage),
         (3, 1, "<>"),
         (4, 0, passage[:49]),
@@ -64,6 +64,12 @@ def test_any_window_and_any_cut_into_buckets(spark, window, bucket_suffixes):
     assert tuples(remove_repeats(corpus(spark, documents), window, bucket_suffixes)) == brute_force(documents, window)
 
 
+def test_several_passes_lead_to_the_same_buckets(spark, as_on_a_cluster):
+    documents = patchwork(0)
+    found = remove_repeats(corpus(spark, documents), bucket_suffixes=300, fan_out=2)
+    assert tuples(found) == brute_force(documents, 50)
+
+
 def test_odd_rows_and_a_passage_that_fills_many_buckets(spark, odd, as_on_a_cluster):
     documents = odd + [(3000 + n, f"{n} " + "a" * 70) for n in range(100)]
     assert tuples(remove_repeats(corpus(spark, documents), bucket_suffixes=1000)) == brute_force(documents, 50)
@@ -71,7 +77,8 @@ def test_odd_rows_and_a_passage_that_fills_many_buckets(spark, odd, as_on_a_clus
 
 def test_the_sample_corpus(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    assert tuples(remove_repeats(docs, bucket_suffixes=20_000)) == brute_force(tuples(docs.select("doc_id", "text")), 50)
+    expected = brute_force(tuples(docs.select("doc_id", "text")), 50)
+    assert tuples(remove_repeats(docs, bucket_suffixes=20_000)) == expected
 
 
 def test_no_documents_or_only_short_ones(spark):

@@ -19,14 +19,16 @@ from studyfacts.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import corpus, in_order
 from tests.support import rows, tuples
 
-ATOMS = [*" \t\n\r\x0b\x1c\x85   　'.,<\0é😀日1", "  ", " a", "'s", " the", "The", "<|endoftext|>"]
+ATOMS = [*" \t\n\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000'.,<\0é😀日1"]
+ATOMS += ["  ", " a", "'s", " the", "The", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name, cache_bytes", [("byte_bpe_50k", 2**26), ("byte_bpe_50k", 0), ("word_bpe_49k", 0)])
 def test_ids_are_those_of_the_library_for_whole_texts(monkeypatch, name, cache_bytes):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
-    encoder, library, rng = tokenizing.Encoder(definition, 2, np.dtype("<u2")), Tokenizer.from_str(definition), Random(0)
+    encoder, library = tokenizing.Encoder(definition, 2, np.dtype("<u2")), Tokenizer.from_str(definition)
+    rng = Random(0)
     batches = [["".join(rng.choices(ATOMS, k=rng.randrange(12))) for _ in range(3000)] for _ in range(2)]
     for texts in [[""], [" "], *batches, batches[0]]:
         ids, offsets = encoder.encode(pa.array(["unused", *texts])[1:])
@@ -73,7 +75,7 @@ def test_odd_rows_come_back_in_order_of_id(spark, odd, tokenizer, library_ids, t
     stored = rows(read_token_files(spark, folder).orderBy("start"))
     found = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in stored]
     assert in_order(found) == in_order((doc_id, library_ids(text)) for doc_id, text in odd)
-    assert [row["doc_id"] for row in stored] == [*sorted(doc_id for doc_id, _ in odd if doc_id is not None), *[None] * 3]
+    assert [doc_id for doc_id, _ in found] == sorted(doc_id for doc_id, _ in odd if doc_id is not None) + [None] * 3
     assert [row["start"] for row in stored] == offsets_of([len(ids) for _, ids in found])[:-1].tolist()
     assert (len(shards) > 3) == (shard_tokens == 700) and sum(shard["documents"] for shard in shards) == len(odd)
 

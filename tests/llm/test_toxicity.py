@@ -39,7 +39,7 @@ def model(labelled):
 
 
 def test_probabilities_by_hand(spark):
-    examples = from_values(spark, [("a b a b", False), ("a b a b", False), ("c b", True)], "text string, is_toxic boolean")
+    examples = from_values(spark, [("a b a b", False)] * 2 + [("c b", True)], "text string, is_toxic boolean")
     (a, b, c, unseen), _ = split_pieces(pa.array(["a b c d"]))
     # Continuation counts: a and b follow two pieces each and c one; "a b" follows two pieces and "c b" one.
     p_b, p_unseen = (2 - 0.75 + 3 * 0.75 * 3 / 9) / 5, 3 * 0.75 * 1 / 9 / 5
