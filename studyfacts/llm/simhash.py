@@ -25,7 +25,7 @@ from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs
 from studyfacts.llm.components import connected_components
 from studyfacts.llm.frames import ROW_KEY, TEXT_BYTES, WHOLE_ROW, map_texts
-from studyfacts.operators.rows import first_per_key, join_evenly, sized_for_join, top_per_key, with_group_minimum
+from studyfacts.operators.rows import first_per_key, join_evenly, shuffle_partitions, sized_for_join, top_per_key
 from studyfacts.scratch import checkpoint
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,8 @@ def find_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, longest_list
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be from 0 to 3")
-    distinct = checkpoint(prints.select("fingerprint").distinct())
+    # The rows are about to multiply. Going by their present size, Spark would give them to too few tasks.
+    distinct = checkpoint(prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints)))
     if max_distance == 0:
         return distinct.selectExpr("fingerprint AS a", "fingerprint AS b").limit(0)
     postings = _postings(distinct, max_distance)
@@ -80,14 +81,14 @@ def mark_near_copies(
     it is nameless. Repeated rows each get their row. Other columns are ignored, and no rows give no rows.
     """
     grouped = _with_leader(docs, shingle_words, max_distance)
-    return grouped.selectExpr("row_key.doc_id AS doc_id", "fingerprint", "leader.row_key.doc_id AS component_id")
+    return grouped.selectExpr("row_key.doc_id AS doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns. Repeated rows leave one."""
-    followers = _with_leader(docs, shingle_words, max_distance).where("row_key != leader.row_key")
+    followers = _with_leader(docs, shingle_words, max_distance).where("row_key != leader")
     rows = first_per_key(docs.selectExpr(WHOLE_ROW, ROW_KEY), ["row_key"], ["whole_row.text IS NULL"])
     rejected = sized_for_join(followers.select("row_key").distinct())
     return rows.join(rejected, "row_key", "left_anti").select("whole_row.*")
@@ -98,7 +99,10 @@ def _with_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
     roots = connected_components(find_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = join_evenly(prints, roots, ["fingerprint"], spread_by="row_no")
     grouped = rooted.selectExpr("row_key", "row_no", "fingerprint", "coalesce(root, fingerprint) AS root")
-    return with_group_minimum(grouped, ["root"], "leader", "struct(row_key.doc_id IS NULL, row_key)", "row_no")
+    first = "min(struct(row_key.doc_id IS NULL, row_key)).row_key AS first"
+    groups = checkpoint(grouped.groupBy("root").agg(*exprs(first, "count(*) AS members")).where("members > 1"))
+    led = join_evenly(grouped, groups, ["root"], spread_by="row_no")
+    return led.selectExpr("row_key", "fingerprint", "coalesce(first, row_key) AS leader")
 
 
 def _fingerprint_all(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
