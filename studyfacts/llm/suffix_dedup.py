@@ -142,19 +142,37 @@ def _compare_bucket(segments: Segments, bounds: np.ndarray, window: int) -> Iter
     yield _spans(copies, copies["start"], copies["start"] + copies["before"] + copies["after"])
 
     places, rows = places.take(order[~is_later]), rows[order[~is_later]]
-    before, after = places["before"].astype(np.int32), places["after"].astype(np.int32)
-    anchors, doc_ids = places["start"] + before, places["doc_id"].copy()
     shared = shared_with_neighbour(rows[:, anchor:])
     is_at_boundary = np.isin(rows[:, anchor:window].copy().view(bounds.dtype).ravel(), bounds)
-    # Equal windows begin equally far ahead of their anchors.
+    left = np.flatnonzero((shared >= LEAD_BYTES) | is_at_boundary)
+    yield from _compare_windows(places.take(left), rows[left], shared[left], is_at_boundary[left], window)
+
+
+def _compare_windows(
+    places: np.ndarray, rows: np.ndarray, shared: np.ndarray, is_at_boundary: np.ndarray, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Equal windows begin equally far ahead of their anchors, so the windows of each such lead are sorted apart.
+
+    Of the windows at a boundary, only those that have no earlier copy in this bucket are passed on.
+    """
+    anchor, doc_ids = window - LEAD_BYTES, places["doc_id"].copy()
+    before, after = places["before"].astype(np.int32), places["after"].astype(np.int32)
+    anchors = places["start"] + before
+    # All windows of a segment overlap at its anchor, so those that are removed make one span.
+    starts, ends = anchors.copy(), anchors.copy()
     for lead in range(anchor + 1):
-        windows, starts = rows[:, anchor - lead : anchor - lead + window], anchors - lead
-        has_window = (before >= lead) & (after >= window - lead)
-        likely = np.flatnonzero(has_window & (shared >= window - lead) & ~is_at_boundary)
+        windows = rows[:, anchor - lead : anchor - lead + window]
+        is_open = (before >= lead) & (after >= window - lead)
+        likely = np.flatnonzero(is_open & (shared >= window - lead))
         order, is_later = _sort_and_mark(as_keys(windows[likely]), doc_ids[likely])
-        repeats, unsettled = likely[order[is_later]], np.flatnonzero(has_window & is_at_boundary)
-        yield _spans(places.take(repeats), starts[repeats], starts[repeats] + window)
-        yield _spans(places.take(unsettled), starts[unsettled], starts[unsettled] + window, windows[unsettled])
+        repeats = likely[order[is_later]]
+        starts[repeats] = anchors[repeats] - lead
+        ends[repeats] = np.maximum(ends[repeats], starts[repeats] + window)
+        is_open[repeats] = False
+        if len(passed := np.flatnonzero(is_open & is_at_boundary)):
+            yield _spans(places.take(passed), anchors[passed] - lead, anchors[passed] - lead + window, windows[passed])
+    found = np.flatnonzero(starts < ends)
+    yield _spans(places.take(found), starts[found], ends[found])
 
 
 def _sort_and_mark(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
