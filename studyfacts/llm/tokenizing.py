@@ -19,6 +19,7 @@ END_ID = 2
 
 # The bytes that white space can begin with in UTF-8, control characters included.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_AFTER_WORDS = b"\n!\"$%&)*,.:;?"
 _WORDS_PER_CALL = 64
 _CACHE_BYTES = 2**26
 
@@ -51,8 +52,9 @@ class SharedTokenizer:
 class Encoder:
     """Gives the ids that the library gives for whole texts, but asks it about each distinct word only once.
 
-    A byte-level tokenizer always begins a new token at a space that precedes a visible character, so texts
-    can be cut there. With any other kind of tokenizer, whole texts are encoded.
+    A byte-level tokenizer always begins a new token at a space that precedes a visible character, at
+    punctuation that follows a letter, and after a lone line feed, so texts can be cut there. With any other
+    kind of tokenizer, whole texts are encoded.
     """
 
     def __init__(self, definition: str, end_id: int, id_type: np.dtype):
@@ -65,9 +67,10 @@ class Encoder:
 
         settings = json.loads(definition)
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-        self._cuts_at_spaces = _is_plain_byte_level(settings)
+        self._can_cut = _is_plain_byte_level(settings)
         self._begins_word = np.ones(256, bool)
         self._begins_word[[*_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        self._ends_word = np.isin(np.arange(256), list(set(_AFTER_WORDS).difference(*added.values())))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, token_id in vocabulary.items():
@@ -76,7 +79,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and the offsets of the texts."""
-        ids, offsets = self._by_words(texts) if self._cuts_at_spaces else self._by_library(texts)
+        ids, offsets = self._by_words(texts) if self._can_cut else self._by_library(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _by_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +90,7 @@ class Encoder:
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         is_cut = self._is_word_start(data, offsets)
-        is_cut[offsets] = True
+        is_cut[offsets] = is_cut[self._cuts_at_punctuation(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)
@@ -104,6 +107,14 @@ class Encoder:
         marks[offsets - 1] = False
         return marks
 
+    def _cuts_at_punctuation(self, data: np.ndarray) -> np.ndarray:
+        places = 1 + np.flatnonzero(self._ends_word.take(data[1:-1]))
+        before, after = data[places - 1], data[places + 1]
+        follows_letter = (before | 0x20) - ord("a") < 26
+        stands_alone = (ord(" ") < before) & (before < 0x7F) & self._begins_word[after]
+        is_lone_line_feed = (data[places] == ord("\n")) & stands_alone
+        return np.concatenate([places[follows_letter], places[is_lone_line_feed] + 1])
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word in the cache, which learns the new ones."""
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _CACHE_BYTES:
@@ -137,7 +148,9 @@ def _is_plain_byte_level(settings: dict) -> bool:
     """Whether the tokens spell out every byte of a text, and are cut by the usual pattern alone."""
     cutter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        (cutter.get("type"), cutter.get("use_regex", True), cutter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        cutter.get("type") == "ByteLevel"
+        and cutter.get("use_regex", True)
+        and not cutter.get("add_prefix_space", True)
         and not settings["normalizer"]
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
