@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import name_key
-from studyfacts.operators.ranges import Grid
+from studyfacts.operators.ranges import Grid, Scale
 from studyfacts.operators.rows import from_values, join_evenly, join_summary, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
@@ -30,6 +30,8 @@ BARRED_BY = {
     "is_pregnant": "excludes_pregnancy",
 }
 
+_SCALES = {"bmi": Scale("min_bmi", "max_bmi", "bmi"), "age": Scale("min_age_years", "max_age_years", "age_years")}
+
 # The order in which studies are offered, and a struct that sorts the same way (~n falls as n rises).
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
 _OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
@@ -54,9 +56,10 @@ class StudyIndex:
     A patient fits a study by BMI, age, sex and history; with ``by_condition``, their main condition
     must also be one of the study's. An unknown BMI or age fails any bound, and an unknown flag counts
     as false. HbA1c plays no part, because the facts don't say on which side of it one must be.
+    Passing the ``patients`` who will be matched spares a sort.
     """
 
-    def __init__(self, studies: DataFrame, by_condition: bool = False):
+    def __init__(self, studies: DataFrame, by_condition: bool = False, patients: DataFrame | None = None):
         self._condition = ["condition"] if by_condition else []
         self._rule = [*self._condition, "for_sex", "required", "barred", "bmi_span", "age_span"]
         self._box = [*self._condition, "for_sex", "history", "bmi_node", "age_node"]
@@ -78,7 +81,7 @@ class StudyIndex:
                 "max_age_years",
             )
         )
-        self._grid = Grid(bounds, KEY, bmi=("min_bmi", "max_bmi"), age=("min_age_years", "max_age_years"))
+        self._grid = Grid(bounds, KEY, patients, **_SCALES)
         self._bmi, self._age = self._grid.axes.values()
         self._studies = checkpoint(self._grid.spans)
 
@@ -225,7 +228,7 @@ class StudyIndex:
         return studies.selectExpr("* EXCEPT (conditions)", "explode_outer(conditions) AS condition")
 
     def _in_cells(self, patients: DataFrame) -> DataFrame:
-        return self._grid.with_slots(patients, "patient_id", bmi="bmi", age="age_years").selectExpr(
+        return self._grid.with_slots(patients, "patient_id").selectExpr(
             "patient_id",
             "asked_at",
             f"{name_key('main_condition')} AS condition",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,13 @@ from studyfacts.operators.rows import computed_once
 from studyfacts.preset import STUDY_FIELDS
 from studyfacts.spec import Field
 
+# The fields of a summary, and what it shows of each.
+_SUMMARY = {
+    "overall_status": "overall_status",
+    "enrollment": "enrollment",
+    "criteria_text": "bigint(length(criteria_text)) AS criteria_chars",
+}
+
 
 def _parsed_type(field: Field) -> str:
     """A type that every JSON value fits, so that one mistyped value costs no other."""
@@ -50,9 +58,14 @@ def study_fields(df: DataFrame, *names: str) -> DataFrame:
 
 def study_summary(df: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, and enough of ``payload`` to tell a study's versions apart."""
-    return study_fields(df, "overall_status", "enrollment", "criteria_text").selectExpr(
-        *keep, "overall_status", "enrollment", "bigint(length(criteria_text)) AS criteria_chars"
-    )
+    return study_fields(df, *_SUMMARY).selectExpr(*keep, *_SUMMARY.values())
+
+
+def record_summary(lines: DataFrame, *members: str) -> DataFrame:
+    """The same of the record in each ``line``, after its named ``members``, from one parse."""
+    inside = [replace(STUDY_FIELDS[name], path=f"payload.{STUDY_FIELDS[name].path}") for name in _SUMMARY]
+    fields = [*(Field(name, name) for name in members), *inside]
+    return flatten_payload(lines.select("line"), fields, "line").selectExpr(*members, *_SUMMARY.values())
 
 
 def explode_keys(df: DataFrame, path: str, column: str = "payload") -> DataFrame:

@@ -21,7 +21,7 @@ from studyfacts.functions.json_text import (
 )
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import computed_once, first_per_key, stack, with_group_minimum
+from studyfacts.operators.rows import computed_once, first_per_key, shuffle_partitions, stack, with_group_minimum
 from studyfacts.preset import KEY, KEY_PATH
 from studyfacts.scratch import checkpoint
 
@@ -79,10 +79,11 @@ def cap_records(elements: DataFrame, cap: int) -> DataFrame:
 def key_records(parsed: DataFrame, elements: DataFrame) -> DataFrame:
     """The new ones among ``elements`` as records: key, ``payload`` and ``source_batch``.
 
-    Each task gets a stretch of pages, so a small fetch lies in one task and a large one in many.
+    Each task gets a stretch of pages, so a small fetch lies in one task and a large one in many. The tasks
+    aren't merged by size, since writing them out as compressed files costs more than their bytes suggest.
     """
     wanted = elements.where("is_new").select(*_PAGE, "position")
-    by_page = stack(parsed, wanted).repartitionByRange(*_PAGE).groupBy(*_PAGE)
+    by_page = stack(parsed, wanted).repartitionByRange(shuffle_partitions(parsed), *_PAGE).groupBy(*_PAGE)
     pages = by_page.agg(
         *exprs("first(keys, true) AS keys", "first(payloads, true) AS payloads", "collect_list(position) AS wanted")
     )

@@ -35,45 +35,60 @@ class _Mark(NamedTuple):
         return f"nanvl(double({self.column}), NULL)"
 
 
+class Scale(NamedTuple):
+    """The columns of one axis: the inclusive bounds of the ranges, open where null, and the value of the points."""
+
+    low: str
+    high: str
+    value: str
+
+
 class Grid:
-    """One ``Axis`` for each named pair of columns of ``ranges``, which are inclusive bounds; a null one is open.
+    """One ``Axis`` for each named ``Scale``.
 
-    Slots come from one distributed sort of the distinct numbers of all axes. ``row_id`` tells the rows of a table
-    apart, so that those with a very common number can be spread out. ``spans`` is ``ranges`` with each pair of
-    bounds replaced by ``<axis>_span``, a struct of its ``first`` and ``last`` slot.
+    ``spans`` is ``ranges`` with each pair of bounds replaced by ``<axis>_span``, a struct of its ``first`` and
+    ``last`` slot. Slots come from one distributed sort of the distinct numbers of all axes, which takes in the
+    ``points`` too if they are known already. ``row_id`` tells the rows of a table apart, so that those with a
+    very common number can be spread out.
     """
 
-    def __init__(self, ranges: DataFrame, row_id: str, **bounds: tuple[str, str]):
-        marks = {
+    def __init__(self, ranges: DataFrame, row_id: str, points: DataFrame | None = None, **scales: Scale):
+        self._values = {f"{axis}_slot": _Mark(axis, scale.value, _VALUE) for axis, scale in scales.items()}
+        bounds = {
             f"{column}_slot": _Mark(axis, column, side)
-            for axis, columns in bounds.items()
-            for column, side in zip(columns, (_FLOOR, _CEILING))
+            for axis, scale in scales.items()
+            for column, side in [(scale.low, _FLOOR), (scale.high, _CEILING)]
         }
-        edges = _with_slots(_distinct_numbers(ranges, marks))
-        counts = edges.agg(*exprs(*(f"count_if(axis = {literal(axis)})" for axis in bounds))).first()
-        self._edges = edges.drop("slot")
-        self.axes = {axis: Axis(count) for axis, count in zip(bounds, counts)}
+        numbers = _numbers(ranges, bounds)
+        if points is not None:
+            numbers = numbers.union(_numbers(points, self._values))
+        self._points, self._slots = points, _with_slots(numbers)
+
+        per_axis = (f"count_if(axis = {literal(axis)} AND side != {_VALUE})" for axis in scales)
+        self._size, *counts = self._slots.selectExpr("count(*)", *per_axis).first()
+        self.axes = {axis: Axis(count) for axis, count in zip(scales, counts)}
         spans = (
-            f"{self.axes[axis].span(f'{low}_slot', f'{high}_slot')} AS {axis}_span"
-            for axis, (low, high) in bounds.items()
+            f"{self.axes[axis].span(f'{scale.low}_slot', f'{scale.high}_slot')} AS {axis}_span"
+            for axis, scale in scales.items()
         )
-        located = _look_up(ranges, marks, edges, row_id, sum(counts))
-        self.spans = located.selectExpr("*", *spans).drop(*marks, *(mark.column for mark in marks.values()))
+        located = _look_up(ranges, bounds, self._slots, row_id, self._size)
+        self.spans = located.selectExpr("*", *spans).drop(*bounds, *(mark.column for mark in bounds.values()))
 
-    def with_slots(self, df: DataFrame, row_id: str, **values: str) -> DataFrame:
-        """Add ``<axis>_slot`` for each axis and the column of ``df`` that has the values on it."""
-        marks = {f"{axis}_slot": _Mark(axis, column, _VALUE) for axis, column in values.items()}
-        slots = _with_slots(_distinct_numbers(df, marks).unionByName(self._edges))
-        return _look_up(df, marks, slots, row_id, slots.count())
+    def with_slots(self, points: DataFrame, row_id: str) -> DataFrame:
+        """Add ``<axis>_slot`` for each axis. Points that the grid doesn't know yet are sorted among its bounds."""
+        if points is self._points:
+            return _look_up(points, self._values, self._slots, row_id, self._size)
+        slots = _with_slots(_numbers(points, self._values).union(self._slots.where(f"side != {_VALUE}").drop("slot")))
+        return _look_up(points, self._values, slots, row_id, slots.count())
 
 
-def _distinct_numbers(df: DataFrame, marks: Mapping[str, _Mark]) -> DataFrame:
+def _numbers(df: DataFrame, marks: Mapping[str, _Mark]) -> DataFrame:
     each = (sql.struct(axis=literal(mark.axis), at=mark.number, side=literal(mark.side)) for mark in marks.values())
-    return df.selectExpr(sql.rows(each)).where("at IS NOT NULL").distinct()
+    return df.selectExpr(sql.rows(each)).where("at IS NOT NULL")
 
 
 def _with_slots(numbers: DataFrame) -> DataFrame:
-    ranked = with_total_before(numbers, "passed", "abs(side)", ["at", "side"], keys=["axis"])
+    ranked = with_total_before(numbers.distinct(), "passed", "abs(side)", ["at", "side"], keys=["axis"])
     return checkpoint(ranked.selectExpr(*numbers.columns, f"1 + passed + int(side = {_FLOOR}) AS slot"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import answers, sql
-from studyfacts.functions.json_text import integer, is_json, parse_as, parse_variant
+from studyfacts.functions.json_text import integer, is_json, parse_variant
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.operators.chunks import by_chunk, in_chunks
 from studyfacts.operators.extraction import typed_facts
@@ -21,6 +21,13 @@ SERIES = ["run_name", KEY]
 CALL_ORDER = ["called_at", "call_id"]
 
 _ANSWER = "try_variant_get(envelope, '$.structured_output[0].raw_message')"
+# A variant can't hold a reply that repeats a member name, so of such a reply just the needed parts are read.
+_ANSWER_AND_USAGE = """to_variant_object(struct(
+    array(from_json(
+        get(from_json(reply, 'structured_output array<string>').structured_output, 0), 'raw_message variant'
+    )) AS structured_output,
+    from_json(reply, 'usage struct<prompt_tokens: variant, completion_tokens: variant>').usage
+))"""
 
 
 def of_runs(log: DataFrame, *runs: str) -> DataFrame:
@@ -30,18 +37,10 @@ def of_runs(log: DataFrame, *runs: str) -> DataFrame:
 
 def parse_replies(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Add the parsed reply as ``envelope``, whether its answer is ``valid``, and the facts."""
-    envelope = f"coalesce({parse_variant('reply')}, if({is_json('reply')}, {_answer_and_usage('reply')}, NULL))"
+    envelope = f"coalesce({parse_variant('reply')}, if({is_json('reply')}, {_ANSWER_AND_USAGE}, NULL))"
     return typed_facts(computed_once(log, envelope=envelope), _ANSWER, spec)
 
 
-def _answer_and_usage(reply: str) -> str:
-    """The envelope of a reply that repeats a member name, which a variant can't hold, from just the needed parts."""
-    output = f"get({parse_as(reply, 'struct<structured_output: array<string>>')}.structured_output, 0)"
-    usage = parse_as(reply, "struct<usage: struct<prompt_tokens: variant, completion_tokens: variant>>")
-    answer = parse_as(output, "struct<raw_message: variant>")
-    return f"to_variant_object({sql.struct(structured_output=f'array({answer})', usage=f'{usage}.usage')})"
-
-
 def first_answers(log: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """The facts of each series, from its earliest call even if that failed. No other is parsed."""
     # With the key first, the sort mostly decides on its leading bytes; run names nearly always tie.

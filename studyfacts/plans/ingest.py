@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import loads, pages
 from studyfacts.operators.checks import IntegrityError
-from studyfacts.operators.documents import study_summary
+from studyfacts.operators.documents import record_summary, study_summary
 from studyfacts.operators.rows import join_evenly
 from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
@@ -26,7 +26,7 @@ def fetch_pages_to_batches(
     Elements without a key are skipped, and a study served twice keeps its first version.
     """
     lines = stages.publish_batches(views_of(spark, data_dir).input("api_pages"), Store(spark, store_dir), cap)
-    return study_summary(loads.records(lines), "source_batch", KEY)
+    return record_summary(lines, "source_batch", KEY)
 
 
 def fetch_cap_report(spark: SparkSession, data_dir: str, caps: Sequence[int] = (20, 2000)) -> DataFrame:

@@ -62,21 +62,23 @@ def eligibility_table(spark: SparkSession, data_dir: str, store_dir: str | None
     return Store(spark, store_dir).table("core.eligibility").replace(table)
 
 
-def recruiting_index(views: Views, by_condition: bool = True) -> StudyIndex:
+def recruiting_index(views: Views, patients: DataFrame | None = None, by_condition: bool = True) -> StudyIndex:
     """The entry rules of the recruiting studies that have valid facts."""
-    return StudyIndex(views.entry_rules("conditions").where("overall_status = 'RECRUITING'"), by_condition)
+    return StudyIndex(views.entry_rules("conditions").where("overall_status = 'RECRUITING'"), by_condition, patients)
 
 
 def match_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the studies, and the recruiting ones, that each patient fits, whatever their condition."""
     views = views_of(spark, data_dir)
-    return StudyIndex(views.entry_rules()).count_studies(views.input("patients"))
+    patients = views.input("patients")
+    return StudyIndex(views.entry_rules(), patients=patients).count_studies(patients)
 
 
 def patient_shortlists(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Give each patient the largest recruiting studies of their condition that they fit."""
     views = views_of(spark, data_dir)
-    return recruiting_index(views).shortlists(views.input("patients"), size)
+    patients = views.input("patients")
+    return recruiting_index(views, patients).shortlists(patients, size)
 
 
 def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +90,16 @@ def study_screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "after_sex": ["history"],
         "eligible": [],
     }
-    return recruiting_index(views, by_condition=False).count_patients(views.input("patients"), not_yet_applied)
+    patients = views.input("patients")
+    return recruiting_index(views, patients, by_condition=False).count_patients(patients, not_yet_applied)
 
 
 def criterion_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recruiting study how many more patients of its conditions dropping one test would admit."""
     views, tests = views_of(spark, data_dir), ["bmi", "age", "sex", "history"]
     waived = {"eligible": [], **{f"without_{test}": [test] for test in tests}}
-    counts = recruiting_index(views).count_patients(views.input("patients"), waived)
+    patients = views.input("patients")
+    counts = recruiting_index(views, patients).count_patients(patients, waived)
     return counts.selectExpr(KEY, "eligible", *(f"without_{test} - eligible AS gain_without_{test}" for test in tests))
 
 
@@ -104,8 +108,9 @@ def match_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     views = views_of(spark, data_dir)
     labelled = labels.first_labels(views.labels()).select(KEY, *FACTS.names)
     readings = matching.three_readings(scoring.pair_labels(labelled, views.entry_rules()))
-    index = StudyIndex(readings.withColumn(KEY, *exprs(f"struct({KEY} AS study, reading)")))
-    fits = index.count_patients(views.input("patients"), {"patients": []}).select(f"{KEY}.*", "patients")
+    patients = views.input("patients")
+    index = StudyIndex(readings.withColumn(KEY, *exprs(f"struct({KEY} AS study, reading)")), patients=patients)
+    fits = index.count_patients(patients, {"patients": []}).select(f"{KEY}.*", "patients")
     return fits.groupBy("study").pivot("reading", ["extracted", "labelled", "both"]).sum("patients").selectExpr(
         f"study AS {KEY}",
         "`both` AS rightly_offered",
@@ -122,4 +127,5 @@ def competing_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 def covering_study_portfolio(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Pick recruiting studies one by one, so that together they give most patients an option."""
     views = views_of(spark, data_dir)
-    return recruiting_index(views).covering_portfolio(views.input("patients"), size)
+    patients = views.input("patients")
+    return recruiting_index(views, patients).covering_portfolio(patients, size)

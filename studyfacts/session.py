@@ -17,6 +17,10 @@ DEFAULTS = {
     "spark.speculation": "false",
     # The jobs chain many small plans, which mostly repeat each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader for each session, every increment of a stream would compile that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each change of an adaptive plan is described for the listeners; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
+from studyfacts.operators.rows import shuffle_partitions
 from studyfacts.preset import KEY
 from studyfacts.sources import folders
 from studyfacts.sources.inputs import no_rows
@@ -69,7 +70,7 @@ def land_loads(lines: DataFrame, folder: str) -> None:
     """
     order = ["load_at", "file_name", "line_no"]
     (
-        lines.repartitionByRange(*order)
+        lines.repartitionByRange(shuffle_partitions(lines), *order)
         .dropDuplicates(order)
         .sortWithinPartitions(*order)
         .selectExpr("replace(line, '\\n', '\\r') AS line", "load_at", "file_name")

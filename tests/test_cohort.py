@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from studyfacts.functions import sql
-from studyfacts.operators.ranges import Grid
+from studyfacts.operators.ranges import Grid, Scale
 from studyfacts.operators.rows import from_values
 from studyfacts.plans import matching
 from tests.support import restated_rows, tuples
@@ -29,9 +29,9 @@ def test_a_value_meets_a_range_in_one_node_exactly_if_it_lies_in_it(
         return (low is None or known >= low) and (high is None or known <= high)
 
     df = from_values(spark, bounds, "range int, low double, high double")
-    grid = Grid(df, "range", x=("low", "high"))
+    grid = Grid(df, "range", x=Scale("low", "high", "value"))
     covers = grid.spans.selectExpr("range", f"explode({grid.axes['x'].cover('x_span')}) AS node")
-    points = grid.with_slots(from_values(spark, values, "point int, value double"), "point", x="value")
+    points = grid.with_slots(from_values(spark, values, "point int, value double"), "point")
     paths = points.selectExpr("point", f"explode({grid.axes['x'].path('x_slot')}) AS node")
     expected = [(n, point) for n, low, high in bounds for point, value in values if lies_in(value, low, high)]
     assert sorted(tuples(covers.join(paths, "node").select("range", "point"))) == sorted(expected)
