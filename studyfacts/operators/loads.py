@@ -88,18 +88,8 @@ def winners_by_load(landed: DataFrame) -> DataFrame:
 
 def upsert_report(target: DataFrame, landed: DataFrame) -> DataFrame:
     """Per load: whether it aborts, and rows before, landed, inserted, updated and after."""
-    evidence = stack(
-        landed.select("load_at", "file_name", "line_no", "in_batch", "malformed").distinct(),
-        _key_arrivals(target, _sound_records(landed)),
-    )
-    loads = evidence.groupBy("load_at").agg(
-        *exprs(
-            "count_if(in_batch) = 0 OR count_if(malformed) > 0 AS aborted",
-            "count(malformed) AS lines",
-            "count_if(is_new) AS inserted",
-            "count_if(NOT is_new) AS updated",
-        )
-    )
+    each_once = landed.select("load_at", "file_name", "line_no", "in_batch", "malformed").distinct()
+    loads = _outcomes(each_once, _key_arrivals(target, _sound_records(landed)))
     sized = loads.selectExpr("*", "sum(inserted) OVER (ORDER BY load_at) AS rows_after")
     return sized.where("load_at IS NOT NULL").selectExpr(
         "load_at",
@@ -112,9 +102,9 @@ def upsert_report(target: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_totals(report: DataFrame) -> DataFrame:
+def upsert_totals(target: DataFrame, landed: DataFrame) -> DataFrame:
     """An ``upsert_report`` in one row: loads ``applied``, ``aborted`` and ``since`` when, and their rows."""
-    return report.selectExpr(
+    return _outcomes(landed, _key_arrivals(target, _sound_records(landed))).where("load_at IS NOT NULL").selectExpr(
         "count_if(NOT aborted) AS applied",
         "count_if(aborted) AS aborted",
         "min(load_at) FILTER (WHERE aborted) AS since",
@@ -123,6 +113,17 @@ def upsert_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return stack(lines.select("load_at", "in_batch", "malformed"), arrivals).groupBy("load_at").agg(
+        *exprs(
+            "count_if(in_batch) = 0 OR count_if(malformed) > 0 AS aborted",
+            "count(malformed) AS lines",
+            "count_if(is_new) AS inserted",
+            "count_if(NOT is_new) AS updated",
+        )
+    )
+
+
 def _key_arrivals(target: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per load and key, which ``is_new`` if no earlier load had it.
 

@@ -47,24 +47,44 @@ def parse_pages(pages: DataFrame, key_path: str = KEY_PATH) -> DataFrame:
     )
 
 
-def list_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element that a fetch got to see: its place, its key, and whether it ``is_new``.
+def _seen_elements(parsed: DataFrame) -> DataFrame:
+    """The place and key of each element that a fetch got to see.
 
-    A fetch ends before its first failed or empty page, and after its first page without a token for
-    the next. An element is new if it has a key that no earlier element of the fetch had. The ``parsed``
-    pages are read more than once, so they should be checkpointed.
+    A fetch ends before its first failed or empty page, and after its first page without a token for the next.
     """
     listed = parsed.select(*_PAGE, "keys", "is_last").distinct()
     end = "CASE WHEN keys IS NULL OR size(keys) = 0 THEN page_no - 1 WHEN is_last THEN page_no END"
-    elements = (
+    return (
         with_group_minimum(listed, ["source_batch"], "last", end, "page_no")
         .where("last IS NULL OR page_no <= last")
         .selectExpr(*_PAGE, f"posexplode(keys) AS (position, {KEY})")
     )
-    firsts = first_per_key(elements.where(f"{KEY} IS NOT NULL"), ["source_batch", KEY], ["page_no", "position"])
-    return elements.join(firsts.selectExpr(*_ELEMENT, "true AS first"), _ELEMENT, "left").selectExpr(
-        *_ELEMENT, KEY, "first IS NOT NULL AS is_new"
-    )
+
+
+def _first_of_each_key(elements: DataFrame) -> DataFrame:
+    return first_per_key(elements.where(f"{KEY} IS NOT NULL"), ["source_batch", KEY], ["page_no", "position"])
+
+
+def list_elements(parsed: DataFrame) -> DataFrame:
+    """One row per element that a fetch got to see: its place, its key, and whether it ``is_new``.
+
+    An element is new if it has a key that no earlier element of the fetch had. The ``parsed`` pages are read
+    more than once, so they should be checkpointed.
+    """
+    elements = _seen_elements(parsed)
+    firsts = _first_of_each_key(elements).selectExpr(*_ELEMENT, "true AS first")
+    return elements.join(firsts, _ELEMENT, "left").selectExpr(*_ELEMENT, KEY, "first IS NOT NULL AS is_new")
+
+
+def choose_records(parsed: DataFrame, cap: int | None = None) -> DataFrame:
+    """The places of each fetch's new elements, up to ``cap``, and one more row with the number of elements ``seen``."""
+    if cap is None:
+        elements = _seen_elements(parsed)
+        new = _first_of_each_key(elements)
+    else:
+        elements = cap_records(list_elements(parsed), cap)
+        new = elements.where("is_new")
+    return stack(new.select(*_ELEMENT), elements.selectExpr("count(*) AS seen"))
 
 
 def _with_written_before(elements: DataFrame) -> DataFrame:
@@ -76,13 +96,13 @@ def cap_records(elements: DataFrame, cap: int) -> DataFrame:
     return _with_written_before(elements).where(f"written_before < {cap:d}").drop("written_before")
 
 
-def key_records(parsed: DataFrame, elements: DataFrame) -> DataFrame:
-    """The new ones among ``elements`` as records: key, ``payload`` and ``source_batch``.
+def key_records(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` elements as records: key, ``payload`` and ``source_batch``.
 
     Each task gets a stretch of pages, so a small fetch lies in one task and a large one in many. The tasks
     aren't merged by size, since writing them out as compressed files costs more than their bytes suggest.
     """
-    wanted = elements.where("is_new").select(*_PAGE, "position")
+    wanted = chosen.where("position IS NOT NULL").select(*_ELEMENT)
     by_page = stack(parsed, wanted).repartitionByRange(shuffle_partitions(parsed), *_PAGE).groupBy(*_PAGE)
     pages = by_page.agg(
         *exprs("first(keys, true) AS keys", "first(payloads, true) AS payloads", "collect_list(position) AS wanted")

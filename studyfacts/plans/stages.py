@@ -46,12 +46,11 @@ def facts_table(store: Store) -> Table:
 def publish_batches(saved_pages: DataFrame, store: Store, cap: int | None = None) -> DataFrame:
     """Write each fetch, up to ``cap`` records, as a batch; return the lines read back, as one load."""
     parsed = checkpoint(pages.parse_pages(saved_pages))
-    elements = pages.list_elements(parsed)
-    elements = checkpoint(elements if cap is None else pages.cap_records(elements, cap))
+    chosen = checkpoint(pages.choose_records(parsed, cap))
     folder = store.new_folder("raw.batches")
-    batches.write_batches(pages.key_records(parsed, elements), folder)
-    written, skipped = elements.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
-    log.info("wrote %d records to %s; skipped %d keyless or repeated", written, folder, skipped)
+    batches.write_batches(pages.key_records(parsed, chosen), folder)
+    written, seen = chosen.selectExpr("count(position)", "coalesce(sum(seen), 0)").first()
+    log.info("wrote %d records to %s; skipped %d keyless or repeated", written, folder, seen - written)
     if not written:
         return no_rows(store.spark, "batch_lines")
     return batches.read_batches(store.spark, folder)
@@ -64,7 +63,7 @@ def apply_loads(lines: DataFrame, raw: Table) -> Row:
     """
     landed = checkpoint(loads.land(lines))
     winners = loads.winning_records(landed)
-    totals = loads.upsert_totals(loads.upsert_report(raw.read_or_empty(like=winners), landed)).first()
+    totals = loads.upsert_totals(raw.read_or_empty(like=winners), landed).first()
     if totals.applied:
         raw.upsert(winners, [KEY], audit=checks.require_unique_keys)
         log.info("applied %d loads: %d inserted, %d updated", totals.applied, totals.inserted, totals.updated)
@@ -121,8 +120,18 @@ def next_run_no(facts: Table) -> int:
 
 def fact_rows(criteria: DataFrame, model: Model, run_no: int) -> DataFrame:
     """Rows for the facts table. Evaluating them calls the model."""
-    digested = criteria.selectExpr("*", f"{CRITERIA_DIGEST} AS criteria_digest")
-    return extract(digested, model, keep=(KEY, "criteria_digest")).selectExpr(
+    return _answers(_questions(criteria), model, run_no)
+
+
+def _questions(criteria: DataFrame) -> DataFrame:
+    """Just what goes into each study's prompt, and the digest of its text."""
+    whole = "if(needs_llm_split, criteria_text, NULL) AS criteria_text"
+    sections = "needs_llm_split", "inclusion_text", "exclusion_text"
+    return criteria.selectExpr(KEY, f"{CRITERIA_DIGEST} AS criteria_digest", *sections, whole)
+
+
+def _answers(questions: DataFrame, model: Model, run_no: int) -> DataFrame:
+    return extract(questions, model, keep=(KEY, "criteria_digest")).selectExpr(
         "*", f"{literal(model.name)} AS answered_by", f"{run_no:d} AS run_no"
     )
 
@@ -157,8 +166,8 @@ def extract_incremental(
     if facts.exists():
         studies = rows_with_keys(studies, pending_rows(studies.selectExpr(KEY), facts.read()))
     run_no = next_run_no(facts)
-    due, (*earlier, last) = in_portions(to_criteria(studies), round_size)
+    due, (*earlier, last) = in_portions(_questions(to_criteria(studies)), round_size)
     for number, portion in enumerate(earlier, 1):
-        facts.append(fact_rows(portion, model, run_no))
+        facts.append(_answers(portion, model, run_no))
         log.info("stored extraction round %d of %d", number, len(earlier) + 1)
-    return facts.append(fact_rows(last, model, run_no), audit=lambda table: checks.require_complete_facts(table, due))
+    return facts.append(_answers(last, model, run_no), audit=lambda table: checks.require_complete_facts(table, due))
