@@ -34,7 +34,7 @@ from studyfacts.scratch import checkpoint
 _DOCUMENT = ["doc_id", "variant"]
 _SAMPLES_PER_BUCKET = 256
 _SNIPPET_WINDOWS = 256
-_PACKED_AT_ONCE = 2**23
+_PACKED_AT_ONCE = 6 * 2**20
 _CUT_AT_ONCE = 2**22
 
 
@@ -100,14 +100,8 @@ def _into_buckets(texts: DataFrame, splitters: Broadcast, window: int, fan_out:
     """
 
     def deal(batches: Batches, column: str, read: Callable[..., Segments], group_size: int) -> Batches:
-        compressor = zstandard.ZstdCompressor()
         for batch in sliced(batches, column, _PACKED_AT_ONCE):
-            segments = read(batch, window)
-            buckets = np.searchsorted(splitters.value, segments.sort_keys(), side="right") // group_size
-            order = np.argsort(buckets, kind="stable")
-            firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-            parcels = [segments.pack(order[first:end], compressor) for first, end in pairwise([*firsts, len(order)])]
-            yield pa.record_batch([buckets[order[firsts]], *zip(*parcels)], ["bucket", "places", "content"])
+            yield _parcels(read(batch, window), splitters.value, group_size)
 
     count = len(splitters.value) + 1
     group_sizes = [1]
@@ -121,6 +115,14 @@ def _into_buckets(texts: DataFrame, splitters: Broadcast, window: int, fan_out:
     return dealt
 
 
+def _parcels(segments: Segments, splitters: np.ndarray, group_size: int) -> pa.RecordBatch:
+    buckets = np.searchsorted(splitters, segments.sort_keys(), side="right") // group_size
+    order, compressor = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor()
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    packed = [segments.pack(order[first:end], compressor) for first, end in pairwise([*firsts, len(order)])]
+    return pa.record_batch([buckets[order[firsts]], *zip(*packed)], ["bucket", "places", "content"])
+
+
 def _sort_and_compare(buckets: DataFrame, splitters: Broadcast, window: int) -> DataFrame:
     """Spans to remove, and the windows at boundaries that are still in question, which have their ``bytes``."""
 
