@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.operators.rows import join_evenly
+from studyfacts.scratch import checkpoint
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
@@ -27,7 +29,10 @@ EXPANSIONS = {
     "document": "coalesce(part.pages, 1) * 256L",
 }
 
+TURNS_PER_SECTION = 1024
+
 _START, _END = "<|im_start|>", "<|im_end|>\n"
+_SECTION = ["conv_id", "section", "is_whole"]
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 _ATTACHMENTS = "array<struct<number: bigint, type: string, uri: string, tokens: bigint, start: bigint>>"
 
@@ -50,20 +55,19 @@ def format_chats(
     turns: DataFrame,
     expansions: Mapping[str, str] = EXPANSIONS,
     trained_role: str = "assistant",
-    turns_per_section: int | None = None,
+    turns_per_section: int = TURNS_PER_SECTION,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``, in one shuffle.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
     Each conversation gets a row with its ``text``, the ``loss_spans`` that cover the text parts of
     ``trained_role``, its ``attachments`` in the order of their placeholders, and their total of
-    ``attachment_tokens``. Places are UTF-8 bytes of ``text``, from 0. Where a conversation may outgrow a
-    task, set ``turns_per_section``: it then gets a row for each ``section`` of so many turn numbers.
+    ``attachment_tokens``. Places are UTF-8 bytes of ``text``, from 0. So that no conversation outgrows a
+    task, it gets a row for each ``section`` of ``turns_per_section`` turn numbers; it ``is_whole`` if that is one.
 
     Turns are ordered by number, null last, then by role and content; repeated rows all appear. A null role,
     text or list of parts is empty, a part of any other type counts as its text, and the rows with a null
     ``conv_id`` are one conversation. Other columns are ignored, and no rows give no rows.
     """
-    section = f"floor(turn / {turns_per_section:d})" if turns_per_section else "0L"
     is_attachment = f"coalesce(part.type IN ({', '.join(map(literal, [None, *expansions]))}), false)"
     so_far = (
         "OVER (PARTITION BY conv_id, section ORDER BY turn NULLS LAST, role, parts "
@@ -71,19 +75,18 @@ def format_chats(
     )
     parts = f"coalesce(CAST(parts AS array<{PART}>), array()) AS parts"
     visited = (
-        turns.selectExpr("conv_id", f"{section} AS section", "turn", "coalesce(role, '') AS role", parts)
+        _in_sections(turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", parts), turns_per_section)
         .selectExpr("*", f"coalesce(sum(size(filter(parts, part -> {is_attachment}))) {so_far}, 0) AS numbered")
         .selectExpr("*", f"{_visit(is_attachment, expansions, trained_role)} AS shown")
-        .selectExpr("conv_id", "section", "shown.*", f"coalesce(sum(octet_length(shown.text)) {so_far}, 0) AS start")
+        .selectExpr(*_SECTION, "shown.*", f"coalesce(sum(octet_length(shown.text)) {so_far}, 0) AS start")
     )
     spans = "transform(turn.spans, span -> struct(turn.start + span.start AS start, span.length AS length))"
     moved = sql.struct("each.number", "each.type", "each.uri", "each.tokens", start="turn.start + each.start")
     return (
-        visited.groupBy("conv_id", "section")
+        visited.groupBy(*_SECTION)
         .agg(*exprs("sort_array(collect_list(struct(start, text, spans, attachments))) AS turns"))
         .selectExpr(
-            "conv_id",
-            "section",
+            *_SECTION,
             "array_join(turns.text, '') AS text",
             f"flatten(transform(turns, turn -> {spans})) AS loss_spans",
             f"flatten(transform(turns, turn -> transform(turn.attachments, each -> {moved}))) AS attachments",
@@ -107,20 +110,47 @@ def parse_chats(chats: DataFrame) -> DataFrame:
 
 
 def audit_chats(chats: DataFrame) -> DataFrame:
-    """Counts and digests of what ``parse_chats`` reads back, to hold against the source of the conversations."""
+    """Per conversation, counts and digests of what ``parse_chats`` reads back, to hold against its source.
+
+    SHA-256 can't be computed in parts, so the texts of a conversation with several sections do meet in one task.
+    """
+
+    def digest_or_part(text: str) -> str:
+        return f"if(is_whole, sha2({text}, 256), {text})"
+
+    def digest(parts: str) -> str:
+        return f"if(is_whole, {parts}[0], sha2(array_join({parts}, ''), 256))"
+
     transcript = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
-    return parse_chats(chats).selectExpr(
+    read = sql.struct("section IS NULL", "section", turns=digest_or_part(transcript), loss=digest_or_part("loss_text"))
+    counts = {
+        "n_turns": "size(turns)",
+        "loss_chars": "length(loss_text)",
+        "formatted_chars": "length(text)",
+        "n_attachments": "size(attachments)",
+        "attachment_tokens": "attachment_tokens",
+    }
+    totals = (f"sum({count}) AS {name}" for name, count in counts.items())
+    conversations = parse_chats(chats).groupBy("conv_id", "is_whole")
+    return conversations.agg(*exprs(*totals, f"sort_array(collect_list({read})) AS sections")).selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
-        "bigint(length(loss_text)) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "bigint(length(text)) AS formatted_chars",
-        "bigint(size(attachments)) AS n_attachments",
+        "n_turns",
+        f"{digest('sections.turns')} AS turns_sha256",
+        "loss_chars",
+        f"{digest('sections.loss')} AS loss_sha256",
+        "formatted_chars",
+        "n_attachments",
         "attachment_tokens",
     )
 
 
+def _in_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
+    placed = turns.selectExpr("*", f"floor(turn / {turns_per_section:d}) AS section", "struct(conv_id) AS chat")
+    divided = placed.groupBy("chat").agg(*exprs("count(DISTINCT struct(section)) AS sections")).where("sections > 1")
+    counted = join_evenly(placed, checkpoint(divided), ["chat"], spread_by="section")
+    return counted.selectExpr(*turns.columns, "section", "sections IS NULL AS is_whole")
+
+
 def _visit(is_attachment: str, expansions: Mapping[str, str], trained_role: str) -> str:
     """SQL that folds a turn's parts into its ``text``, loss ``spans`` and ``attachments``.
 

@@ -85,7 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     )
     passages = (
         matches.groupBy("row_key", *_ITEM, F.expr("place - item_place"))
-        .agg(*exprs(f"collect_list({tokens}) AS windows"))
+        .agg(*exprs(f"collect_set({tokens}) AS windows"))
         .selectExpr("row_key", *_ITEM, "flatten(windows) AS tokens")
         .selectExpr("*", "filter(tokens, token -> token.is_slot) AS slots")
     )

@@ -82,10 +82,9 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{_HELD_OUT_OF_SCORING} AS held_out", *figures)
 
 
-def formatted_chats(spark: SparkSession, data_dir: str, turns_per_section: int = 4096) -> DataFrame:
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the conversations as training text with a loss mask, very long ones in several sections."""
-    turns = chat.with_text_parts(read_table(spark, data_dir, "conversations"))
-    return chat.format_chats(turns, turns_per_section=turns_per_section)
+    return chat.format_chats(chat.with_text_parts(read_table(spark, data_dir, "conversations")))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:

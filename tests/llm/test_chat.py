@@ -81,16 +81,18 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     ]
 
 
-def test_a_long_conversation_can_be_cut_into_sections(spark):
+def test_a_long_conversation_is_cut_into_sections_and_audited_as_one(spark):
     turns = [(1, n, "assistant", str(n)) for n in range(5000)]
-    ((whole,),) = tuples(format_plain(spark, turns).select("text"))
-    sections = rows(chat.parse_chats(format_plain(spark, turns, turns_per_section=1000)).orderBy("section"))
-    assert len(sections) == 5 and "".join(section["text"] for section in sections) == whole
+    whole, cut = format_plain(spark, turns, turns_per_section=5000), format_plain(spark, turns)
+    sections = rows(chat.parse_chats(cut).orderBy("section"))
+    assert [section["is_whole"] for section in sections] == [False] * 5
+    assert [("".join(section["text"] for section in sections), True)] == tuples(whole.select("text", "is_whole"))
     assert "".join(section["loss_text"] for section in sections) == "".join(turn[3] for turn in turns)
+    assert tuples(chat.audit_chats(cut)) == tuples(chat.audit_chats(whole))
 
 
 def test_one_shuffle_no_python_and_no_turns(spark):
-    turns = from_values(spark, [(1, 0, "user", "a")], PLAIN)
-    plan = plan_text(chat.audit_chats(chat.format_chats(chat.with_text_parts(turns))))
-    assert plan.count("Exchange") == 1 and not re.search("Python|InArrow|InPandas", plan)
+    chats = chat.format_chats(chat.with_text_parts(from_values(spark, [(1, 0, "user", "a")], PLAIN)))
+    assert plan_text(chats).count("Exchange hash") == 1
+    assert not re.search("Python|InArrow|InPandas", plan_text(chat.audit_chats(chats)))
     assert tuples(chat.audit_chats(format_plain(spark, []))) == []

@@ -1,5 +1,6 @@
 """The pipeline on a made-up corpus with one planted case for each stage, and the queries that SQL can state."""
 
+import zlib
 from random import Random
 
 import duckdb
@@ -52,6 +53,23 @@ def test_each_stage_drops_its_planted_case_and_nothing_else(spark, planted_dir,
     assert tuples(packed) == in_order((row["doc_id"], len(library_ids(row["text"]))) for row in rows(docs))
 
 
+def test_held_out_labels_have_no_influence_on_toxicity_scores(spark, planted_dir, tmp_path):
+    documents, labels = (spark.read.parquet(f"{planted_dir}/{name}.parquet") for name in ("documents", "labels"))
+    flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic")
+    relabelled = write(tmp_path, documents=documents.repartition(5), labels=flipped)
+    scores = rows(queries.toxicity_scores(spark, planted_dir))
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in scores if row["doc_id"])
+    assert_same_rows(rows(queries.toxicity_scores(spark, relabelled)), scores)
+
+
+def test_held_out_texts_are_scored_but_not_learnt_from(spark, tmp_path):
+    data_dir = write(tmp_path, documents=corpus(spark, [(n, f"common own{n}") for n in range(40)]))
+    held_out = {n for n in range(40) if zlib.crc32(b"%d" % n) % 10 == 0}
+    scores = queries.language_scores(spark, data_dir).select("doc_id", "held_out", "n_known", "train_tokens")
+    expected = [(n, n in held_out, 2 if n in held_out else 3, 3 * (40 - len(held_out))) for n in range(40)]
+    assert held_out and tuples(scores) == in_order(expected)
+
+
 def test_empty_tables(spark, planted_dir, tmp_path):
     names = ("documents", "labels", "benchmark")
     empty = write(tmp_path, **{name: spark.read.parquet(f"{planted_dir}/{name}.parquet").limit(0) for name in names})

@@ -2,12 +2,14 @@
 
 import hashlib
 import io
+import os
 import struct
 from pathlib import Path
 from random import Random
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from studyfacts.functions import sql
 from studyfacts.llm import warc
@@ -73,6 +75,22 @@ def test_each_archive_has_a_dictionary_and_each_record_a_frame(spark, tmp_path):
     assert read(alone)[0].error
 
 
+def test_a_task_that_dies_and_is_retried_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    page_record = warc._page_record
+
+    def dying(page, captured_at):
+        if page["page_id"] == 150 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return page_record(page, captured_at)
+
+    monkeypatch.setattr(warc, "_page_record", dying)
+    monkeypatch.setattr(warc, "_EXAMPLE_BYTES", 1000)
+    pages = spark.range(0, 200, 1, 2).selectExpr("id AS page_id", "'u' AS url", "sha2(string(id), 512) AS html")
+    warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=10_000)
+    stored = warc.read_archives(spark, str(tmp_path / "out")).selectExpr(warc.page_id_in("headers['warc-record-id']"))
+    assert sorted(tuples(stored)) == [(n,) for n in range(200)] and list(tmp_path.glob("out/.*.unfinished"))
+
+
 def test_no_pages_and_an_existing_folder(spark, tmp_path):
     folder = str(tmp_path / "out")
     assert tuples(warc.write_archives(pages_of(spark, []), folder)) == tuples(warc.read_archives(spark, folder)) == []
