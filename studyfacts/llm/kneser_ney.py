@@ -88,6 +88,10 @@ class Likelihoods:
         context = self._context_counts.take(self._row_in["contexts"](previous), axis=0)
         counts = self._pair_counts.take(self._row_in["pairs"](_key(pieces, previous)), axis=0)
         lower = self._unigram.take(self._row_in["pieces"](pieces), axis=0)
+        # After a piece that only toxic text has, the models share its counts. Otherwise a new ending of a known
+        # insult would surprise the toxic model alone, and count as evidence of ordinary text.
+        borrowing = np.flatnonzero(context[:, 0] == 0)
+        counts[borrowing, 0], context[borrowing, 0::2] = counts[borrowing, 1], context[borrowing, 1::2]
         return _interpolate(counts, context[:, :2], context[:, 2:], lower)
 
     def per_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
