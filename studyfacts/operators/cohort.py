@@ -168,7 +168,8 @@ class StudyIndex:
                 "age_node": self._age.meeting_points("age_span", is_asking),
             }
             listed = (f"{values} AS {name}" for name, values in choices.items())
-            df = _on_all_cores(profiles.selectExpr("condition", f"{sql.struct(*profile)} AS own", "rivals", "size", *listed))
+            own = f"{sql.struct(*profile)} AS own"
+            df = _on_all_cores(profiles.selectExpr("condition", own, "rivals", "size", *listed))
             for name in choices:
                 df = df.withColumn(name, *exprs(f"explode({name})"))
             return df

@@ -15,7 +15,6 @@ from studyfacts.functions.text import digest
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.rows import computed_once, latest_per_key, stack
 from studyfacts.preset import KEY
-from studyfacts.scratch import checkpoint
 from studyfacts.sources.batches import BATCH_GLOB
 
 IS_RECORD = f"{KEY} IS NOT NULL AND source_batch IS NOT NULL"

@@ -134,13 +134,14 @@ def retry_failed_extractions(
     has_failed = extraction.has_failed()
     failed = table.read().where(has_failed).selectExpr(KEY)
     to_retry = stages.criteria_of(rows.rows_with_keys(views.documents(), failed))
-    attempts = checkpoint(stages.fact_rows(to_retry, model, stages.next_run_no(table)))
-    facts = table.upsert(attempts.where(f"NOT {has_failed}"), [KEY])
+    (attempts, portions), run_no = in_portions(to_retry, stages.ROUND_SIZE), stages.next_run_no(table)
+    for portion in portions:
+        table.upsert(stages.fact_rows(portion, model, run_no).where(f"NOT {has_failed}"), [KEY])
     outcome = f"""if(retried,
         if({has_failed}, 'failed_again', 'recovered'),
         if({has_failed}, 'no_prompt', 'kept')) AS outcome"""
     retried = attempts.selectExpr(KEY, "true AS retried")
-    return facts.join(retried, KEY, "left").selectExpr(KEY, *FACTS.names, outcome)
+    return table.read().join(retried, KEY, "left").selectExpr(KEY, *FACTS.names, outcome)
 
 
 def extract_shared_prompts(
