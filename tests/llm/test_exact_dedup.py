@@ -10,7 +10,8 @@ from studyfacts.llm import exact_dedup
 from tests.llm.support import corpus, in_order
 from tests.support import plan_text, tuples
 
-TIES = [(3001, "a b"), (3002, "a\tb\n"), (3003, " a\x0bb"), (3004, "a\u00a0b"), (3005, "é é"), (3006, "éé"), (3007, "A b")]
+TIES = [(3001, "a b"), (3002, "a\tb\n"), (3003, " a\x0bb"), (3004, "a\u00a0b")]
+TIES += [(3005, "é é"), (3006, "éé"), (3007, "A b")]
 
 
 def groups_of(documents):
