@@ -32,7 +32,7 @@ _SQUASHED = (1 / (1 + np.exp(-np.arange(-_SUREST, _SUREST + 1) / _STEPS_PER_NAT)
 _PRIOR_COUNT = 0.4
 _REFINER_INERTIA = 128
 _LARGEST_STEP = 0.1
-_TEXTS_AT_ONCE = 48
+_TEXTS_AT_ONCE = 96
 # An odd multiplier for hashing; each order uses another power of it.
 _MIX = 0x9E3779B97F4A7C15
 
@@ -66,6 +66,15 @@ def spell(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return integers_at(data, "<u8"), offsets[:-1], np.diff(offsets) - _HISTORY
 
 
+def distinct_histories(tokens: pa.ListArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each different byte with the ``order`` bytes before it, as ``spell`` gives them, and how often it occurs."""
+    histories, starts, _ = spell(tokens)
+    between_texts = starts[1:, None] - np.arange(1, _HISTORY + 1)
+    needed = np.uint64(2**64 - 256 ** (_HISTORY - order))
+    distinct, uses = np.unique(np.delete(histories & needed, between_texts.ravel()), return_counts=True)
+    return distinct, uses.astype(np.uint32)
+
+
 class Slots:
     """Finds the two counts of a byte for each order: of its high half, and of its low half after that."""
 

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studyfacts.llm.buffers import Batches, binaries, ranges, sliced
-from studyfacts.llm.context_mixing import Mixer, Mixing, Slots, log_odds, spell
+from studyfacts.llm.buffers import Batches, binaries, sliced
+from studyfacts.llm.context_mixing import Mixer, Mixing, Slots, distinct_histories, log_odds, spell
 from studyfacts.llm.frames import DOC_ID, TEXT, TextFunction, map_texts
 from studyfacts.llm.word_counts import COMMON_COLUMNS, count_words, score_common, tokens_of
 
@@ -66,17 +66,17 @@ def train_predictors(texts: DataFrame, mixing: Mixing) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         slots, counts, total = Slots(mixing), np.zeros(2**mixing.table_bits, np.uint32), 0
-        for batch in sliced(batches, "text", 2**20):
-            histories, starts, lengths = spell(tokens_of(batch["text"]))
-            places = ranges(starts, lengths)
-            for first in range(0, len(places), _COUNTED_AT_ONCE):
-                found = slots(histories[places[first : first + _COUNTED_AT_ONCE]]).ravel()
-                np.add.at(counts, found, np.uint32(1))
-                total += len(found)
-                # Send the counts before any of them can overflow.
-                if total >= 2**31:
-                    yield by_shard(counts)
-                    counts[:] = total = 0
+        for batch in sliced(batches, "text", 2**21):
+            histories, uses = distinct_histories(tokens_of(batch["text"]), max(mixing.orders))
+            for first in range(0, len(histories), _COUNTED_AT_ONCE):
+                found = slots(histories[first : first + _COUNTED_AT_ONCE])
+                amounts = np.broadcast_to(uses[first : first + _COUNTED_AT_ONCE, None], found.shape).ravel()
+                np.add.at(counts, found.ravel(), amounts)
+            total += 2 * len(mixing.orders) * int(uses.sum())
+            # Send the counts before any of them can overflow.
+            if total >= 2**31:
+                yield by_shard(counts)
+                counts[:] = total = 0
         if total:
             yield by_shard(counts)
 
