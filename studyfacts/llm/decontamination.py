@@ -3,7 +3,8 @@
 Texts become templates: punctuation and case go, and numbers, names and units turn into typed placeholders,
 the slots. Windows of the templates are hashed and joined. The matching windows of a document and an item are
 lined up, and count only if their slots are filled consistently: what is one name or number throughout the
-item must be one throughout the copy. Only built-in functions run.
+item must be one throughout the copy. Any row of figures has the template of any other, so a copy with changed
+slots must also share some words with the item. Only built-in functions run.
 
 The corpus is read once and never shuffled. A Bloom filter of fixed size lets only likely windows reach the
 join, however large the benchmark is.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from studyfacts.functions.sql import exprs, join_strategy, literal
 from studyfacts.llm.frames import ROW_KEY, TEXT, without_rows
-from studyfacts.operators.rows import first_per_key, sized_for_join
+from studyfacts.operators.rows import sized_for_join
 from studyfacts.scratch import checkpoint
 
 # English words for numbers and units, and those that often begin a sentence without being a name.
@@ -54,6 +55,7 @@ class Rules:
     min_tokens        Tokens of an item that matching windows must cover, or all of a shorter item.
     min_consistency   In a lined-up passage, distinct slot values per distinct pairing of an item's value with
                       the copy's. It is 1 for a one-to-one renaming; less allows for numbers equal by chance.
+    min_words         Tokens outside the slots that a whole copy needs. With fewer, only unchanged windows count.
     filter_cells      64-bit cells of the Bloom filter, which bounds its broadcast. It never changes the result.
     """
 
@@ -64,6 +66,7 @@ class Rules:
     number_words: str = NUMBER_WORDS
     units: str = UNITS
     sentence_openers: str = SENTENCE_OPENERS
+    min_words: int = 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -83,23 +86,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
         "transform(words, (word, at) -> "
         "struct(item_place + at AS place, item_shape[at] < 0 AS is_slot, item_words[at] AS was, word AS now))"
     )
+    verbatim = "flatten(filter(windows, window -> window.was = window.now)) AS verbatim"
     passages = (
         matches.groupBy("row_key", *_ITEM, F.expr("place - item_place"))
         .agg(*exprs(f"collect_set({tokens}) AS windows"))
-        .selectExpr("row_key", *_ITEM, "flatten(windows) AS tokens")
+        .selectExpr("row_key", *_ITEM, "flatten(windows) AS tokens", verbatim)
         .selectExpr("*", "filter(tokens, token -> token.is_slot) AS slots")
     )
     values = "least(size(array_distinct(slots.was)), size(array_distinct(slots.now)))"
     pairings = "size(array_distinct(transform(slots, slot -> xxhash64(slot.was, slot.now))))"
-    consistent = passages.where(f"{values} >= {literal(float(rules.min_consistency))} * {pairings}")
+    is_consistent = f"{values} >= {literal(float(rules.min_consistency))} * {pairings}"
+    copied = f"if(size(slots) < size(tokens) AND {is_consistent}, tokens, verbatim) AS tokens"
+    copies = passages.selectExpr("row_key", *_ITEM, "verbatim", copied).where("size(tokens) > 0")
 
     def count_places(of: str) -> str:
         return f"bigint(size(array_distinct(flatten(collect_set(array_distinct({of}.place))))))"
 
-    leaks = consistent.groupBy("row_key", *_ITEM).agg(
+    is_worded = f"{count_places('filter(tokens, token -> NOT token.is_slot)')} >= {rules.min_words:d}"
+    changed = count_places("filter(tokens, token -> token.was != token.now)")
+    leaks = copies.groupBy("row_key", *_ITEM).agg(
         *exprs(
-            f"{count_places('tokens')} AS matched_tokens",
-            f"{count_places('filter(slots, slot -> slot.was != slot.now)')} AS changed_slots",
+            f"if({is_worded}, {count_places('tokens')}, {count_places('verbatim')}) AS matched_tokens",
+            f"if({is_worded}, {changed}, 0) AS changed_slots",
         )
     )
     return leaks.where(f"matched_tokens >= least(item_tokens, {rules.min_tokens:d})").drop("item_hash")
@@ -158,26 +166,28 @@ def _templates(texts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _windows(templates: DataFrame, rules: Rules) -> DataFrame:
-    """A row with ``place`` and ``key`` for each window.
+    """A row with ``place`` and ``key`` for each way to read each window.
 
-    A window that is mostly slots, such as a row of figures, would match any other. Its key is that of its words.
+    Every window is keyed by its template. Case decides what is a name, so a window with names has a second key,
+    in which they are plain words. That finds a copy in any other case.
     """
     size = rules.window
     shapes = [f"shape[place + {at}]" for at in range(size)]
-    slots = " + ".join(f"shiftrightunsigned({each}, 63)" for each in shapes)
-    key = f"if({slots} > {size // 2}, xxhash64(slice(words, place + 1, {size})), xxhash64({', '.join(shapes)}))"
+    caseless = [f"if({shape} = {_NAME}, words[place + {at}], {shape})" for at, shape in enumerate(shapes)]
+    keys = [
+        f"xxhash64({', '.join(shapes)})",
+        f"if({_NAME} IN ({', '.join(shapes)}), xxhash64({', '.join(caseless)}), NULL)",
+    ]
     places = f"if(size(shape) < {size}, array(), sequence(0, size(shape) - {size}))"
-    return templates.selectExpr("*", f"explode({places}) AS place").selectExpr("*", f"{key} AS key")
+    windows = templates.selectExpr("*", f"explode({places}) AS place")
+    return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
 
 
 def _index(benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """The windows of the items. Case decides what is a name, so they are also indexed in lower and title case."""
-    items = benchmark.selectExpr("item_id", TEXT).selectExpr(
-        "item_id", "xxhash64(text) AS item_hash", "posexplode(array(text, lower(text), initcap(text))) AS (form, text)"
-    )
+    """The windows of the items, once for each of their keys."""
+    items = benchmark.selectExpr("item_id", TEXT).selectExpr("*", "xxhash64(text) AS item_hash")
     windows = _windows(_templates(items, rules), rules).selectExpr(
         "key",
-        "form",
         "item_id",
         "item_hash",
         "bigint(size(words)) AS item_tokens",
@@ -185,7 +195,7 @@ def _index(benchmark: DataFrame, rules: Rules) -> DataFrame:
         f"slice(words, place + 1, {rules.window:d}) AS item_words",
         f"slice(shape, place + 1, {rules.window:d}) AS item_shape",
     )
-    return first_per_key(windows, ["key", *_ITEM, "item_place"], ["form"]).drop("form")
+    return windows.distinct()
 
 
 def _passing_filter(windows: DataFrame, index: DataFrame, rules: Rules) -> DataFrame:

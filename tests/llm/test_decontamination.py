@@ -55,6 +55,30 @@ def test_what_counts_as_a_leak(spark, benchmark, filter_cells):
     assert (marked[0]["n_items"], marked[0]["item_id"], marked[0]["coverage"]) == (2, 7, 1.0)
 
 
+def matches(spark, items, texts):
+    benchmark = from_values(spark, list(enumerate(items)), "item_id bigint, text string")
+    marked = decontamination.mark_contaminated(corpus(spark, enumerate(texts)), benchmark)
+    return [(row["matched_tokens"], row["changed_slots"]) for row in rows(marked.orderBy("doc_id"))]
+
+
+def test_questions_that_are_mostly_slots(spark):
+    def figures(first, end):
+        return " ".join(map(str, range(first, end)))
+
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who was faster?"
+    items = [race.format("Tom", 5, 30, "Anna", 8, 45), f"What is the mean of {figures(100, 120)}"]
+    expected = {
+        race.format("Ben", 7, 40, "Mia", 9, 50): (18, 6),
+        race.format("Ben", 7, 40, "then Mia", 9, 50): (18, 6),
+        race.format("Tom", 7, 40, "Anna", 9, 50).title(): (18, 4),
+        race.format("Ben", 7, 7, "Ben", 7, 7): (0, 0),
+        f"What is the mean of {figures(200, 220)}": (25, 20),
+        figures(200, 240): (0, 0),
+        f"{figures(100, 114)} {figures(300, 320)}": (14, 0),
+    }
+    assert matches(spark, items, expected) == list(expected.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark, odd, benchmark, as_on_a_cluster):
     leaks = [(None, QUESTION), (2000, SHORT), (1, QUESTION), (1, QUESTION)]
     leaks += [(4000, f"{prose(Random(1), 50_000)} {SHORT}")]
