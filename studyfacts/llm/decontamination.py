@@ -12,6 +12,8 @@ join, however large the benchmark is.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,11 +53,12 @@ _ITEM = ["item_id", "item_hash", "item_tokens"]
 class Rules:
     """What counts as a copy of an item.
 
-    window            Tokens in a window. An item with fewer can't be told from chance and never matches.
+    window            Tokens in a window. An item with fewer matches only whole and word for word.
     min_tokens        Tokens of an item that matching windows must cover, or all of a shorter item.
     min_consistency   In a lined-up passage, distinct slot values per distinct pairing of an item's value with
                       the copy's. It is 1 for a one-to-one renaming; less allows for numbers equal by chance.
     min_words         Tokens outside the slots that a whole copy needs. With fewer, only unchanged windows count.
+    min_item_tokens   An item with fewer can't be told from chance. A warning says how many are left out.
     filter_cells      64-bit cells of the Bloom filter, which bounds its broadcast. It never changes the result.
     """
 
@@ -67,6 +70,7 @@ class Rules:
     units: str = UNITS
     sentence_openers: str = SENTENCE_OPENERS
     min_words: int = 4
+    min_item_tokens: int = 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -75,16 +79,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     ``benchmark`` has ``item_id`` and ``text``. The columns ``matched_tokens`` and ``item_tokens`` say how much
     of the item is there, and ``changed_slots`` how many of its numbers, names and units were replaced.
     """
-    index = checkpoint(_index(benchmark, rules))
-    windows = _windows(_templates(docs.selectExpr(ROW_KEY, TEXT), rules), rules)
+    items = benchmark.selectExpr("item_id", TEXT).distinct().selectExpr("*", "xxhash64(text) AS item_hash")
+    items = checkpoint(_templates(items, rules))
+    short_sizes = _short_sizes(items, rules)
+    index = checkpoint(_index(items, rules))
+    windows = _windows(_templates(docs.selectExpr(ROW_KEY, TEXT), rules), rules, short_sizes)
     likely = _passing_filter(windows, index, rules).selectExpr(
         "row_key", "key", "place", f"slice(words, place + 1, {rules.window:d}) AS words"
     )
     matches = likely.join(index.hint(join_strategy(index.count())), "key")
 
     tokens = (
-        "transform(words, (word, at) -> "
-        "struct(item_place + at AS place, item_shape[at] < 0 AS is_slot, item_words[at] AS was, word AS now))"
+        "transform(item_words, (word, at) -> "
+        "struct(item_place + at AS place, item_shape[at] < 0 AS is_slot, word AS was, words[at] AS now))"
     )
     verbatim = "flatten(filter(windows, window -> window.was = window.now)) AS verbatim"
     passages = (
@@ -165,11 +172,21 @@ def _templates(texts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _windows(templates: DataFrame, rules: Rules) -> DataFrame:
+def _short_sizes(items: DataFrame, rules: Rules) -> list[int]:
+    """The sizes of the usable items that don't fill a window. Warns of those too short to use."""
+    counts = items.selectExpr("size(words) AS size").where(f"size < {rules.window:d}").groupBy("size").count().collect()
+    if unusable := sum(count for size, count in counts if size < rules.min_item_tokens):
+        message = f"{unusable} benchmark item(s) of under {rules.min_item_tokens} tokens are not searched for"
+        warnings.warn(message, stacklevel=3)
+    return sorted(size for size, _ in counts if size >= max(rules.min_item_tokens, 1))
+
+
+def _windows(templates: DataFrame, rules: Rules, short_sizes: Sequence[int] = ()) -> DataFrame:
     """A row with ``place`` and ``key`` for each way to read each window.
 
     Every window is keyed by its template. Case decides what is a name, so a window with names has a second key,
-    in which they are plain words. That finds a copy in any other case.
+    in which they are plain words. That finds a copy in any other case. Runs of ``short_sizes`` tokens are keyed
+    by their words.
     """
     size = rules.window
     shapes = [f"shape[place + {at}]" for at in range(size)]
@@ -178,15 +195,19 @@ def _windows(templates: DataFrame, rules: Rules) -> DataFrame:
         f"xxhash64({', '.join(shapes)})",
         f"if({_NAME} IN ({', '.join(shapes)}), xxhash64({', '.join(caseless)}), NULL)",
     ]
-    places = f"if(size(shape) < {size}, array(), sequence(0, size(shape) - {size}))"
+    keys = [f"if(place + {size} <= size(shape), {key}, NULL)" for key in keys]
+    keys += [f"if(place + {n} <= size(shape), xxhash64(slice(words, place + 1, {n})), NULL)" for n in short_sizes]
+    least = min([size, *short_sizes])
+    places = f"if(size(shape) < {least}, array(), sequence(0, size(shape) - {least}))"
     windows = templates.selectExpr("*", f"explode({places}) AS place")
     return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
 
 
-def _index(benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """The windows of the items, once for each of their keys."""
-    items = benchmark.selectExpr("item_id", TEXT).selectExpr("*", "xxhash64(text) AS item_hash")
-    windows = _windows(_templates(items, rules), rules).selectExpr(
+def _index(items: DataFrame, rules: Rules) -> DataFrame:
+    """The windows of the items' templates, once for each of their keys. A short item is its own only window."""
+    short = items.where(f"size(words) >= {rules.min_item_tokens:d} AND size(words) < {rules.window:d}")
+    windows = _windows(items, rules).unionByName(short.selectExpr("*", "0 AS place", "xxhash64(words) AS key"))
+    return windows.selectExpr(
         "key",
         "item_id",
         "item_hash",
@@ -195,7 +216,6 @@ def _index(benchmark: DataFrame, rules: Rules) -> DataFrame:
         f"slice(words, place + 1, {rules.window:d}) AS item_words",
         f"slice(shape, place + 1, {rules.window:d}) AS item_shape",
     )
-    return windows.distinct()
 
 
 def _passing_filter(windows: DataFrame, index: DataFrame, rules: Rules) -> DataFrame:

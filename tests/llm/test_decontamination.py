@@ -79,6 +79,20 @@ def test_questions_that_are_mostly_slots(spark):
     assert matches(spark, items, expected) == list(expected.values())
 
 
+def test_items_shorter_than_a_window_match_whole_or_are_reported(spark):
+    novel = "Who wrote the novel Pride and Prejudice?"
+    expected = {
+        novel: (7, 0),
+        f"{prose(Random(0), 20)} {novel.upper()} {prose(Random(1), 20)}": (7, 0),
+        f"{prose(Random(2), 20)} name the largest moon": (4, 0),
+        "Who wrote the novel War and Peace?": (0, 0),
+        "Who wrote the novel Pride and": (0, 0),
+        "Why not?": (0, 0),
+    }
+    with pytest.warns(UserWarning, match="2 benchmark item"):
+        assert matches(spark, [novel, "Name the largest moon.", "Why not?", None], expected) == list(expected.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark, odd, benchmark, as_on_a_cluster):
     leaks = [(None, QUESTION), (2000, SHORT), (1, QUESTION), (1, QUESTION)]
     leaks += [(4000, f"{prose(Random(1), 50_000)} {SHORT}")]
