@@ -1,6 +1,6 @@
 """The arithmetic of online logistic context mixing (Mahoney, 2005), for a batch of texts at a time.
 
-Predictors   For each order, the preceding bytes are hashed to a bucket of counts. It gives the odds of each bit
+Predictors   For each order, the preceding bytes have a bucket of counts of their own. It gives the odds of each bit
              of the next half byte, given the bits before it. Spark gathers the counts from the whole corpus.
 Mixer        The predictors' log odds are added up with weights. A gate picks the set of weights, by the bit's
              place in its byte and by how many predictors know their context. Gradient steps train the weights.
@@ -14,13 +14,15 @@ Log odds are whole ``_STEPS_PER_NAT``, and are taken in favour of the bit that i
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from studyfacts.llm.buffers import flat_bytes, integers_at
+from studyfacts.llm.buffers import flat_bytes, integers_at, offsets_of
 
 BUCKET_BITS = 4
 
@@ -33,15 +35,16 @@ _PRIOR_COUNT = 0.4
 _REFINER_INERTIA = 128
 _LARGEST_STEP = 0.1
 _TEXTS_AT_ONCE = 96
-# An odd multiplier for hashing; each order uses another power of it.
-_MIX = 0x9E3779B97F4A7C15
+# Being odd, this multiplier spreads keys without making any two of them equal.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Mixing:
-    """The ascending context ``orders`` in bytes, ``2 ** table_bits`` counts for all of them, and the online pace.
+    """The ascending context ``orders`` in bytes, the ``2 ** table_bits`` counts to broadcast, and the online pace.
 
-    The table takes 4 bytes per count in each worker. More bits let a large corpus keep its contexts apart.
+    The broadcast holds the most used contexts, at about 6 bytes per count in each worker. All others are joined,
+    so ``table_bits`` never changes a score.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 5)
@@ -70,31 +73,25 @@ def distinct_histories(tokens: pa.ListArray, order: int) -> tuple[np.ndarray, np
     """Each different byte with the ``order`` bytes before it, as ``spell`` gives them, and how often it occurs."""
     histories, starts, _ = spell(tokens)
     between_texts = starts[1:, None] - np.arange(1, _HISTORY + 1)
-    needed = np.uint64(2**64 - 256 ** (_HISTORY - order))
-    distinct, uses = np.unique(np.delete(histories & needed, between_texts.ravel()), return_counts=True)
+    distinct, uses = np.unique(np.delete(shortened(histories, order), between_texts.ravel()), return_counts=True)
     return distinct, uses.astype(np.uint32)
 
 
-class Slots:
-    """Finds the two counts of a byte for each order: of its high half, and of its low half after that."""
+def shortened(histories: np.ndarray, order: int) -> np.ndarray:
+    """Each byte with only the ``order`` bytes before it."""
+    return histories & np.uint64(2**64 - 256 ** (_HISTORY - order))
 
-    def __init__(self, mixing: Mixing):
-        self._unused_bits = np.array([[64 - 8 * order] for order in mixing.orders], np.uint64)
-        self._multipliers = np.array([[pow(_MIX, order, 2**64)] for order in mixing.orders], np.uint64)
-        self._dropped_bits = 64 - mixing.table_bits
-        self._bucket_mask = np.uint64(2**mixing.table_bits - 2**BUCKET_BITS)
-        byte = np.arange(256, dtype=np.uint64)
-        self._low_half = ((byte >> 4) + 1) * np.uint64(_MIX) >> self._dropped_bits & self._bucket_mask | byte & 15
 
-    def __call__(self, histories: np.ndarray) -> np.ndarray:
-        buckets = histories << 8 >> self._unused_bits
-        buckets *= self._multipliers
-        buckets >>= self._dropped_bits
-        buckets &= self._bucket_mask
-        slots = np.empty((*buckets.shape, 2), np.uint64)
-        np.bitwise_xor(buckets, histories >> 60, out=slots[:, :, 0])
-        np.bitwise_xor(buckets, self._low_half.take((histories >> 56).view(np.int64)), out=slots[:, :, 1])
-        return slots.view(np.int64)
+def half_bytes(histories: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the contexts and values of the bytes' high halves, and then those of their low halves.
+
+    A context's 64 bits hold all of the preceding bytes, the order and any high half, so no two are confused.
+    """
+    high, low = histories >> 60, histories >> 56 & 15
+    for order in orders:
+        before = histories << 8 >> 64 - 8 * order << 8 | order << 5
+        yield (before * _MIX).view(np.int64), high.view(np.int64)
+        yield ((before | 16 | high) * _MIX).view(np.int64), low.view(np.int64)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -108,25 +105,75 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return odds.view(np.uint32).ravel()
 
 
+class Predictors:
+    """Distinct ``contexts``, each with the bytes that ``log_odds`` made of its bucket. Any other has even odds."""
+
+    def __init__(self, contexts: pa.Array, odds: pa.Array):
+        self.contexts = pd.Index(contexts.to_numpy())
+        buckets = flat_bytes(odds)[0].view(np.uint32).reshape(-1, 2**BUCKET_BITS)
+        self.odds = np.vstack([buckets, np.zeros(2**BUCKET_BITS, np.uint32)])
+
+
+class Predictions:
+    """What the predictors in ``tables`` say of each byte of ``histories``. Equal histories are looked up once."""
+
+    def __init__(self, histories: np.ndarray, orders: Sequence[int], *tables: Predictors):
+        encoded = pa.array(shortened(histories, max(orders))).dictionary_encode()
+        self._orders, self._codes, self._distinct = orders, encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        odds = np.empty((len(self._distinct), 2 * len(orders)), np.uint32)
+        self._is_missing = np.zeros(odds.shape, bool)
+        for column, (contexts, values) in enumerate(half_bytes(self._distinct, orders)):
+            missing = np.arange(len(contexts))
+            for table in tables:
+                rows = table.contexts.get_indexer(contexts[missing])
+                odds[missing, column] = table.odds.take(rows << BUCKET_BITS | values[missing])
+                missing = missing[rows < 0]
+            self._is_missing[missing, column] = True
+        self._odds = odds.view(np.uint64)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The packed log odds of the eight bits of these bytes, with a row for each order."""
+        return self._odds.take(self._codes.take(places), axis=0).T
+
+    def missing_contexts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """For each text, the contexts that none of the tables has. They may repeat."""
+        places = np.flatnonzero(self._is_missing.any(axis=1)[self._codes])
+        texts = np.searchsorted(starts, places, side="right") - 1
+        pairs = np.unique((texts << 32 | self._codes[places])[places < (starts + lengths)[texts]])
+        codes = pairs & 0xFFFFFFFF
+        contexts = np.column_stack([each for each, _ in half_bytes(self._distinct[codes], self._orders)])
+        is_missing = self._is_missing[codes]
+        offsets = offsets_of(is_missing.sum(axis=1))[np.searchsorted(pairs >> 32, np.arange(len(starts) + 1))]
+        return pa.ListArray.from_arrays(offsets, contexts[is_missing])
+
+
 class Mixer:
-    """Scores texts with the predictors in ``table``, which ``log_odds`` made."""
+    """Scores texts with the predictors in ``table``."""
 
-    def __init__(self, table: np.ndarray, mixing: Mixing):
-        self._table, self._mixing, self._slots = table, mixing, Slots(mixing)
+    def __init__(self, table: Predictors, mixing: Mixing):
+        self._table, self._mixing = table, mixing
         # At first, each predictor that knows its context weighs half as much again as the next shorter one.
         inputs = len(mixing.orders)
         shares = 1.5 ** np.arange(inputs)[:, None] * (np.arange(inputs)[:, None] < np.arange(inputs + 1).clip(1))
         self._first_weights = (shares / shares.sum(axis=0)).astype(np.float32)
 
-    def bits(self, histories: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The code length of each text. Texts of similar length advance side by side."""
+    def predict(self, histories: np.ndarray, *more: Predictors) -> Predictions:
+        """Look the bytes up in the table, and in ``more`` where it lacks their context."""
+        return Predictions(histories, self._mixing.orders, self._table, *more)
+
+    def bits(self, histories: np.ndarray, starts: np.ndarray, lengths: np.ndarray, *more: Predictors) -> np.ndarray:
+        """The code length of each text."""
+        return self.mix(self.predict(histories, *more), starts, lengths)
+
+    def mix(self, predictions: Predictions, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The code length of each text from its predictions. Texts of similar length advance side by side."""
         order, bits = np.argsort(-lengths), np.empty(len(lengths))
         for first in range(0, len(order), _TEXTS_AT_ONCE):
             chosen = order[first : first + _TEXTS_AT_ONCE]
-            bits[chosen] = self._run(histories, starts[chosen], lengths[chosen])
+            bits[chosen] = self._run(predictions, starts[chosen], lengths[chosen])
         return bits
 
-    def _run(self, histories: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _run(self, predictions: Predictions, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         weights = np.tile(self._first_weights[:, None, :, None], (1, len(starts), 1, 8))
         outcomes = np.tile(_REFINER_INERTIA * _SQUASHED.astype(np.float64), (len(starts), 1))
         bits = np.zeros(len(starts))
@@ -134,8 +181,8 @@ class Mixer:
             live = np.count_nonzero(lengths > done)
             places = done + np.arange(self._mixing.stride)
             is_text = places < lengths[:live, None]
-            slots = self._slots(histories[(starts[:live, None] + places * is_text).ravel()])
-            odds = self._table.take(slots, mode="wrap").view(np.uint64) * is_text.reshape(-1, 1)
+            odds = predictions.at((starts[:live, None] + places * is_text).ravel())
+            odds = np.multiply(odds, is_text.ravel(), order="C")[:, :, None]
             seen = self._mix_and_learn(odds.view(np.int8), weights, live)
             seen[:, _SUREST] -= 8 * np.count_nonzero(~is_text, axis=1)
 

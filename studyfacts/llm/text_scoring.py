@@ -1,7 +1,8 @@
 """How probable each text is under a context-mixing model of the corpus, and under plain word counts.
 
 Junk and foreign text needs many bits per byte, and boilerplate very few. Both models count every training text,
-and no text is shuffled: tasks send counts, and get the finished predictors in a broadcast of fixed size.
+and keep exact counts of every context and word. The most used are broadcast, and the others are joined. Only
+the texts that need a context beyond the broadcast are shuffled.
 """
 
 from __future__ import annotations
@@ -10,15 +11,30 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from studyfacts.llm.buffers import Batches, binaries, sliced
-from studyfacts.llm.context_mixing import Mixer, Mixing, Slots, distinct_histories, log_odds, spell
-from studyfacts.llm.frames import DOC_ID, TEXT, TextFunction, map_texts
+from studyfacts.functions.sql import exprs
+from studyfacts.llm.buffers import Batches, binaries, offsets_of, sliced
+from studyfacts.llm.context_mixing import (
+    BUCKET_BITS,
+    Mixer,
+    Mixing,
+    Predictors,
+    distinct_histories,
+    half_bytes,
+    log_odds,
+    shortened,
+    spell,
+)
+from studyfacts.llm.frames import DOC_ID, TEXT, TextFunction, map_texts, staged
 from studyfacts.llm.word_counts import COMMON_COLUMNS, count_words, score_common, tokens_of
+from studyfacts.operators.rows import shuffle_partitions
 
-_SHARD_BITS = 8
-_COUNTED_AT_ONCE = 2**13
+_LEAST_SHARDS = 64
+_ADDED_AT_ONCE = 2**20
+_SLICE_BYTES = 2**22
+_ENTRY = np.dtype([("history", np.uint64), ("uses", np.uint32)])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
@@ -37,7 +53,10 @@ def score_texts(docs: DataFrame, training: DataFrame, mixing: Mixing = Mixing())
     """
     training = training.selectExpr(TEXT)
     words = count_words(training)
-    common, predictors = words.common, docs.sparkSession.sparkContext.broadcast(train_predictors(training, mixing))
+    contexts = count_contexts(training, mixing)
+    most_used, rare = _split_by_uses(contexts, mixing)
+    common, predictors = words.common, docs.sparkSession.sparkContext.broadcast(_collected(most_used))
+    has_rare = rare is not None
 
     def prepare() -> TextFunction:
         mixer = Mixer(predictors.value, mixing)
@@ -45,53 +64,113 @@ def score_texts(docs: DataFrame, training: DataFrame, mixing: Mixing = Mixing())
         def score(texts: pa.Array) -> list:
             tokens = tokens_of(texts)
             histories, starts, lengths = spell(tokens)
-            bits = mixer.bits(histories, starts, lengths)
-            return [-np.log10(2) * bits, bits / lengths, *score_common(tokens, *common.value)]
+            predictions = mixer.predict(histories)
+            wanted = pa.array([[]] * len(texts), pa.list_(pa.int64()))
+            if has_rare:
+                wanted = predictions.missing_contexts(starts, lengths)
+            is_ready, bits = wanted.value_lengths().to_numpy() == 0, np.zeros(len(texts))
+            bits[is_ready] = mixer.mix(predictions, starts[is_ready], lengths[is_ready])
+            waiting = texts.take(pa.array(np.arange(len(texts)), mask=is_ready))
+            return [bits, lengths, wanted, waiting, *score_common(tokens, *common.value)]
 
         return score
 
-    columns = f"score double, bits_per_byte double, {COMMON_COLUMNS}"
-    return words.finish_scores(map_texts(docs.selectExpr(DOC_ID, TEXT), prepare, columns, 2**23))
+    columns = f"bits double, n_bytes bigint, wanted array<bigint>, waiting_text string, {COMMON_COLUMNS}"
+    scored = map_texts(docs.selectExpr(DOC_ID, TEXT), prepare, columns, _SLICE_BYTES)
+    if has_rare:
+        scored = _score_waiting(scored, rare, predictors, mixing)
+    others = "* EXCEPT (doc_id, bits, n_bytes)"
+    figures = "doc_id", "-log10(2) * bits AS score", "bits / n_bytes AS bits_per_byte", others
+    return words.finish_scores(scored.drop("wanted", "waiting_text").selectExpr(*figures))
 
 
-def train_predictors(texts: DataFrame, mixing: Mixing) -> np.ndarray:
-    """Count every byte of ``text`` in its contexts, add the tasks' counts up by shards, and return their log odds."""
-    shard_size = 2 ** (mixing.table_bits - _SHARD_BITS)
+def train_predictors(texts: DataFrame, mixing: Mixing) -> Predictors:
+    """All predictors of a corpus whose contexts fit in memory, for a ``Mixer`` outside Spark."""
+    return _collected(count_contexts(texts, mixing))
 
-    def by_shard(counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts)
-        entries = np.column_stack([(used % shard_size).astype(np.uint32), counts[used]])
-        cuts = np.searchsorted(used, np.arange(0, len(counts) + 1, shard_size))
-        return pa.record_batch({"shard": np.arange(len(cuts) - 1), "entries": binaries(entries.ravel(), 2 * cuts)})
+
+def count_contexts(texts: DataFrame, mixing: Mixing) -> DataFrame:
+    """Count every byte of ``text``. A row for each distinct ``context``, with its ``uses`` and its log ``odds``."""
+    shards = max(_LEAST_SHARDS, shuffle_partitions(texts))
 
     def count(batches: Batches) -> Batches:
-        slots, counts, total = Slots(mixing), np.zeros(2**mixing.table_bits, np.uint32), 0
-        for batch in sliced(batches, "text", 2**21):
+        for batch in sliced(batches, "text", _SLICE_BYTES):
             histories, uses = distinct_histories(tokens_of(batch["text"]), max(mixing.orders))
-            for first in range(0, len(histories), _COUNTED_AT_ONCE):
-                found = slots(histories[first : first + _COUNTED_AT_ONCE])
-                amounts = np.broadcast_to(uses[first : first + _COUNTED_AT_ONCE, None], found.shape).ravel()
-                np.add.at(counts, found.ravel(), amounts)
-            total += 2 * len(mixing.orders) * int(uses.sum())
-            # Send the counts before any of them can overflow.
-            if total >= 2**31:
-                yield by_shard(counts)
-                counts[:] = total = 0
-        if total:
-            yield by_shard(counts)
+            for order in sorted(set(mixing.orders), reverse=True):
+                histories, uses = _summed([(shortened(histories, order), uses)])
+                # Both halves of a byte go to the shard of the bytes before it.
+                shard = (next(half_bytes(histories, [order]))[0] >> 40) % shards
+                entries = np.empty(len(histories), _ENTRY)
+                entries["history"], entries["uses"] = histories, uses
+                entries = entries.take(np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"))
+                sizes = np.bincount(shard)
+                used = np.flatnonzero(sizes)
+                parcels = binaries(entries.view(np.uint8), _ENTRY.itemsize * offsets_of(sizes[used]))
+                yield pa.record_batch({"shard": order * shards + used, "entries": parcels})
 
     def add_up(batches: Batches) -> Batches:
         parcels = (parcel for batch in sliced(batches, "entries", 2**22) for parcel in batch.to_pylist())
         for shard, group in groupby(parcels, key=lambda parcel: parcel["shard"]):
-            counts = np.zeros(shard_size, np.int64)
+            parts, pending = [], 0
             for parcel in group:
-                used, uses = np.frombuffer(parcel["entries"], np.uint32).reshape(-1, 2).T
-                counts[used] += uses
-            yield pa.record_batch({"shard": [shard], "odds": [log_odds(counts).tobytes()]})
+                entries = np.frombuffer(parcel["entries"], _ENTRY)
+                parts.append((entries["history"], entries["uses"]))
+                pending += len(entries)
+                if pending >= _ADDED_AT_ONCE:
+                    parts, pending = [_summed(parts)], 0
+            histories, uses = _summed(parts)
+            for contexts, values in half_bytes(histories, [shard // shards]):
+                contexts, rows = np.unique(contexts, return_inverse=True)
+                counts = np.zeros((len(contexts), 2**BUCKET_BITS), np.int64)
+                np.add.at(counts, (rows, values), uses)
+                odds = binaries(log_odds(counts.ravel()), np.arange(len(contexts) + 1) << BUCKET_BITS)
+                yield pa.record_batch({"context": contexts, "uses": counts.sum(axis=1), "odds": odds})
 
     parcels = texts.select("text").mapInArrow(count, "shard bigint, entries binary")
-    shards = parcels.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, "shard bigint, odds binary")
-    table = np.zeros((2**_SHARD_BITS, shard_size), np.uint32)
-    for shard, odds in shards.collect():
-        table[shard] = np.frombuffer(odds, np.uint32)
-    return table.ravel()
+    by_shard = parcels.repartition("shard").sortWithinPartitions("shard")
+    return staged(by_shard.mapInArrow(add_up, "context bigint, uses bigint, odds binary"))
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of histories and their uses as one pair, in which each history occurs once."""
+    histories, uses = map(np.concatenate, zip(*parts))
+    order = np.argsort(histories, kind="stable")
+    histories = histories[order]
+    firsts = np.flatnonzero(np.append(True, histories[1:] != histories[:-1]))
+    return histories[firsts], np.add.reduceat(uses[order], firsts, dtype=np.int64)
+
+
+def _split_by_uses(contexts: DataFrame, mixing: Mixing) -> tuple[DataFrame, DataFrame | None]:
+    """The most used contexts, no more than the broadcast holds, and the others if there are any."""
+    room = 2 ** (mixing.table_bits - BUCKET_BITS)
+    for uses, count in sorted(contexts.groupBy("uses").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return contexts.where(f"uses > {uses}"), contexts.where(f"uses <= {uses}")
+    return contexts, None
+
+
+def _collected(contexts: DataFrame) -> Predictors:
+    return Predictors(*(column.combine_chunks() for column in contexts.select("context", "odds").toArrow().columns))
+
+
+def _score_waiting(partial: DataFrame, rare: DataFrame, predictors: Broadcast, mixing: Mixing) -> DataFrame:
+    """Fill in the ``bits`` of each ``waiting_text``, with the ``rare`` contexts that it ``wanted``."""
+    kept = partial.drop("bits", "wanted", "waiting_text").columns
+
+    def score(batches: Batches) -> Batches:
+        mixer = Mixer(predictors.value, mixing)
+        for batch in sliced(batches, "waiting_text", _SLICE_BYTES):
+            contexts, odds = batch["found"].flatten().flatten()
+            _, firsts = np.unique(contexts.to_numpy(), return_index=True)
+            found = Predictors(contexts.take(firsts), odds.take(firsts))
+            bits = mixer.bits(*spell(tokens_of(batch["waiting_text"])), found)
+            yield batch.select(kept).append_column("bits", pa.array(bits))
+
+    rows = staged(partial.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+    wanted = rows.selectExpr("row_no", "explode(array_distinct(wanted)) AS context")
+    answers = wanted.join(rare.hint("merge"), "context").repartition("row_no")
+    found = answers.groupBy("row_no").agg(*exprs("collect_list(struct(context, odds)) AS found"))
+    ready = rows.where("waiting_text IS NULL").select(*kept, "bits")
+    waiting = rows.where("waiting_text IS NOT NULL").join(found.hint("merge"), "row_no", "left")
+    return ready.unionByName(waiting.select(*kept, "waiting_text", "found").mapInArrow(score, ready.schema))

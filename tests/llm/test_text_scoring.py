@@ -94,6 +94,22 @@ def test_mixing_agrees_with_going_bit_by_bit(spark):
         assert row["bits_per_byte"] == pytest.approx(bits / (len(b" ".join(tokens(text))) + 1), rel=0.01)
 
 
+def test_scores_do_not_depend_on_the_size_of_the_broadcast(spark, odd, monkeypatch):
+    docs, training = corpus(spark, odd), corpus(spark, odd[::2])
+    broadcast = rows(score_texts(docs, training))
+    monkeypatch.setattr(text_scoring, "_SLICE_BYTES", 2**12)
+    assert_same_rows(rows(score_texts(docs, training, Mixing(table_bits=12))), broadcast)
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    texts, mixing = [prose(Random(0), 400), "\0\0\0 a\0", ""], Mixing(orders=(1, 2, 7), table_bits=12)
+    bytes_read = (byte for text in texts for byte in bits_with_contexts(text, mixing.orders))
+    uses = Counter(context for byte in bytes_read for contexts, _ in byte[::4] for context in contexts)
+    counted = rows(text_scoring.count_contexts(corpus(spark, enumerate(texts)), mixing))
+    assert len({row["context"] for row in counted}) == len(uses) > 2**12 / 16
+    assert sorted(row["uses"] for row in counted) == sorted(uses.values())
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark):
     rng = Random(1)
     table = train_predictors(corpus(spark, [(1, prose(rng, 3000))]), SMALL)
