@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token that is left in a batch; one row per sequence."""
-    return packing.plan_batches(docs, SharedTokenizer(spark))
+    """Build the batches of every token that is left; one row per sequence in them."""
+    return packing.describe_batches(packing.padded_batches(docs, SharedTokenizer(spark)))
 
 
 STAGES = [

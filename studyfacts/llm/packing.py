@@ -8,18 +8,21 @@ corpus is. Inside a bucket, sequences are shuffled and counted off into batches
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from studyfacts.functions.sql import exprs
-from studyfacts.llm.buffers import offsets_of
-from studyfacts.llm.frames import DOC_ID, VALID_TEXT, map_texts
+from studyfacts.llm.buffers import Batches, binaries, offsets_of, sliced
+from studyfacts.llm.frames import DOC_ID, VALID_TEXT, map_texts, staged
 from studyfacts.llm.tokenizing import SharedTokenizer
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import from_values
+from studyfacts.operators.rows import from_values, sized_for_join
 from studyfacts.scratch import checkpoint
 
 
@@ -74,18 +77,57 @@ def plan_batches(docs: DataFrame, tokenizer: SharedTokenizer, shape: BatchShape
 def padded_batches(
     docs: DataFrame, tokenizer: SharedTokenizer, shape: BatchShape = BatchShape(), pad_id: int = 0
 ) -> DataFrame:
-    """The batches of ``plan_batches`` themselves: ``input_ids`` as a matrix, with its ``doc_ids`` and ``lengths``."""
+    """The batches of ``plan_batches`` themselves: ``input_ids`` as a matrix, with a row for each slot.
+
+    ``doc_ids``, ``token_starts`` and ``lengths`` describe those rows. The ids travel as bytes, and stay in a table
+    of their own while the places are worked out.
+    """
+    schema = StructType.fromDDL(
+        "batch_id bigint, bucket_length bigint, doc_ids array<bigint>, lengths array<bigint>, "
+        "input_ids array<array<int>>, token_starts array<bigint>"
+    )
+    arrow_schema = to_arrow_schema(schema)
 
     def encode(texts: pa.Array) -> list:
         ids, offsets = tokenizer.encoder().encode(texts)
-        return [np.diff(offsets), pa.ListArray.from_arrays(offsets, ids.astype(np.int32))]
-
-    encoded = map_texts(docs.selectExpr(DOC_ID, VALID_TEXT), lambda: encode, "doc_tokens bigint, ids array<int>")
-    sequences = _cut(encoded, shape.max_length).withColumn("ids", F.expr("slice(ids, token_start + 1, n_tokens)"))
-    row = f"struct(slot, doc_id, n_tokens, concat(ids, array_repeat({pad_id:d}, int(padding))) AS ids)"
-    batches = _assign(sequences, shape).groupBy("batch_id", "bucket_length")
-    return batches.agg(*exprs(f"sort_array(collect_list({row})) AS rows")).selectExpr(
-        "batch_id", "bucket_length", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids"
+        ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
+        return [np.diff(offsets), np.full(len(texts), ids.itemsize), binaries(ids, offsets)]
+
+    def fill(batches: Batches) -> Batches:
+        rows = (row for batch in sliced(batches, "ids", 2**21) for row in batch.to_pylist())
+        for (batch_id, length), group in groupby(rows, key=itemgetter("batch_id", "bucket_length")):
+            doc_ids, starts, lengths, packed = zip(*map(itemgetter("doc_id", "token_start", "n_tokens", "ids"), group))
+            matrix = np.full((len(packed), length), pad_id, np.int32)
+            for row, n_tokens, ids in zip(matrix, lengths, packed):
+                row[:n_tokens] = np.frombuffer(ids, f"<u{len(ids) // n_tokens}")
+            padded = pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, length), matrix.ravel())
+            input_ids = pa.ListArray.from_arrays([0, len(padded)], padded)
+            values = [[batch_id], [length], [doc_ids], [lengths], input_ids, [starts]]
+            yield pa.record_batch(values, schema=arrow_schema)
+
+    columns = "doc_tokens bigint, id_bytes bigint, ids binary"
+    encoded = map_texts(docs.selectExpr(DOC_ID, VALID_TEXT), lambda: encode, columns)
+    own_ids = "substring(ids, int(token_start * id_bytes + 1), int(n_tokens * id_bytes)) AS ids"
+    number = "monotonically_increasing_id() AS sequence_no"
+    sequences = staged(_cut(encoded, shape.max_length).selectExpr("doc_id", "token_start", "n_tokens", own_ids, number))
+    places = _assign(sequences.drop("ids"), shape).select("sequence_no", "batch_id", "bucket_length", "slot")
+    placed = sequences.join(sized_for_join(places), "sequence_no")
+    return placed.repartition("batch_id").sortWithinPartitions("batch_id", "slot").mapInArrow(fill, schema)
+
+
+def describe_batches(batches: DataFrame) -> DataFrame:
+    """One row for each sequence in the matrices of ``padded_batches``, with the columns of ``plan_batches``."""
+    widths = "transform(input_ids, ids -> size(ids)) AS widths"
+    sized = batches.selectExpr("* EXCEPT (input_ids)", widths)
+    slots = "posexplode(arrays_zip(doc_ids, token_starts, lengths, widths)) AS (slot, held)"
+    return sized.selectExpr("batch_id", "bucket_length", slots).selectExpr(
+        "held.doc_ids AS doc_id",
+        "held.token_starts AS token_start",
+        "held.lengths AS n_tokens",
+        "bucket_length",
+        "held.widths - held.lengths AS padding",
+        "batch_id",
+        "bigint(slot) AS slot",
     )
 
 

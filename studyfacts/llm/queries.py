@@ -121,5 +121,6 @@ def token_shards(
 
 
 def batch_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Place every token of the documents in a training batch, with the least padding."""
-    return packing.plan_batches(read_table(spark, data_dir, "documents"), SharedTokenizer(spark, tokenizer))
+    """Build training batches of all tokens, with the least padding, and describe each sequence in them."""
+    batches = packing.padded_batches(read_table(spark, data_dir, "documents"), SharedTokenizer(spark, tokenizer))
+    return packing.describe_batches(batches)

@@ -8,6 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
+from studyfacts.llm import packing, queries
 from studyfacts.llm.packing import BatchShape, optimal_boundaries, padded_batches, plan_batches
 from tests.llm.support import corpus, in_order
 from tests.support import rows, tuples
@@ -66,6 +68,15 @@ def test_the_batches_hold_the_planned_ids_however_they_are_partitioned(spark, od
     assert tuples(plan) == in_order(row[:3] for row in filled)
 
 
+def test_the_query_and_the_last_stage_describe_built_batches(spark, odd, tokenizer, tmp_path, monkeypatch):
+    docs = corpus(spark, odd).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(packing, "padded_batches", lambda *given: padded_batches(*given).where("batch_id > 0"))
+    planned = plan_batches(docs, tokenizer).where("batch_id > 0")
+    for described in (queries.batch_plan(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        assert described.dtypes == planned.dtypes and tuples(described) == tuples(planned) != []
+
+
 def test_no_documents_and_too_small_a_budget(spark, tokenizer):
     nothing = corpus(spark, [])
     assert tuples(plan_batches(nothing, tokenizer)) == tuples(padded_batches(nothing, tokenizer)) == []
