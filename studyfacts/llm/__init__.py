@@ -4,9 +4,12 @@
 ``exact_dedup``       Copies that differ only in white space.
 ``simhash``           Near copies, by the distance of their fingerprints.
 ``suffix_dedup``      Passages that an earlier document already has.
+``line_dedup``        Lines that many documents repeat.
 ``decontamination``   Benchmark questions, also with other names and numbers.
 ``toxicity``          A classifier made of two Kneser-Ney models.
 ``text_scoring``      How probable a text is, under a context-mixing model and under word counts.
+``importance``        A sample that resembles a target corpus.
+``collocations``      The phrases whose words belong together.
 ``chat``              Conversations as training text with a loss mask.
 ``token_files``       Token ids in Huffman-coded files.
 ``packing``           Batches with the least padding.

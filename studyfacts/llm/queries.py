@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.llm import (
     chat,
+    collocations,
     decontamination,
     exact_dedup,
+    importance,
+    line_dedup,
     packing,
     simhash,
     suffix_dedup,
@@ -24,7 +27,7 @@ from studyfacts.scratch import new_folder
 _HELD_OUT_OF_SCORING = "crc32(string(doc_id)) % 10 <=> 0"
 _HELD_OUT_OF_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
 
-# Two of the queries restated in DuckDB SQL, as an independent check of their results.
+# Some of the queries restated in DuckDB SQL, as an independent check of their results.
 ARCHIVED_PAGES_SQL = """
 SELECT page_id, payload_bytes, payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
@@ -41,6 +44,93 @@ SELECT doc_id, first_value(doc_id) OVER best_first AS keep_id, count(*) OVER (PA
 FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed FROM documents)
 WINDOW best_first AS (PARTITION BY squeezed ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
 """
+TARGETED_SAMPLE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id, text, false AS is_target FROM documents
+    UNION ALL SELECT NULL, NULL, text, true FROM benchmark
+), words AS (
+    SELECT row_no, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+), buckets AS (
+    -- CRC-32, a bit at a time: each byte enters with the first of its eight steps.
+    SELECT word, xor(4294967295, list_reduce(
+        [if(step % 8 = 0, ('0x' || substr(hex(word), step // 4 + 1, 2))::BIGINT, 0) FOR step IN range(8 * strlen(word))],
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295
+    )) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM words)
+), counts AS (
+    SELECT bucket, count(*) FILTER (is_target) AS t, count(*) FILTER (NOT is_target) AS s
+    FROM words JOIN buckets USING (word) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1)::DOUBLE * (sum(s) OVER () + 10000) / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))
+    )) AS gain
+    FROM counts
+), weights AS (
+    SELECT row_no, count(*) AS n, floor(sum(gain) / count(*))::BIGINT AS mean
+    FROM words JOIN buckets USING (word) JOIN gains USING (bucket) GROUP BY row_no
+), scores AS (
+    SELECT doc_id, coalesce(n, 0) AS n_features, coalesce(mean, 0) AS weight, weight + floor(-1000 * ln(-ln(
+        (('0x' || left(sha256(concat('2024:', doc_id)), 8))::BIGINT + 0.5::DOUBLE) / 4294967296
+    )))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (row_no) WHERE NOT is_target
+)
+SELECT doc_id, n_features, weight, score,
+    if(n_features >= 20 AND place <= 10 * eligible // 100, place, NULL) AS rank, n_features AS n_words
+FROM (
+    SELECT *, count(*) FILTER (n_features >= 20) OVER () AS eligible,
+        row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id NULLS LAST, n_features) AS place
+    FROM scores
+)
+"""
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM (SELECT *, generate_subscripts(words, 1) AS start FROM pieces))
+    WHERE start + size - 1 <= len(words) GROUP BY 1, 2 HAVING count(*) >= 30
+), inside AS (
+    SELECT lang, f, unnest(if(len(words) = 3, [words[1:2], words[2:3]],
+        [words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]])) AS part
+    FROM counts WHERE len(words) > 2
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS cut FROM counts
+    WHERE NOT EXISTS (FROM inside WHERE lang = counts.lang AND part = counts.words AND 100 * f >= 80 * counts.f)
+), scores AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scores JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+REPEATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT row_no, doc_id, generate_subscripts(each, 1) AS place, unnest(each) AS line
+    FROM (SELECT row_number() OVER () AS row_no, doc_id, split(coalesce(text, ''), chr(10)) AS each FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20 AND holders >= 3 AND doc_id IS DISTINCT FROM keeper AS is_lost
+    FROM keyed JOIN (SELECT key, count(DISTINCT [doc_id]) AS holders, max(doc_id) AS keeper FROM keyed GROUP BY key)
+    USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_lost) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_lost), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""
 
 
 def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -124,3 +214,19 @@ def batch_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None)
     """Build training batches of all tokens, with the least padding, and describe each sequence in them."""
     batches = packing.padded_batches(read_table(spark, data_dir, "documents"), SharedTokenizer(spark, tokenizer))
     return packing.describe_batches(batches)
+
+
+def targeted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by how much its words resemble the benchmark's, and draw a tenth by those weights."""
+    return importance.resample(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 2000 phrases of each language whose words hold together best."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each line that three or more documents share in just one of them, and describe what is left."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from random import Random
 
+import duckdb
+
 from studyfacts.operators.rows import from_values
+from tests.support import assert_same_rows
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vé", "on", "das"]
 
@@ -48,3 +51,13 @@ def odd_documents() -> list[tuple]:
 
 def in_order(values) -> list:
     return sorted(values, key=repr)
+
+
+def assert_as_sql(result, statement: str, data_dir: str) -> None:
+    """``result`` has rows, and they and their types are those of the DuckDB ``statement``."""
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark", "conversations"):
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
+    assert len(actual) and actual.schema.types == expected.schema.types
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
