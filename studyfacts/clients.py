@@ -1,8 +1,8 @@
-"""Model clients, and the loop in which a Spark task calls them.
+"""Model clients.
 
-A client has one method, ``complete(request)``, which returns the answer as JSON text. If it raises or
-returns None, that study's call has failed and the job goes on. ``PermissionError`` is the exception: it ends
-the job, because rejected credentials would otherwise be stored as a failed call for every study.
+A client has one method, ``complete(request)``, which returns the answer as JSON text. If it raises or returns None,
+that study's call has failed and the job goes on, unless ``calling`` finds that the whole service is down. Two errors
+are special. ``Throttled`` puts the call off. ``PermissionError`` ends the job, since no later call can succeed.
 
 This module travels to the executors with each task, so it imports nothing else of the package.
 """
@@ -10,18 +10,20 @@ This module travels to the executors with each task, so it imports nothing else
 from __future__ import annotations
 
 import json
-import logging
 import os
 import re
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from email.utils import mktime_tz, parsedate_tz
 from functools import partial
 from typing import NamedTuple, Protocol
 
-import pyarrow as pa
+# What precedes a worked example's text, its answer, and the text that is asked about, in a prompt with examples.
+EXAMPLE_LABEL = "WORKED EXAMPLE (%d characters):\n"
+ANSWER_LABEL = "\n\nANSWER:\n"
+QUESTION_LABEL = "THE STUDY TO ANSWER FOR:\n"
 
 
 class Request(NamedTuple):
@@ -42,45 +44,32 @@ class Client(Protocol):
     def complete(self, request: Request) -> str | None: ...
 
 
+class Throttled(ConnectionError):
+    """The service wants no call for so many ``seconds``."""
+
+    def __init__(self, seconds: float):
+        super().__init__(seconds)
+        self.seconds = seconds
+
+
 class Model(NamedTuple):
     """How to reach a model, and how hard to press it.
 
-    ``connect`` makes a client, once per task. Each task keeps ``threads`` calls in flight, and
-    ``tasks``, if set, fixes the number of tasks; their product bounds the load on the service.
+    connect            Makes a client, once per task.
+    threads            Calls that each task keeps in flight.
+    tasks              If set, the number of tasks that call.
+    calls_per_second   If set, the rate that all tasks together stay within. Each gets an equal share.
+    trips_after        Errors in a row after which a task stops calling and probes the service.
+    pauses             Seconds before each further probe. When the last has failed too, the job ends.
     """
 
     name: str
     connect: Callable[[], Client]
     threads: int = 1
     tasks: int | None = None
-
-
-def answer_batches(
-    batches: Iterator[pa.RecordBatch], model: Model, instruction: str, schema: dict
-) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``criteria_block`` by the model's ``answer``, null where the call fails."""
-    client = None
-    errors_seen = set()
-
-    def ask(block: str) -> str | None:
-        try:
-            answer = client.complete(Request(instruction, block, schema))
-        except PermissionError:
-            raise
-        except Exception as error:
-            if type(error) not in errors_seen:
-                errors_seen.add(type(error))
-                logging.getLogger(__name__).warning("a call to %s failed: %r", model.name, error)
-            return None
-        return answer.encode(errors="replace").decode() if isinstance(answer, str) else None
-
-    with ThreadPoolExecutor(model.threads) as pool:
-        each = pool.map if model.threads > 1 else map
-        for batch in batches:
-            if client is None:
-                client = model.connect()
-            answers = list(each(ask, batch["criteria_block"].to_pylist()))
-            yield batch.drop_columns("criteria_block").append_column("answer", pa.array(answers, pa.string()))
+    calls_per_second: float | None = None
+    trips_after: int = 10
+    pauses: Sequence[float] = (1.0, 4.0)
 
 
 class KeywordClient:
@@ -98,17 +87,38 @@ class KeywordClient:
         "excludes_pregnancy": b"pregnan",
     }
     FAILS_ON = b"see protocol appendix"
+    HBA1C_MENTION = re.compile(rb"(?:hba1c|glycated haemoglobin) (<|under|up to)?")
+    EXAMPLE = re.compile(re.escape(EXAMPLE_LABEL).replace("%d", "([0-9]+)"))
 
     def complete(self, request: Request) -> str | None:
+        shown, block = self._split_examples(request.criteria_block)
         # Lower-casing bytes touches ASCII letters only.
-        text = request.criteria_block.encode().lower()
+        text = block.encode().lower()
         if self.FAILS_ON in text:
             return None
+        if "hba1c_direction" in request.schema["properties"]:
+            return json.dumps({"hba1c_direction": self._hba1c_direction(text)})
         found = {name: pattern.search(text) for name, pattern in self.NUMBER_AFTER.items()}
         numbers = {name: float(match[1]) if match else None for name, match in found.items()}
         flags = {name: phrase in text for name, phrase in self.FLAG_PHRASES.items()}
+        # All that it learns from examples: it follows their majority where that bars diabetes.
+        flags["excludes_diabetes"] |= 2 * sum(answer["excludes_diabetes"] for answer in shown) > len(shown)
         return json.dumps(numbers | flags)
 
+    def _split_examples(self, block: str) -> tuple[list[dict], str]:
+        """The answers of the worked examples at the start of a block, and the rest of it."""
+        shown = []
+        while label := self.EXAMPLE.match(block):
+            answer, _, block = block[label.end() + int(label[1]) + len(ANSWER_LABEL) :].partition("\n\n")
+            shown.append(json.loads(answer))
+        return shown, block
+
+    def _hba1c_direction(self, text: bytes) -> str | None:
+        if not (mention := self.HBA1C_MENTION.search(text)):
+            return None
+        is_exclusion = b"exclusion section:" in text[: mention.start()]
+        return "ceiling" if bool(mention[1]) != is_exclusion else "floor"
+
 
 STAND_IN = Model("keyword stand-in", KeywordClient)
 
@@ -166,7 +176,8 @@ class ChatClient:
     """A hosted model behind a chat-completions endpoint that supports JSON Schema output.
 
     The API key is read on the executor, from the environment variable ``key_variable``, so that it
-    shows up in no plan or log. Throttled and failed requests are repeated with growing pauses.
+    shows up in no plan or log. Throttled and failed requests are repeated with growing pauses,
+    unless the service names the pause in ``Retry-After``; that raises ``Throttled``.
     """
 
     def __init__(
@@ -211,14 +222,23 @@ class ChatClient:
                     raise PermissionError(f"{self.url} answered {error.code}") from error
                 if error.code < 500 and error.code not in (408, 429):
                     raise
+                if (seconds := _seconds_until(error.headers.get("Retry-After", ""))) is not None:
+                    raise Throttled(seconds) from error
                 failure = error
             except OSError as error:
                 failure = error
         raise ConnectionError(f"no answer in {self.attempts} attempts") from failure
 
 
-def hosted_model(
-    url: str, name: str, key_variable: str | None = None, threads: int = 8, tasks: int | None = None
-) -> Model:
-    """The model ``name`` at the chat-completions endpoint ``url``."""
-    return Model(name, partial(ChatClient, url, name, key_variable), threads, tasks)
+def _seconds_until(retry_after: str) -> float | None:
+    """The pause that a ``Retry-After`` header asks for, as seconds or as a date; None if it is neither."""
+    if re.fullmatch(r"[0-9]+(\.[0-9]+)?", retry_after.strip()):
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return date and max(0.0, mktime_tz(date) - time.time())
+
+
+def hosted_model(url: str, name: str, key_variable: str | None = None, **limits) -> Model:
+    """The model ``name`` at the chat-completions endpoint ``url``. ``limits`` are further fields of ``Model``."""
+    usual = {"threads": 8, "pauses": (5.0, 30.0, 120.0)}
+    return Model(name, partial(ChatClient, url, name, key_variable), **usual | limits)

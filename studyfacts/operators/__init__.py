@@ -2,9 +2,10 @@
 
 from pyspark import cloudpickle
 
-from studyfacts import clients, kernels
+from studyfacts import calling, clients, kernels
 
-# All Python that runs in tasks is in these two modules. They are sent along with each task, so the
+# All Python that runs in tasks is in these modules. They are sent along with each task, so the
 # package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(calling)
 cloudpickle.register_pickle_by_value(clients)
 cloudpickle.register_pickle_by_value(kernels)

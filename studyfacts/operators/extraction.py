@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from studyfacts import clients
+from studyfacts import calling
 from studyfacts.clients import Model
 from studyfacts.functions import answers
 from studyfacts.functions.json_text import parse_variant
@@ -50,11 +50,16 @@ def build_prompt(criteria: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
 
 
 def try_extract(prompts: DataFrame, model: Model, spec: FactSpec = FACTS) -> DataFrame:
-    """Replace ``criteria_block`` by the model's raw ``answer``: one call per row, null if it fails."""
+    """Replace ``criteria_block`` by the model's raw ``answer``: one call per row, null if it fails.
+
+    If the service itself is down, the action fails with ``OutageError`` and stores nothing.
+    """
     passed_on = [field for field in prompts.schema if field.name != "criteria_block"]
+    if model.calls_per_second and not model.tasks:
+        model = model._replace(tasks=prompts.sparkSession.sparkContext.defaultParallelism)
     if model.tasks:
         prompts = prompts.repartition(model.tasks)
-    ask = partial(clients.answer_batches, model=model, instruction=spec.instruction, schema=spec.json_schema())
+    ask = partial(calling.answer_batches, model=model, instruction=spec.instruction, schema=spec.json_schema())
     return prompts.mapInArrow(ask, StructType(passed_on).add("answer", "string"))
 
 

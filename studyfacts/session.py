@@ -19,6 +19,11 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With a class loader for each session, every increment of a stream would compile that code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The call streams remember every call, so their state belongs on disk, and each increment saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each change of an adaptive plan is described for the listeners; the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,6 +48,8 @@ def configured_model(spark: SparkSession) -> Model | None:
     if not setting("name"):
         raise ValueError("spark.studyfacts.model.url needs spark.studyfacts.model.name")
     limits = {name: int(setting(name)) for name in ("threads", "tasks") if setting(name)}
+    if setting("callsPerSecond"):
+        limits["calls_per_second"] = float(setting("callsPerSecond"))
     return hosted_model(setting("url"), setting("name"), setting("keyVariable"), **limits)
 
 

@@ -10,7 +10,21 @@ from studyfacts.plans import calls, criteria, evaluation, ingest, insights, matc
 from studyfacts.plans.stages import raw_table
 from studyfacts.preset import FACTS
 from studyfacts.sources.store import Store
-from tests.support import answer, at, call, document, file_lines, page, record, reply, study, tuples, write_tables
+from tests.support import (
+    answer,
+    at,
+    call,
+    document,
+    extracted,
+    file_lines,
+    label,
+    page,
+    record,
+    reply,
+    study,
+    tuples,
+    write_tables,
+)
 
 NO_FACTS = (None,) * 7
 
@@ -20,14 +34,6 @@ def run(spark, tmp_path):
     return lambda job, *arguments, **tables: job(spark, write_tables(tmp_path, **tables), *arguments)
 
 
-def extracted(**facts_by_key) -> list[dict]:
-    return [call(n, key, 0, reply(answer(**facts))) for n, (key, facts) in enumerate(facts_by_key.items())]
-
-
-def label(row_no: int, key: str, **cells) -> dict:
-    return {"sheet_name": "s", "row_no": row_no, "nct_id": key, **dict.fromkeys(FACTS.flags, "FALSE"), **cells}
-
-
 def recruiting(key: str, **fields) -> dict:
     return study(key, **{"overall_status": "RECRUITING", "conditions": ["Obesity"], **fields})
 

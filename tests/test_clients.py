@@ -2,12 +2,14 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
+from email.utils import formatdate
 
 import pytest
 
-from studyfacts.clients import ChatClient, Request, WordingClient
+from studyfacts.clients import ChatClient, Request, Throttled, WordingClient
 from studyfacts.preset import FACTS
 from tests.support import answer, text
 
@@ -19,7 +21,7 @@ def service(monkeypatch):
     """Makes a client whose requests get the given statuses in turn, and the list of what it sent."""
     monkeypatch.setenv("MADE_UP_KEY", "not-a-real-key")
 
-    def answering(*statuses):
+    def answering(*statuses, headers=None):
         sent = []
 
         def urlopen(post, timeout):
@@ -28,7 +30,7 @@ def service(monkeypatch):
             if status is None:
                 raise TimeoutError
             if status != 200:
-                raise urllib.error.HTTPError(post.full_url, status, "", {}, None)
+                raise urllib.error.HTTPError(post.full_url, status, "", headers or {}, None)
             return io.StringIO(json.dumps({"choices": [{"message": {"content": "{}"}}]}))
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
@@ -53,6 +55,15 @@ def test_passing_trouble_is_retried(service):
     assert len(sent) == 4
 
 
+def test_the_pause_that_the_service_names_is_passed_on(service):
+    for retry_after, seconds in {"90": 90, "0": 0, formatdate(time.time() + 60, usegmt=True): 60}.items():
+        client, sent = service(429, headers={"Retry-After": retry_after})
+        with pytest.raises(Throttled) as raised:
+            client.complete(REQUEST)
+        assert raised.value.seconds == pytest.approx(seconds, abs=5) and len(sent) == 1
+    assert service(503, 200, headers={"Retry-After": "soon"})[0].complete(REQUEST) == "{}"
+
+
 @pytest.mark.parametrize(
     "statuses, error", [([500] * 4, ConnectionError), ([400], urllib.error.HTTPError), ([401], PermissionError)]
 )

@@ -9,7 +9,7 @@ from urllib.parse import quote
 import pytest
 from pyspark import TaskContext
 
-from studyfacts.clients import KeywordClient, Model
+from studyfacts.clients import KeywordClient
 from studyfacts.operators import extraction
 from studyfacts.operators.rows import from_values
 from studyfacts.operators.sections import split_strict
@@ -24,6 +24,7 @@ from tests.support import (
     answer,
     assert_as_restated,
     assert_same_rows,
+    model_that,
     restated_rows,
     rows,
     study,
@@ -33,16 +34,6 @@ from tests.support import (
 )
 
 
-def model_that(respond, **limits) -> Model:
-    """A made-up model that answers with ``respond(request)``."""
-
-    class Client:
-        def complete(self, request):
-            return respond(request)
-
-    return Model("made up", Client, **limits)
-
-
 def facts_of(row: dict) -> dict | None:
     return None if row["requires_diabetes"] is None else {name: row[name] for name in FACTS.names}
 

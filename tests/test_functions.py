@@ -10,10 +10,7 @@ from hypothesis import strategies as st
 
 from studyfacts.functions import cells, json_text, numbers, text
 from studyfacts.functions.sql import literal
-
-
-def evaluate(spark, expression: str, **columns) -> list:
-    return spark.createDataFrame(pa.table(columns)).selectExpr(expression).toArrow()[0].to_pylist()
+from tests.support import evaluate
 
 
 def test_literals_read_back_unchanged(spark):
