@@ -7,4 +7,4 @@
 ``streaming``   Jobs that keep stored tables current as rows arrive.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

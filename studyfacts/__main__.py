@@ -22,6 +22,7 @@ _OPTION_KINDS = {
     "int": {"type": int},
     "float": {"type": float},
     "str": {"type": str},
+    "Sequence[str]": {"nargs": "+"},
     "bool": {"action": argparse.BooleanOptionalAction},
 }
 

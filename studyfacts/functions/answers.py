@@ -12,6 +12,8 @@ from studyfacts.spec import Fact, FactSpec
 
 
 def _allowed_values(fact: Fact) -> str:
+    if fact.options:
+        return f'(?:null|"(?:{"|".join(fact.options)})")'
     return "(?:null|[-0-9][-+0-9.E]*)" if fact.is_number else "(?:true|false)"
 
 
@@ -29,6 +31,8 @@ def is_valid(canonical: str, spec: FactSpec) -> str:
 def fact_value(canonical: str, fact: Fact) -> str:
     """The typed value of one fact in a valid answer."""
     key = f'"{fact.name}":'
+    if fact.options:
+        return f"get_json_object({canonical}, '$.{fact.name}')"
     if not fact.is_number:
         return f"contains({canonical}, '{key}true')"
     written = f"substring_index(substring_index({canonical}, '{key}', -1), ',', 1)"

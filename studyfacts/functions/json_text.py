@@ -12,26 +12,35 @@ from collections.abc import Mapping
 
 from studyfacts.functions.sql import identifier, literal
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'trouble')"
-)
+# A text that nests deeper than this doesn't count as JSON. Strings and numbers may have any length.
+MOST_LEVELS = 1000
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+    "maxStringLen": 2**31 - 1,
+    "maxNumLen": 2**31 - 1,
+}
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
-# From the end of the last match, over strings, punctuation and integers, to the next number that isn't one.
-_UP_TO_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*[,\]}])"
-)
 
+def _from_json(text: str, schema: str, levels_added: int) -> str:
+    options = _OPTIONS | {"maxNestingDepth": MOST_LEVELS + levels_added}
+    listed = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, {literal(schema)}, map({listed}))"
 
-def _before_seal(text: str) -> str:
-    return f"""concat('[', {text}, ',"{_SEAL}"]')"""
+
+def _sealed(text: str, element: str) -> str:
+    """``text`` and the seal as a list of the type ``element``, beside any ``trouble`` that the parser had."""
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    return _from_json(wrapped, f"{_SEAL} array<{element}>, trouble string", levels_added=2)
 
 
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value. False for null."""
-    return f"(get(from_json({_before_seal(text)}, 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"
+    wrapped = f"""concat('[', {text}, ',"{_SEAL}"]')"""
+    return f"(get({_from_json(wrapped, 'array<string>', levels_added=1)}, 1) <=> '{_SEAL}')"
 
 
 def parse_as(text: str, struct: str) -> str:
@@ -41,29 +50,15 @@ def parse_as(text: str, struct: str) -> str:
     its neighbours alone. Spark reports that as it reports broken JSON, so only such rare texts are
     read a second time to tell the two apart.
     """
-    schema = literal(f"{_SEAL} array<{struct.removesuffix('>')}, {_SEAL}: boolean>>, trouble string")
-    parsed = f"""from_json(concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}'), {schema}, {_STRICT})"""
+    parsed = _sealed(text, f"{struct.removesuffix('>')}, {_SEAL}: boolean>")
     sound = f"if(parsed.trouble IS NULL, get(parsed.{_SEAL}, 1).{_SEAL}, {is_json(text)})"
     return f"transform(array({parsed}), parsed -> if({sound}, get(parsed.{_SEAL}, 0), NULL))[0]"
 
 
 def parse_variant(text: str) -> str:
     """All of ``text`` as a variant; null unless it is JSON in which no object repeats a name."""
-    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_SEAL}'"
-    parsed = f"try_parse_json({_before_seal(text)})"
-    return f"transform(array({parsed}), parsed -> if({is_whole}, try_variant_get(parsed, '$[0]'), NULL))[0]"
-
-
-def shield_numbers(text: str) -> str:
-    """``text`` with its fractions disguised as strings, until ``unshield_numbers``.
-
-    Where a member is read as JSON text, Spark prints it anew, and would round each fraction to a double.
-    """
-    return f"""regexp_replace({text}, {literal(_UP_TO_FRACTION)}, '$1"{_SEAL}$2"')"""
-
-
-def unshield_numbers(text: str) -> str:
-    return f"""regexp_replace({text}, '"{_SEAL}([^"]*)"|^{_SEAL}', '$1')"""
+    is_whole = f"parsed.trouble IS NULL AND try_variant_get(get(parsed.{_SEAL}, 1), '$.{_SEAL}', 'boolean')"
+    return f"transform(array({_sealed(text, 'variant')}), parsed -> if({is_whole}, parsed.{_SEAL}[0], NULL))[0]"
 
 
 def struct_type(leaves: Mapping[str, str]) -> str:
@@ -83,20 +78,3 @@ def struct_type(leaves: Mapping[str, str]) -> str:
 def member(parsed: str, path: str) -> str:
     """The member at a dotted ``path`` of a parsed struct."""
     return ".".join([parsed, *map(identifier, path.split("."))])
-
-
-def non_empty_string(variant: str) -> str:
-    """The text of a JSON string that isn't empty; null for every other value."""
-    text = f"try_cast({variant} AS string)"
-    is_number = f"startswith({text}, '{_SEAL}')"
-    return f"if(schema_of_variant({variant}) = 'STRING' AND {text} <> '' AND NOT {is_number}, {text}, NULL)"
-
-
-def scalar_text(variant: str) -> str:
-    """The text of a JSON string, number or boolean; null for a list or an object."""
-    return f"if(left(schema_of_variant({variant}), 5) IN ('ARRAY', 'OBJEC'), NULL, try_cast({variant} AS string))"
-
-
-def integer(variant: str) -> str:
-    """The value of a JSON integer; null for every other value, such as ``"7"`` or ``7.5``."""
-    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"

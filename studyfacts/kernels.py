@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import secrets
 import string
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 
 FEATURES = 2**20
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
 
 def _words(texts: pa.Array, signs: str = "") -> tuple[np.ndarray, pa.DictionaryArray]:
     """The lower-cased runs of ASCII letters, digits and ``signs``, and the row that each is from."""
@@ -151,41 +151,31 @@ def word_sketches(batches: Batches, orderings: int) -> Batches:
         )
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} isn't JSON")
+def without_repeated_names(texts: pa.Array) -> pa.Array:
+    """JSON texts with only the last of an object's equally named members. Numbers keep their digits."""
+    # Each number passes through as a string with a mark that no text can know.
+    mark = secrets.token_hex(16)
 
+    def rewrite(text: str) -> str:
+        document = json.loads(text, parse_int=mark.__add__, parse_float=mark.__add__)
+        return re.sub(f'"{mark}([^"]*)"', r"\1", json.dumps(document))
 
-def _values_by_path(payload: str | None) -> Counter:
-    """How many values of each path and JSON type a document holds."""
-    try:
-        pending = [("$", json.loads(payload or "", parse_int=float, parse_constant=_refuse))]
-    except (ValueError, RecursionError):
-        return Counter([("$", "unreadable")])
-    found = Counter()
-    while pending:
-        path, value = pending.pop()
-        found[path, _JSON_TYPES[type(value)]] += 1
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
-    return found
+    given = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([text and rewrite(text.decode(errors="replace")) for text in given], texts.type)
 
 
-def path_tallies(batches: Batches) -> Batches:
-    """From keys and payloads: per batch, path and type, the values, the documents and their smallest key."""
+def save_files(batches: Batches, folder_uri: str) -> Batches:
+    """Write each row's ``content`` to its relative path ``name``. A file appears whole or not at all."""
+    file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     for batch in batches:
-        values, documents, examples = Counter(), Counter(), {}
-        for key, payload in sorted(zip(*batch.to_pydict().values()), key=lambda row: row[0], reverse=True):
-            found = _values_by_path(payload)
-            values.update(found)
-            documents.update(found.keys())
-            examples.update(dict.fromkeys(found, key))
-        if values:
-            paths, types = zip(*values)
-            printable = [path.encode(errors="replace").decode() for path in paths]
-            columns = [printable, types, *([tally[each] for each in values] for tally in (values, documents, examples))]
-            yield pa.record_batch(columns, ["path", "json_type", "occurrences", "documents", "example"])
+        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            parent = f"{folder}/{name}".rpartition("/")[0]
+            hidden = f"{parent}/.{secrets.token_hex(16)}"
+            file_system.create_dir(parent)
+            with file_system.open_output_stream(hidden) as file:
+                file.write(content.as_buffer())
+            file_system.move(hidden, f"{folder}/{name}")
+        yield batch.select(["name"])
 
 
 def bootstrap_interval(outcomes: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from studyfacts.functions.sql import exprs
 from studyfacts.operators.rows import stack
-from studyfacts.operators.sections import split_invariant
 from studyfacts.preset import KEY
 
 _SURPLUS_ROWS = f"count(*) - count(DISTINCT {KEY}) AS surplus_rows"
@@ -16,9 +17,8 @@ class IntegrityError(RuntimeError):
     """A table breaks a rule that later steps rely on."""
 
 
-def _require_zeros(counts: DataFrame, subject: str) -> None:
-    faults = {name: count for name, count in counts.collect()[0].asDict().items() if count}
-    if faults:
+def require_zeros(counts: Mapping[str, int], subject: str) -> None:
+    if faults := {name: count for name, count in counts.items() if count}:
         raise IntegrityError(f"{subject}: {faults}")
 
 
@@ -31,19 +31,14 @@ def rows_per_key(**tables: DataFrame) -> DataFrame:
 
 def require_unique_keys(table: DataFrame) -> None:
     """Raise unless the table has as many distinct keys as rows."""
-    _require_zeros(table.selectExpr(_SURPLUS_ROWS), "keys aren't unique")
-
-
-def require_sound_split(criteria: DataFrame) -> None:
-    """Raise if a row is split and flagged, or unsplit and unflagged."""
-    _require_zeros(split_invariant(criteria), "sections and routing flags disagree")
+    require_zeros(table.selectExpr(_SURPLUS_ROWS).collect()[0].asDict(), "keys aren't unique")
 
 
 def require_complete_facts(facts: DataFrame, due: DataFrame) -> None:
     """Raise if a study has several facts rows, or if one of those that were ``due`` has none."""
     counts = rows_per_key(facts=facts, due=due)
     faults = counts.selectExpr("count_if(facts > 1) AS repeated", "count_if(facts = 0) AS still_due")
-    _require_zeros(faults, "facts and criteria don't add up")
+    require_zeros(faults.collect()[0].asDict(), "facts and criteria don't add up")
 
 
 def reconcile_counts(studies: DataFrame, extracted: DataFrame, labels: DataFrame, predicted: DataFrame) -> DataFrame:

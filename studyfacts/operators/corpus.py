@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains, digest, find_all, name_key
-from studyfacts.operators.rows import computed_once, top_per_key
+from studyfacts.operators.rows import computed_once, summarise_fields, top_per_key
 from studyfacts.operators.scoring import tally_values
 from studyfacts.preset import FACTS, KEY, RESTRICTIONS
 from studyfacts.spec import FactSpec
@@ -39,6 +39,42 @@ def fact_prevalence(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(*_PREVALENCE)
 
 
+def corrected_prevalence(facts: DataFrame, labels: DataFrame, z: float = 1.96, spec: FactSpec = FACTS) -> DataFrame:
+    """Per flag, how many studies are ``estimated`` to really have it, and ``z`` standard errors around that.
+
+    ``labels`` has one row per labelled study. The studies are stratified by their extracted flag, and in each of the
+    two strata the labelled ones are taken for a sample drawn without replacement. The estimate is null if a stratum
+    has studies but fewer than two labels. It is as unbiased as the choice of studies to label was.
+    """
+    truths = labels.selectExpr(KEY, *(f"{flag} AS labeled_{flag}" for flag in spec.flags))
+
+    def stratum(flag: str, condition: str) -> str:
+        return sql.struct(
+            size=f"double(count_if({condition}))",
+            sampled=f"count_if({condition} AND labeled_{flag} IS NOT NULL)",
+            share=f"avg(if({condition}, int(labeled_{flag}), NULL))",
+        )
+
+    def summed(term: str) -> str:
+        each = f"CASE WHEN s.size = 0 THEN 0D WHEN s.sampled >= 2 THEN {term} END"
+        return f"aggregate(strata, 0D, (total, s) -> total + {each})"
+
+    measures = {
+        flag: {
+            "studies": "count(*)",
+            "extracted": f"count_if({flag})",
+            "labeled": f"count(labeled_{flag})",
+            "strata": sql.array([stratum(flag, flag), stratum(flag, f"NOT {flag}")]),
+        }
+        for flag in spec.flags
+    }
+    variance = summed("s.size * (s.size - s.sampled) * s.share * (1 - s.share) / (s.sampled - 1)")
+    estimates = summarise_fields(facts.join(truths, KEY, "left"), measures).selectExpr(
+        "* EXCEPT (strata)", f"{summed('s.size * s.share')} AS estimated", f"{literal(z)} * sqrt({variance}) AS margin"
+    )
+    return estimates.selectExpr("* EXCEPT (margin)", "estimated - margin AS low", "estimated + margin AS high")
+
+
 def prevalence_by_segment(studies: DataFrame, first: str, second: str) -> DataFrame:
     """``fact_prevalence`` and enrollment by two columns, by each alone, and in total."""
     groupings = literal(["both", first, second, "total"])

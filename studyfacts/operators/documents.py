@@ -1,13 +1,23 @@
-"""Columns from JSON documents. A document is parsed once, and only for the paths that are wanted."""
+"""Columns and rows from JSON documents.
+
+A document column holds either JSON text or a variant. Text is parsed once per query, and only for the paths that
+are wanted. Of a variant in a stored table, only those paths are read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, VariantType
 
-from studyfacts.functions.json_text import member, parse_as, scalar_text, struct_type
+from studyfacts import kernels
+from studyfacts.functions import sql, variants
+from studyfacts.functions.json_text import is_json, member, parse_as, parse_variant, struct_type
+from studyfacts.functions.sql import literal
 from studyfacts.operators.rows import computed_once
 from studyfacts.preset import STUDY_FIELDS
 from studyfacts.spec import Field
@@ -20,35 +30,51 @@ _SUMMARY = {
 }
 
 
-def _parsed_type(field: Field) -> str:
-    """A type that every JSON value fits, so that one mistyped value costs no other."""
-    return field.type if field.type.startswith("map<") else "variant"
+@cache
+def _data_type(ddl: str) -> DataType:
+    return DataType.fromDDL(ddl)
+
+
+def _is_parsed(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, VariantType)
+
+
+def with_document(df: DataFrame, column: str = "payload", name: str = "document") -> DataFrame:
+    """Add the whole JSON text in ``column`` as a variant, which is null if the text is null or isn't JSON.
+
+    A variant can't hold an object that repeats a member name. Only such texts are sent to Python, which keeps the
+    last member of each name. A document beyond the size of a variant, 128 MiB, fails the job.
+    """
+    attempted = computed_once(df, _parsed=parse_variant(column))
+    refused = F.expr(f"if(_parsed IS NULL AND {is_json(column)}, {column}, NULL)")
+    repaired = attempted.withColumn("_repaired", F.arrow_udf(kernels.without_repeated_names, "string")(refused))
+    again = f"coalesce({parse_variant('_repaired')}, raise_error('a JSON document is too large for a variant'))"
+    return repaired.selectExpr("* EXCEPT (_parsed, _repaired)", f"if(_repaired IS NULL, _parsed, {again}) AS {name}")
 
 
-def _typed(value: str, field: Field) -> str:
-    if field.type.startswith(("array<", "map<", "struct<", "variant")):
-        return f"try_cast({value} AS {field.type}) AS {field.name}"
-    value = scalar_text(value)
-    if field.type in ("int", "bigint"):
-        value = f"get(filter(array(try_cast({value} AS decimal(38, 19))), number -> number % 1 = 0), 0)"
-    if field.type == "boolean":
-        value = f"get(filter(array({value}), word -> word IN ('true', 'false')), 0)"
-    return f"try_cast({value} AS {field.type}) AS {field.name}"
+def parsed(df: DataFrame, column: str = "payload") -> DataFrame:
+    """``df`` with the documents in ``column`` as variants."""
+    if _is_parsed(df, column):
+        return df
+    return with_document(df, column, "_document").drop(column).withColumnRenamed("_document", column)
 
 
 def flatten_payload(df: DataFrame, fields: Iterable[Field], column: str = "payload") -> DataFrame:
-    """Replace the JSON text in ``column`` by one typed column per field.
+    """Replace the documents in ``column`` by one typed column per field.
 
-    A field is null where its path is absent, is JSON null or can't take the type, and where the
-    text isn't JSON. A list or an object is no text, only a whole number is an integer, and only true
-    and false are booleans; quotes around them don't matter. No row is lost.
+    A field is null where its path is absent, is JSON null or can't take the type, and where the text isn't JSON.
+    See ``variants.typed`` for what fits a type. No row is lost.
     """
     fields = list(fields)
-    wanted = struct_type({field.path: _parsed_type(field) for field in fields})
-    return computed_once(df, document=parse_as(column, wanted)).selectExpr(
-        f"* EXCEPT ({column}, document)",
-        *(_typed(member("document", field.path), field) for field in fields),
-    )
+    if _is_parsed(df, column):
+        values = {f"_{field.name}": variants.below(column, field.path.split(".")) for field in fields}
+        picked = computed_once(df, _document=sql.struct(**values))
+        sources = [member("_document", name) for name in values]
+    else:
+        picked = computed_once(df, _document=parse_as(column, struct_type({field.path: "variant" for field in fields})))
+        sources = [member("_document", field.path) for field in fields]
+    columns = (f"{variants.typed(each, _data_type(field.type))} AS {field.name}" for each, field in zip(sources, fields))
+    return picked.selectExpr(f"* EXCEPT ({column}, _document)", *columns)
 
 
 def study_fields(df: DataFrame, *names: str) -> DataFrame:
@@ -70,11 +96,46 @@ def record_summary(lines: DataFrame, *members: str) -> DataFrame:
 
 def explode_keys(df: DataFrame, path: str, column: str = "payload") -> DataFrame:
     """One row per member of the object at ``path``, with its name in ``key``."""
-    members = flatten_payload(df, [Field("members", path, "map<string, string>")], column)
-    return members.selectExpr("* EXCEPT (members)", "explode(array_distinct(map_keys(members))) AS key")
+    if _is_parsed(df, column):
+        members = variants.members(variants.below(column, path.split(".")))
+    else:
+        members = member(parse_as(column, struct_type({path: "map<string, string>"})), path)
+    named = computed_once(df, _names=f"array_distinct(map_keys({members}))")
+    return named.selectExpr(f"* EXCEPT ({column}, _names)", "explode(_names) AS key")
 
 
 def explode_values(df: DataFrame, path: str, column: str = "payload") -> DataFrame:
     """One row per element of the list at ``path``, with its text in ``value``."""
     elements = flatten_payload(df, [Field("elements", path, "array<string>")], column)
     return elements.selectExpr("* EXCEPT (elements)", "explode(elements) AS value")
+
+
+def explode_paths(df: DataFrame, paths: Sequence[str], column: str = "payload") -> DataFrame:
+    """One row per value that each of the ``paths`` reaches; ``variants.values_at`` says how they are written.
+
+    A row has the ``path``, the value's ``position`` among those of its document from 1, and its ``json_type``. Its
+    content is in ``text_value``, ``number_value`` or ``boolean_value``, or it is a list or an object with so many
+    ``children``. All paths are served by one scan, and nothing is shuffled.
+    """
+    if not paths:
+        raise ValueError("give at least one path")
+    kept = [sql.identifier(name) for name in df.columns if name != column]
+    reached = (sql.struct(path=literal(path), _values=variants.values_at(column, path)) for path in dict.fromkeys(paths))
+    values = (
+        parsed(df, column)
+        .selectExpr(*kept, sql.rows(reached))
+        .selectExpr(*kept, "path", "posexplode(_values) AS (position, _value)")
+    )
+    return computed_once(values, json_type=variants.json_type("_value")).selectExpr(
+        *kept,
+        "path",
+        "position + 1 AS position",
+        "json_type",
+        "if(json_type = 'string', string(_value), NULL) AS text_value",
+        "if(json_type = 'number', double(_value), NULL) AS number_value",
+        "if(json_type = 'boolean', boolean(_value), NULL) AS boolean_value",
+        f"""CASE json_type
+            WHEN 'object' THEN size({variants.members("_value")})
+            WHEN 'array' THEN size({variants.elements("_value")})
+        END AS children""",
+    )

@@ -39,6 +39,13 @@ def first_labels(labels: DataFrame) -> DataFrame:
     return first_per_key(labels.where(f"{KEY} IS NOT NULL"), [KEY], LABEL_ROW)
 
 
+def first_flags(labels: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
+    """For each study and flag, its first readable label, by sheet and row."""
+    order = sql.struct(*LABEL_ROW)
+    firsts = (f"min_by({flag}, {order}) FILTER (WHERE {flag} IS NOT NULL) AS {flag}" for flag in spec.flags)
+    return labels.where(f"{KEY} IS NOT NULL").groupBy(KEY).agg(*exprs(*firsts))
+
+
 def invalid_labels(sheets: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """One row per unreadable fact cell, as typed, with its ``severity``."""
     severity = {

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import is_json, non_empty_string, parse_as, shield_numbers, unshield_numbers
+from studyfacts.functions.json_spans import member_source
+from studyfacts.functions.json_text import is_json, parse_as
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import digest
+from studyfacts.functions.variants import non_empty_string
 from studyfacts.operators.documents import study_fields
 from studyfacts.operators.rows import computed_once, latest_per_key, stack
 from studyfacts.preset import KEY
@@ -26,11 +28,21 @@ RECENCY = ["source_batch", "load_at", "file_name", "line_no"]
 _IN_BATCH = "startswith(file_name, {}) AND endswith(file_name, {})".format(*map(literal, BATCH_GLOB.split("*")))
 _IS_FILLED = "line RLIKE " + literal(r"\P{IsWhite_Space}")
 
+# What ``land`` found, as aggregates that can be observed while its rows are stored. Loads are few.
+LANDING_COUNTS = (
+    "count(malformed) AS lines",
+    f"count_if({IS_RECORD}) AS records",
+    "collect_set(string(load_at)) AS loads",
+    "array_except(collect_set(if(in_batch, string(load_at), NULL)), collect_set(if(malformed, string(load_at), NULL)))"
+    " AS sound_loads",
+)
+
 
 def parse_lines(lines: DataFrame, payload: bool = True) -> DataFrame:
     """The non-blank lines of batch files, with key, ``source_batch``, ``payload`` and ``malformed``.
 
-    Leave ``payload`` out where it isn't needed: the parser then skips it.
+    The payload is that member's source text, or null if it is absent or JSON null. Leave it out where it isn't
+    needed, which spares a pass over each line.
     """
     return _parse(lines.where(f"{_IN_BATCH} AND {_IS_FILLED}"), "true", payload)
 
@@ -46,13 +58,13 @@ def land(lines: DataFrame, payload: bool = True) -> DataFrame:
 
 
 def _parse(lines: DataFrame, counts: str, payload: bool) -> DataFrame:
-    members = f"{KEY}: variant, source_batch: variant" + (", payload: string" if payload else "")
-    record = parse_as(shield_numbers("line") if payload else "line", f"struct<{members}>")
+    record = parse_as("line", f"struct<{KEY}: variant, source_batch: variant>")
+    source = f"get(array_remove(array({member_source('line', 'payload')}), 'null'), 0)"
     return computed_once(lines, record=f"if({counts}, {record}, NULL)").selectExpr(
         *lines.columns,
         f"{non_empty_string(f'record.{KEY}')} AS {KEY}",
         f"{non_empty_string('record.source_batch')} AS source_batch",
-        *([f"{unshield_numbers('record.payload')} AS payload"] if payload else []),
+        *([f"if(record IS NULL, NULL, {source}) AS payload"] if payload else []),
         f"if({counts}, record IS NULL AND NOT {is_json('line')}, NULL) AS malformed",
     )
 
@@ -101,17 +113,6 @@ def upsert_report(target: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_totals(target: DataFrame, landed: DataFrame) -> DataFrame:
-    """An ``upsert_report`` in one row: loads ``applied``, ``aborted`` and ``since`` when, and their rows."""
-    return _outcomes(landed, _key_arrivals(target, _sound_records(landed))).where("load_at IS NOT NULL").selectExpr(
-        "count_if(NOT aborted) AS applied",
-        "count_if(aborted) AS aborted",
-        "min(load_at) FILTER (WHERE aborted) AS since",
-        "sum(inserted) AS inserted",
-        "sum(updated) AS updated",
-    )
-
-
 def _outcomes(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
     return stack(lines.select("load_at", "in_batch", "malformed"), arrivals).groupBy("load_at").agg(
         *exprs(

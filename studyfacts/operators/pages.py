@@ -10,16 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from studyfacts.functions.json_text import (
-    integer,
-    member,
-    non_empty_string,
-    parse_as,
-    shield_numbers,
-    struct_type,
-    unshield_numbers,
-)
+from studyfacts.functions import json_spans
+from studyfacts.functions.json_text import is_json, member, parse_as, struct_type
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.variants import integer, non_empty_string
 from studyfacts.operators.chunks import with_total_before
 from studyfacts.operators.rows import computed_once, first_per_key, shuffle_partitions, stack, with_group_minimum
 from studyfacts.preset import KEY, KEY_PATH
@@ -27,38 +21,49 @@ from studyfacts.scratch import checkpoint
 
 _PAGE = ["source_batch", "page_no"]
 _ELEMENT = [*_PAGE, "position"]
-_BODY = "struct<studies: array<string>, nextPageToken: variant, totalCount: variant>"
 
 
-def _parse_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``page``, which is null unless the response succeeded and is a JSON object."""
-    return computed_once(pages, page=f"if(http_status = 200, {parse_as(body, _BODY)}, NULL)")
+def _parse_bodies(pages: DataFrame, members: str) -> DataFrame:
+    """Add ``page``, with the token and other ``members``; null unless the response succeeded and is a JSON object."""
+    parsed = parse_as("body", f"struct<nextPageToken: variant{members}>")
+    return computed_once(pages, page=f"if(http_status = 200, {parsed}, NULL)")
 
 
 def parse_pages(pages: DataFrame, key_path: str = KEY_PATH) -> DataFrame:
-    """Each page with the ``keys`` and ``payloads`` of its elements, and whether it ``is_last`` of its fetch."""
+    """Each page with its ``fault``, if it has one, and whether it ``is_last`` of its fetch.
+
+    For each element, ``payloads`` has its source text, ``keys`` its key, and ``are_objects`` whether it is an object.
+    """
+    studies = json_spans.elements(json_spans.member_source("body", "studies"))
     raw_key = member(parse_as("study", struct_type({key_path: "variant"})), key_path)
-    raw_keys = f"transform(page.studies, study -> {raw_key})"
-    return _parse_bodies(pages, shield_numbers("body")).selectExpr(
+    return computed_once(_parse_bodies(pages, ""), payloads=f"if(page IS NULL, NULL, {studies})").selectExpr(
         *_PAGE,
-        f"transform({raw_keys}, key -> {non_empty_string('key')}) AS keys",
-        f"transform(page.studies, study -> {unshield_numbers('study')}) AS payloads",
+        f"transform(transform(payloads, study -> {raw_key}), key -> {non_empty_string('key')}) AS keys",
+        "transform(payloads, study -> startswith(study, '{')) AS are_objects",
+        "payloads",
+        f"""CASE
+            WHEN size(payloads) > 0 THEN NULL
+            WHEN NOT http_status <=> 200 THEN 'http_error'
+            WHEN NOT {is_json("body")} THEN 'not_json'
+            ELSE 'no_studies'
+        END AS fault""",
         f"{non_empty_string('page.nextPageToken')} IS NULL AS is_last",
     )
 
 
-def _seen_elements(parsed: DataFrame) -> DataFrame:
-    """The place and key of each element that a fetch got to see.
+def _judged_pages(parsed: DataFrame) -> DataFrame:
+    """Each page once, without its payloads, and with the ``fault`` ``after_stop`` if its fetch had ended before.
 
-    A fetch ends before its first failed or empty page, and after its first page without a token for the next.
+    A fetch ends with its first page that has a fault, or no token for the next.
     """
-    listed = parsed.select(*_PAGE, "keys", "is_last").distinct()
-    end = "CASE WHEN keys IS NULL OR size(keys) = 0 THEN page_no - 1 WHEN is_last THEN page_no END"
-    return (
-        with_group_minimum(listed, ["source_batch"], "last", end, "page_no")
-        .where("last IS NULL OR page_no <= last")
-        .selectExpr(*_PAGE, f"posexplode(keys) AS (position, {KEY})")
-    )
+    stop = "if(fault IS NOT NULL OR is_last, page_no, NULL)"
+    placed = with_group_minimum(parsed.drop("payloads").distinct(), ["source_batch"], "stop", stop, "page_no")
+    return placed.selectExpr(*_PAGE, "keys", "are_objects", "if(page_no > stop, 'after_stop', fault) AS fault")
+
+
+def _seen_elements(parsed: DataFrame) -> DataFrame:
+    """The place and key of each element that a fetch got to see."""
+    return _judged_pages(parsed).where("fault IS NULL").selectExpr(*_PAGE, f"posexplode(keys) AS (position, {KEY})")
 
 
 def _first_of_each_key(elements: DataFrame) -> DataFrame:
@@ -103,7 +108,8 @@ def key_records(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     aren't merged by size, since writing them out as compressed files costs more than their bytes suggest.
     """
     wanted = chosen.where("position IS NOT NULL").select(*_ELEMENT)
-    by_page = stack(parsed, wanted).repartitionByRange(shuffle_partitions(parsed), *_PAGE).groupBy(*_PAGE)
+    both = stack(parsed.select(*_PAGE, "keys", "payloads"), wanted)
+    by_page = both.repartitionByRange(shuffle_partitions(parsed), *_PAGE).groupBy(*_PAGE)
     pages = by_page.agg(
         *exprs("first(keys, true) AS keys", "first(payloads, true) AS payloads", "collect_list(position) AS wanted")
     )
@@ -111,6 +117,28 @@ def key_records(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     return pages.selectExpr(f"inline({records})", "source_batch")
 
 
+def account_for_pages(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``outcome`` of each element if the ``parsed`` pages are merged into a table with the ``stored`` keys.
+
+    That is the first of ``not_object``, ``keyless``, ``repeated`` within its fetch, ``superseded`` by a later fetch,
+    ``updated`` and ``inserted`` that applies. Elements count from 1. A page that isn't accepted gets one row with
+    ``position`` 0 and its fault.
+    """
+    pages = checkpoint(_judged_pages(parsed))
+    elements = pages.where("fault IS NULL").selectExpr(*_PAGE, "are_objects", f"posexplode(keys) AS (position, {KEY})")
+    is_newest = f"source_batch = max(source_batch) OVER (PARTITION BY {KEY})"
+    fates = (
+        _first_of_each_key(elements.drop("are_objects"))
+        .join(stored.selectExpr(KEY, "'updated' AS change"), KEY, "left")
+        .selectExpr(*_ELEMENT, f"if({is_newest}, coalesce(change, 'inserted'), 'superseded') AS fate")
+    )
+    outcome = f"""CASE WHEN NOT is_object THEN 'not_object' WHEN {KEY} IS NULL THEN 'keyless'
+        ELSE coalesce(fate, 'repeated') END AS outcome"""
+    judged = elements.selectExpr(*_ELEMENT, KEY, "are_objects[position] AS is_object").join(fates, _ELEMENT, "left")
+    refused = pages.where("fault IS NOT NULL").selectExpr(*_PAGE, "0 AS position", "fault AS outcome")
+    return stack(judged.selectExpr(*_PAGE, "position + 1 AS position", KEY, outcome), refused)
+
+
 def ingest_report(pages: DataFrame, caps: Sequence[int], key_path: str = KEY_PATH) -> DataFrame:
     """Per fetch and cap: elements ``written`` and ``skipped`` until the cap, and the last key written."""
     each_cap = f"explode({literal(list(caps))}) AS cap"
@@ -133,7 +161,7 @@ def ingest_report(pages: DataFrame, caps: Sequence[int], key_path: str = KEY_PAT
 
 def chain_audit(pages: DataFrame) -> DataFrame:
     """Per fetch: how far its page tokens link up from page 1, and whether that is all of it."""
-    summaries = _parse_bodies(pages).selectExpr(
+    summaries = _parse_bodies(pages, ", studies: array<string>, totalCount: variant").selectExpr(
         *_PAGE,
         "page_token",
         "page IS NOT NULL AS good",

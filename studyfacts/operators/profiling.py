@@ -7,13 +7,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from studyfacts import kernels
+from studyfacts.functions import variants
 from studyfacts.functions.numbers import percent, rounded_quotient
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import contains
 from studyfacts.operators.costs import CHARS_PER_TOKEN
-from studyfacts.operators.documents import explode_keys, explode_values, flatten_payload, study_fields
-from studyfacts.operators.rows import summarise_fields, top_per_key
+from studyfacts.operators.documents import explode_keys, explode_values, flatten_payload, parsed, study_fields
+from studyfacts.operators.rows import computed_once, summarise_fields, top_per_key
 from studyfacts.operators.sections import split_strict
 from studyfacts.preset import HEADERS, KEY, MODULES_PATH
 from studyfacts.spec import Field, Headers
@@ -51,12 +51,17 @@ def json_structure(df: DataFrame, key: str = KEY, column: str = "payload") -> Da
     The elements of a list share the path ``[]``. Of equally named members the last counts. A document that is
     missing or isn't JSON is one value of type ``unreadable``. Tasks tally their documents before the shuffle.
     """
-    columns = "path string, json_type string, occurrences bigint, documents bigint, example string"
-    return (
-        df.select(key, column)
-        .mapInArrow(kernels.path_tallies, columns)
-        .groupBy("path", "json_type")
-        .agg(*exprs("sum(occurrences) AS occurrences", "sum(documents) AS documents", "min(example) AS example"))
+    seen = f"if({column} IS NULL, array('unreadable $'), sort_array({variants.all_paths(column)}))"
+    # In a document's sorted list, the first of equal entries stands for the document.
+    entries = "transform(seen, (entry, at) -> struct(entry, at = 0 OR entry != seen[at - 1] AS is_first))"
+    tallies = (
+        computed_once(parsed(df.select(key, column), column), seen=seen)
+        .selectExpr(key, f"inline({entries}) AS (entry, is_first)")
+        .groupBy("entry")
+        .agg(*exprs("count(*) AS occurrences", "count_if(is_first) AS documents", f"min({key}) AS example"))
+    )
+    return tallies.selectExpr(
+        "substr(entry, instr(entry, ' ') + 1) AS path", "substring_index(entry, ' ', 1) AS json_type", "* EXCEPT (entry)"
     )
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import answers, sql
-from studyfacts.functions.json_text import integer, is_json, parse_variant
+from studyfacts.functions.json_text import is_json, parse_variant
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.variants import integer
 from studyfacts.operators.chunks import by_chunk, in_chunks
 from studyfacts.operators.extraction import typed_facts
 from studyfacts.operators.rows import computed_once, first_per_key, join_evenly, summarise_fields

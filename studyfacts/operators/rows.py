@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from studyfacts.functions import sql
@@ -29,6 +29,15 @@ def computed_once(df: DataFrame, **columns: str) -> DataFrame:
     return df.selectExpr("*", sql.rows([sql.struct(**columns)]))
 
 
+def observed(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
+    """``df``, and the named ``aggregates`` of its rows, which the next action on it takes along the way.
+
+    Write or checkpoint the result as it is. Behind a shuffle, Spark would drop the observation of an empty input.
+    """
+    observation = Observation()
+    return df.observe(observation, *exprs(*aggregates)), observation
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, by column name, with nulls where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

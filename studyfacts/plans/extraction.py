@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.clients import STAND_IN, Model
 from studyfacts.functions.sql import literal
-from studyfacts.operators import chunks, costs, extraction, loads, replies, rows, sampling, sections
+from studyfacts.operators import chunks, costs, examples, extraction, loads, rows, sampling, sections
 from studyfacts.operators.documents import study_fields
 from studyfacts.plans import stages
 from studyfacts.plans.views import Views, views_of
-from studyfacts.preset import FACTS, KEY
+from studyfacts.preset import FACTS, HBA1C_DIRECTION, KEY
 from studyfacts.scratch import checkpoint, in_portions
 from studyfacts.session import chosen_model, configured_model
 from studyfacts.sources.store import Store, Table
+from studyfacts.spec import Fact, FactSpec
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +104,7 @@ def refresh_amended_facts(
     The texts are those of the raw table with the waiting loads applied. Earlier refreshes stay in the list.
     """
     views, store, model = views_of(spark, data_dir), Store(spark, store_dir), chosen_model(spark, model)
-    table, amendments = stages.facts_table(store), store.table("core.fact_amendments")
+    table, amendments = stages.facts_table(store), store.keyed("core.fact_amendments")
     stages.require_one_kind(table, model)
     if not table.exists():
         stages.extract_incremental(views.documents(), table, model)
@@ -113,9 +114,9 @@ def refresh_amended_facts(
     digests = texts.selectExpr(KEY, f"{stages.CRITERIA_DIGEST} AS digest")
     amended = rows.rows_with_keys(texts, digests.join(facts, KEY).where("digest <> criteria_digest").select(KEY))
     for portion in in_portions(stages.criteria_of(amended), stages.ROUND_SIZE)[1]:
-        fresh = checkpoint(stages.fact_rows(portion, model, run_no))
-        amendments.upsert(extraction.changed_fields(fresh.selectExpr(KEY, *FACTS.names), facts), [KEY])
-        table.upsert(fresh, [KEY])
+        fresh = stages.fact_rows(portion, model, run_no)
+        amendments.upsert(extraction.changed_fields(fresh.selectExpr(KEY, *FACTS.names), facts))
+        table.upsert(fresh)
     return amendments.read()
 
 
@@ -126,17 +127,15 @@ def retry_failed_extractions(
 
     A facts table that doesn't exist yet starts from the production calls in the log.
     """
-    views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
-    model = chosen_model(spark, model)
+    views, model = views_of(spark, data_dir), chosen_model(spark, model)
+    table = stages.facts_table(Store(spark, store_dir), logged_in=views)
     stages.require_one_kind(table, model)
-    if not table.exists():
-        table.replace(stages.logged_fact_rows(replies.first_answers(views.calls())))
     has_failed = extraction.has_failed()
     failed = table.read().where(has_failed).selectExpr(KEY)
     to_retry = stages.criteria_of(rows.rows_with_keys(views.documents(), failed))
     (attempts, portions), run_no = in_portions(to_retry, stages.ROUND_SIZE), stages.next_run_no(table)
     for portion in portions:
-        table.upsert(stages.fact_rows(portion, model, run_no).where(f"NOT {has_failed}"), [KEY])
+        table.upsert(stages.fact_rows(portion, model, run_no).where(f"NOT {has_failed}"))
     outcome = f"""if(retried,
         if({has_failed}, 'failed_again', 'recovered'),
         if({has_failed}, 'no_prompt', 'kept')) AS outcome"""
@@ -144,6 +143,73 @@ def retry_failed_extractions(
     return table.read().join(retried, KEY, "left").selectExpr(KEY, *FACTS.names, outcome)
 
 
+def backfill_new_fact(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model: Model | None = None,
+    fact: Fact = HBA1C_DIRECTION,
+    where: str = "hba1c_threshold IS NOT NULL",
+    round_size: int = stages.ROUND_SIZE,
+) -> DataFrame:
+    """Add one fact to the stored facts, by a call for that fact alone about each row that meets ``where``.
+
+    The table keeps its rows and values, and gains the fact, its outcome and who answered. ``outcome`` is
+    ``answered``, even with null, ``failed`` or ``not_asked``; only the last is asked about in a later run. A facts
+    table that doesn't exist yet starts from the production calls in the log.
+    """
+    views, model = views_of(spark, data_dir), chosen_model(spark, model)
+    table, spec = stages.facts_table(Store(spark, store_dir), logged_in=views), FactSpec(FACTS.instruction, (fact,))
+    outcome, answered_by = f"{fact.name}_outcome", f"{fact.name}_answered_by"
+    stages.require_one_kind(table, model, answered_by)
+    due = table.read().where(where)
+    if outcome in due.columns:
+        due = due.where(f"{outcome} IS NULL")
+    elif fact.name.lower() in map(str.lower, due.columns):
+        raise ValueError(f"the facts table has a column {fact.name} already")
+
+    prompts = extraction.build_prompt(stages.criteria_of(rows.rows_with_keys(views.documents(), due.select(KEY))), spec)
+    for portion in in_portions(prompts.select(KEY, "criteria_block"), round_size)[1]:
+        answers = extraction.flatten_facts(checkpoint(extraction.try_extract(portion, model, spec)), spec).selectExpr(
+            KEY,
+            fact.name,
+            f"if(answer IS NULL, 'failed', 'answered') AS {outcome}",
+            f"{literal(model.name)} AS {answered_by}",
+        )
+        table.upsert(table.lookup(portion.select(KEY)).drop(fact.name, outcome, answered_by).join(answers, KEY))
+    return table.read().selectExpr(KEY, *FACTS.names, fact.name, f"coalesce({outcome}, 'not_asked') AS outcome")
+
+
+def extract_with_examples(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model: Model | None = None,
+    size: int = 3,
+    round_size: int = stages.ROUND_SIZE,
+) -> DataFrame:
+    """Extract the pending studies, showing the model up to ``size`` similar hand-labelled ones with their answers.
+
+    The facts are stored with their prompts and examples, apart from those of production, so that the two ways of
+    asking can be told apart. A study that has such a row isn't asked about again.
+    """
+    views, model = views_of(spark, data_dir), chosen_model(spark, model)
+    table = Store(spark, store_dir).keyed("core.facts_with_examples")
+    stages.require_one_kind(table, model)
+    called = views.calls().select(KEY)
+    done = called.union(table.read_or_empty(like=called).select(KEY)).distinct().selectExpr(KEY, "true AS is_done")
+    roles = done.join(examples.worked_answers(views.labels()), KEY, "full")
+    criteria = sections.split_strict(views.texts().join(roles, KEY, "left"))
+    prompts = examples.with_examples(criteria.selectExpr("*", "is_done IS NULL AS needs_examples"), size)
+
+    prompt = f"concat({literal(FACTS.instruction)}, criteria_block) AS prompt"
+    stamps = f"{extraction.UTC_NOW} AS extracted_at", f"{literal(model.name)} AS answered_by"
+    for portion in in_portions(prompts, round_size)[1]:
+        answers = checkpoint(extraction.try_extract(portion.selectExpr("*", prompt), model))
+        table.append(extraction.flatten_facts(answers).selectExpr("* EXCEPT (answer)", *stamps))
+    return table.read().drop("extracted_at", "answered_by")
+
+
 def extract_shared_prompts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.operators import loads, pages
-from studyfacts.operators.checks import IntegrityError
+from studyfacts.operators.checks import IntegrityError, require_zeros
 from studyfacts.operators.documents import record_summary, study_summary
-from studyfacts.operators.rows import join_evenly
+from studyfacts.operators.extraction import UTC_NOW
+from studyfacts.operators.rows import join_evenly, observed
 from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
-from studyfacts.sources import batches
+from studyfacts.sources import batches, page_files
 from studyfacts.sources.store import Store
 
 
@@ -62,7 +63,32 @@ def load_page_folder(
 ) -> DataFrame:
     """Batch the responses saved as ``<data_dir>/<batch id>/page_<n>.json``, and merge them into the raw table."""
     store = Store(spark, store_dir)
-    return _load_or_fail(stages.publish_batches(batches.read_pages(spark, data_dir), store, cap), store)
+    return _load_or_fail(stages.publish_batches(page_files.read_pages(spark, data_dir), store, cap), store)
+
+
+def load_page_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
+    """Merge the response files in ``pages_dir`` into the raw table, and store what became of each file and element.
+
+    Without ``pages_dir``, the saved pages of ``data_dir`` are first written out as such files. Of a study that
+    several fetches have, the last fetch's version is stored, exactly as it is written in its page.
+    """
+    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    raw = stages.raw_table(store, initial=views.input("studies_raw"))
+    if pages_dir is None:
+        pages_dir = store.new_folder("raw.pages")
+        page_files.land_pages(views.input("api_pages"), pages_dir)
+    parsed, before = checkpoint(pages.parse_pages(page_files.read_pages(spark, pages_dir))), raw.read()
+    account, counts = observed(pages.account_for_pages(parsed, before), "count_if(outcome = 'inserted') AS inserted")
+    account = checkpoint(account)
+
+    winners = account.where("outcome IN ('inserted', 'updated')").withColumn("position", account.position - 1)
+    records = pages.key_records(parsed, winners).selectExpr(KEY, "payload", f"{UTC_NOW} AS ingested_at", "source_batch")
+    stages.merge_raw(records, raw)
+    unaccounted = raw.read().count() - before.count() - counts.get["inserted"]
+    require_zeros({"unaccounted_rows": unaccounted}, "the raw table didn't grow by the inserted studies")
+    return store.table("raw.page_account").replace(account, basis=raw.version())
 
 
 def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:

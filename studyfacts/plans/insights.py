@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
-from studyfacts.operators import corpus, matching
+from studyfacts.operators import corpus, labels, matching
 from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY
 
@@ -20,6 +20,12 @@ def fact_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.fact_prevalence(views_of(spark, data_dir).facts())
 
 
+def estimate_true_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many studies really have each flag, with a 95% interval, from the errors that labels reveal."""
+    views = views_of(spark, data_dir)
+    return corpus.corrected_prevalence(views.facts().where("valid"), labels.first_flags(views.labels()))
+
+
 def restrictiveness_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the restrictions down by sponsor class and study type, with all subtotals."""
     studies = views_of(spark, data_dir).extracted("sponsor_class", "study_type", "enrollment")

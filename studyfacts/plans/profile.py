@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
 from studyfacts.operators import profiling, sampling
-from studyfacts.operators.documents import study_fields
-from studyfacts.plans.views import views_of
+from studyfacts.operators.documents import explode_paths, study_fields
+from studyfacts.plans import stages
+from studyfacts.plans.views import StoreViews, views_of
 from studyfacts.preset import KEY, MODULES_PATH, STUDY_FIELDS
 from studyfacts.sources import folders
 from studyfacts.sources.store import Store
@@ -28,16 +30,27 @@ PREVIEW_FIELDS = (
     "healthy_volunteers",
 )
 
+# Questions to the documents that the trials table can't answer, or only after coercing a type.
+UNMODELLED_PATHS = (
+    "$.hasResults",
+    f"$.{MODULES_PATH}.designModule.phases[]",
+    f"$.{MODULES_PATH}.designModule.enrollmentInfo.count",
+    f"$.{MODULES_PATH}.sponsorCollaboratorsModule.collaborators[].name",
+    f"$.{MODULES_PATH}.contactsLocationsModule.locations[].city",
+    f"$.{MODULES_PATH}.outcomesModule.primaryOutcomes",
+    f"$.{MODULES_PATH}.oversightModule",
+)
+
 
 def preview_studies(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """Show the first studies by key in a readable shape. Only their documents are parsed."""
-    raw = views_of(spark, data_dir).input("studies_raw").selectExpr(KEY, "payload")
+    raw = views_of(spark, data_dir).raw().selectExpr(KEY, "payload")
     return study_fields(sampling.preview(raw, size), *PREVIEW_FIELDS)
 
 
 def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which modules the documents hold, and in what share of all studies."""
-    coverage = profiling.key_coverage(views_of(spark, data_dir).input("studies_raw"), MODULES_PATH)
+    coverage = profiling.key_coverage(views_of(spark, data_dir).raw(), MODULES_PATH)
     return coverage.toDF("module_name", "studies", "pct")
 
 
@@ -48,20 +61,37 @@ def payload_structure(
 
     That is the study ``nct_id``, or else any that has a payload.
     """
-    raw = views_of(spark, data_dir).input("studies_raw")
+    views = views_of(spark, data_dir)
     wanted = "true" if nct_id is None else f"{KEY} = {literal(nct_id)}"
-    if shown := raw.where(f"payload IS NOT NULL AND {wanted}").first():
+    if shown := views.input("studies_raw").where(f"payload IS NOT NULL AND {wanted}").first():
         path = Store(spark, store_dir).new_folder("reports.payloads") + "/payload.json"
         folders.write_text(spark, path, shown.payload)
         log.info("the payload of %s is in %s", shown[KEY], path)
     elif nct_id is not None:
         raise ValueError(f"there is no payload of {nct_id}")
-    return profiling.json_structure(raw).withColumnsRenamed({"documents": "studies", "example": f"example_{KEY}"})
+    structure = profiling.json_structure(views.raw())
+    return structure.withColumnsRenamed({"documents": "studies", "example": f"example_{KEY}"})
+
+
+def query_stored_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, paths: Sequence[str] = UNMODELLED_PATHS
+) -> DataFrame:
+    """List every value that the JSON ``paths`` reach, from the parsed documents of the stored raw table.
+
+    A dot enters a member and ``[]`` every element of a list. If ``data_dir`` is no store and the store has no raw
+    table yet, the input is parsed into one first. After that, any paths are answered without parsing.
+    """
+    views = views_of(spark, data_dir)
+    if store_dir or not isinstance(views, StoreViews):
+        store = Store(spark, store_dir)
+        stages.raw_table(store, initial=views.input("studies_raw"))
+        views = StoreViews(store)
+    return explode_paths(views.raw().select(KEY, "payload"), paths)
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each modelled field, the documents where it is present, JSON null or missing."""
-    return profiling.path_coverage(views_of(spark, data_dir).input("studies_raw"), STUDY_FIELDS.values())
+    return profiling.path_coverage(views_of(spark, data_dir).raw(), STUDY_FIELDS.values())
 
 
 def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +102,7 @@ def study_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each phase is listed; a study with two phases counts under both."""
-    raw = views_of(spark, data_dir).input("studies_raw")
+    raw = views_of(spark, data_dir).raw()
     return profiling.element_counts(raw, STUDY_FIELDS["phases"].path).toDF("phase", "listings")
 
 
@@ -83,7 +113,7 @@ def criteria_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 50th, 95th and 99th percentile of text length per batch and overall."""
-    studies = study_fields(views_of(spark, data_dir).input("studies_raw"), "criteria_text")
+    studies = study_fields(views_of(spark, data_dir).raw(), "criteria_text")
     return profiling.approx_length_quantiles(studies, "criteria_text", by="source_batch")
 
 
@@ -100,4 +130,4 @@ def header_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each source batch, to catch the moment when the documents change shape."""
-    return profiling.batch_profile(views_of(spark, data_dir).input("studies_raw"))
+    return profiling.batch_profile(views_of(spark, data_dir).raw())

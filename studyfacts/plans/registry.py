@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.clients import Model
 from studyfacts.functions.sql import exprs, literal, struct
-from studyfacts.operators import checks, loads, matching
+from studyfacts.operators import loads, matching
 from studyfacts.operators.rows import latest_per_key, rows_with_keys
+from studyfacts.operators.sections import ROUTING_FAULTS
 from studyfacts.plans import stages
 from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE, views_of
 from studyfacts.preset import KEY
@@ -86,28 +87,27 @@ class _MatchTracker:
 
     def __init__(self, store: Store, model: Model, bmi: float):
         self._store, self._model, self._bmi = store, model, bmi
-        self._raw, self._trials = store.table(RAW_TABLE), store.table(TRIALS_TABLE)
-        self._criteria, self._facts = store.table(CRITERIA_TABLE), store.table(FACTS_TABLE)
+        self._raw, self._trials = store.keyed(RAW_TABLE), store.keyed(TRIALS_TABLE)
+        self._criteria, self._facts = store.keyed(CRITERIA_TABLE), store.keyed(FACTS_TABLE)
         self._history = store.table("core.matches_at_" + f"{bmi:g}".replace(".", "_"))
 
     def catch_up(self) -> None:
         """Bring every table up to the raw table. This also finishes a load that broke off halfway."""
         trials, criteria = stages.model_studies(self._store)
         if not self._history.is_based_on(self._raw):
-            last = self._raw.last_tag()
+            last = self._raw.tags()[-1]
             self._record(trials, criteria, last if last.startswith("load-") else "")
 
     def apply(self, load_at: datetime, winners: DataFrame) -> None:
         tag = load_at.strftime(_LOAD_TAG)
-        if self._history.tagged_folder(tag):
+        if tag in self._history.tags():
             return
-        self._raw.upsert(winners, [KEY], tag)
-        version = self._raw.version()
-        self._trials.upsert(stages.trials_of(self._raw.read_tagged(tag)), [KEY], tag, basis=version)
-        trials = self._trials.read_tagged(tag)
-        self._criteria.delete(trials.where("criteria_text IS NULL").select(KEY))
-        self._criteria.upsert(stages.criteria_of(trials), [KEY], tag, checks.require_sound_split, version)
-        self._record(trials, self._criteria.read_tagged(tag), tag)
+        stages.merge_raw(winners, self._raw, tag)
+        keys, stamps = winners.select(KEY), {"tag": tag, "basis": self._raw.version()}
+        self._trials.upsert(stages.trials_of(winners), **stamps)
+        trials = self._trials.lookup(keys)
+        self._criteria.upsert(stages.criteria_of(trials), instead_of=keys, faults=ROUTING_FAULTS, **stamps)
+        self._record(trials, self._criteria.lookup(keys), tag)
 
     def changes(self) -> DataFrame:
         tracked = self._history.read().where("load_at IS NOT NULL")
@@ -124,8 +124,9 @@ class _MatchTracker:
         )
         stages.require_one_kind(self._facts, self._model)
         if self._facts.exists():
-            stale = self._facts.read().join(studies, KEY).where("digest IS NULL OR digest != criteria_digest")
-            self._facts.delete(stale.select(KEY))
+            stored = self._facts.lookup(studies.select(KEY))
+            stale = stored.join(studies, KEY).where("(digest = criteria_digest) IS NOT TRUE")
+            self._facts.upsert(stored.limit(0), instead_of=stale.select(KEY))
         facts = stages.extract_incremental(criteria, self._facts, self._model, _as_split)
 
         entry = struct("title", "overall_status", "criteria_chars", "min_bmi", "max_bmi")
@@ -136,4 +137,4 @@ class _MatchTracker:
         changed = now.join(earlier.selectExpr(KEY, "entry AS before"), KEY, "full").where("NOT entry <=> before")
         load_at = datetime.strptime(tag, _LOAD_TAG) if tag else None
         stamps = f"CAST({literal(load_at)} AS timestamp_ntz) AS load_at", f"{literal(version)} AS raw_version"
-        self._history.append(changed.selectExpr("*", *stamps), tag, basis=version)
+        self._history.append(changed.selectExpr("*", *stamps), tag=tag, basis=version)

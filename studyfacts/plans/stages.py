@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from studyfacts.clients import STAND_IN, Model
 from studyfacts.functions.sql import literal
 from studyfacts.functions.text import digest
-from studyfacts.operators import checks, loads, pages
-from studyfacts.operators.documents import study_fields
+from studyfacts.operators import checks, loads, pages, replies
+from studyfacts.operators.documents import study_fields, with_document
 from studyfacts.operators.extraction import extract
-from studyfacts.operators.rows import pending_rows, rows_with_keys
-from studyfacts.operators.sections import split_strict
-from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE
+from studyfacts.operators.rows import observed, pending_rows, rows_with_keys
+from studyfacts.operators.sections import ROUTING_FAULTS, split_strict
+from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE, Views, as_parsed
 from studyfacts.preset import FACTS, KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint, in_portions
 from studyfacts.sources import batches
@@ -31,45 +32,66 @@ CRITERIA_DIGEST = digest("criteria_text")
 ROUND_SIZE = 1_000_000
 
 
+class Loaded(NamedTuple):
+    """How many loads were ``applied`` and ``aborted``, and how many studies they ``inserted`` and ``updated``."""
+
+    applied: int
+    aborted: int
+    inserted: int
+    updated: int
+
+
 def raw_table(store: Store, initial: DataFrame | None = None) -> Table:
-    """The raw table, which starts as a copy of ``initial`` if it doesn't exist yet."""
-    table = store.table(RAW_TABLE)
+    """The raw table, which starts as a copy of ``initial`` if it doesn't exist yet.
+
+    It keeps each ``payload`` as it arrived, and beside it the same parsed, as the variant ``document``.
+    """
+    table = store.keyed(RAW_TABLE)
     if initial is not None and not table.exists():
-        table.replace(initial)
+        table.replace(with_document(initial), audit=checks.require_unique_keys)
     return table
 
 
-def facts_table(store: Store) -> Table:
-    return store.table(FACTS_TABLE)
+def merge_raw(rows: DataFrame, raw: Table, tag: str = "") -> tuple[int, int]:
+    """Parse one row per study and put it into the raw table. Returns how many were inserted and updated."""
+    return raw.upsert(with_document(rows), tag=tag, audit=checks.require_unique_keys)
+
+
+def facts_table(store: Store, logged_in: Views | None = None) -> Table:
+    """The facts table, which starts from the production calls ``logged_in`` the inputs if it doesn't exist yet."""
+    table = store.keyed(FACTS_TABLE)
+    if logged_in is not None and not table.exists():
+        table.replace(_logged_fact_rows(replies.first_answers(logged_in.calls()), logged_in.texts()))
+    return table
 
 
 def publish_batches(saved_pages: DataFrame, store: Store, cap: int | None = None) -> DataFrame:
     """Write each fetch, up to ``cap`` records, as a batch; return the lines read back, as one load."""
     parsed = checkpoint(pages.parse_pages(saved_pages))
-    chosen = checkpoint(pages.choose_records(parsed, cap))
+    chosen, counts = observed(pages.choose_records(parsed, cap), "count(position) AS written", "sum(seen) AS seen")
     folder = store.new_folder("raw.batches")
-    batches.write_batches(pages.key_records(parsed, chosen), folder)
-    written, seen = chosen.selectExpr("count(position)", "coalesce(sum(seen), 0)").first()
+    batches.write_batches(pages.key_records(parsed, checkpoint(chosen)), folder)
+    written, seen = counts.get["written"], counts.get["seen"]
     log.info("wrote %d records to %s; skipped %d keyless or repeated", written, folder, seen - written)
     if not written:
         return no_rows(store.spark, "batch_lines")
     return batches.read_batches(store.spark, folder)
 
 
-def apply_loads(lines: DataFrame, raw: Table) -> Row:
+def apply_loads(lines: DataFrame, raw: Table) -> Loaded:
     """Merge the sound loads among ``lines``, which are read once, into ``raw`` in one write.
 
-    Returns how many loads were ``applied`` and ``aborted``, and how many rows they ``inserted`` and ``updated``.
+    All counts are taken while the rows are landed and merged, and cost no job of their own.
     """
-    landed = checkpoint(loads.land(lines))
-    winners = loads.winning_records(landed)
-    totals = loads.upsert_totals(raw.read_or_empty(like=winners), landed).first()
-    if totals.applied:
-        raw.upsert(winners, [KEY], audit=checks.require_unique_keys)
-        log.info("applied %d loads: %d inserted, %d updated", totals.applied, totals.inserted, totals.updated)
-    if totals.aborted:
-        log.warning("aborted %d loads since %s: a malformed line, or no batch file", totals.aborted, totals.since)
-    return totals
+    landed, counts = observed(loads.land(lines), *loads.LANDING_COUNTS)
+    landed, seen = checkpoint(landed), counts.get
+    applied, aborted = len(seen["sound_loads"]), set(seen["loads"]) - set(seen["sound_loads"])
+    inserted, updated = merge_raw(loads.winning_records(landed), raw) if applied else (0, 0)
+    log.info("landed %d lines with %d records", seen["lines"], seen["records"])
+    log.info("applied %d loads: %d inserted, %d updated", applied, inserted, updated)
+    if aborted:
+        log.warning("aborted %d loads since %s: a malformed line, or no batch file", len(aborted), min(aborted))
+    return Loaded(applied, len(aborted), inserted, updated)
 
 
 def trials_of(raw: DataFrame) -> DataFrame:
@@ -84,30 +106,32 @@ def criteria_of(studies: DataFrame) -> DataFrame:
 
 def store_trials(raw: DataFrame, store: Store, raw_version: str) -> DataFrame:
     """Replace the trials table by the flattened raw rows."""
-    return store.table(TRIALS_TABLE).replace(trials_of(raw), basis=raw_version)
+    return store.keyed(TRIALS_TABLE).replace(trials_of(raw), basis=raw_version)
 
 
 def store_criteria(trials: DataFrame, store: Store, raw_version: str) -> DataFrame:
     """Replace the criteria table by the strict split, unless its routing flags are unsound."""
-    return store.table(CRITERIA_TABLE).replace(criteria_of(trials), audit=checks.require_sound_split, basis=raw_version)
+    return store.keyed(CRITERIA_TABLE).replace(criteria_of(trials), faults=ROUTING_FAULTS, basis=raw_version)
 
 
 def model_studies(store: Store) -> tuple[DataFrame, DataFrame]:
     """The stored trials and criteria, each built anew if it lags behind the raw table."""
     raw, trials, criteria = map(store.table, (RAW_TABLE, TRIALS_TABLE, CRITERIA_TABLE))
     if not trials.is_based_on(raw):
-        store_trials(raw.read(), store, raw.version())
+        store_trials(as_parsed(raw.read()), store, raw.version())
     if not criteria.is_based_on(raw):
         store_criteria(trials.read(), store, raw.version())
     return trials.read(), criteria.read()
 
 
-def require_one_kind(answers: Table, model: Model) -> None:
+def require_one_kind(answers: Table, model: Model, column: str = "answered_by") -> None:
     """Raise if answers of ``model`` would meet the stand-in's, which would pass for real and block real calls."""
-    is_other_kind = f"(answered_by = {literal(STAND_IN.name)}) != {model.name == STAND_IN.name}"
-    if answers.exists() and (other := answers.read().where(is_other_kind).first()):
+    if not answers.exists() or column not in (stored := answers.read()).columns:
+        return
+    is_other_kind = f"({column} = {literal(STAND_IN.name)}) != {model.name == STAND_IN.name}"
+    if other := stored.where(is_other_kind).select(column).first():
         raise checks.IntegrityError(
-            f"{answers.path} holds answers by {other.answered_by}; use another store for those by {model.name}"
+            f"{answers.path} holds answers by {other[0]}; use another store for those by {model.name}"
         )
 
 
@@ -119,7 +143,7 @@ def next_run_no(facts: Table) -> int:
 
 
 def fact_rows(criteria: DataFrame, model: Model, run_no: int) -> DataFrame:
-    """Rows for the facts table. Evaluating them calls the model."""
+    """Ask the model now, and return rows for the facts table."""
     return _answers(_questions(criteria), model, run_no)
 
 
@@ -131,16 +155,17 @@ def _questions(criteria: DataFrame) -> DataFrame:
 
 
 def _answers(questions: DataFrame, model: Model, run_no: int) -> DataFrame:
-    return extract(questions, model, keep=(KEY, "criteria_digest")).selectExpr(
-        "*", f"{literal(model.name)} AS answered_by", f"{run_no:d} AS run_no"
-    )
+    """The answers are saved as they come, before any shuffle, so that a lost executor doesn't take them along."""
+    answers = extract(questions, model, keep=(KEY, "criteria_digest"))
+    return checkpoint(answers.selectExpr("*", f"{literal(model.name)} AS answered_by", f"{run_no:d} AS run_no"))
 
 
-def logged_fact_rows(answers: DataFrame) -> DataFrame:
-    """Rows for the facts table from answers in the call log, which doesn't say what was sent."""
-    return answers.selectExpr(
+def _logged_fact_rows(answers: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows for the facts table from the call log. It doesn't say what was sent, so that is taken to be today's text."""
+    digests = texts.selectExpr(KEY, f"{CRITERIA_DIGEST} AS criteria_digest")
+    return answers.join(digests, KEY, "left").selectExpr(
         KEY,
-        "binary(NULL) AS criteria_digest",
+        "criteria_digest",
         *FACTS.names,
         "string(NULL) AS extraction_path",
         "called_at AS extracted_at",

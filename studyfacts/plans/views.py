@@ -29,6 +29,11 @@ def views_of(spark: SparkSession, folder: str) -> Views:
     return StoreViews(store) if is_store else Views(spark, folder)
 
 
+def as_parsed(stored_raw: DataFrame) -> DataFrame:
+    """Rows of a stored raw table with the parsed document as their ``payload``, in place of its text."""
+    return stored_raw.selectExpr(KEY, "document AS payload", "ingested_at", "source_batch")
+
+
 class Views:
     """Studies, facts and labels as the input tables give them."""
 
@@ -44,15 +49,19 @@ class Views:
         """The version of the stored raw table that these views show; empty for input tables."""
         return ""
 
+    def raw(self) -> DataFrame:
+        """The raw table, with each ``payload`` in the form that is cheapest to query."""
+        return self.input("studies_raw")
+
     def documents(self) -> DataFrame:
-        """Each study's key with its text, or with its ``payload`` where that is yet to be parsed."""
-        return self.input("studies_raw").selectExpr(KEY, "payload")
+        """Each study's key with its text, or with its ``payload`` where the text is yet to be taken from that."""
+        return self.raw().selectExpr(KEY, "payload")
 
     def studies(self, *fields: str) -> DataFrame:
         """The key and the named document fields of every study."""
         if not fields:
             return self.input("studies_raw").selectExpr(KEY)
-        return study_fields(self.input("studies_raw").selectExpr(KEY, "payload"), *fields)
+        return study_fields(self.raw().selectExpr(KEY, "payload"), *fields)
 
     def texts(self, *fields: str) -> DataFrame:
         """The studies that have a ``criteria_text``."""
@@ -87,7 +96,8 @@ class Views:
 class StoreViews(Views):
     """The same views of a store, whose own raw table, facts and labels take the place of the inputs.
 
-    Its trials and criteria tables spare parsing the documents, but only while they don't lag behind the raw table.
+    No payload text is parsed. The trials and criteria tables are used while they don't lag behind the raw table, and
+    otherwise its parsed documents are.
     """
 
     def __init__(self, store: Store):
@@ -103,6 +113,9 @@ class StoreViews(Views):
     def raw_version(self) -> str:
         return self.store.table(RAW_TABLE).version()
 
+    def raw(self) -> DataFrame:
+        return as_parsed(self.store.table(RAW_TABLE).read())
+
     def documents(self) -> DataFrame:
         return self.studies("criteria_text") if self._is_current(TRIALS_TABLE) else super().documents()
 

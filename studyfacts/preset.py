@@ -73,6 +73,15 @@ FACTS = FactSpec(
     ),
 )
 
+# A fact beyond the seven, which ``backfill_new_fact`` adds to a table that has those already.
+HBA1C_DIRECTION = Fact(
+    "hba1c_direction",
+    "choice",
+    "Whether a person's HbA1c must reach the cut-off to join (floor) or stay within it (ceiling). "
+    "A rule among the exclusions has the opposite effect of the same rule among the inclusions.",
+    options=("floor", "ceiling"),
+)
+
 # Report column and SQL condition of each way in which a study's facts restrict entry.
 RESTRICTIONS = {
     "excl_pregnancy": "excludes_pregnancy",

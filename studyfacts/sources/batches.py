@@ -1,4 +1,4 @@
-"""Saved registry pages and NDJSON batch files.
+"""NDJSON batch files.
 
 A batch is either a file ``studies_<batch id>.ndjson``, gzipped or not, or a folder
 ``file_name=studies_<batch id>.ndjson`` of numbered parts. Spark writes the second form, so that no
@@ -24,25 +24,16 @@ BATCH_GLOB = "studies_*.ndjson"
 LINE_ORDER = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses saved as ``<folder>/<batch id>/<name><page number>.json``, one row per page."""
-    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*[0-9].json")
-    return pages.selectExpr(
-        "regexp_extract(_metadata.file_path, '([^/]+)/[^/]+$', 1) AS source_batch",
-        "bigint(regexp_extract(_metadata.file_name, '([0-9]+)[.]json$', 1)) AS page_no",
-        "200 AS http_status",
-        "value AS body",
-    )
-
-
 def write_batches(records: DataFrame, folder: str) -> None:
-    """Write one gzipped batch per ``source_batch``; each ``payload`` goes in as the JSON it is.
+    """Write one gzipped batch per ``source_batch``; each ``payload`` goes in as it is written.
 
-    Nothing is shuffled: each task writes a part of every batch that it has records of.
+    Only its line breaks, which JSON allows just between tokens, become spaces. Nothing is shuffled: each task
+    writes a part of every batch that it has records of.
     """
     envelope = f"trim(TRAILING '}}' FROM to_json(struct({KEY}, source_batch)))"
+    one_line = "replace(replace(coalesce(payload, 'null'), '\\n', ' '), '\\r', ' ')"
     lines = records.selectExpr(
-        f"""concat({envelope}, ',"payload":', coalesce(payload, 'null'), '}}') AS line""",
+        f"""concat({envelope}, ',"payload":', {one_line}, '}}') AS line""",
         f"replace({literal(BATCH_GLOB)}, '*', source_batch) AS file_name",
     )
     lines.write.partitionBy("file_name").text(folder, compression="gzip")

@@ -1,9 +1,9 @@
 """Stored Parquet tables whose every write becomes visible all at once or not at all.
 
-Plain Parquet has no ``MERGE``, an overwrite destroys the old rows before the new ones exist, and
-a broken append can leave half of its files behind. So each write goes to a folder of its own, with a
-list of the files that make up the table from then on, and an empty marker file publishes it afterwards.
-Reading is a plain scan of those files. Nothing is overwritten or deleted. A table has one writer at a time.
+Plain Parquet has no ``MERGE``, and an overwrite destroys the old rows before the new ones exist. So a table is
+partitioned as ``key_bucket=<n>/write_id=<id>``, and an empty marker file publishes a write once it is complete.
+Reading is a partition filter: each bucket consists of the last write that rewrote it, and the appends since.
+Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,203 +11,163 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from studyfacts import scratch
-from studyfacts.functions.sql import join_strategy
+from studyfacts.functions.sql import literal
+from studyfacts.operators.checks import require_zeros
+from studyfacts.operators.rows import observed, stack
+from studyfacts.preset import KEY
 from studyfacts.sources import folders
+from studyfacts.sources.buckets import Bucketing
 
 Audit = Callable[[DataFrame], None]
-"""Receives the table as a write would leave it, and vetoes that write by raising."""
+"""Receives the rows as a write would leave them, and vetoes it by raising. For an upsert, just the touched buckets."""
 
 
-class _State(NamedTuple):
-    """A table after one write. ``version`` is the write's folder, and ``paths`` are relative to the table's."""
+class _Write(NamedTuple):
+    """A table after the write ``version``. ``since`` has, for each bucket, the last write that rewrote it."""
 
-    number: int = -1
     version: str = ""
-    paths: Sequence[str] = ()
-    fields: Sequence[dict] = ()
+    columns: str = ""
+    key: str = ""
+    since: Sequence[str] = ("",)
     basis: str = ""
     tag: str = ""
 
+    @property
+    def bucketing(self) -> Bucketing:
+        return Bucketing(self.key, len(self.since))
+
 
 class Table:
-    """A folder of published writes.
+    """A folder of published writes. Without ``bucketing`` it has no key, and can only be replaced or appended to.
 
-    An upsert or a deletion rewrites only the files that hold one of its keys. Once the rows lie in the
-    folders of more than ``compact_after`` writes, the table is rewritten in one piece.
+    Every write takes these options:
 
-    A write that carries a ``tag`` happens once: repeating it, as a stream does with its last increment
-    after a restart, changes nothing. A write may name as its ``basis`` the version of the table that it
-    was derived from, so that readers can tell when it lags behind.
+    tag      The write happens once. Repeating it, as a stream does after a restart, changes nothing.
+    basis    The version of the table that it was derived from, so that readers can tell when it lags behind.
+    faults   Aggregates over the written rows that must be zero. They are taken during the write, without a job.
+    audit    An ``Audit``, for checks that have to read the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 48):
-        self.spark = spark
-        self.path = path
-        self.compact_after = compact_after
-        self._last_seen = _State()
+    def __init__(self, spark: SparkSession, path: str, bucketing: Bucketing = Bucketing()):
+        self.spark, self.path = spark, path
+        self._unwritten = _Write(key=bucketing.key, since=[""] * bucketing.buckets)
 
     def exists(self) -> bool:
-        return bool(self.version())
+        return bool(self._published())
 
     def version(self) -> str:
         """A name for the table's present rows that no other write of any table has; empty before the first."""
-        return self._state().version
+        return max(self._published(), default="")
 
-    def last_tag(self) -> str:
-        return self._state().tag
+    def tags(self) -> list[str]:
+        """The tag of each write so far, the last one last."""
+        return list(self._published().values())
 
     def is_based_on(self, source: Table) -> bool:
         """Whether the last write was derived from ``source`` as it is now."""
-        return self._state().basis == source.version() != ""
+        return self._last().basis == source.version() != ""
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned DataFrame."""
-        state = self._state()
-        if not state.version:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(state.paths, state.fields)
+        return self._scan(self._last())
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows as of now, or none with the columns of ``like`` before the first write."""
         return self.read() if self.exists() else like.limit(0)
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that the write with this tag brought."""
-        return self._scan([self._tagged(tag)], self._state().fields)
-
-    def tagged_folder(self, tag: str) -> str | None:
-        """The folder of the write with this tag, if there is one."""
-        version = self._tagged(tag)
-        return version and f"{self.path}/{version}"
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all of its columns. Only their buckets are read."""
+        last = self._last()
+        keys, _, touched = last.bucketing.locate(keys)
+        return self._scan(last, touched).join(keys.hint("merge"), keys.columns, "left_semi")
 
-    def replace(self, df: DataFrame, tag: str = "", audit: Audit | None = None, basis: str = "") -> DataFrame:
+    def replace(self, df: DataFrame, **options) -> DataFrame:
         """Make ``df`` the whole table, and return the table."""
-        return self._write(df, None, tag, audit, basis)
-
-    def append(self, df: DataFrame, tag: str = "", audit: Audit | None = None, basis: str = "") -> DataFrame:
-        """Add ``df`` to the table, which is created if absent, and return the table."""
-        return self._write(df, lambda old, new: old.paths, tag, audit, basis)
-
-    def upsert(
-        self, df: DataFrame, key: Sequence[str], tag: str = "", audit: Audit | None = None, basis: str = ""
-    ) -> DataFrame:
-        """Add ``df`` in place of all stored rows that share its never-null ``key``, and return the table."""
-        if not key:
-            raise ValueError(f"an upsert into {self.path} needs a key")
-
-        def others(old: _State, new: _State) -> Sequence[str]:
-            return self._without(old, self._scan(new.paths, new.fields).select(*key), new.version)
-
-        return self._write(df, others, tag, audit, basis)
-
-    def delete(self, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``keys`` in all of its columns."""
-        old = self._state()
-        new = _successor(old)._replace(fields=old.fields)
-        paths = self._without(old, scratch.checkpoint(keys), new.version)
-        if paths != old.paths:
-            self._publish(new._replace(paths=paths))
+        bucketing = self._last().bucketing
+        self._write(bucketing.arrange(df), range(bucketing.buckets), **options)
+        return self.read()
+
+    def append(self, df: DataFrame, **options) -> DataFrame:
+        """Add ``df`` and return the table. No stored file is touched, and columns on one side only are null."""
+        self._write(self._last().bucketing.arrange(stack(self.read_or_empty(df).limit(0), df)), None, **options)
+        return self.read()
+
+    def upsert(self, df: DataFrame, instead_of: DataFrame | None = None, **options) -> tuple[int, int]:
+        """Add ``df`` in place of the stored rows with its keys, or else of those that ``instead_of`` would look up.
+
+        Only the buckets of those keys are read and rewritten, and their stored rows aren't shuffled. Returns by how
+        many rows the table has grown, and how many were replaced.
+        """
+        last = self._last()
+        df, added, touched = last.bucketing.locate(df)
+        gone, _, emptied = (df.select(last.key), 0, ()) if instead_of is None else last.bucketing.locate(instead_of)
+        touched = {*touched, *emptied}
+        stored = self._scan(last, touched) if last.version else df.limit(0)
+        marks = last.bucketing.arrange(gone).distinct().selectExpr("*", "true AS _is_replaced").hint("merge")
+        marked = stored.join(marks, gone.columns, "left").select(*stored.columns, "_is_replaced")
+        both, counts = observed(stack(marked, last.bucketing.arrange(df)), "count(_is_replaced) AS replaced")
+        if not self._write(both.where("_is_replaced IS NULL").drop("_is_replaced"), touched, **options):
+            return 0, 0
+        return added - counts.get["replaced"], counts.get["replaced"]
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold no current row. They may go once no running job reads them."""
-        state = self._state()
-        live = {_folder_of(path) for path in state.paths}
-        earlier = (name for name in folders.list_names(self.spark, self.path) if name < f"{state.number + 1:010d}")
-        return [f"{self.path}/{name}" for name in earlier if name not in live]
+        last, published = self._last(), self._published()
+        return [
+            folder
+            for bucket, since in enumerate(last.since)
+            for write, folder in last.bucketing.folders(self.spark, self.path, bucket).items()
+            if write < since or (write < last.version and write not in published)
+        ]
 
     def _write(
         self,
-        df: DataFrame,
-        keep: Callable[[_State, _State], Sequence[str]] | None,
-        tag: str,
-        audit: Audit | None,
-        basis: str,
-    ) -> DataFrame:
-        """Write ``df``. If given, ``keep`` says which paths stay beside it; columns on one side only become null."""
+        rows: DataFrame,
+        rewritten: Collection[int] | None,
+        tag: str = "",
+        basis: str = "",
+        faults: Sequence[str] = (),
+        audit: Audit | None = None,
+    ) -> bool:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"tag {tag!r} must consist of letters, digits, '_' and '-'")
-        if tag and self._tagged(tag):
-            return self.read()
-
-        old = self._state()
-        new = _successor(old)
-        df.write.parquet(f"{self.path}/{new.version}")
-        fields = {field["name"]: field for field in [*(old.fields if keep else ()), *df.schema.jsonValue()["fields"]]}
-        new = new._replace(paths=[new.version], fields=list(fields.values()), basis=basis, tag=tag)
-        if keep:
-            new = new._replace(paths=[*keep(old, new), new.version])
-        if len({path.partition("-")[0] for path in new.paths}) > self.compact_after + 1:
-            self._scan(new.paths, new.fields).write.parquet(f"{self.path}/{new.version}-all")
-            new = new._replace(paths=[f"{new.version}-all"])
-        table = self._scan(new.paths, new.fields)
+        last, tags = self._last(), self.tags()
+        if tag and tag in tags:
+            return False
+        version = f"{len(tags):010d}-{uuid.uuid4().hex}"
+        since = [version if bucket in (rewritten or ()) else write for bucket, write in enumerate(last.since)]
+        new = _Write(version, rows.schema.toNullable().toDDL(), last.key, since, basis, tag)
+
+        rows, found = observed(rows, *faults) if faults else (rows, None)
+        new.bucketing.write(rows, self.path, new.columns, version, after=last.version)
+        if found:
+            require_zeros(found.get, f"the rows for {self.path} are unsound")
         if audit:
-            audit(table)
-        self._publish(new)
-        return table
-
-    def _without(self, old: _State, keys: DataFrame, version: str) -> Sequence[str]:
-        """Paths with the rows of ``old`` but for ``keys``. The others in the affected files are written anew."""
-        if not old.paths or not (count := keys.count()):
-            return old.paths
-        keys = keys.hint(join_strategy(count))
-        file = "substring_index(_metadata.file_path, '/', -2) AS _file"
-        hits = self._scan(old.paths, old.fields).selectExpr("*", file).join(keys, keys.columns, "left_semi")
-        affected = {path for (path,) in hits.select("_file").distinct().collect()}
-        if not affected:
-            return old.paths
-        rest = f"{version}-rest"
-        others = self._scan(sorted(affected), old.fields).join(keys, keys.columns, "left_anti")
-        others.write.parquet(f"{self.path}/{rest}")
-
-        opened = set(map(_folder_of, affected)).intersection(old.paths)
-        files = (f"{each}/{name}" for each in opened for name in folders.list_names(self.spark, f"{self.path}/{each}"))
-        return sorted({*old.paths, *(path for path in files if path.endswith(".parquet")), rest} - opened - affected)
-
-    def _publish(self, state: _State) -> None:
-        folders.write_text(self.spark, f"{self.path}/{state.version}/_table.json", json.dumps(state._asdict()))
-        if state.tag:
-            folders.write_text(self.spark, f"{self.path}/_tags/{state.tag}/{state.version}", "")
-        folders.create_marker(self.spark, f"{self.path}/_published/{state.number}/{state.version}.{state.tag}")
-        self._last_seen = state
-
-    def _published(self, number: int) -> str:
-        """The version that was published as this write, if any was."""
-        return "".join(folders.list_names(self.spark, f"{self.path}/_published/{number}")).partition(".")[0]
-
-    def _tagged(self, tag: str) -> str | None:
-        attempts = folders.list_names(self.spark, f"{self.path}/_tags/{tag}")
-        return next((version for version in attempts if self._published(int(version[:10])) == version), None)
-
-    def _state(self) -> _State:
-        """The last published write. It is found by doubling and halving, since streams publish without end."""
-        seen, ahead = self._last_seen.number, 1
-        while self._published(seen + ahead):
-            ahead *= 2
-        if ahead > 1:
-            end = bisect_left(range(seen + ahead), True, seen + ahead // 2 + 1, key=lambda n: not self._published(n))
-            listing = folders.read_text(self.spark, f"{self.path}/{self._published(end - 1)}/_table.json")
-            self._last_seen = _State(**json.loads(listing))
-        return self._last_seen
-
-    def _scan(self, paths: Sequence[str], fields: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson({"fields": fields})
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))
-
-
-def _successor(state: _State) -> _State:
-    return _State(state.number + 1, f"{state.number + 1:010d}-{uuid.uuid4().hex}")
-
-
-def _folder_of(path: str) -> str:
-    return path.partition("/")[0]
+            audit(self._scan(new, rewritten))
+        folders.write_text(self.spark, f"{self.path}/_writes/{version}.json", json.dumps(new._asdict()))
+        folders.create_marker(self.spark, f"{self.path}/_published/{version}.{tag}")
+        return True
+
+    def _published(self) -> dict[str, str]:
+        return dict(name.split(".") for name in folders.list_names(self.spark, f"{self.path}/_published"))
+
+    def _last(self) -> _Write:
+        if not (version := self.version()):
+            return self._unwritten
+        return _Write(**json.loads(folders.read_text(self.spark, f"{self.path}/_writes/{version}.json")))
+
+    def _scan(self, state: _Write, buckets: Collection[int] | None = None) -> DataFrame:
+        if not state.version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        writes = [write for write in self._published() if min(state.since) <= write < state.version]
+        is_current = f"write_id >= {literal(state.since)}[key_bucket]"
+        return state.bucketing.read(self.spark, self.path, state.columns, [*writes, state.version], buckets, is_current)
 
 
 class Store:
@@ -219,11 +179,20 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
-        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The table ``layer.table``. Its folders come into being with its first write."""
-        return self._tables.setdefault(name, Table(self.spark, self.path(name)))
+        return Table(self.spark, self.path(name))
+
+    def keyed(self, name: str, key: str = KEY) -> Table:
+        """The same, bucketed by ``key``. All keyed tables of a store have equally many buckets, so they join in place.
+
+        The number is fixed with the first: ``spark.studyfacts.buckets``, or else one for each core.
+        """
+        if not (fixed := folders.list_names(self.spark, f"{self.root}/_buckets")):
+            fixed = [self.spark.conf.get("spark.studyfacts.buckets", str(self.spark.sparkContext.defaultParallelism))]
+            folders.write_text(self.spark, f"{self.root}/_buckets/{int(fixed[0])}", "")
+        return Table(self.spark, self.path(name), Bucketing(key, int(fixed[0])))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"

@@ -36,21 +36,28 @@ class Headers:
 
 @dataclass(frozen=True)
 class Fact:
-    """One thing the model is asked: a number that may be unstated, or a yes/no flag."""
+    """One thing the model is asked: a yes/no flag, or else a number or one of some ``options``, which may be unstated."""
 
     name: str
-    kind: Literal["number", "flag"]
+    kind: Literal["number", "flag", "choice"]
     description: str
+    options: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        _require_identifier(self.name)
-        if self.kind not in ("number", "flag"):
-            raise ValueError(f"fact {self.name!r} must be a 'number' or a 'flag'")
+        for word in (self.name, *self.options):
+            _require_identifier(word)
+        if self.kind not in ("number", "flag", "choice") or (self.kind == "choice") != bool(self.options):
+            raise ValueError(f"fact {self.name!r} must be a 'number', a 'flag', or a 'choice' with options")
 
     @property
     def is_number(self) -> bool:
         return self.kind == "number"
 
+    def json_schema(self) -> dict:
+        types = {"number": ["number", "null"], "flag": "boolean", "choice": ["string", "null"]}
+        allowed = {"enum": [*self.options, None]} if self.options else {}
+        return {"type": types[self.kind], **allowed, "description": self.description}
+
 
 @dataclass(frozen=True)
 class FactSpec:
@@ -77,19 +84,13 @@ class FactSpec:
 
     @property
     def flags(self) -> list[str]:
-        return [fact.name for fact in self.facts if not fact.is_number]
+        return [fact.name for fact in self.facts if fact.kind == "flag"]
 
     def json_schema(self) -> dict:
         """The JSON Schema of an answer: exactly these facts, with these types."""
         return {
             "type": "object",
-            "properties": {
-                fact.name: {
-                    "type": ["number", "null"] if fact.is_number else "boolean",
-                    "description": fact.description,
-                }
-                for fact in self.facts
-            },
+            "properties": {fact.name: fact.json_schema() for fact in self.facts},
             "required": self.names,
             "additionalProperties": False,
         }

@@ -3,5 +3,5 @@
 A call works off whatever has arrived and returns the table. Call it again with the same ``store_dir``,
 on a schedule or after a stop, and it goes on from its saved progress. Results don't depend on the order
 of arrival or on how the rows were cut into increments, and no row is too late: there is no watermark,
-and what has to be remembered lives in stored tables, not in executor memory.
+and what has to be remembered lives in stored tables or in Spark's state store.
 """

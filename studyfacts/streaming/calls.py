@@ -6,10 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.functions.sql import exprs, literal
+from studyfacts.functions.sql import exprs
 from studyfacts.operators import replies, scoring
 from studyfacts.operators.replies import SERIES
-from studyfacts.operators.rows import latest_per_key, pending_rows, stack
 from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY, PRODUCTION_RUN
 from studyfacts.scratch import checkpoint
@@ -22,29 +21,26 @@ def _consume_calls(
 ) -> None:
     """Pass each call to ``handle`` once, however far apart its copies arrive.
 
-    ``condense`` reduces log rows to what the job needs, including ``call_id`` and ``called_at``. New calls
-    are entered in a ledger table first and handed over from there, so a repeated increment gets the
-    same ones. Copies share their ``called_at``, so only that stretch of the ledger is searched.
+    ``condense`` reduces log rows to what the job needs, including ``call_id``. The ids seen so far are kept in
+    Spark's state store, so an increment costs one lookup per row, however long the stream has run. The state is
+    saved with the progress, and a repeated increment gets the same calls again.
     """
-    ledger = store.table(f"ledger.{name}")
 
-    def admit(log: DataFrame, tag: str) -> None:
-        calls = condense(log).distinct()
-        if ledger.exists():
-            first, last = map(literal, log.selectExpr("min(called_at)", "max(called_at)").collect()[0])
-            nearby = ledger.read().where(f"called_at >= {first} AND called_at <= {last}")
-            calls = pending_rows(calls, nearby, ["call_id"])
-        ledger.append(calls, tag)
-        handle(ledger.read_tagged(tag), tag)
+    def first_sightings(log: DataFrame) -> DataFrame:
+        return condense(log).dropDuplicates(["call_id"])
 
-    consume(store, name, data_dir, "model_replies", admit, replay)
+    def handle_once(calls: DataFrame, tag: str) -> None:
+        # The state is updated by computing the increment, which therefore happens exactly once, and in full.
+        handle(checkpoint(calls), tag)
+
+    consume(store, name, data_dir, "model_replies", handle_once, replay, first_sightings)
 
 
 def _add_to(totals: Table, counts: DataFrame, keys: Sequence[str], tag: str) -> None:
     """Add ``counts`` to a small table of running totals, column by column."""
     sums = (f"sum({name}) AS {name}" for name in counts.columns if name not in keys)
     both = counts.unionByName(totals.read_or_empty(like=counts))
-    totals.replace(both.groupBy(*keys).agg(*exprs(*sums)), tag)
+    totals.replace(both.groupBy(*keys).agg(*exprs(*sums)), tag=tag)
 
 
 def stream_call_health(
@@ -57,7 +53,6 @@ def stream_call_health(
     def outcomes(log: DataFrame) -> DataFrame:
         return replies.parse_replies(log).selectExpr(
             "call_id",
-            "called_at",
             "run_name",
             "to_date(called_at) AS call_date",
             "1L AS calls",
@@ -67,7 +62,7 @@ def stream_call_health(
         )
 
     def count(calls: DataFrame, tag: str) -> None:
-        _add_to(daily, calls.drop("call_id", "called_at"), ["run_name", "call_date"], tag)
+        _add_to(daily, calls.drop("call_id"), ["run_name", "call_date"], tag)
 
     _consume_calls(store, "call_health", data_dir, outcomes, count, replay)
     return daily.read().selectExpr("*", "10 * (failed + invalid) > calls AS alert")
@@ -78,11 +73,11 @@ def stream_repeat_call_bursts(
 ) -> DataFrame:
     """Find bursts of calls for one study at most ``gap_minutes`` apart, the sign of a retry loop.
 
-    Lone calls are stored too, since a late row may turn one into a burst or join two bursts. An
-    increment touches only the bursts near its own calls, however long a study's history is.
+    Lone calls are stored too, since a late row may turn one into a burst or join two bursts. They are keyed by the
+    hour in which they end, so an increment rewrites only the buckets of the hours that it touches.
     """
     store = Store(spark, store_dir)
-    bursts, burst = store.table("monitor.call_bursts"), [*SERIES, "first_call"]
+    bursts, hour = store.keyed("monitor.call_bursts", "hour"), "left(string(last_call), 13) AS hour"
 
     def moments(log: DataFrame) -> DataFrame:
         return log.selectExpr("call_id", "called_at", *SERIES, "bigint(reply IS NULL) AS failed")
@@ -90,13 +85,11 @@ def stream_repeat_call_bursts(
     def extend(calls: DataFrame, tag: str) -> None:
         spans = calls.selectExpr(*SERIES, "called_at AS first_call", "called_at AS last_call", "1L AS calls", "failed")
         earlier = checkpoint(replies.bursts_within_reach(bursts.read_or_empty(like=spans), spans, gap_minutes))
-        merged = replies.merge_bursts(spans.unionByName(earlier), gap_minutes)
-        # A burst that has become part of one with an earlier start is overwritten by a row without calls.
-        absorbed = earlier.selectExpr(*burst, "0L AS calls")
-        bursts.upsert(latest_per_key(stack(merged, absorbed), burst, ["calls"]), burst, tag)
+        merged = replies.merge_bursts(spans.unionByName(earlier.drop("hour")), gap_minutes)
+        bursts.upsert(merged.selectExpr("*", hour), instead_of=earlier.selectExpr(hour, *SERIES, "first_call"), tag=tag)
 
     _consume_calls(store, "call_bursts", data_dir, moments, extend, replay)
-    return bursts.read().where("calls >= 2")
+    return bursts.read().where("calls >= 2").drop("hour")
 
 
 def stream_weekly_accuracy(

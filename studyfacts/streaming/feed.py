@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from studyfacts.sources import folders
+from studyfacts.sources.buckets import Bucketing
 from studyfacts.sources.inputs import ROW_IDS, SCHEMAS, input_path, no_rows, read_input
 from studyfacts.sources.store import Store
 
@@ -16,17 +18,28 @@ ARRIVAL = {"batch_lines": "load_at", "model_replies": "logged_at", "patients": "
 # A backlog is worked off in this many steps or more, as far as its files allow.
 INCREMENTS = 3
 MOST_FILES_AT_ONCE = 4000
+# About how much of a replayed table goes into each of its files.
+FILE_BYTES = 2**26
 
 Handler = Callable[[DataFrame, str], None]
 """Receives an increment and its tag. After a stop it gets the last one again, with the same tag, so
 it has to pass that tag to each of its table writes."""
 
 
-def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler, replay: bool) -> None:
+def consume(
+    store: Store,
+    name: str,
+    data_dir: str,
+    table: str,
+    handle: Handler,
+    replay: bool,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Pass the rows of ``table`` that the stream ``name`` hasn't seen to ``handle``, in steps, then return.
 
     With ``replay``, the table is a finished log: it is copied into files by time of arrival, once, and those
     are streamed. Without, it is a folder that is followed as files are added to it, and nothing is copied.
+    ``prepare`` transforms the stream itself, so it may keep state, which is saved with the progress.
     """
     spark = store.spark
     source = _cut_into_files(store, data_dir, table) if replay else input_path(data_dir, table)
@@ -35,13 +48,14 @@ def consume(store: Store, name: str, data_dir: str, table: str, handle: Handler,
     files = folders.count_files(spark, source)
     if not files:
         # Spark runs no increment over an empty folder, but the tables should exist afterwards.
-        handle(no_rows(spark, table), f"{name}-start")
+        handle(prepare(no_rows(spark, table)), f"{name}-start")
     query = (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", min(max(files // INCREMENTS, 1), MOST_FILES_AT_ONCE))
         # By default, Spark ignores a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
         .parquet(source)
+        .transform(prepare)
         .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
         .option("checkpointLocation", store.path(f"progress.{name}"))
         .trigger(availableNow=True)
@@ -58,8 +72,9 @@ def _cut_into_files(store: Store, data_dir: str, table: str) -> str:
     spark, source, inbox = store.spark, input_path(data_dir, table), store.table(f"inbox.{table}")
     state = f"as-of-{folders.modified_at(spark, source)}"
     if not inbox.exists():
-        rows, files = read_input(spark, data_dir, table), INCREMENTS * spark.sparkContext.defaultParallelism
+        files = max(INCREMENTS, math.ceil(folders.size_of(spark, source) / FILE_BYTES))
+        rows = read_input(spark, data_dir, table)
         inbox.replace(rows.repartitionByRange(files, ARRIVAL[table], *ROW_IDS[table]), tag=state)
-    if not (folder := inbox.tagged_folder(state)):
+    if inbox.tags() != [state]:
         raise ValueError(f"{source} changed after its replay; a growing table must be a folder of files, and followed")
-    return folder
+    return Bucketing.folders(spark, inbox.path)[inbox.version()]

@@ -19,7 +19,7 @@ def stream_patient_matches(
     index = recruiting_index(views_of(spark, data_dir))
 
     def answer(patients: DataFrame, tag: str) -> None:
-        answers.append(index.best_matches(patients), tag)
+        answers.append(index.best_matches(patients), tag=tag)
 
     consume(store, "patient_matches", data_dir, "patients", answer, replay)
     return answers.read()

@@ -14,6 +14,7 @@ from studyfacts.operators.sections import split_strict
 from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
 from studyfacts.preset import FACTS, KEY
+from studyfacts.scratch import checkpoint
 from studyfacts.session import chosen_model
 from studyfacts.sources.store import Store
 from studyfacts.streaming.feed import consume
@@ -34,12 +35,13 @@ def stream_latest_studies(
 
     def merge(lines: DataFrame, tag: str) -> None:
         malformed = loads.parse_lines(lines, payload=False).where("malformed")
-        quarantine.append(malformed.selectExpr(*lines.columns), tag)
+        quarantine.append(malformed.selectExpr(*lines.columns), tag=tag)
         newest = latest_per_key(loads.records(lines), [KEY], loads.RECENCY)
-        offered = newest.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch", arrival)
-        stored = stack(raw.read(), offered.limit(0)).selectExpr(KEY, "struct(source_batch, arrival) AS stored")
+        offered = checkpoint(newest.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch", arrival))
+        rivals = stack(raw.lookup(offered.select(KEY)), offered.limit(0))
+        stored = rivals.selectExpr(KEY, "struct(source_batch, arrival) AS stored")
         newer = offered.join(stored, KEY, "left").where("stored IS NULL OR struct(source_batch, arrival) > stored")
-        raw.upsert(newer.drop("stored"), [KEY], tag)
+        stages.merge_raw(newer.drop("stored"), raw, tag)
 
     consume(store, "latest_studies", data_dir, "batch_lines", merge, replay)
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
@@ -62,7 +64,7 @@ def stream_extract_new_criteria(
         texts = texts.where("criteria_text IS NOT NULL").distinct().selectExpr("*", fingerprint)
         seen = known.unionByName(facts.read_or_empty(like=known).selectExpr(*version))
         answers = extract(split_strict(pending_rows(texts, seen, version)), model, keep=version)
-        facts.append(answers.selectExpr("*", f"{literal(model.name)} AS answered_by"), tag)
+        facts.append(answers.selectExpr("*", f"{literal(model.name)} AS answered_by"), tag=tag)
 
     consume(store, "new_criteria", data_dir, "batch_lines", extract_new, replay)
     return facts.read().selectExpr(*version, "extraction_path", *FACTS.names)

@@ -5,11 +5,26 @@ from itertools import count
 import pytest
 
 from studyfacts.operators.checks import IntegrityError
+from studyfacts.operators.rows import pending_rows
 from studyfacts.plans import criteria, extraction, ingest, matching, registry
 from studyfacts.sources import folders
 from studyfacts.sources.store import Store
 from studyfacts.streaming.studies import stream_latest_studies
-from tests.support import at, document, file_lines, page, plan_text, record, study, text, tuples, write_tables
+from tests.support import (
+    answer,
+    at,
+    call,
+    document,
+    file_lines,
+    page,
+    plan_text,
+    record,
+    reply,
+    study,
+    text,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -47,6 +62,33 @@ def test_a_refresh_after_a_load_changes_the_match(spark, load, store_dir, calls)
     assert tuples(matching.match_studies(spark, store_dir)) == [("B", "new", 25.0, None)]
 
 
+@pytest.mark.parametrize("job", [extraction.refresh_amended_facts, registry.track_matches_across_loads])
+def test_facts_from_the_call_log_are_renewed_after_an_amendment(spark, tmp_path, store_dir, calls, job):
+    data_dir = write_tables(
+        tmp_path,
+        studies_raw=[study(key, **floor(30)) for key in "AB"],
+        model_replies=[call(number, key, 0, reply(answer(min_bmi=30))) for number, key in enumerate("AB")],
+        batch_lines=file_lines([record("A", **floor(35)), record("B", **floor(30))]),
+    )
+    extraction.retry_failed_extractions(spark, data_dir, store_dir, calls.model)
+    assert tuples(job(spark, data_dir, store_dir, calls.model).select("nct_id")) == [("A",)]
+    assert len(calls.new_requests()) == 1
+    ingest.load_batches_upsert(spark, data_dir, store_dir)
+    assert tuples(matching.match_studies(spark, store_dir)) == [("B", None, 30.0, None)]
+
+
+def test_stored_facts_trials_and_criteria_join_without_a_shuffle(spark, load, store_dir, as_on_a_cluster):
+    for keys in ("ABC", "CDE"):
+        load(*(record(key, **floor(30)) for key in keys))
+        for job in (criteria.build_trials, criteria.split_criteria_strict, extraction.extract_facts):
+            job(spark, store_dir, store_dir)
+    names = "trial_facts", "trials", "trial_criteria"
+    facts, trials, sections = (Store(spark, store_dir).table(f"core.{name}").read() for name in names)
+    joins = matching.match_studies(spark, store_dir), facts.join(trials, "nct_id").join(sections, "nct_id")
+    for joined, size in [*((each, 5) for each in joins), (pending_rows(sections, facts), 0)]:
+        assert "Exchange" not in plan_text(joined) and joined.count() == size
+
+
 def test_flattened_tables_are_read_until_a_load_outdates_them(spark, load, store_dir):
     load(record("A", title="old", **floor(30)))
     for job in (criteria.build_trials, criteria.split_criteria_strict, extraction.extract_facts):

@@ -1,20 +1,30 @@
 """Stored tables, and the shared folder for intermediate data."""
 
+import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
 from studyfacts import scratch
+from studyfacts.operators.checks import IntegrityError
 from studyfacts.operators.rows import from_values
 from studyfacts.sources import folders
+from studyfacts.sources.buckets import Bucketing
 from studyfacts.sources.store import Store, Table
-from tests.support import tuples
+from tests.support import plan_text, tuples
+
+
+@pytest.fixture(params=[Bucketing(), Bucketing("k", 4)], ids=["plain", "keyed"])
+def table(spark, store_dir, request):
+    return Table(spark, store_dir, request.param)
 
 
 @pytest.fixture
-def table(spark, store_dir):
-    return Table(spark, store_dir)
+def keyed(spark, tmp_path):
+    return Table(spark, str(tmp_path / "an odd %20 name"), Bucketing("k", 16))
 
 
 @pytest.fixture
@@ -22,33 +32,95 @@ def of(spark):
     return lambda *values: from_values(spark, values, "k string, v int")
 
 
-def test_appends_and_upserts_apply_in_order(spark, table, of):
-    table.append(of(("a", 1), ("b", 1), ("b", 2)))
-    table.upsert(of(("b", 3), ("c", 3), ("c", 4)), ["k"])
-    table.append(of(("d", 5)))
-    table.upsert(of(("d", 6)), ["k"])
-    reopened = Table(spark, table.path)
-    assert tuples(reopened.read()) == [("a", 1), ("b", 3), ("c", 3), ("c", 4), ("d", 6)]
-
-
-def test_only_the_files_with_a_changed_key_are_rewritten(spark, tmp_path, of):
-    table = Table(spark, str(tmp_path / "an odd %20 name"))
-    before = set(table.replace(spark.range(0, 40, 1, 4).selectExpr("string(id) AS k", "0 AS v")).inputFiles())
-    assert before < set(table.upsert(of(("new", 1)), ["k"]).inputFiles())
-    assert len(before & set(table.upsert(of(("7", 1)), ["k"]).inputFiles())) == 3
-    table.delete(of(("8", 0), ("39", 0), ("unknown", 0)).select("k"))
-    assert len(before & set(table.read().inputFiles())) == 2
-    assert dict(tuples(table.read())) == {str(n): 0 for n in range(39) if n != 8} | {"7": 1, "new": 1}
-
-
-def test_the_last_write_is_found_without_listing_all_of_them(spark, table, of, monkeypatch):
-    for number in range(21):
-        table.replace(of(("a", number)))
-        assert Table(spark, table.path).version() == table.version()
-    listed, list_names = [], folders.list_names
-    monkeypatch.setattr(folders, "list_names", lambda *arguments: listed.append(list_names(*arguments)) or listed[-1])
-    assert tuples(Table(spark, table.path).read()) == [("a", 20)]
-    assert len(listed) <= 11 and max(map(len, listed)) == 1
+@pytest.fixture
+def many(spark):
+    return spark.range(0, 400, 1, 4).selectExpr("string(id) AS k", "0 AS v")
+
+
+def files_of(df) -> set[str]:
+    return {unquote(path).removeprefix("file://") for (path,) in tuples(df.selectExpr("input_file_name()").distinct())}
+
+
+def test_appends_and_upserts_apply_in_order(spark, keyed, of):
+    assert keyed.upsert(of(("a", 1), ("b", 1), ("b", 2))) == (3, 0)
+    assert keyed.upsert(of(("b", 3), ("c", 3), ("c", 4))) == (1, 2)
+    before = keyed.append(of(("d", 5)))
+    assert keyed.upsert(of(("d", 6))) == (0, 1)
+    assert keyed.upsert(of()) == (0, 0)
+    assert tuples(Table(spark, keyed.path).read()) == [("a", 1), ("b", 3), ("c", 3), ("c", 4), ("d", 6)]
+    assert tuples(before)[-1] == ("d", 5)
+
+
+def test_an_upsert_reads_and_rewrites_only_the_buckets_of_its_keys(keyed, many, of):
+    before = files_of(keyed.replace(many))
+    (touched,) = files_of(keyed.read().where("k = '7'"))
+    # While the other files hold junk, any read of them would fail.
+    contents = {Path(file): Path(file).read_bytes() for file in before - {touched}}
+    for path in contents:
+        path.write_bytes(b"junk")
+    keyed.upsert(of(("7", 1)), audit=lambda rows: rows.count())
+    assert tuples(keyed.lookup(of(("7", 0)).select("k"))) == [("7", 1)]
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    after = files_of(keyed.read())
+    assert len(before) == 16 and before - after == {touched}
+    assert {Path(file).parents[1] for file in after - before} == {Path(touched).parents[1]}
+    assert dict(tuples(keyed.read())) == {str(n): int(n == 7) for n in range(400)}
+    assert keyed.superseded_folders() == [str(Path(touched).parent)]
+
+
+def test_an_upsert_can_take_out_rows_and_empty_a_bucket(keyed, of):
+    keyed.replace(of(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
+    assert keyed.upsert(of(("d", 1)), instead_of=of(("a", 2), ("b", 1), ("c", 9), ("unknown", 0))) == (-1, 2)
+    assert tuples(keyed.read()) == [("a", 1), ("c", 1), ("d", 1)]
+    assert not re.search("Exchange|Join|Union", plan_text(keyed.read()))
+
+
+def test_upserts_leave_at_most_two_files_in_a_bucket(spark, store_dir, of):
+    table = Table(spark, store_dir, Bucketing("k", 1))
+    for key in "abcd":
+        table.upsert(of((key, 1)))
+    assert len(files_of(table.read())) <= 2
+
+
+def test_no_append_rewrites_a_file(table, of):
+    kept = set()
+    for number in range(6):
+        files = files_of(table.append(of(("a", number))))
+        assert len(files - kept) == 1 and kept < files
+        kept = files
+    assert table.superseded_folders() == []
+
+
+def test_columns_on_one_side_only_are_null(keyed, of):
+    keyed.append(of(("a", 1)))
+    keyed.append(of(("b", 2)).selectExpr("true AS extra", "v", "k"))
+    keyed.upsert(of(("c", 3)).selectExpr("k", "'x' AS more"))
+    assert tuples(keyed.read()) == [("a", 1, None, None), ("b", 2, True, None), ("c", None, None, "x")]
+
+
+def test_a_table_needs_nothing_but_its_folder(spark, tmp_path, keyed, many, of):
+    keyed.replace(many)
+    elsewhere = Table(spark, str(shutil.copytree(keyed.path, tmp_path / "copy")))
+    assert elsewhere.read().count() == 400
+    # To the copy, these writes look like those of another application.
+    keyed.upsert(of(("7", 1), ("new", 1)))
+    shutil.copytree(keyed.path, elsewhere.path, dirs_exist_ok=True)
+    assert tuples(elsewhere.read()) == tuples(keyed.read())
+
+
+def test_the_keyed_tables_of_a_store_join_without_a_shuffle(spark, store_dir, many, as_on_a_cluster, settings, of):
+    settings({"spark.studyfacts.buckets": "5"})
+    first = Store(spark, store_dir).keyed("core.first", "k")
+    settings({"spark.studyfacts.buckets": "7"})
+    second = Store(spark, store_dir).keyed("core.second", "k")
+    for each in (first, second):
+        each.replace(many)
+        each.append(of(("more", 1)))
+        each.upsert(of(("7", 1)))
+    joined = first.read().join(second.read().withColumnRenamed("v", "w"), "k")
+    assert "Exchange" not in plan_text(joined) and joined.where("v = w").count() == 401
 
 
 def test_a_table_can_be_replaced_from_itself_with_other_columns(table, of):
@@ -67,28 +139,42 @@ def test_a_failed_or_vetoed_write_leaves_no_trace(spark, table, of):
         raise ValueError(str(tuples(would_be)))
 
     with pytest.raises(ValueError, match=r"\[\('a', 2\)\]"):
-        table.upsert(of(("a", 2)), ["k"], audit=veto)
-    assert tuples(table.append(of(("c", 3)))) == [("a", 1), ("c", 3)]
+        table.replace(of(("a", 2)), audit=veto)
+    with pytest.raises(IntegrityError, match="'negative': 2"):
+        table.append(of(("x", -1), ("y", -2), ("z", 0)), faults=["count_if(v < 0) AS negative"])
+    assert tuples(table.append(of(("c", 3)), faults=["count_if(v < 0) AS negative"])) == [("a", 1), ("c", 3)]
+
+
+def test_a_stop_just_before_the_marker_leaves_the_old_table(keyed, of, monkeypatch):
+    keyed.replace(of(("a", 1), ("b", 1)))
+
+    def stop(spark, path):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "create_marker", stop)
+        keyed.upsert(of(("a", 2), ("c", 2)))
+    assert tuples(keyed.read()) == [("a", 1), ("b", 1)]
+    keyed.upsert(of(("b", 3)))
+    assert tuples(keyed.read()) == [("a", 1), ("b", 3)]
 
 
-def test_a_tagged_write_happens_once_even_after_compaction(spark, store_dir, of):
-    table = Table(spark, store_dir, compact_after=2)
-    for number in [0, 1, 1, 2, 3, 0]:
-        table.append(of(("a", number)), tag=f"step-{number}")
-    assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2), ("a", 3)]
-    assert tuples(table.read_tagged("step-1")) == [("a", 1)]
-    (live,) = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(superseded) == 4 and live not in superseded
+def test_a_tagged_write_happens_once(keyed, of):
+    for number in [0, 1, 1, 2, 0]:
+        keyed.append(of(("a", number)), tag=f"step-{number}")
+    assert keyed.upsert(of(("a", 9)), tag="step-1") == (0, 0)
+    assert tuples(keyed.read()) == [("a", 0), ("a", 1), ("a", 2)]
+    assert keyed.tags() == ["step-0", "step-1", "step-2"]
 
 
-def test_misuse_is_refused(spark, table, of):
+def test_misuse_is_refused(spark, store_dir, of):
+    table = Table(spark, store_dir)
     with pytest.raises(FileNotFoundError):
         table.read()
     with pytest.raises(ValueError):
         table.append(of(), tag="a.b")
     with pytest.raises(ValueError):
-        table.upsert(of(), [])
+        table.upsert(of())
 
 
 def test_a_store_without_a_root_is_new_and_in_the_shared_folder(spark):
