@@ -6,15 +6,19 @@ lined up, and count only if their slots are filled consistently: what is one nam
 item must be one throughout the copy. Any row of figures has the template of any other, so a copy with changed
 slots must also share some words with the item. Only built-in functions run.
 
+No key may stand for very many windows of an item, or a table of figures would be lined up with it in every possible
+way. So a template is a key only if it has a word, and only where it first occurs in its item. The windows in between
+are reached by reading on from such a key, and are keyed by their actual values too.
+
 The corpus is read once and never shuffled. A Bloom filter of fixed size lets only likely windows reach the
 join, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +49,35 @@ SENTENCE_OPENERS = (
 
 # The placeholders. Words are hashed to numbers that are never negative.
 _NUMBER, _UNIT, _NAME = -1, -2, -3
-_TOKEN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?"
-_ITEM = ["item_id", "item_hash", "item_tokens"]
+# Scripts without spaces, in which each character is a token: Thai and Lao, Burmese, Khmer, kana, and Chinese.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9](?:[0-9.,]*[0-9])?|[\p{{L}}\p{{M}}]"
+_SENTENCE_END = r'[\n\r.!?:;"“”…。！？：；]'
+_ITEM = ["item_id", "item_hash", "item_tokens", "words_needed", "tokens_needed"]
+
+
+class _Kind(NamedTuple):
+    """Runs of ``size`` tokens, anywhere or only as whole sentences, keyed by their template or by their values."""
+
+    size: int
+    is_sentence: bool
+    by_values: bool
 
 
 @dataclass(frozen=True)
 class Rules:
     """What counts as a copy of an item.
 
-    window            Tokens in a window. An item with fewer matches only whole and word for word.
+    window            Tokens in a window. An item with fewer is its own only window.
     min_tokens        Tokens of an item that matching windows must cover, or all of a shorter item.
     min_consistency   In a lined-up passage, distinct slot values per distinct pairing of an item's value with
                       the copy's. It is 1 for a one-to-one renaming; less allows for numbers equal by chance.
     min_words         Tokens outside the slots that a whole copy needs. With fewer, only unchanged windows count.
-    min_item_tokens   An item with fewer can't be told from chance. A warning says how many are left out.
+                      Of an item that doesn't fill a window, a copy that is a whole sentence needs just two.
+    min_item_tokens   An item with fewer would match by chance, so its copies must be whole sentences or lines.
     filter_cells      64-bit cells of the Bloom filter, which bounds its broadcast. It never changes the result.
     """
 
@@ -79,21 +98,62 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     ``benchmark`` has ``item_id`` and ``text``. The columns ``matched_tokens`` and ``item_tokens`` say how much
     of the item is there, and ``changed_slots`` how many of its numbers, names and units were replaced.
     """
-    items = benchmark.selectExpr("item_id", TEXT).distinct().selectExpr("*", "xxhash64(text) AS item_hash")
-    items = checkpoint(_templates(items, rules))
-    short_sizes = _short_sizes(items, rules)
-    index = checkpoint(_index(items, rules))
-    windows = _windows(_templates(docs.selectExpr(ROW_KEY, TEXT), rules), rules, short_sizes)
+    items = benchmark.selectExpr("item_id", TEXT).distinct()
+    items = checkpoint(_templates(items.selectExpr("*", "xxhash64(text) AS item_hash", _bare("text")), rules))
+    index = checkpoint(_index(items.where("size(words) > 0"), rules))
+    counts = {_Kind(*row[:-1]): row[-1] for row in index.groupBy(*_Kind._fields).count().collect()}
+    kinds, texts = sorted(counts), docs.selectExpr(ROW_KEY, TEXT)
+    windows = _windows(_templates(texts, rules, any(kind.is_sentence for kind in kinds)), kinds)
+    # Unchanged windows need no lining up, so a document sends each of them once, however often it has it.
     likely = _passing_filter(windows, index, rules).selectExpr(
-        "row_key", "key", "place", f"slice(words, place + 1, {rules.window:d}) AS words"
+        "row_key",
+        "key",
+        "if(by_values, NULL, place) AS place",
+        "slice(words, place + 1, span) AS words",
+        "slice(shape, place + 1, span) AS shape",
+    )
+    leaks = _leaks(likely.distinct().join(index.hint(join_strategy(sum(counts.values()))), "key"), rules)
+    signs = items.where("size(words) = 0 AND bare != ''")
+    return leaks if signs.isEmpty() else leaks.unionByName(_equal_lines(texts, signs))
+
+
+def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """For each row: ``doc_id``, ``contaminated``, the ``n_items`` it copies, and figures of the longest copy.
+
+    These are ``matched_tokens``, ``coverage`` of the item and ``changed_slots``, all 0 in a clean row, and
+    ``item_id``; ties go to the smallest. Null and blank texts match nothing, on either side, and an item of signs
+    alone is one token that matches an equal line. A very long text is searched whole, in the task that reads it.
+    Rows with a null or repeated id are each judged by their own text, and repeated items count once. Other columns
+    are ignored. No rows give no rows, and with an empty benchmark every row is clean.
+    """
+    longest = "min(struct(-matched_tokens AS rank, item_id, matched_tokens, item_tokens, changed_slots)) AS longest"
+    found = find_leaks(docs, benchmark, rules).groupBy("row_key").agg(*exprs("count(*) AS n_items", longest))
+    judged = docs.selectExpr(ROW_KEY).join(sized_for_join(found), "row_key", "left")
+    return judged.selectExpr(
+        "row_key.doc_id AS doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "coalesce(longest.matched_tokens, 0) AS matched_tokens",
+        "coalesce(longest.matched_tokens / longest.item_tokens, 0) AS coverage",
+        "coalesce(longest.changed_slots, 0) AS changed_slots",
+        "longest.item_id AS item_id",
     )
-    matches = likely.join(index.hint(join_strategy(index.count())), "key")
 
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows that ``mark_contaminated`` finds clean, with all their columns."""
+    return without_rows(docs, find_leaks(docs, benchmark, rules))
+
+
+def _leaks(matches: DataFrame, rules: Rules) -> DataFrame:
+    """Line the matching windows up, check their slots, and keep the items of which enough is there."""
+    agrees = "transform(item_words, (word, at) -> word <=> get(words, at) OR item_shape[at] <=> get(shape, at))"
     tokens = (
-        "transform(item_words, (word, at) -> "
+        f"transform(slice(item_words, 1, int(array_position(array_append({agrees}, false), false)) - 1), (word, at) -> "
         "struct(item_place + at AS place, item_shape[at] < 0 AS is_slot, word AS was, words[at] AS now))"
     )
-    verbatim = "flatten(filter(windows, window -> window.was = window.now)) AS verbatim"
+    heads = f"transform(windows, window -> slice(window, 1, {rules.window:d}))"
+    verbatim = f"flatten(filter({heads}, window -> window.was = window.now)) AS verbatim"
     passages = (
         matches.groupBy("row_key", *_ITEM, F.expr("place - item_place"))
         .agg(*exprs(f"collect_set({tokens}) AS windows"))
@@ -109,50 +169,49 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     def count_places(of: str) -> str:
         return f"bigint(size(array_distinct(flatten(collect_set(array_distinct({of}.place))))))"
 
-    is_worded = f"{count_places('filter(tokens, token -> NOT token.is_slot)')} >= {rules.min_words:d}"
+    is_worded = f"{count_places('filter(tokens, token -> NOT token.is_slot)')} >= words_needed"
     changed = count_places("filter(tokens, token -> token.was != token.now)")
     leaks = copies.groupBy("row_key", *_ITEM).agg(
         *exprs(
             f"if({is_worded}, {count_places('tokens')}, {count_places('verbatim')}) AS matched_tokens",
             f"if({is_worded}, {changed}, 0) AS changed_slots",
+            f"least(if({is_worded}, tokens_needed, item_tokens), {rules.min_tokens:d}) AS needed",
         )
     )
-    return leaks.where(f"matched_tokens >= least(item_tokens, {rules.min_tokens:d})").drop("item_hash")
+    enough = leaks.where("matched_tokens >= needed")
+    return enough.select("row_key", "item_id", "item_tokens", "matched_tokens", "changed_slots")
 
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the ``n_items`` it copies, and figures of the longest copy.
+def _bare(line: str) -> str:
+    return f"btrim({line}, ' \\t\\r\\n') AS bare"
 
-    These are ``matched_tokens``, ``coverage`` of the item and ``changed_slots``, all 0 in a clean row, and
-    ``item_id``; ties go to the smallest. Null texts are empty and match nothing, on either side. Rows with a
-    null or repeated id are each judged by their own text, and repeated items count once. Other columns are
-    ignored. No rows give no rows, and with an empty benchmark every row is clean.
-    """
-    longest = "min(struct(-matched_tokens AS rank, item_id, matched_tokens, item_tokens, changed_slots)) AS longest"
-    found = find_leaks(docs, benchmark, rules).groupBy("row_key").agg(*exprs("count(*) AS n_items", longest))
-    judged = docs.selectExpr(ROW_KEY).join(sized_for_join(found), "row_key", "left")
-    return judged.selectExpr(
-        "row_key.doc_id AS doc_id",
-        "n_items IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
-        "coalesce(longest.matched_tokens, 0) AS matched_tokens",
-        "coalesce(longest.matched_tokens / longest.item_tokens, 0) AS coverage",
-        "coalesce(longest.changed_slots, 0) AS changed_slots",
-        "longest.item_id AS item_id",
-    )
 
+def _equal_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks of items that have neither a word nor a number. Each of their lines counts as a token."""
+
+    def lines_of(df: DataFrame, text: str, *keep: str) -> DataFrame:
+        lines = df.selectExpr(*keep, f"explode(split({text}, '\\n')) AS line").selectExpr(*keep, _bare("line"))
+        return lines.where(f"bare != '' AND bare NOT RLIKE {literal(_TOKEN)}").distinct()
+
+    counted = "count(*) OVER (PARTITION BY item_id, item_hash) AS item_tokens"
+    wanted = sized_for_join(lines_of(items, "bare", "item_id", "item_hash").selectExpr("*", counted))
+    found = lines_of(texts, "text", "row_key").join(wanted, "bare").groupBy("row_key", *_ITEM[:3]).count()
+    whole = found.where("count = item_tokens")
+    return whole.selectExpr("row_key", "item_id", "item_tokens", "count AS matched_tokens", "0L AS changed_slots")
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``mark_contaminated`` finds clean, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, rules))
 
+def _templates(texts: DataFrame, rules: Rules, with_breaks: bool = False) -> DataFrame:
+    """Replace ``text`` by its hashed ``words``, and its ``shape``: the same with placeholders in the slots.
 
-def _templates(texts: DataFrame, rules: Rules) -> DataFrame:
-    """Replace ``text`` by its hashed ``words``, and its ``shape``: the same with placeholders in the slots."""
+    ``breaks`` tells before each token, and after the last, whether a sentence ends there.
+    """
 
     def is_among(words: str) -> str:
         return f"word IN ({', '.join(map(literal, ['', *words.split()]))})"
 
+    if with_breaks:
+        gaps = f"split(concat('\\n', text, '\\n'), {literal(_TOKEN)})"
+        texts = texts.selectExpr("*", f"transform({gaps}, gap -> gap RLIKE {literal(_SENTENCE_END)}) AS breaks")
     kept = texts.drop("text").columns
     hashed = "shiftrightunsigned(xxhash64(word), 1)"
     is_name = f"token != word AND token != upper(token) AND NOT {is_among(rules.sentence_openers)}"
@@ -172,55 +231,97 @@ def _templates(texts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _short_sizes(items: DataFrame, rules: Rules) -> list[int]:
-    """The sizes of the usable items that don't fill a window. Warns of those too short to use."""
-    counts = items.selectExpr("size(words) AS size").where(f"size < {rules.window:d}").groupBy("size").count().collect()
-    if unusable := sum(count for size, count in counts if size < rules.min_item_tokens):
-        message = f"{unusable} benchmark item(s) of under {rules.min_item_tokens} tokens are not searched for"
-        warnings.warn(message, stacklevel=3)
-    return sorted(size for size, _ in counts if size >= max(rules.min_item_tokens, 1))
+def _key(is_sentence: object, by_values: object, *tokens: str) -> str:
+    """Spark hashes an array as it hashes its elements one by one, so ``tokens`` may be either."""
+    return f"xxhash64({is_sentence}, {by_values}, {', '.join(tokens)})"
 
 
-def _windows(templates: DataFrame, rules: Rules, short_sizes: Sequence[int] = ()) -> DataFrame:
-    """A row with ``place`` and ``key`` for each way to read each window.
+def _windows(templates: DataFrame, kinds: Sequence[_Kind]) -> DataFrame:
+    """A row with ``place``, ``key`` and ``by_values`` for each run of these kinds, and each way to read it.
 
-    Every window is keyed by its template. Case decides what is a name, so a window with names has a second key,
-    in which they are plain words. That finds a copy in any other case. Runs of ``short_sizes`` tokens are keyed
-    by their words.
+    Case decides what is a name, so a template with names has a second key, in which they are plain words. That finds
+    a copy in any other case.
     """
-    size = rules.window
-    shapes = [f"shape[place + {at}]" for at in range(size)]
-    caseless = [f"if({shape} = {_NAME}, words[place + {at}], {shape})" for at, shape in enumerate(shapes)]
-    keys = [
-        f"xxhash64({', '.join(shapes)})",
-        f"if({_NAME} IN ({', '.join(shapes)}), xxhash64({', '.join(caseless)}), NULL)",
-    ]
-    keys = [f"if(place + {size} <= size(shape), {key}, NULL)" for key in keys]
-    keys += [f"if(place + {n} <= size(shape), xxhash64(slice(words, place + 1, {n})), NULL)" for n in short_sizes]
-    least = min([size, *short_sizes])
+    keys: dict[bool, list[str]] = {False: ["bigint(NULL)"] * (not kinds), True: []}
+    for size, is_sentence, by_values in kinds:
+        shapes, words = ([f"{name}[place + {at}]" for at in range(size)] for name in ("shape", "words"))
+        caseless = [f"if({shape} = {_NAME}, {word}, {shape})" for shape, word in zip(shapes, words)]
+        fits = f"place + {size} <= size(shape)" + f" AND breaks[place] AND breaks[place + {size}]" * is_sentence
+        has_name = f"{fits} AND {_NAME} IN ({', '.join(shapes)})"
+        for condition, tokens in [(fits, words)] if by_values else [(fits, shapes), (has_name, caseless)]:
+            keys[by_values].append(f"if({condition}, {_key(is_sentence, by_values, *tokens)}, NULL)")
+    least = min((kind.size for kind in kinds), default=1)
     places = f"if(size(shape) < {least}, array(), sequence(0, size(shape) - {least}))"
-    windows = templates.selectExpr("*", f"explode({places}) AS place")
-    return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS key").where("key IS NOT NULL")
+    return (
+        templates.selectExpr("*", f"explode({places}) AS place")
+        .selectExpr("*", f"posexplode(array({', '.join(keys[False] + keys[True])})) AS (reading, key)")
+        .where("key IS NOT NULL")
+        .selectExpr("*", f"reading >= {len(keys[False])} AS by_values")
+    )
 
 
 def _index(items: DataFrame, rules: Rules) -> DataFrame:
-    """The windows of the items' templates, once for each of their keys. A short item is its own only window."""
-    short = items.where(f"size(words) >= {rules.min_item_tokens:d} AND size(words) < {rules.window:d}")
-    windows = _windows(items, rules).unionByName(short.selectExpr("*", "0 AS place", "xxhash64(words) AS key"))
-    return windows.selectExpr(
+    """Each key of each item, with its ``_Kind`` and the item's tokens from there up to the next window with a key."""
+    windows = (
+        items.dropDuplicates(["item_hash"])
+        .selectExpr("*", f"least(size(words), {rules.window:d}) AS size")
+        .selectExpr("*", "explode(sequence(0, size(words) - size)) AS place")
+        .selectExpr(
+            "item_hash",
+            "place",
+            "size",
+            f"size < {rules.window:d} AS is_short",
+            f"size < {min(rules.min_item_tokens, rules.window)} AS is_tiny",
+            "size(words) - size AS last_place",
+            "slice(words, place + 1, size) AS words",
+            "slice(shape, place + 1, size) AS shape",
+        )
+    )
+    anchors = _first_templates(windows, rules)
+    others = windows.join(anchors.where("NOT is_short"), ["item_hash", "place"], "left_anti").selectExpr(
+        "item_hash", "place", "size", "is_short", "is_tiny AS is_sentence", f"{_key('is_tiny', True, 'words')} AS key"
+    )
+    keyed = anchors.unionByName(others, allowMissingColumns=True).selectExpr(
+        "*", "min(if(span IS NULL, NULL, place)) OVER (PARTITION BY item_hash) AS first_anchor"
+    )
+    item_words = f"least(size(filter(shape, token -> token >= 0)), {rules.min_words:d}) AS n_words"
+    return keyed.join(items.selectExpr("*", item_words).hint("merge"), "item_hash").selectExpr(
         "key",
+        "size",
+        "is_sentence",
+        "span IS NULL AS by_values",
         "item_id",
         "item_hash",
         "bigint(size(words)) AS item_tokens",
+        f"if(is_short, n_words, {rules.min_words:d}) AS words_needed",
+        # Slots that open an item, before its first template, can be found only by their values.
+        "size(words) - coalesce(first_anchor, 0) AS tokens_needed",
         "place AS item_place",
-        f"slice(words, place + 1, {rules.window:d}) AS item_words",
-        f"slice(shape, place + 1, {rules.window:d}) AS item_shape",
+        "slice(words, place + 1, coalesce(span, size)) AS item_words",
+        "slice(shape, place + 1, coalesce(span, size)) AS item_shape",
+    )
+
+
+def _first_templates(windows: DataFrame, rules: Rules) -> DataFrame:
+    """The first window of an item with each worded template, and the ``span`` of it and the windows up to the next."""
+    caseless = f"zip_with(shape, words, (token, word) -> if(token = {_NAME}, word, token))"
+    following = "OVER (PARTITION BY item_hash ORDER BY place DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        windows.selectExpr("*", f"explode(array(shape, {caseless})) AS tokens")
+        .selectExpr("*", "size(filter(tokens, token -> token >= 0)) AS n_words")
+        .where("n_words >= if(is_short, 2, 1)")
+        .selectExpr("*", f"is_tiny OR is_short AND n_words < {rules.min_words:d} AS is_sentence")
+        .selectExpr("*", f"{_key('is_sentence', False, 'tokens')} AS key")
+        .groupBy("item_hash", "size", "is_short", "is_sentence", "last_place", "key")
+        .agg(*exprs("min(place) AS place"))
+        .selectExpr("*", f"coalesce(min(place) {following} - 1, last_place) - place + size AS span")
+        .drop("last_place")
     )
 
 
 def _passing_filter(windows: DataFrame, index: DataFrame, rules: Rules) -> DataFrame:
-    """The windows whose key may be in the index: each key sets three bits in one cell."""
+    """The windows whose key may be in the index, with the ``span`` to compare. Each key sets three bits in one cell."""
     cell = f"pmod(shiftright(key, 18), {rules.filter_cells:d}) AS cell"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
-    cells = index.groupBy(F.expr(cell)).agg(*exprs(f"bit_or({bits}) AS set_bits"))
+    cells = index.groupBy(F.expr(cell)).agg(*exprs(f"bit_or({bits}) AS set_bits", "max(size(item_words)) AS span"))
     return windows.selectExpr("*", cell).join(F.broadcast(cells), "cell").where(f"(({bits}) & ~set_bits) = 0")

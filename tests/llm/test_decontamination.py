@@ -8,6 +8,7 @@ import pytest
 from studyfacts.llm import decontamination
 from studyfacts.llm.decontamination import Rules
 from studyfacts.operators.rows import from_values
+from tests.llm.plain_templates import plain_leaks
 from tests.llm.support import corpus, in_order, prose, with_clashing_columns
 from tests.support import plan_text, rows, tuples
 
@@ -79,18 +80,83 @@ def test_questions_that_are_mostly_slots(spark):
     assert matches(spark, items, expected) == list(expected.values())
 
 
-def test_items_shorter_than_a_window_match_whole_or_are_reported(spark):
-    novel = "Who wrote the novel Pride and Prejudice?"
+def test_items_shorter_than_a_window_match_whole_and_by_their_template(spark):
+    novel, around = "Who wrote the novel Pride and Prejudice?", prose(Random(0), 20)
+    items = [novel, "Name the largest moon.", "What is 17 times 23 plus 5?", "Multiply 12 by 13.", None]
     expected = {
         novel: (7, 0),
-        f"{prose(Random(0), 20)} {novel.upper()} {prose(Random(1), 20)}": (7, 0),
-        f"{prose(Random(2), 20)} name the largest moon": (4, 0),
-        "Who wrote the novel War and Peace?": (0, 0),
+        f"{around} {novel.upper()} {around}": (7, 0),
+        f"{around} name the largest moon": (4, 0),
+        "Who wrote the novel War and Peace?": (7, 2),
         "Who wrote the novel Pride and": (0, 0),
-        "Why not?": (0, 0),
+        f"{around} what is 19 times 31 plus 8 {around}": (7, 3),
+        "What is 2 times 2 plus 2?": (0, 0),
+        f"{around}. Multiply 7 by 9. {around}": (4, 2),
+        f"{around} multiply 7 by 9 {around}": (0, 0),
+        f"{around} multiply 12 by 13 {around}": (4, 0),
     }
-    with pytest.warns(UserWarning, match="2 benchmark item"):
-        assert matches(spark, [novel, "Name the largest moon.", "Why not?", None], expected) == list(expected.values())
+    assert matches(spark, items, expected) == list(expected.values())
+
+
+def test_no_item_with_text_is_left_out(spark):
+    chinese = "小明每天早上从家里走路到学校需要{}分钟，请问他一个星期一共要走多长时间？"
+    items = [chinese.format(15), "Define photosynthesis briefly.", "Why?", "42", "<> + <> = ?\n😀"]
+    expected = {
+        f"题目如下{chinese.format(15)}答案略": (34, 0),
+        chinese.format(20): (34, 1),
+        "小明每天早上喝牛奶。": (0, 0),
+        "Question 3: define photosynthesis briefly. Then rest.": (3, 0),
+        "We define photosynthesis briefly below.": (0, 0),
+        "a line\n  WHY\nanother": (1, 0),
+        "That is why.": (0, 0),
+        "The answer: 42.": (1, 0),
+        "The answer: 43.": (0, 0),
+        "solve\n <> + <> = ?\r\n😀": (2, 0),
+        "😀": (0, 0),
+    }
+    assert matches(spark, items, expected) == list(expected.values())
+
+
+@pytest.mark.parametrize("largest", [0, 10**6], ids=["zeros", "random numbers"])
+def test_a_table_of_figures_is_not_lined_up_with_every_row_of_figures(spark, monkeypatch, largest):
+    rng, joined, leaks = Random(5), [], decontamination._leaks
+
+    def figures(count):
+        return " ".join(str(rng.randint(0, largest)) for _ in range(count))
+
+    monkeypatch.setattr(decontamination, "_leaks", lambda found, rules: joined.append(found) or leaks(found, rules))
+    found = matches(spark, [f"Sort all of these {figures(40)}" for _ in range(40)], [figures(100_000)])
+    assert found == [(0 if largest else 40, 0)] and joined[0].count() <= 40 * 40
+
+
+def test_planted_copies_against_a_plain_matcher(spark):
+    rng = Random(6)
+    names, units = "Ada Ben Cleo Dirk Eve Finn Gus Hana".split(), "km kg miles hours euros cups".split()
+
+    def question():
+        slots = ["{0}", "{1}", "{2}", "{3}", "{4} {5}", "{2} {3} {4} " * 3]
+        pieces = (rng.choice(slots) if rng.random() < 0.3 else prose(rng, 1) + "x" for _ in range(rng.randint(1, 25)))
+        return " ".join([prose(rng, 3), *pieces, "why?"])
+
+    def filled(template):
+        return template.format(*rng.sample(names, 2), *rng.sample(range(500), 3), rng.choice(units))
+
+    def edited(text):
+        words = text.split()
+        words[rng.randrange(len(words))] = rng.choice(["", "7", "other", "Ada", "two more"])
+        return rng.choice([str, str.lower, str.title])(" ".join(words))
+
+    templates = [question() for _ in range(60)]
+    items, planted = ([filled(template) for template in templates] for _ in range(2))
+    variants = [*planted, *map(edited, planted), *map(edited, items), *(filled(question()) for _ in range(60))]
+    texts = [f"{prose(rng, 15)}. {text} {prose(rng, 15)}" for text in variants]
+
+    benchmark = from_values(spark, list(enumerate(items)), "item_id bigint, text string")
+    leaks = decontamination.find_leaks(corpus(spark, enumerate(texts)), benchmark)
+    found = tuples(leaks.select("row_key.doc_id", "item_id", "matched_tokens", "changed_slots"))
+    assert found == in_order(plain_leaks(texts, items))
+    assert {(number, number) for number in range(60)} <= {row[:2] for row in found}
+    assert not [row for row in found if row[0] >= 180]
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark, odd, benchmark, as_on_a_cluster):
