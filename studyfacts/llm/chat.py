@@ -10,12 +10,13 @@ has some there already. So no text can forge a turn, other text stays as it is,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
+from studyfacts.operators.chunks import with_total_before
 from studyfacts.operators.rows import join_evenly
 from studyfacts.scratch import checkpoint
 
@@ -33,9 +34,13 @@ TURNS_PER_SECTION = 1024
 
 _START, _END = "<|im_start|>", "<|im_end|>\n"
 _SECTION = ["conv_id", "section", "is_whole"]
+_ORDER = ["is_last", "turn", "role", "parts"]
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 _ATTACHMENTS = "array<struct<number: bigint, type: string, uri: string, tokens: bigint, start: bigint>>"
 
+_TotalBefore = Callable[[DataFrame, str, str], DataFrame]
+"""Adds a named column with the sum of a value over the turns of lower ``rank`` in the same conversation."""
+
 
 def escape(text: str) -> str:
     return rf"regexp_replace({text}, r'<(\\*+\|)', r'<\\$1')"
@@ -61,38 +66,33 @@ def format_chats(
 
     Each conversation gets a row with its ``text``, the ``loss_spans`` that cover the text parts of
     ``trained_role``, its ``attachments`` in the order of their placeholders, and their total of
-    ``attachment_tokens``. Places are UTF-8 bytes of ``text``, from 0. So that no conversation outgrows a
-    task, it gets a row for each ``section`` of ``turns_per_section`` turn numbers; it ``is_whole`` if that is one.
+    ``attachment_tokens``. Places are UTF-8 bytes of the conversation's text, from 0.
+
+    So that none outgrows a task, a conversation of more than ``turns_per_section`` turns gets a row for each
+    ``section`` of so many, and ``is_whole`` is false. Numbers and places run on through its sections, and ``start``
+    is the place at which each begins.
 
     Turns are ordered by number, null last, then by role and content; repeated rows all appear. A null role,
-    text or list of parts is empty, a part of any other type counts as its text, and the rows with a null
-    ``conv_id`` are one conversation. Other columns are ignored, and no rows give no rows.
+    text or list of parts is empty, a part of any other type counts as its text, a very long text is kept whole,
+    and the rows with a null ``conv_id`` are one conversation. Other columns are ignored, and no rows give no rows.
     """
     is_attachment = f"coalesce(part.type IN ({', '.join(map(literal, [None, *expansions]))}), false)"
-    so_far = (
-        "OVER (PARTITION BY conv_id, section ORDER BY turn NULLS LAST, role, parts "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+
+    def visit(rows: DataFrame, total_before: _TotalBefore, is_whole: bool) -> DataFrame:
+        numbered = total_before(rows, "numbered", f"size(filter(parts, part -> {is_attachment}))")
+        shown = numbered.selectExpr("*", f"{_visit(is_attachment, expansions, trained_role)} AS shown")
+        placed = total_before(shown.select("conv_id", "rank", "shown.*"), "start", "octet_length(text)")
+        return placed.selectExpr("*", f"rank DIV {turns_per_section:d} AS section", f"{is_whole} AS is_whole")
+
     parts = f"coalesce(CAST(parts AS array<{PART}>), array()) AS parts"
-    visited = (
-        _in_sections(turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", parts), turns_per_section)
-        .selectExpr("*", f"coalesce(sum(size(filter(parts, part -> {is_attachment}))) {so_far}, 0) AS numbered")
-        .selectExpr("*", f"{_visit(is_attachment, expansions, trained_role)} AS shown")
-        .selectExpr(*_SECTION, "shown.*", f"coalesce(sum(octet_length(shown.text)) {so_far}, 0) AS start")
-    )
-    spans = "transform(turn.spans, span -> struct(turn.start + span.start AS start, span.length AS length))"
-    moved = sql.struct("each.number", "each.type", "each.uri", "each.tokens", start="turn.start + each.start")
-    return (
-        visited.groupBy(*_SECTION)
-        .agg(*exprs("sort_array(collect_list(struct(start, text, spans, attachments))) AS turns"))
-        .selectExpr(
-            *_SECTION,
-            "array_join(turns.text, '') AS text",
-            f"flatten(transform(turns, turn -> {spans})) AS loss_spans",
-            f"flatten(transform(turns, turn -> transform(turn.attachments, each -> {moved}))) AS attachments",
-        )
-        .selectExpr("*", "aggregate(attachments, 0L, (total, each) -> total + each.tokens) AS attachment_tokens")
-    )
+    rows = turns.selectExpr("conv_id", "turn IS NULL AS is_last", "turn", "coalesce(role, '') AS role", parts)
+    short, long = _by_length(rows, turns_per_section)
+    ranked = short.selectExpr("*", f"row_number() OVER (PARTITION BY conv_id ORDER BY {', '.join(_ORDER)}) - 1L rank")
+    chats = _assemble(visit(ranked, _total_in_one_task, is_whole=True))
+    if long is None:
+        return chats
+    ranked = with_total_before(long, "rank", "1", [*_ORDER, "row_no"], ["conv_id"])
+    return chats.unionByName(_assemble(visit(ranked, _total_in_chunks, is_whole=False)))
 
 
 def parse_chats(chats: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def parse_chats(chats: DataFrame) -> DataFrame:
         text=unescape(f"substr(turn, {line_break} + 1, length(turn) - {line_break} - {len(_END)})"),
     )
     pieces = f"filter(split(text, r'\\Q{_START}\\E'), (piece, at) -> at > 0)"
-    span = unescape("string(substr(bytes, int(span.start + 1), int(span.length)))")
+    span = unescape("string(substr(bytes, int(span.start - start + 1), int(span.length)))")
     # As the variable of a lambda, the text is turned into bytes once and not for every span.
     masked = f"transform(array(binary(text)), bytes -> array_join(transform(loss_spans, span -> {span}), ''))[0]"
     return chats.selectExpr("*", f"transform({pieces}, turn -> {turn}) AS turns", f"{masked} AS loss_text")
@@ -122,7 +122,7 @@ def audit_chats(chats: DataFrame) -> DataFrame:
         return f"if(is_whole, {parts}[0], sha2(array_join({parts}, ''), 256))"
 
     transcript = "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '')"
-    read = sql.struct("section IS NULL", "section", turns=digest_or_part(transcript), loss=digest_or_part("loss_text"))
+    read = sql.struct("section", turns=digest_or_part(transcript), loss=digest_or_part("loss_text"))
     counts = {
         "n_turns": "size(turns)",
         "loss_chars": "length(loss_text)",
@@ -144,11 +144,42 @@ def audit_chats(chats: DataFrame) -> DataFrame:
     )
 
 
-def _in_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
-    placed = turns.selectExpr("*", f"floor(turn / {turns_per_section:d}) AS section", "struct(conv_id) AS chat")
-    divided = placed.groupBy("chat").agg(*exprs("count(DISTINCT struct(section)) AS sections")).where("sections > 1")
-    counted = join_evenly(placed, checkpoint(divided), ["chat"], spread_by="section")
-    return counted.selectExpr(*turns.columns, "section", "sections IS NULL AS is_whole")
+def _by_length(turns: DataFrame, most_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations that have no more than ``most_turns``, and those of the others, if any."""
+    named = turns.selectExpr("*", "struct(conv_id) AS chat")
+    long = checkpoint(named.groupBy("chat").count().where(f"count > {most_turns:d}"))
+    if not (n_long := long.count()):
+        return turns, None
+    marked = join_evenly(named, long, ["chat"], spread_by="turn, role, parts", rows=n_long)
+    # A number of its own lets even a mass of equal rows be cut into chunks.
+    numbered = marked.where("count IS NOT NULL").selectExpr(*turns.columns, "monotonically_increasing_id() AS row_no")
+    return marked.where("count IS NULL").select(*turns.columns), checkpoint(numbered)
+
+
+def _total_in_one_task(turns: DataFrame, name: str, value: str) -> DataFrame:
+    before = "PARTITION BY conv_id ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return turns.selectExpr("*", f"coalesce(sum({value}) OVER ({before}), 0) AS {name}")
+
+
+def _total_in_chunks(turns: DataFrame, name: str, value: str) -> DataFrame:
+    return with_total_before(turns, name, value, ["rank"], ["conv_id"])
+
+
+def _assemble(visited: DataFrame) -> DataFrame:
+    spans = "transform(turn.spans, span -> struct(turn.start + span.start AS start, span.length AS length))"
+    moved = sql.struct("each.number", "each.type", "each.uri", "each.tokens", start="turn.start + each.start")
+    return (
+        visited.groupBy(*_SECTION)
+        .agg(*exprs("sort_array(collect_list(struct(start, text, spans, attachments))) AS turns"))
+        .selectExpr(
+            *_SECTION,
+            "turns[0].start AS start",
+            "array_join(turns.text, '') AS text",
+            f"flatten(transform(turns, turn -> {spans})) AS loss_spans",
+            f"flatten(transform(turns, turn -> transform(turn.attachments, each -> {moved}))) AS attachments",
+        )
+        .selectExpr("*", "aggregate(attachments, 0L, (total, each) -> total + each.tokens) AS attachment_tokens")
+    )
 
 
 def _visit(is_attachment: str, expansions: Mapping[str, str], trained_role: str) -> str:

@@ -91,6 +91,22 @@ def test_a_long_conversation_is_cut_into_sections_and_audited_as_one(spark):
     assert tuples(chat.audit_chats(cut)) == tuples(chat.audit_chats(whole))
 
 
+def test_turn_numbers_never_divide_a_conversation(spark):
+    turns = [(1, 1000, "user", [part("image")]), (1, 2000, "assistant", [part("image")]), (1, None, "user", [])]
+    (formatted,) = rows(chat.format_chats(typed(spark, turns)))
+    assert formatted["is_whole"] and re.findall(r"image_\d", formatted["text"]) == ["image_1", "image_2"]
+
+
+def test_numbers_and_places_run_on_through_the_sections_even_of_equal_turns(spark, as_on_a_cluster):
+    turns = typed(spark, [(None, None, "assistant", [part("text", "é"), part("image")])] * 50 + [(2, 0, "user", [])])
+    (whole,) = rows(chat.format_chats(turns).where("conv_id IS NULL"))
+    *sections, other = rows(chat.format_chats(turns, turns_per_section=8).orderBy("conv_id", "section"))
+    assert [len(section["attachments"]) for section in sections] == [8] * 6 + [2] and other["is_whole"]
+    for name in ("loss_spans", "attachments"):
+        assert [each for section in sections for each in section[name]] == whole[name]
+    assert all(whole["text"].encode().startswith(each["text"].encode(), each["start"]) for each in sections)
+
+
 def test_one_shuffle_no_python_and_no_turns(spark):
     chats = chat.format_chats(chat.with_text_parts(from_values(spark, [(1, 0, "user", "a")], PLAIN)))
     assert plan_text(chats).count("Exchange hash") == 1
