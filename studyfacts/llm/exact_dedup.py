@@ -56,7 +56,8 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its group.
 
     Exactly one row of each group is kept, even if the best row is repeated. ``counters`` bounds what is
-    broadcast and never changes the result. Other columns are ignored, and no rows give no rows.
+    broadcast and never changes the result. A very long text is hashed whole, where it is read. Other columns are
+    ignored, and no rows give no rows.
     """
     # A row's place in the staged table breaks the ties between repeated rows, the same way in every attempt.
     place = "xxhash64(_metadata.file_name) AS file, _metadata.row_index AS line"

@@ -5,7 +5,7 @@ words, so all occurrences of a phrase meet in one bucket, where a quicksort coun
 
 A suffix is routed by as few words as will do. A first pass lists the prefixes that would crowd a bucket, and a suffix
 that starts with one is routed by one word more. Such a prefix is then counted in parts, which are added up. Equal
-suffixes are merged before the shuffle. Hashes only choose the bucket: words travel and are compared as they are spelled.
+suffixes are merged before the shuffle. Hashes only choose the bucket: words travel and are compared as spelled.
 """
 
 from __future__ import annotations

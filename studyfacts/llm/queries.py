@@ -56,7 +56,8 @@ WITH texts AS (
 ), buckets AS (
     -- CRC-32, a bit at a time: each byte enters with the first of its eight steps.
     SELECT word, xor(4294967295, list_reduce(
-        [if(step % 8 = 0, ('0x' || substr(hex(word), step // 4 + 1, 2))::BIGINT, 0) FOR step IN range(8 * strlen(word))],
+        [if(step % 8 = 0, ('0x' || substr(hex(word), step // 4 + 1, 2))::BIGINT, 0)
+            FOR step IN range(8 * strlen(word))],
         lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295
     )) % 10000 AS bucket
     FROM (SELECT DISTINCT word FROM words)
@@ -110,7 +111,8 @@ WITH pieces AS (
     JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scores JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """

@@ -60,7 +60,7 @@ def by_hand(documents, longest, min_count, top):
 def documents(odd):
     rng = Random(4)
     hot = [f"of the {prose(rng, 2)}{rng.choice('.,;:!? ')} OF\tTHE {prose(rng, 1)}\x0bof the" for _ in range(600)]
-    strange = ["z\0 😀 ￿ é É a b", "la la la la la la", "￿ x. 😀 x"] * 6
+    strange = ["z\0 😀 \uffff é É a\u00a0b", "la la la la la la", "\uffff x. 😀 x"] * 6
     texts = [*(text for _, text in odd), *hot]
     return [(rng.choice(["en", "en", "fr", "", "und", None]), text) for text in texts] + [("xx", t) for t in strange]
 

@@ -27,7 +27,8 @@ def buckets_of(text, features):
 
 
 def by_hand(documents, target, features, percent, min_words):
-    source, wanted = (Counter(b for _, text in each for b in buckets_of(text, features)) for each in (documents, target))
+    source = Counter(bucket for _, text in documents for bucket in buckets_of(text, features))
+    wanted = Counter(bucket for _, text in target for bucket in buckets_of(text, features))
     sizes = source.total() + features.buckets, wanted.total() + features.buckets
     scored = []
     for doc_id, text in documents:
