@@ -73,7 +73,8 @@ def flatten_payload(df: DataFrame, fields: Iterable[Field], column: str = "paylo
     else:
         picked = computed_once(df, _document=parse_as(column, struct_type({field.path: "variant" for field in fields})))
         sources = [member("_document", field.path) for field in fields]
-    columns = (f"{variants.typed(each, _data_type(field.type))} AS {field.name}" for each, field in zip(sources, fields))
+    typed = (variants.typed(source, _data_type(field.type)) for source, field in zip(sources, fields))
+    columns = (f"{value} AS {field.name}" for value, field in zip(typed, fields))
     return picked.selectExpr(f"* EXCEPT ({column}, _document)", *columns)
 
 
@@ -120,10 +121,10 @@ def explode_paths(df: DataFrame, paths: Sequence[str], column: str = "payload")
     if not paths:
         raise ValueError("give at least one path")
     kept = [sql.identifier(name) for name in df.columns if name != column]
-    reached = (sql.struct(path=literal(path), _values=variants.values_at(column, path)) for path in dict.fromkeys(paths))
+    reached = {path: sql.struct(path=literal(path), _values=variants.values_at(column, path)) for path in paths}
     values = (
         parsed(df, column)
-        .selectExpr(*kept, sql.rows(reached))
+        .selectExpr(*kept, sql.rows(reached.values()))
         .selectExpr(*kept, "path", "posexplode(_values) AS (position, _value)")
     )
     return computed_once(values, json_type=variants.json_type("_value")).selectExpr(

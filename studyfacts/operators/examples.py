@@ -19,7 +19,8 @@ from studyfacts.spec import FactSpec
 def worked_answers(labels: DataFrame, spec: FactSpec = FACTS) -> DataFrame:
     """Each study's first label row in which every flag is readable, as the JSON text ``worked_answer``."""
     complete = first_labels(labels.where(sql.all_of(f"{flag} IS NOT NULL" for flag in spec.flags)))
-    return complete.selectExpr(KEY, f"to_json({sql.struct(*spec.names)}, map('ignoreNullFields', 'false')) worked_answer")
+    printed = f"to_json({sql.struct(*spec.names)}, map('ignoreNullFields', 'false'))"
+    return complete.selectExpr(KEY, f"{printed} AS worked_answer")
 
 
 def with_examples(criteria: DataFrame, k: int) -> DataFrame:

@@ -61,7 +61,9 @@ def json_structure(df: DataFrame, key: str = KEY, column: str = "payload") -> Da
         .agg(*exprs("count(*) AS occurrences", "count_if(is_first) AS documents", f"min({key}) AS example"))
     )
     return tallies.selectExpr(
-        "substr(entry, instr(entry, ' ') + 1) AS path", "substring_index(entry, ' ', 1) AS json_type", "* EXCEPT (entry)"
+        "substr(entry, instr(entry, ' ') + 1) AS path",
+        "substring_index(entry, ' ', 1) AS json_type",
+        "* EXCEPT (entry)",
     )
 
 

@@ -12,7 +12,7 @@ from studyfacts.operators import loads, matching
 from studyfacts.operators.rows import latest_per_key, rows_with_keys
 from studyfacts.operators.sections import ROUTING_FAULTS
 from studyfacts.plans import stages
-from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, RAW_TABLE, TRIALS_TABLE, views_of
+from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, TRIALS_TABLE, views_of
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 from studyfacts.session import chosen_model
@@ -87,7 +87,7 @@ class _MatchTracker:
 
     def __init__(self, store: Store, model: Model, bmi: float):
         self._store, self._model, self._bmi = store, model, bmi
-        self._raw, self._trials = store.keyed(RAW_TABLE), store.keyed(TRIALS_TABLE)
+        self._raw, self._trials = stages.raw_table(store), store.keyed(TRIALS_TABLE)
         self._criteria, self._facts = store.keyed(CRITERIA_TABLE), store.keyed(FACTS_TABLE)
         self._history = store.table("core.matches_at_" + f"{bmi:g}".replace(".", "_"))
 

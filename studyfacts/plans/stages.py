@@ -46,15 +46,15 @@ def raw_table(store: Store, initial: DataFrame | None = None) -> Table:
 
     It keeps each ``payload`` as it arrived, and beside it the same parsed, as the variant ``document``.
     """
-    table = store.keyed(RAW_TABLE)
+    table = store.keyed(RAW_TABLE, derive=with_document)
     if initial is not None and not table.exists():
-        table.replace(with_document(initial), audit=checks.require_unique_keys)
+        table.replace(initial, audit=checks.require_unique_keys)
     return table
 
 
 def merge_raw(rows: DataFrame, raw: Table, tag: str = "") -> tuple[int, int]:
-    """Parse one row per study and put it into the raw table. Returns how many were inserted and updated."""
-    return raw.upsert(with_document(rows), tag=tag, audit=checks.require_unique_keys)
+    """Put one row per study into the ``raw_table``. Returns how many were inserted and updated."""
+    return raw.upsert(rows, tag=tag, audit=checks.require_unique_keys)
 
 
 def facts_table(store: Store, logged_in: Views | None = None) -> Table:

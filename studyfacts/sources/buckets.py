@@ -55,7 +55,7 @@ class Bucketing(NamedTuple):
         buckets: Collection[int] | None,
         condition: str,
     ) -> DataFrame:
-        """The rows of the ``writes``, the newest last, in those partitions of the ``buckets`` that meet ``condition``."""
+        """Those partitions of the ``writes``, the newest last, and the ``buckets`` that meet ``condition``."""
         if not self.key:
             return spark.read.schema(columns).parquet(*(f"{path}/key_bucket=0/write_id={write}" for write in writes))
         rows = spark.table(self._declare(spark, path, columns, writes[-1])[1])

@@ -27,6 +27,8 @@ from studyfacts.sources.buckets import Bucketing
 Audit = Callable[[DataFrame], None]
 """Receives the rows as a write would leave them, and vetoes it by raising. For an upsert, just the touched buckets."""
 
+Derive = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
     """A table after the write ``version``. ``since`` has, for each bucket, the last write that rewrote it."""
@@ -46,6 +48,7 @@ class _Write(NamedTuple):
 class Table:
     """A folder of published writes. Without ``bucketing`` it has no key, and can only be replaced or appended to.
 
+    ``derive`` adds columns to new rows once they are in their buckets, so that those columns are never shuffled.
     Every write takes these options:
 
     tag      The write happens once. Repeating it, as a stream does after a restart, changes nothing.
@@ -54,8 +57,10 @@ class Table:
     audit    An ``Audit``, for checks that have to read the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucketing: Bucketing = Bucketing()):
-        self.spark, self.path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, bucketing: Bucketing = Bucketing(), derive: Derive | None = None
+    ):
+        self.spark, self.path, self._derive = spark, path, derive or (lambda rows: rows)
         self._unwritten = _Write(key=bucketing.key, since=[""] * bucketing.buckets)
 
     def exists(self) -> bool:
@@ -90,12 +95,13 @@ class Table:
     def replace(self, df: DataFrame, **options) -> DataFrame:
         """Make ``df`` the whole table, and return the table."""
         bucketing = self._last().bucketing
-        self._write(bucketing.arrange(df), range(bucketing.buckets), **options)
+        self._write(self._derive(bucketing.arrange(df)), range(bucketing.buckets), **options)
         return self.read()
 
     def append(self, df: DataFrame, **options) -> DataFrame:
         """Add ``df`` and return the table. No stored file is touched, and columns on one side only are null."""
-        self._write(self._last().bucketing.arrange(stack(self.read_or_empty(df).limit(0), df)), None, **options)
+        new = self._derive(self._last().bucketing.arrange(df))
+        self._write(stack(self.read_or_empty(like=new).limit(0), new), None, **options)
         return self.read()
 
     def upsert(self, df: DataFrame, instead_of: DataFrame | None = None, **options) -> tuple[int, int]:
@@ -111,7 +117,8 @@ class Table:
         stored = self._scan(last, touched) if last.version else df.limit(0)
         marks = last.bucketing.arrange(gone).distinct().selectExpr("*", "true AS _is_replaced").hint("merge")
         marked = stored.join(marks, gone.columns, "left").select(*stored.columns, "_is_replaced")
-        both, counts = observed(stack(marked, last.bucketing.arrange(df)), "count(_is_replaced) AS replaced")
+        new = self._derive(last.bucketing.arrange(df))
+        both, counts = observed(stack(marked, new), "count(_is_replaced) AS replaced")
         if not self._write(both.where("_is_replaced IS NULL").drop("_is_replaced"), touched, **options):
             return 0, 0
         return added - counts.get["replaced"], counts.get["replaced"]
@@ -184,7 +191,7 @@ class Store:
         """The table ``layer.table``. Its folders come into being with its first write."""
         return Table(self.spark, self.path(name))
 
-    def keyed(self, name: str, key: str = KEY) -> Table:
+    def keyed(self, name: str, key: str = KEY, derive: Derive | None = None) -> Table:
         """The same, bucketed by ``key``. All keyed tables of a store have equally many buckets, so they join in place.
 
         The number is fixed with the first: ``spark.studyfacts.buckets``, or else one for each core.
@@ -192,7 +199,7 @@ class Store:
         if not (fixed := folders.list_names(self.spark, f"{self.root}/_buckets")):
             fixed = [self.spark.conf.get("spark.studyfacts.buckets", str(self.spark.sparkContext.defaultParallelism))]
             folders.write_text(self.spark, f"{self.root}/_buckets/{int(fixed[0])}", "")
-        return Table(self.spark, self.path(name), Bucketing(key, int(fixed[0])))
+        return Table(self.spark, self.path(name), Bucketing(key, int(fixed[0])), derive)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"

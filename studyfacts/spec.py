@@ -36,7 +36,7 @@ class Headers:
 
 @dataclass(frozen=True)
 class Fact:
-    """One thing the model is asked: a yes/no flag, or else a number or one of some ``options``, which may be unstated."""
+    """One thing the model is asked: a yes/no flag, a number or one of some ``options``. The last two may be null."""
 
     name: str
     kind: Literal["number", "flag", "choice"]

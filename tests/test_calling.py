@@ -55,7 +55,7 @@ def test_studies_that_all_fail_by_their_own_fault_are_no_outage(threads):
 
 
 @pytest.mark.parametrize("threads", [1, 4])
-@pytest.mark.parametrize("size, sound_calls, error", [(500, 5, RuntimeError), (2, 0, RuntimeError), (6, 5, TimeoutError)])
+@pytest.mark.parametrize("size, sound_calls, error", [(500, 5, KeyError), (2, 0, KeyError), (6, 5, TimeoutError)])
 def test_an_outage_ends_the_calls_however_few_are_left(threads, size, sound_calls, error):
     calls = []
     with pytest.raises(OutageError):
@@ -102,4 +102,5 @@ def test_an_outage_publishes_nothing_of_its_round_and_the_next_run_goes_on(spark
     stored = stages.facts_table(Store(spark, store_dir)).read()
     assert tuples(stored.select("nct_id", "requires_diabetes")) == [(f"K{n}", False) for n in range(3)]
     Path(repaired).touch()
-    assert tuples(extraction.extract_facts(spark, data_dir, store_dir, model).select("requires_diabetes")) == [(False,)] * 6
+    facts = extraction.extract_facts(spark, data_dir, store_dir, model)
+    assert tuples(facts.select("requires_diabetes")) == [(False,)] * 6

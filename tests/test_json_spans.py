@@ -81,7 +81,8 @@ def test_an_element_over_several_lines_becomes_one_line_of_its_batch(spark, tmp_
 
 def test_strings_and_numbers_may_have_any_length(spark, tmp_path, store_dir):
     fields = {"title": "long", "criteria_text": "x" * 20_100_000, "enrollment": 10**1500}
-    data_dir = write_tables(tmp_path, studies_raw=[study("A", **fields)], batch_lines=file_lines([record("B", **fields)]))
+    lines = file_lines([record("B", **fields)])
+    data_dir = write_tables(tmp_path, studies_raw=[study("A", **fields)], batch_lines=lines)
     trials = criteria.build_trials(spark, data_dir).selectExpr("title", "enrollment", "length(criteria_text)")
     assert tuples(trials) == [("long", None, 20_100_000)]
     loaded = ingest.load_batches_upsert(spark, data_dir, store_dir).select("nct_id", "criteria_chars")

@@ -11,7 +11,7 @@ from tests.support import document, page, study, tuples, write_tables
 
 
 def test_landed_pages_read_back_unchanged(spark, tmp_path):
-    bodies = [None, "", "one\r\ntwo\n", "﻿ é😀", "{}"]
+    bodies = [None, "", "one\r\ntwo\n", "\ufeff é😀", "{}"]
     batches = ["", "_hidden", ".", "a b+c/ü%20:=*", "plain"]
     pages = [page(batch, number, []) | {"body": body} for batch, number, body in zip(batches, range(-1, 9), bodies)]
     pages += [pages[-1], page("plain", 12, []) | {"http_status": 503, "body": None}]
