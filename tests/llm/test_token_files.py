@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from studyfacts.llm import tokenizing
+from studyfacts.llm import token_files, tokenizing
 from studyfacts.llm.buffers import offsets_of
 from studyfacts.llm.huffman import Coded, HuffmanCode, limited_code_lengths
 from studyfacts.llm.token_files import read_token_files, write_token_files
@@ -95,3 +96,21 @@ def test_damage_is_noticed(spark, tokenizer, tmp_path):
         shard.write_bytes(damaged)
         with pytest.raises(Exception, match=f"DamagedShard: .*{complaint}"):
             read_token_files(spark, str(tmp_path / "tokens")).count()
+
+
+def test_a_writer_that_dies_and_is_retried_leaves_each_document_once(spark, tmp_path, tokenizer, monkeypatch):
+    write_shard, deaths = token_files._write_shard, str(tmp_path / "died")
+
+    def dying(*arguments):
+        trailer = write_shard(*arguments)
+        if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
+            os.mkdir(deaths)
+            os._exit(1)
+        return trailer
+
+    docs = spark.range(200).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    write_token_files(docs, str(tmp_path / "calm"), tokenizer, shard_tokens=3000)
+    monkeypatch.setattr(token_files, "_write_shard", dying)
+    write_token_files(docs, str(tmp_path / "retried"), tokenizer, shard_tokens=3000)
+    calm, retried = (tuples(read_token_files(spark, str(tmp_path / name))) for name in ("calm", "retried"))
+    assert os.path.exists(deaths) and retried == calm and len(calm) == 200

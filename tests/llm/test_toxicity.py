@@ -1,5 +1,8 @@
 """The toxicity classifier. Its "insults" are made-up words."""
 
+import math
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -48,6 +51,58 @@ def test_probabilities_by_hand(spark):
     assert found[:, 0] == pytest.approx(expected) and found[:, 1] == pytest.approx(expected)
 
 
+def pieces_of(text):
+    return [(at > 0, word[at : at + 4]) for word in text.split() for at in range(0, len(word), 4)]
+
+
+def class_counts(seen, is_marked_anyway=lambda key: False):
+    """From counts by class and expression: each expression's counts in the two models, and which are marked."""
+    sizes = [1 + sum(count for (label, _), count in seen.items() if label == wanted) for wanted in (False, True)]
+    counts, marked = {}, set()
+    for _, key in seen:
+        own = [seen[False, key], seen[True, key]]
+        scaled = [count * (sum(sizes) / size) for count, size in zip(own, sizes)]
+        g = sum(2 * count * math.log(high / sum(own)) for count, high in zip(own, scaled) if count)
+        if is_marked_anyway(key) or (scaled[1] >= 6 * scaled[0] and g >= 15):
+            marked.add(key)
+        counts[key] = [math.floor(high + 0.5) for high in scaled] if key in marked else [sum(own)] * 2
+    return counts, marked
+
+
+def plain_likelihoods(examples, text):
+    triples = set()
+    for example, label in examples:
+        padded = [None, None, *pieces_of(example)]
+        triples |= {(label, *triple) for triple in zip(padded, padded[1:], padded[2:])}
+    seen_pairs = Counter((label, (previous, piece)) for label, _, previous, piece in triples)
+    seen_pieces = Counter((label, piece) for label, (_, piece) in seen_pairs)
+    pieces, marked = class_counts(seen_pieces)
+    pairs, _ = class_counts(seen_pairs, lambda pair: pair[1] in marked)
+
+    def interpolated(counts, piece, model, lower):
+        own = {key: both[model] for key, both in counts.items() if both[model]}
+        return (max(own.get(piece, 0) - 0.75, 0) + 0.75 * len(own) * lower) / sum(own.values()) if own else lower
+
+    def probability(previous, piece, model):
+        shared = (seen_pieces[False, piece] + seen_pieces[True, piece] + 1) / (seen_pieces.total() + len(pieces) + 1)
+        following = {after: both for (before, after), both in pairs.items() if before == previous}
+        lender = model if any(ordinary for ordinary, _ in following.values()) else 1
+        return interpolated(following, piece, lender, interpolated(pieces, piece, model, shared))
+
+    steps = list(pairwise([None, *pieces_of(text)]))
+    return [sum(math.log(probability(*step, model)) for step in steps) / len(steps) for model in (0, 1)]
+
+
+def test_likelihoods_agree_with_plain_counting_where_the_classes_differ(spark):
+    rng = Random(7)
+    examples = [(prose(rng, 60), False) if n % 4 else (rude(rng, 60), True) for n in range(160)]
+    texts = [prose(rng, 30), rude(rng, 40), "zworpiest grubble unheard words", examples[0][0]]
+    tables = fit_tables(from_values(spark, examples, "text string, is_toxic boolean"))
+    _, *found = Likelihoods(tables).per_piece(pa.array(texts))
+    expected = np.array([plain_likelihoods(examples, text) for text in texts])
+    assert np.transpose(found) == pytest.approx(expected) and expected[1, 1] - expected[1, 0] > 0.05
+
+
 def test_both_models_are_distributions_that_differ_only_in_insults(model):
     likelihoods = Likelihoods(model.tables.value)
     everything = np.append(model.tables.value["pieces"][0], 12345)
