@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
 that the stage before it kept. The four filters return the rows that stay, unchanged and with all their columns.
-A null text is empty, rows with a null or repeated id are judged by their own text, and no rows give no rows.
+A null text is empty, rows with a null or repeated id are judged by their own text, and no rows give no rows. A very
+long text is judged whole by every filter, and packed as several sequences.
 """
 
 from __future__ import annotations
