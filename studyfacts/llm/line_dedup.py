@@ -42,7 +42,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, c
     """
     occurrences = staged(_occurrences(docs, min_chars))
     frequent = checkpoint(frequent_candidates(occurrences, "high", counters)).selectExpr("high", "true AS is_frequent")
-    salt = f"if(is_frequent, pmod(xxhash64(doc_id), {8 * shuffle_partitions(docs)}), NULL) AS salt"
+    salt = f"if(is_frequent, pmod(xxhash64(doc_id), {shuffle_partitions(docs)}), NULL) AS salt"
     salted = occurrences.join(F.broadcast(frequent), "high", "left").selectExpr(*occurrences.columns, salt)
 
     is_lost = f"holder > 1 AND holders >= {min_documents:d}"

@@ -43,7 +43,7 @@ def lined(odd):
 
     def line():
         chosen = FOOTER if rng.random() < 1 / 3 else rng.choice(pool)
-        return rng.choice(["", " ", "\t\x0b", " "]) + rng.choice([chosen, chosen.upper()]) + rng.choice(["", "\r"])
+        return rng.choice(["", " ", "\t\x0b", "\u00a0"]) + rng.choice([chosen, chosen.upper()]) + rng.choice(["", "\r"])
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 12))) for _ in range(200)]
     very_long = "\n".join(line() if number % 500 < 3 else f"line number {number} of many" for number in range(20_000))
@@ -91,7 +91,7 @@ def test_a_line_in_every_document_is_spread_over_the_ranges_without_python(spark
     assert tuples(kept.where("n_dropped = 0").select("doc_id")) == [(19_999,)]
     first, second = passes
     assert max(size for _, size in tuples(first.groupBy(*sql.exprs("spark_partition_id()")).count())) < 15_000
-    assert second.where("holders > 1").count() <= 3 * 64
+    assert second.where("holders > 1").count() <= 3 * 8
     assert not re.search("Python|InArrow|InPandas", plan_text(first) + plan_text(kept))
 
 
