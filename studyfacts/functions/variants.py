@@ -24,20 +24,34 @@ def elements(variant: str) -> str:
     return f"try_cast({variant} AS array<variant>)"
 
 
+def _is_object(variant: str) -> str:
+    return f"try_cast({variant} AS struct<_: variant>) IS NOT NULL"
+
+
+def _type_name(variant: str) -> str:
+    """Spark's name for the type, without the inside of a list or an object, whose depth could overflow its stack."""
+    return f"""CASE WHEN {_is_object(variant)} THEN 'OBJECT' WHEN {elements(variant)} IS NOT NULL THEN 'ARRAY'
+        ELSE schema_of_variant({variant}) END"""
+
+
+def _json_type(type_name: str) -> str:
+    names = "'OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null'"
+    return f"coalesce(map({names})[{type_name}], 'number')"
+
+
 def json_type(variant: str) -> str:
     """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``."""
-    names = "'OBJE', 'object', 'ARRA', 'array', 'STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null'"
-    return f"coalesce(map({names})[left(schema_of_variant({variant}), 4)], 'number')"
+    return _json_type(_type_name(variant))
 
 
 def non_empty_string(variant: str) -> str:
     """The text of a JSON string that isn't empty; null for every other value."""
-    return f"if(schema_of_variant({variant}) = 'STRING', nullif(try_cast({variant} AS string), ''), NULL)"
+    return f"if({_type_name(variant)} = 'STRING', nullif(try_cast({variant} AS string), ''), NULL)"
 
 
 def integer(variant: str) -> str:
     """The value of a JSON integer; null for every other value, such as ``"7"`` or ``7.5``."""
-    return f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
+    return f"if({_type_name(variant)} = 'BIGINT', try_cast({variant} AS bigint), NULL)"
 
 
 def below(variant: str, names: Sequence[str]) -> str:
@@ -73,7 +87,7 @@ def all_paths(variant: str) -> str:
     """
     opened = struct("node.path", "node.value", named=members("node.value"), listed=elements("node.value"))
     kind = f"""CASE WHEN node.named IS NOT NULL THEN 'object' WHEN node.listed IS NOT NULL THEN 'array'
-        ELSE {json_type("node.value")} END"""
+        ELSE {_json_type("schema_of_variant(node.value)")} END"""
     named = struct(path="concat(node.path, '.', entry.key)", value="entry.value")
     listed = struct(path="concat(node.path, '[]')", value="element")
     inside = (
@@ -107,7 +121,7 @@ def typed(variant: str, wanted: T.DataType) -> str:
     if isinstance(wanted, T.StructType):
         parts = {identifier(part.name): typed(f"named[{literal(part.name)}]", part.dataType) for part in wanted}
         return f"transform(array({members(variant)}), named -> if(named IS NULL, NULL, {struct(**parts)}))[0]"
-    value = f"if(left(schema_of_variant({variant}), 5) IN ('ARRAY', 'OBJEC'), NULL, try_cast({variant} AS string))"
+    value = f"if({_is_object(variant)} OR {elements(variant)} IS NOT NULL, NULL, try_cast({variant} AS string))"
     if isinstance(wanted, T.IntegralType):
         value = f"get(filter(array(try_cast({value} AS decimal(38, 19))), number -> number % 1 = 0), 0)"
     if isinstance(wanted, T.BooleanType):

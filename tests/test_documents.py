@@ -3,11 +3,14 @@
 import json
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
 from studyfacts.functions import variants
+from studyfacts.operators.documents import explode_paths
 from studyfacts.plans import criteria, profile
+from studyfacts.plans.views import Views
 from studyfacts.sources.store import Store
 from tests.support import assert_same_rows, connect, plan_text, rows, study, tuples, write_tables
 
@@ -134,3 +137,35 @@ def test_the_structure_goes_to_any_depth_and_shuffles_only_tallies(spark, tmp_pa
     assert plan_text(structure).count("Exchange") == 1
     found = tuples(structure)
     assert len(found) == 301 and ("$" + "[].a" * 150, "number", 1, 1, "A") in found
+
+
+def test_documents_come_out_of_the_store_as_they_went_in(spark, tmp_path, store_dir):
+    """Parquet keeps the common paths of a variant as typed columns, which must not blur names or types."""
+    rng = Random(0)
+    names = ["a", "A", "", "a.b", "a b", "é", "value", "typed_value", "metadata", "0"]
+    scalars = [None, True, "", "7", 7, 120, -0.5, 1.25, 10**17, 10**30, 10**45, 1e-30, 1.5e300]
+
+    def value(depth):
+        if not depth or rng.random() < 0.3:
+            return rng.choice(scalars[: rng.choice([8, len(scalars)])])
+        inside = {name: value(depth - 1) for name in rng.sample(names, rng.randrange(4))}
+        return inside if rng.random() < 0.7 else list(inside.values())
+
+    def regular():
+        numbers = {"a": rng.choice([120, 1.25]), "A": rng.choice([7, 10**17]), "0": rng.choice([10**30, 1e-5])}
+        return {"a": numbers, "A": {"a": "upper", "": [numbers, numbers]}, "a b": value(2), "value": [value(1)]}
+
+    paths = ["$.a.a", "$.a.A", "$.A.a", "$.A.A", "$.a.0", "$.A.[].a", "$.a b", "$.value[]", "$.a b.é", "$.a b[]"]
+    for number, make in enumerate([regular, lambda: value(4)]):
+        data_dir = with_payloads(tmp_path, **{f"K{key}": json.dumps(make()) for key in range(200)})
+        found = profile.query_stored_documents(spark, data_dir, f"{store_dir}/{number}", paths)
+        assert tuples(found) == tuples(explode_paths(Views(spark, data_dir).documents(), paths)) != []
+        stored, plain = (profile.payload_structure(spark, each) for each in (f"{store_dir}/{number}", data_dir))
+        assert tuples(stored) == tuples(plain)
+
+
+def test_the_deepest_documents_can_be_stored(spark, tmp_path, store_dir):
+    nested = {levels: '{"a":' * (levels - 1) + '{"b":1,"b":2}' + "}" * (levels - 1) for levels in (1000, 1001)}
+    data_dir = with_payloads(tmp_path, A=nested[1000], B=nested[1001])
+    assert tuples(profile.query_stored_documents(spark, data_dir, store_dir, ["$.a.a"]).select("nct_id")) == [("A",)]
+    assert profile.payload_structure(spark, store_dir).count() == 1002
