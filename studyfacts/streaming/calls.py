@@ -43,6 +43,10 @@ def _add_to(totals: Table, counts: DataFrame, keys: Sequence[str], tag: str) ->
     totals.replace(both.groupBy(*keys).agg(*exprs(*sums)), tag=tag)
 
 
+def _hour_of(moment: str) -> str:
+    return f"({moment} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 HOUR"
+
+
 def stream_call_health(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, replay: bool = True
 ) -> DataFrame:
@@ -74,17 +78,23 @@ def stream_repeat_call_bursts(
     """Find bursts of calls for one study at most ``gap_minutes`` apart, the sign of a retry loop.
 
     Lone calls are stored too, since a late row may turn one into a burst or join two bursts. They are keyed by the
-    hour in which they end, so an increment rewrites only the buckets of the hours that it touches.
+    hour in which they end, so an increment reads only the buckets of the hours from its own on, and rewrites only
+    those that change.
     """
     store = Store(spark, store_dir)
-    bursts, hour = store.keyed("monitor.call_bursts", "hour"), "left(string(last_call), 13) AS hour"
+    bursts, hours = store.keyed("monitor.call_bursts", "hour"), store.table("monitor.call_hours")
+    hour = f"{_hour_of('last_call')} AS hour"
+    first_hour = _hour_of(f"min(first_call) - INTERVAL {gap_minutes:d} MINUTES")
 
     def moments(log: DataFrame) -> DataFrame:
         return log.selectExpr("call_id", "called_at", *SERIES, "bigint(reply IS NULL) AS failed")
 
     def extend(calls: DataFrame, tag: str) -> None:
         spans = calls.selectExpr(*SERIES, "called_at AS first_call", "called_at AS last_call", "1L AS calls", "failed")
-        earlier = checkpoint(replies.bursts_within_reach(bursts.read_or_empty(like=spans), spans, gap_minutes))
+        known = hours.replace(spans.selectExpr(hour).union(hours.read_or_empty(like=spans.selectExpr(hour))).distinct())
+        recent = known.where(known.hour >= spans.selectExpr(first_hour).scalar())
+        stored = bursts.lookup(recent) if bursts.exists() else spans.limit(0)
+        earlier = checkpoint(replies.bursts_within_reach(stored, spans, gap_minutes))
         merged = replies.merge_bursts(spans.unionByName(earlier.drop("hour")), gap_minutes)
         bursts.upsert(merged.selectExpr("*", hour), instead_of=earlier.selectExpr(hour, *SERIES, "first_call"), tag=tag)
 
