@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from studyfacts.functions.sql import exprs
 from studyfacts.llm.frames import staged
 from studyfacts.llm.phrase_counts import Routing, frequent_phrases
-from studyfacts.operators.rows import join_salted, shuffle_partitions, top_per_key
+from studyfacts.operators.chunks import with_total_before
+from studyfacts.operators.rows import join_salted, sized_for_join
 
 # A score is the Dice coefficient in millionths: this much for a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
 
 _PHRASE = ["lang", "phrase"]
-_BEST_FIRST = ["score DESC", "a DESC", "phrase"]
 
 
 def mine_collocations(
@@ -43,11 +43,11 @@ def mine_collocations(
         raise ValueError("phrases need a longest length of 2 to 255 words, and a least count of 1 or more")
     counts, totals = frequent_phrases(docs, longest, min_count, routing)
     scored = _at_weakest_cut(staged(_unabsorbed(counts, absorbed_percent)), counts)
-    # One language may hold nearly all phrases, so its best are first picked in many shares.
-    shares = scored.selectExpr("*", f"pmod(xxhash64(phrase), {shuffle_partitions(docs)}) AS share")
-    finalists = top_per_key(shares, ["lang", "share"], _BEST_FIRST, top).drop("place")
-    ranked = top_per_key(finalists, ["lang"], _BEST_FIRST, top).join(totals, "lang")
-    return ranked.selectExpr("lang", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")
+    # One language may hold nearly all phrases, so they are ranked in chunks.
+    reversed_order = scored.selectExpr("*", "-score AS looseness", "-a AS rarity")
+    ranked = with_total_before(reversed_order, "ahead", "1L", ["looseness", "rarity", "phrase"], ["lang"])
+    best = ranked.where(f"ahead < {top:d}").join(sized_for_join(totals), "lang")
+    return best.selectExpr("lang", "ahead + 1 AS rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _words_from(first: str, length: str) -> str:
