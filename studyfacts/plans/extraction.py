@@ -272,5 +272,5 @@ def resume_extraction(
         extract_in_rounds(texts, stages.facts_table(store), model, rounds, stop_once)
     table = stages.facts_table(store)
     extract_in_rounds(texts, table, model, rounds)
-    facts = table.read_or_empty(like=stages.fact_rows(sections.split_strict(texts), model, run_no=1))
+    facts = table.read() if table.exists() else stages.fact_rows(sections.split_strict(texts.limit(0)), model, run_no=1)
     return facts.selectExpr(KEY, "run_no AS round_no", *FACTS.names, "extraction_path")
