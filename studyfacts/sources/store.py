@@ -31,14 +31,13 @@ Derive = Callable[[DataFrame], DataFrame]
 
 
 class _Write(NamedTuple):
-    """A table after the write ``version``. ``since`` has, for each bucket, the last write that rewrote it."""
+    """A table after the write ``version``. ``since`` has, for each bucket, the number of the last to rewrite it."""
 
     version: str = ""
     columns: str = ""
     key: str = ""
-    since: Sequence[str] = ("",)
+    since: Sequence[int] = (0,)
     basis: str = ""
-    tag: str = ""
 
     @property
     def bucketing(self) -> Bucketing:
@@ -61,7 +60,7 @@ class Table:
         self, spark: SparkSession, path: str, bucketing: Bucketing = Bucketing(), derive: Derive | None = None
     ):
         self.spark, self.path, self._derive = spark, path, derive or (lambda rows: rows)
-        self._unwritten = _Write(key=bucketing.key, since=[""] * bucketing.buckets)
+        self._unwritten = _Write(key=bucketing.key, since=[0] * bucketing.buckets)
 
     def exists(self) -> bool:
         return bool(self._published())
@@ -130,7 +129,7 @@ class Table:
             folder
             for bucket, since in enumerate(last.since)
             for write, folder in last.bucketing.folders(self.spark, self.path, bucket).items()
-            if write < since or (write < last.version and write not in published)
+            if int(write[:10]) < since or (write < last.version and write not in published)
         ]
 
     def _write(
@@ -148,8 +147,8 @@ class Table:
         if tag and tag in tags:
             return False
         version = f"{len(tags):010d}-{uuid.uuid4().hex}"
-        since = [version if bucket in (rewritten or ()) else write for bucket, write in enumerate(last.since)]
-        new = _Write(version, rows.schema.toNullable().toDDL(), last.key, since, basis, tag)
+        since = [len(tags) if bucket in (rewritten or ()) else number for bucket, number in enumerate(last.since)]
+        new = _Write(version, rows.schema.toNullable().toDDL(), last.key, since, basis)
 
         rows, found = observed(rows, *faults) if faults else (rows, None)
         new.bucketing.write(rows, self.path, new.columns, version, after=last.version)
@@ -172,8 +171,9 @@ class Table:
     def _scan(self, state: _Write, buckets: Collection[int] | None = None) -> DataFrame:
         if not state.version:
             raise FileNotFoundError(f"no table at {self.path}")
-        writes = [write for write in self._published() if min(state.since) <= write < state.version]
-        is_current = f"write_id >= {literal(state.since)}[key_bucket]"
+        oldest = f"{min(state.since):010d}"
+        writes = [write for write in self._published() if oldest <= write < state.version]
+        is_current = f"int(left(write_id, 10)) >= {literal(state.since)}[key_bucket]"
         return state.bucketing.read(self.spark, self.path, state.columns, [*writes, state.version], buckets, is_current)
 
 
@@ -194,10 +194,12 @@ class Store:
     def keyed(self, name: str, key: str = KEY, derive: Derive | None = None) -> Table:
         """The same, bucketed by ``key``. All keyed tables of a store have equally many buckets, so they join in place.
 
-        The number is fixed with the first: ``spark.studyfacts.buckets``, or else one for each core.
+        The number is fixed with the first: ``spark.studyfacts.buckets`` if that is set, else the shuffle partitions
+        if those are, else the cores.
         """
         if not (fixed := folders.list_names(self.spark, f"{self.root}/_buckets")):
-            fixed = [self.spark.conf.get("spark.studyfacts.buckets", str(self.spark.sparkContext.defaultParallelism))]
+            usual = self.spark.conf.get("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+            fixed = [self.spark.conf.get("spark.studyfacts.buckets", usual)]
             folders.write_text(self.spark, f"{self.root}/_buckets/{int(fixed[0])}", "")
         return Table(self.spark, self.path(name), Bucketing(key, int(fixed[0])), derive)
 

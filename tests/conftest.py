@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.studyfacts.buckets": "3",
             "spark.driver.memory": "4g",
             # The tests run many short queries, on which the optimising compiler is wasted.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
