@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.clients import WORDING_RULES, Model
 from studyfacts.functions.sql import any_of
-from studyfacts.operators import extraction, labels, sampling, scoring, sections
+from studyfacts.operators import examples, extraction, labels, sampling, scoring, sections
 from studyfacts.operators.corpus import IMPLAUSIBLE
 from studyfacts.operators.rows import pending_rows, rows_with_keys
 from studyfacts.plans import stages
 from studyfacts.plans.views import LABELS_TABLE, PREDICTIONS_TABLE, views_of
 from studyfacts.preset import FACTS, KEY
+from studyfacts.scratch import checkpoint
 from studyfacts.session import chosen_model
 from studyfacts.sources import sheets
 from studyfacts.sources.store import Store
@@ -144,6 +145,27 @@ def compare_candidate_model(
     )
 
 
+def compare_example_prompts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None, size: int = 3
+) -> DataFrame:
+    """Ask about every labelled study with and without worked examples, and count what the examples repair and break.
+
+    That tells whether the longer prompts of ``extract_with_examples`` are worth their price. A study's examples are
+    other labelled studies, so its own labels are never shown.
+    """
+    views, store, model = views_of(spark, data_dir), Store(spark, store_dir), chosen_model(spark, model)
+    truth = checkpoint(views.labels())
+    labelled = checkpoint(stages.criteria_of(rows_with_keys(views.documents(), truth.select(KEY).distinct())))
+    plain = store.table("eval.plain_facts").replace(extraction.extract(labelled, model))
+
+    worked = labelled.join(examples.worked_answers(truth), KEY, "left").selectExpr("*", "true AS needs_examples")
+    answers = extraction.try_extract(examples.with_examples(worked, size), model)
+    shown = store.table("eval.facts_with_examples").replace(extraction.flatten_facts(answers))
+    return scoring.compare_runs(truth, plain, shown).withColumnsRenamed(
+        {"first_correct": "plain_correct", "refined_correct": "examples_correct"}
+    )
+
+
 def curated_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the production facts as corrected by unanimous hand labels. Implausible label rows are ignored."""
     views = views_of(spark, data_dir)
