@@ -22,10 +22,17 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from studyfacts.functions import sql
-from studyfacts.functions.sql import exprs
+from studyfacts.functions.sql import exprs, join_strategy
 from studyfacts.llm.components import connected_components
 from studyfacts.llm.frames import ROW_KEY, TEXT_BYTES, WHOLE_ROW, map_texts
-from studyfacts.operators.rows import first_per_key, join_evenly, shuffle_partitions, sized_for_join, top_per_key
+from studyfacts.operators.rows import (
+    first_per_key,
+    join_evenly,
+    rows_with_keys,
+    shuffle_partitions,
+    sized_for_join,
+    top_per_key,
+)
 from studyfacts.scratch import checkpoint
 
 SHINGLE_WORDS = 3
@@ -77,8 +84,9 @@ def mark_near_copies(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links reach.
 
-    Texts without words link like any other. A row without an id takes part, but names no group unless all of
-    it is nameless. Repeated rows each get their row. Other columns are ignored, and no rows give no rows.
+    Texts without words link like any other, and a very long text is hashed whole, a bounded number of shingles at
+    a time. A row without an id takes part, but names no group unless all of it is nameless. Repeated rows each get
+    their row. Other columns are ignored, and no rows give no rows.
     """
     grouped = _with_leader(docs, shingle_words, max_distance)
     return grouped.selectExpr("row_key.doc_id AS doc_id", "fingerprint", "leader.doc_id AS component_id")
@@ -87,11 +95,17 @@ def mark_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group, that with the smallest id, with all its columns. Repeated rows leave one."""
-    followers = _with_leader(docs, shingle_words, max_distance).where("row_key != leader")
-    rows = first_per_key(docs.selectExpr(WHOLE_ROW, ROW_KEY), ["row_key"], ["whole_row.text IS NULL"])
-    rejected = sized_for_join(followers.select("row_key").distinct())
-    return rows.join(rejected, "row_key", "left_anti").select("whole_row.*")
+    """One row of each group, that with the smallest id, with all its columns. Repeated rows leave one.
+
+    The fingerprints tell which rows are repeated, and only the texts of those are shuffled to pick one.
+    """
+    fates = _with_leader(docs, shingle_words, max_distance).selectExpr("row_key", "row_key = leader AS leads")
+    notable = checkpoint(fates.groupBy(*fates.columns).count().where("count > 1 OR NOT leads"))
+    rows, repeated = docs.selectExpr(WHOLE_ROW, ROW_KEY), notable.where("leads").select("row_key")
+    kept = rows.join(notable.hint(join_strategy(notable.count())), "row_key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(first_per_key(rows_with_keys(rows, repeated), ["row_key"], ["whole_row.text IS NULL"]))
+    return kept.select("whole_row.*")
 
 
 def _with_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
