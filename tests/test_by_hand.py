@@ -8,7 +8,6 @@ import pytest
 
 from studyfacts.plans import calls, criteria, evaluation, ingest, insights, matching, profile, reports
 from studyfacts.plans.stages import raw_table
-from studyfacts.preset import FACTS
 from studyfacts.sources.store import Store
 from tests.support import (
     answer,

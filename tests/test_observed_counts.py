@@ -5,13 +5,13 @@ import uuid
 
 import pytest
 
-from studyfacts.operators import loads
+from studyfacts.operators import loads, sections
 from studyfacts.operators.checks import IntegrityError
 from studyfacts.plans import stages
 from studyfacts.plans.views import Views
 from studyfacts.scratch import checkpoint
 from studyfacts.sources.store import Store
-from tests.support import file_lines, record, study, write_tables
+from tests.support import file_lines, record, study, tuples, write_tables
 
 
 def jobs_of(spark, action) -> int:
@@ -31,6 +31,7 @@ def test_the_split_is_verified_by_the_job_that_writes_it(spark, awkward_dir, mon
     assert jobs_of(spark, lambda: stages.store_criteria(texts, store, "")) == unverified > 0
 
     sound, split = store.table("core.trial_criteria").version(), stages.criteria_of(texts)
+    assert tuples(sections.split_invariant(split)) == [(0, 0)]
     monkeypatch.setattr(stages, "criteria_of", lambda _: split.withColumn("needs_llm_split", ~split.needs_llm_split))
     with pytest.raises(IntegrityError, match="split_but_flagged.*unsplit_but_unflagged"):
         stages.store_criteria(texts, store, "")
