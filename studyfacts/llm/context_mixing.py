@@ -14,7 +14,7 @@ Log odds are whole ``_STEPS_PER_NAT``, and are taken in favour of the bit that i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,12 +69,15 @@ def spell(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return integers_at(data, "<u8"), offsets[:-1], np.diff(offsets) - _HISTORY
 
 
-def distinct_histories(tokens: pa.ListArray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each different byte with the ``order`` bytes before it, as ``spell`` gives them, and how often it occurs."""
+def distinct_histories(tokens: pa.ListArray, order: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For ``at_once`` bytes at a time: each different one with the ``order`` before it, and how often it occurs."""
     histories, starts, _ = spell(tokens)
-    between_texts = starts[1:, None] - np.arange(1, _HISTORY + 1)
-    distinct, uses = np.unique(np.delete(shortened(histories, order), between_texts.ravel()), return_counts=True)
-    return distinct, uses.astype(np.uint32)
+    is_text = np.ones(len(histories), bool)
+    is_text[starts[1:, None] - np.arange(1, _HISTORY + 1)] = False
+    for first in range(0, len(histories), at_once):
+        part = slice(first, first + at_once)
+        distinct, uses = np.unique(shortened(histories[part], order)[is_text[part]], return_counts=True)
+        yield distinct, uses.astype(np.uint32)
 
 
 def shortened(histories: np.ndarray, order: int) -> np.ndarray:
@@ -170,12 +173,28 @@ class Mixer:
         order, bits = np.argsort(-lengths), np.empty(len(lengths))
         for first in range(0, len(order), _TEXTS_AT_ONCE):
             chosen = order[first : first + _TEXTS_AT_ONCE]
-            bits[chosen] = self._run(predictions, starts[chosen], lengths[chosen])
+            bits[chosen] = self._run(predictions, starts[chosen], lengths[chosen], *self._unlearnt(len(chosen)))
         return bits
 
-    def _run(self, predictions: Predictions, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        weights = np.tile(self._first_weights[:, None, :, None], (1, len(starts), 1, 8))
-        outcomes = np.tile(_REFINER_INERTIA * _SQUASHED.astype(np.float64), (len(starts), 1))
+    def bits_in_pieces(self, pieces: Iterable[tuple[np.ndarray, Sequence[Predictors]]]) -> float:
+        """The code length of one text, from pieces of whole strides that each bring the predictors they need."""
+        learnt, bits = self._unlearnt(1), 0.0
+        for histories, more in pieces:
+            bits += self._run(self.predict(histories, *more), np.array([0]), np.array([len(histories)]), *learnt)[0]
+        return bits
+
+    def _unlearnt(self, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        weights = np.tile(self._first_weights[:, None, :, None], (1, texts, 1, 8))
+        return weights, np.tile(_REFINER_INERTIA * _SQUASHED.astype(np.float64), (texts, 1))
+
+    def _run(
+        self,
+        predictions: Predictions,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        weights: np.ndarray,
+        outcomes: np.ndarray,
+    ) -> np.ndarray:
         bits = np.zeros(len(starts))
         for done in range(0, lengths[0], self._mixing.stride):
             live = np.count_nonzero(lengths > done)

@@ -7,10 +7,12 @@ the texts that need a context beyond the broadcast are shuffled.
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -29,11 +31,13 @@ from studyfacts.llm.context_mixing import (
 )
 from studyfacts.llm.frames import DOC_ID, TEXT, TextFunction, map_texts, staged
 from studyfacts.llm.word_counts import COMMON_COLUMNS, count_words, score_common, tokens_of
-from studyfacts.operators.rows import shuffle_partitions
 
-_LEAST_SHARDS = 64
+_TOKENS_PER_SHARD = 2**20
 _ADDED_AT_ONCE = 2**20
 _SLICE_BYTES = 2**22
+# A text longer than this is predicted, and has its rare contexts fetched, in pieces of so many strides.
+_LONG_BYTES = 2**18
+_PIECE_STRIDES = 128
 _ENTRY = np.dtype([("history", np.uint64), ("uses", np.uint32)])
 
 
@@ -47,13 +51,15 @@ def score_texts(docs: DataFrame, training: DataFrame, mixing: Mixing = Mixing())
     ``base_score``      log10 of its probability under word counts with 0.1 added to each
     ``n_tokens``, ``n_known``, ``train_tokens``   its tokens, those seen in training, and all training tokens
 
-    A null or blank text is just the end token. Rows with a null or repeated id are each scored, and each count
+    A null or blank text is just the end token. A very long text is read in pieces, with the mixer learning on from
+    one to the next, so it scores as it would whole. Rows with a null or repeated id are each scored, and each count
     in training. Without training rows every byte costs 8 bits and ``base_score`` is 0. Other columns are
     ignored, and no rows give no rows.
     """
     training = training.selectExpr(TEXT)
     words = count_words(training)
-    contexts = count_contexts(training, mixing)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    contexts = count_contexts(training, mixing, shards=max(cores, words.tokens // _TOKENS_PER_SHARD))
     most_used, rare = _split_by_uses(contexts, mixing)
     common, predictors = words.common, docs.sparkSession.sparkContext.broadcast(_collected(most_used))
     has_rare = rare is not None
@@ -62,26 +68,31 @@ def score_texts(docs: DataFrame, training: DataFrame, mixing: Mixing = Mixing())
         mixer = Mixer(predictors.value, mixing)
 
         def score(texts: pa.Array) -> list:
-            tokens = tokens_of(texts)
-            histories, starts, lengths = spell(tokens)
+            tokens, is_long = tokens_of(texts), pc.binary_length(texts).to_numpy() > _LONG_BYTES
+            histories, starts, lengths = spell(tokens_of(pc.if_else(is_long, "", texts)) if is_long.any() else tokens)
             predictions = mixer.predict(histories)
             wanted = pa.array([[]] * len(texts), pa.list_(pa.int64()))
             if has_rare:
                 wanted = predictions.missing_contexts(starts, lengths)
             is_ready, bits = wanted.value_lengths().to_numpy() == 0, np.zeros(len(texts))
             bits[is_ready] = mixer.mix(predictions, starts[is_ready], lengths[is_ready])
+            for row in np.flatnonzero(is_long):
+                whole, _, (lengths[row],) = spell(tokens[row : row + 1])
+                is_ready[row] = not has_rare
+                if not has_rare:
+                    bits[row] = mixer.bits_in_pieces((piece, ()) for piece in _pieces(whole, mixing))
             waiting = texts.take(pa.array(np.arange(len(texts)), mask=is_ready))
-            return [bits, lengths, wanted, waiting, *score_common(tokens, *common.value)]
+            return [bits, lengths, is_long, wanted, waiting, *score_common(tokens, *common.value)]
 
         return score
 
-    columns = f"bits double, n_bytes bigint, wanted array<bigint>, waiting_text string, {COMMON_COLUMNS}"
-    scored = map_texts(docs.selectExpr(DOC_ID, TEXT), prepare, columns, _SLICE_BYTES)
+    columns = "bits double, n_bytes bigint, is_long boolean, wanted array<bigint>, waiting_text string"
+    scored = map_texts(docs.selectExpr(DOC_ID, TEXT), prepare, f"{columns}, {COMMON_COLUMNS}", _SLICE_BYTES)
     if has_rare:
         scored = _score_waiting(scored, rare, predictors, mixing)
     others = "* EXCEPT (doc_id, bits, n_bytes)"
     figures = "doc_id", "-log10(2) * bits AS score", "bits / n_bytes AS bits_per_byte", others
-    return words.finish_scores(scored.drop("wanted", "waiting_text").selectExpr(*figures))
+    return words.finish_scores(scored.drop("is_long", "wanted", "waiting_text").selectExpr(*figures))
 
 
 def train_predictors(texts: DataFrame, mixing: Mixing) -> Predictors:
@@ -89,13 +100,16 @@ def train_predictors(texts: DataFrame, mixing: Mixing) -> Predictors:
     return _collected(count_contexts(texts, mixing))
 
 
-def count_contexts(texts: DataFrame, mixing: Mixing) -> DataFrame:
-    """Count every byte of ``text``. A row for each distinct ``context``, with its ``uses`` and its log ``odds``."""
-    shards = max(_LEAST_SHARDS, shuffle_partitions(texts))
+def count_contexts(texts: DataFrame, mixing: Mixing, shards: int = 64) -> DataFrame:
+    """Count every byte of ``text``. A row for each distinct ``context``, with its ``uses`` and its log ``odds``.
+
+    The contexts of each order are added up in so many ``shards``.
+    """
 
     def count(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", _SLICE_BYTES):
-            histories, uses = distinct_histories(tokens_of(batch["text"]), max(mixing.orders))
+        slices = (tokens_of(batch["text"]) for batch in sliced(batches, "text", _SLICE_BYTES))
+        counted = (distinct_histories(tokens, max(mixing.orders), _SLICE_BYTES + _LONG_BYTES) for tokens in slices)
+        for histories, uses in chain.from_iterable(counted):
             for order in sorted(set(mixing.orders), reverse=True):
                 histories, uses = _summed([(shortened(histories, order), uses)])
                 # Both halves of a byte go to the shard of the bytes before it.
@@ -156,21 +170,62 @@ def _collected(contexts: DataFrame) -> Predictors:
 
 def _score_waiting(partial: DataFrame, rare: DataFrame, predictors: Broadcast, mixing: Mixing) -> DataFrame:
     """Fill in the ``bits`` of each ``waiting_text``, with the ``rare`` contexts that it ``wanted``."""
-    kept = partial.drop("bits", "wanted", "waiting_text").columns
+    kept = partial.drop("bits", "is_long", "wanted", "waiting_text").columns
 
     def score(batches: Batches) -> Batches:
         mixer = Mixer(predictors.value, mixing)
         for batch in sliced(batches, "waiting_text", _SLICE_BYTES):
-            contexts, odds = batch["found"].flatten().flatten()
-            _, firsts = np.unique(contexts.to_numpy(), return_index=True)
-            found = Predictors(contexts.take(firsts), odds.take(firsts))
-            bits = mixer.bits(*spell(tokens_of(batch["waiting_text"])), found)
+            bits = mixer.bits(*spell(tokens_of(batch["waiting_text"])), _found_in(batch))
             yield batch.select(kept).append_column("bits", pa.array(bits))
 
     rows = staged(partial.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+    ready = rows.where("waiting_text IS NULL").select(*kept, "bits")
+    waiting = _with_found(rows.where("NOT is_long"), rare).where("waiting_text IS NOT NULL")
+    scored = ready.unionByName(waiting.select(*kept, "waiting_text", "found").mapInArrow(score, ready.schema))
+    if (long := rows.where("is_long")).isEmpty():
+        return scored
+    long_bits = _score_long(long, rare, predictors, mixing)
+    return scored.unionByName(long.drop("bits").join(long_bits, "row_no").select(*kept, "bits"))
+
+
+def _with_found(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add to each ``row_no`` those of its ``wanted`` contexts that are ``found`` among the rare ones."""
     wanted = rows.selectExpr("row_no", "explode(array_distinct(wanted)) AS context")
     answers = wanted.join(rare.hint("merge"), "context").repartition("row_no")
     found = answers.groupBy("row_no").agg(*exprs("collect_list(struct(context, odds)) AS found"))
-    ready = rows.where("waiting_text IS NULL").select(*kept, "bits")
-    waiting = rows.where("waiting_text IS NOT NULL").join(found.hint("merge"), "row_no", "left")
-    return ready.unionByName(waiting.select(*kept, "waiting_text", "found").mapInArrow(score, ready.schema))
+    return rows.join(found.hint("merge"), "row_no", "left")
+
+
+def _found_in(batch: pa.RecordBatch) -> Predictors:
+    contexts, odds = batch["found"].flatten().flatten()
+    _, firsts = np.unique(contexts.to_numpy(), return_index=True)
+    return Predictors(contexts.take(firsts), odds.take(firsts))
+
+
+def _pieces(histories: np.ndarray, mixing: Mixing) -> Iterator[np.ndarray]:
+    size = _PIECE_STRIDES * mixing.stride
+    return (histories[first : first + size] for first in range(0, len(histories), size))
+
+
+def _score_long(rows: DataFrame, rare: DataFrame, predictors: Broadcast, mixing: Mixing) -> DataFrame:
+    """The ``bits`` of each ``row_no``. Its pieces fetch their contexts apart, and then pass one task in order."""
+
+    def cut(batches: Batches) -> Batches:
+        mixer = Mixer(predictors.value, mixing)
+        for text in sliced(batches, "waiting_text", 1):
+            for place, piece in enumerate(_pieces(spell(tokens_of(text["waiting_text"]))[0], mixing)):
+                wanted = mixer.predict(piece).missing_contexts(np.array([0]), np.array([len(piece)]))
+                columns = {"text_no": text["row_no"], "place": [place], "piece": [piece.tobytes()], "wanted": wanted}
+                yield pa.record_batch(columns)
+
+    def score(batches: Batches) -> Batches:
+        mixer = Mixer(predictors.value, mixing)
+        for text_no, own in groupby(sliced(batches, "piece", 1), key=lambda row: row["text_no"][0].as_py()):
+            each = ((np.frombuffer(row["piece"][0].as_py(), "<u8"), [_found_in(row)]) for row in own)
+            yield pa.record_batch({"row_no": [text_no], "bits": [mixer.bits_in_pieces(each)]})
+
+    columns = "text_no bigint, place bigint, piece binary, wanted array<bigint>"
+    pieces = rows.select("row_no", "waiting_text").mapInArrow(cut, columns)
+    fetched = _with_found(staged(pieces.selectExpr("*", "monotonically_increasing_id() AS row_no")), rare)
+    in_order = fetched.drop("row_no", "wanted").repartition("text_no").sortWithinPartitions("text_no", "place")
+    return in_order.mapInArrow(score, "row_no bigint, bits double")

@@ -101,6 +101,16 @@ def test_scores_do_not_depend_on_the_size_of_the_broadcast(spark, odd, monkeypat
     assert_same_rows(rows(score_texts(docs, training, Mixing(table_bits=12))), broadcast)
 
 
+@pytest.mark.parametrize("table_bits", [23, 12], ids=["all broadcast", "most joined"])
+def test_a_long_text_scores_in_pieces_as_it_does_whole(spark, odd, monkeypatch, table_bits):
+    documents = [*odd, (5000, Random(0).randbytes(20_000).hex(" ", 3))]
+    docs, training = corpus(spark, documents), corpus(spark, documents[::-2])
+    whole = rows(score_texts(docs, training))
+    for name, value in {"_LONG_BYTES": 250, "_PIECE_STRIDES": 8, "_SLICE_BYTES": 2**14}.items():
+        monkeypatch.setattr(text_scoring, name, value)
+    assert_same_rows(rows(score_texts(docs, training, Mixing(table_bits=table_bits))), whole)
+
+
 def test_every_context_has_counts_of_its_own(spark):
     texts, mixing = [prose(Random(0), 400), "\0\0\0 a\0", ""], Mixing(orders=(1, 2, 7), table_bits=12)
     bytes_read = (byte for text in texts for byte in bits_with_contexts(text, mixing.orders))
