@@ -1,6 +1,7 @@
 """Remove the passages that an earlier document already has, with a distributed suffix array.
 
-1. Splitters from a sample of the suffixes cut their sorted order into buckets of similar size.
+1. Splitters from a sample of the suffixes cut their sorted order into buckets of similar size. Where those are
+   many, a first set of splitters cuts it into ranges, which are then worked off in turn with splitters of their own.
 2. Suffixes go to their buckets by their leading bytes, which are the tokens here. The array is sparse, with one
    suffix in about eighteen, yet misses no repeat: see ``suffix_segments``.
 3. Each bucket is sorted by multikey quicksort, and neighbours are compared.
@@ -12,8 +13,7 @@ Bytes are compared, never hashes, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,13 +29,16 @@ from studyfacts.llm.frames import DOC_ID, TEXT_BYTES, staged
 from studyfacts.llm.suffix_segments import LEAD_BYTES, SORT_KEY, Segments
 from studyfacts.llm.suffix_sort import as_keys, multikey_quicksort, shared_with_neighbour
 from studyfacts.operators.rows import sized_for_join, with_group_minimum
-from studyfacts.scratch import checkpoint
+from studyfacts.scratch import checkpoint, new_folder
+from studyfacts.sources import folders
 
 _DOCUMENT = ["doc_id", "variant"]
 _SAMPLES_PER_BUCKET = 256
 _SNIPPET_WINDOWS = 256
 _PACKED_AT_ONCE = 6 * 2**20
 _CUT_AT_ONCE = 2**22
+_PARCEL = "bucket bigint, places binary, content binary"
+_FOUND = "doc_id bigint, variant bigint, start int, end int, bytes binary"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 200_000, fan_out: int = 4096) -> DataFrame:
@@ -44,18 +47,18 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 200
     Each row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as ``start`` and ``end`` in bytes, and
     the ``kept`` bytes, which may end or begin inside a character. Strings are judged on the input and never
     cross documents; a repeat within one document stays. A task sorts about ``bucket_suffixes`` suffixes, in
-    some 600 bytes each. There is a splitter of 24 bytes per bucket, as in Spark's own sort, so raise that on
-    a large corpus as far as memory allows. Each shuffle of the suffixes divides them ``fan_out`` ways at most.
+    some 600 bytes each. A range has about ``fan_out`` buckets, so the splitters held at any time, of 24 bytes each,
+    are that many and one per range: with the defaults, one for every 8 GB of text.
 
-    A null text is empty. A row without an id neither loses bytes nor takes them from others. Rows with equal
-    ids take none from each other, and each gets its row. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and a very long one is cut into suffixes whole, in the task that reads it. A row without an
+    id neither loses bytes nor takes them from others. Rows with equal ids take none from each other, and each gets
+    its row. Other columns are ignored, and no rows give no rows.
     """
     if not LEAD_BYTES <= window <= 255 or fan_out < 2:
         raise ValueError(f"window must be from {LEAD_BYTES} to 255 bytes, and fan_out at least 2")
     texts = _with_variants(docs.selectExpr(DOC_ID, TEXT_BYTES))
     compared = texts.where(f"doc_id IS NOT NULL AND length(text) >= {window:d}")
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(compared, window, bucket_suffixes))
-    found = staged(_sort_and_compare(_into_buckets(compared, splitters, window, fan_out), splitters, window))
+    found = _find_repeats(compared, window, bucket_suffixes, fan_out)
 
     at_boundaries = with_group_minimum(found.where("bytes IS NOT NULL"), ["bytes"], "first", "doc_id", "doc_id, start")
     spans = found.where("bytes IS NULL").unionByName(at_boundaries.where("doc_id > first").drop("first"))
@@ -72,8 +75,35 @@ def _with_variants(texts: DataFrame) -> DataFrame:
     return marked.selectExpr("doc_id", "if(count > 1 OR doc_id IS NULL, xxhash64(text), 0) AS variant", "text")
 
 
-def _splitters(texts: DataFrame, window: int, bucket_suffixes: int) -> np.ndarray:
-    """The sort keys at which the second and later buckets begin, from the suffixes of random snippets."""
+def _find_repeats(texts: DataFrame, window: int, bucket_suffixes: int, fan_out: int) -> DataFrame:
+    """The stored result of ``_sort_and_compare`` for all buckets."""
+    spark, sample = texts.sparkSession, _sample_keys(texts, window, bucket_suffixes)
+    share = spark.sparkContext.broadcast
+    buckets = 1 + sample.count() // min(_SAMPLES_PER_BUCKET, bucket_suffixes)
+
+    def compare(source: DataFrame, splitters: np.ndarray) -> DataFrame:
+        shared = share(splitters)
+        dealt = _dealt(source, shared, window).repartitionById(len(splitters) + 1, F.expr("int(bucket)"))
+        return _sort_and_compare(dealt, shared, window)
+
+    if buckets <= fan_out:
+        return staged(compare(texts, _splitters(sample, buckets)))
+
+    cuts, ranges, found = _splitters(sample, -(-buckets // fan_out)), new_folder(spark), new_folder(spark)
+    sample = staged(sample.sort("key"))
+    staged(_dealt(texts, share(cuts), window).hint("rebalance", "bucket"), ranges, partition_by=["bucket"])
+    for number in range(len(cuts) + 1):
+        if folders.exists(spark, folder := f"{ranges}/bucket={number}"):
+            # The cuts around a range count among its splitters, so that the suffixes at them are boundary cases.
+            lower, upper = cuts[:number][-1:], cuts[number:][:1]
+            own = sample.where(F.col("key").between(lower.tobytes(), upper.tobytes() or b"\xff" * SORT_KEY.itemsize))
+            splitters = np.concatenate([lower, _splitters(own, -(-buckets // (len(cuts) + 1))), upper])
+            staged(compare(spark.read.parquet(folder), splitters), f"{found}/{number}")
+    return spark.read.schema(_FOUND).parquet(found, recursiveFileLookup=True)
+
+
+def _sample_keys(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """The sort ``key`` of each suffix of some random snippets."""
     share = literal(min(1.0, _SAMPLES_PER_BUCKET / bucket_suffixes))
     stretches = f"ceil((length(text) - {window - 1}) / {_SNIPPET_WINDOWS})"
     draws = f"int({stretches} * {share} + pmod(xxhash64(doc_id, variant), 1048576) / 1048576)"
@@ -87,36 +117,28 @@ def _splitters(texts: DataFrame, window: int, bucket_suffixes: int) -> np.ndarra
             keys = Segments.of_texts(batch, window).sort_keys()
             yield pa.record_batch({"key": binaries(keys, np.arange(len(keys) + 1))})
 
-    sample = checkpoint(snippets.mapInArrow(keys_of, "key binary"))
-    buckets = sample.repartitionByRange(1 + sample.count() // min(_SAMPLES_PER_BUCKET, bucket_suffixes), "key")
-    firsts = buckets.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).toArrow()
-    return np.sort(np.array(firsts["key"].to_pylist(), SORT_KEY))[1:]
+    return checkpoint(snippets.mapInArrow(keys_of, "key binary"))
 
 
-def _into_buckets(texts: DataFrame, splitters: Broadcast, window: int, fan_out: int) -> DataFrame:
-    """Parcels of segments, with one ``bucket`` in each partition.
+def _splitters(sample: DataFrame, parts: int) -> np.ndarray:
+    """The keys at which the second and later of so many equal parts of the sample begin."""
+    firsts = sample.repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
+    return np.sort(np.array(firsts.toArrow()["key"].to_pylist(), SORT_KEY))[1:]
 
-    Where the buckets are too many for one pass to fill a parcel for each, passes go first to groups of them.
-    """
 
-    def deal(batches: Batches, column: str, read: Callable[..., Segments], group_size: int) -> Batches:
+def _dealt(source: DataFrame, splitters: Broadcast, window: int) -> DataFrame:
+    """The segments of texts, or of earlier parcels, as parcels that each go to one ``bucket``."""
+    column, read = ("text", Segments.of_texts) if "text" in source.columns else ("content", Segments.of_parcels)
+
+    def deal(batches: Batches) -> Batches:
         for batch in sliced(batches, column, _PACKED_AT_ONCE):
-            yield _parcels(read(batch, window), splitters.value, group_size)
-
-    count = len(splitters.value) + 1
-    group_sizes = [1]
-    while group_sizes[-1] * fan_out < count:
-        group_sizes.append(group_sizes[-1] * fan_out)
-    dealt, source = texts, {"column": "text", "read": Segments.of_texts}
-    for size in reversed(group_sizes):
-        dealt = dealt.mapInArrow(partial(deal, **source, group_size=size), "bucket long, places binary, content binary")
-        dealt = dealt.hint("rebalance", "bucket") if size > 1 else dealt.repartitionById(count, F.expr("int(bucket)"))
-        source = {"column": "content", "read": Segments.of_parcels}
-    return dealt
-
-
-def _parcels(segments: Segments, splitters: np.ndarray, group_size: int) -> pa.RecordBatch:
-    buckets = np.searchsorted(splitters, segments.sort_keys(), side="right") // group_size
+            yield _parcels(read(batch, window), splitters.value)
+
+    return source.mapInArrow(deal, _PARCEL)
+
+
+def _parcels(segments: Segments, splitters: np.ndarray) -> pa.RecordBatch:
+    buckets = np.searchsorted(splitters, segments.sort_keys(), side="right")
     order, compressor = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor()
     firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
     packed = [segments.pack(order[first:end], compressor) for first, end in pairwise([*firsts, len(order)])]
@@ -132,7 +154,7 @@ def _sort_and_compare(buckets: DataFrame, splitters: Broadcast, window: int) ->
             bounds = splitters.value[max(0, bucket - 1) : bucket + 1].astype(f"S{LEAD_BYTES}")
             yield from _compare_bucket(Segments.of_parcels(pa.Table.from_batches(received), window), bounds, window)
 
-    return buckets.mapInArrow(compare, "doc_id bigint, variant bigint, start int, end int, bytes binary")
+    return buckets.mapInArrow(compare, _FOUND)
 
 
 def _compare_bucket(segments: Segments, bounds: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:

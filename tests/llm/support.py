@@ -56,7 +56,7 @@ def in_order(values) -> list:
 def assert_as_sql(result, statement: str, data_dir: str) -> None:
     """``result`` has rows, and they and their types are those of the DuckDB ``statement``."""
     connection = duckdb.connect()
-    for table in ("documents", "benchmark", "conversations"):
+    for table in ("documents", "benchmark"):
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
     assert len(actual) and actual.schema.types == expected.schema.types

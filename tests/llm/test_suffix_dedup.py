@@ -64,7 +64,7 @@ def test_any_window_and_any_cut_into_buckets(spark, window, bucket_suffixes):
     assert tuples(remove_repeats(corpus(spark, documents), window, bucket_suffixes)) == brute_force(documents, window)
 
 
-def test_several_passes_lead_to_the_same_buckets(spark, as_on_a_cluster):
+def test_ranges_with_splitters_of_their_own_lose_no_repeat(spark, as_on_a_cluster):
     documents = patchwork(0)
     found = remove_repeats(corpus(spark, documents), bucket_suffixes=300, fan_out=2)
     assert tuples(found) == brute_force(documents, 50)
