@@ -7,8 +7,9 @@ corpus is. Inside a bucket, sequences are shuffled and counted off into batches
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -22,9 +23,15 @@ from studyfacts.llm.buffers import Batches, binaries, offsets_of, sliced
 from studyfacts.llm.frames import DOC_ID, VALID_TEXT, map_texts, staged
 from studyfacts.llm.tokenizing import SharedTokenizer
 from studyfacts.operators.chunks import with_total_before
-from studyfacts.operators.rows import from_values, sized_for_join
+from studyfacts.operators.rows import from_values, shuffle_partitions
 from studyfacts.scratch import checkpoint
 
+# The order in which sequences are counted off into batches.
+_ORDER = ["bucket_length", "draw", "row_no"]
+# A task fills batches with about so many tokens, or with more if the tasks would be too many otherwise.
+_TASK_TOKENS = 2**24
+_MOST_TASKS = 2**17
+
 
 @dataclass(frozen=True)
 class BatchShape:
@@ -71,7 +78,9 @@ def plan_batches(docs: DataFrame, tokenizer: SharedTokenizer, shape: BatchShape
         return [np.diff(tokenizer.encoder().encode(texts)[1])]
 
     counted = map_texts(docs.selectExpr(DOC_ID, VALID_TEXT), lambda: count, "doc_tokens bigint", 2**22)
-    return _assign(_cut(counted, shape.max_length), shape)
+    sequences = checkpoint(_cut(counted, shape.max_length))
+    columns = "doc_id", "token_start", "n_tokens", "bucket_length", "bucket_length - n_tokens AS padding"
+    return _assign(_in_buckets(sequences, shape)).selectExpr(*columns, "batch_id", "slot")
 
 
 def padded_batches(
@@ -80,7 +89,8 @@ def padded_batches(
     """The batches of ``plan_batches`` themselves: ``input_ids`` as a matrix, with a row for each slot.
 
     ``doc_ids``, ``token_starts`` and ``lengths`` describe those rows. The ids travel as bytes, and stay in a table
-    of their own while the places are worked out.
+    of their own while the places are worked out. Of those, only the first sequence of each task is kept. The ids
+    are routed by these, in one shuffle, and each task counts its own off into batches.
     """
     schema = StructType.fromDDL(
         "batch_id bigint, bucket_length bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -95,7 +105,7 @@ def padded_batches(
 
     def fill(batches: Batches) -> Batches:
         rows = (row for batch in sliced(batches, "ids", 2**21) for row in batch.to_pylist())
-        for (batch_id, length), group in groupby(rows, key=itemgetter("batch_id", "bucket_length")):
+        for batch_id, length, group in _counted_off(rows, per_task):
             doc_ids, starts, lengths, packed = zip(*map(itemgetter("doc_id", "token_start", "n_tokens", "ids"), group))
             matrix = np.full((len(packed), length), pad_id, np.int32)
             for row, n_tokens, ids in zip(matrix, lengths, packed):
@@ -108,11 +118,15 @@ def padded_batches(
     columns = "doc_tokens bigint, id_bytes bigint, ids binary"
     encoded = map_texts(docs.selectExpr(DOC_ID, VALID_TEXT), lambda: encode, columns)
     own_ids = "substring(ids, int(token_start * id_bytes + 1), int(n_tokens * id_bytes)) AS ids"
-    number = "monotonically_increasing_id() AS sequence_no"
-    sequences = staged(_cut(encoded, shape.max_length).selectExpr("doc_id", "token_start", "n_tokens", own_ids, number))
-    places = _assign(sequences.drop("ids"), shape).select("sequence_no", "batch_id", "bucket_length", "slot")
-    placed = sequences.join(sized_for_join(places), "sequence_no")
-    return placed.repartition("batch_id").sortWithinPartitions("batch_id", "slot").mapInArrow(fill, schema)
+    sequences = _cut(encoded, shape.max_length).selectExpr("doc_id", "token_start", "n_tokens", own_ids, "row_no")
+    drawn = _in_buckets(staged(sequences), shape)
+    per_task, firsts = _firsts_of_tasks(checkpoint(_assign(drawn.drop("ids")).where("slot = 0")), shape)
+
+    def task_of(*order: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(firsts, _sort_keys(order), side="right") - 1, pa.int32())
+
+    routed = drawn.withColumn("task", F.arrow_udf(task_of, "int")(*_ORDER)).repartitionById(max(1, len(firsts)), "task")
+    return routed.sortWithinPartitions(*_ORDER).mapInArrow(fill, schema)
 
 
 def describe_batches(batches: DataFrame) -> DataFrame:
@@ -133,21 +147,43 @@ def describe_batches(batches: DataFrame) -> DataFrame:
 
 def _cut(docs: DataFrame, max_length: int) -> DataFrame:
     starts = docs.selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {max_length:d})) AS token_start")
-    return starts.selectExpr("*", f"least(doc_tokens - token_start, {max_length:d}) AS n_tokens").drop("doc_tokens")
+    size = f"least(doc_tokens - token_start, {max_length:d}) AS n_tokens"
+    return starts.selectExpr("*", size, "monotonically_increasing_id() AS row_no").drop("doc_tokens")
 
 
-def _assign(sequences: DataFrame, shape: BatchShape) -> DataFrame:
-    stored = checkpoint(sequences.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+def _in_buckets(stored: DataFrame, shape: BatchShape) -> DataFrame:
     bucketed = stored.join(F.broadcast(_bucket_of_each_length(stored, shape)), "n_tokens")
-    drawn = bucketed.selectExpr("*", f"xxhash64({shape.seed:d}, doc_id, token_start, n_tokens) AS draw")
-    ranked = with_total_before(drawn, "rank", "1", ["draw", "row_no"], keys=["bucket_length"])
-    return ranked.selectExpr(
-        *sequences.columns,
-        "bucket_length",
-        "bucket_length - n_tokens AS padding",
-        "first_batch + rank DIV batch_rows AS batch_id",
-        "rank % batch_rows AS slot",
-    )
+    return bucketed.selectExpr("*", f"xxhash64({shape.seed:d}, doc_id, token_start, n_tokens) AS draw")
+
+
+def _assign(drawn: DataFrame) -> DataFrame:
+    ranked = with_total_before(drawn, "rank", "1", _ORDER[1:], keys=_ORDER[:1])
+    return ranked.selectExpr("*", "first_batch + rank DIV batch_rows AS batch_id", "rank % batch_rows AS slot")
+
+
+def _firsts_of_tasks(firsts_of_batches: DataFrame, shape: BatchShape) -> tuple[int, np.ndarray]:
+    """How many batches each task fills, and the sort key of each task's first sequence."""
+    batches = firsts_of_batches.count()
+    usual = min(_TASK_TOKENS // shape.token_budget, batches // shuffle_partitions(firsts_of_batches))
+    per_task = 1 + max(usual, batches // _MOST_TASKS)
+    firsts = firsts_of_batches.where(f"batch_id % {per_task} = 0").select(*_ORDER).toArrow()
+    return per_task, np.sort(_sort_keys(firsts.columns))
+
+
+def _sort_keys(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Columns of signed integers as one of byte strings that sort alike."""
+    flipped = np.column_stack([column.to_numpy() for column in columns]) ^ np.int64(-(2**63))
+    return flipped.astype(">i8").view(f"S{8 * len(columns)}").ravel()
+
+
+def _counted_off(rows: Iterator[dict], per_task: int) -> Iterator[tuple[int, int, list[dict]]]:
+    """The id, length and sequences of each batch, from the sorted sequences of whole tasks."""
+    for task, own in groupby(rows, key=itemgetter("task")):
+        batch_id = task * per_task
+        for (length, batch_rows), bucket in groupby(own, key=itemgetter("bucket_length", "batch_rows")):
+            while batch := list(islice(bucket, batch_rows)):
+                yield batch_id, length, batch
+                batch_id += 1
 
 
 def _bucket_of_each_length(sequences: DataFrame, shape: BatchShape) -> DataFrame:

@@ -12,7 +12,7 @@ import corpus_pipeline
 from studyfacts.llm import packing, queries
 from studyfacts.llm.packing import BatchShape, optimal_boundaries, padded_batches, plan_batches
 from tests.llm.support import corpus, in_order
-from tests.support import rows, tuples
+from tests.support import plan_text, rows, tuples
 
 SHAPE = BatchShape(max_length=48, buckets=3, token_budget=200)
 HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 9, 10**12]), min_size=1, max_size=9)
@@ -77,6 +77,11 @@ def test_the_query_and_the_last_stage_describe_built_batches(spark, odd, tokeniz
         assert described.dtypes == planned.dtypes and tuples(described) == tuples(planned) != []
 
 
+def test_the_ids_are_shuffled_once_and_joined_only_to_the_table_of_lengths(spark, odd, tokenizer, as_on_a_cluster):
+    plan = plan_text(padded_batches(corpus(spark, odd), tokenizer, SHAPE))
+    assert (plan.count(" Exchange"), plan.count("Join"), plan.count("BroadcastHashJoin [n_tokens")) == (1, 1, 1)
+
+
 def test_no_documents_and_too_small_a_budget(spark, tokenizer):
     nothing = corpus(spark, [])
     assert tuples(plan_batches(nothing, tokenizer)) == tuples(padded_batches(nothing, tokenizer)) == []
