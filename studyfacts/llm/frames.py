@@ -56,14 +56,17 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def staged(df: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def staged(
+    df: DataFrame, folder: str | None = None, partition_by: Sequence[str] = (), rows_per_file: int = 0
+) -> DataFrame:
     """``df`` as a Parquet table in the shared folder: smaller than a checkpoint, and readable by column.
 
     The disk that its shuffles took is given back at once, not at some later garbage collection.
     """
     spark, folder = df.sparkSession, folder or new_folder(df.sparkSession)
     with _releasing_shuffles(spark):
-        df.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+        writer = df.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 

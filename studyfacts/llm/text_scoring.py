@@ -226,6 +226,8 @@ def _score_long(rows: DataFrame, rare: DataFrame, predictors: Broadcast, mixing:
 
     columns = "text_no bigint, place bigint, piece binary, wanted array<bigint>"
     pieces = rows.select("row_no", "waiting_text").mapInArrow(cut, columns)
-    fetched = _with_found(staged(pieces.selectExpr("*", "monotonically_increasing_id() AS row_no")), rare)
+    # Spark reads thousands of a file's rows at once, and a piece of junk wants half a megabyte of contexts.
+    stored = staged(pieces.selectExpr("*", "monotonically_increasing_id() AS row_no"), rows_per_file=16)
+    fetched = _with_found(stored, rare)
     in_order = fetched.drop("row_no", "wanted").repartition("text_no").sortWithinPartitions("text_no", "place")
     return in_order.mapInArrow(score, "row_no bigint, bits double")
