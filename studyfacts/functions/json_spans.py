@@ -10,10 +10,10 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from studyfacts.functions.sql import literal, struct
+from studyfacts.functions.sql import let, literal, struct
 
 # A regular expression can't count brackets, so this many levels are spelled out. Of a deeper value, the outer
-# brackets come as tokens of their own and are counted by the fold in ``children``.
+# brackets come as tokens of their own and are counted by ``_is_nested``.
 _LEVELS = 10
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -21,24 +21,40 @@ _NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*
 _PIECE = rf'(?:[^"\[\]{{}},\s]++|{_STRING}|{_NESTED})'
 # After the opening bracket: white space, or pieces up to the next comma or lone bracket, or one of those.
 _TOKEN = rf"(?:^\s*+[\[{{])?+(\s++|(?:\s*+{_PIECE})++|.)"
+_ENDS_CHILD = "token IN (',', ']', '}')"
+_IS_SPACE = "token < '!'"
+# JSON allows a control character only as an escape, so this one can mark where to cut.
+_CUT = "chr(1)"
 
 
 def children(text: str) -> str:
-    """The source of each element of a JSON list, or of each ``"name": value`` of an object."""
-
-    def state(depth: str, current: str, done: str) -> str:
-        return struct(depth=depth, current=current, done=done)
-
-    closed = state("0", "''", "if(read.current = '', read.done, array_append(read.done, read.current))")
-    depth = "read.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
-    step = f"""CASE
-        WHEN read.depth = 0 AND token IN (',', ']', '}}') THEN {closed}
-        WHEN read.depth = 0 AND token < '!' THEN read
-        ELSE {state(depth, "concat(read.current, token)", "read.done")}
-    END"""
-    start = state("0", "''", "CAST(array() AS array<string>)")
+    """The source of each element of a JSON list, or of each ``"name": value`` of an object.
+
+    The time is in proportion to the text, however many children it has and however deep they are.
+    """
+    is_bracket = "tokens[at] IN ('[', '{', ']', '}')"
+    brackets = f"filter(transform(tokens, (token, at) -> at), at -> {is_bracket})"
+    # If the parent's is the only lone bracket, every child is a single token.
+    shallow = f"filter(tokens, token -> NOT ({_ENDS_CHILD} OR {_IS_SPACE}))"
+    kept = f"CASE WHEN is_nested THEN token WHEN {_ENDS_CHILD} THEN {_CUT} WHEN NOT {_IS_SPACE} THEN token END"
+    marked = f"array_join(zip_with(tokens, {_is_nested()}, (token, is_nested) -> {kept}), '')"
+    deep = f"array_remove(split({marked}, {_CUT}), '')"
     tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 1)"
-    return f"aggregate({tokens}, {start}, (read, token) -> {step}, read -> read.done)"
+    return let("tokens", tokens, let("brackets", brackets, f"if(size(brackets) > 1, {deep}, {shallow})"))
+
+
+def _is_nested() -> str:
+    """For each of the ``tokens``, whether it lies within a pair of the lone ones at the places ``brackets``.
+
+    A bracket's depth follows from how many brackets come ``before`` it, and how many of those are ``alike``.
+    """
+    numbered = f"transform(brackets, (at, before) -> {struct('at', 'before')})"
+    opens = "tokens[bracket.at] IN ('[', '{')"
+    firsts = f"filter(filter({numbered}, bracket -> {opens}), (bracket, alike) -> bracket.before = 2 * alike)"
+    lasts = f"filter(filter({numbered}, bracket -> NOT {opens}), (bracket, alike) -> bracket.before = 2 * alike + 1)"
+    ends = f"sort_array(concat({firsts}.at, transform({lasts}.at, at -> at + 1), array(size(tokens))))"
+    stretch = "array_repeat(number % 2 = 1, stop - coalesce(get(ends, number - 1), 0))"
+    return let("ends", ends, f"flatten(transform(ends, (stop, number) -> {stretch}))")
 
 
 def elements(text: str) -> str:

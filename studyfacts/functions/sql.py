@@ -52,6 +52,11 @@ def rows(structs: Iterable[str]) -> str:
     return f"inline({array(structs)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. That is evaluated once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def names_where(conditions: dict[str, str]) -> str:
     """The array of those names whose condition is true, in the given order."""
     chosen = (f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,8 @@ VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(TEXTS, inner, max_size=4),
     max_leaves=12,
 )
-SOURCES = st.builds(json.dumps, VALUES, indent=st.sampled_from([None, 0, "\t"]), ensure_ascii=st.booleans())
+DEEP = VALUES.map(lambda value: [[{"a": [[[{"]": [[1, [[{"b": value}]], "["]]}]]], "c": value}]])
+SOURCES = st.builds(json.dumps, VALUES | DEEP, indent=st.sampled_from([None, 0, "\t"]), ensure_ascii=st.booleans())
 
 
 def stored_payloads(spark, store_dir) -> dict:
@@ -43,6 +45,14 @@ def test_depth_makes_no_difference(spark, levels):
     assert evaluate(spark, json_spans.member_source("t", "b"), t=[f'{{"a":{deep},"b" : {deep} ,"c":2}}']) == [deep]
 
 
+@pytest.mark.parametrize("last", ["0", "[ " * 12 + "1, " * 300_000 + "[" * 12 + "]" * 24], ids=["shallow", "deep"])
+def test_very_many_children_are_cut_in_one_pass(spark, last):
+    sources = [*(f'{{"n": [{number}]}}' for number in range(300_000)), last]
+    started = time.monotonic()
+    assert evaluate(spark, json_spans.elements("t"), t=[f"[{', '.join(sources)}]"]) == [sources]
+    assert time.monotonic() - started < 60
+
+
 def test_a_member_is_found_by_its_decoded_name_and_the_last_counts(spark):
     expected = {
         '{"p\\u0061y\\u006Coad": 1}': "1",
