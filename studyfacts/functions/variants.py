@@ -9,7 +9,10 @@ from itertools import takewhile
 from pyspark.sql import types as T
 
 from studyfacts.functions.json_text import MOST_LEVELS
-from studyfacts.functions.sql import identifier, literal, struct
+from studyfacts.functions.sql import identifier, let, literal, struct
+
+# The length of the hash with which each of the ``leaves`` begins.
+LEAF_HASH_CHARS = 16
 
 _PATH = re.compile(r"\$(?:\.[^.\[]*|\[\])*")
 
@@ -81,28 +84,49 @@ def values_at(variant: str, path: str) -> str:
 
 
 def all_paths(variant: str) -> str:
-    """An array with the JSON type, a space and the path of each value at any depth, the document included.
+    """An array with the JSON type, a space and the path of each value at any depth, the document included."""
+    return _unfold(variant, f"concat({_node_type()}, ' ', node.path)")
+
+
+def leaves(variant: str) -> str:
+    """An array with a hash and then the path of each value that holds no other; empty for a missing document.
 
-    The document is unfolded a level at a time within its own row, so no value is shuffled.
+    The hash covers the value, its JSON type and its place in each list. Numbers are taken as doubles.
     """
-    opened = struct("node.path", "node.value", named=members("node.value"), listed=elements("node.value"))
-    kind = f"""CASE WHEN node.named IS NOT NULL THEN 'object' WHEN node.listed IS NOT NULL THEN 'array'
+    content = "CASE kind WHEN 'number' THEN string(double(node.value)) ELSE string(node.value) END"
+    hashed = let("kind", _node_type(), f"lpad(hex(xxhash64(node.place, kind, {content})), {LEAF_HASH_CHARS}, '0')")
+    leaf = f"if(size(node.named) > 0 OR size(node.listed) > 0, NULL, concat({hashed}, node.path))"
+    return f"if({variant} IS NULL, array(), array_compact({_unfold(variant, leaf)}))"
+
+
+def _node_type() -> str:
+    return f"""CASE WHEN node.named IS NOT NULL THEN 'object' WHEN node.listed IS NOT NULL THEN 'array'
         ELSE {_json_type("schema_of_variant(node.value)")} END"""
-    named = struct(path="concat(node.path, '.', entry.key)", value="entry.value")
-    listed = struct(path="concat(node.path, '[]')", value="element")
+
+
+def _unfold(variant: str, description: str) -> str:
+    """An array with the ``description``, a text, of each ``node`` at any depth.
+
+    A node has a ``value``, its ``path``, its ``place`` in the lists on that path, and its members ``named`` or its
+    elements ``listed``. The document is unfolded a level at a time within its own row, so no value is shuffled.
+    """
+    opened = struct("node.path", "node.place", "node.value", named=members("node.value"), listed=elements("node.value"))
+    named = struct(path="concat(node.path, '.', entry.key)", place="node.place", value="entry.value")
+    listed = struct(path="concat(node.path, '[]')", place="concat(node.place, ' ', at)", value="element")
     inside = (
         f"coalesce(transform(map_entries(node.named), entry -> {named}), "
-        f"transform(node.listed, element -> {listed}), array())"
+        f"transform(node.listed, (element, at) -> {listed}), array())"
     )
     deeper = struct(
         level=f"flatten(transform(nodes, node -> {inside}))",
-        seen=f"concat(walk.seen, transform(nodes, node -> concat({kind}, ' ', node.path)))",
+        seen=f"concat(walk.seen, transform(nodes, node -> {description}))",
     )
-    step = f"transform(array(transform(walk.level, node -> {opened})), nodes -> {deeper})[0]"
+    step = let("nodes", f"transform(walk.level, node -> {opened})", deeper)
     # Two nested loops reach the deepest level that is parsed, and idle for only a few turns on a shallow document.
     turns = f"sequence(0, {int(MOST_LEVELS**0.5)})"
     inner = f"aggregate({turns}, so_far, (walk, turn) -> if(size(walk.level) = 0, walk, {step}))"
-    start = struct(level=f"array({struct(path=literal('$'), value=variant)})", seen="CAST(array() AS array<string>)")
+    root = struct(path=literal("$"), place=literal(""), value=variant)
+    start = struct(level=f"array({root})", seen="CAST(array() AS array<string>)")
     return f"aggregate({turns}, {start}, (so_far, lap) -> if(size(so_far.level) = 0, so_far, {inner})).seen"
 
 
