@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from studyfacts.functions.sql import exprs, join_strategy
 from studyfacts.functions.text import ascii_lower
 from studyfacts.llm.exact_dedup import COUNTERS, frequent_candidates
-from studyfacts.llm.frames import ROW_KEY, TEXT, staged
+from studyfacts.llm.frames import DOC_ID, ROW_KEY, TEXT, staged
 from studyfacts.operators.rows import computed_once, shuffle_partitions
 from studyfacts.scratch import checkpoint
 
@@ -56,15 +56,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` of the lines that stay, and its ``n_lines`` before and ``n_dropped``.
 
     ``bitmaps`` should be a stored table. Its words are counted, and it is broadcast only if they are few.
-    Otherwise the texts are shuffled, once.
+    Otherwise they travel to the texts if those are bucketed by ``doc_id``, and else the texts are shuffled, once.
+    A text that has changed since its bitmap was made keeps every line.
     """
-    (words,) = bitmaps.selectExpr("coalesce(sum(size(bitmap)), 0)").first()
-    joined = docs.selectExpr(ROW_KEY, TEXT).join(bitmaps.hint(join_strategy(words)), "row_key", "left")
+    joined = _with_bitmaps(docs.selectExpr(DOC_ID, TEXT), bitmaps)
     expanded = "flatten(transform(bitmap, word -> array_append(array_repeat(-1L, word.full), word.bits)))"
     stays = f"bit_get(coalesce(get(words, int(at DIV {_WORD_BITS})), -1L), at % {_WORD_BITS}) = 1"
     opened = computed_once(joined, lines=_LINES, words=expanded)
     return opened.selectExpr("*", f"filter(lines, (line, at) -> {stays}) AS kept").selectExpr(
-        "row_key.doc_id AS doc_id",
+        "doc_id",
         "if(bitmap IS NULL, text, array_join(kept, '\\n')) AS text",
         "bigint(size(lines)) AS n_lines",
         "bigint(size(lines) - size(kept)) AS n_dropped",
@@ -84,6 +84,16 @@ def drop_repeated_lines(
     return apply_bitmaps(docs, staged(keep_bitmaps(docs, min_chars, min_documents, counters)))
 
 
+def _with_bitmaps(texts: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add each row's ``bitmap``. Spark makes use of buckets only in a join on their column alone."""
+    (words,) = bitmaps.selectExpr("coalesce(sum(size(bitmap)), 0)").first()
+    strategy = join_strategy(words)
+    if strategy == "broadcast" or bitmaps.selectExpr("count(DISTINCT row_key.doc_id) < count(*)").first()[0]:
+        return texts.selectExpr("*", ROW_KEY).join(bitmaps.hint(strategy), "row_key", "left").drop("row_key")
+    joined = texts.join(bitmaps.select("row_key.*", "bitmap").hint(strategy), "doc_id", "left")
+    return joined.selectExpr(*texts.columns, "if(text_hash = xxhash64(text), bitmap, NULL) AS bitmap")
+
+
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     lines = docs.selectExpr(ROW_KEY, TEXT).selectExpr(
         "row_key.*", f"posexplode(transform({_LINES}, line -> btrim(line, {_WHITE_SPACE}))) AS (position, bare)"

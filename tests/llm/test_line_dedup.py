@@ -8,7 +8,8 @@ import pytest
 
 from studyfacts.functions import sql
 from studyfacts.llm import line_dedup, queries
-from studyfacts.llm.line_dedup import drop_repeated_lines, keep_bitmaps
+from studyfacts.llm.frames import staged
+from studyfacts.llm.line_dedup import apply_bitmaps, drop_repeated_lines, keep_bitmaps
 from tests.llm.support import assert_as_sql, corpus, in_order, prose
 from tests.support import plan_text, rows, tuples
 
@@ -95,6 +96,17 @@ def test_a_line_in_every_document_is_spread_over_the_ranges_without_python(spark
     assert not re.search("Python|InArrow|InPandas", plan_text(first) + plan_text(kept))
 
 
+def test_bitmaps_travel_to_a_bucketed_corpus_and_spare_a_changed_text(spark, lined, tmp_path, monkeypatch):
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", -1)
+    documents = list(enumerate([FOOTER, *(text for _, text in lined)]))
+    bitmaps = staged(keep_bitmaps(corpus(spark, documents)))
+    amended = corpus(spark, [(0, "no footer any more"), *documents[1:]]).select("doc_id", "text")
+    amended.write.bucketBy(8, "doc_id").saveAsTable("bucketed_corpus", path=str(tmp_path / "corpus"))
+    kept = apply_bitmaps(spark.table("bucketed_corpus"), bitmaps)
+    assert plan_text(kept).count("Exchange") == 1 and "Bucketed: true" in plan_text(kept)
+    assert tuples(kept) == [(0, "no footer any more", 1, 0), *by_hand(documents)[1:]]
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples(drop_repeated_lines(corpus(spark, []))) == []
 
