@@ -103,13 +103,13 @@ def train_predictors(texts: DataFrame, mixing: Mixing) -> Predictors:
 def count_contexts(texts: DataFrame, mixing: Mixing, shards: int = 64) -> DataFrame:
     """Count every byte of ``text``. A row for each distinct ``context``, with its ``uses`` and its log ``odds``.
 
-    The contexts of each order are added up in so many ``shards``.
+    The contexts of each order are added up within each task first, and then in so many ``shards``.
     """
 
     def count(batches: Batches) -> Batches:
         slices = (tokens_of(batch["text"]) for batch in sliced(batches, "text", _SLICE_BYTES))
         counted = (distinct_histories(tokens, max(mixing.orders), _SLICE_BYTES + _LONG_BYTES) for tokens in slices)
-        for histories, uses in chain.from_iterable(counted):
+        for histories, uses in _added_up(chain.from_iterable(counted)):
             for order in sorted(set(mixing.orders), reverse=True):
                 histories, uses = _summed([(shortened(histories, order), uses)])
                 # Both halves of a byte go to the shard of the bytes before it.
@@ -145,6 +145,17 @@ def count_contexts(texts: DataFrame, mixing: Mixing, shards: int = 64) -> DataFr
     return staged(by_shard.mapInArrow(add_up, "context bigint, uses bigint, odds binary"))
 
 
+def _added_up(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same counts in fewer parts. One is handed on once it has many histories, or before its uses overflow."""
+    held = []
+    for part in parts:
+        histories, uses = _summed([*held, part])
+        held = [(histories, uses)]
+        if len(histories) >= _ADDED_AT_ONCE or uses.sum() > np.iinfo(_ENTRY["uses"]).max // 2:
+            yield held.pop()
+    yield from held
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of histories and their uses as one pair, in which each history occurs once."""
     histories, uses = map(np.concatenate, zip(*parts))

@@ -120,6 +120,17 @@ def test_every_context_has_counts_of_its_own(spark):
     assert sorted(row["uses"] for row in counted) == sorted(uses.values())
 
 
+def test_a_task_adds_up_its_slices_within_bounds(monkeypatch):
+    def added_up(*parts):
+        arrays = ((np.array(list(part), np.uint64), np.array(list(part.values()), np.uint32)) for part in parts)
+        return [dict(zip(histories.tolist(), uses.tolist())) for histories, uses in text_scoring._added_up(arrays)]
+
+    monkeypatch.setattr(text_scoring, "_ADDED_AT_ONCE", 3)
+    assert added_up({1: 1}, {1: 2, 5: 1}, {3: 1, 5: 1}, {1: 7}) == [{1: 3, 3: 1, 5: 2}, {1: 7}]
+    assert added_up(*[{1: 2**30}] * 5) == [{1: 2**31}, {1: 2**31}, {1: 2**30}]
+    assert added_up() == []
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark):
     rng = Random(1)
     table = train_predictors(corpus(spark, [(1, prose(rng, 3000))]), SMALL)
