@@ -12,7 +12,7 @@ from studyfacts.operators.documents import record_summary, study_summary
 from studyfacts.operators.extraction import UTC_NOW
 from studyfacts.operators.rows import join_evenly, observed, rows_with_keys, stack
 from studyfacts.plans import stages
-from studyfacts.plans.views import Views, views_of
+from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import batches, page_files
@@ -130,28 +130,33 @@ def study_version_history(spark: SparkSession, data_dir: str, store_dir: str | N
     return Store(spark, store_dir).table("core.study_history").replace(history)
 
 
-def payload_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def payload_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches_dir: str | None = None
+) -> DataFrame:
     """Store each JSON path that a waiting load would add, remove or change in a study, without applying the load.
 
     A study is compared with what the raw table and the earlier loads leave of it. New studies and loads that would
-    abort give no rows.
+    abort give no rows. With ``batches_dir``, the NDJSON files in that folder are the one waiting load.
     """
-    listed = _compared_loads(views_of(spark, data_dir)).selectExpr("load_at", KEY, "inline(changes)")
+    listed = _compared_loads(spark, data_dir, batches_dir).selectExpr("load_at", KEY, "inline(changes)")
     return Store(spark, store_dir).table("raw.payload_changes").replace(listed)
 
 
-def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_change_report(spark: SparkSession, data_dir: str, batches_dir: str | None = None) -> DataFrame:
     """Count each waiting load's updates that change nothing, that reach the trials table, and that amend the criteria.
 
-    The last are the model calls that refreshing the facts would cost. A load without updates has no row.
+    The last bound the model calls that refreshing the facts would cost. Loads are compared as in
+    ``payload_changes``, and one that updates no study has no row.
     """
     groups = {"trials_changed": STUDY_FIELDS.values(), "criteria_changed": [STUDY_FIELDS["criteria_text"]]}
-    return changes.count_changes(_compared_loads(views_of(spark, data_dir)), "load_at", groups)
+    return changes.count_changes(_compared_loads(spark, data_dir, batches_dir), "load_at", groups)
 
 
-def _compared_loads(views: Views) -> DataFrame:
+def _compared_loads(spark: SparkSession, data_dir: str, batches_dir: str | None) -> DataFrame:
     """The changes of each study in each sound load. Of the raw table, only the studies of those loads are unfolded."""
-    arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(views.input("batch_lines")))))
+    views = views_of(spark, data_dir)
+    lines = batches.read_batches(spark, batches_dir) if batches_dir else views.input("batch_lines")
+    arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(lines))))
     stored = rows_with_keys(views.raw().select(KEY, "payload"), arrivals.select(KEY))
     offered = arrivals.selectExpr(KEY, "payload", "ingested_at AS load_at")
     return changes.compare_versions(stack(changes.with_leaves(stored), changes.with_leaves(offered)), ["load_at"])

@@ -6,7 +6,9 @@ from random import Random
 
 from studyfacts.operators.changes import compare_versions, with_leaves
 from studyfacts.operators.rows import from_values
-from studyfacts.plans import ingest
+from studyfacts.plans import ingest, stages
+from studyfacts.sources.inputs import read_input
+from studyfacts.sources.store import Store
 from tests.support import at, document, file_lines, record, rows, study, tuples, write_tables
 
 
@@ -88,4 +90,15 @@ def test_each_load_is_held_against_what_the_loads_before_it_leave(spark, tmp_pat
         ("C", at(1440), "$.hasResults", "added"),
         ("N", at(4320), "$.protocolSection.eligibilityModule.eligibilityCriteria", "added"),
     ]
-    assert sorted(tuples(ingest.load_change_report(spark, data_dir))) == [(at(1440), 3, 1, 1, 0), (at(4320), 2, 1, 1, 1)]
+    report = ingest.load_change_report(spark, data_dir)
+    assert sorted(tuples(report)) == [(at(1440), 3, 1, 1, 0), (at(4320), 2, 1, 1, 1)]
+
+
+def test_a_folder_of_batches_is_previewed_against_a_store_and_leaves_it_alone(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path, studies_raw=[study("A", criteria_text="old"), study("B", enrollment=5)])
+    raw = stages.raw_table(Store(spark, store_dir), read_input(spark, data_dir, "studies_raw"))
+    version, folder = raw.version(), tmp_path / "next"
+    folder.mkdir()
+    (folder / "studies_b2.ndjson").write_text("\n".join([record("A", criteria_text="new"), record("B", enrollment=5)]))
+    assert tuples(ingest.load_change_report(spark, store_dir, str(folder)).drop("load_at")) == [(2, 1, 1, 1)]
+    assert raw.version() == version
