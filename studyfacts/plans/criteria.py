@@ -14,19 +14,19 @@ from studyfacts.sources.store import Store
 def build_trials(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the raw documents into the typed trials table, one row per study."""
     views = views_of(spark, data_dir)
-    return stages.store_trials(views.raw(), Store(spark, store_dir), views.raw_version())
+    return stages.store_trials(views.raw(), Store(spark, store_dir, data_dir), views.raw_version())
 
 
 def split_criteria_strict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the two sections of every text with clean headers, and flag the rest for the model."""
     views = views_of(spark, data_dir)
-    return stages.store_criteria(views.texts(), Store(spark, store_dir), views.raw_version())
+    return stages.store_criteria(views.texts(), Store(spark, store_dir, data_dir), views.raw_version())
 
 
 def split_criteria_lenient(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store whatever sections each text's headers allow, and which of five layouts it has."""
     criteria = sections.split_lenient(views_of(spark, data_dir).texts())
-    return Store(spark, store_dir).keyed(CRITERIA_TABLE).replace(criteria)
+    return Store(spark, store_dir, data_dir).keyed(CRITERIA_TABLE).replace(criteria)
 
 
 def split_method_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def extract_facts(
 
     Answers are stored in rounds of at most ``round_size``, and a new run goes on after the last stored one.
     """
-    table, studies = stages.facts_table(Store(spark, store_dir)), views_of(spark, data_dir).documents()
+    table, studies = stages.facts_table(Store(spark, store_dir, data_dir)), views_of(spark, data_dir).documents()
     facts = stages.extract_incremental(studies, table, chosen_model(spark, model), round_size=round_size)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path")
 
@@ -73,7 +73,7 @@ def extract_with_hosted_model(spark: SparkSession, data_dir: str, store_dir: str
     """Store the facts as read by the hosted model that the session's settings name, or fail if they name none."""
     if not (model := configured_model(spark)):
         raise ValueError("set spark.studyfacts.model.url and spark.studyfacts.model.name to reach a hosted model")
-    table = stages.facts_table(Store(spark, store_dir))
+    table = stages.facts_table(Store(spark, store_dir, data_dir))
     facts = stages.extract_incremental(views_of(spark, data_dir).documents(), table, model)
     return facts.selectExpr(KEY, *FACTS.names, "extraction_path", "answered_by")
 
@@ -88,7 +88,7 @@ def extract_facts_incremental(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Extract the raw table, apply the waiting loads, then extract only the studies without facts."""
-    views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir))
+    views, table = views_of(spark, data_dir), stages.facts_table(Store(spark, store_dir, data_dir))
     model = chosen_model(spark, model)
     stages.extract_incremental(views.documents(), table, model)
     # The first run has verified every row that the loads leave alone, so only theirs can be pending.
@@ -103,7 +103,7 @@ def refresh_amended_facts(
 
     The texts are those of the raw table with the waiting loads applied. Earlier refreshes stay in the list.
     """
-    views, store, model = views_of(spark, data_dir), Store(spark, store_dir), chosen_model(spark, model)
+    views, store, model = views_of(spark, data_dir), Store(spark, store_dir, data_dir), chosen_model(spark, model)
     table, amendments = stages.facts_table(store), store.keyed("core.fact_amendments")
     stages.require_one_kind(table, model)
     if not table.exists():
@@ -128,7 +128,7 @@ def retry_failed_extractions(
     A facts table that doesn't exist yet starts from the production calls in the log.
     """
     views, model = views_of(spark, data_dir), chosen_model(spark, model)
-    table = stages.facts_table(Store(spark, store_dir), logged_in=views)
+    table = stages.facts_table(Store(spark, store_dir, data_dir), logged_in=views)
     stages.require_one_kind(table, model)
     has_failed = extraction.has_failed()
     failed = table.read().where(has_failed).selectExpr(KEY)
@@ -159,7 +159,8 @@ def backfill_new_fact(
     table that doesn't exist yet starts from the production calls in the log.
     """
     views, model = views_of(spark, data_dir), chosen_model(spark, model)
-    table, spec = stages.facts_table(Store(spark, store_dir), logged_in=views), FactSpec(FACTS.instruction, (fact,))
+    table = stages.facts_table(Store(spark, store_dir, data_dir), logged_in=views)
+    spec = FactSpec(FACTS.instruction, (fact,))
     outcome, answered_by = f"{fact.name}_outcome", f"{fact.name}_answered_by"
     stages.require_one_kind(table, model, answered_by)
     due = table.read().where(where)
@@ -194,7 +195,7 @@ def extract_with_examples(
     asking can be told apart. A study that has such a row isn't asked about again.
     """
     views, model = views_of(spark, data_dir), chosen_model(spark, model)
-    table = Store(spark, store_dir).keyed("core.facts_with_examples")
+    table = Store(spark, store_dir, data_dir).keyed("core.facts_with_examples")
     stages.require_one_kind(table, model)
     called = views.calls().select(KEY)
     done = called.union(table.read_or_empty(like=called).select(KEY)).distinct().selectExpr(KEY, "true AS is_done")
@@ -259,7 +260,7 @@ def resume_extraction(
     That round's calls are made twice, so unless ``stop_in_round`` says otherwise, only a run with the free
     stand-in stops, in round 3.
     """
-    store, model = Store(spark, store_dir), chosen_model(spark, model)
+    store, model = Store(spark, store_dir, data_dir), chosen_model(spark, model)
     if stop_in_round is None and model is STAND_IN:
         stop_in_round = 3
     texts = checkpoint(views_of(spark, data_dir).texts())

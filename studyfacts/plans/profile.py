@@ -83,7 +83,7 @@ def query_stored_documents(
     """
     views = views_of(spark, data_dir)
     if store_dir or not isinstance(views, StoreViews):
-        store = Store(spark, store_dir)
+        store = Store(spark, store_dir, data_dir)
         stages.raw_table(store, initial=views.input("studies_raw"))
         views = StoreViews(store)
     return explode_paths(views.raw().select(KEY, "payload"), paths)

@@ -34,7 +34,7 @@ def run_registry_to_matches(
     with new pages, and it starts from the earliest fetch that has changed. The model is asked only about
     studies that have no facts yet.
     """
-    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir, data_dir)
     raw, loaded = stages.raw_table(store, initial=views.input("studies_raw")), store.table("raw.loaded_fetches")
     pages = views.input("api_pages")
     fetches = pages.groupBy("source_batch").agg(*exprs("sum(hash(page_no, fetched_at, http_status)) AS checksum"))
@@ -64,7 +64,7 @@ def track_matches_across_loads(
     After each load the stored trials, criteria and facts are brought up to date, for that load's studies only.
     The model is asked about new and amended texts alone. A second run, or one after a stop, skips what is done.
     """
-    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir, data_dir)
     stages.raw_table(store, initial=views.input("studies_raw"))
     tracker = _MatchTracker(store, chosen_model(spark, model), bmi)
     arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(views.input("batch_lines")))))

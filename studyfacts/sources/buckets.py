@@ -7,20 +7,34 @@ The entry holds nothing that the folder doesn't, and any session declares it ane
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.functions.sql import identifier, literal
+from studyfacts.functions.sql import identifier, join_strategy, literal
 from studyfacts.operators.rows import observed
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import folders
+from studyfacts.sources.inputs import document_bytes
+
+# One task writes a bucket, and one joins it, so a bucket is meant for this much input.
+BUCKET_BYTES = 2**27
 
 # For each application and catalog entry, the write up to which the entry lists the table's partitions.
 _declared: dict[tuple[str, str], str] = {}
 
 
+def bucket_count(spark: SparkSession, data_dir: str | None) -> int:
+    """``spark.studyfacts.buckets``, or else enough for the documents in ``data_dir`` and for each shuffle partition."""
+    if chosen := spark.conf.get("spark.studyfacts.buckets", None):
+        return int(chosen)
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)))
+    needed = math.ceil(document_bytes(spark, data_dir) / BUCKET_BYTES) if data_dir else 0
+    return min(max(fewest, needed), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 class Bucketing(NamedTuple):
     """Rows lie in one of so many ``buckets`` by the hash of their ``key``. Without a key, all lie in bucket 0."""
 
@@ -38,6 +52,15 @@ class Bucketing(NamedTuple):
         df, seen = observed(df, "count(*) AS size", f"collect_set({self._bucket()}) AS buckets")
         return checkpoint(df), seen.get["size"], seen.get["buckets"]
 
+    def for_join(self, keys: DataFrame, size: int) -> DataFrame:
+        """The distinct rows of ``size`` ``keys``, ready to meet the stored rows of their buckets.
+
+        If those of a bucket safely fit in memory they are hashed, so that the far wider stored rows aren't sorted.
+        """
+        in_one_bucket = size // self.buckets if keys.columns == [self.key] else size
+        fits = join_strategy(in_one_bucket) == "broadcast"
+        return self.arrange(keys).distinct().hint("shuffle_hash" if fits else "merge")
+
     def write(self, rows: DataFrame, path: str, columns: str, write: str, after: str) -> None:
         if not self.key:
             rows.write.parquet(f"{path}/key_bucket=0/write_id={write}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.preset import FACTS
+from studyfacts.sources import folders
 
 SCHEMAS = {
     "api_pages": (
@@ -44,6 +45,15 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def document_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The size of the input tables that hold study documents; without any, that of all files in the folder."""
+    tables = [input_path(data_dir, name) for name in ("studies_raw", "batch_lines", "api_pages")]
+    for paths in (tables, [str(data_dir)]):
+        if present := [path for path in paths if folders.exists(spark, path)]:
+            return sum(folders.size_of(spark, path) for path in present)
+    return 0
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

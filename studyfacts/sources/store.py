@@ -22,7 +22,7 @@ from studyfacts.operators.checks import require_zeros
 from studyfacts.operators.rows import observed, stack
 from studyfacts.preset import KEY
 from studyfacts.sources import folders
-from studyfacts.sources.buckets import Bucketing
+from studyfacts.sources.buckets import Bucketing, bucket_count
 
 Audit = Callable[[DataFrame], None]
 """Receives the rows as a write would leave them, and vetoes it by raising. For an upsert, just the touched buckets."""
@@ -88,8 +88,8 @@ class Table:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all of its columns. Only their buckets are read."""
         last = self._last()
-        keys, _, touched = last.bucketing.locate(keys)
-        return self._scan(last, touched).join(keys.hint("merge"), keys.columns, "left_semi")
+        keys, size, touched = last.bucketing.locate(keys)
+        return self._scan(last, touched).join(last.bucketing.for_join(keys, size), keys.columns, "left_semi")
 
     def replace(self, df: DataFrame, **options) -> DataFrame:
         """Make ``df`` the whole table, and return the table."""
@@ -109,14 +109,14 @@ class Table:
         Only the buckets of those keys are read and rewritten, and their stored rows aren't shuffled. Returns by how
         many rows the table has grown, and how many were replaced.
         """
-        last = self._last()
-        df, added, touched = last.bucketing.locate(df)
-        gone, _, emptied = (df.select(last.key), 0, ()) if instead_of is None else last.bucketing.locate(instead_of)
+        bucketing = (last := self._last()).bucketing
+        df, added, touched = bucketing.locate(df)
+        gone, size, emptied = (df.select(last.key), added, ()) if instead_of is None else bucketing.locate(instead_of)
         touched = {*touched, *emptied}
         stored = self._scan(last, touched) if last.version else df.limit(0)
-        marks = last.bucketing.arrange(gone).distinct().selectExpr("*", "true AS _is_replaced").hint("merge")
+        marks = bucketing.for_join(gone, size).selectExpr("*", "true AS _is_replaced")
         marked = stored.join(marks, gone.columns, "left").select(*stored.columns, "_is_replaced")
-        new = self._derive(last.bucketing.arrange(df))
+        new = self._derive(bucketing.arrange(df))
         both, counts = observed(stack(marked, new), "count(_is_replaced) AS replaced")
         if not self._write(both.where("_is_replaced IS NULL").drop("_is_replaced"), touched, **options):
             return 0, 0
@@ -183,8 +183,8 @@ class Store:
     Without ``root``, the store is a new folder below ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, data_dir: str | None = None):
+        self.spark, self._data_dir = spark, data_dir
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark)
 
     def table(self, name: str) -> Table:
@@ -194,13 +194,11 @@ class Store:
     def keyed(self, name: str, key: str = KEY, derive: Derive | None = None) -> Table:
         """The same, bucketed by ``key``. All keyed tables of a store have equally many buckets, so they join in place.
 
-        The number is fixed with the first: ``spark.studyfacts.buckets`` if that is set, else the shuffle partitions
-        if those are, else the cores.
+        The number is fixed with the first, as the ``bucket_count`` for the ``data_dir`` that the store is filled from.
         """
         if not (fixed := folders.list_names(self.spark, f"{self.root}/_buckets")):
-            usual = self.spark.conf.get("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
-            fixed = [self.spark.conf.get("spark.studyfacts.buckets", usual)]
-            folders.write_text(self.spark, f"{self.root}/_buckets/{int(fixed[0])}", "")
+            fixed = [bucket_count(self.spark, self._data_dir)]
+            folders.create_marker(self.spark, f"{self.root}/_buckets/{fixed[0]}")
         return Table(self.spark, self.path(name), Bucketing(key, int(fixed[0])), derive)
 
     def path(self, name: str) -> str:

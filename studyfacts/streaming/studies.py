@@ -27,7 +27,7 @@ def stream_latest_studies(
 
     A malformed line goes to ``quarantine.batch_lines`` and holds up nothing.
     """
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir, data_dir)
     raw = stages.raw_table(store, initial=views_of(spark, data_dir).input("studies_raw"))
     quarantine = store.table("quarantine.batch_lines")
     # Which line a streamed row came from, to settle later ties. Other rows have none, which sorts first.
