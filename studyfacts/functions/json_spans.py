@@ -2,7 +2,7 @@ r"""Cutting members and elements out of JSON text, exactly as they are written.
 
 Spark's parsers can hand out a part of a document only by printing it anew, which rounds its numbers and takes the
 quotes off a string. Here a part is the stretch of the source between two commas of its parent, so it keeps its type,
-digits, escapes and spacing. These expressions don't validate: give them only text that ``json_text`` accepts.
+digits, escapes and spacing. The cuts don't validate: give them only text that ``json_text`` accepts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ _PIECE = rf'(?:[^"\[\]{{}},\s]++|{_STRING}|{_NESTED})'
 _TOKEN = rf"(?:^\s*+[\[{{])?+(\s++|(?:\s*+{_PIECE})++|.)"
 _ENDS_CHILD = "token IN (',', ']', '}')"
 _IS_SPACE = "token < '!'"
+_SEAM = r"\}\s*+\{"
 # JSON allows a control character only as an escape, so this one can mark where to cut.
 _CUT = "chr(1)"
 
@@ -73,3 +74,19 @@ def member_source(text: str, name: str) -> str:
     bare = f"""if(value < '!', trim(LEADING ' \\t\\r\\n' FROM value), value)"""
     named = f"filter({children(text)}, child -> {is_named})"
     return f"try_element_at(transform(transform({named}, child -> {value}), value -> {bare}), -1)"
+
+
+def damage(text: str) -> str:
+    """Why a text that isn't JSON is none, as far as its brackets tell. Those within strings don't count.
+
+    It is ``cut_off`` if more of them open than close, as when a transfer stops, and else ``glued`` if one object
+    follows another directly, as when a line break is lost. Anything else is just ``not_json``.
+    """
+    # The closing quote is optional, so that a string which the cut ends is passed over too.
+    bare = f"regexp_replace({text}, {literal(f'(?s){_STRING}?')}, '_')"
+    reason = f"""CASE
+        WHEN length(translate(bare, '[{{', '')) < length(translate(bare, ']}}', '')) THEN 'cut_off'
+        WHEN bare RLIKE {literal(_SEAM)} THEN 'glued'
+        ELSE 'not_json'
+    END"""
+    return let("bare", bare, reason)

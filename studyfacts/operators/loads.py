@@ -7,9 +7,9 @@ with the outcome of applying them one after another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from studyfacts.functions.json_spans import member_source
+from studyfacts.functions.json_spans import damage, member_source
 from studyfacts.functions.json_text import is_json, parse_as
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import digest
@@ -24,6 +24,9 @@ IS_RECORD = f"{KEY} IS NOT NULL AND source_batch IS NOT NULL"
 # Which of two sightings of a study is newer. Rows that came from no line have nulls after the batch.
 RECENCY = ["source_batch", "load_at", "file_name", "line_no"]
 
+_LINE = ["load_at", "file_name", "line_no"]
+_PRECEDENCE = ["load_at", "source_batch", "file_name", "line_no"]
+
 # A file named like a batch, which leaves out notes and half-sent files.
 _IN_BATCH = "startswith(file_name, {}) AND endswith(file_name, {})".format(*map(literal, BATCH_GLOB.split("*")))
 _IS_FILLED = "line RLIKE " + literal(r"\P{IsWhite_Space}")
@@ -74,16 +77,19 @@ def records(lines: DataFrame, payload: bool = True) -> DataFrame:
     return parse_lines(lines, payload).where(IS_RECORD).drop("line", "malformed")
 
 
+def _aborted_loads(landed: DataFrame) -> Column:
+    """Loads are few and each is a hot key, so the aborted ones are looked up in a list and not joined."""
+    return landed.where("malformed").selectExpr("collect_set(load_at)").scalar()
+
+
 def _sound_records(landed: DataFrame) -> DataFrame:
     """The records of the loads that have no malformed line."""
-    # Loads are few and each is a hot key, so the aborted ones are looked up in a list and not joined.
-    aborted = landed.where("malformed").selectExpr("collect_set(load_at)").scalar()
-    return landed.where(IS_RECORD).withColumn("aborted", aborted).where("NOT array_contains(aborted, load_at)")
+    offered = landed.where(IS_RECORD).withColumn("aborted", _aborted_loads(landed))
+    return offered.where("NOT array_contains(aborted, load_at)")
 
 
 def _winners(landed: DataFrame, among: list[str]) -> DataFrame:
-    precedence = ["load_at", "source_batch", "file_name", "line_no"]
-    winners = latest_per_key(_sound_records(landed), among, precedence)
+    winners = latest_per_key(_sound_records(landed), among, _PRECEDENCE)
     return winners.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch")
 
 
@@ -100,7 +106,7 @@ def winners_by_load(landed: DataFrame) -> DataFrame:
 def upsert_report(target: DataFrame, landed: DataFrame) -> DataFrame:
     """Per load: whether it aborts, and rows before, landed, inserted, updated and after."""
     each_once = landed.select("load_at", "file_name", "line_no", "in_batch", "malformed").distinct()
-    loads = _outcomes(each_once, _key_arrivals(target, _sound_records(landed)))
+    loads = _outcomes(each_once, _key_arrivals(target, _sound_records(landed).select(KEY, "load_at").distinct()))
     sized = loads.selectExpr("*", "sum(inserted) OVER (ORDER BY load_at) AS rows_after")
     return sized.where("load_at IS NOT NULL").selectExpr(
         "load_at",
@@ -125,13 +131,44 @@ def _outcomes(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _key_arrivals(target: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per load and key, which ``is_new`` if no earlier load had it.
+    """The ``offered`` rows, one per load and key, with ``is_new`` for the key: whether no earlier load had it.
 
     The stored keys act as a load with a null time, which sorts first and inserts the whole table.
     """
-    keys = offered.selectExpr(KEY, "load_at").distinct()
     is_new = f"row_number() OVER (PARTITION BY {KEY} ORDER BY load_at) = 1 AS is_new"
-    return stack(keys, target.selectExpr(KEY)).selectExpr("load_at", is_new)
+    return stack(offered, target.selectExpr(KEY)).selectExpr(f"* EXCEPT ({KEY})", is_new)
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Like ``land`` without the payloads, and with the ``fault`` of each line that is no record."""
+    fault = f"""CASE
+        WHEN NOT in_batch THEN 'other_file'
+        WHEN malformed IS NULL THEN 'blank'
+        WHEN malformed THEN {damage("written")}
+        WHEN {KEY} IS NULL THEN 'keyless'
+        WHEN source_batch IS NULL THEN 'no_batch'
+    END AS fault"""
+    return land(lines.selectExpr("*", "line AS written"), payload=False).selectExpr("* EXCEPT (written)", fault)
+
+
+def account_for_lines(target: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each of the checkpointed ``judged`` lines once, with its ``outcome`` if its load is applied to ``target``.
+
+    A line that is no record has its fault, and ``aborts_load`` if it isn't JSON. A record is ``aborted`` with such a
+    load, ``superseded`` by another record of its load, or else ``inserted`` or ``updated``. Only keys are shuffled, and
+    the outcomes return to the lines by their place, so a study may fill any share of them.
+    """
+    winners = latest_per_key(_sound_records(judged), [KEY, "load_at"], _PRECEDENCE).select(KEY, *_LINE)
+    fates = _key_arrivals(target, winners).where("load_at IS NOT NULL")
+    outcome = """CASE
+        WHEN fault IS NOT NULL THEN fault
+        WHEN array_contains(aborted, load_at) THEN 'aborted'
+        WHEN is_new IS NULL THEN 'superseded'
+        WHEN is_new THEN 'inserted'
+        ELSE 'updated'
+    END AS outcome"""
+    placed = judged.distinct().join(fates, _LINE, "left").withColumn("aborted", _aborted_loads(judged))
+    return placed.selectExpr(*_LINE, KEY, outcome, "malformed IS TRUE AS aborts_load")
 
 
 def load_audit(df: DataFrame, loaded_at: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyfacts.operators import checks, costs, extraction, replies
+from studyfacts.operators import checks, costs, extraction, outages, replies
 from studyfacts.plans.views import views_of
 from studyfacts.preset import KEY, REFINED_EVAL_RUN
 from studyfacts.sources.store import Store
@@ -29,6 +29,14 @@ def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extraction_health(views.facts().join(paths, KEY, "left"))
 
 
+def failure_streaks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rarity: float = 0.01
+) -> DataFrame:
+    """Store each stretch of unanswered calls with the studies it cost, and whether it is too long for chance."""
+    streaks = outages.failure_streaks(views_of(spark, data_dir).input("model_replies"), rarity)
+    return Store(spark, store_dir).table("monitor.failure_streaks").replace(streaks)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the extraction is complete: studies, criteria, facts and labels, and their gaps."""
     views = views_of(spark, data_dir)

@@ -12,7 +12,7 @@ from studyfacts.operators.documents import record_summary, study_summary
 from studyfacts.operators.extraction import UTC_NOW
 from studyfacts.operators.rows import join_evenly, observed, rows_with_keys, stack
 from studyfacts.plans import stages
-from studyfacts.plans.views import views_of
+from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import KEY, STUDY_FIELDS
 from studyfacts.scratch import checkpoint
 from studyfacts.sources import batches, page_files
@@ -45,7 +45,7 @@ def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     Loads apply in time order. One with a malformed line changes nothing, and the later ones still run.
     """
-    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir, data_dir)
     raw = stages.raw_table(store, initial=views.input("studies_raw"))
     landing = store.new_folder("raw.landing")
     batches.land_loads(views.input("batch_lines"), landing)
@@ -55,14 +55,14 @@ def load_batches_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def load_batch_folder(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the ``studies_*.ndjson`` files in ``data_dir`` into the raw table as one load, or fail."""
-    return _load_or_fail(batches.read_batches(spark, data_dir), Store(spark, store_dir))
+    return _load_or_fail(batches.read_batches(spark, data_dir), Store(spark, store_dir, data_dir))
 
 
 def load_page_folder(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cap: int | None = None
 ) -> DataFrame:
     """Batch the responses saved as ``<data_dir>/<batch id>/page_<n>.json``, and merge them into the raw table."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir, data_dir)
     return _load_or_fail(stages.publish_batches(page_files.read_pages(spark, data_dir), store, cap), store)
 
 
@@ -74,7 +74,7 @@ def load_page_files(
     Without ``pages_dir``, the saved pages of ``data_dir`` are first written out as such files. Of a study that
     several fetches have, the last fetch's version is stored, exactly as it is written in its page.
     """
-    views, store = views_of(spark, data_dir), Store(spark, store_dir)
+    views, store = views_of(spark, data_dir), Store(spark, store_dir, data_dir)
     raw = stages.raw_table(store, initial=views.input("studies_raw"))
     if pages_dir is None:
         pages_dir = store.new_folder("raw.pages")
@@ -94,7 +94,9 @@ def load_page_files(
 def _load_or_fail(lines: DataFrame, store: Store) -> DataFrame:
     raw = stages.raw_table(store)
     if not stages.apply_loads(lines, raw).applied:
-        raise IntegrityError("nothing was loaded: there is no batch with lines, or one has a malformed line")
+        raise IntegrityError(
+            "nothing was loaded: there is no batch with lines, or one has a malformed line; see load_line_account"
+        )
     return study_summary(raw.read(), KEY, "source_batch", "ingested_at")
 
 
@@ -104,6 +106,27 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.upsert_report(views.studies(), checkpoint(loads.land(views.input("batch_lines"), payload=False)))
 
 
+def load_line_account(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches_dir: str | None = None
+) -> DataFrame:
+    """Store what would become of every waiting line, and which lines would abort their load, and why.
+
+    Nothing is applied. A line that isn't JSON is ``cut_off``, ``glued`` to the next one, or just ``not_json``. One that
+    is passed over is in an ``other_file``, ``blank``, ``keyless`` or has ``no_batch``. A record is ``inserted``,
+    ``updated``, ``superseded`` within its load, or ``aborted`` with it. With ``batches_dir``, the NDJSON batches in
+    that folder are the one waiting load.
+    """
+    views = views_of(spark, data_dir)
+    judged = checkpoint(loads.judge_lines(_waiting_lines(views, batches_dir)))
+    if batches_dir:
+        judged = checkpoint(batches.with_line_numbers(judged))
+    return Store(spark, store_dir).table("raw.line_account").replace(loads.account_for_lines(views.studies(), judged))
+
+
+def _waiting_lines(views: Views, batches_dir: str | None) -> DataFrame:
+    return batches.read_batches(views.spark, batches_dir) if batches_dir else views.input("batch_lines")
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table and the waiting records for size, batches, load times and repeated keys."""
     views = views_of(spark, data_dir)
@@ -155,8 +178,7 @@ def load_change_report(spark: SparkSession, data_dir: str, batches_dir: str | No
 def _compared_loads(spark: SparkSession, data_dir: str, batches_dir: str | None) -> DataFrame:
     """The changes of each study in each sound load. Of the raw table, only the studies of those loads are unfolded."""
     views = views_of(spark, data_dir)
-    lines = batches.read_batches(spark, batches_dir) if batches_dir else views.input("batch_lines")
-    arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(lines))))
+    arrivals = checkpoint(loads.winners_by_load(checkpoint(loads.land(_waiting_lines(views, batches_dir)))))
     stored = rows_with_keys(views.raw().select(KEY, "payload"), arrivals.select(KEY))
     offered = arrivals.selectExpr(KEY, "payload", "ingested_at AS load_at")
     return changes.compare_versions(stack(changes.with_leaves(stored), changes.with_leaves(offered)), ["load_at"])

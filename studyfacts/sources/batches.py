@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.functions.sql import literal
+from studyfacts.operators.chunks import with_total_before
 from studyfacts.operators.rows import shuffle_partitions
 from studyfacts.preset import KEY
 from studyfacts.sources import folders
@@ -53,6 +54,12 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Turn the order that reading gave to checkpointed ``lines`` into their numbers within each batch, from 1."""
+    counted = with_total_before(lines, "earlier", "1L", ["line_no"], ["load_at", "file_name"])
+    return counted.withColumn("line_no", counted.earlier + 1).drop("earlier")
+
+
 def land_loads(lines: DataFrame, folder: str) -> None:
     """Write a table of lines as files, one folder of batches per ``load_at``.
 

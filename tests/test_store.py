@@ -9,12 +9,14 @@ from urllib.parse import unquote
 import pytest
 
 from studyfacts import scratch
+from studyfacts.functions import sql
 from studyfacts.operators.checks import IntegrityError
 from studyfacts.operators.rows import from_values
-from studyfacts.sources import folders
-from studyfacts.sources.buckets import Bucketing
+from studyfacts.plans import ingest
+from studyfacts.sources import buckets, folders
+from studyfacts.sources.buckets import Bucketing, bucket_count
 from studyfacts.sources.store import Store, Table
-from tests.support import plan_text, tuples
+from tests.support import plan_text, record, tuples
 
 
 @pytest.fixture(params=[Bucketing(), Bucketing("k", 4)], ids=["plain", "keyed"])
@@ -123,6 +125,43 @@ def test_the_keyed_tables_of_a_store_join_without_a_shuffle(spark, store_dir, ma
     assert "Exchange" not in plan_text(joined) and joined.where("v = w").count() == 401
 
 
+@pytest.mark.parametrize("most_rows, join", [(1, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_stored_rows_are_sorted_only_for_more_keys_than_fit_in_memory(
+    keyed, many, of, as_on_a_cluster, monkeypatch, most_rows, join
+):
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", most_rows)
+    keyed.replace(many)
+    changed = [(str(number), 1) for number in range(390, 410)]
+    assert keyed.upsert(of(*changed)) == (10, 10)
+    found = keyed.lookup(of(*changed, *changed[:3]).select("k"))
+    assert join in plan_text(found) and plan_text(found).count("Exchange") == 1
+    assert tuples(found) == changed
+
+
+def test_the_number_of_buckets_follows_the_documents(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100)
+    (tmp_path / "studies_1.ndjson").write_bytes(bytes(2001))
+    assert bucket_count(spark, str(tmp_path)) == int(spark.conf.get("spark.studyfacts.buckets"))
+
+    settings({"spark.studyfacts.buckets": "", "spark.sql.shuffle.partitions": "4"})
+    assert bucket_count(spark, None) == bucket_count(spark, str(tmp_path / "absent")) == 4
+    assert bucket_count(spark, str(tmp_path)) == 21
+    for table in ("studies_raw", "batch_lines", "patients"):
+        (tmp_path / f"{table}.parquet").write_bytes(bytes(500))
+    assert bucket_count(spark, str(tmp_path)) == 10
+    settings({"spark.sql.sources.bucketing.maxBuckets": "6"})
+    assert bucket_count(spark, str(tmp_path)) == 6
+
+
+def test_a_load_gives_a_new_store_buckets_for_its_size(spark, tmp_path, store_dir, settings, monkeypatch):
+    settings({"spark.studyfacts.buckets": "", "spark.sql.shuffle.partitions": "2"})
+    (delivery := tmp_path / "delivery").mkdir()
+    size = (delivery / "studies_1.ndjson").write_text("".join(f"{record(f'{number:03d}')}\n" for number in range(200)))
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", size // 5)
+    assert ingest.load_batch_folder(spark, str(delivery), store_dir).count() == 200
+    assert len(files_of(Store(spark, store_dir).table("raw.studies_raw").read())) == 5
+
+
 def test_a_table_can_be_replaced_from_itself_with_other_columns(table, of):
     before = table.replace(of(("a", 1)))
     table.replace(before.selectExpr("k", "v + 1 AS v", "true AS extra"))
