@@ -68,11 +68,14 @@ def flatten_payload(df: DataFrame, fields: Iterable[Field], column: str = "paylo
     fields = list(fields)
     if _is_parsed(df, column):
         values = {f"_{field.name}": variants.below(column, field.path.split(".")) for field in fields}
-        picked = computed_once(df, _document=sql.struct(**values))
+        document = sql.struct(**values)
         sources = [member("_document", name) for name in values]
     else:
-        picked = computed_once(df, _document=parse_as(column, struct_type({field.path: "variant" for field in fields})))
+        document = parse_as(column, struct_type({field.path: "variant" for field in fields}))
         sources = [member("_document", field.path) for field in fields]
+    # Spark's size estimate ignores what a generator adds, but shrinks when that is dropped. So the variants are made
+    # ahead of it; otherwise a large corpus would seem small enough to broadcast.
+    picked = computed_once(df.withColumn(column, F.expr(document)), _document=column)
     typed = (variants.typed(source, _data_type(field.type)) for source, field in zip(sources, fields))
     columns = (f"{value} AS {field.name}" for value, field in zip(typed, fields))
     return picked.selectExpr(f"* EXCEPT ({column}, _document)", *columns)

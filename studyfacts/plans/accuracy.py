@@ -65,7 +65,8 @@ def discover_failure_modes(spark: SparkSession, data_dir: str, run: str = PRODUC
     """
     views = views_of(spark, data_dir)
     pairs = scoring.pair_labels(labels.first_labels(views.labels()), views.facts(run).where("valid"))
-    return failure_modes.misleading_wordings(pairs.join(views.texts(), KEY))
+    # Texts take many times the room of their compressed files, by which Spark would decide to broadcast them.
+    return failure_modes.misleading_wordings(pairs.join(views.texts().hint("merge"), KEY))
 
 
 def labeler_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
