@@ -36,7 +36,6 @@ _SCALES = {"bmi": Scale("min_bmi", "max_bmi", "bmi"), "age": Scale("min_age_year
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
 _OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
 _BEST_OF_ALL = ("sum(candidates) AS candidates", "min(best) AS best")
-_TASK_ROWS = 100_000
 # What tells the cells in one box apart, and the rules.
 _SLOTS, _SPANS = "bmi_slot, age_slot", "bmi_span, age_span"
 
@@ -129,13 +128,8 @@ class StudyIndex:
         stages = sql.rows(sql.struct(stage=literal(name), **loosened(tests)) for name, tests in waived.items())
         studies = self._per_condition(self._studies)
         rules = studies.selectExpr(*self._rule).distinct().selectExpr(f"{sql.struct(*self._rule)} AS rule", stages)
-        per_box = (
-            self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
-            .groupBy(*self._box)
-            .agg(*exprs("sum(count) AS patients"))
-        )
         per_rule = (
-            self._join_boxes(self._rule_boxes(rules), checkpoint(per_box), _SPANS)
+            self._join_boxes(self._rule_boxes(rules), self._patients_per_box(self._count_cells(patients)), _SPANS)
             .groupBy("rule")
             .agg(*exprs(*(f"sum(if(stage = '{name}', patients, 0)) AS {name}" for name in waived)))
             .selectExpr("rule.*", *waived)
@@ -194,34 +188,40 @@ class StudyIndex:
     def covering_portfolio(self, patients: DataFrame, size: int) -> DataFrame:
         """Up to ``size`` studies, each the one that fits most patients whom none before it fits."""
         profile = ["conditions" if name == "condition" else name for name in self._rule]
-        contenders = self._studies.groupBy(*profile).agg(*exprs(f"min({KEY}) AS {KEY}"))
-        contenders = contenders.selectExpr("*", f"{sql.struct(*profile)} AS study")
-        offered = checkpoint(self._rule_boxes(self._per_condition(contenders)).selectExpr(KEY, "study", *self._box))
-        cells = self._cell_boxes(self._in_cells(patients).groupBy(*self._cell).count())
-        waiting = checkpoint(self._join_boxes(cells, checkpoint(offered.selectExpr(*self._box).distinct()), _SLOTS))
-        picks = list(islice(self._greedy_picks(offered, waiting), size))
+        distinct = self._studies.groupBy(*profile).agg(*exprs(f"min({KEY}) AS {KEY}"))
+        contenders = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS contender", "0L AS gain"))
+        picks = list(islice(self._greedy_picks(contenders, checkpoint(self._count_cells(patients))), size))
         columns = f"round_no int, {KEY} string, new_patients bigint, covered_patients bigint"
         return from_values(patients.sparkSession, picks, columns)
 
-    def _greedy_picks(self, offered: DataFrame, waiting: DataFrame) -> Iterator[tuple]:
-        # Both sides are read once per pick, so they get no more tasks than their rows warrant.
-        offers, seats = offered.count(), waiting.count()
-        offered, waiting = offered.coalesce(1 + offers // _TASK_ROWS), waiting.coalesce(1 + seats // _TASK_ROWS)
-        covered = 0
+    def _greedy_picks(self, contenders: DataFrame, waiting: DataFrame) -> Iterator[tuple]:
+        """Count all patients once, and after each pick take those whom it covered off the other studies' gains.
+
+        So a cell is cut into boxes at most twice, however many picks there are.
+        """
+        contenders, covered = self._add_gains(contenders, waiting), 0
         for round_no in count(1):
-            per_box = waiting.groupBy(*self._box).agg(*exprs("sum(count) AS patients"))
-            best = (
-                join_evenly(offered, per_box, self._box, KEY, "inner", rows=seats)
-                .groupBy(KEY, "study")
-                .agg(*exprs("sum(patients) AS gain"))
-                .orderBy(*exprs("-gain", KEY))
-                .first()
-            )
+            best = contenders.orderBy(*exprs("-gain", KEY)).first()
             if best is None:
                 return
             covered += best.gain
             yield round_no, best[KEY], best.gain, covered
-            waiting = waiting.where(f"NOT {self._fits(best.study)}")
+            leaving = waiting.where(self._fits(best)).selectExpr(*self._cell, "-count AS count")
+            contenders = self._add_gains(contenders, leaving, affected=self._overlaps(best))
+            waiting = waiting.where(f"NOT {self._fits(best)}")
+
+    def _add_gains(self, contenders: DataFrame, cells: DataFrame, affected: str = "true") -> DataFrame:
+        """Add to each ``affected`` study's ``gain`` the counts of the cells that fit it. Those left with none go."""
+        rules = self._per_condition(contenders.where(affected)).select("contender", *self._rule)
+        offered = self._rule_boxes(rules).select("contender", *self._box)
+        changes = (
+            self._join_boxes(offered, self._patients_per_box(cells), "contender")
+            .groupBy("contender")
+            .agg(*exprs("sum(patients) AS change"))
+        )
+        changed = contenders.join(changes.hint("merge"), "contender", "left")
+        updated = changed.selectExpr("* EXCEPT (gain, change)", "gain + coalesce(change, 0) AS gain")
+        return checkpoint(updated.where("gain > 0"))
 
     def _per_condition(self, studies: DataFrame) -> DataFrame:
         if not self._condition:
@@ -239,6 +239,12 @@ class StudyIndex:
             "age_slot",
         )
 
+    def _count_cells(self, patients: DataFrame) -> DataFrame:
+        return self._in_cells(patients).groupBy(*self._cell).count()
+
+    def _patients_per_box(self, cells: DataFrame) -> DataFrame:
+        return checkpoint(self._cell_boxes(cells).groupBy(*self._box).agg(*exprs("sum(count) AS patients")))
+
     def _rule_boxes(self, rules: DataFrame) -> DataFrame:
         return (
             _on_all_cores(rules)
@@ -288,3 +294,13 @@ class StudyIndex:
                 f"age_slot BETWEEN {study.age_span.first} AND {study.age_span.last}",
             ]
         )
+
+    def _overlaps(self, study: Row) -> str:
+        """A condition that holds for every study that could share a patient with this one."""
+        return sql.all_of(
+            [
+                *(f"arrays_overlap(conditions, {literal(study.conditions)})" for _ in self._condition),
+                f"bmi_span.first <= {study.bmi_span.last} AND bmi_span.last >= {study.bmi_span.first}",
+                f"age_span.first <= {study.age_span.last} AND age_span.last >= {study.age_span.first}",
+            ]
+        )

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from studyfacts.functions import sql
+from studyfacts.operators import cohort
 from studyfacts.operators.ranges import Grid, Scale
-from studyfacts.operators.rows import from_values
+from studyfacts.operators.rows import from_values, join_evenly
 from studyfacts.plans import matching
-from tests.support import restated_rows, tuples
+from tests.support import at, extracted, restated_rows, study, tuples, write_tables
 
 
 @pytest.mark.parametrize("broadcast_rows", [2000, 3], ids=["few bounds", "many bounds"])
@@ -50,6 +51,25 @@ def test_the_portfolio_is_the_greedy_cover(spark, any_dir):
     assert sorted(tuples(matching.covering_study_portfolio(spark, any_dir))) == picks
 
 
+def test_a_pick_recounts_only_the_studies_that_could_lose_patients_to_it(spark, tmp_path, monkeypatch):
+    keys = [f"K{n:02d}" for n in range(30)]
+    studies = [study(key, overall_status="RECRUITING", conditions=keys[n : n + 2]) for n, key in enumerate(keys)]
+    patients = [{"patient_id": n, "asked_at": at(n), "main_condition": key} for n, key in enumerate(keys)]
+    log = extracted(**dict.fromkeys(keys, {}))
+    data_dir = write_tables(tmp_path, studies_raw=studies, model_replies=log, patients=patients)
+    joined = []
+
+    def counting(boxes, *others, **options):
+        joined.append(boxes.count())
+        return join_evenly(boxes, *others, **options)
+
+    monkeypatch.setattr(cohort, "join_evenly", counting)
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", -1)
+    picks = tuples(matching.covering_study_portfolio(spark, data_dir, size=3))
+    assert picks == [(1, "K00", 2, 2), (2, "K02", 2, 4), (3, "K04", 2, 6)]
+    assert sum(joined) < 1.5 * max(joined)
+
+
 @pytest.mark.parametrize("bmi", [25, 29.5, 40])
 def test_the_curve_counts_the_matches_for_each_bmi(spark, awkward_dir, bmi):
     (point,) = (row for row in restated_rows("bmi_acceptance_curve", awkward_dir) if row["bmi"] == bmi)
