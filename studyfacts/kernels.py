@@ -14,6 +14,7 @@ import re
 import secrets
 import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,20 @@ Batches = Iterator[pa.RecordBatch]
 
 FEATURES = 2**20
 
+# The bytes of text, or the features, that are worked on at once. Their working arrays are some thirty times as large.
+_SLICE_SIZE = 2**19
+_SUMS_PER_BATCH = 2**16
+
+
+def _sliced(batches: Batches, column: str, size_of: Callable = pc.binary_length) -> Batches:
+    """The same rows in batches that hold at most ``_SLICE_SIZE`` of ``column`` besides their first row."""
+    for batch in batches:
+        ends = np.cumsum(size_of(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // _SLICE_SIZE, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            # A view would still expose the buffers of the whole batch.
+            yield batch.take(np.arange(start, end))
+
 
 def _words(texts: pa.Array, signs: str = "") -> tuple[np.ndarray, pa.DictionaryArray]:
     """The lower-cased runs of ASCII letters, digits and ``signs``, and the row that each is from."""
@@ -61,33 +76,40 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def with_features(batches: Batches) -> Batches:
     """Replace ``text`` by the list of its ``features``."""
-    for batch in batches:
+    for batch in _sliced(batches, "text"):
         rows, features = _features(batch["text"])
         lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), features.astype(np.int32))
         yield batch.drop_columns("text").append_column("features", lists)
 
 
-def _sum_per_feature(batches: Batches, amounts_of: Callable) -> Batches:
-    """Add up, for each feature of a task, the amounts that ``amounts_of(batch, rows, features)`` gives its rows."""
-    sums, is_used = 0, np.zeros(FEATURES, bool)
-    for batch in batches:
+def _sum_per_feature(batches: Batches, amounts_of: Callable, width: int) -> Batches:
+    """Add up, per feature of a task, the ``width`` amounts that ``amounts_of(batch, rows, features)`` gives a row."""
+    sums, is_used = np.zeros((width, FEATURES)), np.zeros(FEATURES, bool)
+    for batch in _sliced(batches, "features", pc.list_value_length):
         rows, features = batch["features"].value_parent_indices().to_numpy(), batch["features"].flatten().to_numpy()
-        sums += np.array([np.bincount(features, each[rows], FEATURES) for each in amounts_of(batch, rows, features)])
+        for total, each in zip(sums, amounts_of(batch, rows, features)):
+            np.add.at(total, features, each.astype(np.float64)[rows])
         is_used[features] = True
-    if is_used.any():
-        amounts = {f"amount_{place}": total[is_used] for place, total in enumerate(sums)}
-        yield pa.record_batch({"feature": np.flatnonzero(is_used).astype(np.int32), **amounts})
+    used = np.flatnonzero(is_used).astype(np.int32)
+    for start in range(0, len(used), _SUMS_PER_BATCH):
+        some = used[start : start + _SUMS_PER_BATCH]
+        amounts = {f"amount_{place}": total[some] for place, total in enumerate(sums)}
+        yield pa.record_batch({"feature": some, **amounts})
 
 
 def _weight_where(batch: pa.RecordBatch, holds: pa.Array) -> np.ndarray:
     return pc.if_else(holds.fill_null(False), batch["weight"], 0).to_numpy()
 
 
-def _margins(rows: np.ndarray, features: np.ndarray, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each row's sum of weights. It is taken in order of feature, so equal texts get equal sums to the last bit."""
+def _by_feature(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     dense = np.zeros(FEATURES)
-    dense[weighted] = weights
-    return np.bincount(rows, dense[features])
+    dense[features] = weights
+    return dense
+
+
+def _margins(rows: np.ndarray, features: np.ndarray, by_feature: np.ndarray) -> np.ndarray:
+    """Each row's sum of weights. It is taken in order of feature, so equal texts get equal sums to the last bit."""
+    return np.bincount(rows, by_feature[features])
 
 
 def feature_counts(batches: Batches, targets: Sequence[str]) -> Batches:
@@ -97,28 +119,30 @@ def feature_counts(batches: Batches, targets: Sequence[str]) -> Batches:
         conditions = [*(batch[name].is_valid() for name in targets), *(batch[name] for name in targets)]
         return [_weight_where(batch, holds) for holds in conditions]
 
-    return _sum_per_feature(batches, amounts_of)
+    return _sum_per_feature(batches, amounts_of, 2 * len(targets))
 
 
 def gram_products(batches: Batches, targets: Sequence[str], features: np.ndarray, vectors: np.ndarray) -> Batches:
     """A task's share of ``X'WXv`` for each target's labelled rows and its column ``v`` of ``vectors``."""
+    dense = [_by_feature(features, vector) for vector in vectors.T]
 
     def amounts_of(batch: pa.RecordBatch, rows: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
         return [
-            _weight_where(batch, batch[name].is_valid()) * _margins(rows, found, features, vector)
-            for name, vector in zip(targets, vectors.T)
+            _weight_where(batch, batch[name].is_valid()) * _margins(rows, found, vector)
+            for name, vector in zip(targets, dense)
         ]
 
-    return _sum_per_feature(batches, amounts_of)
+    return _sum_per_feature(batches, amounts_of, len(targets))
 
 
 def linear_scores(batches: Batches, features: np.ndarray, weights: Mapping[str, np.ndarray]) -> Batches:
     """Replace ``text`` by the summed weights of its features, once per named set of weights."""
-    for batch in batches:
+    dense = {name: _by_feature(features, weight) for name, weight in weights.items()}
+    for batch in _sliced(batches, "text"):
         rows, found = _features(batch["text"])
         scored = batch.drop_columns("text")
-        for name, weight in weights.items():
-            scored = scored.append_column(name, pa.array(_margins(rows, found, features, weight), pa.float64()))
+        for name, weight in dense.items():
+            scored = scored.append_column(name, pa.array(_margins(rows, found, weight), pa.float64()))
         yield scored
 
 
