@@ -15,7 +15,7 @@ from studyfacts.plans import stages
 from studyfacts.plans.views import LABELS_TABLE, PREDICTIONS_TABLE, views_of
 from studyfacts.preset import FACTS, KEY
 from studyfacts.scratch import checkpoint
-from studyfacts.session import chosen_model
+from studyfacts.session import chosen_model, small_arrow_batches
 from studyfacts.sources import sheets
 from studyfacts.sources.store import Store
 
@@ -160,7 +160,8 @@ def compare_example_prompts(
 
     worked = labelled.join(examples.worked_answers(truth), KEY, "left").selectExpr("*", "true AS needs_examples")
     answers = extraction.try_extract(examples.with_examples(worked, size), model)
-    shown = store.table("eval.facts_with_examples").replace(extraction.flatten_facts(answers))
+    with small_arrow_batches(spark):
+        shown = store.table("eval.facts_with_examples").replace(extraction.flatten_facts(answers))
     return scoring.compare_runs(truth, plain, shown).withColumnsRenamed(
         {"first_correct": "plain_correct", "refined_correct": "examples_correct"}
     )

@@ -17,7 +17,7 @@ from studyfacts.plans import stages
 from studyfacts.plans.views import Views, views_of
 from studyfacts.preset import FACTS, HBA1C_DIRECTION, KEY
 from studyfacts.scratch import checkpoint, in_portions
-from studyfacts.session import chosen_model, configured_model
+from studyfacts.session import chosen_model, configured_model, small_arrow_batches
 from studyfacts.sources.store import Store, Table
 from studyfacts.spec import Fact, FactSpec
 
@@ -206,7 +206,8 @@ def extract_with_examples(
     prompt = f"concat({literal(FACTS.instruction)}, criteria_block) AS prompt"
     stamps = f"{extraction.UTC_NOW} AS extracted_at", f"{literal(model.name)} AS answered_by"
     for portion in in_portions(prompts, round_size)[1]:
-        answers = checkpoint(extraction.try_extract(portion.selectExpr("*", prompt), model))
+        with small_arrow_batches(spark):
+            answers = checkpoint(extraction.try_extract(portion.selectExpr("*", prompt), model))
         table.append(extraction.flatten_facts(answers).selectExpr("* EXCEPT (answer)", *stamps))
     return table.read().drop("extracted_at", "answered_by")
 

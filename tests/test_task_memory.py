@@ -1,18 +1,22 @@
 """A task's Python memory doesn't follow the amount of text that Spark hands it. The texts are made up."""
 
 import tracemalloc
+import uuid
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from studyfacts import kernels
+from studyfacts import calling, kernels
+from studyfacts.plans import evaluation, extraction
+from tests.support import label, study, write_tables
 
 FEATURES = np.arange(kernels.FEATURES)
 TEXT_KERNELS = {
     "features": kernels.with_features,
     "scores": partial(kernels.linear_scores, features=FEATURES, weights={"score": np.sin(FEATURES)}),
+    "sketches": partial(kernels.word_sketches, orderings=2),
 }
 FEATURE_KERNELS = {
     "counts": partial(kernels.feature_counts, targets=["y"]),
@@ -56,3 +60,23 @@ def test_results_dont_depend_on_where_a_batch_is_cut(monkeypatch, name):
     monkeypatch.setattr(kernels, "_SLICE_SIZE", 4)
     monkeypatch.setattr(kernels, "_SUMS_PER_BATCH", 3)
     assert results(batch.slice(0, 0), batch) == whole
+
+
+@pytest.mark.parametrize("job", [extraction.extract_with_examples, evaluation.compare_example_prompts])
+def test_long_prompts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, settings, monkeypatch, job):
+    keys = [f"K{n}" for n in range(24)]
+    studies = [study(key, criteria_text="adults " + "-" * 100_000) for key in keys]
+    data_dir = write_tables(tmp_path, studies_raw=studies, hand_labels=[label(n, key) for n, key in enumerate(keys)])
+
+    def noting_sizes(batches, **options):
+        for batch in batches:
+            (tmp_path / f"{uuid.uuid4().hex}.size").write_text(str(batch.nbytes))
+            yield batch.drop_columns("criteria_block").append_column("answer", pa.nulls(len(batch), pa.string()))
+
+    monkeypatch.setattr(calling, "answer_batches", noting_sizes)
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({"spark.sql.shuffle.partitions": "1", limit: "50m"})
+    job(spark, data_dir)
+    sizes = [int(path.read_text()) for path in tmp_path.glob("*.size")]
+    assert sum(sizes) > 24 * 400_000 and max(sizes) < 6_000_000
+    assert spark.conf.get(limit) == "50m"
