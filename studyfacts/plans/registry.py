@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyfacts.clients import Model
 from studyfacts.functions.sql import exprs, literal, struct
 from studyfacts.operators import loads, matching
-from studyfacts.operators.rows import latest_per_key, rows_with_keys
+from studyfacts.operators.rows import latest_per_key, pending_rows, rows_with_keys
 from studyfacts.operators.sections import ROUTING_FAULTS
 from studyfacts.plans import stages
 from studyfacts.plans.views import CRITERIA_TABLE, FACTS_TABLE, TRIALS_TABLE, views_of
@@ -19,6 +19,8 @@ from studyfacts.session import chosen_model
 from studyfacts.sources.store import Store
 
 _LOAD_TAG = "load-%Y%m%dT%H%M%S%f"
+# The columns of the trials table that are part of a study's entry among the matches.
+_SHOWN = ("title", "overall_status")
 
 
 def run_registry_to_matches(
@@ -103,11 +105,13 @@ class _MatchTracker:
         if tag in self._history.tags():
             return
         stages.merge_raw(winners, self._raw, tag)
-        keys, stamps = winners.select(KEY), {"tag": tag, "basis": self._raw.version()}
+        stamps = {"tag": tag, "basis": self._raw.version()}
         self._trials.upsert(stages.trials_of(winners), **stamps)
-        trials = self._trials.lookup(keys)
+        # A lookup scans whole buckets each time it is used, so the load's rows are read back once and kept.
+        trials = checkpoint(self._trials.lookup(winners.select(KEY)).select(KEY, *_SHOWN, "criteria_text"))
+        keys = trials.select(KEY)
         self._criteria.upsert(stages.criteria_of(trials), instead_of=keys, faults=ROUTING_FAULTS, **stamps)
-        self._record(trials, self._criteria.lookup(keys), tag)
+        self._record(trials, checkpoint(self._criteria.lookup(keys)), tag)
 
     def changes(self) -> DataFrame:
         tracked = self._history.read().where("load_at IS NOT NULL")
@@ -117,23 +121,23 @@ class _MatchTracker:
 
     def _record(self, trials: DataFrame, criteria: DataFrame, tag: str) -> None:
         """Renew the facts of these trials, and add those whose entry has changed to the history."""
-        studies = checkpoint(
-            trials.select(KEY, "title", "overall_status").join(
-                criteria.selectExpr(KEY, "criteria_chars", f"{stages.CRITERIA_DIGEST} AS digest"), KEY, "left"
-            )
-        )
+        keys = trials.select(KEY)
         stages.require_one_kind(self._facts, self._model)
         if self._facts.exists():
-            stored = self._facts.lookup(studies.select(KEY))
-            stale = stored.join(studies, KEY).where("(digest = criteria_digest) IS NOT TRUE")
+            stored = self._facts.lookup(keys)
+            texts = criteria.selectExpr(KEY, f"{stages.CRITERIA_DIGEST} AS criteria_digest")
+            stale = pending_rows(stored, texts, texts.columns)
             self._facts.upsert(stored.limit(0), instead_of=stale.select(KEY))
         facts = stages.extract_incremental(criteria, self._facts, self._model, _as_split)
 
-        entry = struct("title", "overall_status", "criteria_chars", "min_bmi", "max_bmi")
-        now = matching.match_studies(facts, studies, self._bmi).selectExpr(KEY, f"{entry} AS entry")
+        studies = trials.select(KEY, *_SHOWN).join(criteria.select(KEY, "criteria_chars"), KEY, "left")
+        entry = struct(*_SHOWN, "criteria_chars", "min_bmi", "max_bmi")
+        now = checkpoint(matching.match_studies(facts, studies, self._bmi).selectExpr(KEY, f"{entry} AS entry"))
         version = self._raw.version()
         history = self._history.read_or_empty(like=now.selectExpr("*", "'' AS raw_version"))
-        earlier = latest_per_key(rows_with_keys(history, studies.select(KEY)), [KEY], ["raw_version"])
+        if self._history.exists():
+            history = rows_with_keys(history, keys)
+        earlier = latest_per_key(history, [KEY], ["raw_version"])
         changed = now.join(earlier.selectExpr(KEY, "entry AS before"), KEY, "full").where("NOT entry <=> before")
         load_at = datetime.strptime(tag, _LOAD_TAG) if tag else None
         stamps = f"CAST({literal(load_at)} AS timestamp_ntz) AS load_at", f"{literal(version)} AS raw_version"
