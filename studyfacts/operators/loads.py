@@ -73,8 +73,9 @@ def _parse(lines: DataFrame, counts: str, payload: bool) -> DataFrame:
 
 
 def records(lines: DataFrame, payload: bool = True) -> DataFrame:
-    """The records among ``lines``, repeats included."""
-    return parse_lines(lines, payload).where(IS_RECORD).drop("line", "malformed")
+    """The records among ``lines``, repeats included. Lines that come from ``parse_lines`` aren't parsed again."""
+    parsed = lines if "malformed" in lines.columns else parse_lines(lines, payload)
+    return parsed.where(IS_RECORD).drop("line", "malformed")
 
 
 def _aborted_loads(landed: DataFrame) -> Column:

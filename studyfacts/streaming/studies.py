@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyfacts.clients import Model
-from studyfacts.functions.sql import literal, struct
+from studyfacts.functions.sql import exprs, literal, struct
 from studyfacts.operators import loads
 from studyfacts.operators.documents import study_fields, study_summary
 from studyfacts.operators.extraction import extract
-from studyfacts.operators.rows import latest_per_key, pending_rows, stack
+from studyfacts.operators.rows import latest_per_key, observed, pending_rows, stack
 from studyfacts.operators.sections import split_strict
 from studyfacts.plans import stages
 from studyfacts.plans.views import views_of
@@ -34,12 +34,16 @@ def stream_latest_studies(
     arrival = f"{struct(*loads.RECENCY[1:])} AS arrival"
 
     def merge(lines: DataFrame, tag: str) -> None:
-        malformed = loads.parse_lines(lines, payload=False).where("malformed")
-        quarantine.append(malformed.selectExpr(*lines.columns), tag=tag)
-        newest = latest_per_key(loads.records(lines), [KEY], loads.RECENCY)
-        offered = checkpoint(newest.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch", arrival))
-        rivals = stack(raw.lookup(offered.select(KEY)), offered.limit(0))
-        stored = rivals.selectExpr(KEY, "struct(source_batch, arrival) AS stored")
+        parsed = loads.parse_lines(lines).withColumn("line", *exprs("if(malformed, line, NULL)"))
+        parsed, seen = observed(parsed, f"min(if({loads.IS_RECORD}, source_batch, NULL)) AS oldest")
+        parsed = checkpoint(parsed)
+        quarantine.append(parsed.where("malformed").selectExpr(*lines.columns), tag=tag)
+        records = loads.records(parsed)
+        newest = latest_per_key(records, [KEY], loads.RECENCY)
+        offered = newest.selectExpr(KEY, "payload", "load_at AS ingested_at", "source_batch", arrival)
+        # A stored row that is older than every record beats none, so files that hold only such rows are skipped.
+        rivals = raw.lookup(records.select(KEY).distinct()).where(f"source_batch >= {literal(seen.get['oldest'])}")
+        stored = stack(rivals, offered.limit(0)).selectExpr(KEY, "struct(source_batch, arrival) AS stored")
         newer = offered.join(stored, KEY, "left").where("stored IS NULL OR struct(source_batch, arrival) > stored")
         stages.merge_raw(newer.drop("stored"), raw, tag)
 

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from studyfacts.plans import registry
+from studyfacts.plans import registry, stages
 from studyfacts.sources.store import Store, Table
-from tests.support import at, file_lines, record, study, text, tuples, write_tables
+from studyfacts.streaming import feed
+from studyfacts.streaming import studies as study_streams
+from tests.support import at, file_lines, plan_text, record, study, text, tuples, write_table, write_tables
 
 
 @pytest.fixture
@@ -44,3 +46,41 @@ def test_a_tracked_load_is_read_back_once_from_each_table(spark, tmp_path, store
     assert tuples(facts.select("nct_id", "run_no")) == [("A", 2), ("B", 1), ("D", 2), ("Z", 1)]
     read = sum((Counter({name: seen.value}) for name, seen in lookups), Counter())
     assert read == {"trials": 4, "trial_criteria": 3, "trial_facts": 3}
+
+
+def test_each_streamed_line_is_read_once(spark, tmp_path, store_dir, monkeypatch, tally):
+    # The cut line is made up.
+    lines = file_lines([record("A", enrollment=1), record("A", enrollment=2), "{", record(None), record("B", ""), None])
+    data_dir = write_tables(tmp_path, studies_raw=[study("A"), study("B") | {"payload": None}], batch_lines=2 * lines)
+    increments = []
+
+    def counting(store, name, folder, table, merge, replay):
+        def handle(rows, tag):
+            rows, seen = tally(rows)
+            increments.append(seen)
+            merge(rows, tag)
+
+        feed.consume(store, name, folder, table, handle, replay)
+
+    monkeypatch.setattr(study_streams, "consume", counting)
+    latest = study_streams.stream_latest_studies(spark, data_dir, store_dir)
+    assert tuples(latest.select("nct_id", "source_batch", "enrollment")) == [("A", "b2", 2), ("B", "b1", None)]
+    assert tuples(Store(spark, store_dir).table("quarantine.batch_lines").read()) == 2 * [tuple(lines[2].values())]
+    assert sum(seen.value for seen in increments) == 2 * len(lines)
+
+
+def test_a_stream_looks_up_only_the_stored_rows_that_could_win(spark, tmp_path, store_dir, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    lines = file_lines([*(record(key, "b2", enrollment=1) for key in "ABCDE"), record(None, "b0")])
+    write_table(tmp_path / "batch_lines.parquet" / "0.parquet", "batch_lines", lines)
+    data_dir = write_tables(tmp_path, studies_raw=list(map(study, "ABCD", ["b1", "b2", "b3", None])))
+    merge_raw, plans = stages.merge_raw, []
+
+    def explaining(rows, *others):
+        plans.append(plan_text(rows))
+        return merge_raw(rows, *others)
+
+    monkeypatch.setattr(stages, "merge_raw", explaining)
+    latest = study_streams.stream_latest_studies(spark, data_dir, store_dir, replay=False)
+    assert tuples(latest.select("nct_id", "enrollment")) == [("A", 1), ("B", 1), ("C", None), ("D", 1), ("E", 1)]
+    assert len(plans) == 1 and "GreaterThanOrEqual(source_batch,b2)" in plans[0]
