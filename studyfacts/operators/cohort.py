competing_studies: count age overlaps with running totals

Symptom: Counting rivals shuffled many rows per study and built a large table of boxes to join against.
Evidence: Each study profile was expanded over sexes, BMI nodes and age nodes before the shuffle. the profiler on the large input: that stage wrote 903,903 rows, 17 of the 31 MB shuffled; the largest broadcast was 82 MB and peak task memory 101 MB.
Fix: Expand only over BMI nodes before the shuffle. After it, count the overlapping age spans as those opened by a span's end less those closed before its start. The profiles are computed once for both sides.
Effect: at 1 GB of input CPU 997 -> 708 s, shuffle 1.97 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 380 -> 134 MB; at 6 GB of input CPU 2195 -> 1168 s, shuffle 5.71 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 252 MB; with hot keys, at 1 GB of input CPU 1072 -> 670 s, shuffle 1.97 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 380 -> 134 MB.

@@ -19,7 +19,7 @@ from studyfacts.functions import sql
 from studyfacts.functions.sql import exprs, literal
 from studyfacts.functions.text import name_key
 from studyfacts.operators.ranges import Grid, Scale
-from studyfacts.operators.rows import from_values, join_evenly, join_summary, top_per_key
+from studyfacts.operators.rows import from_values, join_evenly, join_summary, shuffle_partitions, top_per_key
 from studyfacts.preset import KEY
 from studyfacts.scratch import checkpoint
 
@@ -36,6 +36,8 @@ _SCALES = {"bmi": Scale("min_bmi", "max_bmi", "bmi"), "age": Scale("min_age_year
 _RANKING = ["enrollment DESC NULLS LAST", KEY]
 _OFFER = f"struct(enrollment IS NULL AS size_unknown, ~enrollment AS smallness, {KEY}, enrollment)"
 _BEST_OF_ALL = ("sum(candidates) AS candidates", "min(best) AS best")
+_RIVALRY = ("rivals", "rival_enrollment")
+_RIVALRY_TOTALS = tuple(f"sum({name}) AS {name}" for name in _RIVALRY)
 # What tells the cells in one box apart, and the rules.
 _SLOTS, _SPANS = "bmi_slot, age_slot", "bmi_span, age_span"
 
@@ -146,37 +148,19 @@ class StudyIndex:
         Rivals overlap in BMI, in age and in sex, and it isn't so that one requires diabetes and one excludes it.
         Like patients, they are summed per box and never paired up. The index must be ``by_condition``.
         """
-        # Of the history only diabetes counts here: 1 if it is required, 2 if it is excluded.
-        studies = self._per_condition(self._studies).where("condition IS NOT NULL")
-        studies = studies.selectExpr("*", "required + 2 * (barred & 1) AS diabetes", "coalesce(enrollment, 0) AS size")
-        profile = ["condition", "for_sex", "diabetes", "bmi_span", "age_span"]
-        seeks_anyone = "diabetes < 3 AND bmi_span.first <= bmi_span.last AND age_span.first <= age_span.last"
-        totals = exprs("sum(rivals) AS rivals", "sum(size) AS rival_enrollment")
-        profiles = studies.where(seeks_anyone).groupBy(*profile).agg(*exprs("count(*) AS rivals", "sum(size) AS size"))
-
-        def boxes(sexes: str, histories: str, is_asking: bool) -> DataFrame:
-            choices = {
-                "for_sex": sexes,
-                "history": histories,
-                "bmi_node": self._bmi.meeting_points("bmi_span", is_asking),
-                "age_node": self._age.meeting_points("age_span", is_asking),
-            }
-            listed = (f"{values} AS {name}" for name, values in choices.items())
-            own = f"{sql.struct(*profile)} AS own"
-            df = _on_all_cores(profiles.selectExpr("condition", own, "rivals", "size", *listed))
-            for name in choices:
-                df = df.withColumn(name, *exprs(f"explode({name})"))
-            return df
-
-        asked = boxes("array('any', '=' || for_sex)", "array(diabetes)", is_asking=False)
-        asking = boxes(
-            "if(for_sex = 'ALL', array('any'), array('=ALL', '=' || for_sex))",
-            "if(diabetes = 0, array(0, 1, 2), array(0, diabetes))",
-            is_asking=True,
+        # Of the history only diabetes counts here: 1 if it is required, 2 if it is excluded. Age spans stay uncut.
+        studies = self._per_condition(self._studies).where("condition IS NOT NULL").selectExpr(
+            "*", "required + 2 * (barred & 1) AS history", "age_span AS age_node", "coalesce(enrollment, 0) AS size"
         )
-        per_box = checkpoint(asked.groupBy(*self._box).agg(*totals).withColumnRenamed("rival_enrollment", "size"))
-        met = self._join_boxes(asking.drop("rivals", "size"), per_box, "own").groupBy("own").agg(*totals)
-        counted = join_evenly(studies, checkpoint(met.select("own.*", "rivals", "rival_enrollment")), profile, KEY)
+        profile = ["condition", "for_sex", "history", "bmi_span", "age_node"]
+        seeks_anyone = "history < 3 AND bmi_span.first <= bmi_span.last AND age_span.first <= age_span.last"
+        own = exprs("count(*) AS rivals", "sum(size) AS rival_enrollment")
+        profiles = checkpoint(studies.where(seeks_anyone).groupBy(*profile).agg(*own))
+
+        nodes = self._bmi.meeting_points("bmi_span", is_asking=True)
+        asking = _on_all_cores(profiles.select(*profile)).selectExpr("*", f"explode({nodes}) AS bmi_node")
+        met = self._join_boxes(asking, self._rivals_per_box(profiles), "bmi_span")
+        counted = join_evenly(studies, checkpoint(met.groupBy(*profile).agg(*exprs(*_RIVALRY_TOTALS))), profile, KEY)
         return join_evenly(counted, checkpoint(studies.groupBy("condition").count()), ["condition"], KEY).selectExpr(
             KEY,
             "condition",
@@ -185,6 +169,43 @@ class StudyIndex:
             "coalesce(rival_enrollment - size, 0) AS rival_enrollment",
         )
 
+    def _rivals_per_box(self, profiles: DataFrame) -> DataFrame:
+        """The rivals that a study finds at one of its BMI nodes, given its own sex, history and age span.
+
+        Cutting the age spans into nodes too would multiply the rows. Instead, the spans that overlap one are those
+        that open by its end, less those that close before its start: two running totals. Each runs over the distinct
+        age spans at one BMI node of a condition, however many studies have them.
+        """
+        asking, asked = (self._bmi.meeting_points("bmi_span", is_asking) for is_asking in (True, False))
+        # Both shuffles come before the rows multiply, and also serve the grouping that follows.
+        boxes = (
+            profiles.repartition(shuffle_partitions(profiles), "condition", "for_sex", "history", "age_node")
+            .selectExpr("*", "explode(array(true, false)) AS is_asking")
+            .selectExpr("*", f"explode(if(is_asking, {asking}, {asked})) AS bmi_node")
+            .groupBy(*self._box, "is_asking")
+            .agg(*exprs(*(f"sum(if(is_asking, 0, {name})) AS {name}" for name in _RIVALRY)))
+            .repartition(shuffle_partitions(profiles), "condition", "bmi_node")
+        )
+        sexes = """CASE
+            WHEN NOT is_asking THEN array('any', '=' || for_sex)
+            WHEN for_sex = 'ALL' THEN array('any')
+            ELSE array('=ALL', '=' || for_sex)
+        END"""
+        histories = "if(is_asking, if(history = 0, array(0, 1, 2), array(0, history)), array(history))"
+        opened = sql.struct(sign="1", age="if(is_asking, age_node.last, age_node.first)")
+        closed = sql.struct(sign="-1", age="if(is_asking, age_node.first, age_node.last + 1)")
+        so_far = "OVER (PARTITION BY condition, bmi_node, rival_sex, rival_history, sign ORDER BY age)"
+        return checkpoint(
+            boxes.selectExpr("*", f"explode({sexes}) AS rival_sex")
+            .selectExpr("*", f"explode({histories}) AS rival_history")
+            .selectExpr("*", sql.rows([opened, closed]))
+            .selectExpr(*self._box, "is_asking", *(f"sign * sum({name}) {so_far} AS {name}" for name in _RIVALRY))
+            .where("is_asking")
+            .groupBy(*self._box)
+            .agg(*exprs(*_RIVALRY_TOTALS))
+            .where("rivals > 0")
+        )
+
     def covering_portfolio(self, patients: DataFrame, size: int) -> DataFrame:
         """Up to ``size`` studies, each the one that fits most patients whom none before it fits."""
         profile = ["conditions" if name == "condition" else name for name in self._rule]

@@ -10,7 +10,7 @@ from studyfacts.operators import cohort
 from studyfacts.operators.ranges import Grid, Scale
 from studyfacts.operators.rows import from_values, join_evenly
 from studyfacts.plans import matching
-from tests.support import at, extracted, restated_rows, study, tuples, write_tables
+from tests.support import assert_as_restated, at, extracted, restated_rows, study, tuples, write_tables
 
 
 @pytest.mark.parametrize("broadcast_rows", [2000, 3], ids=["few bounds", "many bounds"])
@@ -70,6 +70,38 @@ def test_a_pick_recounts_only_the_studies_that_could_lose_patients_to_it(spark,
     assert sum(joined) < 1.5 * max(joined)
 
 
+@pytest.mark.parametrize("broadcast_rows", [sql.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
+def test_rivals_are_counted_exactly_from_a_few_boxes_per_study(spark, tmp_path, monkeypatch, broadcast_rows):
+    rng, keys = Random(0), [f"K{n}" for n in range(400)]
+    ages, bmis = [None, *(f"{n} Years" for n in range(0, 90, 6))], [None, *range(20, 40, 2)]
+    fields = {
+        "conditions": [["obesity"], ["Obesity", "obesity ", None], ["obesity", ""], ["asthma"], [], None],
+        "sex": ["ALL", "MALE", "FEMALE", "any", "", None],
+        "enrollment": [None, -3, 0, 7, 120, 10**12],
+        "min_age_raw": ages[:10],
+        "max_age_raw": ages,
+    }
+    flag = [False, False, True]
+    facts = {"min_bmi": bmis[:7], "max_bmi": bmis, "requires_diabetes": flag, "excludes_diabetes": flag}
+
+    def pick(choices):
+        return {name: rng.choice(values) for name, values in choices.items()}
+
+    studies = [study(key, overall_status="RECRUITING", **pick(fields)) for key in keys]
+    log = extracted(**{key: pick(facts) for key in keys})
+    data_dir = write_tables(tmp_path, studies_raw=studies, model_replies=2 * log)
+    joined = []
+
+    def counting(left, right, *others, **options):
+        joined.extend([left.count(), right.count()])
+        return join_evenly(left, right, *others, **options)
+
+    monkeypatch.setattr(cohort, "join_evenly", counting)
+    monkeypatch.setattr(sql, "BROADCAST_ROWS", broadcast_rows)
+    assert_as_restated(matching.competing_studies(spark, data_dir).toArrow(), "competing_studies", data_dir)
+    assert max(joined) < 10 * len(keys)
+
+
 @pytest.mark.parametrize("bmi", [25, 29.5, 40])
 def test_the_curve_counts_the_matches_for_each_bmi(spark, awkward_dir, bmi):
     (point,) = (row for row in restated_rows("bmi_acceptance_curve", awkward_dir) if row["bmi"] == bmi)
